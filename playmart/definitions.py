@@ -1,14 +1,18 @@
 """Plain SQL definitions of the snapshot queries, which state what each returns with no thought for scale.
 
-A query's definition is `sql/<query>.sql` beside its module. It is written for DuckDB, over the snapshot's tables and
-the views in `plans/sql/star_views.sql`. The tests hold the Spark jobs to these definitions.
+A query's definition is `sql/<query>.sql` beside its module, and that of a table kept by a stream is
+`streaming/sql/<table>.sql`. They are written for DuckDB, over the snapshot's tables and the views in
+`plans/sql/star_views.sql`. The tests hold the Spark jobs to these definitions.
 """
 
 import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from playmart.schemas import Table
+
 STAR_VIEWS = Path(__file__).parent / "plans" / "sql" / "star_views.sql"
+STREAMED_TABLES = Path(__file__).parent / "streaming" / "sql"
 
 
 def over_star_views(sql: str) -> str:
@@ -20,3 +24,8 @@ def definition(query: Callable) -> str | None:
     """The query's SQL, or None if its result is not fixed, as with generated ids, estimates and models."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return over_star_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def streamed_definition(table: Table) -> str:
+    """The SQL for what a stream leaves in the table once it has seen the whole log, without the partition column."""
+    return over_star_views((STREAMED_TABLES / f"{table.name}.sql").read_text(encoding="utf-8"))

@@ -8,6 +8,8 @@ DEFAULT_TEXT_BYTES = 256
 # Bookkeeping columns. They are stored beside the declared columns and left out of ordinary reads.
 LOAD_ID = "load_id"
 SOURCE_FILE = "source_file"
+STAGED_ON = "staged_on"
+TRACE_COLUMNS = {SOURCE_FILE: "string", STAGED_ON: "date"}
 
 
 @dataclass(frozen=True)
@@ -18,13 +20,13 @@ class Table:
     widths: the byte limits of text columns that differ from the default; loads of raw records check them.
     day: the date column by which the stored files are split, if any.
     by_load: whether each load is stored as a partition of its own, which lets it be repeated safely.
-    traced: whether each row remembers the file it came from.
+    traced: whether each row remembers the file it came from and the day it was staged.
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: Mapping[str, str] = field(hash=False)
     key: str | None = None
-    widths: Mapping[str, int] = field(default_factory=dict)
+    widths: Mapping[str, int] = field(default_factory=dict, hash=False)
     day: str | None = None
     by_load: bool = True
     traced: bool = False
@@ -40,7 +42,7 @@ class Table:
     @property
     def stored_columns(self) -> dict[str, str]:
         """Declared and bookkeeping columns with their types, partition columns last."""
-        types = {**self.columns, **({SOURCE_FILE: "string"} if self.traced else {}), LOAD_ID: "string"}
+        types = {**self.columns, **(TRACE_COLUMNS if self.traced else {}), LOAD_ID: "string"}
         data = [name for name in types if name not in (self.day, LOAD_ID)]
         return {name: types[name] for name in data + self.partition_columns}
 

@@ -57,7 +57,7 @@ def restored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the exported user dimension into a warehouse, and read it by name through Spark SQL."""
     warehouse = Warehouse.scratch(spark, USERS)
     warehouse.append(USERS, Snapshot(spark, data_dir).stored_users)
-    return spark.table(warehouse.qualified(USERS.name)).alias("listener").select("listener.*").drop(LOAD_ID)
+    return spark.table(warehouse.sql_name(USERS)).alias("listener").select("listener.*").drop(LOAD_ID)
 
 
 def restored_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from playmart.functions.sql import quoted
 from playmart.schemas import SOURCE_FILE, Table
 from playmart.sources.manifest import FieldPath
 
@@ -114,16 +115,12 @@ def _variants(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, VariantType()) for name in names])
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _field_text(name: str, kind: str, value: str, path: FieldPath) -> list[str]:
     """SQL for a field's usable text, and for whether the record gives the field a value at all."""
-    field = value if path.inner == "$" else f"try_variant_get({value}, {_quoted(path.inner)}, 'variant')"
+    field = value if path.inner == "$" else f"try_variant_get({value}, {quoted(path.inner)}, 'variant')"
     # An object that repeats a key has no variant form: its key is there, but its value is missing.
     given = (
-        f"CASE WHEN {value} IS NULL THEN array_contains(keys, {_quoted(path.key)}) "
+        f"CASE WHEN {value} IS NULL THEN array_contains(keys, {quoted(path.key)}) "
         f"ELSE {field} IS NOT NULL AND NOT is_variant_null({field}) END"
     )
     # Only a JSON string converts to binary, which tells "12" from 12.
@@ -135,7 +132,7 @@ def _typed(text: str, kind: str) -> str:
     """SQL that converts a field's text to the column's type, or to null if it does not fit."""
     if kind == "string":
         return text
-    is_number = f"{text} RLIKE {_quoted(JSON_NUMBER)}"
+    is_number = f"{text} RLIKE {quoted(JSON_NUMBER)}"
     rough = f"try_cast({text} AS double)"
     if kind == "double":
         return f"CASE WHEN {is_number} AND abs({rough}) < double('infinity') THEN {rough} END"
@@ -143,7 +140,7 @@ def _typed(text: str, kind: str) -> str:
     exact = f"try_cast({text} AS decimal(38, 19))"
     is_whole = f"{exact} = floor({exact}) AND ({exact} <> 0 OR {rough} = 0)"
     return (
-        f"CASE WHEN {text} RLIKE {_quoted(JSON_INTEGER)} THEN try_cast({text} AS {kind}) "
+        f"CASE WHEN {text} RLIKE {quoted(JSON_INTEGER)} THEN try_cast({text} AS {kind}) "
         f"WHEN {is_number} AND {is_whole} THEN try_cast({exact} AS {kind}) END"
     )
 

@@ -5,7 +5,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS, ddl
+from playmart.schemas import SONGPLAYS, STAGED_ON, STAGING_EVENTS, STAGING_SONGS, USERS, ddl
+from playmart.sources.warehouse import Warehouse
+
+
+def as_app_log(staged_events: DataFrame) -> DataFrame:
+    """Rows of `staging_events` with their bookkeeping, taking the day they were staged as their `log_date`."""
+    return staged_events.select(*STAGING_EVENTS.columns, F.col(STAGED_ON).alias("log_date"))
+
+
+def as_song_catalog(staged_songs: DataFrame) -> DataFrame:
+    """Rows of `staging_songs` with their bookkeeping, taking the day they were staged as their `delivered_on`."""
+    return staged_songs.select(*STAGING_SONGS.columns, F.col(STAGED_ON).alias("delivered_on"))
+
+
+def write_snapshot(warehouse: Warehouse, folder: str) -> None:
+    """Export the warehouse's staged data, facts and users to a new snapshot folder."""
+    tables = {
+        "app_log": as_app_log(warehouse.read(STAGING_EVENTS, bookkeeping=True)),
+        "song_catalog": as_song_catalog(warehouse.read(STAGING_SONGS, bookkeeping=True)),
+        "stored_songplays": warehouse.read(SONGPLAYS),
+        "stored_users": warehouse.read(USERS),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
 
 
 class Snapshot:
@@ -38,14 +61,19 @@ class Snapshot:
     @property
     def log_records(self) -> DataFrame:
         """Raw lines of log files that await loading, as (path, line_no, record)."""
-        lines = self._read("log_lines", {"path": "string", "line_no": "bigint", "line": "string"})
+        lines = self._read_raw("log_lines", {"path": "string", "line_no": "bigint", "line": "string"})
         return lines.withColumnRenamed("line", "record")
 
     @property
     def song_records(self) -> DataFrame:
         """Raw catalog files that await loading, as (path, line_no, record)."""
-        files = self._read("song_files", {"path": "string", "body": "string"})
+        files = self._read_raw("song_files", {"path": "string", "body": "string"})
         return files.select("path", F.lit(1).cast("bigint").alias("line_no"), F.col("body").alias("record"))
 
+    def _read_raw(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """Parsing costs far more than shuffling, so records in fewer files than there are cores are spread out."""
+        rows, cores = self._read(name, columns), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}.parquet")

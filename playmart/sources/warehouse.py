@@ -10,6 +10,7 @@ import dataclasses
 import hashlib
 import json
 import re
+import urllib.parse
 import uuid
 from collections.abc import Collection
 from datetime import UTC, datetime
@@ -18,7 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.schemas import LOAD_ID, SOURCE_FILE, Table, ddl
+from playmart.functions.sql import quoted
+from playmart.schemas import LOAD_ID, SOURCE_FILE, STAGED_ON, Table, ddl
 from playmart.session import cached, scratch_folder
 from playmart.sources.storage import StoragePath
 
@@ -45,10 +47,6 @@ def _checked(load_id: str) -> str:
     return load_id
 
 
-def _literal(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """The tables stored under `location`, which may be any URI that Hadoop can reach."""
 
@@ -59,9 +57,8 @@ class Warehouse:
         self.database = "playmart_" + hashlib.sha256(self.location.encode()).hexdigest()[:16]
         if not spark.catalog.databaseExists(self.database):
             self._open_database()
-        for folder in self._root.children():
-            if folder.endswith(OLD_SUFFIX):
-                self._finish_swap(folder.removesuffix(OLD_SUFFIX))
+        folders = self._root.children()
+        self._mid_swap = {name.removesuffix(OLD_SUFFIX) for name in folders if name.endswith(OLD_SUFFIX)}
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> "Warehouse":
@@ -70,12 +67,14 @@ class Warehouse:
         warehouse.create(*tables)
         return warehouse
 
-    def qualified(self, name: str) -> str:
-        """The name under which Spark SQL knows a table."""
-        return f"`{self.database}`.`{name}`"
+    def sql_name(self, table: Table) -> str:
+        """The name under which Spark SQL knows a table. A replacement that was cut short is finished first."""
+        if table.name in self._mid_swap:
+            self._finish_swap(table.name)
+        return self._qualified(table.name)
 
     def exists(self, table: Table) -> bool:
-        return self._exists(table.name)
+        return self.spark.catalog.tableExists(self.sql_name(table))
 
     def create(self, *tables: Table) -> None:
         """Create empty typed tables; one that exists is left as it is."""
@@ -87,21 +86,24 @@ class Warehouse:
     def drop(self, *tables: Table) -> None:
         """Drop tables with their data; one that is absent is no error."""
         for table in tables:
-            self._finish_swap(table.name)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
             self._drop(table.name + NEXT_SUFFIX)
-            self._drop(table.name)
 
     def declared_key(self, table: Table) -> str | None:
         """The key recorded when the table was created."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table.name)}").collect()
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect()
         return dict(properties).get(KEY_PROPERTY)
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
-        """The table's current rows; with `bookkeeping` also the load and the file that each came from."""
-        self.spark.catalog.refreshTable(self.qualified(table.name))
-        rows = self.spark.table(self.qualified(table.name))
+        """The table's current rows; with `bookkeeping` also the columns that say where each came from."""
+        self.spark.catalog.refreshTable(self.sql_name(table))
+        rows = self.spark.table(self.sql_name(table))
         return rows if bookkeeping else rows.select(*table.columns)
 
+    def read_stream(self, table: Table) -> DataFrame:
+        """The rows of each load, past and future, with their bookkeeping columns. Rewritten rows arrive again."""
+        return self.spark.readStream.table(self.sql_name(table))
+
     def read_days(self, table: Table, days: Collection[int]) -> DataFrame:
         """The rows of some days of a table that is split by day. No other day's files are opened."""
         return self.read(table).where(F.unix_date(table.day).isin(sorted(days)))
@@ -119,9 +121,8 @@ class Warehouse:
         """Exchange the table's contents for `rows`, which may be derived from the table itself.
 
         The rows are written to a second table that then takes the first one's name. A failure while writing
-        leaves the old contents; a stop between the renames is finished when the warehouse is next opened.
+        leaves the old contents; a stop between the renames is finished when the table is next used.
         """
-        self._finish_swap(table.name)
         self.create(table)
         successor = dataclasses.replace(table, name=table.name + NEXT_SUFFIX)
         self._drop(successor.name)
@@ -129,6 +130,7 @@ class Warehouse:
         self._insert(successor, rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(new_load_id())))
         for load_id in (self._root / table.name / FINISHED_FOLDER).children():
             self.mark_finished(successor, load_id)
+        self._mid_swap.add(table.name)
         self._rename(table.name, table.name + OLD_SUFFIX)
         self._finish_swap(table.name)
 
@@ -147,14 +149,14 @@ class Warehouse:
             self._insert(table, rows)
         emptied = [f"PARTITION (`{table.day}` = '{np.datetime64(day, 'D')}')" for day in set(clearing) - filled]
         if emptied:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} DROP IF EXISTS {', '.join(emptied)}")
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {', '.join(emptied)}")
 
     def mark_finished(self, table: Table, load_id: str) -> None:
         """Record that a load has completed this table. The record lasts until the table is dropped."""
         (self._root / table.name / FINISHED_FOLDER / _checked(load_id)).write_text("")
 
     def is_finished(self, table: Table, load_id: str) -> bool:
-        return (self._root / table.name / FINISHED_FOLDER / _checked(load_id)).exists()
+        return self.exists(table) and (self._root / table.name / FINISHED_FOLDER / _checked(load_id)).exists()
 
     def _open_database(self) -> None:
         """Create the database, and register the tables that earlier sessions left in the folder.
@@ -164,49 +166,59 @@ class Warehouse:
         """
         left = [name for name in self._root.children() if (self._root / name / DEFINITION_FILE).exists()]
         first_location = scratch_folder(self.spark, "catalog") if left else self.location
-        self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {_literal(first_location)}")
+        self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {quoted(first_location)}")
         for name in left:
             definition = json.loads((self._root / name / DEFINITION_FILE).read_text())
             table = Table(**{**definition, "name": name})
             self._declare(table)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(self._root / name)}")
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {quoted(self._root / name)}")
             if table.partition_columns:
-                self.spark.catalog.recoverPartitions(self.qualified(name))
+                self.spark.catalog.recoverPartitions(self._qualified(name))
         if left:
-            self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {_literal(self.location)}")
+            self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {quoted(self.location)}")
 
     def _declare(self, table: Table) -> None:
         clauses = [
-            f"CREATE TABLE {self.qualified(table.name)} ({ddl(table.stored_columns)}) USING parquet",
+            f"CREATE TABLE {self._qualified(table.name)} ({ddl(table.stored_columns)}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'dynamic')",
         ]
         if table.partition_columns:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_columns)})")
         if table.key:
-            clauses.append(f"TBLPROPERTIES ('{KEY_PROPERTY}' = {_literal(table.key)})")
+            clauses.append(f"TBLPROPERTIES ('{KEY_PROPERTY}' = {quoted(table.key)})")
         self.spark.sql(" ".join(clauses))
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         """Write rows, bound to the table's columns by name, over the partitions that they fall in."""
-        if table.traced and SOURCE_FILE not in rows.columns:
-            rows = rows.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
+        if table.traced:
+            defaults = {SOURCE_FILE: F.lit(None), STAGED_ON: F.lit(datetime.now(UTC).date())}
+            rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         rows = rows.select(*table.stored_columns)
         if table.day:
             # Few files per day, while a day too large for one task is still split.
             rows = rows.hint("rebalance", table.day)
-        rows.write.insertInto(self.qualified(table.name), overwrite=bool(table.partition_columns))
+        rows.write.insertInto(self.sql_name(table), overwrite=bool(table.partition_columns))
 
     def _finish_swap(self, name: str) -> None:
         if self._exists(name + OLD_SUFFIX):
             if not self._exists(name):
                 self._rename(name + NEXT_SUFFIX, name)
             self._drop(name + OLD_SUFFIX)
+        self._mid_swap.discard(name)
+
+    def _qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
 
     def _exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return self.spark.catalog.tableExists(self._qualified(name))
 
     def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+        renamed = self._qualified(new_name)
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {renamed}")
+        # Spark's default catalog leaves partitions pointing at the old folder if its path needs escaping in a URI.
+        needs_escaping = urllib.parse.quote(self.location, safe=":/") != self.location
+        if needs_escaping and any(column.isPartition for column in self.spark.catalog.listColumns(renamed)):
+            self.spark.sql(f"REPAIR TABLE {renamed} SYNC PARTITIONS")
 
     def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")

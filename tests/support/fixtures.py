@@ -1,0 +1,74 @@
+"""The session and the snapshots that the tests share."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from playmart import Warehouse, build_session
+from tests.support.snapshots import awkward_tables, write_snapshot
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator:
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> Path:
+    """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir: Path) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def snapshot(request: pytest.FixtureRequest) -> str:
+    """In turn a realistic snapshot and one full of ties, nulls and boundary cases."""
+    return request.getfixturevalue(request.param)

@@ -33,7 +33,7 @@ def flow_rank(events: DataFrame) -> DataFrame:
 
 def scenes(events: DataFrame) -> DataFrame:
     """Groups of artists who are played together, each named after its first artist; a stand-in for genres."""
-    members = materialize(modularity_communities(mutual_flows(events)))
+    members = modularity_communities(mutual_flows(events))
     groups = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
     return salted_join(members, groups, ["community"]).select(
         F.col("node").alias("artist"), "degree", F.col("name").alias("community"), "community_size"

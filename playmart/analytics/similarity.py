@@ -7,7 +7,7 @@ from playmart.functions.events import TRACK, is_play, present
 from playmart.operators.joins import posting_pairs, salted_join
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
-from playmart.session import materialize
+from playmart.session import materialize, shuffle_tasks
 
 
 def _jaccard() -> Column:
@@ -28,8 +28,8 @@ def similar_artists(events: DataFrame, catalog: DataFrame, size: int = 10, min_s
     `min_shared` listeners still share one after each sets aside its `min_shared` - 1 broadest. So pairs come only from
     the remaining listeners, and those set aside are looked up for the pairs found (prefix filtering).
     """
-    heard = star.matched_plays(events, catalog).where(present("userid", "artist_id")).select("artist_id", "userid")
-    audience = materialize(heard.distinct())
+    heard = star.plays(events).join(star.catalog_tracks(catalog, "artist_id").distinct(), TRACK)
+    audience = materialize(heard.where(present("userid", "artist_id")).select("artist_id", "userid").distinct())
     breadths = audience.groupBy("userid").agg(F.count("*").alias("breadth"))
     ranked = salted_join(audience, breadths, ["userid"]).withColumn("rank", F.struct("breadth", "userid"))
     broadest = top_per_group(ranked, ["artist_id"], [F.desc("rank")], min_shared)
@@ -73,32 +73,50 @@ def similar_listeners(
 
     Listeners who agree on one band of MinHash values are compared exactly, so no false pair is returned. A pair with
     Jaccard similarity j is found with probability 1 - (1 - j ** band_size) ** bands: 99.4% at 0.5 by default.
+    A farm of identical accounts is searched and compared once, through its first member.
     """
     tracks = materialize(events.where(is_play() & present("userid", *TRACK)).select("userid", *TRACK).distinct())
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    minima = [F.min(F.xxhash64("track", "band", F.lit(row))) for row in range(band_size)]
-    signatures = materialize(
-        # Ranges keep a listener's tracks together for the partial aggregate, yet split those of a huge account.
-        tracks.select("userid", F.xxhash64(*TRACK).alias("track"))
-        .repartitionByRange(tasks, "userid", "track")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("userid", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_tracks)
-        .select("bucket", F.struct("userid", "size").alias("listener"))
+    members = materialize(_identical_listeners(tracks, min_tracks))
+    leaders = members.where(F.col("userid") == F.col("leader")).select("userid", "size")
+    led_tracks = tracks.join(leaders, "userid", "left_semi")
+    candidates = _with_sizes(_minhash_candidates(led_tracks, bands, band_size), leaders).where(
+        F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b")
     )
-    crowded = signatures.groupBy("bucket").count().where(F.col("count") > 1)
-    candidates = (
-        posting_pairs(salted_join(signatures, crowded, ["bucket"]), "bucket", "listener", "count")
-        .selectExpr("a.userid AS user_a", "b.userid AS user_b", "a.size AS size_a", "b.size AS size_b")
-        .where(F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b"))
-        .distinct()
-    )
-    return (
-        candidates.join(tracks.withColumnRenamed("userid", "user_a"), "user_a")
-        .join(tracks.withColumnRenamed("userid", "user_b"), ["user_b", *TRACK], "left_semi")
+    alike = (
+        candidates.join(tracks.withColumnRenamed("userid", "a"), "a")
+        .join(tracks.withColumnRenamed("userid", "b"), ["b", *TRACK], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .select("user_a", "user_b", "shared", _jaccard())
+        .select("a", "b", "shared", _jaccard())
         .where(F.col("jaccard") >= min_jaccard)
     )
+    for side in ("a", "b"):
+        alike = members.selectExpr(f"leader AS {side}", f"userid AS member_{side}").join(alike, side)
+    across = alike.select(F.least("member_a", "member_b"), F.greatest("member_a", "member_b"), "shared", "jaccard")
+    farms = members.where(F.col("copies") > 1).select("leader", "copies", F.struct("userid", "size").alias("member"))
+    within = posting_pairs(farms, "leader", "member", "copies").select("a.userid", "b.userid", "a.size", F.lit(1.0))
+    return across.union(within).toDF("user_a", "user_b", "shared", "jaccard")
+
+
+def _identical_listeners(tracks: DataFrame, min_tracks: int) -> DataFrame:
+    """Each listener's `size`, and of those with the same tracks by a 128-bit fingerprint the `leader` and `copies`."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *TRACK)) for half in range(2)]
+    sets = tracks.groupBy("userid").agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+    large = sets.where(F.col("size") >= min_tracks)
+    groups = large.groupBy("size", "fingerprint").agg(F.min("userid").alias("leader"), F.count("*").alias("copies"))
+    return salted_join(large, groups, ["size", "fingerprint"]).drop("fingerprint")
+
+
+def _minhash_candidates(tracks: DataFrame, bands: int, band_size: int) -> DataFrame:
+    minima = [F.min(F.xxhash64("track", "band", F.lit(row))) for row in range(band_size)]
+    buckets = materialize(
+        tracks.select("userid", F.xxhash64(*TRACK).alias("track"))
+        # Ranges keep a listener's tracks together for the partial aggregate, yet split those of a huge account.
+        .repartitionByRange(shuffle_tasks(tracks.sparkSession), "userid", "track")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("userid", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    return posting_pairs(salted_join(buckets, shared, ["bucket"]), "bucket", "userid", "count").distinct()

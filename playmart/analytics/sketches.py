@@ -13,10 +13,11 @@ from playmart.sources.warehouse import Warehouse
 # 2 ** 14 HyperLogLog registers: at most 8 KiB per summary, and a standard error of 0.8%.
 REGISTER_BITS = 14
 # Quantiles are off by at most one in this many ranks.
-RANK_ACCURACY = 10_000
+RANK_ACCURACY = 1_000
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A frequent-items summary with m counters is off by less than this many times N / m.
 COUNTER_ERROR = 3.5
+MERGING_TASKS = 256
 
 ARTIST_DAYS = Table("artist_days", {"play_date": "date", "artist": "string", "audience": "binary"}, day="play_date")
 
@@ -74,17 +75,21 @@ def heavy_songs(events: DataFrame, share: float = 0.002, error: float = 0.0005)
     """The tracks with at least `share` of all plays, with counts that are off by at most `error` of all plays.
 
     Tracks within twice that error below the share may be listed too. Each task keeps a fixed number of counters, so
-    the long tail of tracks is never shuffled.
+    the long tail of tracks is never shuffled, and the summaries are merged in two stages, so no task receives them all.
     """
     counters = math.ceil(2 * COUNTER_ERROR / error)
     listed = math.ceil(1 / (share - 2 * error))
     summary = (
         events.where(is_play() & present(*TRACK))
-        .select(F.to_json(F.struct(*TRACK)).alias("track"))
-        .agg(F.expr(f"approx_top_k(track, {listed}, {counters})").alias("top"), F.count("*").alias("total_plays"))
+        .select(F.to_json(F.struct(*TRACK)).alias("track"), (F.spark_partition_id() % MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(track, {counters})").alias("counters"), F.count("*").alias("plays"))
+        # A constant key gives no group on empty input, where combining no summaries would fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(counters, {counters})").alias("counters"), F.sum("plays").alias("total_plays"))
     )
     return (
-        summary.select(F.inline("top"), "total_plays")
+        summary.select(F.inline(F.expr(f"approx_top_k_estimate(counters, {listed})")), "total_plays")
         .where(F.col("count") >= (share - error) * F.col("total_plays"))
         .select(F.from_json("item", "artist string, song string").alias("track"), F.col("count").alias("plays"), "total_plays")
         .select("track.*", "plays", "total_plays")

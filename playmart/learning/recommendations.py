@@ -15,6 +15,7 @@ from playmart.session import materialize
 
 # Added to an artist's traffic, so that the neighbors of a rarely played artist are trusted less.
 SHRINKAGE = 5
+FIXED_POINT = 1e9
 RANKS_PER_PAGE = 1_000
 
 
@@ -36,15 +37,16 @@ def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors
     training = events.where(is_play() & present("userid", "artist") & (F.col("ts") < midnight_millis(cutoff)))
     played = materialize(training.groupBy("userid", "artist").agg(F.count_distinct("ts").alias("plays")))
     # Fixed-point terms add up to the same score in any order, so equal scores always tie.
-    term = (F.sqrt("plays") * F.col("affinity")).cast("decimal(18, 9)")
-    learned = played.join(materialize(train_neighbors(training, neighbors)), "artist").select(
+    term = F.floor(F.sqrt("plays") * F.col("affinity") * FIXED_POINT)
+    model = materialize(train_neighbors(training, neighbors))
+    learned = played.join(model, "artist").select(
         "userid", F.col("candidate").alias("artist"), term.alias("term")
     )
     options = (
         learned.unionByName(_popular_enough(played, size), allowMissingColumns=True)
         .unionByName(played, allowMissingColumns=True)
         .groupBy("userid", "artist")
-        .agg(F.sum("term").cast("double").alias("learned"), F.max("rank").alias("rank"), F.max("plays").alias("plays"))
+        .agg((F.sum("term") / FIXED_POINT).alias("learned"), F.max("rank").alias("rank"), F.max("plays").alias("plays"))
         .where(~present("plays"))
         .select(F.col("userid").alias("user_id"), "artist", F.coalesce("learned", -F.col("rank")).alias("score"))
     )

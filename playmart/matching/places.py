@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import present
 from playmart.functions.geo import cartesian_m, distance_m
 from playmart.maintenance.dimensions import latest_position
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import salted_join, shuffled_join
 from playmart.operators.ranking import top_per_group
 from playmart.session import materialize
 
@@ -60,7 +60,7 @@ def _nearest_to_spots(artists: DataFrame, count: int, radius_m: int) -> DataFram
         *CELL, F.col("artist_id").alias("neighbor_id"), *(F.col(name).alias(f"other_{name}") for name in SPOT)
     )
     within = (
-        targets.join(probes, CELL)
+        shuffled_join(targets, probes, CELL)
         .select(*SPOT, "neighbor_id", distance_m(*SPOT, "other_latitude", "other_longitude").alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )

@@ -7,7 +7,7 @@ from playmart.functions.events import TRACK, present
 from playmart.functions.numbers import is_finite
 from playmart.functions.text import normalized
 from playmart.functions.times import truncated_div
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import salted_join, shuffled_join
 from playmart.operators.sequences import Running, scan
 from playmart.plans import star
 
@@ -71,7 +71,7 @@ def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Find a song for each unmatched track that misses the catalog only by case, white space or Unicode form."""
     plain = {f"plain_{name}": normalized(name) for name in TRACK}
     listed = _candidates(_listed(catalog).withColumns(plain), list(plain))
-    found = salted_join(_unmatched(events, catalog).withColumns(plain), listed, list(plain))
+    found = _unmatched(events, catalog).withColumns(plain).join(listed, list(plain))
     # Text normalizes to nothing exactly if it is all white space; testing the original spares a second normalization.
     has_text = F.col("artist").rlike(r"[^ \t\r\n]") & F.col("song").rlike(r"[^ \t\r\n]")
     return found.where(has_text).select(*TRACK, "song_id", "candidates", "plays")
@@ -114,7 +114,7 @@ def match_misspelled(events: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     return (
-        probes.join(titles, ["artist", "key"])
+        shuffled_join(probes, titles, ["artist", "key"])
         .withColumn("distance", F.levenshtein("song", "title", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(*TRACK, "plays")

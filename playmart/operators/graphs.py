@@ -5,14 +5,15 @@ written to the shared folder between steps; only convergence figures are collect
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import total
 from playmart.operators.joins import salted_join
-from playmart.session import materialize
+from playmart.session import materialize, materialize_measured
 
+EDGES_PER_SLICE = 10_000
 STEPS_PER_WRITE = 7
 MOVING_PERCENT = 70
 
@@ -61,43 +62,51 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """Each `node` with its PageRank `score` over edges with a `weight`, within `tolerance` of its own limit.
 
     A node without outgoing edges jumps anywhere. That only scales all scores alike, so the steps ignore it and the
-    scores are rescaled whenever they are written.
+    scores are rescaled whenever they are written. The edges of a hub are divided into slices, each with its own copy
+    of the hub's score.
     """
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    passed = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(salted_join(edges, outflow, ["src"]).select("src", "dst", passed))
-    retention = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("retention")
-    base = materialize(nodes.join(outflow.withColumnRenamed("src", "node"), "node", "left").select("node", retention))
+    senders = edges.groupBy("src").agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / EDGES_PER_SLICE).cast("int").alias("slices")
+    )
+    shares = materialize(
+        salted_join(edges, senders, ["src"]).select(
+            F.col("src").alias("node"),
+            F.pmod(F.hash("dst"), "slices").alias("slice"),
+            "dst",
+            (damping * F.col("weight") / F.col("outflow")).alias("share"),
+        )
+    )
+    base = materialize(nodes.join(senders.selectExpr("src AS node", "slices"), "node", "left"))
     size = base.count()
     if size == 0:
         return base.select("node", F.lit(0.0).alias("score"))
     # A relative change can persist for about this many steps before damping has worn it away.
     horizon = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    jumps = base.withColumn("score", F.lit(1 - damping))
 
     def step(scores: DataFrame) -> DataFrame:
-        flows = salted_join(shares, scores.select(F.col("node").alias("src"), "score"), ["src"])
-        arriving = flows.select(F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("score"))
-        jumps = base.withColumn("score", F.lit(1 - damping))
+        copies = scores.selectExpr("node", "score", "explode(sequence(0, slices - 1)) AS slice")
+        arriving = shares.join(copies, ["node", "slice"]).selectExpr("dst AS node", "share * score AS score")
         return (
             jumps.unionByName(arriving, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("score").alias("score"), F.max("retention").alias("retention"))
+            .agg(F.sum("score").alias("score"), F.max("slices").alias("slices"))
         )
 
     scores = base.withColumn("score", F.lit(1.0))
     while True:
         for _ in range(STEPS_PER_WRITE - 1):
             scores = step(scores)
-        scores = materialize(step(scores).join(scores.select("node", F.col("score").alias("before")), "node"))
-        change, mass, kept = scores.agg(
-            F.max(F.abs(F.col("score") / F.col("before") - 1)),
-            F.sum("score"),
-            F.sum(F.col("score") * F.col("retention")),
-        ).first()
-        if change * horizon <= tolerance / 2:
-            return scores.select("node", (F.col("score") / mass).alias("score"))
+        scores, seen = materialize_measured(
+            step(scores).join(scores.selectExpr("node", "score AS before"), "node"),
+            change=F.max(F.abs(F.col("score") / F.col("before") - 1)),
+            mass=F.sum("score"),
+            passed_on=total(damping * F.col("score"), F.col("slices").isNotNull()),
+        )
+        if seen["change"] * horizon <= tolerance / 2:
+            return scores.select("node", (F.col("score") / seen["mass"]).alias("score"))
         # At the limit, what the nodes do not pass on equals what the jumps bring in.
-        scores = scores.withColumn("score", F.col("score") * (size * (1 - damping) / kept))
+        scores = scores.withColumn("score", F.col("score") * (size * (1 - damping) / (seen["mass"] - seen["passed_on"])))
 
 
 def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
@@ -107,55 +116,54 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFra
     that gains less than `min_gain`; then communities become nodes and move in turn (Blondel et al., "Fast unfolding of
     communities in large networks", 2008).
     """
-    graph = materialize(edges)
     members = None
     while True:
+        degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
+        graph = materialize(salted_join(edges, degrees, ["src"]))
         labels, gain = _move_nodes(graph, min_gain)
-        relabel = labels.select("node", "community")
-        members = labels if members is None else _relabeled(members, "community", relabel)
+        members = labels if members is None else _relabeled(members, "community", labels)
         if gain < min_gain:
             return members.select("node", "degree", "community")
-        merged = _relabeled(_relabeled(graph, "src", relabel), "dst", relabel)
-        graph = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        merged = _relabeled(_relabeled(graph.drop("degree"), "src", labels), "dst", labels)
+        edges = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _relabeled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    return salted_join(rows, labels.toDF(column, "_label"), [column]).withColumn(column, F.col("_label")).drop("_label")
+    """Replace the nodes in a column by their communities."""
+    joined = salted_join(rows, labels.selectExpr(f"node AS {column}", "community AS _label"), [column])
+    return joined.withColumn(column, F.col("_label")).drop("_label")
 
 
 def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
     """The best labels that sweeps find from one community per node, and the modularity that they gain."""
-    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("community", F.col("node")))
+    labels = materialize(graph.selectExpr("src AS node", "degree", "src AS community").distinct())
     volume = labels.agg(F.sum("degree")).first()[0]
     if volume is None:
         return labels, 0.0
     history: list[tuple[float, DataFrame]] = []
-    for sweep in count():
-        moved = materialize(_sweep(graph, labels, float(volume), sweep))
-        history.append((moved.agg(F.sum("modularity")).first()[0], labels))
-        if sweep > 0 and history[-1][0] - history[-2][0] < min_gain:
-            best, labels = max(history, key=lambda entry: entry[0])
-            return labels, best - history[0][0]
+    while len(history) < 2 or history[-1][0] - history[-2][0] >= min_gain:
+        moved, seen = materialize_measured(_sweep(graph, labels, volume, len(history)), modularity=F.sum("modularity"))
+        history.append((seen["modularity"], labels))
         labels = moved.drop("modularity")
+    best, labels = max(history, key=lambda entry: entry[0])
+    return labels, best - history[0][0]
 
 
-def _sweep(graph: DataFrame, labels: DataFrame, volume: float, sweep: int) -> DataFrame:
+def _sweep(graph: DataFrame, labels: DataFrame, volume: int, sweep: int) -> DataFrame:
     """Move nodes to their best community. `modularity` adds up to that before the move, but for a constant."""
-    pulls = (
-        _relabeled(graph.where(F.col("src") != F.col("dst")), "dst", labels.select("node", "community"))
-        .select(F.col("src").alias("node"), F.col("dst").alias("target"), "weight")
-        .unionByName(labels.select("node", F.col("community").alias("target"), F.lit(0).alias("weight")))
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    homes = salted_join(labels, volumes, ["community"])
+    visits = graph.where("src <> dst").join(homes.selectExpr("node AS dst", "community", "volume"), "dst")
+    options = (
+        visits.selectExpr("src AS node", "degree", "community", "volume", "weight", "false AS is_home")
+        .unionByName(homes.selectExpr("*", "0 AS weight", "true AS is_home"))
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
     )
-    volumes = labels.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("target_volume"))
-    options = salted_join(pulls, volumes, ["target"]).join(labels, "node")
-    is_home = F.col("target") == F.col("community")
-    others = F.col("target_volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / volume * others
+    gain = F.expr(f"weight - degree / {volume} * (volume - if(is_home, degree, 0))")
     # Some nodes sit out each sweep; if all moved at once, neighbors would keep trading places.
-    moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
-    best = F.max(F.when(moves | is_home, F.struct(gain, is_home, "target")))["target"]
-    home_gain = F.sum(F.when(is_home, gain))
-    return options.groupBy("node", "degree").agg(best.alias("community"), (home_gain / volume).alias("modularity"))
+    allowed = F.expr(f"is_home OR pmod(xxhash64(node, {sweep}), 100) < {MOVING_PERCENT}")
+    return options.groupBy("node", "degree").agg(
+        F.max(F.when(allowed, F.struct(gain, "is_home", "community")))["community"].alias("community"),
+        (F.sum(F.when(F.col("is_home"), gain)) / volume).alias("modularity"),
+    )

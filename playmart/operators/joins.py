@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
+from playmart.session import shuffle_tasks
+
+SALTS = 4
 BLOCK_MEMBERS = 256
 
 
@@ -25,6 +27,11 @@ def salted_join(
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that is never broadcast, for exploded sides: Spark judges those by their size before exploding."""
+    return left.join(right.hint("merge"), list(on))
+
+
 def distinct_new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct `rows` that equal no row of `known`, nulls counting as equal.
 
@@ -40,9 +47,8 @@ def posting_pairs(postings: DataFrame, token: str, member: str, length: str) ->
     `length` is the size of each token's list. A long list is cut into blocks that different tasks work through.
     """
     blocks = F.ceil(F.col(length) / BLOCK_MEMBERS).cast("int")
-    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = postings.select(token, F.pmod(F.hash(member), blocks).alias("_block"), F.col(member).alias("a"))
     right = postings.select(token, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"), F.col(member).alias("b"))
-    # The task count is fixed, because adaptive execution would size the stage by its small input.
-    joined = left.repartition(tasks, token, "_block").join(right, [token, "_block"])
+    spread = left.repartition(shuffle_tasks(postings.sparkSession), token, "_block")
+    joined = shuffled_join(spread, right, [token, "_block"])
     return joined.where(F.col("a") < F.col("b")).select("a", "b")

@@ -18,6 +18,11 @@ class BadRecordError(ValueError):
     """A strict load met a record that it cannot take, and wrote nothing."""
 
 
+def _checked_once(records: DataFrame, table: Table, paths: Sequence[FieldPath]) -> DataFrame:
+    """Checked records in the form that is worth caching: only the bad ones keep their raw text."""
+    return check_records(records, table, paths).withColumn("record", F.when(is_bad(), F.col("record")))
+
+
 def quarantine(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> None:
     """Set aside the bad records among those `checked` for `table`, with their file and full text."""
     warehouse.create(QUARANTINE)
@@ -32,22 +37,19 @@ def load_records(
     load_id: str | None = None,
     *,
     strict: bool = False,
-    compact: bool = False,
 ) -> None:
     """Append the good `records` to a staging table, repeats included; each record is parsed once.
 
     Bad records go to the quarantine, or with `strict` fail the load and leave the table as it was.
-    `compact` shuffles the rows into few large files, which pays when they come from many tiny ones.
     """
     load_id = load_id or new_load_id()
-    with cached(check_records(records, table, paths)) as checked:
+    with cached(_checked_once(records, table, paths)) as checked:
         if not strict:
             quarantine(warehouse, table, checked, load_id)
         elif bad := rejected(checked, table).first():
             where = f"{bad.path}, column {bad.column_name}" if bad.column_name else bad.path
             raise BadRecordError(f"{table.name}: {bad.reason} record in {where}")
-        rows = accepted(checked, table)
-        warehouse.append(table, rows.hint("rebalance") if compact else rows, load_id)
+        warehouse.append(table, accepted(checked, table), load_id)
 
 
 def load_events(
@@ -61,7 +63,7 @@ def load_events(
 def load_songs(warehouse: Warehouse, songs: str, load_id: str | None = None, *, strict: bool = False) -> None:
     """Load the catalog files under `songs`, one record each, matching JSON keys to column names."""
     records = read_whole_files(warehouse.spark, songs)
-    load_records(warehouse, STAGING_SONGS, records, by_name(STAGING_SONGS), load_id, strict=strict, compact=True)
+    load_records(warehouse, STAGING_SONGS, records, by_name(STAGING_SONGS), load_id, strict=strict)
 
 
 def load_folders(
@@ -73,16 +75,20 @@ def load_folders(
     with a `bad_file` to look at where it failed.
     """
     sound = F.col("bad_records") == 0
-    with cached(check_records(records, table, paths).withColumn("folder", folder_of("path"))) as checked:
+    with cached(_checked_once(records, table, paths)) as checked:
+        per_file = checked.groupBy("path").agg(
+            F.count_if(F.col("outcome") != BLANK).alias("records"), F.count_if(is_bad()).alias("bad_records")
+        )
         folders = materialize(
-            checked.groupBy("folder").agg(
-                F.count_distinct("path").alias("files"),
-                F.count_if(F.col("outcome") != BLANK).alias("records"),
-                F.count_if(is_bad()).alias("bad_records"),
-                F.min(F.when(is_bad(), F.col("path"))).alias("bad_file"),
+            per_file.groupBy(folder_of("path").alias("folder")).agg(
+                F.count("*").alias("files"),
+                F.sum("records").alias("records"),
+                F.sum("bad_records").alias("bad_records"),
+                F.min(F.when(F.col("bad_records") > 0, F.col("path"))).alias("bad_file"),
             )
         )
-        warehouse.append(table, accepted(checked.join(folders.where(~sound), "folder", "left_anti"), table), load_id)
+        spared = checked.join(folders.where(~sound), folder_of("path") == F.col("folder"), "left_anti")
+        warehouse.append(table, accepted(spared, table), load_id)
     return folders.select(
         F.lit(table.name).alias("table_name"),
         "folder",

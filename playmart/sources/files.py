@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # Only a line feed ends a record: to JSON, a carriage return is white space.
 LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+# Spark packs only some thirty files into a split, however tiny they are. Left so, a catalog of one record per file
+# would be loaded by a swarm of tasks into as many tiny Parquet files.
+SPLITS_PER_TASK = 1_000
 
 
 def _records(text: DataFrame, line_no: Column) -> DataFrame:
@@ -53,4 +56,5 @@ def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One record per file, however many lines it has."""
-    return _records(spark.read.text(prefix, wholetext=True, recursiveFileLookup=True), F.lit(1))
+    text = _records(spark.read.text(prefix, wholetext=True, recursiveFileLookup=True), F.lit(1))
+    return text.coalesce(max(spark.sparkContext.defaultParallelism, text.rdd.getNumPartitions() // SPLITS_PER_TASK))

@@ -9,7 +9,6 @@ from playmart.maintenance.ledger import record
 from playmart.operators.sequences import Running, merge_spans, scan
 from playmart.plans import star
 from playmart.schemas import Table
-from playmart.session import cached
 from playmart.sources.warehouse import Warehouse, day_numbers
 
 SILENCE_MS = HOUR_MS // 2
@@ -69,28 +68,46 @@ def cut_listening_sessions(warehouse: Warehouse, events: DataFrame, load_id: str
     )
     warehouse.replace_days(SESSION_PARTS, merge_spans(half_hours, ["userid", "play_date"], SILENCE_MS))
 
-    near_midnight = (F.pmod("first_ts", F.lit(DAY_MS)) < SILENCE_MS) | (
-        F.pmod("last_ts", F.lit(DAY_MS)) >= DAY_MS - SILENCE_MS
-    )
-    with cached(merge_spans(warehouse.read(SESSION_PARTS).where(near_midnight), ["userid"], SILENCE_MS)) as joined:
-        spanned = F.sequence(floor_div("first_ts", DAY_MS), floor_div("last_ts", DAY_MS))
-        changed = joined.where(F.exists(spanned, lambda day: day.isin(sorted(days))))
-        # A session that began just after a touched day may now be the tail of an earlier one.
-        start_days = days | {day + 1 for day in days} | day_numbers(changed, utc_date("first_ts"))
-        sessions = (
-            warehouse.read_days(SESSION_PARTS, start_days)
-            .where(~near_midnight)
-            .drop("play_date")
-            .unionByName(joined.where(floor_div("first_ts", DAY_MS).isin(sorted(start_days))))
-            .select(
-                F.col("userid").alias("user_id"),
-                exact_timestamp("first_ts").alias("session_start"),
-                exact_timestamp("last_ts").alias("session_end"),
-                "plays",
-                utc_date("first_ts").alias("start_date"),
-            )
+    joined = _join_across_midnights(warehouse, days)
+    spanned = F.sequence(floor_div("first_ts", DAY_MS), floor_div("last_ts", DAY_MS))
+    changed = joined.where(F.exists(spanned, lambda day: day.isin(sorted(days))))
+    # A session that began just after a touched day may now be the tail of an earlier one.
+    start_days = days | {day + 1 for day in days} | day_numbers(changed, utc_date("first_ts"))
+    sessions = (
+        warehouse.read_days(SESSION_PARTS, start_days)
+        .where(~_near_midnight())
+        .drop("play_date")
+        .unionByName(joined.where(floor_div("first_ts", DAY_MS).isin(sorted(start_days))))
+        .select(
+            F.col("userid").alias("user_id"),
+            exact_timestamp("first_ts").alias("session_start"),
+            exact_timestamp("last_ts").alias("session_end"),
+            "plays",
+            utc_date("first_ts").alias("start_date"),
         )
-        warehouse.replace_days(LISTENING_SESSIONS, sessions, clearing=start_days)
+    )
+    warehouse.replace_days(LISTENING_SESSIONS, sessions, clearing=start_days)
+
+
+def _near_midnight() -> Column:
+    """Whether a part may continue on the day before or after; a listener has at most two such parts a day."""
+    return (F.pmod("first_ts", F.lit(DAY_MS)) < SILENCE_MS) | (F.pmod("last_ts", F.lit(DAY_MS)) >= DAY_MS - SILENCE_MS)
+
+
+def _join_across_midnights(warehouse: Warehouse, days: set[int]) -> DataFrame:
+    """The sessions near midnight around the days, reading only as much history as the longest of them calls for.
+
+    The days read reach further than any session found in them is long, so none that matters is cut off.
+    """
+    midnights = 1
+    while True:
+        around = {day + shift for day in days for shift in range(-midnights - 1, midnights + 3)}
+        parts = warehouse.read_days(SESSION_PARTS, around).where(_near_midnight())
+        joined = merge_spans(parts, ["userid"], SILENCE_MS)
+        longest = joined.agg(F.max(floor_div("last_ts", DAY_MS) - floor_div("first_ts", DAY_MS))).first()[0] or 0
+        if longest <= midnights:
+            return joined
+        midnights = 2 * longest
 
 
 def match_advert_upgrades(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:

@@ -113,6 +113,13 @@ def test_listeners_right_at_the_threshold_are_found(spark):
     assert_found(similarity.similar_listeners(frame(spark, "app_log", events + [play(None, 0), play(1, 0, None)])), alike(tracks))
 
 
+def test_farms_of_identical_accounts_pair_within_and_across(spark):
+    tracks = {user: set(range(20 + user % 2)) for user in range(12)} | {50: set(range(100, 120))}
+    events = [play(user, 0, "Ava", str(track)) for user, found in tracks.items() for track in found]
+    expected = [(*pair, *overlap) for pair, overlap in alike(tracks).items()]
+    assert_rows(similarity.similar_listeners(frame(spark, "app_log", events)), expected)
+
+
 def test_similar_artists_count_accounts_that_play_nearly_everything(spark, tmp_path):
     rng = random.Random(8)
     heard = {user: rng.sample(range(60), rng.choice([1, 2, 3, 6, 10])) for user in range(70)}

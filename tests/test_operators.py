@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import joins
+from playmart.operators import graphs, joins
 from playmart.operators.graphs import both_ways, connected_components, modularity_communities, page_rank
 from playmart.operators.numbering import with_rank, with_surrogate_key
 from playmart.operators.sequences import Running, scan
@@ -77,7 +77,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "src int, dst int")), expected)
 
 
-def test_page_rank_handles_dead_ends_cycles_and_loners(spark):
+def test_page_rank_handles_dead_ends_cycles_loners_and_sliced_nodes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 1)
     weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (2, 0): 2, (2, 3): 5, (4, 0): 1, (5, 1): 1}
     edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], "src long, dst long, weight long")
     scores = dict(rows_of(page_rank(spark.range(7).toDF("node"), edges)))

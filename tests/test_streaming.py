@@ -100,10 +100,14 @@ def at(offset_ms: int) -> datetime:
 
 
 def test_a_late_play_joins_sessions_that_started_days_apart(warehouse):
-    marathon = [play(1, offset) for offset in range(23 * HOUR, 3 * DAY - 29 * MINUTE, 30 * MINUTE)]
-    tail = [play(1, 3 * DAY + 10 * MINUTE), play(2, 12 * HOUR)]
-    apply(warehouse, timelines.cut_listening_sessions, marathon + tail, [play(1, 3 * DAY - 10 * MINUTE)], [])
-    sessions = [(1, at(23 * HOUR), at(3 * DAY + 10 * MINUTE), len(marathon) + 2), (2, at(12 * HOUR), at(12 * HOUR), 1)]
+    marathon = [play(1, offset) for offset in range(23 * HOUR, 9 * DAY - 29 * MINUTE, 30 * MINUTE)]
+    others = [play(1, 9 * DAY + 10 * MINUTE), play(2, 12 * HOUR), play(3, -MINUTE), play(3, MINUTE)]
+    apply(warehouse, timelines.cut_listening_sessions, marathon + others, [play(1, 9 * DAY - 10 * MINUTE)], [])
+    sessions = [
+        (1, at(23 * HOUR), at(9 * DAY + 10 * MINUTE), len(marathon) + 2),
+        (2, at(12 * HOUR), at(12 * HOUR), 1),
+        (3, at(-MINUTE), at(MINUTE), 2),
+    ]
     assert_rows(warehouse.read(timelines.LISTENING_SESSIONS).drop("start_date"), sessions)
 
 

@@ -7,8 +7,9 @@ from playmart.functions.events import present
 from playmart.functions.numbers import total
 from playmart.functions.times import week_start
 from playmart.operators.frames import overall
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_per_group
+from playmart.session import materialize
 
 
 def weekly_chart(facts: DataFrame, size: int = 40) -> DataFrame:
@@ -34,20 +35,21 @@ def weekly_chart(facts: DataFrame, size: int = 40) -> DataFrame:
 
 def local_favorites(facts: DataFrame, size: int = 5) -> DataFrame:
     """The most played artists of each listener location, with their share there and its lift over their overall one."""
-    counts = facts.where(present("location", "artist_id")).groupBy("location", "artist_id").agg(F.count("*").alias("plays"))
+    located = facts.where(present("location", "artist_id"))
+    counts = materialize(located.groupBy("location", "artist_id").agg(F.count("*").alias("plays")))
     by_location = counts.groupBy("location").agg(F.sum("plays").alias("local_plays"))
     by_artist = counts.groupBy("artist_id").agg(F.sum("plays").alias("artist_plays"))
     leaders = top_per_group(counts, ["location"], [F.desc("plays"), "artist_id"], size).join(by_location, "location")
     share = F.col("plays") / F.col("local_plays")
     overall_share = F.col("artist_plays") / overall(by_artist, F.sum("artist_plays"))
-    return salted_join(leaders, by_artist, ["artist_id"]).select(
+    return lookup_join(leaders, by_artist, ["artist_id"]).select(
         "location", "position", "artist_id", "plays", share.alias("share"), (share / overall_share).alias("lift")
     )
 
 
 def monthly_shares(facts: DataFrame) -> DataFrame:
     """Each artist's share of a month by plays, and with every listener weighing the same however much they play."""
-    counts = (
+    counts = materialize(
         facts.where(present("start_time", "user_id", "artist_id"))
         .groupBy(F.trunc(F.to_date("start_time"), "month").alias("month_start"), "user_id", "artist_id")
         .agg(F.count("*").alias("plays"))
@@ -55,7 +57,7 @@ def monthly_shares(facts: DataFrame) -> DataFrame:
     listeners = counts.groupBy("month_start", "user_id").agg(F.sum("plays").alias("own_plays"))
     months = listeners.groupBy("month_start").agg(F.sum("own_plays").alias("all_plays"), F.count("*").alias("audience"))
     artists = (
-        salted_join(counts, listeners, ["month_start", "user_id"])
+        lookup_join(counts, listeners, ["month_start", "user_id"])
         .groupBy("month_start", "artist_id")
         .agg(
             F.sum("plays").alias("plays"),
@@ -63,7 +65,7 @@ def monthly_shares(facts: DataFrame) -> DataFrame:
             F.sum(F.col("plays") / F.col("own_plays")).alias("attention"),
         )
     )
-    return salted_join(artists, months, ["month_start"]).select(
+    return lookup_join(artists, months, ["month_start"]).select(
         "month_start",
         "artist_id",
         "plays",

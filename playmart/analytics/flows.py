@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import SESSION, session_plays, successions
 from playmart.functions.events import is_play, present
 from playmart.operators.graphs import both_ways, modularity_communities, page_rank
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.session import materialize
 
 
@@ -35,6 +35,6 @@ def scenes(events: DataFrame) -> DataFrame:
     """Groups of artists who are played together, each named after its first artist; a stand-in for genres."""
     members = modularity_communities(mutual_flows(events))
     groups = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
-    return salted_join(members, groups, ["community"]).select(
+    return lookup_join(members, groups, ["community"]).select(
         F.col("node").alias("artist"), "degree", F.col("name").alias("community"), "community_size"
     )

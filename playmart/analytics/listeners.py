@@ -10,7 +10,7 @@ from playmart.functions.events import ADVERT, FREE, UPGRADE_DONE, UPGRADE_OFFER,
 from playmart.functions.numbers import total
 from playmart.functions.times import DAY_MS, HOUR_MS, utc_date, week_start
 from playmart.operators.frames import delivery_days
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 
 ACTIVITY_SPANS = {"daily": 1, "weekly": 7, "monthly": 30}
 FUNNEL_STEPS = {"saw_advert": ADVERT, "saw_offer": UPGRADE_OFFER, "upgraded": UPGRADE_DONE}
@@ -114,7 +114,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     progress = reached.withColumn("step", F.lit("entered"))
     for step, page in FUNNEL_STEPS.items():
         reached = (
-            salted_join(timed.where(on_page(page)).select("userid", "ts"), reached, ["userid"])
+            lookup_join(timed.where(on_page(page)).select("userid", "ts"), reached, ["userid"])
             .where((F.col("ts") > F.col("reached_at")) & (F.col("ts") <= F.col("entered_at") + FUNNEL_MS))
             .groupBy("userid", "entered_at")
             .agg(F.min("ts").alias("reached_at"))

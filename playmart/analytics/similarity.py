@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, is_play, present
-from playmart.operators.joins import posting_pairs, salted_join
+from playmart.operators.joins import posting_pairs, lookup_join
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
 from playmart.session import materialize, shuffle_tasks
@@ -17,7 +17,7 @@ def _jaccard() -> Column:
 def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Look up (member, size) for both members of each pair."""
     for side in ("a", "b"):
-        pairs = salted_join(pairs, sizes.toDF(side, f"size_{side}"), [side])
+        pairs = lookup_join(pairs, sizes.toDF(side, f"size_{side}"), [side])
     return pairs
 
 
@@ -28,10 +28,10 @@ def similar_artists(events: DataFrame, catalog: DataFrame, size: int = 10, min_s
     `min_shared` listeners still share one after each sets aside its `min_shared` - 1 broadest. So pairs come only from
     the remaining listeners, and those set aside are looked up for the pairs found (prefix filtering).
     """
-    heard = star.plays(events).join(star.catalog_tracks(catalog, "artist_id").distinct(), TRACK)
+    heard = star.plays_of(events, star.catalog_tracks(catalog, "artist_id").distinct())
     audience = materialize(heard.where(present("userid", "artist_id")).select("artist_id", "userid").distinct())
     breadths = audience.groupBy("userid").agg(F.count("*").alias("breadth"))
-    ranked = salted_join(audience, breadths, ["userid"]).withColumn("rank", F.struct("breadth", "userid"))
+    ranked = lookup_join(audience, breadths, ["userid"]).withColumn("rank", F.struct("breadth", "userid"))
     broadest = top_per_group(ranked, ["artist_id"], [F.desc("rank")], min_shared)
     # `artist` orders the artists by the broadest listener that they keep, which `_with_set_aside` relies on.
     artists = materialize(
@@ -41,7 +41,7 @@ def similar_artists(events: DataFrame, catalog: DataFrame, size: int = 10, min_s
         .join(audience.groupBy("artist_id").agg(F.count("*").alias("size")), "artist_id")
         .select("artist_id", "size", "last_kept", F.slice("top.userid", 2, min_shared - 1).alias("set_aside"))
     )
-    kept = salted_join(ranked, artists.select("artist_id", "last_kept"), ["artist_id"]).where("rank <= last_kept")
+    kept = lookup_join(ranked, artists.select("artist_id", "last_kept"), ["artist_id"]).where("rank <= last_kept")
     ordered = kept.select("userid", "breadth", F.struct("last_kept", "artist_id").alias("artist"))
     pairs = (
         posting_pairs(ordered, "userid", "artist", "breadth")
@@ -58,7 +58,7 @@ def similar_artists(events: DataFrame, catalog: DataFrame, size: int = 10, min_s
 
 def _with_set_aside(pairs: DataFrame, artists: DataFrame, audience: DataFrame, count: int) -> DataFrame:
     """Add the common listeners that were set aside. Artist `a` stops keeping listeners first, so it has them all."""
-    pairs = salted_join(pairs, artists.select(F.col("artist_id").alias("a"), "set_aside"), ["a"])
+    pairs = lookup_join(pairs, artists.select(F.col("artist_id").alias("a"), "set_aside"), ["a"])
     hears = audience.select(F.col("artist_id").alias("b"), "userid", F.lit(1).alias("hears"))
     for index in range(count):
         looked_up = pairs.withColumn("userid", F.col("set_aside")[index]).join(hears, ["b", "userid"], "left")
@@ -104,7 +104,7 @@ def _identical_listeners(tracks: DataFrame, min_tracks: int) -> DataFrame:
     sets = tracks.groupBy("userid").agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
     large = sets.where(F.col("size") >= min_tracks)
     groups = large.groupBy("size", "fingerprint").agg(F.min("userid").alias("leader"), F.count("*").alias("copies"))
-    return salted_join(large, groups, ["size", "fingerprint"]).drop("fingerprint")
+    return lookup_join(large, groups, ["size", "fingerprint"]).drop("fingerprint")
 
 
 def _minhash_candidates(tracks: DataFrame, bands: int, band_size: int) -> DataFrame:
@@ -119,4 +119,4 @@ def _minhash_candidates(tracks: DataFrame, bands: int, band_size: int) -> DataFr
         .drop("band")
     )
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    return posting_pairs(salted_join(buckets, shared, ["bucket"]), "bucket", "userid", "count").distinct()
+    return posting_pairs(lookup_join(buckets, shared, ["bucket"]), "bucket", "userid", "count").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.flows import mutual_flows
 from playmart.functions.events import is_play, present
 from playmart.functions.times import midnight_millis
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_rank
 from playmart.operators.ranking import top_per_group
 from playmart.session import materialize
@@ -39,7 +39,7 @@ def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors
     # Fixed-point terms add up to the same score in any order, so equal scores always tie.
     term = F.floor(F.sqrt("plays") * F.col("affinity") * FIXED_POINT)
     model = materialize(train_neighbors(training, neighbors))
-    learned = played.join(model, "artist").select(
+    learned = lookup_join(played, model, ["artist"]).select(
         "userid", F.col("candidate").alias("artist"), term.alias("term")
     )
     options = (
@@ -61,4 +61,4 @@ def _popular_enough(played: DataFrame, size: int) -> DataFrame:
     # In two steps, so that no row holds an array as long as the repertoire of a huge account.
     pages = depths.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_PAGE))))
     ranks = F.sequence("page", F.least(F.col("page") + RANKS_PER_PAGE - 1, "depth"))
-    return salted_join(pages.select("userid", F.explode(ranks).alias("rank")), chart, ["rank"])
+    return lookup_join(pages.select("userid", F.explode(ranks).alias("rank")), chart, ["rank"])

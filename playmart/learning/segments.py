@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play, present
 from playmart.functions.times import HOUR_MS, floor_div
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.session import materialize
 
 BLOCK_HOURS = 3
@@ -38,4 +38,4 @@ def listener_segments(events: DataFrame, segments: int = 5, min_plays: int = 10,
     members = model.transform(profiles).drop("features")
     means = members.groupBy("segment").agg(F.array(*(F.avg(F.col("profile")[i]) for i in range(BLOCKS))).alias("mean"))
     squares = sum((F.col("profile")[i] - F.col("mean")[i]) ** 2 for i in range(BLOCKS))
-    return salted_join(members, means, ["segment"]).select("user_id", "plays", "segment", F.sqrt(squares).alias("distance"))
+    return lookup_join(members, means, ["segment"]).select("user_id", "plays", "segment", F.sqrt(squares).alias("distance"))

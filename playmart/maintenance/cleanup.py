@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import CLOSE_ACCOUNT, on_page, present
 from playmart.functions.numbers import total
 from playmart.operators.frames import literal_rows
+from playmart.operators.joins import lookup_join
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS, Table
 from playmart.session import materialize
 from playmart.sources.warehouse import Warehouse
@@ -40,18 +41,17 @@ def purge_closed_accounts(
     Returns the row counts of each table.
     """
     closing = warehouse.read(log).where(on_page(CLOSE_ACCOUNT) & present("userid"))
-    closed = materialize(closing.select(F.col("userid").alias("closed_id")).distinct())
+    closed = materialize(closing.select("userid", F.lit(True).alias("is_closed")).distinct())
     outcomes = [_purge(warehouse, table, "user_id", closed) for table in others]
     outcomes.append(_purge(warehouse, log, "userid", closed))
     return literal_rows(warehouse.spark, PURGE_REPORT, outcomes)
 
 
 def _purge(warehouse: Warehouse, table: Table, user: str, closed: DataFrame) -> tuple[str, int, int, int, int]:
-    stored = warehouse.read(table, bookkeeping=True)
-    is_closed = F.col(user) == F.col("closed_id")
-    per_user = stored.groupBy(user).count().join(closed, is_closed, "left")
-    before, users = per_user.agg(total("count"), F.count("closed_id")).first()
+    stored, closed = warehouse.read(table, bookkeeping=True), closed.withColumnRenamed("userid", user)
+    per_user = stored.groupBy(user).count().join(closed, user, "left")
+    before, users = per_user.agg(total("count"), F.count("is_closed")).first()
     if users:
-        warehouse.replace(table, stored.join(closed, is_closed, "left_anti"))
+        warehouse.replace(table, lookup_join(stored, closed, [user], "left_anti"))
     after = warehouse.read(table).count()
     return table.name, before, before - after, after, users

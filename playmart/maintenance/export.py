@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import weekday
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import greatest_per_key
 from playmart.schemas import Table
 from playmart.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def widen(songplays: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFra
     song = greatest_per_key(catalog, ["song_id"], ["delivered_on", "title", "artist_name", "duration"])
     listener = greatest_per_key(users, ["user_id"], ["first_name", "last_name", "gender"])
     facts = songplays.drop("session_id", "location", "user_agent")
-    described = salted_join(salted_join(facts, song, ["song_id"], "left"), listener, ["user_id"], "left")
+    described = lookup_join(lookup_join(facts, song, ["song_id"], "left"), listener, ["user_id"], "left")
     calendar = {"play_date": F.to_date("start_time"), "hour": F.hour("start_time"), "weekday": weekday("start_time")}
     return described.withColumns(calendar).select(*PLAYS_WIDE.columns)
 

@@ -58,8 +58,7 @@ def late_catalog_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.min("delivered_on").alias("delivered_on"))
     )
     return (
-        star.plays(events)
-        .join(listed, TRACK)
+        star.plays_of(events, listed)
         .groupBy(*star.fact_values())
         .agg(F.min("log_date").alias("logged_on"), F.min(F.greatest("log_date", "delivered_on")).alias("added_on"))
         .where(F.col("added_on") > F.col("logged_on"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import present
 from playmart.functions.times import HOUR_MS, hour_number
 from playmart.operators.graphs import connected_components
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 
 ATTRIBUTION_MS = HOUR_MS // 2
 
@@ -18,7 +18,7 @@ def artist_clusters(catalog: DataFrame) -> DataFrame:
     # Linking each id to the first id of its name connects the same ids as linking them all to each other.
     first_ids = named.groupBy("name").agg(F.min("artist_id").alias("dst"), F.max("artist_id").alias("last_id"))
     shared = first_ids.where(F.col("dst") < F.col("last_id")).drop("last_id")
-    links = salted_join(named, shared, ["name"]).select(F.col("artist_id").alias("src"), "dst")
+    links = lookup_join(named, shared, ["name"]).select(F.col("artist_id").alias("src"), "dst")
     roots = connected_components(links).toDF("artist_id", "root")
     members = (
         records.select("artist_id")
@@ -27,7 +27,7 @@ def artist_clusters(catalog: DataFrame) -> DataFrame:
         .select("artist_id", F.coalesce("root", "artist_id").alias("cluster_id"))
     )
     sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))
-    sized = salted_join(members, sizes, ["cluster_id"], "left")
+    sized = lookup_join(members, sizes, ["cluster_id"], "left")
     return sized.fillna(1, "cluster_size").select("artist_id", "cluster_id", "cluster_size")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import present
 from playmart.functions.geo import cartesian_m, distance_m
 from playmart.maintenance.dimensions import latest_position
-from playmart.operators.joins import salted_join, shuffled_join
+from playmart.operators.joins import lookup_join, shuffled_join
 from playmart.operators.ranking import top_per_group
 from playmart.session import materialize
 
@@ -31,7 +31,7 @@ def nearby_artists(catalog: DataFrame, neighbors: int = 5, radius_m: int = 50_00
     artists = materialize(located.where(present("at")).select("artist_id", "at.latitude", longitude))
     # One more than asked for, since an artist may be among those nearest to their own spot.
     nearest = _nearest_to_spots(artists, neighbors + 1, radius_m)
-    others = salted_join(artists, nearest, SPOT).where(F.col("artist_id") != F.col("neighbor_id"))
+    others = lookup_join(artists, nearest, SPOT).where(F.col("artist_id") != F.col("neighbor_id"))
     ranked = top_per_group(others, ["artist_id"], ["distance_m", "neighbor_id"], neighbors)
     return ranked.select("artist_id", "position", "neighbor_id", "distance_m")
 
@@ -51,7 +51,7 @@ def _nearest_to_spots(artists: DataFrame, count: int, radius_m: int) -> DataFram
 
     crowded = cells.groupBy(*CELL).count().where(F.col("count") >= count)
     search_level = F.greatest(F.max(F.when(present("count"), F.col("level"))) - 1, F.lit(0))
-    spots = salted_join(cells.where(F.col("position") == 1), crowded, CELL, "left")
+    spots = lookup_join(cells.where(F.col("position") == 1), crowded, CELL, "left")
     probes = spots.groupBy(*SPOT).agg(search_level.alias("level"))
     for axis in AXES:
         probes = probes.withColumn(axis, F.explode(F.sequence(cell[axis] - 1, cell[axis] + 1)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.functions.numbers import is_finite
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.session import materialize
 
 TOLERANCE_SECONDS = 2
@@ -41,9 +41,9 @@ def _contested_versions(catalog: DataFrame) -> DataFrame:
         "song_id", F.lower("artist_name").alias("name"), F.lower("title").alias("title"), "duration"
     )
     shared = described.groupBy(*NAMED).agg((F.min("song_id") < F.max("song_id")).alias("shared")).where("shared")
-    versions = salted_join(described, shared.select(*NAMED), NAMED, "left_semi").distinct()
+    versions = lookup_join(described, shared.select(*NAMED), NAMED, "left_semi").distinct()
     is_plain = (F.count("*") == 1) & (F.max(F.abs("duration")) < PRECISE_SECONDS)
-    return materialize(salted_join(versions, versions.groupBy("song_id").agg(is_plain.alias("is_plain")), ["song_id"]))
+    return materialize(lookup_join(versions, versions.groupBy("song_id").agg(is_plain.alias("is_plain")), ["song_id"]))
 
 
 def _count_among_plain(plain: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _count_among_plain(plain: DataFrame) -> DataFrame:
         .groupBy(*NAMED, "duration")
         .agg((F.sum("songs") - 1).alias("others"), F.min("least_id").alias("least_id"))
     )
-    return salted_join(plain, near, [*NAMED, "duration"]).select("song_id", "others", "least_id")
+    return lookup_join(plain, near, [*NAMED, "duration"]).select("song_id", "others", "least_id")
 
 
 def _count_around_revised(versions: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _count_around_revised(versions: DataFrame) -> DataFrame:
         F.col("duration").alias("revised_duration"),
     )
     is_near = F.abs(F.col("duration") - F.col("revised_duration")) <= TOLERANCE_SECONDS
-    links = salted_join(versions.withColumn("cell", _cell()), revised, [*NAMED, "cell"]).where(
+    links = lookup_join(versions.withColumn("cell", _cell()), revised, [*NAMED, "cell"]).where(
         is_near & (F.col("song_id") != F.col("revised_id"))
     )
     both_ways = F.array(

@@ -7,7 +7,7 @@ from playmart.functions.events import TRACK, present
 from playmart.functions.numbers import is_finite
 from playmart.functions.text import normalized
 from playmart.functions.times import truncated_div
-from playmart.operators.joins import salted_join, shuffled_join
+from playmart.operators.joins import lookup_join, shuffled_join
 from playmart.operators.sequences import Running, scan
 from playmart.plans import star
 
@@ -58,7 +58,7 @@ def match_by_duration(events: DataFrame, catalog: DataFrame) -> DataFrame:
     nearest = placed.where("is_played").select(
         *TRACK, "length", "plays", F.least(miss("shorter"), miss("longer"))["listed_id"].alias("nearest_id")
     )
-    return salted_join(nearest, _candidates(listed, TRACK), TRACK, "left").select(
+    return lookup_join(nearest, _candidates(listed, TRACK), TRACK, "left").select(
         *TRACK,
         "length",
         "plays",

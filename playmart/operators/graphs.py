@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import total
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.session import materialize, materialize_measured
 
 EDGES_PER_SLICE = 10_000
@@ -43,13 +43,13 @@ def _least_below(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least neighbor of its lower end."""
     lower_ends = _least_below(links).withColumnRenamed("src", "dst")
-    return salted_join(links, lower_ends, ["dst"], "left").select("src", F.coalesce("least", "dst").alias("dst"))
+    return lookup_join(links, lower_ends, ["dst"], "left").select("src", F.coalesce("least", "dst").alias("dst"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbors to the least of them."""
     moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    return salted_join(links, _least_below(links), ["src"]).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
+    return lookup_join(links, _least_below(links), ["src"]).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -69,7 +69,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         F.sum("weight").alias("outflow"), F.ceil(F.count("*") / EDGES_PER_SLICE).cast("int").alias("slices")
     )
     shares = materialize(
-        salted_join(edges, senders, ["src"]).select(
+        lookup_join(edges, senders, ["src"]).select(
             F.col("src").alias("node"),
             F.pmod(F.hash("dst"), "slices").alias("slice"),
             "dst",
@@ -119,7 +119,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFra
     members = None
     while True:
         degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
-        graph = materialize(salted_join(edges, degrees, ["src"]))
+        graph = materialize(lookup_join(edges, degrees, ["src"]))
         labels, gain = _move_nodes(graph, min_gain)
         members = labels if members is None else _relabeled(members, "community", labels)
         if gain < min_gain:
@@ -130,7 +130,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFra
 
 def _relabeled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their communities."""
-    joined = salted_join(rows, labels.selectExpr(f"node AS {column}", "community AS _label"), [column])
+    joined = lookup_join(rows, labels.selectExpr(f"node AS {column}", "community AS _label"), [column])
     return joined.withColumn(column, F.col("_label")).drop("_label")
 
 
@@ -152,7 +152,7 @@ def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
 def _sweep(graph: DataFrame, labels: DataFrame, volume: int, sweep: int) -> DataFrame:
     """Move nodes to their best community. `modularity` adds up to that before the move, but for a constant."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    homes = salted_join(labels, volumes, ["community"])
+    homes = lookup_join(labels, volumes, ["community"])
     visits = graph.where("src <> dst").join(homes.selectExpr("node AS dst", "community", "volume"), "dst")
     options = (
         visits.selectExpr("src AS node", "degree", "community", "volume", "weight", "false AS is_home")

@@ -11,19 +11,29 @@ SALTS = 4
 BLOCK_MEMBERS = 256
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Join many `rows` to a much smaller `lookup`, spreading each key's rows over `salts` tasks.
+    """Join many `rows` to a much smaller `lookup`, so that no task gets all rows of a hot key.
+
+    A lookup within the broadcast limit is broadcast. A larger one is joined on a salt as well. That splits a hot key at
+    once, and puts a fresh shuffle under both sides, the only shape in which adaptive execution splits it further.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so when
-    the lookup was just grouped by the join key. Joining on the salt as well splits a hot key at once, and gives
-    the plan the shape in which Spark can split it further. Spark still broadcasts a lookup that it finds small.
+    The salt is a hash of the `spread_by` columns and of the partition, which parts even identical rows. It does not
+    depend on their order, so a task that is run again after a lost executor sends every row where it went before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's rows once per salt")
-    spread = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import folder_of
-from playmart.schemas import QUARANTINE, STAGING_EVENTS, STAGING_SONGS, Table
+from playmart.operators.joins import lookup_join
+from playmart.schemas import QUARANTINE, SOURCE_FILE, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.session import cached, materialize
 from playmart.sources.files import read_lines, read_whole_files
 from playmart.sources.manifest import FieldPath, by_name, read_manifest
@@ -87,8 +88,8 @@ def load_folders(
                 F.min(F.when(F.col("bad_records") > 0, F.col("path"))).alias("bad_file"),
             )
         )
-        spared = checked.join(folders.where(~sound), folder_of("path") == F.col("folder"), "left_anti")
-        warehouse.append(table, accepted(spared, table), load_id)
+        rows = accepted(checked, table).withColumn("folder", folder_of(SOURCE_FILE))
+        warehouse.append(table, lookup_join(rows, folders.where(~sound), ["folder"], "left_anti"), load_id)
     return folders.select(
         F.lit(table.name).alias("table_name"),
         "folder",

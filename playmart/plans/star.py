@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, is_play
 from playmart.functions.times import calendar_parts, second_timestamp
+from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import next_key, with_surrogate_key
 from playmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, Table
 from playmart.sources.snapshot import Snapshot
@@ -27,13 +28,14 @@ def catalog_tracks(catalog: DataFrame, *columns: str) -> DataFrame:
     return catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"), *columns)
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each play once per song that has exactly its artist name and title; unmatched plays vanish.
+def plays_of(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each play once per row of `tracks` with exactly its artist and song. The plays of a hit are spread over tasks."""
+    return lookup_join(plays(events), tracks, TRACK, spread_by=["userid"])
+
 
-    Spark broadcasts the catalog while it is small. Beyond that both sides are shuffled by track, and adaptive
-    execution splits the plays of a hit among tasks.
-    """
-    return plays(events).join(catalog_tracks(catalog, "song_id", "artist_id").distinct(), TRACK)
+def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each play once per song that has exactly its artist name and title; unmatched plays vanish."""
+    return plays_of(events, catalog_tracks(catalog, "song_id", "artist_id").distinct())
 
 
 def fact_values() -> list[Column]:
@@ -76,7 +78,8 @@ def last_request_times(events: DataFrame) -> DataFrame:
 
 def plays_at_last_requests(events: DataFrame) -> DataFrame:
     """The plays logged at the time of some listener's last request, whether or not it is their own."""
-    return plays(events).join(last_request_times(events).select("ts"), "ts", "left_semi")
+    instants = last_request_times(events).select("ts").distinct()
+    return lookup_join(plays(events), instants, ["ts"], "left_semi", spread_by=["userid"])
 
 
 def user_values() -> list[Column]:

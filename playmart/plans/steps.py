@@ -10,6 +10,7 @@ from playmart.functions.events import PAID, TRACK, is_play
 from playmart.functions.text import full_name
 from playmart.functions.times import SECOND_MS, calendar_parts, second_timestamp, truncated_div
 from playmart.operators.frames import union_all
+from playmart.operators.joins import lookup_join
 from playmart.plans import reports, star
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.snapshot import Snapshot
@@ -113,7 +114,7 @@ def facts_with_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     users = star.users(data.app_log).select("user_id", "first_name", "last_name")
     songs = star.songs(data.song_catalog).select("song_id", "title")
     facts = star.snapshot_facts(data).select("start_time", "user_id", "song_id")
-    return facts.join(users, "user_id").join(songs, "song_id")
+    return lookup_join(lookup_join(facts, users, ["user_id"]), songs, ["song_id"])
 
 
 def facts_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def facts_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     songs = star.songs(data.song_catalog).select("song_id", "title")
     artists = star.artists(data.song_catalog).select("artist_id", "name")
     facts = star.snapshot_facts(data).select("start_time", "song_id", "artist_id")
-    return facts.join(songs, "song_id").join(artists, "artist_id")
+    return lookup_join(lookup_join(facts, songs, ["song_id"]), artists, ["artist_id"])
 
 
 def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from playmart.functions.events import TRACK, present
 from playmart.functions.numbers import total
 from playmart.functions.times import utc_date
 from playmart.operators.frames import literal_rows, union_all
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import lookup_join
 from playmart.plans import star
 from playmart.schemas import STAGING_EVENTS, Table
 
@@ -73,7 +73,7 @@ def delivery_lateness(events: DataFrame) -> DataFrame:
 
 def _with_artist_known(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
     names = catalog.select(F.col("artist_name").alias("artist"), F.lit(True).alias("artist_known")).distinct()
-    return salted_join(tracks, names, ["artist"], "left").fillna(False, "artist_known")
+    return lookup_join(tracks, names, ["artist"], "left").fillna(False, "artist_known")
 
 
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:

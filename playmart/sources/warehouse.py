@@ -98,6 +98,9 @@ class Warehouse:
         """The table's current rows; with `bookkeeping` also the columns that say where each came from."""
         self.spark.catalog.refreshTable(self.sql_name(table))
         rows = self.spark.table(self.sql_name(table))
+        if table.by_load:
+            # True of every row. Spark measures a partitioned table only when pruning it, and else assumes it is huge.
+            rows = rows.where(F.col(LOAD_ID).isNotNull())
         return rows if bookkeeping else rows.select(*table.columns)
 
     def read_stream(self, table: Table) -> DataFrame:

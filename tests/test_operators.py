@@ -19,15 +19,17 @@ HOUR = 3_600_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_lookup_join_equals_a_plain_one(spark, configure, how, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rows = spark.range(200).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 11 END AS key", "id % 50 AS value")
     lookup = spark.range(12).selectExpr("nullif(id % 8, 5) AS key", "id AS label")
-    assert_rows(joins.salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+    assert_rows(joins.lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
-def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
+def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError):
-        joins.salted_join(spark.range(1), spark.range(1), ["id"], "full")
+        joins.lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
 def test_posting_lists_cut_into_blocks_give_each_pair_once(spark, monkeypatch):

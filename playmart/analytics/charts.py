@@ -81,7 +81,12 @@ def catalog_coverage(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     songs = catalog.where(present("song_id")).groupBy("song_id").agg((year - year % 10).alias("decade"))
     counts = facts.groupBy("song_id").agg(F.count("*").alias("each"))
     # Songs with equal counts are interchangeable, so the running total needs only one row per count.
-    tiers = songs.join(counts, "song_id", "left").fillna(0, "each").groupBy("decade", "each").agg(F.count("*").alias("songs"))
+    tiers = (
+        songs.join(counts, "song_id", "left")
+        .fillna(0, "each")
+        .groupBy("decade", "each")
+        .agg(F.count("*").alias("songs"))
+    )
     decade = Window.partitionBy("decade")
     plays = F.col("each") * F.col("songs")
     plays_above = F.sum(plays).over(decade.orderBy(F.desc("each"))) - plays

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.sessions import SESSION, session_plays, successions
-from playmart.functions.events import is_play, present
+from playmart.analytics.sessions import session_plays, successions
 from playmart.operators.graphs import both_ways, modularity_communities, page_rank
 from playmart.operators.joins import lookup_join
 from playmart.session import materialize
@@ -25,7 +24,7 @@ def mutual_flows(events: DataFrame) -> DataFrame:
 def flow_rank(events: DataFrame) -> DataFrame:
     """Each artist's incoming weight and PageRank: where a listener who follows the flows spends their time."""
     flows = artist_flows(events)
-    artists = events.where(is_play() & present(*SESSION, "ts", "artist")).select(F.col("artist").alias("node")).distinct()
+    artists = session_plays(events, ["artist"]).select(F.col("artist").alias("node")).distinct()
     inflow = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
     ranked = page_rank(artists, flows).join(inflow, "node", "left").fillna(0, "in_weight")
     return ranked.select(F.col("node").alias("artist"), "in_weight", "score")

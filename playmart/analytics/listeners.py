@@ -3,13 +3,13 @@
 Windows here run over a listener's days, never over their requests, so the calendar bounds them for any account.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import ADVERT, FREE, UPGRADE_DONE, UPGRADE_OFFER, is_play, on_page, present
 from playmart.functions.numbers import total
 from playmart.functions.times import DAY_MS, HOUR_MS, utc_date, week_start
-from playmart.operators.frames import delivery_days
+from playmart.operators.frames import overall
 from playmart.operators.joins import lookup_join
 
 ACTIVITY_SPANS = {"daily": 1, "weekly": 7, "monthly": 30}
@@ -17,6 +17,11 @@ FUNNEL_STEPS = {"saw_advert": ADVERT, "saw_offer": UPGRADE_OFFER, "upgraded": UP
 FUNNEL_MS = 30 * DAY_MS
 
 
+def _delivery_days() -> Column:
+    """Aggregate the log to the array of all dates from its first delivery to its last."""
+    return F.sequence(F.min("log_date"), F.max("log_date"))
+
+
 def _play_days(events: DataFrame) -> DataFrame:
     return events.where(is_play() & present("userid", "ts")).select("userid", utc_date("ts").alias("day"))
 
@@ -45,7 +50,7 @@ def active_listeners(events: DataFrame) -> DataFrame:
         .groupBy(F.date_add("day", age).alias("activity_date"))
         .agg(*spans, total("count", F.col("is_first") & (age == 0)).alias("first_time"))
     )
-    calendar = events.agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("days"))
+    calendar = events.agg(_delivery_days().alias("days"))
     return calendar.select(F.explode("days").alias("activity_date")).join(counts, "activity_date", "left").fillna(0)
 
 
@@ -140,7 +145,7 @@ def daily_subscription_mix(events: DataFrame) -> DataFrame:
         .where(present("level"))
     )
     # Every level gets a row for every day of the log, also on days when nobody moves.
-    grid = leveled.select("level").distinct().withColumn("days", delivery_days(events))
+    grid = leveled.select("level").distinct().withColumn("days", overall(events, _delivery_days()))
     quiet = grid.select("level", F.explode("days").alias("as_of_date"), F.lit(True).alias("in_log"))
     flows = (
         moves.unionByName(quiet, allowMissingColumns=True)
@@ -148,4 +153,8 @@ def daily_subscription_mix(events: DataFrame) -> DataFrame:
         .agg(total("gained").alias("gained"), total("lost").alias("lost"), F.bool_or("in_log").alias("in_log"))
     )
     standing = F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy("level").orderBy("as_of_date"))
-    return flows.withColumn("listeners", standing).where("in_log").select("as_of_date", "level", "listeners", "gained", "lost")
+    return (
+        flows.withColumn("listeners", standing)
+        .where("in_log")
+        .select("as_of_date", "level", "listeners", "gained", "lost")
+    )

@@ -96,7 +96,8 @@ def client_error_rates(events: DataFrame) -> DataFrame:
         .groupBy("useragent", F.when(failed, F.col("userid")).alias("affected"))
         .agg(F.count("*").alias("requests"), F.count_if(failed).alias("errors"))
     )
-    return agents.groupBy(agent_product("useragent").alias("product"), agent_platform("useragent").alias("platform")).agg(
+    client = [agent_product("useragent").alias("product"), agent_platform("useragent").alias("platform")]
+    return agents.groupBy(*client).agg(
         F.sum("requests").alias("requests"),
         F.sum("errors").alias("errors"),
         (F.sum("errors") / F.sum("requests")).alias("error_rate"),

@@ -86,11 +86,11 @@ def heavy_songs(events: DataFrame, share: float = 0.002, error: float = 0.0005)
         .agg(F.expr(f"approx_top_k_accumulate(track, {counters})").alias("counters"), F.count("*").alias("plays"))
         # A constant key gives no group on empty input, where combining no summaries would fail.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(counters, {counters})").alias("counters"), F.sum("plays").alias("total_plays"))
+        .agg(F.expr(f"approx_top_k_combine(counters, {counters})").alias("counters"), F.sum("plays").alias("plays"))
     )
     return (
-        summary.select(F.inline(F.expr(f"approx_top_k_estimate(counters, {listed})")), "total_plays")
+        summary.selectExpr(f"inline(approx_top_k_estimate(counters, {listed}))", "plays AS total_plays")
         .where(F.col("count") >= (share - error) * F.col("total_plays"))
-        .select(F.from_json("item", "artist string, song string").alias("track"), F.col("count").alias("plays"), "total_plays")
-        .select("track.*", "plays", "total_plays")
+        .withColumn("track", F.from_json("item", "artist string, song string"))
+        .selectExpr("track.*", "count AS plays", "total_plays")
     )

@@ -16,7 +16,17 @@ from playmart.plans import etl, reports, staging, star, steps
 from playmart.plans import queries as plans_queries
 from playmart.quality import keys, raw
 from playmart.quality import queries as quality_queries
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, USERS
+from playmart.schemas import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    USERS,
+    WAREHOUSE_TABLES,
+)
 from playmart.session import build_session
 from playmart.sources import files, snapshot
 from playmart.sources import queries as sources_queries
@@ -80,7 +90,7 @@ def load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Append raw files to staging, then append to the star schema what everything staged gives."""
     load_id = args.load_id or new_load_id()
     print(f"Load {load_id}; pass it as --load-id to resume after a stop", flush=True)
-    tables = STAGING_TABLES if args.staging_only else STAGING_TABLES + STAR_TABLES
+    tables = STAGING_TABLES if args.staging_only else WAREHOUSE_TABLES
     etl.run_etl(
         warehouse,
         etl.RawFiles(args.logs, args.manifest, args.songs),
@@ -148,7 +158,8 @@ def audit_keys(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def audit_joins(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Count the facts that joins to the dimensions would lose or multiply."""
-    return keys.join_losses(warehouse.read(SONGPLAYS), [(table, warehouse.read(table)) for table in (USERS, SONGS, ARTISTS)])
+    joined = [(table, warehouse.read(table)) for table in (USERS, SONGS, ARTISTS)]
+    return keys.join_losses(warehouse.read(SONGPLAYS), joined)
 
 
 def write_snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -170,7 +181,7 @@ def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playmart", description="A Spark warehouse for a music app's logs and catalog.")
+    parser = argparse.ArgumentParser(prog="playmart", description="A Spark warehouse for a music app.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     locations = {
         "--warehouse": "folder that holds the warehouse's tables",
@@ -194,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", load, *raw_files)
     loading.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
     loading.add_argument("--load-id", help="name of the load; repeat it to resume a stopped one")
-    loading.add_argument("--staging-only", action="store_true", help="stop after staging, to merge or refresh afterwards")
+    loading.add_argument("--staging-only", action="store_true", help="stop after staging, to merge or refresh later")
     allow_output(command("load-folders", load_folders, *raw_files))
     allow_output(command("check", check, *raw_files))
     allow_output(command("profile", profile, *raw_files))
@@ -209,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     streams = [command("stream-logs", stream_logs, "--logs", "--manifest"), command("stream", stream)]
     streams[1].add_argument("job", choices=["songplays", *EVENT_JOBS])
     for options in streams:
-        options.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up and end")
+        options.add_argument("--every", help="interval to keep running at, like '5 minutes'; else catch up and end")
 
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query on a snapshot folder.")

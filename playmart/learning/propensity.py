@@ -98,7 +98,7 @@ def predict_lapses(events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_upgrades(events: DataFrame, cutoff: date) -> DataFrame:
-    """For each recently active free listener, the probability of an upgrade in the next four weeks, and what happened."""
+    """For each recent free listener, the probability of an upgrade in the next four weeks, and what happened."""
     features = {
         "log_days": F.log("active_days"),
         "log_idle": F.log1p("idle_days"),

@@ -38,4 +38,5 @@ def listener_segments(events: DataFrame, segments: int = 5, min_plays: int = 10,
     members = model.transform(profiles).drop("features")
     means = members.groupBy("segment").agg(F.array(*(F.avg(F.col("profile")[i]) for i in range(BLOCKS))).alias("mean"))
     squares = sum((F.col("profile")[i] - F.col("mean")[i]) ** 2 for i in range(BLOCKS))
-    return lookup_join(members, means, ["segment"]).select("user_id", "plays", "segment", F.sqrt(squares).alias("distance"))
+    measured = lookup_join(members, means, ["segment"]).withColumn("distance", F.sqrt(squares))
+    return measured.select("user_id", "plays", "segment", "distance")

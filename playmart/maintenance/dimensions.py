@@ -34,8 +34,8 @@ def _side_by_side(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame
 
 def _action(compared: Sequence[str]) -> Column:
     """What a merge did to a row, judged by the struct `old` against the merged columns."""
-    before = F.struct(*(F.col(f"old.{name}") for name in compared))
-    return F.when(F.col("old").isNull(), "inserted").when(before != F.struct(*compared), "updated").otherwise("unchanged")
+    differs = F.struct(*(F.col(f"old.{name}") for name in compared)) != F.struct(*compared)
+    return F.when(F.col("old").isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
 
 
 def _publish(warehouse: Warehouse, table: Table, merged: DataFrame, compared: Sequence[str]) -> DataFrame:

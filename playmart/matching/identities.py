@@ -46,7 +46,10 @@ def attribute_anonymous(events: DataFrame) -> DataFrame:
     )
     hour = Window.partitionBy("sessionid", "hour")
     request = F.when(present("user_id"), F.struct("ts", "user_id"))
-    sides = {"before": F.max(request).over(hour.orderBy("ts")), "after": F.min(request).over(hour.orderBy(F.desc("ts")))}
+    sides = {
+        "before": F.max(request).over(hour.orderBy("ts")),
+        "after": F.min(request).over(hour.orderBy(F.desc("ts"))),
+    }
     options = []
     for side in sides:
         gap = F.col(f"{side}.ts") - F.col("ts")

@@ -109,9 +109,8 @@ def match_misspelled(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("artist", F.col("song").alias("title"))
         .agg(F.min("song_id").alias("song_id"))
         .selectExpr("*", f"inline(array({placements}))")
-        .select(
-            "artist", "title", "song_id", _segment_key("title", F.length("title") - F.col("growth"), F.col("shift")).alias("key")
-        )
+        .withColumn("key", _segment_key("title", F.length("title") - F.col("growth"), F.col("shift")))
+        .select("artist", "title", "song_id", "key")
     )
     return (
         shuffled_join(probes, titles, ["artist", "key"])

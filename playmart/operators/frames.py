@@ -23,8 +23,3 @@ def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all `rows`, as a value that the expressions of another frame can use."""
     return rows.agg(aggregate).scalar()
-
-
-def delivery_days(events: DataFrame) -> Column:
-    """The array of all dates from the log's first delivery to its last."""
-    return overall(events, F.sequence(F.min("log_date"), F.max("log_date")))

@@ -49,7 +49,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbors to the least of them."""
     moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    return lookup_join(links, _least_below(links), ["src"]).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
+    joined = lookup_join(links, _least_below(links), ["src"])
+    return joined.select(moved.alias("src"), F.col("least").alias("dst")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -106,7 +107,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         if seen["change"] * horizon <= tolerance / 2:
             return scores.select("node", (F.col("score") / seen["mass"]).alias("score"))
         # At the limit, what the nodes do not pass on equals what the jumps bring in.
-        scores = scores.withColumn("score", F.col("score") * (size * (1 - damping) / (seen["mass"] - seen["passed_on"])))
+        scale = size * (1 - damping) / (seen["mass"] - seen["passed_on"])
+        scores = scores.withColumn("score", F.col("score") * scale)
 
 
 def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:

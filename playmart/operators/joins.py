@@ -58,7 +58,8 @@ def posting_pairs(postings: DataFrame, token: str, member: str, length: str) ->
     """
     blocks = F.ceil(F.col(length) / BLOCK_MEMBERS).cast("int")
     left = postings.select(token, F.pmod(F.hash(member), blocks).alias("_block"), F.col(member).alias("a"))
-    right = postings.select(token, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"), F.col(member).alias("b"))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    right = postings.select(token, every_block.alias("_block"), F.col(member).alias("b"))
     spread = left.repartition(shuffle_tasks(postings.sparkSession), token, "_block")
     joined = shuffled_join(spread, right, [token, "_block"])
     return joined.where(F.col("a") < F.col("b")).select("a", "b")

@@ -69,4 +69,5 @@ def subscription_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played artist names."""
     data = Snapshot(spark, data_dir)
-    return reports.top_artists(star.snapshot_facts(data), star.songs(data.song_catalog), star.artists(data.song_catalog))
+    catalog = data.song_catalog
+    return reports.top_artists(star.facts(data.app_log, catalog), star.songs(catalog), star.artists(catalog))

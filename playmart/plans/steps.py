@@ -134,7 +134,8 @@ def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_listener_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listener report for all names, unsorted."""
     data = Snapshot(spark, data_dir)
-    return reports.plays_by_listener_name(star.snapshot_facts(data), star.users(data.app_log), star.songs(data.song_catalog))
+    users, songs = star.users(data.app_log), star.songs(data.song_catalog)
+    return reports.plays_by_listener_name(star.snapshot_facts(data), users, songs)
 
 
 def artists_most_played_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH looked_up AS (
     UNION ALL
     SELECT 'songs', song_id, (SELECT count(*) FROM songs d WHERE d.song_id = f.song_id) FROM stored_songplays f
     UNION ALL
-    SELECT 'artists', artist_id, (SELECT count(*) FROM artists d WHERE d.artist_id = f.artist_id) FROM stored_songplays f
+    SELECT 'artists', artist_id, (SELECT count(*) FROM artists d WHERE d.artist_id = f.artist_id)
+    FROM stored_songplays f
 )
 SELECT dimension,
     count(hits) FILTER (value IS NULL) AS null_key_facts,

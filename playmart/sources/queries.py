@@ -14,7 +14,9 @@ from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse
 
 # Log fields that staging has no column for, with the manifest paths that reach them.
-CLIENT_DETAILS = Table("client_details", {"userid": "bigint", "ts": "bigint", "app_build": "int", "device_kind": "string"})
+CLIENT_DETAILS = Table(
+    "client_details", {"userid": "bigint", "ts": "bigint", "app_build": "int", "device_kind": "string"}
+)
 CLIENT_DETAIL_PATHS = ["$['userId']", "$['ts']", "$['appBuild']", "$['device']['kind']"]
 
 

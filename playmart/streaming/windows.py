@@ -17,7 +17,9 @@ SLIDE_MS = 6 * HOUR_MS
 SLIDES_PER_WINDOW = 4
 TRENDING_ARTISTS = 10
 
-PLAY = {"userid": "bigint", "sessionid": "bigint", "ts": "bigint", "artist": "string", "song": "string", "level": "string"}
+PLAY = {
+    "userid": "bigint", "sessionid": "bigint", "ts": "bigint", "artist": "string", "song": "string", "level": "string"
+}
 DELIVERED_PLAY = {**PLAY, "log_date": "date", "play_date": "date"}
 
 HOURLY_LEDGER = Table("hourly_plays_ledger", DELIVERED_PLAY, day="play_date")
@@ -41,7 +43,13 @@ TRENDING_LEDGER = Table(
 )
 TRENDING = Table(
     "trending_artists",
-    {"window_start": "timestamp_ntz", "position": "int", "artist": "string", "listeners": "bigint", "start_date": "date"},
+    {
+        "window_start": "timestamp_ntz",
+        "position": "int",
+        "artist": "string",
+        "listeners": "bigint",
+        "start_date": "date",
+    },
     day="start_date",
     by_load=False,
 )
@@ -67,7 +75,7 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, load_id: str) ->
 
 
 def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
-    """Keep in `trending_artists` the ten artists with the most listeners in 24-hour windows that start every 6 hours."""
+    """Keep in `trending_artists` the ten artists with the most listeners in 24-hour windows, one every 6 hours."""
     warehouse.create(TRENDING)
     slide_start = floor_div("ts", SLIDE_MS) * SLIDE_MS
     heard = star.plays(events).where(present("userid", "artist")).select(slide_start.alias("ts"), "artist", "userid")
@@ -83,4 +91,5 @@ def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str)
         .agg(F.count_distinct("userid").alias("listeners"))
     )
     leaders = top_per_group(audiences, ["start"], [F.desc("listeners"), "artist"], TRENDING_ARTISTS)
-    warehouse.replace_days(TRENDING, leaders.withColumns({"window_start": exact_timestamp("start"), "start_date": utc_date("start")}))
+    dated = leaders.withColumns({"window_start": exact_timestamp("start"), "start_date": utc_date("start")})
+    warehouse.replace_days(TRENDING, dated)

@@ -56,5 +56,5 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str, ordered: bool = False) -> None:
     """The result has the names, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(rows_of(actual), rows_of(expected), ordered)

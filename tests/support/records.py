@@ -41,7 +41,9 @@ def _refuse(constant: str) -> None:
 def parse_object(text: str) -> dict | None:
     """The fields of a well-formed record, otherwise None."""
     try:
-        value = json.loads(text, object_pairs_hook=Members, parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse)
+        value = json.loads(
+            text, object_pairs_hook=Members, parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse
+        )
     except ValueError:
         return None
     return dict(value) if isinstance(value, Members) and len(dict(value)) == len(value) else None

@@ -14,6 +14,7 @@ from playmart.functions.times import DAY_MS, HOUR_MS, midnight_millis
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.sources.manifest import LOG_KEYS
 
+EPOCH = datetime(1970, 1, 1)
 FIRST_DAY = date(2024, 12, 27)
 START = midnight_millis(FIRST_DAY)
 NAN, INF = float("nan"), float("inf")
@@ -59,7 +60,9 @@ def read_rows(folder: Path | str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def play(userid: int | None, after_ms: int | None, artist: str | None = "Ava", song: str | None = "One", **more) -> dict:
+def play(
+    userid: int | None, after_ms: int | None, artist: str | None = "Ava", song: str | None = "One", **more
+) -> dict:
     """A play `after_ms` from the start of the first day, delivered on that day unless told otherwise."""
     ts = None if after_ms is None else START + after_ms
     usual = {"page": "NextSong", "level": "free", "sessionid": 1, "log_date": FIRST_DAY}
@@ -76,7 +79,9 @@ def day(number: int) -> date:
 
 
 ARTISTS = ["Ava", "ava", " Ava", "Bo  Jo", "Bo Jo", "Zoé", "Zoé", "Ünal", "Ａ wide", "🎸 band", "", " ", "Cy", "Di"]
-TITLES = ["One", "ONE", "one\t", "Morning", "Mornign", "Morning!", "orning", "Mörning🎵", "Evening sun", "Evenin sunn", ""]
+TITLES = [
+    "One", "ONE", "one\t", "Morning", "Mornign", "Morning!", "orning", "Mörning🎵", "Evening sun", "Evenin sunn", ""
+]
 # Gaps that sit on either side of the limits which the jobs apply.
 GAPS = [0, 0, 1, 999, 1_000, 29_999, 30_000, 200_000, 200_000, 1_799_999, 1_800_000, 1_800_001, HOUR_MS, HOUR_MS + 1]
 PAGES = ["NextSong"] * 12 + ["Advert"] * 3 + ["UpgradeOffer", "UpgradeDone"] * 2 + ["Home", "nextsong", "NextSong "]
@@ -110,7 +115,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "page": "CloseAccount" if rng.random() < 0.002 else maybe(PAGES),
                 "artist": maybe(ARTISTS),
                 "song": maybe(TITLES),
-                "length": maybe([200.0, 200.0, 201.0, 200.9, 0.5, 1.0, 0.0, -0.0, -1.0, 3600.0, 86_400.0, 86_401.0, NAN, INF]),
+                "length": maybe(
+                    [200.0, 200.0, 201.0, 200.9, 0.5, 1.0, 0.0, -0.0, -1.0, 3600.0, 86_400.0, 86_401.0, NAN, INF]
+                ),
                 "location": maybe(["North", "north", "South", ""]),
                 "registration": maybe([START - rng.randrange(-9, 30) * DAY_MS], 0.6),
                 "status": maybe([200, 200, 399, 400, 503]),
@@ -120,7 +127,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             log += [request] + [{**request, "log_date": day(sent + rng.choice([0, 4]))}] * rng.choice([0] * 6 + [1, 2])
 
-    spots = [(0.0, 0.0), (0.0, 179.9), (0.1, -179.9), (90.0, 5.0), (89.8, -120.0), (48.0, 11.0), (91.0, 0.0), (NAN, 1.0)]
+    spots = [
+        (0.0, 0.0), (0.0, 179.9), (0.1, -179.9), (90.0, 5.0), (89.8, -120.0), (48.0, 11.0), (91.0, 0.0), (NAN, 1.0)
+    ]
     catalog = []
     for _ in range(150):
         latitude, longitude = rng.choice(spots)
@@ -143,7 +152,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     songplays = [
         {
             "songplay_id": 3 * index + 1,
-            "start_time": None if row["ts"] is None else datetime(1970, 1, 1) + timedelta(seconds=int(row["ts"] / 1000)),
+            "start_time": None if row["ts"] is None else EPOCH + timedelta(seconds=int(row["ts"] / 1000)),
             "user_id": row["userid"],
             "level": row["level"],
             "song_id": maybe([listed[row["artist"], row["song"]]["song_id"]] * 9 + ["gone"]),
@@ -167,7 +176,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _damaged(text: str, rng: random.Random) -> str:
     """Usually the text itself, but at times blank or deliberately corrupted."""
-    flaws = ["", " \t", text[:-9], text + text, f"[{text}]", text[:-1] + ',"x":1,"x":2}', text[:-1] + ',"x":{"y":1,"y":2}}']
+    flaws = [
+        "", " \t", text[:-9], text + text, f"[{text}]", text[:-1] + ',"x":1,"x":2}', text[:-1] + ',"x":{"y":1,"y":2}}'
+    ]
     return rng.choice(flaws) if rng.random() < 0.1 else text
 
 
@@ -181,7 +192,10 @@ def _log_lines(requests: list[dict], rng: random.Random) -> list[dict]:
 
 
 def _song_files(records: list[dict], rng: random.Random) -> list[dict]:
-    bodies = [json.dumps({key: row.get(key) for key in STAGING_SONGS.columns}, indent=rng.choice([None, 2])) for row in records]
+    bodies = [
+        json.dumps({key: row.get(key) for key in STAGING_SONGS.columns}, indent=rng.choice([None, 2]))
+        for row in records
+    ]
     return [
         {"path": f"songs/{rng.choice('ABCDEF')}/{rng.choice('ABCDEF')}/{number}.json", "body": _damaged(body, rng)}
         for number, body in enumerate(bodies)

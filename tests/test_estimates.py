@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics import queries, similarity, sketches
@@ -13,10 +14,11 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of, sele
 from tests.support.graphs import exact_page_rank, modularity
 from tests.support.snapshots import START, frame, play, song, write_snapshot
 
-SESSION_ARTISTS = "SELECT * FROM (SELECT DISTINCT userid, sessionid, ts, artist FROM plays) WHERE COLUMNS(*) IS NOT NULL"
+SESSION_ARTISTS = "FROM (SELECT DISTINCT userid, sessionid, ts, artist FROM plays) WHERE COLUMNS(*) IS NOT NULL"
 FLOWS = f"""
     SELECT artist, next, count(*) FROM (
-        SELECT artist, lead(artist) OVER (PARTITION BY userid, sessionid ORDER BY ts, artist) AS next FROM ({SESSION_ARTISTS})
+        SELECT artist, lead(artist) OVER (PARTITION BY userid, sessionid ORDER BY ts, artist) AS next
+        FROM ({SESSION_ARTISTS})
     ) WHERE artist <> next GROUP BY ALL"""
 
 
@@ -53,7 +55,8 @@ def test_session_quantiles_have_the_right_rank(spark, snapshot):
         """SELECT week_start, is_paid, list(duration) FROM (
             SELECT date_trunc('week', min(moment))::DATE AS week_start, count(*) FILTER (level = 'paid') > 0 AS is_paid,
                 max(ts) - min(ts) AS duration
-            FROM requests WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL GROUP BY userid, sessionid
+            FROM requests WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL
+            GROUP BY userid, sessionid
         ) GROUP BY ALL""",
     )
     durations = {(week, is_paid): np.array(values) for week, is_paid, values in groups}
@@ -63,24 +66,28 @@ def test_session_quantiles_have_the_right_rank(spark, snapshot):
         values = durations[week, is_paid]
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in values
-            assert (values <= estimate).sum() >= (share - 0.005) * count and (values < estimate).sum() <= (share + 0.005) * count
+            assert (values <= estimate).sum() >= (share - 0.005) * count
+            assert (values < estimate).sum() <= (share + 0.005) * count
 
 
 def assert_heavy(result, counts: dict[tuple, int]) -> None:
     whole, reported = sum(counts.values()), {row[:2]: row[2:] for row in rows_of(result)}
     assert {track for track, count in counts.items() if count >= 0.002 * whole} <= reported.keys()
     for track, (estimate, total_plays) in reported.items():
-        assert counts[track] >= 0.001 * whole and abs(estimate - counts[track]) <= 0.0005 * whole and total_plays == whole
+        assert counts[track] >= 0.001 * whole and abs(estimate - counts[track]) <= 0.0005 * whole
+        assert total_plays == whole
 
 
 def test_heavy_songs_are_all_found(spark, snapshot):
-    exact = select(snapshot, "SELECT artist, song, count(*) FROM plays WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL")
+    exact = select(
+        snapshot, "SELECT artist, song, count(*) FROM plays WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL"
+    )
     assert_heavy(queries.approx_heavy_songs(spark, snapshot), {row[:2]: row[2] for row in exact})
 
 
 def test_heavy_songs_survive_a_tail_that_overflows_the_counters(spark):
     events = spark.range(400_000, numPartitions=3).selectExpr(
-        "'NextSong' AS page", "'Ava' AS artist", "string(CASE WHEN id < 60000 THEN floor(sqrt(id) / 4) ELSE id END) AS song"
+        "'NextSong' AS page", "'Ava' AS artist", "string(if(id < 60000, floor(sqrt(id) / 4), id)) AS song"
     )
     counts = Counter(rows_of(events.select("artist", "song")))
     assert_heavy(sketches.heavy_songs(events), counts)
@@ -99,18 +106,24 @@ def assert_found(result, expected: dict[tuple, tuple]) -> None:
 
 
 def test_similar_listeners_are_exact_and_nearly_complete(spark, snapshot):
-    sets = select(snapshot, "SELECT userid, list(DISTINCT [artist, song]) FROM plays WHERE COLUMNS('userid|^artist$|^song$') IS NOT NULL GROUP BY ALL")
+    sets = select(
+        snapshot,
+        """SELECT userid, list(DISTINCT [artist, song]) FROM plays
+        WHERE userid IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL""",
+    )
     expected = alike({user: set(map(tuple, tracks)) for user, tracks in sets})
     assert_found(queries.approx_similar_listeners(spark, snapshot), expected)
 
 
 def test_listeners_right_at_the_threshold_are_found(spark):
     # Pairs of twelve tracks with eight in common are exactly half alike; those of nine tracks do not take part.
-    tracks = {2 * pair + side: set(range(100 * pair + 4 * side, 100 * pair + 4 * side + 12)) for pair in range(60) for side in (0, 1)}
+    starts = {2 * pair + side: 100 * pair + 4 * side for pair in range(60) for side in (0, 1)}
+    tracks = {user: set(range(start, start + 12)) for user, start in starts.items()}
     tracks |= {500: set(range(9)), 501: set(range(9)), 600: set(range(6_000))}
     events = [play(user, 0, "Ava", str(track)) for user, found in tracks.items() for track in found]
     assert len(alike(tracks)) == 60
-    assert_found(similarity.similar_listeners(frame(spark, "app_log", events + [play(None, 0), play(1, 0, None)])), alike(tracks))
+    events += [play(None, 0), play(1, 0, None)]
+    assert_found(similarity.similar_listeners(frame(spark, "app_log", events)), alike(tracks))
 
 
 def test_farms_of_identical_accounts_pair_within_and_across(spark):
@@ -149,10 +162,20 @@ def test_scenes_have_high_modularity(spark, sample):
         degrees.update({one: weight, other: weight})
     for artist, label in labels.items():
         members[label].append(artist)
-    assert_rows(result, [(a, degree, min(members[labels[a]]), len(members[labels[a]])) for a, degree in degrees.items()])
+    assert_rows(
+        result, [(a, degree, min(members[labels[a]]), len(members[labels[a]])) for a, degree in degrees.items()]
+    )
     assert modularity(weights, labels) >= 0.5
 
 
-def test_estimates_of_an_empty_log_are_empty(spark, empty):
-    for query in (queries.approx_heavy_songs, queries.approx_similar_listeners, queries.artist_flow_rank, queries.artist_communities):
-        assert query(spark, empty).count() == 0
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.approx_heavy_songs,
+        queries.approx_similar_listeners,
+        queries.artist_flow_rank,
+        queries.artist_communities,
+    ],
+)
+def test_estimates_of_an_empty_log_are_empty(spark, empty, query):
+    assert query(spark, empty).collect() == []

@@ -39,7 +39,9 @@ def test_segments_are_tight_and_each_listener_is_in_the_nearest(spark, snapshot,
     profiles = np.array([np.bincount(found, minlength=8) / len(found) for _, found in blocks])
     labels, distances = np.array([row[2] for row in result]), np.array([row[3] for row in result])
     assert set(labels) <= set(range(5))
-    to_means = {label: np.linalg.norm(profiles - profiles[labels == label].mean(axis=0), axis=1) for label in set(labels)}
+    to_means = {
+        label: np.linalg.norm(profiles - profiles[labels == label].mean(axis=0), axis=1) for label in set(labels)
+    }
     np.testing.assert_allclose(distances, [to_means[label][at] for at, label in enumerate(labels)], atol=1e-9)
     assert (distances <= np.min(list(to_means.values()), axis=0) + 1e-9).mean() >= 0.98
     if snapshot == sample:
@@ -61,7 +63,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, snapshot, s
         assert len(set(chosen)) == len(chosen) and set(chosen) <= audience.keys() - artists
         assert all(map(math.isfinite, scores)) and list(scores) == sorted(scores, reverse=True)
     if snapshot == sample:
-        later, chart = set(select(snapshot, f"{known} >= {NEW_YEAR}")), sorted(audience, key=lambda a: (-audience[a], a))
+        later = set(select(snapshot, f"{known} >= {NEW_YEAR}"))
+        chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
         popular = {(user, artist) for user in played for artist in [a for a in chart if a not in played[user]][:10]}
         assert len({(user, entry[1]) for user in lists for entry in lists[user]} & later) >= 2 * len(popular & later)
 
@@ -71,7 +74,8 @@ def test_lapses_are_ranked_and_calibrated(spark, large):
     expected = select(
         large,
         f"""SELECT userid, count(DISTINCT utc_day) FILTER (ts < {cutoff}) AS days, max(ts) < {cutoff} FROM requests
-        WHERE userid IS NOT NULL AND ts >= {cutoff - FOUR_WEEKS} AND ts < {cutoff + FOUR_WEEKS} GROUP BY userid HAVING days > 0""",
+        WHERE userid IS NOT NULL AND ts >= {cutoff - FOUR_WEEKS} AND ts < {cutoff + FOUR_WEEKS}
+        GROUP BY userid HAVING days > 0""",
     )
     result = rows_of(queries.predict_lapsing_listeners(spark, large))
     assert_rows([row[:3] for row in result], expected)
@@ -95,9 +99,13 @@ def test_upgrades_are_ranked_better_than_chance(spark, large):
 
 def test_the_forecast_beats_repeating_last_week(spark, snapshot, sample):
     counts = dict(
-        select(snapshot, "SELECT date_trunc('hour', moment), count(DISTINCT (userid, sessionid, ts)) FROM plays GROUP BY ALL")
+        select(
+            snapshot,
+            "SELECT date_trunc('hour', moment), count(DISTINCT (userid, sessionid, ts)) FROM plays GROUP BY ALL",
+        )
     )
-    hours, actual, week_before, predicted = zip(*sorted(rows_of(queries.forecast_hourly_plays(spark, snapshot))), strict=True)
+    result = sorted(rows_of(queries.forecast_hourly_plays(spark, snapshot)))
+    hours, actual, week_before, predicted = zip(*result, strict=True)
     assert list(hours) == np.arange("2025-01-06", "2025-01-13", dtype="datetime64[h]").tolist()
     assert list(actual) == [counts.get(hour, 0) for hour in hours]
     assert list(week_before) == [counts.get(hour - (day(7) - day(0)), 0) for hour in hours]
@@ -129,7 +137,8 @@ def test_probabilities_stay_valid_with_little_or_no_history(spark, awkward, cuto
 
 
 def test_a_forecast_from_a_single_play_is_modest(spark):
-    predicted = [row.forecast for row in forecast.forecast_week(frame(spark, "app_log", [play(1, 86_399_000)]), day(1)).collect()]
+    events = frame(spark, "app_log", [play(1, 86_399_000)])
+    predicted = [row.forecast for row in forecast.forecast_week(events, day(1)).collect()]
     assert len(predicted) == 168 and all(0 <= value <= 2 for value in predicted)
 
 
@@ -137,27 +146,43 @@ def test_songs_played_in_a_row_later_have_close_vectors(spark, sample):
     data = Snapshot(spark, sample)
     learned = embeddings.song_embeddings(data.app_log.where(F.col("ts") < NEW_YEAR), data.song_catalog)
     vectors = {row.song_id: np.array(row.embedding) for row in learned.collect()}
-    assert vectors.keys() == {row[0] for row in select(sample, f"SELECT song_id FROM play_songs WHERE ts < {NEW_YEAR}")} - {None}
+    played = select(sample, f"SELECT song_id FROM play_songs WHERE ts < {NEW_YEAR} AND song_id IS NOT NULL")
+    assert vectors.keys() == {row[0] for row in played}
     steps = select(
         sample,
         f"""SELECT song_id, lead(song_id) OVER (PARTITION BY userid, sessionid ORDER BY ts, song_id) FROM play_songs
         WHERE userid IS NOT NULL AND ts >= {NEW_YEAR} ORDER BY userid, sessionid, ts, song_id""",
     )
-    first, second = (np.array(side) for side in zip(*((vectors[a], vectors[b]) for a, b in steps if a != b and {a, b} <= vectors.keys()), strict=True))
+    pairs = np.array([(vectors[a], vectors[b]) for a, b in steps if a != b and {a, b} <= vectors.keys()])
+    first, second = pairs[:, 0], pairs[:, 1]
     shuffled = np.random.default_rng(0).permutation(second)
     closeness = np.concatenate([(first * second).sum(axis=1), (first * shuffled).sum(axis=1)])
     assert area_under_roc(np.arange(len(closeness)) < len(first), closeness) >= 0.7
 
 
 def test_a_song_played_alone_or_anonymously_gets_a_unit_vector(spark):
-    catalog = [song("S1"), song("S2", title="Two"), song("S3", title="Three", artist_id=None), song("S4", title="Unplayed"), song(None)]
+    catalog = [
+        song("S1"),
+        song("S2", title="Two"),
+        song("S3", title="Three", artist_id=None),
+        song("S4", title="Unplayed"),
+        song(None),
+    ]
     events = [play(1, 0), play(1, 0), play(1, 9_000, song="Two"), play(None, None, song="Three")]
-    learned = rows_of(embeddings.song_embeddings(frame(spark, "app_log", events), frame(spark, "song_catalog", catalog)))
+    learned = rows_of(
+        embeddings.song_embeddings(frame(spark, "app_log", events), frame(spark, "song_catalog", catalog))
+    )
     assert_rows([row[:2] for row in learned], [("S1", 1), ("S2", 1), ("S3", 1)])
     np.testing.assert_allclose([np.linalg.norm(row[2]) for row in learned], 1, rtol=1e-5)
 
 
-def test_models_cope_with_an_empty_log(spark, empty):
-    for query in (queries.listener_segments, queries.recommend_artists, queries.predict_lapsing_listeners, queries.song_embeddings):
-        assert query(spark, empty).count() == 0
+@pytest.mark.parametrize(
+    "query",
+    [queries.listener_segments, queries.recommend_artists, queries.predict_lapsing_listeners, queries.song_embeddings],
+)
+def test_models_of_an_empty_log_are_empty(spark, empty, query):
+    assert query(spark, empty).collect() == []
+
+
+def test_an_empty_log_forecasts_silence(spark, empty):
     assert {row[1:] for row in rows_of(queries.forecast_hourly_plays(spark, empty))} == {(0, 0, 0.0)}

@@ -40,7 +40,8 @@ def test_fuzzy_titles_agree_with_comparing_every_pair(spark, request, source):
     pairs = select(
         folder,
         """SELECT artist, song, plays, list((song_id, title))
-        FROM (SELECT artist, song, count(*) AS plays FROM unmatched GROUP BY ALL) JOIN song_catalog ON artist_name = artist
+        FROM (SELECT artist, song, count(*) AS plays FROM unmatched GROUP BY ALL)
+            JOIN song_catalog ON artist_name = artist
         WHERE length(song) >= 6 AND song_id IS NOT NULL AND title IS NOT NULL GROUP BY ALL""",
     )
     expected = []
@@ -63,7 +64,12 @@ def test_normalizing_composes_accents_and_folds_case_by_context(spark, tmp_path)
 def test_one_title_with_many_recordings_and_lengths(spark, tmp_path):
     rng = random.Random(4)
     catalog = [
-        song(f"S{rng.randrange(900)}", rng.choice(["Ava", "AVA"]), rng.choice(["One"] * 9 + ["Two"]), duration=rng.randrange(-20, 900) / 10)
+        song(
+            f"S{rng.randrange(900)}",
+            rng.choice(["Ava", "AVA"]),
+            rng.choice(["One"] * 9 + ["Two"]),
+            duration=rng.randrange(-20, 900) / 10,
+        )
         for _ in range(600)
     ]
     events = [play(1, 0, length=rng.randrange(-100, 2000) / 20) for _ in range(400)]

@@ -22,7 +22,9 @@ HOUR = 3_600_000
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_a_lookup_join_equals_a_plain_one(spark, configure, how, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    rows = spark.range(200).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 11 END AS key", "id % 50 AS value")
+    rows = spark.range(200).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 11 END AS key", "id % 50 AS value"
+    )
     lookup = spark.range(12).selectExpr("nullif(id % 8, 5) AS key", "id AS label")
     assert_rows(joins.lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
@@ -35,7 +37,9 @@ def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
 def test_posting_lists_cut_into_blocks_give_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_MEMBERS", 4)
     lists = {"long": range(30), "short": range(2), "single": range(1)}
-    postings = spark.createDataFrame([(t, m, len(ms)) for t, ms in lists.items() for m in ms], "token string, member int, n long")
+    postings = spark.createDataFrame(
+        [(t, m, len(ms)) for t, ms in lists.items() for m in ms], "token string, member int, n long"
+    )
     expected = [pair for members in lists.values() for pair in combinations(members, 2)]
     assert_rows(joins.posting_pairs(postings, "token", "member", "n"), expected)
 
@@ -44,7 +48,10 @@ def test_posting_lists_cut_into_blocks_give_each_pair_once(spark, monkeypatch):
 def test_running_values_carry_across_sections(spark, tiebreak):
     rng = random.Random(5)
     moments = [hour * HOUR + offset for hour in (-2, -1, 0, 1, 7, 90) for offset in (0, 1, HOUR - 1)]
-    rows = [(rng.choice(["a", "b", None]), rng.choice(moments), serial, rng.choice([None, 1, 5, -3])) for serial in range(90)]
+    rows = [
+        (rng.choice(["a", "b", None]), rng.choice(moments), serial, rng.choice([None, 1, 5, -3]))
+        for serial in range(90)
+    ]
     running = {"before": Running(F.sum, F.col("value")), "after": Running(F.min, F.col("value"), ahead=True)}
     frame = spark.createDataFrame(rows, "key string, ts long, serial int, value int")
 
@@ -74,7 +81,13 @@ def test_surrogate_keys_follow_seed_and_step(spark):
 def test_components_follow_long_chains_and_hubs(spark):
     rng = random.Random(2)
     chain = rng.sample(range(150), 150)
-    edges = [*zip(chain, chain[1:], strict=False), *((999, spoke) for spoke in range(200, 260)), (300, 301), (301, 300), (400, 400)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((999, spoke) for spoke in range(200, 260)),
+        (300, 301),
+        (301, 300),
+        (400, 400),
+    ]
     expected = [(node, 0) for node in range(1, 150)] + [(node, 200) for node in [*range(201, 260), 999]] + [(301, 300)]
     assert_rows(connected_components(spark.createDataFrame(edges, "src int, dst int")), expected)
 
@@ -82,7 +95,9 @@ def test_components_follow_long_chains_and_hubs(spark):
 def test_page_rank_handles_dead_ends_cycles_loners_and_sliced_nodes(spark, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 1)
     weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (2, 0): 2, (2, 3): 5, (4, 0): 1, (5, 1): 1}
-    edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], "src long, dst long, weight long")
+    edges = spark.createDataFrame(
+        [(*pair, weight) for pair, weight in weights.items()], "src long, dst long, weight long"
+    )
     scores = dict(rows_of(page_rank(spark.range(7).toDF("node"), edges)))
     expected = exact_page_rank(list(range(7)), weights)
     np.testing.assert_allclose([scores[node] for node in expected], list(expected.values()), rtol=1e-3)
@@ -91,7 +106,9 @@ def test_page_rank_handles_dead_ends_cycles_loners_and_sliced_nodes(spark, monke
 def test_communities_recover_cliques_that_are_barely_linked(spark):
     cliques = [range(start, start + 6) for start in (0, 10, 20)] + [range(30, 32)]
     weights = {pair: 4 for clique in cliques for pair in combinations(clique, 2)} | {(0, 10): 1, (11, 20): 1}
-    edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], "src int, dst int, weight long")
+    edges = spark.createDataFrame(
+        [(*pair, weight) for pair, weight in weights.items()], "src int, dst int, weight long"
+    )
     labels = {node: community for node, _, community in rows_of(modularity_communities(both_ways(edges)))}
     groups = defaultdict(set)
     for node, community in labels.items():

@@ -88,8 +88,13 @@ def checked(spark, texts, table=SMALL, paths=None) -> list[tuple]:
     """Each text's outcome, column at fault and converted row, in the order given."""
     lines = [{"path": "file", "line_no": number, "line": text} for number, text in enumerate(texts)]
     records = frame(spark, "log_lines", lines).withColumnRenamed("line", "record")
-    result = check_records(records, table, paths or by_name(table)).select("line_no", "outcome", "column_name", *table.columns)
-    return [(outcome, column, tuple(row) if outcome == "good" else None) for _, outcome, column, *row in sorted(rows_of(result))]
+    result = check_records(records, table, paths or by_name(table)).select(
+        "line_no", "outcome", "column_name", *table.columns
+    )
+    return [
+        (outcome, column, tuple(row) if outcome == "good" else None)
+        for _, outcome, column, *row in sorted(rows_of(result))
+    ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -103,7 +108,9 @@ def test_records_are_good_blank_malformed_or_unfit(spark, configure, ansi):
     assert {text: tuple(judge(text, SMALL, list(SMALL.columns))) for text in expected} == expected
 
 
-NUMBERS = st.one_of(st.integers(-(2**64), 2**64), st.integers(-40_000, 40_000), st.floats(-1e15, 1e15), st.decimals(places=1))
+NUMBERS = st.one_of(
+    st.integers(-(2**64), 2**64), st.integers(-40_000, 40_000), st.floats(-1e15, 1e15), st.decimals(places=1)
+)
 VALUES = st.one_of(
     st.one_of(st.none(), st.booleans(), st.text(max_size=4), st.lists(st.integers(), max_size=1)).map(json.dumps),
     NUMBERS.map(str),
@@ -113,7 +120,10 @@ OBJECTS = st.lists(st.tuples(st.sampled_from("tsbdx"), VALUES), max_size=3).map(
     lambda members: "{" + ",".join(f'"{key}":{value}' for key, value in members) + "}"
 )
 DAMAGED = st.builds(
-    lambda text, at, noise: text[:at] + noise + text[at + 1 :], OBJECTS, st.integers(0, 20), st.text('{}[]",: \\0', max_size=2)
+    lambda text, at, noise: text[:at] + noise + text[at + 1 :],
+    OBJECTS,
+    st.integers(0, 20),
+    st.text('{}[]",: \\0', max_size=2),
 )
 
 
@@ -125,7 +135,9 @@ def test_random_records_agree_with_a_plain_json_parser(spark, texts):
 
 def test_manifest_paths_fill_columns_by_position_and_reach_nested_fields(spark):
     paths = parse_manifest(json.dumps({"jsonpaths": ["$['a b']['c']", "$.list[1].n", '$["N"]', "$.n"]}), SMALL)
-    texts = ['{"a b": {"c": "hi"}, "list": [0, {"n": "3"}], "N": 4, "n": 5}', '{"a b": 1, "list": []}', '{"a b": {"c": 1}}']
+    texts = [
+        '{"a b": {"c": "hi"}, "list": [0, {"n": "3"}], "N": 4, "n": 5}', '{"a b": 1, "list": []}', '{"a b": {"c": 1}}'
+    ]
     assert checked(spark, texts, paths=paths) == [
         ("good", None, ("hi", 3, 4, 5.0)),
         ("good", None, (None, None, None, None)),
@@ -134,7 +146,9 @@ def test_manifest_paths_fill_columns_by_position_and_reach_nested_fields(spark):
 
 
 def test_one_key_can_fill_two_columns(spark):
-    assert checked(spark, ['{"it\'s": "12"}'], paths=by_keys(["it's", "it's", "b", "d"])) == [("good", None, ("12", 12, None, None))]
+    assert checked(
+        spark, ['{"it\'s": "12"}'], paths=by_keys(["it's", "it's", "b", "d"])
+    ) == [("good", None, ("12", 12, None, None))]
 
 
 @pytest.mark.parametrize(
@@ -189,7 +203,9 @@ def test_client_details_come_from_a_nested_field(spark, snapshot, judged):
     for record in judged:
         verdict = judge(record.text, sources.CLIENT_DETAILS, ["userId", "ts", "appBuild", "absent"])
         if record.table == STAGING_EVENTS and verdict.outcome == "good":
-            expected.append((*verdict.row[:3], dict(parse_object(record.text).get("device", [])).get("kind"), record.path))
+            expected.append(
+                (*verdict.row[:3], dict(parse_object(record.text).get("device", [])).get("kind"), record.path)
+            )
     assert_rows(sources.client_details(spark, snapshot), expected)
 
 
@@ -210,5 +226,7 @@ def test_each_folder_loads_or_fails_as_a_whole(spark, snapshot, judged):
     expected = []
     for key, records in folders.items():
         filled, bad = sum(r.verdict.outcome != "blank" for r in records), len(bad_records(records))
-        expected.append((*key, len({r.path for r in records}), filled, bad, *(("failed", 0) if bad else ("loaded", filled))))
+        expected.append(
+            (*key, len({r.path for r in records}), filled, bad, *(("failed", 0) if bad else ("loaded", filled)))
+        )
     assert_rows(plans.load_all_or_nothing(spark, snapshot), expected)

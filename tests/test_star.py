@@ -87,7 +87,9 @@ def test_a_refresh_replaces_earlier_rows_and_can_be_repeated(warehouse, staged):
     star.append_star(warehouse, events.unionByName(events), catalog)
     for _ in range(2):
         star.refresh_star(warehouse, events.where("userid = 1"), catalog.where("song_id = 'SO1'"))
-        assert_rows(row_counts(warehouse, STAR_TABLES), [(table.name, 2 if table == TIME else 1) for table in STAR_TABLES])
+        assert_rows(
+            row_counts(warehouse, STAR_TABLES), [(table.name, 2 if table == TIME else 1) for table in STAR_TABLES]
+        )
 
 
 def test_facts_have_unique_positive_ids(spark, snapshot):
@@ -104,7 +106,9 @@ def test_ids_stay_unique_over_many_partitions(spark, awkward):
 
 def test_rekeyed_facts_are_distinct_and_above_the_old_ids(spark, awkward):
     facts = rows_of(rekeyed_songplays(spark, awkward))
-    assert_rows([row[1:] for row in facts], select(awkward, "SELECT DISTINCT * EXCLUDE (songplay_id) FROM stored_songplays"))
+    assert_rows(
+        [row[1:] for row in facts], select(awkward, "SELECT DISTINCT * EXCLUDE (songplay_id) FROM stored_songplays")
+    )
     [(greatest,)] = select(awkward, "SELECT max(songplay_id) FROM stored_songplays")
     assert len({row[0] for row in facts}) == len(facts) and min(row[0] for row in facts) > greatest
 

@@ -42,7 +42,8 @@ def replay_shuffled(warehouse: Warehouse, job: runner.BatchJob, snapshot: str, l
     landing.mkdir()
     for number, batch in enumerate([rows[3:900], rows[800:], rows[:3]]):
         pq.write_table(arrow_table(COLUMNS["app_log"], batch), landing / f"{number}.parquet")
-    stream = warehouse.spark.readStream.schema(ddl(COLUMNS["app_log"])).option("maxFilesPerTrigger", 1).parquet(str(landing))
+    reader = warehouse.spark.readStream.schema(ddl(COLUMNS["app_log"])).option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(str(landing))
     crashing = crashing_once(job, batch_number=1)
     with pytest.raises(StreamingQueryException, match="lost before"):
         runner.drain(warehouse, "test", stream, crashing)

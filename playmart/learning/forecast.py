@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.functions.times import HOUR_MS, hour_number, hour_timestamp, midnight_millis, weekday
+from playmart.learning.scoring import linear_score
 from playmart.session import materialize
 
 WEEK_HOURS = 168
@@ -26,7 +27,7 @@ def _rhythm() -> Column:
     waves = [wave(angle * turns) for turns in range(1, DAILY_HARMONICS + 1) for wave in (F.sin, F.cos)]
     weekend_waves = [wave * day.isin(0, 6).cast("double") for wave in waves[: 2 * WEEKEND_HARMONICS]]
     weekdays = [(day == index).cast("double") for index in range(1, 7)]
-    return array_to_vector(F.array(*waves, *weekend_waves, *weekdays))
+    return F.array(*waves, *weekend_waves, *weekdays)
 
 
 def forecast_week(events: DataFrame, start: date, history_weeks: int = 8) -> DataFrame:
@@ -45,7 +46,7 @@ def forecast_week(events: DataFrame, start: date, history_weeks: int = 8) -> Dat
         .agg(F.count("*").alias("actual"))
     )
     calendar = events.sparkSession.range(first, end, numPartitions=1).toDF("hour")
-    hours = materialize(calendar.join(counts, "hour", "left").fillna(0))
+    hours = materialize(calendar.join(counts, "hour", "left").fillna(0).withColumn("rhythm", _rhythm()))
     past = hours.where(F.col("hour") < origin)
     earlier = past.select((F.col("hour") + WEEK_HOURS).alias("hour"), F.col("actual").alias("week_before"))
     coming = hours.where(F.col("hour") >= origin).join(earlier, "hour")
@@ -55,9 +56,9 @@ def forecast_week(events: DataFrame, start: date, history_weeks: int = 8) -> Dat
         predicted = coming.withColumn("forecast", F.lit(0.0))
     else:
         weight = F.pow(0.5, (origin - F.col("hour")) / (HALF_LIFE_WEEKS * WEEK_HOURS))
-        training = past.where(F.col("hour") >= began).withColumns({"features": _rhythm(), "weight": weight})
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual", predictionCol="forecast", weightCol="weight", regParam=REGULARIZATION
+        training = past.where(F.col("hour") >= began).select(
+            array_to_vector("rhythm").alias("features"), F.col("actual").alias("label"), weight.alias("weight")
         )
-        predicted = regression.fit(training).transform(coming.withColumn("features", _rhythm()))
+        model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=REGULARIZATION).fit(training)
+        predicted = coming.withColumn("forecast", F.exp(linear_score(model, "rhythm")))
     return predicted.select(hour_timestamp("hour").alias("hour_start"), "actual", "week_before", "forecast")

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from playmart.functions.events import (
     present,
 )
 from playmart.functions.times import DAY_MS, floor_div, midnight_millis
+from playmart.learning.scoring import linear_score
 from playmart.session import materialize
 
 HORIZON_DAYS = 28
@@ -46,13 +46,14 @@ def recent_activity(events: DataFrame, cutoff_ms: int) -> DataFrame:
         F.count_if(on_page(ADVERT)).alias("adverts"),
         F.count_if(on_page(UPGRADE_OFFER)).alias("offers"),
         F.count_if(on_page(CLOSE_ACCOUNT)).alias("closings"),
+        F.count_if(F.col("level") == PAID).alias("paid_requests"),
     )
     return daily.groupBy("user_id").agg(
         F.max("latest")["level"].alias("level"),
         F.count("*").alias("active_days"),
         F.min("days_ago").alias("idle_days"),
         F.max("days_ago").alias("span_days"),
-        *(F.sum(name).alias(name) for name in ("plays", "adverts", "offers", "closings")),
+        *(F.sum(name).alias(name) for name in ("plays", "adverts", "offers", "closings", "paid_requests")),
     )
 
 
@@ -63,34 +64,32 @@ def _with_outcome(listeners: DataFrame, requests: DataFrame, cutoff_ms: int) ->
 
 
 def _predict(
-    population: Callable[[int], DataFrame], requests: DataFrame, features: dict[str, Column], cutoff: date
+    population: Callable[[int], DataFrame], requests: DataFrame, features: list[Column], cutoff: date
 ) -> DataFrame:
     """The population at the cutoff with `seen`, and with `chance`, the learned probability of being seen."""
     now = midnight_millis(cutoff)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    inputs = F.array(*(feature.cast("double") for feature in features))
 
     def examples(cutoff_ms: int) -> DataFrame:
-        return assembler.transform(_with_outcome(population(cutoff_ms), requests, cutoff_ms).withColumns(features))
+        return _with_outcome(population(cutoff_ms), requests, cutoff_ms).withColumn("inputs", inputs)
 
-    training = materialize(examples(now - HORIZON_MS).select("features", F.col("seen").cast("double").alias("label")))
+    training = materialize(examples(now - HORIZON_MS).select("inputs", F.col("seen").cast("double").alias("label")))
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
         # With one outcome or none there is nothing to separate; the smoothed base rate is all that can be learned.
         return examples(now).withColumn("chance", F.lit((positives + 1) / (size + 2)))
-    model = LogisticRegression(regParam=REGULARIZATION, probabilityCol="chances").fit(training)
-    return model.transform(examples(now)).withColumn("chance", vector_to_array("chances")[1])
+    model = LogisticRegression(regParam=REGULARIZATION).fit(training.withColumn("features", array_to_vector("inputs")))
+    return examples(now).withColumn("chance", 1 / (1 + F.exp(-linear_score(model, "inputs"))))
 
 
 def predict_lapses(events: DataFrame, cutoff: date) -> DataFrame:
     """For each recently active listener, the probability of no request in the next four weeks, and what happened."""
-    features = {
-        "log_days": F.log("active_days"),
-        "log_idle": F.log1p("idle_days"),
-        "idle_against_habit": F.log1p(F.col("idle_days") * F.col("active_days") / (F.col("span_days") + 1)),
-        "log_plays": F.log1p("plays"),
-        "is_paid": F.col("level").eqNullSafe(PAID),
-        "has_closed": F.col("closings") > 0,
-    }
+    visits_missed = F.col("idle_days") * F.col("active_days") / (F.col("span_days") + 1)
+    features = [
+        *map(F.log1p, ["active_days", "idle_days", "plays", visits_missed]),
+        F.col("level").eqNullSafe(PAID),
+        F.col("closings") > 0,
+    ]
     scored = _predict(lambda cutoff_ms: recent_activity(events, cutoff_ms), events, features, cutoff)
     return scored.select(
         "user_id", "active_days", (~F.col("seen")).alias("lapsed"), (1 - F.col("chance")).alias("probability")
@@ -99,14 +98,8 @@ def predict_lapses(events: DataFrame, cutoff: date) -> DataFrame:
 
 def predict_upgrades(events: DataFrame, cutoff: date) -> DataFrame:
     """For each recent free listener, the probability of an upgrade in the next four weeks, and what happened."""
-    features = {
-        "log_days": F.log("active_days"),
-        "log_idle": F.log1p("idle_days"),
-        "log_plays": F.log1p("plays"),
-        "log_adverts": F.log1p("adverts"),
-        "log_offers": F.log1p("offers"),
-        "has_closed": F.col("closings") > 0,
-    }
+    counts = ["active_days", "idle_days", "plays", "adverts", "offers", "paid_requests"]
+    features = [*map(F.log1p, counts), F.col("closings") > 0]
 
     def free_listeners(cutoff_ms: int) -> DataFrame:
         return recent_activity(events, cutoff_ms).where(F.col("level") == FREE)

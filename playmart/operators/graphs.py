@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import total
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize, materialize_measured
+from playmart.session import materialize
 
 EDGES_PER_SLICE = 10_000
 STEPS_PER_WRITE = 7
@@ -98,17 +98,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while True:
         for _ in range(STEPS_PER_WRITE - 1):
             scores = step(scores)
-        scores, seen = materialize_measured(
-            step(scores).join(scores.selectExpr("node", "score AS before"), "node"),
-            change=F.max(F.abs(F.col("score") / F.col("before") - 1)),
-            mass=F.sum("score"),
-            passed_on=total(damping * F.col("score"), F.col("slices").isNotNull()),
-        )
-        if seen["change"] * horizon <= tolerance / 2:
-            return scores.select("node", (F.col("score") / seen["mass"]).alias("score"))
+        scores = materialize(step(scores).join(scores.selectExpr("node", "score AS before"), "node"))
+        change, mass, passed_on = scores.agg(
+            F.max(F.abs(F.col("score") / F.col("before") - 1)),
+            F.sum("score"),
+            total(damping * F.col("score"), F.col("slices").isNotNull()),
+        ).first()
+        if change * horizon <= tolerance / 2:
+            return scores.select("node", (F.col("score") / mass).alias("score"))
         # At the limit, what the nodes do not pass on equals what the jumps bring in.
-        scale = size * (1 - damping) / (seen["mass"] - seen["passed_on"])
-        scores = scores.withColumn("score", F.col("score") * scale)
+        scores = scores.withColumn("score", F.col("score") * (size * (1 - damping) / (mass - passed_on)))
 
 
 def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
@@ -144,8 +143,8 @@ def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
         return labels, 0.0
     history: list[tuple[float, DataFrame]] = []
     while len(history) < 2 or history[-1][0] - history[-2][0] >= min_gain:
-        moved, seen = materialize_measured(_sweep(graph, labels, volume, len(history)), modularity=F.sum("modularity"))
-        history.append((seen["modularity"], labels))
+        moved = materialize(_sweep(graph, labels, volume, len(history)))
+        history.append((moved.agg(F.sum("modularity")).first()[0], labels))
         labels = moved.drop("modularity")
     best, labels = max(history, key=lambda entry: entry[0])
     return labels, best - history[0][0]

@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.times import midnight_millis
@@ -23,6 +24,12 @@ def large(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark) -> None:
+    """Observing a metric makes a session unserializable, which the models must not mind."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def area_under_roc(outcomes, scores) -> float:
     outcomes, scores = np.array(outcomes), np.array(scores)
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2

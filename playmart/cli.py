@@ -135,6 +135,13 @@ def merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return etl.row_counts(warehouse, [SONGPLAYS, USERS, dimensions.CURRENT_SONGS])
 
 
+def repair(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Remove the facts that repeated loads doubled, and add placeholders for listeners whom only facts name."""
+    facts.remove_repeated_facts(warehouse)
+    dimensions.infer_missing_users(warehouse)
+    return etl.row_counts(warehouse, [SONGPLAYS, USERS])
+
+
 def purge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Delete the listeners who closed their account from the staged log, the facts and the users."""
     return cleanup.purge_closed_accounts(warehouse)
@@ -211,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     allow_output(command("profile", profile, *raw_files))
     command("refresh", refresh)
     command("merge", merge)
+    command("repair", repair)
     command("purge", purge)
     command("export", export_plays)
     allow_output(command("report", report))

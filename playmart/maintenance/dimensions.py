@@ -10,9 +10,9 @@ from playmart.functions.times import exact_timestamp
 from playmart.operators.ranking import greatest_per_key
 from playmart.operators.sequences import Running, scan
 from playmart.plans import star
-from playmart.schemas import SONGS, USERS, Table
+from playmart.schemas import SONGPLAYS, SONGS, USERS, Table
 from playmart.session import materialize
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, new_load_id
 
 # Among equally recent rows, the greatest values in this order win.
 USER_PRECEDENCE = ["level", "first_name", "last_name", "gender"]
@@ -56,6 +56,19 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return _publish(warehouse, USERS, merged.select("old", "kept.*"), USER_PRECEDENCE)
 
 
+def infer_missing_users(warehouse: Warehouse, load_id: str | None = None) -> None:
+    """Give each listener whom facts name but `users` lacks a nameless row, so that joins no longer lose their plays.
+
+    Its level is that of their latest fact. `upsert_users` fills in the rest when the listener next plays.
+    """
+    load_id = load_id or new_load_id()
+    facts = warehouse.read(SONGPLAYS).where(present("user_id"))
+    listed = star.other_loads(warehouse, USERS, load_id).select("user_id").distinct()
+    missing = greatest_per_key(facts, ["user_id"], ["start_time", "level"]).join(listed, "user_id", "left_anti")
+    unknown = dict.fromkeys(["first_name", "last_name", "gender"], F.lit(None))
+    warehouse.append(USERS, missing.withColumns(unknown), load_id)
+
+
 def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     """Merge catalog deliveries into `current_songs`; the latest delivery wins, in whatever order they are merged.
 

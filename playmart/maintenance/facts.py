@@ -12,7 +12,7 @@ from playmart.functions.times import DAY_MS, exact_timestamp, second_timestamp
 from playmart.operators.joins import distinct_new_rows
 from playmart.operators.numbering import next_key
 from playmart.plans import star
-from playmart.schemas import SONGPLAYS
+from playmart.schemas import FACT_COLUMNS, SONGPLAYS
 from playmart.sources.warehouse import Warehouse, day_numbers, new_load_id
 
 MAX_TIME_RANGES = 8
@@ -47,6 +47,12 @@ def _could_fall_on(days: Collection[int]) -> Column:
     return reduce(operator.or_, ranges, F.col("start_time").isNull())
 
 
+def remove_repeated_facts(warehouse: Warehouse) -> None:
+    """Undo loads that ran twice: of the stored facts that differ only in their id, keep the one with the least."""
+    first = warehouse.read(SONGPLAYS).groupBy(*FACT_COLUMNS).agg(F.min(SONGPLAYS.key).alias(SONGPLAYS.key))
+    warehouse.replace(SONGPLAYS, first.sortWithinPartitions("start_time"))
+
+
 def late_catalog_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The facts that a daily load misses because their song reached the catalog after the play was delivered.
 

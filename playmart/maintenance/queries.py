@@ -31,6 +31,13 @@ def merge_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*SONGPLAYS.columns, (F.col(LOAD_ID) == load_id).alias("is_new"))
 
 
+def dedupe_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after removing those that a repeated load added again under new ids."""
+    warehouse = _copied(spark, (SONGPLAYS, Snapshot(spark, data_dir).stored_songplays))
+    facts.remove_repeated_facts(warehouse)
+    return warehouse.read(SONGPLAYS)
+
+
 def backfill_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that daily loads miss because the song reached the catalog after the play."""
     data = Snapshot(spark, data_dir)
@@ -43,6 +50,15 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.upsert_users(_copied(spark, (USERS, data.stored_users)), data.app_log)
 
 
+def infer_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored users after adding a placeholder for each listener who appears only in the facts."""
+    data, load_id = Snapshot(spark, data_dir), new_load_id()
+    warehouse = _copied(spark, (SONGPLAYS, data.stored_songplays), (USERS, data.stored_users))
+    dimensions.infer_missing_users(warehouse, load_id)
+    completed = warehouse.read(USERS, bookkeeping=True)
+    return completed.select(*USERS.columns, (F.col(LOAD_ID) == load_id).alias("is_inferred"))
+
+
 def upsert_songs(spark: SparkSession, data_dir: str, since: date = date(2024, 11, 1)) -> DataFrame:
     """One row per song, with what the catalog deliveries from `since` on did to the table built from earlier ones."""
     catalog, warehouse = Snapshot(spark, data_dir).song_catalog, Warehouse.scratch(spark)

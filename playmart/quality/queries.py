@@ -64,3 +64,15 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how repetitive each delivery of the log is."""
     return staged.delivery_lateness(Snapshot(spark, data_dir).app_log)
+
+
+def lost_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests of each day's sessions never reached the log."""
+    return staged.lost_requests(Snapshot(spark, data_dir).app_log)
+
+
+def artist_report_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists whom repeated dimension keys give more plays in the artist report than they have facts."""
+    data = Snapshot(spark, data_dir)
+    catalog = data.song_catalog
+    return keys.artist_report_inflation(star.facts(data.app_log, catalog), star.songs(catalog), star.artists(catalog))

@@ -71,6 +71,30 @@ def delivery_lateness(events: DataFrame) -> DataFrame:
     return lateness.join(first_sent, "log_date", "left").withColumn("sent_before", sent_before).drop("first_sent")
 
 
+def lost_requests(events: DataFrame) -> DataFrame:
+    """Per day on which sessions began, the requests that never arrived, seen as holes in their numbering from 0.
+
+    Requests lost from the end of a session leave no hole, so the figures are lower bounds.
+    """
+    sessions = (
+        events.where(present("sessionid") & (F.col("iteminsession") >= 0))
+        .groupBy("sessionid")
+        .agg(
+            utc_date(F.min("ts")).alias("start_date"),
+            F.count_distinct("iteminsession").alias("received"),
+            (F.max("iteminsession").cast("bigint") + 1).alias("numbered"),
+        )
+    )
+    lost = F.col("numbered") - F.col("received")
+    return sessions.groupBy("start_date").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(lost > 0).alias("incomplete_sessions"),
+        F.sum("received").alias("received"),
+        F.sum(lost).alias("lost"),
+        (F.sum(lost) / F.sum("numbered")).alias("loss_rate"),
+    )
+
+
 def _with_artist_known(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
     names = catalog.select(F.col("artist_name").alias("artist"), F.lit(True).alias("artist_known")).distinct()
     return lookup_join(tracks, names, ["artist"], "left").fillna(False, "artist_known")

@@ -1,5 +1,7 @@
 """Small control files on any file system that Hadoop can reach. Table data never passes through here."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(uri)
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
 
@@ -16,7 +19,9 @@ class StoragePath:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self}/{child}")
+        below = copy.copy(self)
+        below._path = self._new_path(f"{self}/{child}")
+        return below
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -40,3 +45,7 @@ class StoragePath:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
+
+    def rename(self, target: "StoragePath") -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self} to {target}")

@@ -3,6 +3,7 @@
 Writes are safe to repeat and to interrupt, given one writer at a time and a file system that renames folders
 atomically. Data is only ever removed by Spark's catalog, and only from tables that this class created.
 
+Each table's folder holds its definition, by which a later session recognizes and registers it.
 Days are passed as numbers counted from 1970, since a stray timestamp can lie outside the range of Python's dates.
 """
 
@@ -81,7 +82,9 @@ class Warehouse:
         for table in tables:
             if not self.exists(table):
                 self._declare(table)
-                (self._root / table.name / DEFINITION_FILE).write_text(json.dumps(dataclasses.asdict(table)))
+                draft = self._root / f"_{table.name}.json"
+                draft.write_text(json.dumps(dataclasses.asdict(table)))
+                draft.rename(self._root / table.name / DEFINITION_FILE)
 
     def drop(self, *tables: Table) -> None:
         """Drop tables with their data; one that is absent is no error."""

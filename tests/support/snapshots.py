@@ -111,6 +111,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 **person("firstname", "lastname"),
                 "userid": maybe([userid], 0.1),
                 "sessionid": sessionid,
+                "iteminsession": maybe(range(-1, 250)),
                 "ts": maybe([ts], 0.02),
                 "page": "CloseAccount" if rng.random() < 0.002 else maybe(PAGES),
                 "artist": maybe(ARTISTS),

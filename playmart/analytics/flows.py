@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import session_plays, successions
-from playmart.operators.graphs import both_ways, modularity_communities, page_rank
+from playmart.operators.graphs import modularity_communities, page_rank, renamed_nodes, undirected
 from playmart.operators.joins import lookup_join
+from playmart.operators.numbering import with_rank
 from playmart.session import materialize
 
 
@@ -13,27 +14,28 @@ def artist_flows(events: DataFrame) -> DataFrame:
     """Edges from one artist (`src`) to the next (`dst`), whose `weight` is how often that succession occurs."""
     steps = successions(session_plays(events, ["artist"]), ["artist"])
     edges = steps.groupBy(F.col("previous.artist").alias("src"), F.col("artist").alias("dst"))
-    return materialize(edges.agg(F.count("*").alias("weight")))
+    return edges.agg(F.count("*").alias("weight"))
 
 
-def mutual_flows(events: DataFrame) -> DataFrame:
-    """The same graph without direction: both ways of an edge carry the sum of the two weights."""
-    return both_ways(artist_flows(events)).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _numbered_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `artist` with a `node` number, and the flows between the numbers, which are cheaper to iterate over."""
+    artists = with_rank(session_plays(events, ["artist"]).select("artist").distinct(), "node", ["artist"])
+    return artists, materialize(renamed_nodes(artist_flows(events), artists))
 
 
 def flow_rank(events: DataFrame) -> DataFrame:
     """Each artist's incoming weight and PageRank: where a listener who follows the flows spends their time."""
-    flows = artist_flows(events)
-    artists = session_plays(events, ["artist"]).select(F.col("artist").alias("node")).distinct()
+    artists, flows = _numbered_graph(events)
     inflow = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
-    ranked = page_rank(artists, flows).join(inflow, "node", "left").fillna(0, "in_weight")
-    return ranked.select(F.col("node").alias("artist"), "in_weight", "score")
+    ranked = artists.join(page_rank(artists.select("node"), flows), "node").join(inflow, "node", "left")
+    return ranked.fillna(0, "in_weight").select("artist", "in_weight", "score")
 
 
 def scenes(events: DataFrame) -> DataFrame:
     """Groups of artists who are played together, each named after its first artist; a stand-in for genres."""
-    members = modularity_communities(mutual_flows(events))
-    groups = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
+    artists, flows = _numbered_graph(events)
+    members = modularity_communities(undirected(flows)).join(artists, "node")
+    groups = members.groupBy("community").agg(F.min("artist").alias("name"), F.count("*").alias("community_size"))
     return lookup_join(members, groups, ["community"]).select(
-        F.col("node").alias("artist"), "degree", F.col("name").alias("community"), "community_size"
+        "artist", "degree", F.col("name").alias("community"), "community_size"
     )

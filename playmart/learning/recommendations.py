@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.flows import mutual_flows
+from playmart.analytics.flows import artist_flows
 from playmart.functions.events import is_play, present
 from playmart.functions.times import midnight_millis
+from playmart.operators.graphs import renamed_nodes, undirected
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_rank
 from playmart.operators.ranking import top_per_group
-from playmart.session import materialize
+from playmart.session import materialize, shuffle_tasks
 
 # Added to an artist's traffic, so that the neighbors of a rarely played artist are trusted less.
 SHRINKAGE = 5
@@ -19,13 +20,12 @@ FIXED_POINT = 1e9
 RANKS_PER_PAGE = 1_000
 
 
-def train_neighbors(events: DataFrame, neighbors: int) -> DataFrame:
-    """The model: for each `artist`, the likeliest artists to be played next to it, as `candidate` and `affinity`."""
-    flows = mutual_flows(events)
-    traffic = flows.groupBy("src").agg(F.sum("weight").alias("traffic"))
-    likeliest = top_per_group(flows, ["src"], [F.desc("weight"), "dst"], neighbors).join(traffic, "src")
-    affinity = F.col("weight") / (F.col("traffic") + SHRINKAGE)
-    return likeliest.select(F.col("src").alias("artist"), F.col("dst").alias("candidate"), affinity.alias("affinity"))
+def train_neighbors(flows: DataFrame, neighbors: int) -> DataFrame:
+    """The model: for each artist (`src`), the likeliest artists to be played next to it (`dst`), by `affinity`."""
+    mutual = undirected(flows)
+    traffic = mutual.groupBy("src").agg(F.sum("weight").alias("traffic"))
+    likeliest = top_per_group(mutual, ["src"], [F.desc("weight"), "dst"], neighbors).join(traffic, "src")
+    return likeliest.select("src", "dst", (F.col("weight") / (F.col("traffic") + SHRINKAGE)).alias("affinity"))
 
 
 def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors: int = 30) -> DataFrame:
@@ -35,30 +35,35 @@ def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors
     their scores are negative, and so below every learned one. No listener is ever compared with all artists.
     """
     training = events.where(is_play() & present("userid", "artist") & (F.col("ts") < midnight_millis(cutoff)))
-    played = materialize(training.groupBy("userid", "artist").agg(F.count_distinct("ts").alias("plays")))
+    history = materialize(training.groupBy("userid", "artist").agg(F.count_distinct("ts").alias("plays")))
+    # From here on an artist is known by their rank in popularity.
+    chart = with_rank(history.groupBy("artist").count(), "rank", [F.desc("count"), "artist"]).select("artist", "rank")
+    played = lookup_join(history, chart, ["artist"]).drop("artist")
+    model = materialize(train_neighbors(renamed_nodes(artist_flows(training), chart), neighbors))
+
+    # Ranges keep a listener's rows together for the partial aggregate, yet split those of a huge account.
+    seeds = played.repartitionByRange(shuffle_tasks(events.sparkSession), "userid", "rank")
     # Fixed-point terms add up to the same score in any order, so equal scores always tie.
     term = F.floor(F.sqrt("plays") * F.col("affinity") * FIXED_POINT)
-    model = materialize(train_neighbors(training, neighbors))
-    learned = lookup_join(played, model, ["artist"]).select(
-        "userid", F.col("candidate").alias("artist"), term.alias("term")
+    learned = lookup_join(seeds.withColumnRenamed("rank", "src"), model, ["src"]).select(
+        "userid", F.col("dst").alias("rank"), term.alias("term")
     )
     options = (
-        learned.unionByName(_popular_enough(played, size), allowMissingColumns=True)
+        learned.unionByName(_popular_enough(played, size, chart.count()), allowMissingColumns=True)
         .unionByName(played, allowMissingColumns=True)
-        .groupBy("userid", "artist")
-        .agg((F.sum("term") / FIXED_POINT).alias("learned"), F.max("rank").alias("rank"), F.max("plays").alias("plays"))
+        .groupBy(F.col("userid").alias("user_id"), "rank")
+        .agg((F.sum("term") / FIXED_POINT).alias("learned"), F.max("plays").alias("plays"))
         .where(~present("plays"))
-        .select(F.col("userid").alias("user_id"), "artist", F.coalesce("learned", -F.col("rank")).alias("score"))
+        .select("user_id", "rank", F.coalesce("learned", -F.col("rank")).alias("score"))
     )
-    best = top_per_group(options, ["user_id"], [F.desc("score"), "artist"], size)
-    return best.select("user_id", "position", "artist", "score")
+    best = top_per_group(options, ["user_id"], [F.desc("score"), "rank"], size)
+    return lookup_join(best, chart, ["rank"]).select("user_id", "position", "artist", "score")
 
 
-def _popular_enough(played: DataFrame, size: int) -> DataFrame:
-    """For each listener the most popular artists: as many as they have played plus `size`, so that `size` are new."""
-    chart = with_rank(played.groupBy("artist").count(), "rank", [F.desc("count"), "artist"]).drop("count")
-    depths = played.groupBy("userid").agg((F.count("*") + size).alias("depth"))
+def _popular_enough(played: DataFrame, size: int, artists: int) -> DataFrame:
+    """For each listener the first ranks: as many as they have played plus `size`, so that `size` of them are new."""
+    depths = played.groupBy("userid").agg(F.least(F.count("*") + size, F.lit(artists)).alias("depth"))
     # In two steps, so that no row holds an array as long as the repertoire of a huge account.
     pages = depths.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_PAGE))))
     ranks = F.sequence("page", F.least(F.col("page") + RANKS_PER_PAGE - 1, "depth"))
-    return lookup_join(pages.select("userid", F.explode(ranks).alias("rank")), chart, ["rank"])
+    return pages.select("userid", F.explode(ranks).alias("rank"))

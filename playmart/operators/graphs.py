@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import total
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_limit, lookup_join
 from playmart.session import materialize
 
 EDGES_PER_SLICE = 10_000
+SCORE_ROW_BYTES = 64
 STEPS_PER_WRITE = 7
 MOVING_PERCENT = 70
 
@@ -23,6 +24,21 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """Both ways of each edge, each with the sum of the `weight` in either direction."""
+    return both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def renamed_nodes(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges with both ends translated by `names`, whose two columns are the old name and the new."""
+    return _renamed(_renamed(edges, "src", names), "dst", names)
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, names.toDF(column, "_name"), [column])
+    return joined.withColumn(column, F.col("_name")).drop("_name")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of (`src`, `dst`) that tie each linked node to the least node of its component, which itself has no row.
 
@@ -84,9 +100,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # A relative change can persist for about this many steps before damping has worn it away.
     horizon = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
     jumps = base.withColumn("score", F.lit(1 - damping))
+    strategy = "broadcast" if size * SCORE_ROW_BYTES <= broadcast_limit(nodes.sparkSession) else "merge"
 
     def step(scores: DataFrame) -> DataFrame:
-        copies = scores.selectExpr("node", "score", "explode(sequence(0, slices - 1)) AS slice")
+        copies = scores.selectExpr("node", "score", "explode(sequence(0, slices - 1)) AS slice").hint(strategy)
         arriving = shares.join(copies, ["node", "slice"]).selectExpr("dst AS node", "share * score AS score")
         return (
             jumps.unionByName(arriving, allowMissingColumns=True)
@@ -122,17 +139,11 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFra
         degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
         graph = materialize(lookup_join(edges, degrees, ["src"]))
         labels, gain = _move_nodes(graph, min_gain)
-        members = labels if members is None else _relabeled(members, "community", labels)
+        moves = labels.select("node", "community")
+        members = labels if members is None else _renamed(members, "community", moves)
         if gain < min_gain:
             return members.select("node", "degree", "community")
-        merged = _relabeled(_relabeled(graph.drop("degree"), "src", labels), "dst", labels)
-        edges = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-
-
-def _relabeled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their communities."""
-    joined = lookup_join(rows, labels.selectExpr(f"node AS {column}", "community AS _label"), [column])
-    return joined.withColumn(column, F.col("_label")).drop("_label")
+        edges = renamed_nodes(graph.drop("degree"), moves).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
@@ -154,7 +165,7 @@ def _sweep(graph: DataFrame, labels: DataFrame, volume: int, sweep: int) -> Data
     """Move nodes to their best community. `modularity` adds up to that before the move, but for a constant."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     homes = lookup_join(labels, volumes, ["community"])
-    visits = graph.where("src <> dst").join(homes.selectExpr("node AS dst", "community", "volume"), "dst")
+    visits = lookup_join(graph.where("src <> dst"), homes.selectExpr("node AS dst", "community", "volume"), ["dst"])
     options = (
         visits.selectExpr("src AS node", "degree", "community", "volume", "weight", "false AS is_home")
         .unionByName(homes.selectExpr("*", "0 AS weight", "true AS is_home"))

@@ -3,7 +3,7 @@
 A prefix is any URI that Hadoop can reach, and may end in `*`. Credentials and regions are settings of the session.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Only a line feed ends a record: to JSON, a carriage return is white space.
@@ -13,23 +13,19 @@ LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 SPLITS_PER_TASK = 1_000
 
 
-def _records(text: DataFrame, line_no: Column) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        line_no.cast("bigint").alias("line_no"),
-        F.col("value").alias("record"),
-    )
+def _unnumbered(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS path", "bigint(NULL) AS line_no", "value AS record")
 
 
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """One record per line of every file. Large files are split among tasks, so `line_no` is left null."""
-    return _records(spark.read.text(prefix, **LINE_OPTIONS), F.lit(None))
+    return _unnumbered(spark.read.text(prefix, **LINE_OPTIONS))
 
 
 def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, but as a stream of the files that land under the prefix."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _records(spark.readStream.options(**limits).text(prefix, **LINE_OPTIONS), F.lit(None))
+    return _unnumbered(spark.readStream.options(**limits).text(prefix, **LINE_OPTIONS))
 
 
 def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
@@ -55,6 +51,7 @@ def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """One record per file, however many lines it has."""
-    text = _records(spark.read.text(prefix, wholetext=True, recursiveFileLookup=True), F.lit(1))
+    """One record per file, however many lines it has. The binary reader opens files faster than the text reader."""
+    contents = spark.read.load(prefix, format="binaryFile", recursiveFileLookup=True)
+    text = contents.selectExpr("path", "1L AS line_no", "string(content) AS record")
     return text.coalesce(max(spark.sparkContext.defaultParallelism, text.rdd.getNumPartitions() // SPLITS_PER_TASK))

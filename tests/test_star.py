@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from playmart.plans import queries, reports, star
 from playmart.plans.etl import row_counts
@@ -104,6 +105,23 @@ def test_ids_stay_unique_over_many_partitions(spark, awkward):
     assert len(set(ids)) == facts.count() and min(ids) == 50
 
 
+def test_facts_are_stored_once_when_every_writing_task_fails_midway_and_is_retried(spark, warehouse, awkward):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch.slice(0, 5)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch.slice(5)
+
+    facts = star.snapshot_facts(Snapshot(spark, awkward)).repartition(3)
+    numbered = star.with_songplay_ids(facts)
+    warehouse.create(SONGPLAYS)
+    warehouse.append(SONGPLAYS, numbered.mapInArrow(lose_first_attempt, numbered.schema))
+    stored = rows_of(warehouse.read(SONGPLAYS))
+    assert_rows([row[1:] for row in stored], rows_of(facts))
+    assert len({row[0] for row in stored}) == len(stored)
+
+
 def test_rekeyed_facts_are_distinct_and_above_the_old_ids(spark, awkward):
     facts = rows_of(rekeyed_songplays(spark, awkward))
     assert_rows(

@@ -177,7 +177,8 @@ def write_snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def stream_logs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage log files as they land, each line exactly once."""
     job = loads.stage_events(read_manifest(warehouse.spark, args.manifest, STAGING_EVENTS))
-    runner.start(warehouse, "logs", files.stream_lines(warehouse.spark, args.logs), job, args.every).awaitTermination()
+    lines = files.stream_lines(warehouse.spark, args.logs, args.files_per_batch)
+    runner.start(warehouse, "logs", lines, job, args.every).awaitTermination()
 
 
 def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -225,9 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     allow_output(command("audit-keys", audit_keys))
     allow_output(command("audit-joins", audit_joins))
     command("snapshot", write_snapshot).add_argument("folder", help="new folder for the snapshot")
-    streams = [command("stream-logs", stream_logs, "--logs", "--manifest"), command("stream", stream)]
-    streams[1].add_argument("job", choices=["songplays", *EVENT_JOBS])
-    for options in streams:
+    log_stream = command("stream-logs", stream_logs, "--logs", "--manifest")
+    log_stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    event_stream = command("stream", stream)
+    event_stream.add_argument("job", choices=["songplays", *EVENT_JOBS])
+    for options in (log_stream, event_stream):
         options.add_argument("--every", help="interval to keep running at, like '5 minutes'; else catch up and end")
 
     commands.add_parser("list", help="List the named queries.")

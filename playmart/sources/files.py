@@ -6,6 +6,9 @@ A prefix is any URI that Hadoop can reach, and may end in `*`. Credentials and r
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
+from playmart.session import materialize
+
 # Only a line feed ends a record: to JSON, a carriage return is white space.
 LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 # Spark packs only some thirty files into a split, however tiny they are. Left so, a catalog of one record per file
@@ -29,25 +32,25 @@ def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None =
 
 
 def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
-    """Like `read_lines`, but with exact line numbers, at the price of a second scan.
+    """Like `read_lines`, but with exact line numbers, at the price of a copy in the shared folder.
 
     Each split of a file numbers its own lines, and is then shifted by the line count of the splits before it.
     """
-    lines = spark.read.text(prefix, **LINE_OPTIONS).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("record"),
+    lines = materialize(
+        spark.read.text(prefix, **LINE_OPTIONS).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS record",
+        )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = (
+    shifts = materialize(
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select("path", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    return lines.join(shifts, ["path", "split"]).select(
-        "path", (F.col("serial") + F.col("shift")).alias("line_no"), "record"
-    )
+    return lookup_join(lines, shifts, ["path", "split"]).selectExpr("path", "serial + shift AS line_no", "record")
 
 
 def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:

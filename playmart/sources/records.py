@@ -11,7 +11,7 @@ Spark's typed JSON reader cannot be used for this: it keeps only the first of tw
 repeated keys, refuses quoted numbers and turns numbers into text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ BAD_VALUE = "bad_value"
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 JSON_INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
+# What every reader of raw records provides.
 PLACE = ["path", "line_no", "record"]
 
 
@@ -53,33 +54,10 @@ def all_distinct(keys: str) -> Column:
 
 def check_records(records: DataFrame, table: Table, paths: Sequence[FieldPath]) -> DataFrame:
     """Add to each (path, line_no, record) its `outcome`, the first `column_name` at fault, and the typed columns."""
-    fields = dict(zip(table.columns, paths, strict=True))
-    keys = list(dict.fromkeys(path.key for path in paths))
-    # The values are renamed by position, because keys may differ only in case and Spark's field names may not.
-    values = F.from_json("record", _variants(keys), STANDARD_JSON).cast(_variants([f"v{i}" for i in range(len(keys))]))
-    parsed = records.select(*PLACE, object_keys("record").alias("keys"), values.alias("found"))
-
-    texts, typed, faults = [], [], []
-    for name, path in fields.items():
-        value, kind, text = f"found.v{keys.index(path.key)}", table.columns[name], f"`{name}_text`"
-        texts += _field_text(name, kind, value, path)
-        typed.append(f"{_typed(text, kind)} AS `{name}`")
-        faults.append(_fault(name, table.width(name)))
-
-    state = (
-        F.when(~F.col("record").rlike(r"[^ \t\r\n]"), BLANK)
-        .when(~(all_distinct("keys") & F.is_valid_utf8("record")), MALFORMED)
-        .alias("state")
-    )
-    verdict = (
-        "CASE WHEN state IS NOT NULL THEN named_struct('outcome', state, 'column_name', CAST(NULL AS string)) "
-        f"{' '.join(faults)} ELSE named_struct('outcome', '{GOOD}', 'column_name', CAST(NULL AS string)) END"
-    )
     return (
-        parsed.select("*", state)
-        .selectExpr(*PLACE, "state", *texts)
-        .selectExpr("*", *typed)
-        .selectExpr("*", f"{verdict} AS verdict")
+        _extract_fields(records, table, paths)
+        .selectExpr("*", *(f"{_typed(f'`{name}_text`', kind)} AS `{name}`" for name, kind in table.columns.items()))
+        .selectExpr("*", f"{_verdict(table)} AS verdict")
         # A generator keeps the optimizer from copying all of the parsing into each later filter on the outcome.
         .select(*PLACE, F.inline(F.array("verdict")), *table.columns)
     )
@@ -111,7 +89,25 @@ def rejected(checked: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _variants(names: Sequence[str]) -> StructType:
+def _extract_fields(records: DataFrame, table: Table, paths: Sequence[FieldPath]) -> DataFrame:
+    """Each record's `is_blank` and `is_well_formed`, and per column `<name>_text` and `<name>_given`."""
+    # Values are renamed by position, because keys may differ only in case and Spark's field names may not.
+    slots = {key: f"v{index}" for index, key in enumerate(dict.fromkeys(path.key for path in paths))}
+    values = F.from_json("record", _variants(slots), STANDARD_JSON).cast(_variants(slots.values()))
+    fields = [
+        expression
+        for (name, kind), path in zip(table.columns.items(), paths, strict=True)
+        for expression in _field_text(name, kind, f"found.{slots[path.key]}", path)
+    ]
+    shape = {
+        "is_blank": ~F.col("record").rlike(r"[^ \t\r\n]"),
+        "is_well_formed": all_distinct("keys") & F.is_valid_utf8("record"),
+    }
+    parsed = records.select(*PLACE, object_keys("record").alias("keys"), values.alias("found"))
+    return parsed.withColumns(shape).selectExpr(*PLACE, *shape, *fields)
+
+
+def _variants(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, VariantType()) for name in names])
 
 
@@ -145,12 +141,17 @@ def _typed(text: str, kind: str) -> str:
     )
 
 
-def _fault(name: str, width: int | None) -> str:
-    """The branches of a CASE that give the verdict on a record whose field does not fit this column."""
-    checks = {BAD_VALUE: f"`{name}` IS NULL AND `{name}_given` AND `{name}_text` IS DISTINCT FROM ''"}
-    if width is not None:
-        checks[TOO_WIDE] = f"octet_length(`{name}`) > {width}"
-    return " ".join(
-        f"WHEN {failed} THEN named_struct('outcome', '{reason}', 'column_name', '{name}')"
-        for reason, failed in checks.items()
+def _verdict(table: Table) -> str:
+    """SQL for the struct (`outcome`, `column_name`) that the first check to apply gives."""
+    checks = [("is_blank", BLANK, "NULL"), ("NOT is_well_formed", MALFORMED, "NULL")]
+    for name in table.columns:
+        unusable = f"`{name}` IS NULL AND `{name}_given` AND `{name}_text` IS DISTINCT FROM ''"
+        checks.append((unusable, BAD_VALUE, quoted(name)))
+        if width := table.width(name):
+            checks.append((f"octet_length(`{name}`) > {width}", TOO_WIDE, quoted(name)))
+    checks.append(("true", GOOD, "NULL"))
+    branches = (
+        f"WHEN {applies} THEN named_struct('outcome', '{outcome}', 'column_name', string({column}))"
+        for applies, outcome, column in checks
     )
+    return f"CASE {' '.join(branches)} END"

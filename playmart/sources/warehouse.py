@@ -42,23 +42,25 @@ def day_numbers(rows: DataFrame, day: Column | str) -> set[int]:
     return {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()} - {None}
 
 
-def _checked(load_id: str) -> str:
+def _valid(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id, re.ASCII):
         raise ValueError(f"A load id takes letters, digits, '_', '.' and '-', not {load_id!r}")
     return load_id
 
 
 class Warehouse:
-    """The tables stored under `location`, which may be any URI that Hadoop can reach."""
+    """The tables stored under `location`, which may be any URI that Hadoop can reach.
+
+    Open it anew to see what other sessions have written since.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = StoragePath(spark, location)
         self.location = str(self._root)
         self.database = "playmart_" + hashlib.sha256(self.location.encode()).hexdigest()[:16]
-        if not spark.catalog.databaseExists(self.database):
-            self._open_database()
         folders = self._root.children()
+        self._sync_catalog(folders)
         self._mid_swap = {name.removesuffix(OLD_SUFFIX) for name in folders if name.endswith(OLD_SUFFIX)}
 
     @classmethod
@@ -121,7 +123,7 @@ class Warehouse:
         """
         if not table.by_load:
             raise ValueError(f"{table.name} is not stored by load; replace it, or some of its days")
-        self._insert(table, rows.withColumn(LOAD_ID, F.lit(_checked(load_id or new_load_id()))))
+        self._insert(table, rows.withColumn(LOAD_ID, F.lit(_valid(load_id or new_load_id()))))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Exchange the table's contents for `rows`, which may be derived from the table itself.
@@ -159,29 +161,39 @@ class Warehouse:
 
     def mark_finished(self, table: Table, load_id: str) -> None:
         """Record that a load has completed this table. The record lasts until the table is dropped."""
-        (self._root / table.name / FINISHED_FOLDER / _checked(load_id)).write_text("")
+        (self._root / table.name / FINISHED_FOLDER / _valid(load_id)).write_text("")
 
     def is_finished(self, table: Table, load_id: str) -> bool:
-        return self.exists(table) and (self._root / table.name / FINISHED_FOLDER / _checked(load_id)).exists()
-
-    def _open_database(self) -> None:
-        """Create the database, and register the tables that earlier sessions left in the folder.
-
-        Spark's default catalog forgets tables when its session ends, and it creates a managed table only over an
-        empty folder. So each is declared while the database points elsewhere, and then pointed at its files.
-        """
-        left = [name for name in self._root.children() if (self._root / name / DEFINITION_FILE).exists()]
-        first_location = scratch_folder(self.spark, "catalog") if left else self.location
-        self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {quoted(first_location)}")
-        for name in left:
-            definition = json.loads((self._root / name / DEFINITION_FILE).read_text())
-            table = Table(**{**definition, "name": name})
+        return self.exists(table) and (self._root / table.name / FINISHED_FOLDER / _valid(load_id)).exists()
+
+    def _sync_catalog(self, folders: list[str]) -> None:
+        """Make the catalog agree with the folders. Spark's default one knows nothing of what other sessions did."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}")
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+        known = {row.tableName for row in listed if not row.isTemporary}
+        for vanished in known.difference(folders):
+            self._drop(vanished)
+        for name in folders:
+            definition = self._root / name / DEFINITION_FILE
+            if definition.exists():
+                table = Table(**{**json.loads(definition.read_text()), "name": name})
+                if name not in known:
+                    self._adopt(table)
+                if table.partition_columns:
+                    self._sync_partitions(name)
+
+    def _adopt(self, table: Table) -> None:
+        """Spark creates a managed table only over an empty folder, so declare it elsewhere and then point it home."""
+        relocate = f"ALTER DATABASE `{self.database}` SET LOCATION "
+        self.spark.sql(relocate + quoted(scratch_folder(self.spark, "catalog")))
+        try:
             self._declare(table)
-            self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {quoted(self._root / name)}")
-            if table.partition_columns:
-                self.spark.catalog.recoverPartitions(self._qualified(name))
-        if left:
-            self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {quoted(self.location)}")
+        finally:
+            self.spark.sql(relocate + quoted(self.location))
+        self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} SET LOCATION {quoted(self._root / table.name)}")
+
+    def _sync_partitions(self, name: str) -> None:
+        self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
 
     def _declare(self, table: Table) -> None:
         clauses = [
@@ -224,7 +236,7 @@ class Warehouse:
         # Spark's default catalog leaves partitions pointing at the old folder if its path needs escaping in a URI.
         needs_escaping = urllib.parse.quote(self.location, safe=":/") != self.location
         if needs_escaping and any(column.isPartition for column in self.spark.catalog.listColumns(renamed)):
-            self.spark.sql(f"REPAIR TABLE {renamed} SYNC PARTITIONS")
+            self._sync_partitions(new_name)
 
     def _drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")

@@ -135,6 +135,21 @@ def test_a_stop_during_the_swap_leaves_the_table_whole(spark, warehouse, monkeyp
     assert [path.name for path in folder(reopened).iterdir()] == ["numbers"]
 
 
+def test_reopening_shows_what_another_session_did(spark, warehouse, tmp_path):
+    warehouse.create(NUMBERS, DAILY)
+    warehouse.append(NUMBERS, numbers(spark, 2), "old")
+    # Under another name, the folder is changed through a catalog entry that this warehouse knows nothing of.
+    home = folder(warehouse)
+    other = Warehouse(spark, str(home.rename(tmp_path / "elsewhere")))
+    other.replace(NUMBERS, numbers(spark, 5, 7))
+    other.drop(DAILY)
+    other.create(USERS)
+    folder(other).rename(home)
+    reopened = Warehouse(spark, warehouse.location)
+    assert stored(reopened) == [5, 6]
+    assert reopened.exists(USERS) and not reopened.exists(DAILY)
+
+
 def test_replacing_days_touches_no_other_day(spark, warehouse):
     def rows(*pairs):
         return spark.createDataFrame([(date(1970, 1, 1 + day), n) for day, n in pairs], ddl(DAILY.columns))

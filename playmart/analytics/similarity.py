@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, is_play, present
-from playmart.operators.joins import posting_pairs, lookup_join
+from playmart.operators.graphs import renamed_nodes
+from playmart.operators.joins import lookup_join, posting_pairs
+from playmart.operators.numbering import with_rank
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
 from playmart.session import materialize, shuffle_tasks
@@ -29,37 +31,45 @@ def similar_artists(events: DataFrame, catalog: DataFrame, size: int = 10, min_s
     the remaining listeners, and those set aside are looked up for the pairs found (prefix filtering).
     """
     heard = star.plays_of(events, star.catalog_tracks(catalog, "artist_id").distinct())
-    audience = materialize(heard.where(present("userid", "artist_id")).select("artist_id", "userid").distinct())
-    breadths = audience.groupBy("userid").agg(F.count("*").alias("breadth"))
-    ranked = lookup_join(audience, breadths, ["userid"]).withColumn("rank", F.struct("breadth", "userid"))
-    broadest = top_per_group(ranked, ["artist_id"], [F.desc("rank")], min_shared)
-    # `artist` orders the artists by the broadest listener that they keep, which `_with_set_aside` relies on.
-    artists = materialize(
-        broadest.groupBy("artist_id")
-        .agg(F.min("rank").alias("last_kept"), F.array_sort(F.collect_list("rank")).alias("top"))
-        .where(F.size("top") == min_shared)
-        .join(audience.groupBy("artist_id").agg(F.count("*").alias("size")), "artist_id")
-        .select("artist_id", "size", "last_kept", F.slice("top.userid", 2, min_shared - 1).alias("set_aside"))
+    heard = materialize(heard.where(present("userid", "artist_id")).select("artist_id", "userid").distinct())
+    breadths = heard.groupBy("userid").agg(F.count("*").alias("breadth"))
+    ranked = lookup_join(heard, breadths, ["userid"]).withColumn("rank", F.struct("breadth", "userid"))
+    artists = _set_aside_broadest(ranked, min_shared - 1)
+    audience = materialize(
+        lookup_join(ranked, artists.select("artist_id", "number", "last_kept"), ["artist_id"]).select(
+            "number", "userid", "breadth", (F.col("rank") <= F.col("last_kept")).alias("is_kept")
+        )
     )
-    kept = lookup_join(ranked, artists.select("artist_id", "last_kept"), ["artist_id"]).where("rank <= last_kept")
-    ordered = kept.select("userid", "breadth", F.struct("last_kept", "artist_id").alias("artist"))
-    pairs = (
-        posting_pairs(ordered, "userid", "artist", "breadth")
-        .groupBy(F.col("a.artist_id").alias("a"), F.col("b.artist_id").alias("b"))
-        .agg(F.count("*").alias("shared"))
+    found = posting_pairs(audience.where("is_kept"), "userid", "number", "breadth")
+    pairs = found.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    pairs = _with_set_aside(pairs, artists, audience, min_shared - 1).where(F.col("shared") >= min_shared)
+    scored = _with_sizes(pairs, artists.select("number", "size")).select(
+        F.expr("stack(2, a, b, b, a) AS (src, dst)"), "shared", _jaccard()
     )
-    counted = _with_set_aside(pairs, artists, audience, min_shared - 1).where(F.col("shared") >= min_shared)
-    scored = _with_sizes(counted, artists.select("artist_id", "size")).select(
-        F.expr("stack(2, a, b, b, a) AS (artist_id, similar_id)"), "shared", _jaccard()
+    named = renamed_nodes(scored, artists.select("number", "artist_id"))
+    best = top_per_group(named, ["src"], [F.desc("jaccard"), "dst"], size)
+    return best.selectExpr("src AS artist_id", "position", "dst AS similar_id", "shared", "jaccard")
+
+
+def _set_aside_broadest(ranked: DataFrame, count: int) -> DataFrame:
+    """Each artist with more than `count` listeners: its `size`, the listeners `set_aside`, and the `last_kept` rank.
+
+    The artists get a `number` in order of that rank.
+    """
+    sizes = ranked.groupBy("artist_id").agg(F.count("*").alias("size")).where(F.col("size") > count)
+    aside = F.collect_list(F.when(F.col("position") <= count, F.col("userid")))
+    cuts = (
+        top_per_group(ranked, ["artist_id"], [F.desc("rank")], count + 1)
+        .groupBy("artist_id")
+        .agg(F.min("rank").alias("last_kept"), F.array_sort(aside).alias("set_aside"))
     )
-    best = top_per_group(scored, ["artist_id"], [F.desc("jaccard"), "similar_id"], size)
-    return best.select("artist_id", "position", "similar_id", "shared", "jaccard")
+    return with_rank(cuts.join(sizes, "artist_id"), "number", ["last_kept", "artist_id"])
 
 
 def _with_set_aside(pairs: DataFrame, artists: DataFrame, audience: DataFrame, count: int) -> DataFrame:
     """Add the common listeners that were set aside. Artist `a` stops keeping listeners first, so it has them all."""
-    pairs = lookup_join(pairs, artists.select(F.col("artist_id").alias("a"), "set_aside"), ["a"])
-    hears = audience.select(F.col("artist_id").alias("b"), "userid", F.lit(1).alias("hears"))
+    pairs = lookup_join(pairs, artists.selectExpr("number AS a", "set_aside"), ["a"])
+    hears = audience.selectExpr("number AS b", "userid", "1 AS hears")
     for index in range(count):
         looked_up = pairs.withColumn("userid", F.col("set_aside")[index]).join(hears, ["b", "userid"], "left")
         pairs = looked_up.withColumn("shared", F.col("shared") + F.coalesce("hears", F.lit(0))).drop("userid", "hears")
@@ -78,7 +88,7 @@ def similar_listeners(
     tracks = materialize(events.where(is_play() & present("userid", *TRACK)).select("userid", *TRACK).distinct())
     members = materialize(_identical_listeners(tracks, min_tracks))
     leaders = members.where(F.col("userid") == F.col("leader")).select("userid", "size")
-    led_tracks = tracks.join(leaders, "userid", "left_semi")
+    led_tracks = lookup_join(tracks, leaders.select("userid"), ["userid"], "left_semi")
     candidates = _with_sizes(_minhash_candidates(led_tracks, bands, band_size), leaders).where(
         F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b")
     )

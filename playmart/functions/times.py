@@ -4,6 +4,7 @@ Everything here is integer arithmetic or works on timestamps without a zone, so
 never affects a result.
 """
 
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import Column
@@ -61,6 +62,21 @@ def midnight_millis(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def on_days(column: str, days: Set[int]) -> Column:
+    """Whether a date column is one of the days counted from 1970.
+
+    Each run of days is a range of its own. Parquet would widen a long IN list to a single range, which one stray
+    date stretches over all of history.
+    """
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)
+    ranges = (
+        f"`{column}` >= date_from_unix_date({first}) AND `{column}` <= date_from_unix_date({last})"
+        for first, last in zip(firsts, lasts, strict=True)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

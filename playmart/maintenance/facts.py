@@ -1,22 +1,18 @@
 """Keep the fact table complete without loading any fact twice."""
 
-import operator
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK
-from playmart.functions.times import DAY_MS, exact_timestamp, second_timestamp
+from playmart.functions.times import on_days, second_timestamp
 from playmart.operators.joins import distinct_new_rows
 from playmart.operators.numbering import next_key
 from playmart.plans import star
-from playmart.schemas import FACT_COLUMNS, SONGPLAYS
+from playmart.schemas import FACT_COLUMNS, SONGPLAYS, STARTED_ON
 from playmart.sources.warehouse import Warehouse, day_numbers, new_load_id
 
-MAX_TIME_RANGES = 8
-
 
 def merge_new_facts(
     warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_id: str | None = None, first_id: int | None = None
@@ -29,22 +25,13 @@ def merge_new_facts(
     stored = star.other_loads(warehouse, SONGPLAYS, load_id)
     days = day_numbers(star.plays(events), F.to_date(second_timestamp("ts")))
     arriving = star.matched_plays(events, catalog).select(*star.fact_values())
-    missing = distinct_new_rows(arriving, stored.where(_could_fall_on(days)))
+    missing = distinct_new_rows(arriving, stored.where(could_fall_on(days)))
     warehouse.append(SONGPLAYS, star.with_songplay_ids(missing, first_id or next_key(stored, SONGPLAYS.key)), load_id)
 
 
-def _could_fall_on(days: Collection[int]) -> Column:
-    """A few ranges of `start_time` that cover the days, so that Parquet statistics rule out the rest of history."""
-    ordered = sorted(days)
-    widest_gaps = sorted(range(1, len(ordered)), key=lambda i: ordered[i - 1] - ordered[i])[: MAX_TIME_RANGES - 1]
-    starts = [0, *sorted(widest_gaps)] if ordered else []
-    ranges = (
-        F.col("start_time").between(
-            exact_timestamp(F.lit(ordered[start] * DAY_MS)), exact_timestamp(F.lit((ordered[end - 1] + 1) * DAY_MS - 1))
-        )
-        for start, end in zip(starts, [*starts[1:], len(ordered)], strict=False)
-    )
-    return reduce(operator.or_, ranges, F.col("start_time").isNull())
+def could_fall_on(days: Set[int]) -> Column:
+    """The stored facts of those days or without a time. Parquet's statistics rule out the files of other days."""
+    return on_days(STARTED_ON, days) | F.col(STARTED_ON).isNull()
 
 
 def remove_repeated_facts(warehouse: Warehouse) -> None:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.times import on_days
 from playmart.maintenance import cleanup, dimensions, export, facts, ledger
 from playmart.schemas import LOAD_ID, SONGPLAYS, STAGING_EVENTS, USERS, Table
 from playmart.sources.snapshot import Snapshot
@@ -99,7 +100,7 @@ def refresh_daily_plays(spark: SparkSession, data_dir: str, since: date = date(2
     is_recent = F.col("log_date") >= since
     ledger.refresh_daily_plays(warehouse, events.where(~is_recent))
     days = ledger.refresh_daily_plays(warehouse, events.where(is_recent))
-    return warehouse.read(ledger.DAILY_PLAYS).withColumn("refreshed", F.unix_date("play_date").isin(sorted(days)))
+    return warehouse.read(ledger.DAILY_PLAYS).withColumn("refreshed", on_days("play_date", days))
 
 
 def export_plays_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,8 @@ def with_songplay_ids(new_facts: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def other_loads(warehouse: Warehouse, table: Table, load_id: str) -> DataFrame:
-    """The stored rows, apart from any that an interrupted attempt at this load has left."""
-    return warehouse.read(table, bookkeeping=True).where(F.col(LOAD_ID) != load_id).select(*table.columns)
+    """The stored rows with their bookkeeping, apart from any that an interrupted attempt at this load has left."""
+    return warehouse.read(table, bookkeeping=True).where(F.col(LOAD_ID) != load_id)
 
 
 def last_request_times(events: DataFrame) -> DataFrame:

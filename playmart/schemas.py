@@ -9,7 +9,7 @@ DEFAULT_TEXT_BYTES = 256
 LOAD_ID = "load_id"
 SOURCE_FILE = "source_file"
 STAGED_ON = "staged_on"
-TRACE_COLUMNS = {SOURCE_FILE: "string", STAGED_ON: "date"}
+STARTED_ON = "started_on"
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class Table:
     day: the date column by which the stored files are split, if any.
     by_load: whether each load is stored as a partition of its own, which lets it be repeated safely.
     traced: whether each row remembers the file it came from and the day it was staged.
+    dated_by: a timestamp column whose date is stored too, since Spark can skip Parquet files only by the latter.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     day: str | None = None
     by_load: bool = True
     traced: bool = False
+    dated_by: str | None = None
 
     def width(self, column: str) -> int | None:
         """Return the column's limit in UTF-8 bytes, or None if it holds no text."""
@@ -42,7 +44,11 @@ class Table:
     @property
     def stored_columns(self) -> dict[str, str]:
         """Declared and bookkeeping columns with their types, partition columns last."""
-        types = {**self.columns, **(TRACE_COLUMNS if self.traced else {}), LOAD_ID: "string"}
+        types = {**self.columns, LOAD_ID: "string"}
+        if self.traced:
+            types |= {SOURCE_FILE: "string", STAGED_ON: "date"}
+        if self.dated_by:
+            types[STARTED_ON] = "date"
         data = [name for name in types if name not in (self.day, LOAD_ID)]
         return {name: types[name] for name in data + self.partition_columns}
 
@@ -112,6 +118,7 @@ SONGPLAYS = Table(
         "user_agent": "string",
     },
     key="songplay_id",
+    dated_by="start_time",
 )
 
 USERS = Table(

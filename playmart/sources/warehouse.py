@@ -13,7 +13,7 @@ import json
 import re
 import urllib.parse
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Set
 from datetime import UTC, datetime
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.sql import quoted
-from playmart.schemas import LOAD_ID, SOURCE_FILE, STAGED_ON, Table, ddl
+from playmart.functions.times import on_days
+from playmart.schemas import LOAD_ID, SOURCE_FILE, STAGED_ON, STARTED_ON, Table, ddl
 from playmart.session import cached, scratch_folder
 from playmart.sources.storage import StoragePath
 
@@ -100,7 +101,7 @@ class Warehouse:
         return dict(properties).get(KEY_PROPERTY)
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
-        """The table's current rows; with `bookkeeping` also the columns that say where each came from."""
+        """The table's current rows; with `bookkeeping` also the columns stored beside the declared ones."""
         self.spark.catalog.refreshTable(self.sql_name(table))
         rows = self.spark.table(self.sql_name(table))
         if table.by_load:
@@ -112,9 +113,9 @@ class Warehouse:
         """The rows of each load, past and future, with their bookkeeping columns. Rewritten rows arrive again."""
         return self.spark.readStream.table(self.sql_name(table))
 
-    def read_days(self, table: Table, days: Collection[int]) -> DataFrame:
+    def read_days(self, table: Table, days: Set[int]) -> DataFrame:
         """The rows of some days of a table that is split by day. No other day's files are opened."""
-        return self.read(table).where(F.unix_date(table.day).isin(sorted(days)))
+        return self.read(table).where(on_days(table.day, days))
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows as one load. They stay invisible until all are written.
@@ -211,6 +212,8 @@ class Warehouse:
         if table.traced:
             defaults = {SOURCE_FILE: F.lit(None), STAGED_ON: F.lit(datetime.now(UTC).date())}
             rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+        if table.dated_by:
+            rows = rows.withColumn(STARTED_ON, F.to_date(table.dated_by))
         rows = rows.select(*table.stored_columns)
         if table.day:
             # Few files per day, while a day too large for one task is still split.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import ADVERT, UPGRADE_DONE, on_page, present
-from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, utc_date
+from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, on_days, utc_date
 from playmart.maintenance.ledger import record
 from playmart.operators.sequences import Running, merge_spans, scan
 from playmart.plans import star
@@ -131,7 +131,7 @@ def match_advert_upgrades(warehouse: Warehouse, events: DataFrame, load_id: str)
         "last_advert": Running(F.max, F.when(F.col("change") == 1, F.col("ts"))),
     }
     upgrades = scan(requests.select("userid", "event_date", F.inline(marks)), ["userid"], running).where(
-        (F.col("change") == 0) & F.unix_date("event_date").isin(sorted(upgrade_days))
+        (F.col("change") == 0) & on_days("event_date", upgrade_days)
     )
     matched = upgrades.select(
         F.col("userid").alias("user_id"),

@@ -78,7 +78,7 @@ def day(number: int) -> date:
     return FIRST_DAY + timedelta(days=number)
 
 
-ARTISTS = ["Ava", "ava", " Ava", "Bo  Jo", "Bo Jo", "Zoé", "Zoé", "Ünal", "Ａ wide", "🎸 band", "", " ", "Cy", "Di"]
+ARTISTS = ["Ava", "ava", " Ava", "Bo  Jo", "Bo Jo", "Zoé", "Zoe\u0301", "Ünal", "Ａ wide", "🎸 band", "", " ", "Cy", "Di"]
 TITLES = [
     "One", "ONE", "one\t", "Morning", "Mornign", "Morning!", "orning", "Mörning🎵", "Evening sun", "Evenin sunn", ""
 ]

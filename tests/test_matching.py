@@ -56,9 +56,9 @@ def test_fuzzy_titles_agree_with_comparing_every_pair(spark, request, source):
 
 def test_normalizing_composes_accents_and_folds_case_by_context(spark, tmp_path):
     catalog = [song("S1", "Zoé", "ΟΔΟΣ"), song("S2", "Zoe", "οδος"), song("S3", " ", "x"), song("S4", "a b", "x")]
-    events = [play(1, 0, "\tZOÉ ", "οδος"), play(1, 0, "", "x"), play(1, 0, "a b", "x")]
+    events = [play(1, 0, "\tZOE\u0301 ", "οδος"), play(1, 0, "", "x"), play(1, 0, "a\u00a0b", "x")]
     folder = write_snapshot(tmp_path, app_log=events, song_catalog=catalog)
-    assert_rows(queries.match_names_normalized(spark, folder), [("\tZOÉ ", "οδος", "S1", 1, 1)])
+    assert_rows(queries.match_names_normalized(spark, folder), [("\tZOE\u0301 ", "οδος", "S1", 1, 1)])
 
 
 def test_one_title_with_many_recordings_and_lengths(spark, tmp_path):

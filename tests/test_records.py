@@ -57,8 +57,8 @@ MALFORMED = [
     '{"x": "\\q"}',
     '{"x": [1,,2], "t": "a"}',
     '{"t": "a"} // note',
-    " ",
-    '﻿{"t": "a"}',
+    "\u00a0",
+    '\ufeff{"t": "a"}',
 ]
 
 UNFIT = {

@@ -34,7 +34,8 @@ def listener_segments(events: DataFrame, segments: int = 5, min_plays: int = 10,
     profiles = materialize(day_profiles(events, min_plays)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.select("user_id", "plays", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-4, seed=seed).fit(profiles)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=100, seed=seed).fit(profiles)
     members = model.transform(profiles).drop("features")
     means = members.groupBy("segment").agg(F.array(*(F.avg(F.col("profile")[i]) for i in range(BLOCKS))).alias("mean"))
     squares = sum((F.col("profile")[i] - F.col("mean")[i]) ** 2 for i in range(BLOCKS))

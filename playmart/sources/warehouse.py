@@ -13,10 +13,9 @@ import json
 import re
 import urllib.parse
 import uuid
-from collections.abc import Collection, Set
+from collections.abc import Set
 from datetime import UTC, datetime
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,7 +142,7 @@ class Warehouse:
         self._rename(table.name, table.name + OLD_SUFFIX)
         self._finish_swap(table.name)
 
-    def replace_days(self, table: Table, rows: DataFrame, clearing: Collection[int] = ()) -> None:
+    def replace_days(self, table: Table, rows: DataFrame, clearing: Set[int] = frozenset()) -> None:
         """Exchange the days that occur in `rows`, and empty those in `clearing` that do not occur.
 
         The files of all other days are left untouched.
@@ -156,9 +155,9 @@ class Warehouse:
         with cached(rows):
             filled = day_numbers(rows, table.day)
             self._insert(table, rows)
-        emptied = [f"PARTITION (`{table.day}` = '{np.datetime64(day, 'D')}')" for day in set(clearing) - filled]
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {', '.join(emptied)}")
+        stale = self.read_days(table, clearing - filled).select(F.col(table.day).cast("string")).distinct().collect()
+        if partitions := ", ".join(f"PARTITION (`{table.day}` = {quoted(row[0])})" for row in stale):
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {partitions}")
 
     def mark_finished(self, table: Table, load_id: str) -> None:
         """Record that a load has completed this table. The record lasts until the table is dropped."""

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from playmart import Warehouse, build_session
 from tests.support.snapshots import awkward_tables, write_snapshot
 
+# Each plan runs once and on few rows, so the JVM's optimizing compiler and a large young heap would only cost time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn384m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.times import midnight_millis
-from playmart.learning import embeddings, forecast, propensity, queries, recommendations
+from playmart.learning import embeddings, forecast, propensity, queries, recommendations, segments
 from playmart.sources.snapshot import Snapshot
 from tests.support.compare import assert_rows, rows_of, select
 from tests.support.snapshots import day, frame, play, song
@@ -55,6 +55,13 @@ def test_segments_are_tight_and_each_listener_is_in_the_nearest(spark, snapshot,
         assert (distances**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("habits", [1, 2])
+def test_fewer_habits_than_segments_give_fewer_segments(spark, habits):
+    events = [play(user, user % habits * 43_200_000 + second * 1000) for user in range(6) for second in range(10)]
+    result = rows_of(segments.listener_segments(frame(spark, "app_log", events)))
+    assert len(result) == 6 and len({row[2] for row in result}) == habits and {row[3] for row in result} == {0.0}
+
+
 def test_recommendations_are_new_complete_and_beat_popularity(spark, snapshot, sample):
     known = "SELECT DISTINCT userid, artist FROM plays WHERE userid IS NOT NULL AND artist IS NOT NULL AND ts"
     played, lists = defaultdict(set), defaultdict(list)

@@ -163,6 +163,16 @@ def test_replacing_days_touches_no_other_day(spark, warehouse):
     assert [row.n for row in warehouse.read_days(DAILY, {3, 4}).collect()] == [40]
 
 
+def test_days_far_outside_the_usual_calendar_can_be_stored_and_cleared(spark, warehouse):
+    days = {-810_000, -1, 20_000_000}
+    rows = spark.createDataFrame([(day,) for day in days], "n bigint").withColumn("day", F.date_from_unix_date("n"))
+    warehouse.create(DAILY)
+    warehouse.replace_days(DAILY, rows)
+    assert {row.n for row in warehouse.read_days(DAILY, days).select("n").collect()} == days
+    warehouse.replace_days(DAILY, rows.where("n = -1"), clearing=days)
+    assert stored(warehouse, DAILY) == [-1]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = materialize(numbers(spark, 3)).inputFiles()

@@ -33,8 +33,9 @@ def _rhythm() -> Column:
 def forecast_week(events: DataFrame, start: date, history_weeks: int = 8) -> DataFrame:
     """For each of the 168 hours from `start`: the `forecast`, the `actual` plays and those of the `week_before`.
 
-    The forecast is a Poisson regression on the rhythm of the weeks before `start`, in which a week weighs less the
-    older it is. Hours before the first play of that history are left out, as the log may not reach back so far.
+    The forecast is a ridge regression on the rhythm of the weeks before `start`, in which a week weighs less the older
+    it is. Unlike a Poisson fit it is solved in one step, so a burst in one hour cannot make it diverge. Hours before
+    the first play of that history are left out, as the log may not reach back so far.
     """
     origin = midnight_millis(start) // HOUR_MS
     first, end = origin - history_weeks * WEEK_HOURS, origin + WEEK_HOURS
@@ -51,14 +52,16 @@ def forecast_week(events: DataFrame, start: date, history_weeks: int = 8) -> Dat
     earlier = past.select((F.col("hour") + WEEK_HOURS).alias("hour"), F.col("actual").alias("week_before"))
     coming = hours.where(F.col("hour") >= origin).join(earlier, "hour")
 
-    began = past.where(F.col("actual") > 0).agg(F.min("hour")).first()[0]
+    began, played = past.where(F.col("actual") > 0).agg(F.min("hour"), F.sum("actual")).first()
     if began is None:
         predicted = coming.withColumn("forecast", F.lit(0.0))
     else:
         weight = F.pow(0.5, (origin - F.col("hour")) / (HALF_LIFE_WEEKS * WEEK_HOURS))
-        training = past.where(F.col("hour") >= began).select(
-            array_to_vector("rhythm").alias("features"), F.col("actual").alias("label"), weight.alias("weight")
+        # Measured against an average hour, the same regularization suits any amount of traffic.
+        average = played / (origin - began)
+        training = past.where(F.col("hour") >= began).withColumns(
+            {"features": array_to_vector("rhythm"), "label": F.col("actual") / average, "weight": weight}
         )
-        model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=REGULARIZATION).fit(training)
-        predicted = coming.withColumn("forecast", F.exp(linear_score(model, "rhythm")))
+        model = GeneralizedLinearRegression(weightCol="weight", regParam=REGULARIZATION).fit(training)
+        predicted = coming.withColumn("forecast", F.greatest(linear_score(model, "rhythm") * average, F.lit(0.0)))
     return predicted.select(hour_timestamp("hour").alias("hour_start"), "actual", "week_before", "forecast")

@@ -156,6 +156,15 @@ def test_a_forecast_from_a_single_play_is_modest(spark):
     assert len(predicted) == 168 and all(0 <= value <= 2 for value in predicted)
 
 
+def test_a_burst_in_one_hour_does_not_derail_the_forecast(spark):
+    hours_before = "if(id < 3000, 1 + id % 1300, 30)"
+    events = spark.range(500_000).selectExpr(
+        "'NextSong' AS page", "id AS userid", "1 AS sessionid", f"{NEW_YEAR} - {hours_before} * 3600000L AS ts"
+    )
+    predicted = [row.forecast for row in forecast.forecast_week(events, date(2025, 1, 1)).collect()]
+    assert min(predicted) >= 0 and sum(predicted) < 500_000
+
+
 def test_songs_played_in_a_row_later_have_close_vectors(spark, sample):
     data = Snapshot(spark, sample)
     learned = embeddings.song_embeddings(data.app_log.where(F.col("ts") < NEW_YEAR), data.song_catalog)

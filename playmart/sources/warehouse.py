@@ -11,7 +11,6 @@ import dataclasses
 import hashlib
 import json
 import re
-import urllib.parse
 import uuid
 from collections.abc import Set
 from datetime import UTC, datetime
@@ -174,13 +173,13 @@ class Warehouse:
         for vanished in known.difference(folders):
             self._drop(vanished)
         for name in folders:
-            definition = self._root / name / DEFINITION_FILE
-            if definition.exists():
-                table = Table(**{**json.loads(definition.read_text()), "name": name})
+            if (self._root / name / DEFINITION_FILE).exists():
                 if name not in known:
-                    self._adopt(table)
-                if table.partition_columns:
-                    self._sync_partitions(name)
+                    self._adopt(self._stored_definition(name))
+                self._sync_partitions(name)
+
+    def _stored_definition(self, name: str) -> Table:
+        return Table(**{**json.loads((self._root / name / DEFINITION_FILE).read_text()), "name": name})
 
     def _adopt(self, table: Table) -> None:
         """Spark creates a managed table only over an empty folder, so declare it elsewhere and then point it home."""
@@ -193,7 +192,8 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} SET LOCATION {quoted(self._root / table.name)}")
 
     def _sync_partitions(self, name: str) -> None:
-        self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
+        if self._stored_definition(name).partition_columns:
+            self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
 
     def _declare(self, table: Table) -> None:
         clauses = [
@@ -220,9 +220,16 @@ class Warehouse:
         rows.write.insertInto(self.sql_name(table), overwrite=bool(table.partition_columns))
 
     def _finish_swap(self, name: str) -> None:
+        """Put the successor in place and drop the old table.
+
+        A rename in Spark's default catalog can leave partitions pointing at the former folder. Unless they are
+        synced first, dropping the old table would remove the new one's partitions of the same name.
+        """
         if self._exists(name + OLD_SUFFIX):
             if not self._exists(name):
+                self._sync_partitions(name + OLD_SUFFIX)
                 self._rename(name + NEXT_SUFFIX, name)
+            self._sync_partitions(name)
             self._drop(name + OLD_SUFFIX)
         self._mid_swap.discard(name)
 
@@ -233,12 +240,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._qualified(name))
 
     def _rename(self, name: str, new_name: str) -> None:
-        renamed = self._qualified(new_name)
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {renamed}")
-        # Spark's default catalog leaves partitions pointing at the old folder if its path needs escaping in a URI.
-        needs_escaping = urllib.parse.quote(self.location, safe=":/") != self.location
-        if needs_escaping and any(column.isPartition for column in self.spark.catalog.listColumns(renamed)):
-            self._sync_partitions(new_name)
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {self._qualified(new_name)}")
 
     def _drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")

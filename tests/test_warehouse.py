@@ -104,6 +104,17 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path, lo
     assert [path.name for path in folder(warehouse).iterdir()] == ["numbers"]
 
 
+@pytest.mark.parametrize("table", [NUMBERS, DAILY], ids=["by load", "by day"])
+@pytest.mark.parametrize("new_catalog", [False, True])
+def test_a_reopened_table_keeps_the_partitions_that_its_replacement_shares(spark, warehouse, table, new_catalog):
+    warehouse.replace(table, numbers(spark, 4).withColumn("day", F.lit(date(2025, 1, 1))))
+    home = folder(warehouse)
+    reopened = Warehouse(spark, str(home.rename(home.with_name("moved")) if new_catalog else home))
+    for least in (1, 2):
+        reopened.replace(table, reopened.read(table, bookkeeping=True).where(F.col("n") >= least))
+        assert stored(reopened, table) == list(range(least, 4))
+
+
 def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     warehouse.replace(NUMBERS, numbers(spark, 2))
     with pytest.raises(PySparkException):

@@ -9,6 +9,7 @@ from playmart.session import shuffle_tasks
 
 SALTS = 4
 BLOCK_MEMBERS = 256
+ROWS_PER_SALT = 128
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -31,8 +32,7 @@ def lookup_join(
     The salt is a hash of the `spread_by` columns and of the partition, which parts even identical rows. It does not
     depend on their order, so a task that is run again after a lost executor sends every row where it went before.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the lookup's rows once per salt")
+    _require_one_sided(how)
     if _estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALTS)))
@@ -40,6 +40,33 @@ def lookup_join(
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", heat_from: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a `lookup` that is too large to copy, salting only the keys that are measured to be hot.
+
+    Only as many keys as there are tasks can hold more than one task's share of the rows. That many are broadcast, each
+    with the number of salts that it needs. Counting reads `rows` once more, or `heat_from` if that has the same keys
+    and is cheaper.
+    """
+    _require_one_sided(how)
+    keys, tasks = list(on), shuffle_tasks(rows.sparkSession)
+    measured = rows if heat_from is None else heat_from
+    counts = measured.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(SALTS * tasks)).cast("int").alias("_salts")
+    hot = F.broadcast(counts.orderBy(F.desc("_rows"), *keys).limit(tasks).select(*keys, salts))
+    width = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), width)
+    spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+    return spread.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _require_one_sided(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would repeat the lookup's rows once per salt")
+
+
 def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join that is never broadcast, for exploded sides: Spark judges those by their size before exploding."""
     return left.join(right.hint("merge"), list(on))

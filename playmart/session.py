@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Tuning only: no result depends on these settings, nor on the session's time zone.
 SETTINGS = {
@@ -54,11 +55,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint it also gives the optimizer
-    the true size of the result, on which it bases the choice between broadcasting and shuffling.
+    the true size of the result, on which it bases the choice between broadcasting and shuffling. Once the result is
+    written, Spark may release the shuffle files behind it.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 @contextmanager

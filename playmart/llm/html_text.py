@@ -49,6 +49,7 @@ MAIN_HINTS = frozenset("content main".split())
 DESCRIBING_PREFIXES = frozenset("category has no tag with without".split())
 
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -231,8 +232,8 @@ def _articles(blocks: list[Block]) -> list[list[Block]]:
 def main_text(html: str) -> str:
     """The kept blocks of a page, one per line."""
     reader = BlockReader()
-    # Browsers read an unknown marked section as a comment, where the parser of some Python versions gives up.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    # The parser gives up on unknown marked sections and endless numbers, which browsers read as comments and as U+FFFD.
+    reader.feed(ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")))
     reader.close()
     articles = _articles(reader.blocks)
     parts = [kept_blocks(article, True) for article in articles] or [kept_blocks(reader.blocks, False)]

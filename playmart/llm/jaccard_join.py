@@ -30,7 +30,7 @@ from playmart.session import materialize
 
 CELLS_PER_DIFFERENCE = 1.6
 BITS_PER_SHINGLE = 4
-TILE_MEMBERS = 4096
+TILE_MEMBERS = 2048
 
 
 @dataclass(frozen=True)
@@ -215,16 +215,19 @@ def _typical_partners(keys: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The holders of keys that span several components, with the key's numbers of `holders` and of `outsiders`.
 
-    An outsider is not in the key's largest component. Every pair that remains to be compared has one.
+    An outsider is not in the key's largest component. Every pair that remains to be compared has one. Near copies
+    share many keys, so of the keys that have the same holders only one is kept.
     """
     labelled = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = labelled.groupBy("key", "component").count()
+    sizes = labelled.groupBy("key", "component").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     spans = sizes.groupBy("key").agg(
         F.sum("count").alias("holders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.bit_xor("ids").alias("ids"),
     )
-    return materialize(skew_join(labelled, spans.where("outsiders > 0"), ["key"]))
+    unlike = spans.where("outsiders > 0").groupBy("ids", "holders", "outsiders", "largest").agg(F.min("key").alias("key"))
+    return materialize(skew_join(labelled, unlike.drop("ids"), ["key"], heat_from=members))
 
 
 def _close_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, nearest_only: bool) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding the hashes that occur more than once in a corpus.
 
 There is a hash for every few words and most occur once, so a Spark row for each would cost several times the text.
-They are shuffled as one array per bucket instead, and only those that recur become rows.
+They are shuffled as one array per bucket instead: first by hash to find those that recur, then back by owner.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -9,13 +9,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.llm.words import list_array, run_starts, scrambled
 
 ENTRIES_PER_CHUNK = 500_000
 ENTRIES_PER_BUCKET = 500_000
 MIN_BUCKETS = 32
+PACKED = "bucket long, width int, entries binary"
 
 Emitter = Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
 
@@ -42,19 +42,22 @@ def recurring(rows: DataFrame, emit: Emitter, expected: int, key_from: int, spar
             yield _packed(settled[:, :2], -1 - spread % buckets)
 
     def settle(bucket: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), np.int64)
-        entries = entries.reshape(-1, bucket["width"][0].as_py())
-        if bucket["bucket"][0].as_py() >= 0:
+        entries = _unpacked(bucket)
+        if bucket["bucket"][0].as_py() < 0:
+            found = _sorted_distinct(entries, [0, 1])
+        else:
             _, shared, rank = _ranked(entries, key_from)
-            entries = shared[rank > 0] if spare_first else shared
-        found = _sorted_distinct(entries[:, :2], [0, 1])
+            found = (shared[rank > 0] if spare_first else shared)[:, :2]
+        return pa.Table.from_batches([_packed(found, scrambled(found[:, 0]).view(np.int64) % buckets)])
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        found = _sorted_distinct(_unpacked(bucket), [0, 1])
         starts = run_starts(found[:, 0])
         values = list_array(found[:, 1].copy(), np.diff(starts, append=len(found)))
         return pa.table({"owner": found[starts, 0], "values": values})
 
-    dealt = rows.mapInArrow(deal, "bucket long, width int, entries binary")
-    parts = dealt.groupBy("bucket").applyInArrow(settle, "owner long, values array<long>")
-    return parts.groupBy("owner").agg(F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"))
+    by_owner = rows.mapInArrow(deal, PACKED).groupBy("bucket").applyInArrow(settle, PACKED)
+    return by_owner.groupBy("bucket").applyInArrow(gather, "owner long, values array<long>")
 
 
 def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -104,3 +107,7 @@ def _packed(entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
             "entries": pa.array([piece.tobytes() for piece in pieces], pa.binary()),
         }
     )
+
+
+def _unpacked(bucket: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket["entries"].to_pylist()), np.int64).reshape(-1, bucket["width"][0].as_py())

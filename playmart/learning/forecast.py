@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
-from playmart.functions.times import HOUR_MS, hour_number, hour_timestamp, midnight_millis, weekday
+from playmart.functions.times import HOUR_MS, has_time, hour_number, hour_timestamp, midnight_millis, weekday
 from playmart.learning.scoring import linear_score
 from playmart.session import materialize
 
@@ -17,7 +17,7 @@ WEEK_HOURS = 168
 DAILY_HARMONICS = 4
 WEEKEND_HARMONICS = 2
 REGULARIZATION = 0.01
-HALF_LIFE_WEEKS = 3
+HALF_LIFE_HOURS = 3 * WEEK_HOURS
 
 
 def _rhythm() -> Column:
@@ -30,38 +30,37 @@ def _rhythm() -> Column:
     return F.array(*waves, *weekend_waves, *weekdays)
 
 
-def forecast_week(events: DataFrame, start: date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(events: DataFrame, start: date) -> DataFrame:
     """For each of the 168 hours from `start`: the `forecast`, the `actual` plays and those of the `week_before`.
 
-    The forecast is a ridge regression on the rhythm of the weeks before `start`, in which a week weighs less the older
-    it is. Unlike a Poisson fit it is solved in one step, so a burst in one hour cannot make it diverge. Hours before
-    the first play of that history are left out, as the log may not reach back so far.
+    The forecast is a ridge regression on the rhythm of all hours before `start`, in which a week weighs less the older
+    it is. Unlike a Poisson fit it is solved in one step, so a burst in one hour cannot make it diverge. An hour without
+    plays counts as zero if one was logged in the week before it. A longer silence is a gap in the log, so a stray
+    timestamp in 1970 does not add decades of empty hours.
     """
     origin = midnight_millis(start) // HOUR_MS
-    first, end = origin - history_weeks * WEEK_HOURS, origin + WEEK_HOURS
-    counts = (
-        events.where(is_play() & (F.col("ts") >= first * HOUR_MS) & (F.col("ts") < end * HOUR_MS))
+    counts = materialize(
+        events.where(is_play() & has_time() & (F.col("ts") < (origin + WEEK_HOURS) * HOUR_MS))
         .select("userid", "sessionid", "ts")
         .distinct()
         .groupBy(hour_number("ts").alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
-    calendar = events.sparkSession.range(first, end, numPartitions=1).toDF("hour")
-    hours = materialize(calendar.join(counts, "hour", "left").fillna(0).withColumn("rhythm", _rhythm()))
-    past = hours.where(F.col("hour") < origin)
-    earlier = past.select((F.col("hour") + WEEK_HOURS).alias("hour"), F.col("actual").alias("week_before"))
-    coming = hours.where(F.col("hour") >= origin).join(earlier, "hour")
+    earlier = counts.select((F.col("hour") + WEEK_HOURS).alias("hour"), F.col("actual").alias("week_before"))
+    week = events.sparkSession.range(origin, origin + WEEK_HOURS, numPartitions=1).toDF("hour")
+    coming = week.join(counts, "hour", "left").join(earlier, "hour", "left").fillna(0).withColumn("rhythm", _rhythm())
 
-    began, played = past.where(F.col("actual") > 0).agg(F.min("hour"), F.sum("actual")).first()
-    if began is None:
+    played = counts.where(F.col("hour") < origin)
+    latest = played.agg(F.max("hour")).first()[0]
+    if latest is None:
         predicted = coming.withColumn("forecast", F.lit(0.0))
     else:
-        weight = F.pow(0.5, (origin - F.col("hour")) / (HALF_LIFE_WEEKS * WEEK_HOURS))
+        following = F.sequence("hour", F.least(F.col("hour") + WEEK_HOURS, F.lit(origin - 1)))
+        logged = played.select(F.explode(following).alias("hour")).distinct().join(played, "hour", "left").fillna(0)
+        past = materialize(logged.withColumn("weight", F.pow(0.5, (latest - F.col("hour")) / HALF_LIFE_HOURS)))
         # Measured against an average hour, the same regularization suits any amount of traffic.
-        average = played / (origin - began)
-        training = past.where(F.col("hour") >= began).withColumns(
-            {"features": array_to_vector("rhythm"), "label": F.col("actual") / average, "weight": weight}
-        )
+        average = past.agg(F.sum(F.col("weight") * F.col("actual")) / F.sum("weight")).first()[0]
+        training = past.withColumns({"features": array_to_vector(_rhythm()), "label": F.col("actual") / average})
         model = GeneralizedLinearRegression(weightCol="weight", regParam=REGULARIZATION).fit(training)
         predicted = coming.withColumn("forecast", F.greatest(linear_score(model, "rhythm") * average, F.lit(0.0)))
     return predicted.select(hour_timestamp("hour").alias("hour_start"), "actual", "week_before", "forecast")

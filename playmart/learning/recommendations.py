@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.flows import artist_flows
 from playmart.functions.events import is_play, present
 from playmart.functions.times import midnight_millis
+from playmart.operators.frames import union_all
 from playmart.operators.graphs import renamed_nodes, undirected
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, skew_join
 from playmart.operators.numbering import with_rank
 from playmart.operators.ranking import top_per_group
 from playmart.session import materialize, shuffle_tasks
@@ -18,17 +19,18 @@ from playmart.session import materialize, shuffle_tasks
 SHRINKAGE = 5
 FIXED_POINT = 1e9
 RANKS_PER_PAGE = 1_000
+FIRST_DEPTH = 64
+DEEPENING = 8
 
 
-def train_neighbors(flows: DataFrame, neighbors: int) -> DataFrame:
-    """The model: for each artist (`src`), the likeliest artists to be played next to it (`dst`), by `affinity`."""
-    mutual = undirected(flows)
-    traffic = mutual.groupBy("src").agg(F.sum("weight").alias("traffic"))
-    likeliest = top_per_group(mutual, ["src"], [F.desc("weight"), "dst"], neighbors).join(traffic, "src")
-    return likeliest.select("src", "dst", (F.col("weight") / (F.col("traffic") + SHRINKAGE)).alias("affinity"))
+def train_neighbors(flows: DataFrame) -> DataFrame:
+    """The model: for each artist (`src`), every artist that is played next to it (`dst`), with its `affinity`."""
+    mutual = materialize(undirected(flows))
+    weighed = skew_join(mutual, mutual.groupBy("src").agg(F.sum("weight").alias("traffic")), ["src"])
+    return weighed.select("src", "dst", (F.col("weight") / (F.col("traffic") + SHRINKAGE)).alias("affinity"))
 
 
-def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors: int = 30) -> DataFrame:
+def recommend_artists(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """For each listener, the `size` best artists that they had not played before the cutoff.
 
     An artist scores by its affinity to those the listener plays. Popular artists fill a list that would be short;
@@ -38,18 +40,11 @@ def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors
     history = materialize(training.groupBy("userid", "artist").agg(F.count_distinct("ts").alias("plays")))
     # From here on an artist is known by their rank in popularity.
     chart = with_rank(history.groupBy("artist").count(), "rank", [F.desc("count"), "artist"]).select("artist", "rank")
-    played = lookup_join(history, chart, ["artist"]).drop("artist")
-    model = materialize(train_neighbors(renamed_nodes(artist_flows(training), chart), neighbors))
-
-    # Ranges keep a listener's rows together for the partial aggregate, yet split those of a huge account.
-    seeds = played.repartitionByRange(shuffle_tasks(events.sparkSession), "userid", "rank")
-    # Fixed-point terms add up to the same score in any order, so equal scores always tie.
-    term = F.floor(F.sqrt("plays") * F.col("affinity") * FIXED_POINT)
-    learned = lookup_join(seeds.withColumnRenamed("rank", "src"), model, ["src"]).select(
-        "userid", F.col("dst").alias("rank"), term.alias("term")
-    )
+    played = materialize(lookup_join(history, chart, ["artist"]).drop("artist"))
+    model = materialize(train_neighbors(renamed_nodes(artist_flows(training), chart)))
     options = (
-        learned.unionByName(_popular_enough(played, size, chart.count()), allowMissingColumns=True)
+        best_learned(played, model, size)
+        .unionByName(_popular_enough(played, size, chart.count()), allowMissingColumns=True)
         .unionByName(played, allowMissingColumns=True)
         .groupBy(F.col("userid").alias("user_id"), "rank")
         .agg((F.sum("term") / FIXED_POINT).alias("learned"), F.max("plays").alias("plays"))
@@ -60,6 +55,49 @@ def recommend_artists(events: DataFrame, cutoff: date, size: int = 10, neighbors
     return lookup_join(best, chart, ["rank"]).select("user_id", "position", "artist", "score")
 
 
+def _term(affinity: str) -> Column:
+    """Fixed-point terms add up to the same score in any order, so equal scores always tie."""
+    return F.floor(F.sqrt("plays") * F.col(affinity) * FIXED_POINT)
+
+
+def best_learned(played: DataFrame, model: DataFrame, size: int, depth: int = FIRST_DEPTH) -> DataFrame:
+    """Terms that add up to the score over all edges, for every unplayed `rank` that can be in a listener's top `size`.
+
+    A hit is a neighbor of nearly every artist, so lists are first read only to `depth`. The next entry of each list
+    bounds what the rest can add. Where that slack is small against the listener's last place, the artists within its
+    reach are completed by lookups and no other can enter. The remaining listeners go deeper.
+    """
+    found = []
+    while True:
+        lists = materialize(top_per_group(model, ["src"], [F.desc("affinity"), "dst"], depth + 1))
+        # Ranges keep a listener's rows together for the partial aggregate, yet split those of a huge account.
+        spread = played.repartitionByRange(shuffle_tasks(played.sparkSession), "userid", "rank")
+        heads = lookup_join(spread.withColumnRenamed("rank", "src"), lists.where(F.col("position") <= depth), ["src"])
+        terms = heads.select("userid", F.col("dst").alias("rank"), _term("affinity").alias("term"))
+        summed = terms.unionByName(played, allowMissingColumns=True).groupBy("userid", "rank")
+        partial = summed.agg(F.sum("term").alias("term"), F.max("plays").alias("plays")).where(~present("plays"))
+        partial = materialize(partial.drop("plays"))
+
+        cuts = lists.where(F.col("position") > depth).selectExpr("src", "affinity AS ceiling", "dst AS first_unread")
+        unread = materialize(lookup_join(played.withColumnRenamed("rank", "src"), cuts, ["src"]))
+        slack = unread.groupBy("userid").agg(F.sum(_term("ceiling")).alias("slack"))
+        last = top_per_group(partial, ["userid"], [F.desc("term")], size).where(F.col("position") == size)
+        bounds = slack.join(last.selectExpr("userid", "term AS bar"), "userid", "full").selectExpr(
+            "userid", "coalesce(bar, 0) - coalesce(slack, 0) AS floor", "coalesce(2 * slack >= coalesce(bar, 0), false) AS open"
+        )
+        bounds = materialize(bounds)
+        bounded = lookup_join(partial, bounds, ["userid"], "left")
+        contenders = materialize(bounded.where("open IS NULL OR NOT open AND term >= floor").drop("floor", "open"))
+        asked = skew_join(unread, contenders.selectExpr("userid", "rank AS dst"), ["userid"])
+        rest = lookup_join(asked, model, ["src", "dst"]).where("affinity < ceiling OR affinity = ceiling AND dst >= first_unread")
+        found += [contenders, rest.select("userid", F.col("dst").alias("rank"), _term("affinity").alias("term"))]
+
+        deeper = bounds.where("open").select("userid")
+        if deeper.isEmpty():
+            return union_all(found)
+        played, depth = materialize(lookup_join(played, deeper, ["userid"], "left_semi")), depth * DEEPENING
+
+
 def _popular_enough(played: DataFrame, size: int, artists: int) -> DataFrame:
     """For each listener the first ranks: as many as they have played plus `size`, so that `size` of them are new."""
     depths = played.groupBy("userid").agg(F.least(F.count("*") + size, F.lit(artists)).alias("depth"))

@@ -1,16 +1,19 @@
 """Artists with a common audience, and listeners with a common repertoire."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, is_play, present
-from playmart.operators.graphs import renamed_nodes
-from playmart.operators.joins import lookup_join, posting_pairs
+from playmart.operators.joins import lookup_join, posting_pairs, skew_join
 from playmart.operators.numbering import with_rank
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
 from playmart.session import materialize, shuffle_tasks
 
+MIN_BROAD_ARTISTS = 256
+
 
 def _jaccard() -> Column:
     return (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard")
@@ -24,56 +27,73 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def similar_artists(events: DataFrame, catalog: DataFrame, size: int = 10, min_shared: int = 3) -> DataFrame:
-    """Each artist's most similar artists by the Jaccard overlap of their audiences, exactly.
-
-    Every listener counts, but an account that plays everything does not pair everything. Artists who share
-    `min_shared` listeners still share one after each sets aside its `min_shared` - 1 broadest. So pairs come only from
-    the remaining listeners, and those set aside are looked up for the pairs found (prefix filtering).
-    """
+    """Each artist's most similar artists by the Jaccard overlap of their audiences, exactly."""
     heard = star.plays_of(events, star.catalog_tracks(catalog, "artist_id").distinct())
     heard = materialize(heard.where(present("userid", "artist_id")).select("artist_id", "userid").distinct())
-    breadths = heard.groupBy("userid").agg(F.count("*").alias("breadth"))
-    ranked = lookup_join(heard, breadths, ["userid"]).withColumn("rank", F.struct("breadth", "userid"))
-    artists = _set_aside_broadest(ranked, min_shared - 1)
-    audience = materialize(
-        lookup_join(ranked, artists.select("artist_id", "number", "last_kept"), ["artist_id"]).select(
-            "number", "userid", "breadth", (F.col("rank") <= F.col("last_kept")).alias("is_kept")
-        )
-    )
-    found = posting_pairs(audience.where("is_kept"), "userid", "number", "breadth")
-    pairs = found.groupBy("a", "b").agg(F.count("*").alias("shared"))
-    pairs = _with_set_aside(pairs, artists, audience, min_shared - 1).where(F.col("shared") >= min_shared)
-    scored = _with_sizes(pairs, artists.select("number", "size")).select(
-        F.expr("stack(2, a, b, b, a) AS (src, dst)"), "shared", _jaccard()
-    )
-    named = renamed_nodes(scored, artists.select("number", "artist_id"))
-    best = top_per_group(named, ["src"], [F.desc("jaccard"), "dst"], size)
+    pairs = scored_pairs(heard, size, min_shared).where(F.col("shared") >= min_shared)
+    best = top_per_group(pairs, ["src"], [F.desc("jaccard"), "dst"], size)
     return best.selectExpr("src AS artist_id", "position", "dst AS similar_id", "shared", "jaccard")
 
 
-def _set_aside_broadest(ranked: DataFrame, count: int) -> DataFrame:
-    """Each artist with more than `count` listeners: its `size`, the listeners `set_aside`, and the `last_kept` rank.
+def scored_pairs(heard: DataFrame, size: int, min_shared: int) -> DataFrame:
+    """Ordered pairs of artists with their `shared` listeners and `jaccard`, among which is each artist's top `size`.
 
-    The artists get a `number` in order of that rank.
+    Every listener counts, but an account that plays everything does not pair everything. Ordinary listeners pair
+    their artists in full. A broad one, of more artists than the square root of all rows, has a list sorted by audience
+    size. Artists first try the head of each such list, and then only the part that could still beat their last place.
+    There are fewer broad listeners than that square root, so each artist can carry its own as an array.
     """
-    sizes = ranked.groupBy("artist_id").agg(F.count("*").alias("size")).where(F.col("size") > count)
-    aside = F.collect_list(F.when(F.col("position") <= count, F.col("userid")))
-    cuts = (
-        top_per_group(ranked, ["artist_id"], [F.desc("rank")], count + 1)
-        .groupBy("artist_id")
-        .agg(F.min("rank").alias("last_kept"), F.array_sort(aside).alias("set_aside"))
-    )
-    return with_rank(cuts.join(sizes, "artist_id"), "number", ["last_kept", "artist_id"])
-
-
-def _with_set_aside(pairs: DataFrame, artists: DataFrame, audience: DataFrame, count: int) -> DataFrame:
-    """Add the common listeners that were set aside. Artist `a` stops keeping listeners first, so it has them all."""
-    pairs = lookup_join(pairs, artists.selectExpr("number AS a", "set_aside"), ["a"])
-    hears = audience.selectExpr("number AS b", "userid", "1 AS hears")
-    for index in range(count):
-        looked_up = pairs.withColumn("userid", F.col("set_aside")[index]).join(hears, ["b", "userid"], "left")
-        pairs = looked_up.withColumn("shared", F.col("shared") + F.coalesce("hears", F.lit(0))).drop("userid", "hears")
-    return pairs.drop("set_aside")
+    limit = max(MIN_BROAD_ARTISTS, math.isqrt(heard.count()))
+    breadths = heard.groupBy("userid").agg(F.count("*").alias("breadth"))
+    ranked = materialize(lookup_join(heard, breadths, ["userid"]))
+    broad = F.collect_list(F.when(F.col("breadth") > limit, F.struct("breadth", "userid")))
+    audiences = ranked.groupBy("artist_id").agg(F.count("*").alias("size"), F.sort_array(broad)["userid"].alias("broad"))
+    artists = with_rank(audiences.where(F.col("size") >= min_shared), "number", ["size", "artist_id"])
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        """Pairs `a`, `b` with their number of common `ordinary` listeners, completed by the broad ones."""
+        for side in ("a", "b"):
+            described = artists.select("number", "artist_id", "size", "broad")
+            pairs = lookup_join(pairs, described.toDF(side, f"id_{side}", f"size_{side}", f"broad_{side}"), [side])
+        shared = pairs.withColumn("shared", F.col("ordinary") + F.size(F.array_intersect("broad_a", "broad_b")))
+        return shared.select("a", "b", "id_a", "id_b", "shared", _jaccard())
+
+    numbered = lookup_join(ranked.where(F.col("breadth") <= limit), artists.select("artist_id", "number"), ["artist_id"])
+    counted = posting_pairs(numbered, "userid", "number", "breadth").groupBy("a", "b").agg(F.count("*").alias("ordinary"))
+    enough = scored(counted).where(F.col("shared") >= min_shared)
+    found = materialize(enough.selectExpr("stack(2, a, b, id_a, id_b, b, a, id_b, id_a) AS (a, b, id_a, id_b)", "shared", "jaccard"))
+
+    def with_new(known: DataFrame, candidates: DataFrame) -> DataFrame:
+        """A candidate shares enough broad listeners or none that matter; if it had ordinary ones too, it is known."""
+        new = candidates.select("a", "b").where("a <> b").distinct().join(known, ["a", "b"], "left_anti")
+        return materialize(known.unionByName(scored(new.withColumn("ordinary", F.lit(0)))))
+
+    # Two artists first meet at their narrowest common broad listener, and share at most those `left` from there on.
+    lists = artists.selectExpr("number", "artist_id", "size", "size(broad) AS n", "posexplode(broad) AS (place, userid)")
+    lists = lists.withColumn("left", F.col("n") - F.col("place")).where(F.col("left") >= min_shared)
+    if not lists.isEmpty():
+        askers = lists.selectExpr("userid", "number AS a", "size AS size_a", "left")
+        offers = lists.selectExpr("userid", "number AS b", "size AS size_b", "artist_id AS id_b")
+        found = with_new(found, lookup_join(askers, top_per_group(offers, ["userid"], ["b"], size + 1), ["userid"]))
+        ranking = top_per_group(found.where(F.col("shared") >= min_shared), ["a"], [F.desc("jaccard"), "id_b"], size)
+        bars = ranking.where(F.col("position") == size).selectExpr("a", "jaccard AS bar", "id_b AS bar_id")
+        found = with_new(found, _within_reach(askers.join(bars, "a", "left"), offers))
+    return found.selectExpr("id_a AS src", "id_b AS dst", "shared", "jaccard")
+
+
+def _within_reach(askers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each asker with the offers of its listener that could reach its `bar`.
+
+    The bound on the Jaccard overlap falls along a list, so whole stretches of doubling length are ruled out by their
+    first entry.
+    """
+    bound = F.col("left") / (F.col("size_a") + F.greatest("size_b", "left") - F.col("left"))
+    wins_tie = (F.col("size_b") < F.col("left")) | (F.col("id_b") <= F.col("bar_id"))
+    in_reach = F.col("bar").isNull() | (bound > F.col("bar")) | ((bound == F.col("bar")) & wins_tie)
+    stretched = offers.withColumn("stretch", F.floor(F.log2("b")))
+    firsts = stretched.groupBy("userid", "stretch").agg(F.min(F.struct("size_b", "id_b")).alias("first"))
+    opened = lookup_join(askers, firsts.select("userid", "stretch", "first.*"), ["userid"]).where(in_reach)
+    return skew_join(materialize(opened.drop("size_b", "id_b")), stretched, ["userid", "stretch"]).where(in_reach)
 
 
 def similar_listeners(
@@ -89,19 +109,18 @@ def similar_listeners(
     members = materialize(_identical_listeners(tracks, min_tracks))
     leaders = members.where(F.col("userid") == F.col("leader")).select("userid", "size")
     led_tracks = lookup_join(tracks, leaders.select("userid"), ["userid"], "left_semi")
-    candidates = _with_sizes(_minhash_candidates(led_tracks, bands, band_size), leaders).where(
-        F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b")
-    )
+    sized = _with_sizes(minhash_candidates(led_tracks, bands, band_size), leaders)
+    candidates = materialize(sized.where(F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b")))
+    offered = skew_join(candidates, tracks.withColumnRenamed("userid", "a"), ["a"])
     alike = (
-        candidates.join(tracks.withColumnRenamed("userid", "a"), "a")
-        .join(tracks.withColumnRenamed("userid", "b"), ["b", *TRACK], "left_semi")
+        lookup_join(offered, tracks.withColumnRenamed("userid", "b"), ["b", *TRACK], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
         .select("a", "b", "shared", _jaccard())
         .where(F.col("jaccard") >= min_jaccard)
     )
     for side in ("a", "b"):
-        alike = members.selectExpr(f"leader AS {side}", f"userid AS member_{side}").join(alike, side)
+        alike = skew_join(members.selectExpr(f"leader AS {side}", f"userid AS member_{side}"), alike, [side])
     across = alike.select(F.least("member_a", "member_b"), F.greatest("member_a", "member_b"), "shared", "jaccard")
     farms = members.where(F.col("copies") > 1).select("leader", "copies", F.struct("userid", "size").alias("member"))
     within = posting_pairs(farms, "leader", "member", "copies").select("a.userid", "b.userid", "a.size", F.lit(1.0))
@@ -117,7 +136,8 @@ def _identical_listeners(tracks: DataFrame, min_tracks: int) -> DataFrame:
     return lookup_join(large, groups, ["size", "fingerprint"]).drop("fingerprint")
 
 
-def _minhash_candidates(tracks: DataFrame, bands: int, band_size: int) -> DataFrame:
+def minhash_candidates(tracks: DataFrame, bands: int, band_size: int) -> DataFrame:
+    """The pairs of listeners who agree on a band, each once: from the first bucket that they share."""
     minima = [F.min(F.xxhash64("track", "band", F.lit(row))) for row in range(band_size)]
     buckets = materialize(
         tracks.select("userid", F.xxhash64(*TRACK).alias("track"))
@@ -129,4 +149,10 @@ def _minhash_candidates(tracks: DataFrame, bands: int, band_size: int) -> DataFr
         .drop("band")
     )
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    return posting_pairs(lookup_join(buckets, shared, ["bucket"]), "bucket", "userid", "count").distinct()
+    listed = lookup_join(buckets, shared, ["bucket"]).groupBy("userid")
+    own = listed.agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("own"))
+    postings = own.select("userid", "own", F.posexplode("own").alias("place", "entry")).selectExpr(
+        "entry.*", "named_struct('userid', userid, 'earlier', slice(own.bucket, 1, place)) AS member"
+    )
+    pairs = posting_pairs(postings, "bucket", "member", "count").where(~F.arrays_overlap("a.earlier", "b.earlier"))
+    return pairs.selectExpr("a.userid AS a", "b.userid AS b")

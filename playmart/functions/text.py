@@ -1,7 +1,9 @@
 """Expressions over names, titles, paths and user agents."""
 
+from collections.abc import Mapping
+
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,14 +17,23 @@ def folder_of(path: str) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/", 1)
 
 
-def normalized(column: str) -> Column:
-    """Text in composed Unicode form and lower case, with white space squeezed and trimmed."""
+def with_normalized(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Add for each name in `sources` its column in composed Unicode form and lower case, with white space squeezed.
+
+    Spark cannot compose, but text below the first combining mark is composed already. Only the rest visits Python.
+    """
 
     @F.pandas_udf("string")
     def composed(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFC")
 
-    return F.trim(F.regexp_replace(F.lower(composed(column)), r"[ \t\r\n]+", " "))
+    def plain(text: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+
+    may_compose = F.concat_ws("", *sources.values()).rlike(r"[^\x00-\u02ff]")
+    simple = rows.where(~may_compose).withColumns({name: plain(F.col(source)) for name, source in sources.items()})
+    other = rows.where(may_compose).withColumns({name: plain(composed(source)) for name, source in sources.items()})
+    return simple.unionByName(other)
 
 
 def agent_product(agent: str) -> Column:

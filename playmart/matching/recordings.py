@@ -5,29 +5,39 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.functions.numbers import is_finite
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, skew_join
 from playmart.session import materialize
 
 TOLERANCE_SECONDS = 2
 # Up to here a double still tells whole seconds apart.
 PRECISE_SECONDS = 1e15
+# A difference that exceeds the tolerance by no more than this is rounded to it.
+ROUNDING = 2.0**-52
 NAMED = ["name", "title"]
 
 
 def duplicate_recordings(catalog: DataFrame) -> DataFrame:
     """Per song id, the other ids with the same artist and title in any case and a duration within two seconds.
 
-    `keep_song_id` is the least of them and the id itself. Most ids have one description, and those are counted
-    against each other by running totals, so a title such as "Untitled" costs no more than its rows. Only an id with
-    several descriptions is compared with its neighbors one by one, as it may be near the same id more than once.
+    `keep_song_id` is the least of them and the id itself. Ids with the same descriptions are counted as one, through
+    the least of them. Most have one description, and those are counted against each other by running totals, so a
+    title such as "Untitled" costs no more than its rows. Only a group with several descriptions is compared with its
+    neighbors one by one, as it may be near the same group more than once.
     """
-    versions = _contested_versions(catalog)
-    tallies = _count_among_plain(versions.where("is_plain")).unionByName(_count_around_revised(versions))
-    return (
-        tallies.groupBy("song_id")
-        .agg(F.sum("others").alias("duplicates"), F.least(F.min("least_id"), F.col("song_id")).alias("keep_song_id"))
-        .where(F.col("duplicates") > 0)
+    members, versions = _contested_versions(catalog)
+    tallies = _count_among_plain(versions.where("is_plain")).unionByName(count_around_revised(versions))
+    totals = tallies.groupBy(F.col("song_id").alias("leader")).agg(F.sum("others").alias("others"), F.min("least_id").alias("least_id"))
+    duplicates = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
+    counted = lookup_join(members, totals, ["leader"], "left").select(
+        "song_id", duplicates.alias("duplicates"), F.least("least_id", "leader").alias("keep_song_id")
     )
+    return counted.where(F.col("duplicates") > 0)
+
+
+def _reach(duration: Column) -> Column:
+    """The shortest duration that is still near this one, if their difference is computed in double precision."""
+    shortest = duration - TOLERANCE_SECONDS
+    return F.when(F.abs(shortest) < TOLERANCE_SECONDS, shortest - ROUNDING).otherwise(shortest)
 
 
 def _cell() -> Column:
@@ -35,23 +45,28 @@ def _cell() -> Column:
     return F.floor(F.least(F.greatest("duration", F.lit(-PRECISE_SECONDS)), F.lit(PRECISE_SECONDS)) / TOLERANCE_SECONDS)
 
 
-def _contested_versions(catalog: DataFrame) -> DataFrame:
-    """The distinct descriptions of songs whose artist and title are shared with another song id."""
+def _contested_versions(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that share an artist and title with another, each with its `leader`; and the leaders' descriptions."""
     described = catalog.where(present("song_id", "artist_name", "title") & is_finite("duration")).select(
         "song_id", F.lower("artist_name").alias("name"), F.lower("title").alias("title"), "duration"
     )
     shared = described.groupBy(*NAMED).agg((F.min("song_id") < F.max("song_id")).alias("shared")).where("shared")
-    versions = lookup_join(described, shared.select(*NAMED), NAMED, "left_semi").distinct()
+    versions = materialize(lookup_join(described, shared.select(*NAMED), NAMED, "left_semi").distinct())
     is_plain = (F.count("*") == 1) & (F.max(F.abs("duration")) < PRECISE_SECONDS)
-    return materialize(lookup_join(versions, versions.groupBy("song_id").agg(is_plain.alias("is_plain")), ["song_id"]))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *NAMED, "duration")) for half in range(2))
+    songs = versions.groupBy("song_id").agg(is_plain.alias("is_plain"), F.array(*halves).alias("fingerprint"))
+    groups = songs.groupBy("fingerprint").agg(F.min("song_id").alias("leader"), F.count("*").alias("copies"))
+    members = materialize(lookup_join(songs, groups, ["fingerprint"]).drop("fingerprint"))
+    leaders = members.where(F.col("song_id") == F.col("leader")).drop("leader")
+    return members, materialize(lookup_join(versions, leaders, ["song_id"]))
 
 
 def _count_among_plain(plain: DataFrame) -> DataFrame:
     """Each cell meets the next one, moved down by the tolerance: two durations are near if that swaps their order."""
-    spots = plain.groupBy(*NAMED, "duration").agg(F.count("*").alias("songs"), F.min("song_id").alias("least_id"))
+    spots = plain.groupBy(*NAMED, "duration").agg(F.sum("copies").alias("songs"), F.min("song_id").alias("least_id"))
     moved, unmoved = F.col("moved") == 1, F.col("moved") == 0
     sides = spots.withColumn("moved", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
-        {"cell": _cell() - F.col("moved"), "at": F.col("duration") - F.col("moved") * TOLERANCE_SECONDS}
+        {"cell": _cell() - F.col("moved"), "at": F.when(moved, _reach(F.col("duration"))).otherwise(F.col("duration"))}
     )
     cell = Window.partitionBy(*NAMED, "cell")
     rising, falling = cell.orderBy("at"), cell.orderBy(F.desc("at"))
@@ -69,24 +84,22 @@ def _count_among_plain(plain: DataFrame) -> DataFrame:
             F.least(*seen(F.min, "least_id")).alias("least_id"),
         )
         .groupBy(*NAMED, "duration")
-        .agg((F.sum("songs") - 1).alias("others"), F.min("least_id").alias("least_id"))
+        .agg(F.sum("songs").alias("songs"), F.min("least_id").alias("least_id"))
     )
-    return lookup_join(plain, near, [*NAMED, "duration"]).select("song_id", "others", "least_id")
+    return lookup_join(plain, near, [*NAMED, "duration"]).selectExpr("song_id", "songs - copies AS others", "least_id")
 
 
-def _count_around_revised(versions: DataFrame) -> DataFrame:
+def count_around_revised(versions: DataFrame) -> DataFrame:
+    """A row for each two near groups of which one has several descriptions, in both directions."""
     revised = versions.where(~F.col("is_plain")).select(
         *NAMED,
         F.explode(F.sequence(_cell() - 1, _cell() + 1)).alias("cell"),
-        F.col("song_id").alias("revised_id"),
-        F.col("duration").alias("revised_duration"),
-    )
-    is_near = F.abs(F.col("duration") - F.col("revised_duration")) <= TOLERANCE_SECONDS
-    links = lookup_join(versions.withColumn("cell", _cell()), revised, [*NAMED, "cell"]).where(
-        is_near & (F.col("song_id") != F.col("revised_id"))
+        F.struct("song_id", "duration", "copies").alias("revised"),
     )
-    both_ways = F.array(
-        F.struct("song_id", F.col("revised_id").alias("least_id")),
-        F.struct(F.col("revised_id").alias("song_id"), F.col("song_id").alias("least_id")),
+    one, other = F.col("duration"), F.col("revised.duration")
+    is_near = _reach(F.greatest(one, other)) <= F.least(one, other)
+    links = skew_join(versions.withColumn("cell", _cell()), revised, [*NAMED, "cell"]).where(
+        is_near & (F.col("song_id") != F.col("revised.song_id"))
     )
-    return links.select(F.inline(both_ways)).distinct().withColumn("others", F.lit(1))
+    both_ways = "stack(2, song_id, revised.copies, revised.song_id, revised.song_id, copies, song_id)"
+    return links.selectExpr(f"{both_ways} AS (song_id, others, least_id)").distinct()

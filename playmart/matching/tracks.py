@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, present
 from playmart.functions.numbers import is_finite
-from playmart.functions.text import normalized
+from playmart.functions.text import with_normalized
 from playmart.functions.times import truncated_div
 from playmart.operators.joins import lookup_join, shuffled_join
 from playmart.operators.sequences import Running, scan
 from playmart.plans import star
+from playmart.session import materialize, shuffle_tasks
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
 MIN_FUZZY_LENGTH = 6
+MAX_SEGMENT_TITLES = 128
 
 
 def _listed(catalog: DataFrame, *columns: str) -> DataFrame:
@@ -69,9 +71,9 @@ def match_by_duration(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Find a song for each unmatched track that misses the catalog only by case, white space or Unicode form."""
-    plain = {f"plain_{name}": normalized(name) for name in TRACK}
-    listed = _candidates(_listed(catalog).withColumns(plain), list(plain))
-    found = _unmatched(events, catalog).withColumns(plain).join(listed, list(plain))
+    plain = [f"plain_{name}" for name in TRACK]
+    listed = _candidates(with_normalized(_listed(catalog), dict(zip(plain, TRACK, strict=True))), plain)
+    found = with_normalized(_unmatched(events, catalog), dict(zip(plain, TRACK, strict=True))).join(listed, plain)
     # Text normalizes to nothing exactly if it is all white space; testing the original spares a second normalization.
     has_text = F.col("artist").rlike(r"[^ \t\r\n]") & F.col("song").rlike(r"[^ \t\r\n]")
     return found.where(has_text).select(*TRACK, "song_id", "candidates", "plays")
@@ -85,16 +87,39 @@ def _segment_key(text: str, length: Column, shift: Column) -> Column:
 
 
 def match_misspelled(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Find for each unmatched track the same artist's nearest title within two edits. No such pair is missed.
+    """Find for each unmatched track the same artist's nearest title within two edits. No such pair is missed."""
+    tracks = materialize(_unmatched(events, catalog).where(F.length("song") >= MIN_FUZZY_LENGTH))
+    titles = _listed(catalog).groupBy("artist", F.col("song").alias("title")).agg(F.min("song_id").alias("song_id"))
+    return (
+        fuzzy_candidates(tracks, materialize(titles))
+        .withColumn("distance", F.levenshtein("song", "title", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+        .groupBy(*TRACK, "plays")
+        .agg(F.min(F.struct("distance", "song_id", "title")).alias("best"))
+        .select(*TRACK, "best.song_id", "best.title", "best.distance", "plays")
+    )
+
+
+def _with_deletions(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once per `key`: a hash of its artist and of what deleting up to MAX_EDITS characters leaves of `text`."""
+    rows = rows.repartition(shuffle_tasks(rows.sparkSession), "artist", text).withColumn("rest", F.col(text))
+    # Deleting at the place after the end changes nothing. Places never go back, so that each choice is made once.
+    rows = rows.withColumn("place", F.lit(1))
+    for _ in range(MAX_EDITS):
+        places = F.explode(F.sequence(F.least("place", F.length("rest") + 1), F.length("rest") + 1))
+        rows = rows.withColumn("place", places).withColumn("rest", F.overlay("rest", F.lit(""), "place", 1))
+    return rows.withColumn("key", F.xxhash64("artist", "rest")).drop("rest", "place")
+
+
+def fuzzy_candidates(tracks: DataFrame, titles: DataFrame) -> DataFrame:
+    """Logged `tracks` with the `titles` of their artist that may be within two edits.
 
     Two edits leave one of a text's three segments intact and nearly in place, so only titles that share such a
-    segment are compared (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
+    segment are compared (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). A segment of many titles, such as the
+    start of "Symphony No. 5", says little. Its tracks and titles meet instead on what two deletions leave of each.
     """
-    probes = (
-        _unmatched(events, catalog)
-        .where(F.length("song") >= MIN_FUZZY_LENGTH)
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
-        .select(*TRACK, "plays", _segment_key("song", F.length("song"), F.lit(0)).alias("key"))
+    probes = tracks.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))).select(
+        *tracks.columns, _segment_key("song", F.length("song"), F.lit(0)).alias("key")
     )
     # How much longer the title may be than the logged text, and how far each segment can then have moved.
     placements = ", ".join(
@@ -104,19 +129,13 @@ def match_misspelled(events: DataFrame, catalog: DataFrame) -> DataFrame:
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= MAX_EDITS - segment
     )
-    titles = (
-        _listed(catalog)
-        .groupBy("artist", F.col("song").alias("title"))
-        .agg(F.min("song_id").alias("song_id"))
-        .selectExpr("*", f"inline(array({placements}))")
-        .withColumn("key", _segment_key("title", F.length("title") - F.col("growth"), F.col("shift")))
-        .select("artist", "title", "song_id", "key")
-    )
-    return (
-        shuffled_join(probes, titles, ["artist", "key"])
-        .withColumn("distance", F.levenshtein("song", "title", MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .groupBy(*TRACK, "plays")
-        .agg(F.min(F.struct("distance", "song_id", "title")).alias("best"))
-        .select(*TRACK, "best.song_id", "best.title", "best.distance", "plays")
+    segments = titles.selectExpr("*", f"inline(array({placements}))").select(
+        *titles.columns, _segment_key("title", F.length("title") - F.col("growth"), F.col("shift")).alias("key")
     )
+    sizes = segments.groupBy("key").count().where(F.col("count") > MAX_SEGMENT_TITLES)
+    crowded = materialize(sizes.join(probes.select("key").distinct().hint("merge"), "key", "left_semi").select("key"))
+    direct = shuffled_join(lookup_join(probes, crowded, ["key"], "left_anti"), lookup_join(segments, crowded, ["key"], "left_anti"), ["artist", "key"])
+    if crowded.isEmpty():
+        return direct
+    asked, offered = (lookup_join(side, crowded, ["key"], "left_semi").drop("key").distinct() for side in (probes, segments))
+    return direct.unionByName(shuffled_join(_with_deletions(asked, "song"), _with_deletions(offered, "title"), ["artist", "key"]))

@@ -5,19 +5,23 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics_queries
+from playmart.functions.times import has_time
 from playmart.learning import queries as learning_queries
 from playmart.maintenance import cleanup, dimensions, export, facts
+from playmart.maintenance import loads as corrections
 from playmart.maintenance import queries as maintenance_queries
 from playmart.matching import queries as matching_queries
 from playmart.operators.frames import union_all
-from playmart.plans import etl, reports, staging, star, steps
+from playmart.plans import etl, incremental, reports, staging, star, steps
 from playmart.plans import queries as plans_queries
 from playmart.quality import keys, raw
 from playmart.quality import queries as quality_queries
 from playmart.schemas import (
     ARTISTS,
+    LOAD_ID,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
@@ -26,6 +30,7 @@ from playmart.schemas import (
     STAR_TABLES,
     USERS,
     WAREHOUSE_TABLES,
+    Table,
 )
 from playmart.session import build_session
 from playmart.sources import files, snapshot
@@ -33,6 +38,7 @@ from playmart.sources import queries as sources_queries
 from playmart.sources.manifest import by_name, read_manifest
 from playmart.sources.warehouse import Warehouse, new_load_id
 from playmart.streaming import loads, runner, timelines, windows
+from playmart.streaming.purge import purge_derived_tables
 
 SHOWN_ROWS = 40
 
@@ -73,9 +79,10 @@ def _staged(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def _raw_inputs(warehouse: Warehouse, args: argparse.Namespace, read_logs=files.read_lines) -> list[raw.RawInput]:
     spark = warehouse.spark
-    paths = read_manifest(spark, args.manifest, STAGING_EVENTS)
+    events = warehouse.definition(STAGING_EVENTS)
+    paths = read_manifest(spark, args.manifest, events)
     return [
-        raw.RawInput(STAGING_EVENTS, read_logs(spark, args.logs), paths),
+        raw.RawInput(events, read_logs(spark, args.logs), paths),
         raw.RawInput(STAGING_SONGS, files.read_whole_files(spark, args.songs), by_name(STAGING_SONGS)),
     ]
 
@@ -99,7 +106,50 @@ def load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
         tables=tables,
         after_commit=lambda table: print(f"Committed {table.name}", flush=True),
     )
-    return etl.load_summary(warehouse, tables)
+    return _summary(warehouse, load_id, tables)
+
+
+def _summary(warehouse: Warehouse, load_id: str, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+    staged = warehouse.read(STAGING_EVENTS, bookkeeping=True).where(F.col(LOAD_ID) == load_id)
+    if undated := staged.where(~has_time()).count():
+        print(f"Requests with a time outside the years 1 to 9999, which counts as null: {undated}", flush=True)
+    return etl.load_summary(warehouse, load_id, tables)
+
+
+def load_new(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load only the files that are new since the last run of this command, and update the star schema from them."""
+    load_id = incremental.load_new_files(warehouse, etl.RawFiles(args.logs, args.manifest, args.songs))
+    return _summary(warehouse, load_id or new_load_id())
+
+
+def undo(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Remove the rows that one load wrote from every table."""
+    corrections.undo_load(warehouse, args.load_id)
+    return etl.row_counts(warehouse)
+
+
+def replay(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Judge the quarantined records again, by a corrected manifest or wider columns, and stage those now good."""
+    widths = {name: int(width) for name, width in args.width}
+    events, songs = (warehouse.definition(table) for table in STAGING_TABLES)
+    if unknown := widths.keys() - events.columns.keys() - songs.columns.keys():
+        raise ValueError(f"No staging table has the column {', '.join(sorted(unknown))}")
+    summaries = []
+    for table, paths in ((events, read_manifest(warehouse.spark, args.manifest, events)), (songs, by_name(songs))):
+        wider = corrections.widened(table, **{name: width for name, width in widths.items() if name in table.columns})
+        summaries.append((corrections.replay_quarantine(warehouse, wider, paths), [table]))
+    return union_all(etl.load_summary(warehouse, *summary) for summary in summaries)
+
+
+def add_column(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add a column to staging_events without a reload. The manifest then needs one more path."""
+    warehouse.add_columns(STAGING_EVENTS, {args.name: args.type})
+
+
+def compact(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that streams have written. Stop the streams first."""
+    warehouse.create(STAGING_EVENTS)
+    return etl.row_counts(warehouse, loads.compact_streamed(warehouse))
 
 
 def load_folders(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -126,12 +176,8 @@ def refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Merge staging into the facts, the users and current_songs, adding only what they lack."""
-    events, catalog = _staged(warehouse)
-    warehouse.create(SONGPLAYS, USERS)
-    facts.merge_new_facts(warehouse, events, catalog)
-    dimensions.upsert_users(warehouse, events)
-    dimensions.upsert_songs(warehouse, catalog)
+    """Merge the loads staged since the last merge into the facts, the users and current_songs."""
+    incremental.merge_new_loads(warehouse)
     return etl.row_counts(warehouse, [SONGPLAYS, USERS, dimensions.CURRENT_SONGS])
 
 
@@ -143,7 +189,8 @@ def repair(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def purge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Delete the listeners who closed their account from the staged log, the facts and the users."""
+    """Delete the listeners who closed their account from the staged log, the star schema and the derived tables."""
+    purge_derived_tables(warehouse, cleanup.closed_accounts(warehouse.read(STAGING_EVENTS)))
     return cleanup.purge_closed_accounts(warehouse)
 
 
@@ -176,7 +223,7 @@ def write_snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def stream_logs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage log files as they land, each line exactly once."""
-    job = loads.stage_events(read_manifest(warehouse.spark, args.manifest, STAGING_EVENTS))
+    job = loads.stage_events(read_manifest(warehouse.spark, args.manifest, warehouse.definition(STAGING_EVENTS)))
     lines = files.stream_lines(warehouse.spark, args.logs, args.files_per_batch)
     runner.start(warehouse, "logs", lines, job, args.every).awaitTermination()
 
@@ -214,6 +261,15 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
     loading.add_argument("--load-id", help="name of the load; repeat it to resume a stopped one")
     loading.add_argument("--staging-only", action="store_true", help="stop after staging, to merge or refresh later")
+    command("load-new", load_new, *raw_files)
+    command("undo", undo).add_argument("load_id", help="the id that the load printed")
+    command("replay", replay, "--manifest").add_argument(
+        "--width", nargs=2, action="append", default=[], metavar=("COLUMN", "BYTES"), help="a wider limit for a text"
+    )
+    adding = command("add-column", add_column)
+    adding.add_argument("name", help="the new column")
+    adding.add_argument("type", choices=["string", "smallint", "int", "bigint", "double"])
+    command("compact", compact)
     allow_output(command("load-folders", load_folders, *raw_files))
     allow_output(command("check", check, *raw_files))
     allow_output(command("profile", profile, *raw_files))

@@ -1,7 +1,7 @@
 """Epoch milliseconds as UTC timestamps, dates and calendar parts.
 
 Everything here is integer arithmetic or works on timestamps without a zone, so the session's time zone
-never affects a result.
+never affects a result. A time outside the years 1 to 9999, such as one logged in nanoseconds, is treated as null.
 """
 
 from collections.abc import Set
@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 SECOND_MS = 1_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+# The first and the last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def has_time(millis: Column | str = "ts") -> Column:
+    """True for a time in the years 1 to 9999, false for any other, and null for null."""
+    return _column(millis).between(FIRST_MS, LAST_MS)
+
+
+def _possible(millis: Column | str) -> Column:
+    return F.when(has_time(millis), _column(millis))
+
+
 def truncated_div(value: Column | str, divisor: int) -> Column:
     """Divide integers, cutting the fraction toward zero."""
     return F.call_function("div", _column(value), F.lit(divisor))
@@ -35,17 +46,17 @@ def _after_epoch(unit: str, amount: Column | str) -> Column:
 
 def second_timestamp(millis: Column | str) -> Column:
     """The timestamp of a request cut to whole seconds, which is the grain of the star schema."""
-    return _after_epoch("SECOND", truncated_div(millis, SECOND_MS))
+    return _after_epoch("SECOND", truncated_div(_possible(millis), SECOND_MS))
 
 
 def exact_timestamp(millis: Column | str) -> Column:
     """The timestamp of a request to the millisecond."""
-    return _after_epoch("MILLISECOND", millis)
+    return _after_epoch("MILLISECOND", _possible(millis))
 
 
 def hour_number(millis: Column | str) -> Column:
     """Whole hours since 1970."""
-    return floor_div(millis, HOUR_MS)
+    return floor_div(_possible(millis), HOUR_MS)
 
 
 def hour_timestamp(hours: Column | str) -> Column:
@@ -54,7 +65,7 @@ def hour_timestamp(hours: Column | str) -> Column:
 
 
 def utc_date(millis: Column | str) -> Column:
-    return F.date_from_unix_date(floor_div(millis, DAY_MS).cast("int"))
+    return F.date_from_unix_date(floor_div(_possible(millis), DAY_MS).cast("int"))
 
 
 def midnight_millis(day: date) -> int:

@@ -32,6 +32,11 @@ def write_clean_log(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.replace(CLEAN_LOG, distinct)
 
 
+def closed_accounts(events: DataFrame) -> DataFrame:
+    """The `userid` of each listener who has closed their account."""
+    return events.where(on_page(CLOSE_ACCOUNT) & present("userid")).select("userid").distinct()
+
+
 def purge_closed_accounts(
     warehouse: Warehouse, log: Table = STAGING_EVENTS, others: Sequence[Table] = (SONGPLAYS, USERS)
 ) -> DataFrame:
@@ -40,8 +45,7 @@ def purge_closed_accounts(
     The log says who those are, so it is purged last: a rerun after a stop finds them again and finishes the job.
     Returns the row counts of each table.
     """
-    closing = warehouse.read(log).where(on_page(CLOSE_ACCOUNT) & present("userid"))
-    closed = materialize(closing.select("userid", F.lit(True).alias("is_closed")).distinct())
+    closed = materialize(closed_accounts(warehouse.read(log)).withColumn("is_closed", F.lit(True)))
     outcomes = [_purge(warehouse, table, "user_id", closed) for table in others]
     outcomes.append(_purge(warehouse, log, "userid", closed))
     return literal_rows(warehouse.spark, PURGE_REPORT, outcomes)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import weekday
+from playmart.maintenance.erasure import without_purged
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import greatest_per_key
 from playmart.schemas import Table
@@ -45,5 +46,5 @@ def widen(songplays: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFra
 
 
 def export_plays(warehouse: Warehouse, songplays: DataFrame, users: DataFrame, catalog: DataFrame) -> None:
-    """Replace `plays_wide`, a folder with one subfolder per `play_date`."""
-    warehouse.replace(PLAYS_WIDE, widen(songplays, users, catalog))
+    """Replace `plays_wide`, a folder with one subfolder per `play_date`. Erased listeners are left out."""
+    warehouse.replace(PLAYS_WIDE, widen(without_purged(warehouse, songplays, "user_id"), users, catalog))

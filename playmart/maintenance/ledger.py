@@ -5,14 +5,19 @@ split by the day of the event. A delivery is recorded in the ledger, and only th
 again. Both steps overwrite their own earlier output, so a stop anywhere is repaired by repeating the delivery.
 """
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import present
-from playmart.functions.times import utc_date
+from playmart.functions.times import DAY_MS, has_time, midnight_millis, utc_date
+from playmart.maintenance.erasure import without_purged
 from playmart.plans import star
 from playmart.schemas import LOAD_ID, Table
-from playmart.sources.warehouse import Warehouse, day_numbers, new_load_id
+from playmart.sources.warehouse import Warehouse, new_load_id
+
+MAX_LOADS_PER_DAY = 16
 
 DAILY_PLAYS_LEDGER = Table(
     "daily_plays_ledger",
@@ -36,23 +41,41 @@ DAILY_PLAYS = Table(
 
 
 def record(warehouse: Warehouse, ledger: Table, rows: DataFrame, load_id: str | None = None) -> set[int]:
-    """Add a delivery's rows to a ledger, filed by the UTC day of their `ts`, and return the days touched."""
+    """Add a delivery's rows to a ledger, filed by the UTC day of their `ts`, and return the days touched.
+
+    A day that has gathered many loads is merged into one, so the partitions do not grow with the deliveries.
+    """
     load_id = load_id or new_load_id()
     warehouse.create(ledger)
-    filed = rows.where(present("ts")).withColumn(ledger.day, utc_date("ts"))
+    filed = without_purged(warehouse, rows.where(has_time()), "userid").withColumn(ledger.day, utc_date("ts"))
     warehouse.append(ledger, filed.select(*ledger.columns), load_id)
-    return day_numbers(warehouse.read(ledger, bookkeeping=True).where(F.col(LOAD_ID) == load_id), ledger.day)
+    partitions = warehouse.partitions(ledger)
+    loads = Counter(partition[ledger.day] for partition in partitions)
+    touched = {partition[ledger.day] for partition in partitions if partition[LOAD_ID] == load_id}
+    if crowded := {day for day in touched if loads[day] > MAX_LOADS_PER_DAY}:
+        # Summaries count distinct rows, so a stop between these two steps does no harm.
+        warehouse.append(ledger, warehouse.read_days(ledger, _numbers(crowded)).distinct())
+        warehouse.drop_partitions(ledger, [partition for partition in partitions if partition[ledger.day] in crowded])
+    return _numbers(touched)
+
+
+def _numbers(days: set[str]) -> set[int]:
+    return {midnight_millis(date.fromisoformat(day)) // DAY_MS for day in days}
 
 
 def refresh_daily_plays(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> set[int]:
     """Bring `daily_plays`, the distinct plays and listeners per day and artist, up to date; return the days redone."""
     warehouse.create(DAILY_PLAYS)
     days = record(warehouse, DAILY_PLAYS_LEDGER, star.plays(events), load_id)
+    summarize_days(warehouse, days)
+    return days
+
+
+def summarize_days(warehouse: Warehouse, days: set[int]) -> None:
     summary = (
         warehouse.read_days(DAILY_PLAYS_LEDGER, days)
         .distinct()
         .groupBy("play_date", "artist")
         .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
-    warehouse.replace_days(DAILY_PLAYS, summary)
-    return days
+    warehouse.replace_days(DAILY_PLAYS, summary, clearing=days)

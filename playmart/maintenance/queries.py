@@ -9,9 +9,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import total
 from playmart.functions.times import on_days
-from playmart.maintenance import cleanup, dimensions, export, facts, ledger
-from playmart.schemas import LOAD_ID, SONGPLAYS, STAGING_EVENTS, USERS, Table
+from playmart.maintenance import cleanup, dimensions, export, facts, ledger, loads
+from playmart.operators.frames import literal_rows, union_all
+from playmart.plans import staging, star
+from playmart.schemas import (
+    LOAD_ID,
+    QUARANTINE,
+    SONGPLAYS,
+    SOURCE_FILE,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    USERS,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from playmart.session import materialize
+from playmart.sources.manifest import LOG_KEYS, FieldPath, by_keys, by_name
 from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse, new_load_id
 
@@ -108,3 +124,63 @@ def export_plays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
     export.export_plays(warehouse, data.stored_songplays, data.stored_users, data.song_catalog)
     return warehouse.read(export.PLAYS_WIDE)
+
+
+def undo_load(spark: SparkSession, data_dir: str, early_logs: str = "log_data/2025/01/") -> DataFrame:
+    """Each load's rows in each table before and after undoing 'b', a load of everything between two partial ones."""
+    data, tables = Snapshot(spark, data_dir), (*WAREHOUSE_TABLES, QUARANTINE)
+    warehouse, is_early = Warehouse.scratch(spark, *tables), F.col("path").startswith(early_logs)
+    selections = {"a": (is_early, True), "b": (True, True), "c": (~is_early, False)}
+    for name, wanted in selections.items():
+        for (table, records, paths), selected in zip(staging.raw_inputs(data), wanted, strict=True):
+            staging.load_records(warehouse, table, records.where(F.lit(selected)), paths, name)
+        star.append_star(warehouse, *map(warehouse.read, STAGING_TABLES), name)
+
+    def counted(column: str) -> DataFrame:
+        name = F.substring_index(LOAD_ID, "-", 1).alias("load_name")
+        rows = union_all(warehouse.read(t, bookkeeping=True).select(name, F.lit(t.name).alias("table_name")) for t in tables)
+        return materialize(rows.groupBy("load_name", "table_name").agg(F.count("*").alias(column)))
+
+    before = counted("rows_before")
+    loads.undo_load(warehouse, "b")
+    keys = {"load_name": "string", "table_name": "string"}
+    listed = literal_rows(spark, keys, [(name, table.name) for name in selections for table in tables])
+    return listed.join(before, list(keys), "left").join(counted("rows_after"), list(keys), "left").fillna(0)
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file, what a load stages and what is recovered by wider columns and then by a corrected location path."""
+    warehouse = Warehouse.scratch(spark, *STAGING_TABLES)
+    for table, records, paths in staging.raw_inputs(Snapshot(spark, data_dir)):
+        staging.load_records(warehouse, table, records, paths, "raw")
+    events = loads.widened(STAGING_EVENTS, gender=16, method=16, artist=1024)
+    songs = loads.widened(STAGING_SONGS, song_id=32, artist_name=1024)
+    nested = [FieldPath(key, "$['town']") if key == "location" else FieldPath(key) for key in LOG_KEYS]
+    replays = []
+    for paths in (by_keys(LOG_KEYS), nested, nested):
+        replays.append([loads.replay_quarantine(warehouse, events, paths), loads.replay_quarantine(warehouse, songs, by_name(songs))])
+
+    def staged(table: Table) -> DataFrame:
+        widths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in table.columns if table.width(name))
+        place = [F.lit(table.name).alias("table_name"), F.col(SOURCE_FILE).alias("path")]
+        return warehouse.read(table, bookkeeping=True).select(*place, LOAD_ID, sum(widths).alias("bytes"))
+
+    refused = warehouse.read(QUARANTINE).select("table_name", "path")
+    records = union_all(map(staged, STAGING_TABLES)).unionByName(refused, allowMissingColumns=True)
+    return records.groupBy("table_name", "path").agg(
+        F.count_if(F.col(LOAD_ID) == "raw").alias("loaded"),
+        *(F.count_if(F.col(LOAD_ID).isin(replays[number - 1])).alias(f"replayed_{number}") for number in (1, 2)),
+        F.count(LOAD_ID).alias("staged"),
+        F.count_if(F.col(LOAD_ID).isNull()).alias("quarantined"),
+        total("bytes").alias("text_bytes"),
+    )
+
+
+def migrate_staging_schema(spark: SparkSession, data_dir: str, since: str = "log_data/2025/02/2025-02-07") -> DataFrame:
+    """The staged log, which gains the app's build and the kind of device for the files from `since` on."""
+    records, warehouse = Snapshot(spark, data_dir).log_records, Warehouse.scratch(spark, STAGING_EVENTS)
+    staging.load_records(warehouse, STAGING_EVENTS, records.where(F.col("path") < since), by_keys(LOG_KEYS))
+    table = warehouse.add_columns(STAGING_EVENTS, {"appbuild": "int", "device_kind": "string"})
+    paths = [*by_keys(LOG_KEYS), FieldPath("appBuild"), FieldPath("device", "$['kind']")]
+    staging.load_records(warehouse, table, records.where(F.col("path") >= since), paths)
+    return warehouse.read(table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.plans import staging, star
-from playmart.schemas import QUARANTINE, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES, Table
+from playmart.schemas import LOAD_ID, QUARANTINE, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES, Table
 from playmart.sources.warehouse import Warehouse, new_load_id
 
 
@@ -22,8 +22,12 @@ class RawFiles:
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
-    """Drop the seven warehouse tables with their data and create them empty. Other tables and files stay."""
+    """Drop the seven warehouse tables with their data and create them empty. Other tables and files stay.
+
+    Streams start again from the beginning, since what they had written is gone.
+    """
     warehouse.drop(*WAREHOUSE_TABLES)
+    warehouse.start_generation()
     warehouse.create(*WAREHOUSE_TABLES)
 
 
@@ -35,11 +39,12 @@ def run_etl(
     strict: bool = False,
     tables: Sequence[Table] = WAREHOUSE_TABLES,
     after_commit: Callable[[Table], None] = lambda table: None,
-) -> None:
+) -> str:
     """Append the raw files to staging, then append to the star schema what everything staged gives.
 
     Nothing is cleared first. Each table is committed on its own and recorded as finished, so calling again with the
     same `load_id` resumes a stopped load: finished tables are skipped, and a half-written one is written anew.
+    Returns the load id.
     """
     load_id = load_id or new_load_id()
     warehouse.create(*tables)
@@ -54,6 +59,7 @@ def run_etl(
             star.append_table(warehouse, table, *map(warehouse.read, STAGING_TABLES), load_id)
         warehouse.mark_finished(table, load_id)
         after_commit(table)
+    return load_id
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
@@ -64,10 +70,12 @@ def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES)
     )
 
 
-def load_summary(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
-    """Each table's `row_count`, and how many records meant for it the quarantine holds."""
+def load_summary(warehouse: Warehouse, load_id: str, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+    """Each table's `row_count`, and how many records meant for it the load refused."""
     counts = row_counts(warehouse, tables)
     if not warehouse.exists(QUARANTINE):
         return counts.withColumn("rejected", F.lit(0).cast("bigint"))
-    refused = warehouse.read(QUARANTINE).groupBy("table_name").agg(F.count("*").alias("rejected"))
+    loads = [staging.quarantine_load(load_id, table) for table in STAGING_TABLES]
+    set_aside = warehouse.read(QUARANTINE, bookkeeping=True).where(F.col(LOAD_ID).isin(loads))
+    refused = set_aside.groupBy("table_name").agg(F.count("*").alias("rejected"))
     return counts.join(refused, "table_name", "left").fillna(0, "rejected")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import etl, reports, staging, star
+from playmart.maintenance.loads import widened
+from playmart.plans import etl, inserts, reports, staging, star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME, USERS, Table
-from playmart.sources.manifest import LOG_KEYS, by_keys, by_name
 from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse
 
@@ -50,11 +50,19 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw records folder by folder, refusing any folder that holds a bad record."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark, STAGING_EVENTS, STAGING_SONGS)
-    logs = staging.load_folders(warehouse, STAGING_EVENTS, data.log_records, by_keys(LOG_KEYS))
-    songs = staging.load_folders(warehouse, STAGING_SONGS, data.song_records, by_name(STAGING_SONGS))
+    logs, songs = (staging.load_folders(warehouse, *raw_input) for raw_input in staging.raw_inputs(data))
     return logs.unionByName(songs).drop("bad_file")
 
 
+def strict_star_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw records whatever their widths, and let each star table refuse an insert that exceeds its own."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark, STAGING_EVENTS, STAGING_SONGS)
+    for table, records, paths in staging.raw_inputs(data):
+        unlimited = widened(table, **{name: None for name in table.columns if table.width(name)})
+        staging.load_records(warehouse, unlimited, records, paths)
+    return inserts.insert_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+
+
 def top_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten listener names with the most plays."""
     data = Snapshot(spark, data_dir)

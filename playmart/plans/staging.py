@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from playmart.functions.text import folder_of
 from playmart.operators.joins import lookup_join
 from playmart.schemas import QUARANTINE, SOURCE_FILE, STAGING_EVENTS, STAGING_SONGS, Table
-from playmart.session import cached, materialize
-from playmart.sources.files import read_lines, read_whole_files
-from playmart.sources.manifest import FieldPath, by_name, read_manifest
+from playmart.session import materialize, stored
+from playmart.sources.files import Files, read_lines, read_whole_files
+from playmart.sources.manifest import LOG_KEYS, FieldPath, by_keys, by_name, read_manifest
 from playmart.sources.records import BLANK, accepted, check_records, is_bad, rejected
+from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse, new_load_id
 
 
@@ -19,15 +20,28 @@ class BadRecordError(ValueError):
     """A strict load met a record that it cannot take, and wrote nothing."""
 
 
+def raw_inputs(data: Snapshot) -> list[tuple[Table, DataFrame, list[FieldPath]]]:
+    """Each staging table with the snapshot's raw records for it and the paths that fill its columns."""
+    return [
+        (STAGING_EVENTS, data.log_records, by_keys(LOG_KEYS)),
+        (STAGING_SONGS, data.song_records, by_name(STAGING_SONGS)),
+    ]
+
+
 def _checked_once(records: DataFrame, table: Table, paths: Sequence[FieldPath]) -> DataFrame:
-    """Checked records in the form that is worth caching: only the bad ones keep their raw text."""
+    """Checked records in the form that is worth storing: only the bad ones keep their raw text."""
     return check_records(records, table, paths).withColumn("record", F.when(is_bad(), F.col("record")))
 
 
+def quarantine_load(load_id: str, table: Table) -> str:
+    """The load under which the quarantine holds what a load of a staging table refused."""
+    return f"{load_id}-{table.name}"
+
+
 def quarantine(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> None:
     """Set aside the bad records among those `checked` for `table`, with their file and full text."""
     warehouse.create(QUARANTINE)
-    warehouse.append(QUARANTINE, rejected(checked, table).hint("rebalance"), f"{load_id}-{table.name}")
+    warehouse.append(QUARANTINE, rejected(checked, table).hint("rebalance"), quarantine_load(load_id, table))
 
 
 def load_records(
@@ -39,29 +53,33 @@ def load_records(
     *,
     strict: bool = False,
 ) -> None:
-    """Append the good `records` to a staging table, repeats included; each record is parsed once.
+    """Append the good `records` to a staging table, repeats included; each record is checked once.
 
-    Bad records go to the quarantine, or with `strict` fail the load and leave the table as it was.
+    Bad records go to the quarantine, or with `strict` fail the load and leave the table as it was. The checked records
+    wait in the shared folder meanwhile, so a lost executor does not cost a second pass over the raw files.
     """
     load_id = load_id or new_load_id()
-    with cached(_checked_once(records, table, paths)) as checked:
+    with stored(_checked_once(records, table, paths)) as checked:
         if not strict:
             quarantine(warehouse, table, checked, load_id)
         elif bad := rejected(checked, table).first():
             where = f"{bad.path}, column {bad.column_name}" if bad.column_name else bad.path
             raise BadRecordError(f"{table.name}: {bad.reason} record in {where}")
+        elif warehouse.exists(QUARANTINE):
+            warehouse.remove_loads(QUARANTINE, {quarantine_load(load_id, table)})
         warehouse.append(table, accepted(checked, table), load_id)
 
 
 def load_events(
-    warehouse: Warehouse, logs: str, manifest: str, load_id: str | None = None, *, strict: bool = False
+    warehouse: Warehouse, logs: Files, manifest: str, load_id: str | None = None, *, strict: bool = False
 ) -> None:
     """Load the JSON-lines files under `logs`. The manifest is checked before any of them is read."""
-    paths = read_manifest(warehouse.spark, manifest, STAGING_EVENTS)
-    load_records(warehouse, STAGING_EVENTS, read_lines(warehouse.spark, logs), paths, load_id, strict=strict)
+    table = warehouse.definition(STAGING_EVENTS)
+    paths = read_manifest(warehouse.spark, manifest, table)
+    load_records(warehouse, table, read_lines(warehouse.spark, logs), paths, load_id, strict=strict)
 
 
-def load_songs(warehouse: Warehouse, songs: str, load_id: str | None = None, *, strict: bool = False) -> None:
+def load_songs(warehouse: Warehouse, songs: Files, load_id: str | None = None, *, strict: bool = False) -> None:
     """Load the catalog files under `songs`, one record each, matching JSON keys to column names."""
     records = read_whole_files(warehouse.spark, songs)
     load_records(warehouse, STAGING_SONGS, records, by_name(STAGING_SONGS), load_id, strict=strict)
@@ -76,7 +94,7 @@ def load_folders(
     with a `bad_file` to look at where it failed.
     """
     sound = F.col("bad_records") == 0
-    with cached(_checked_once(records, table, paths)) as checked:
+    with stored(_checked_once(records, table, paths)) as checked:
         per_file = checked.groupBy("path").agg(
             F.count_if(F.col("outcome") != BLANK).alias("records"), F.count_if(is_bad()).alias("bad_records")
         )

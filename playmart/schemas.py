@@ -17,7 +17,7 @@ class Table:
     """A table's name, typed columns and layout.
 
     key: the declared key. It is recorded with the table but never enforced.
-    widths: the byte limits of text columns that differ from the default; loads of raw records check them.
+    widths: the byte limits of text columns that differ from the default; raw loads and strict inserts check them.
     day: the date column by which the stored files are split, if any.
     by_load: whether each load is stored as a partition of its own, which lets it be repeated safely.
     traced: whether each row remembers the file it came from and the day it was staged.
@@ -27,14 +27,14 @@ class Table:
     name: str
     columns: Mapping[str, str] = field(hash=False)
     key: str | None = None
-    widths: Mapping[str, int] = field(default_factory=dict, hash=False)
+    widths: Mapping[str, int | None] = field(default_factory=dict, hash=False)
     day: str | None = None
     by_load: bool = True
     traced: bool = False
     dated_by: str | None = None
 
     def width(self, column: str) -> int | None:
-        """Return the column's limit in UTF-8 bytes, or None if it holds no text."""
+        """Return the column's limit in UTF-8 bytes, or None if it has none."""
         return self.widths.get(column, DEFAULT_TEXT_BYTES) if self.columns[column] == "string" else None
 
     @property
@@ -118,6 +118,7 @@ SONGPLAYS = Table(
         "user_agent": "string",
     },
     key="songplay_id",
+    widths={"song_id": 19, "artist_id": 20},
     dated_by="start_time",
 )
 
@@ -125,6 +126,7 @@ USERS = Table(
     "users",
     {"user_id": "bigint", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"},
     key="user_id",
+    widths={"gender": 1},
 )
 
 SONGS = Table(

@@ -58,8 +58,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the result, on which it bases the choice between broadcasting and shuffling. Once the result is
     written, Spark may release the shuffle files behind it.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but for the length of a block, after which the copy is removed."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
+    try:
+        yield _written(rows, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,32 +1,97 @@
 """Raw files under a prefix, as rows of (path, line_no, record).
 
 A prefix is any URI that Hadoop can reach, and may end in `*`. Credentials and regions are settings of the session.
+
+Spark's readers pass over names that begin with `_` or `.`. These read them, apart from the markers that writers leave.
 """
 
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize
+from playmart.session import materialize, scratch_folder
+from playmart.sources.storage import StoragePath
 
 # Only a line feed ends a record: to JSON, a carriage return is white space.
 LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 # Spark packs only some thirty files into a split, however tiny they are. Left so, a catalog of one record per file
 # would be loaded by a swarm of tasks into as many tiny Parquet files.
 SPLITS_PER_TASK = 1_000
+# What Spark, Hadoop and desktop file managers leave beside data files, and their names for unfinished writes.
+MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|_(started|committed)_.*|\.spark-staging-.*|\.DS_Store"
+    r"|\..*\.crc|.*\._COPYING_"
+)
+
+# A prefix, or a list of files.
+Files = str | Sequence[str]
+
+
+def _is_hidden(path: str) -> bool:
+    name = path.rpartition("/")[2]
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _literal(path: str) -> str:
+    """The path as a glob that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _entries(spark: SparkSession, prefix: str) -> list[str]:
+    """The files and folders at any depth, without markers. Like Spark's readers, this lists them on the driver."""
+    root, entries, depth = StoragePath(spark, prefix), [], 0
+    while level := root.matches("/*" * depth):
+        depth += 1
+        entries += [path for path in level if not any(map(MARKER.fullmatch, path.split("/")[-depth:]))]
+    return entries
+
+
+def data_files(spark: SparkSession, prefix: str) -> list[str]:
+    """The files under a prefix, and any empty folders."""
+    entries = _entries(spark, prefix)
+    return sorted(set(entries) - {path.rpartition("/")[0] for path in entries})
+
+
+def _read(spark: SparkSession, files: Files, load: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """What `load` gives for the files. A hidden folder is named to it, and a hidden file is read from a visible copy."""
+    listed = _entries(spark, files) if isinstance(files, str) else files
+    hidden = {path: StoragePath(spark, path) for path in listed if _is_hidden(path)}
+    unreadable = {path: file for path, file in hidden.items() if not file.is_folder()}
+    named = hidden if isinstance(files, str) else files
+    roots = [files] * isinstance(files, str) + [_literal(path) for path in named if path not in unreadable]
+    parts = [load(roots)] if roots else []
+    if unreadable:
+        copies = StoragePath(spark, scratch_folder(spark, "hidden"))
+        for number, file in enumerate(unreadable.values()):
+            # The name's ending tells Spark whether the file is compressed.
+            file.copy_to(copies / f"{number}/copy{str(file).rpartition('/')[2]}")
+        originals = F.lit([file.uri() for file in unreadable.values()])
+        number = F.regexp_extract("path", r"/([0-9]+)/[^/]*$", 1).cast("int")
+        parts.append(load([_literal(str(copies))]).withColumn("path", F.get(originals, number)))
+    return union_all(parts)
 
 
 def _unnumbered(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS path", "bigint(NULL) AS line_no", "value AS record")
 
 
-def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
+def read_lines(spark: SparkSession, files: Files) -> DataFrame:
     """One record per line of every file. Large files are split among tasks, so `line_no` is left null."""
-    return _unnumbered(spark.read.text(prefix, **LINE_OPTIONS))
+    return _read(spark, files, lambda roots: _unnumbered(spark.read.text(roots, **LINE_OPTIONS)))
 
 
 def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_lines`, but as a stream of the files that land under the prefix."""
+    """Like `read_lines`, but as a stream of the files that land under the prefix.
+
+    A stream cannot see hidden names, so it refuses to start while the prefix holds any.
+    """
+    root = str(StoragePath(spark, prefix))
+    if hidden := [path for path in _entries(spark, prefix) if _is_hidden(path) and path != root]:
+        raise ValueError(f"A stream would skip {len(hidden)} hidden files or folders, such as {', '.join(hidden[:5])}")
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _unnumbered(spark.readStream.options(**limits).text(prefix, **LINE_OPTIONS))
 
@@ -36,14 +101,9 @@ def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
 
     Each split of a file numbers its own lines, and is then shifted by the line count of the splits before it.
     """
-    lines = materialize(
-        spark.read.text(prefix, **LINE_OPTIONS).selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS record",
-        )
-    )
+    columns = ["_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS record"]
+    text = _read(spark, prefix, lambda roots: spark.read.text(roots, **LINE_OPTIONS).selectExpr(*columns))
+    lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
     shifts = materialize(
         lines.groupBy("path", "split")
@@ -53,8 +113,9 @@ def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
     return lookup_join(lines, shifts, ["path", "split"]).selectExpr("path", "serial + shift AS line_no", "record")
 
 
-def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, files: Files) -> DataFrame:
     """One record per file, however many lines it has. The binary reader opens files faster than the text reader."""
-    contents = spark.read.load(prefix, format="binaryFile", recursiveFileLookup=True)
-    text = contents.selectExpr("path", "1L AS line_no", "string(content) AS record")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    columns = ["path", "1L AS line_no", "string(content) AS record"]
+    text = _read(spark, files, lambda roots: reader.load(roots).selectExpr(*columns))
     return text.coalesce(max(spark.sparkContext.defaultParallelism, text.rdd.getNumPartitions() // SPLITS_PER_TASK))

@@ -9,11 +9,13 @@ Days are passed as numbers counted from 1970, since a stray timestamp can lie ou
 
 import dataclasses
 import hashlib
+import itertools
 import json
 import re
 import uuid
-from collections.abc import Set
+from collections.abc import Callable, Mapping, Set
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,14 @@ from playmart.sources.storage import StoragePath
 
 DEFINITION_FILE = "_table.json"
 FINISHED_FOLDER = "_finished"
+MERGED_FILE = "_merged.json"
+GENERATIONS_FOLDER = "_generations"
 KEY_PROPERTY = "playmart.declared_key"
 NEXT_SUFFIX = "__next"
 OLD_SUFFIX = "__old"
+# The load id of a stream's batch. Only a stream's latest batch can ever be written again.
+BATCH_ID = re.compile(r"stream\.(?P<stream>.+)\.(?P<number>[0-9]+)(?P<suffix>-\w+)?")
+COMPACTED = "compacted"
 
 
 def new_load_id() -> str:
@@ -36,11 +43,24 @@ def new_load_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def batch_load_id(stream: str, number: int) -> str:
+    return f"stream.{stream}.{number}"
+
+
+def _latest_batches(load_ids: Set[str]) -> list[str]:
+    batches = sorted(map(BATCH_ID.fullmatch, load_ids), key=lambda batch: int(batch["number"]))
+    return sorted({(batch["stream"], batch["suffix"]): batch[0] for batch in batches}.values())
+
+
 def day_numbers(rows: DataFrame, day: Column | str) -> set[int]:
     """The distinct dates in a column, as days since 1970. The calendar bounds how many there are."""
     return {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()} - {None}
 
 
+def _definition_file(version: int) -> str:
+    return f"_table.{version}.json" if version else DEFINITION_FILE
+
+
 def _valid(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id, re.ASCII):
         raise ValueError(f"A load id takes letters, digits, '_', '.' and '-', not {load_id!r}")
@@ -59,6 +79,7 @@ class Warehouse:
         self.location = str(self._root)
         self.database = "playmart_" + hashlib.sha256(self.location.encode()).hexdigest()[:16]
         folders = self._root.children()
+        self._unsynced: set[str] = set()
         self._sync_catalog(folders)
         self._mid_swap = {name.removesuffix(OLD_SUFFIX) for name in folders if name.endswith(OLD_SUFFIX)}
 
@@ -73,6 +94,8 @@ class Warehouse:
         """The name under which Spark SQL knows a table. A replacement that was cut short is finished first."""
         if table.name in self._mid_swap:
             self._finish_swap(table.name)
+        if table.name in self._unsynced:
+            self._sync_partitions(table.name)
         return self._qualified(table.name)
 
     def exists(self, table: Table) -> bool:
@@ -83,9 +106,7 @@ class Warehouse:
         for table in tables:
             if not self.exists(table):
                 self._declare(table)
-                draft = self._root / f"_{table.name}.json"
-                draft.write_text(json.dumps(dataclasses.asdict(table)))
-                draft.rename(self._root / table.name / DEFINITION_FILE)
+                self._define(table)
 
     def drop(self, *tables: Table) -> None:
         """Drop tables with their data; one that is absent is no error."""
@@ -93,6 +114,37 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
             self._drop(table.name + NEXT_SUFFIX)
 
+    def definition(self, table: Table) -> Table:
+        """The table as it is stored now, with any columns that were added since `table` was declared."""
+        self.sql_name(table)
+        return self._stored_definition(table.name) if self.exists(table) else table
+
+    def add_columns(self, table: Table, columns: Mapping[str, str]) -> Table:
+        """Add columns after the declared ones, and return the new definition. No stored row is rewritten.
+
+        Old files lack the columns and read as null. A column that is there already must have the same type.
+        """
+        current = self.definition(table)
+        if clashes := [name for name, kind in columns.items() if current.stored_columns.get(name, kind) != kind]:
+            raise ValueError(f"{table.name} already has {', '.join(clashes)} with another type")
+        extended = dataclasses.replace(current, columns={**current.columns, **columns})
+        registered = self.spark.table(self.sql_name(table)).columns
+        if missing := {name: kind for name, kind in extended.columns.items() if name not in registered}:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({ddl(missing)})")
+        if extended != current:
+            self._define(extended)
+        return extended
+
+    def _define(self, table: Table) -> None:
+        """Each definition is a file of its own that appears at once, so a failure leaves the one before in force."""
+        draft, folder = self._root / f"_{table.name}.json", self._root / table.name
+        draft.write_text(json.dumps(dataclasses.asdict(table)))
+        draft.rename(folder / _definition_file(len(self._definitions(table.name))))
+
+    def _definitions(self, name: str) -> list[StoragePath]:
+        files = (self._root / name / _definition_file(version) for version in itertools.count())
+        return list(itertools.takewhile(StoragePath.exists, files))
+
     def declared_key(self, table: Table) -> str | None:
         """The key recorded when the table was created."""
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect()
@@ -119,10 +171,49 @@ class Warehouse:
         """Add rows as one load. They stay invisible until all are written.
 
         Writing a load again under the same id takes the place of its earlier rows, so a retry never doubles them.
+        A batch that has been compacted since is stored already, and is not written again.
         """
         if not table.by_load:
             raise ValueError(f"{table.name} is not stored by load; replace it, or some of its days")
-        self._insert(table, rows.withColumn(LOAD_ID, F.lit(_valid(load_id or new_load_id()))))
+        if load_id in self._merged_batches(table):
+            return
+        if load_id:
+            # Overwriting alone would leave the earlier rows of any partition in which no new row falls.
+            self.remove_loads(table, {_valid(load_id)})
+        self._insert(table, rows.withColumn(LOAD_ID, F.lit(load_id or new_load_id())))
+
+    def partitions(self, table: Table) -> list[dict[str, str]]:
+        """The values of the partition columns for each stored partition."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
+        return [dict(map(unquote, step.split("=", 1)) for step in row[0].split("/")) for row in listed]
+
+    def loads(self, table: Table) -> set[str]:
+        """The ids of the loads that have rows in the table."""
+        return {partition[LOAD_ID] for partition in self.partitions(table)}
+
+    def remove_loads(self, table: Table, load_ids: Set[str]) -> None:
+        """Drop the rows that these loads wrote. No other file is touched, and an unknown load is no error."""
+        self.drop_partitions(table, [each for each in self.partitions(table) if each[LOAD_ID] in load_ids])
+
+    def drop_partitions(self, table: Table, partitions: list[dict[str, str]]) -> None:
+        specs = (", ".join(f"`{name}` = {quoted(value)}" for name, value in each.items()) for each in partitions)
+        if clauses := ", ".join(f"PARTITION ({spec})" for spec in specs):
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {clauses}")
+
+    def compact(self, table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the batches that streams wrote into one load of few large files, after passing them through `reduce`.
+
+        Named loads stay apart, so that they can still be undone. The table is rewritten as by `replace`, together with
+        a note of each stream's latest batch, which a restart may offer again. Without new batches nothing is done.
+        """
+        batches = set(filter(BATCH_ID.fullmatch, self.loads(table)))
+        if batches:
+            rows = self.read(table, bookkeeping=True)
+            streamed = F.col(LOAD_ID).startswith("stream.") | (F.col(LOAD_ID) == COMPACTED)
+            merged = reduce(rows.where(streamed)).withColumn(LOAD_ID, F.lit(COMPACTED))
+            packed = merged.unionByName(rows.where(~streamed)).hint("rebalance", LOAD_ID)
+            ordered = packed.sortWithinPartitions(LOAD_ID, table.dated_by) if table.dated_by else packed
+            self._replace(table, ordered, _latest_batches(batches | set(self._merged_batches(table))))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Exchange the table's contents for `rows`, which may be derived from the table itself.
@@ -131,12 +222,23 @@ class Warehouse:
         leaves the old contents; a stop between the renames is finished when the table is next used.
         """
         self.create(table)
-        successor = dataclasses.replace(table, name=table.name + NEXT_SUFFIX)
+        self._replace(table, rows, self._merged_batches(table))
+
+    def _merged_batches(self, table: Table) -> list[str]:
+        self.sql_name(table)
+        note = self._root / table.name / MERGED_FILE
+        return json.loads(note.read_text()) if note.exists() else []
+
+    def _replace(self, table: Table, rows: DataFrame, merged_batches: list[str]) -> None:
+        successor = dataclasses.replace(self.definition(table), name=table.name + NEXT_SUFFIX)
         self._drop(successor.name)
         self.create(successor)
-        self._insert(successor, rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(new_load_id())))
+        loaded = rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(new_load_id()))
+        self._insert(dataclasses.replace(table, name=successor.name), loaded)
         for load_id in (self._root / table.name / FINISHED_FOLDER).children():
             self.mark_finished(successor, load_id)
+        if merged_batches:
+            (self._root / successor.name / MERGED_FILE).write_text(json.dumps(merged_batches))
         self._mid_swap.add(table.name)
         self._rename(table.name, table.name + OLD_SUFFIX)
         self._finish_swap(table.name)
@@ -155,8 +257,7 @@ class Warehouse:
             filled = day_numbers(rows, table.day)
             self._insert(table, rows)
         stale = self.read_days(table, clearing - filled).select(F.col(table.day).cast("string")).distinct().collect()
-        if partitions := ", ".join(f"PARTITION (`{table.day}` = {quoted(row[0])})" for row in stale):
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {partitions}")
+        self.drop_partitions(table, [row.asDict() for row in stale])
 
     def mark_finished(self, table: Table, load_id: str) -> None:
         """Record that a load has completed this table. The record lasts until the table is dropped."""
@@ -165,8 +266,22 @@ class Warehouse:
     def is_finished(self, table: Table, load_id: str) -> bool:
         return self.exists(table) and (self._root / table.name / FINISHED_FOLDER / _valid(load_id)).exists()
 
+    def finished_loads(self, table: Table) -> list[str]:
+        return (self._root / table.name / FINISHED_FOLDER).children() if self.exists(table) else []
+
+    @property
+    def generation(self) -> int:
+        """How often the warehouse has been reset. Progress that was saved in another generation does not apply."""
+        return len((self._root / GENERATIONS_FOLDER).children())
+
+    def start_generation(self) -> None:
+        (self._root / GENERATIONS_FOLDER / new_load_id()).write_text("")
+
     def _sync_catalog(self, folders: list[str]) -> None:
-        """Make the catalog agree with the folders. Spark's default one knows nothing of what other sessions did."""
+        """Make the catalog agree with the folders. Spark's default one knows nothing of what other sessions did.
+
+        Listing partitions is the costly part, so a table's are synced only when it is first used.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}")
         listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
         known = {row.tableName for row in listed if not row.isTemporary}
@@ -176,10 +291,10 @@ class Warehouse:
             if (self._root / name / DEFINITION_FILE).exists():
                 if name not in known:
                     self._adopt(self._stored_definition(name))
-                self._sync_partitions(name)
+                self._unsynced.add(name)
 
     def _stored_definition(self, name: str) -> Table:
-        return Table(**{**json.loads((self._root / name / DEFINITION_FILE).read_text()), "name": name})
+        return Table(**{**json.loads(self._definitions(name)[-1].read_text()), "name": name})
 
     def _adopt(self, table: Table) -> None:
         """Spark creates a managed table only over an empty folder, so declare it elsewhere and then point it home."""
@@ -192,6 +307,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} SET LOCATION {quoted(self._root / table.name)}")
 
     def _sync_partitions(self, name: str) -> None:
+        self._unsynced.discard(name)
         if self._stored_definition(name).partition_columns:
             self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
 
@@ -207,13 +323,17 @@ class Warehouse:
         self.spark.sql(" ".join(clauses))
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        """Write rows, bound to the table's columns by name, over the partitions that they fall in."""
+        """Write rows, bound to the table's columns by name, over the partitions that they fall in.
+
+        A column that was added to the stored table after `table` was declared is null, unless the rows have it.
+        """
         if table.traced:
             defaults = {SOURCE_FILE: F.lit(None), STAGED_ON: F.lit(datetime.now(UTC).date())}
             rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         if table.dated_by:
             rows = rows.withColumn(STARTED_ON, F.to_date(table.dated_by))
-        rows = rows.select(*table.stored_columns)
+        added = self.spark.table(self.sql_name(table)).columns
+        rows = rows.select(*(name if name in table.stored_columns or name in rows.columns else F.lit(None) for name in added))
         if table.day:
             # Few files per day, while a day too large for one task is still split.
             rows = rows.hint("rebalance", table.day)
@@ -230,6 +350,7 @@ class Warehouse:
                 self._sync_partitions(name + OLD_SUFFIX)
                 self._rename(name + NEXT_SUFFIX, name)
             self._sync_partitions(name)
+            self._sync_partitions(name + OLD_SUFFIX)
             self._drop(name + OLD_SUFFIX)
         self._mid_swap.discard(name)
 
@@ -243,4 +364,5 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {self._qualified(new_name)}")
 
     def _drop(self, name: str) -> None:
+        self._unsynced.discard(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")

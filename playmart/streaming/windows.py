@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import present
-from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, hour_number, hour_timestamp, utc_date
+from playmart.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    exact_timestamp,
+    floor_div,
+    has_time,
+    hour_number,
+    hour_timestamp,
+    utc_date,
+)
 from playmart.maintenance.ledger import record
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
@@ -61,7 +70,10 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, load_id: str) ->
     A play first delivered more than two days after its own day is counted apart, and listed in `late_plays`.
     """
     warehouse.create(HOURLY_PLAYS, LATE_PLAYS)
-    days = record(warehouse, HOURLY_LEDGER, star.plays(events), load_id)
+    summarize_hours(warehouse, record(warehouse, HOURLY_LEDGER, star.plays(events), load_id))
+
+
+def summarize_hours(warehouse: Warehouse, days: set[int]) -> None:
     delivered = warehouse.read_days(HOURLY_LEDGER, days).groupBy("play_date", *PLAY)
     late = F.datediff("log_date", "play_date") > ALLOWED_DAYS_LATE
     with cached(delivered.agg(F.min("log_date").alias("log_date"))) as plays:
@@ -70,7 +82,7 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, load_id: str) ->
             F.count_distinct(F.when(~late, F.col("userid"))).alias("listeners"),
             F.count_if(late).alias("late_plays"),
         )
-        warehouse.replace_days(HOURLY_PLAYS, counts)
+        warehouse.replace_days(HOURLY_PLAYS, counts, clearing=days)
         warehouse.replace_days(LATE_PLAYS, plays.where(late), clearing=days)
 
 
@@ -78,8 +90,12 @@ def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str)
     """Keep in `trending_artists` the ten artists with the most listeners in 24-hour windows, one every 6 hours."""
     warehouse.create(TRENDING)
     slide_start = floor_div("ts", SLIDE_MS) * SLIDE_MS
-    heard = star.plays(events).where(present("userid", "artist")).select(slide_start.alias("ts"), "artist", "userid")
-    days = record(warehouse, TRENDING_LEDGER, heard.distinct(), load_id)
+    usable = star.plays(events).where(present("userid", "artist") & has_time())
+    heard = usable.select(slide_start.alias("ts"), "artist", "userid")
+    summarize_trends(warehouse, record(warehouse, TRENDING_LEDGER, heard.distinct(), load_id))
+
+
+def summarize_trends(warehouse: Warehouse, days: set[int]) -> None:
     # A window starts on the day of a play or the day before, and takes in plays of the day after its start.
     start_days = days | {day - 1 for day in days}
     starts = F.sequence(F.col("ts") - (SLIDES_PER_WINDOW - 1) * SLIDE_MS, "ts", F.lit(SLIDE_MS))
@@ -92,4 +108,4 @@ def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str)
     )
     leaders = top_per_group(audiences, ["start"], [F.desc("listeners"), "artist"], TRENDING_ARTISTS)
     dated = leaders.withColumns({"window_start": exact_timestamp("start"), "start_date": utc_date("start")})
-    warehouse.replace_days(TRENDING, dated)
+    warehouse.replace_days(TRENDING, dated, clearing=start_days)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playmart import Warehouse, build_session
+from playmart.plans.etl import RawFiles
+from tests.support.raw_files import write_raw_files
 from tests.support.snapshots import awkward_tables, write_snapshot
 
 # Each plan runs once and on few rows, so the JVM's optimizing compiler and a large young heap would only cost time.
@@ -36,6 +38,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def raw(tmp_path: Path) -> RawFiles:
+    return write_raw_files(tmp_path)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Change session settings for the length of one test."""

@@ -10,11 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from playmart import Warehouse
 from playmart.definitions import streamed_definition
-from playmart.schemas import QUARANTINE, SONGPLAYS, ddl
+from playmart.maintenance import ledger
+from playmart.plans import etl
+from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, ddl
 from playmart.sources.files import stream_lines
 from playmart.sources.manifest import LOG_KEYS, by_keys
 from playmart.sources.snapshot import Snapshot
-from playmart.streaming import loads, runner, timelines, windows
+from playmart.sources.warehouse import batch_load_id
+from playmart.streaming import loads, purge, runner, timelines, windows
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, select
 from tests.support.snapshots import COLUMNS, arrow_table, day, frame, play, read_rows
 
@@ -28,7 +31,7 @@ def crashing_once(job: runner.BatchJob, batch_number: int) -> runner.BatchJob:
 
     def crashing(warehouse, batch, load_id):
         job(warehouse, batch, load_id)
-        if load_id.endswith(f"-{batch_number}") and not crashed:
+        if load_id.endswith(f".{batch_number}") and not crashed:
             crashed.append(load_id)
             raise RuntimeError("lost before the batch was committed")
 
@@ -63,7 +66,8 @@ def replay_shuffled(warehouse: Warehouse, job: runner.BatchJob, snapshot: str, l
 )
 def test_a_stream_that_crashes_and_restarts_matches_its_definition(warehouse, awkward, tmp_path, job, table):
     replay_shuffled(warehouse, job, awkward, tmp_path / "landing")
-    assert_matches_sql(warehouse.read(table).drop(*table.partition_columns), awkward, streamed_definition(table))
+    result = loads.current_users(warehouse) if table == loads.CURRENT_USERS else warehouse.read(table)
+    assert_matches_sql(result.drop(*table.partition_columns), awkward, streamed_definition(table))
 
 
 def test_streamed_facts_appear_once_under_unique_ids(spark, warehouse, awkward, tmp_path):
@@ -93,7 +97,7 @@ def test_log_files_are_staged_exactly_once_as_they_land(spark, warehouse, tmp_pa
 
 def apply(warehouse: Warehouse, job: runner.BatchJob, *batches: list[dict]) -> None:
     for number, batch in enumerate(batches):
-        job(warehouse, frame(warehouse.spark, "app_log", batch), f"batch-{number}")
+        job(warehouse, frame(warehouse.spark, "app_log", batch), batch_load_id("test", number))
 
 
 def at(offset_ms: int) -> datetime:
@@ -123,3 +127,59 @@ def test_late_plays_are_set_aside_unless_they_are_copies(warehouse):
     apply(warehouse, windows.count_hourly_plays, [play(1, 0)], late)
     assert_rows(warehouse.read(windows.HOURLY_PLAYS).drop("play_date"), [(MIDNIGHT, "free", 2, 2, 1)])
     assert_rows(warehouse.read(windows.LATE_PLAYS).select("userid", "log_date"), [(3, day(3))])
+
+
+def test_a_stream_refills_a_warehouse_that_was_reset(spark, warehouse, raw):
+    for _ in range(2):
+        etl.reset_warehouse(warehouse)
+        runner.drain(warehouse, "logs", stream_lines(spark, raw.logs), loads.stage_events(by_keys(LOG_KEYS)))
+        assert warehouse.read(STAGING_EVENTS).count() == 4
+
+
+def test_a_batch_that_is_retried_after_compaction_doubles_nothing(spark, warehouse, raw):
+    job = crashing_once(loads.stage_events(by_keys(LOG_KEYS)), batch_number=1)
+    stream = stream_lines(spark, raw.logs, files_per_batch=1)
+    with pytest.raises(StreamingQueryException):
+        runner.drain(warehouse, "logs", stream, job)
+    loads.compact_streamed(warehouse)
+    compacted = warehouse.read(STAGING_EVENTS).inputFiles()
+    runner.drain(warehouse, "logs", stream, job)
+    loads.compact_streamed(warehouse)
+    assert len(compacted) == 1 and warehouse.read(STAGING_EVENTS).inputFiles() == compacted
+    assert (warehouse.read(STAGING_EVENTS).count(), warehouse.read(QUARANTINE).count()) == (4, 1)
+
+
+def test_a_small_batch_of_listeners_rewrites_nothing_and_partitions_stay_few(warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_USER_BATCHES", 3)
+    apply(warehouse, loads.upsert_current_users, [play(user, 5) for user in range(100)])
+    before = set(warehouse.read(loads.CURRENT_USERS).inputFiles())
+    for number, level in enumerate(["a", "b", "c"], 1):
+        assert before <= set(warehouse.read(loads.CURRENT_USERS).inputFiles())
+        assert warehouse.read(loads.CURRENT_USERS).count() == 99 + number
+        batch = frame(warehouse.spark, "app_log", [play(1, 10 - number, level=level)])
+        loads.upsert_current_users(warehouse, batch, batch_load_id("test", number))
+    assert len(warehouse.loads(loads.CURRENT_USERS)) == 1 and warehouse.read(loads.CURRENT_USERS).count() == 100
+    assert_rows(loads.current_users(warehouse).where("level <> 'free'").select("user_id", "level"), [(1, "a")])
+
+
+def test_the_loads_of_a_ledger_stay_few(warehouse, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_LOADS_PER_DAY", 2)
+    apply(warehouse, ledger.refresh_daily_plays, *([play(1, 0), play(user, user)] for user in range(2, 7)))
+    assert len(warehouse.partitions(ledger.DAILY_PLAYS_LEDGER)) == 1
+    assert_rows(warehouse.read(ledger.DAILY_PLAYS), [(day(0), "Ava", 6, 6)])
+
+
+def test_erased_listeners_leave_every_derived_table_and_stay_out(spark, warehouse):
+    # One time is in nanoseconds, and so counts as null.
+    batch = [play(1, 0), play(2, 5), play(2, 3 * DAY), play(None, 7), play(3, 10**18)]
+    jobs = (loads.upsert_current_users, windows.count_hourly_plays, windows.rank_trending_artists, timelines.cut_listening_sessions)
+    for job in jobs:
+        apply(warehouse, job, batch)
+    purge.purge_derived_tables(warehouse, spark.range(2, 3))
+    for job in jobs:
+        job(warehouse, frame(spark, "app_log", batch), "again")
+    for table in filter(warehouse.exists, purge.PERSONAL_TABLES):
+        users = warehouse.read(table).select("userid" if "userid" in table.columns else "user_id")
+        assert {row[0] for row in users.collect()} <= {1, None}
+    assert_rows(warehouse.read(windows.HOURLY_PLAYS).drop("play_date"), [(MIDNIGHT, "free", 2, 1, 0)])
+    assert_rows(warehouse.read(windows.TRENDING).select("listeners"), [(1,)] * 4)

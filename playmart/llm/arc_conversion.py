@@ -116,7 +116,9 @@ def _record(offset: int, version: int, header: re.Match, block: bytes) -> ArcRec
         date, problem = UNKNOWN_DATE, "impossible date"
     if len(block) < int(header["length"]):
         problem = "truncated"
-    return ArcRecord(offset, version, url, header["ip"].decode(), date, header["type"].decode("latin-1"), block, problem)
+    return ArcRecord(
+        offset, version, url, header["ip"].decode(), date, header["type"].decode("latin-1"), block, problem
+    )
 
 
 def warc_record(record: ArcRecord, path: str, original: dict | None = None) -> bytes:
@@ -193,7 +195,8 @@ def convert_arcs(
     files = archive_files(spark, source)
     index = materialize(index_arcs(files))
     payload = ["payload_digest", "payload_bytes"]
-    large = index.where("record_type = 'response' AND problem IS NULL").where(F.col("payload_bytes") >= min_revisit_bytes)
+    intact = index.where("record_type = 'response' AND problem IS NULL")
+    large = intact.where(F.col("payload_bytes") >= min_revisit_bytes)
     rank = F.col("date") if precedence is None else precedence
     best = F.max(F.struct(rank.alias("rank"), "record_id", "url", "date")).alias("original")
     repeated = large.groupBy(*payload).agg(best, F.count("*").alias("copies")).where("copies > 1")
@@ -203,7 +206,8 @@ def convert_arcs(
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
-            for path, content, listed in zip(batch["path"].to_pylist(), batch["content"], batch["revisits"], strict=True):
+            paths = batch["path"].to_pylist()
+            for path, content, listed in zip(paths, batch["content"], batch["revisits"], strict=True):
                 originals = {revisit["offset"]: revisit["original"] for revisit in listed.as_py() or []}
                 for record in read_arc(opened(content)):
                     if record.url:

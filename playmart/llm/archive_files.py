@@ -18,7 +18,7 @@ ROWS_PER_BATCH = 1024
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `content` of every file below the folder. A task holds one file, usually some 100 MB, at a time."""
+    """The `path` and `content` of every file below the folder. A task holds a whole file, usually about 100 MB."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "content")
 
 
@@ -51,7 +51,9 @@ def row_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def write_archives(rows: DataFrame, records: Callable[[Iterable[pa.RecordBatch]], Iterator[bytes]], folder: str) -> None:
+def write_archives(
+    rows: DataFrame, records: Callable[[Iterable[pa.RecordBatch]], Iterator[bytes]], folder: str
+) -> None:
     """Write the records that a task makes of its `rows` to a new folder, each as a gzip member of its own.
 
     Spark's text writer commits the files, so a task that is run again leaves nothing behind. It passes bytes through

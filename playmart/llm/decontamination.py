@@ -83,7 +83,8 @@ class BlockMaxIndex:
             blocks, cells = blocks[open_blocks], cells[open_blocks]
             counts = self.block_postings[blocks + 1] - self.block_postings[blocks]
             postings = ranges(self.block_postings[blocks], counts)
-            slots = np.repeat((cells - self.block_ranges[blocks]) * SECTIONS_PER_BLOCK, counts) + self.sections[postings]
+            query_starts = (cells - self.block_ranges[blocks]) * SECTIONS_PER_BLOCK
+            slots = np.repeat(query_starts, counts) + self.sections[postings]
             scores = np.bincount(slots, self.weights[postings])
             for slot in np.flatnonzero(scores >= threshold).tolist():
                 query, section = divmod(slot, width * SECTIONS_PER_BLOCK)
@@ -92,7 +93,9 @@ class BlockMaxIndex:
 
 def halved_items(benchmark: DataFrame) -> DataFrame:
     """Items of one `text` as a `question` and an `answer`: the first half of the words, and the rest."""
-    items = benchmark.select("item_id", F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0).alias("words"))
+    items = benchmark.select(
+        "item_id", F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0).alias("words")
+    )
     return items.selectExpr(
         "item_id",
         "array_join(slice(words, 1, (size(words) + 1) div 2), ' ') AS question",
@@ -140,7 +143,9 @@ def _encoded(items: DataFrame) -> DataFrame:
             words = Words.of(batch["text"]).normalized()
             asked = Words.of(batch["question"]).normalized().counts.astype(np.int64)
             terms = list_array(words.hashes().view(np.int64), words.counts)
-            yield pa.record_batch({"entry": batch["entry"], "item_id": batch["item_id"], "n_asked": asked, "terms": terms})
+            yield pa.record_batch(
+                {"entry": batch["entry"], "item_id": batch["item_id"], "n_asked": asked, "terms": terms}
+            )
 
     texts = items.where("item_id IS NOT NULL").selectExpr(
         "cast(item_id AS bigint) AS item_id", "cast(question AS string)", "concat_ws(' ', question, answer) AS text"
@@ -163,10 +168,14 @@ def _postings(encoded: DataFrame) -> DataFrame:
     rarity = counts.groupBy("term").agg(F.log1p((total - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("idf"))
     score = F.expr(f"idf * tf * {K1 + 1} / (tf + {K1} * ({1 - B} + {B} * length / {mean_length}D))")
     scored = lookup_join(counts, rarity, ["term"]).withColumn("score", score)
-    return scored.selectExpr("entry", "section", "term", "score / sum(score) OVER (PARTITION BY entry, section) AS weight")
+    return scored.selectExpr(
+        "entry", "section", "term", "score / sum(score) OVER (PARTITION BY entry, section) AS weight"
+    )
 
 
-def _search_shard(texts: DataFrame, items: pa.Table, postings: pa.Table, min_score: float, min_overlap: float) -> DataFrame:
+def _search_shard(
+    texts: DataFrame, items: pa.Table, postings: pa.Table, min_score: float, min_overlap: float
+) -> DataFrame:
     places = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
     named, sections = np.unique((places << 32) | postings["section"].to_numpy(), return_inverse=True)
     index = BlockMaxIndex.of(postings["term"].to_numpy().view(np.uint64), sections, postings["weight"].to_numpy())

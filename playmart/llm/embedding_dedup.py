@@ -46,7 +46,8 @@ class ProductCode:
         """A code in which a random vector passes about `passes` filters."""
         random = np.random.default_rng(seed)
         rotation = np.linalg.qr(random.standard_normal((max(dimensions, 2),) * 2))[0][:dimensions]
-        words = [basis @ _unit(random.standard_normal((codewords, basis.shape[1]))).T for basis in np.array_split(rotation, 2, 1)]
+        bases = np.array_split(rotation, 2, axis=1)
+        words = [basis @ _unit(random.standard_normal((codewords, basis.shape[1]))).T for basis in bases]
         probes = _unit(random.standard_normal((CALIBRATION_VECTORS, dimensions)))
         one, other = (np.sort(probes @ half, axis=1)[:, -4 * passes :] for half in words)
         sums = np.sort((one[:, :, None] + other[:, None, :]).ravel())
@@ -79,7 +80,9 @@ def code_shape(vectors: int, min_cosine: float, shared_filters: float) -> tuple[
     return max(MIN_CODEWORDS, math.ceil(math.sqrt(passes / share))), passes
 
 
-def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, shared_filters: float = 12, seed: int = 0) -> DataFrame:
+def near_duplicates(
+    embeddings: DataFrame, min_cosine: float = 0.9, shared_filters: float = 12, seed: int = 0
+) -> DataFrame:
     """Each row's `vec_id` with `n_links`, `component_id`, the least id it reaches by links, and `kept` for that one.
 
     Two rows link if the cosine of their `embedding`, in double precision, is at least `min_cosine`. No pair below it
@@ -107,7 +110,9 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, shared_filte
     links = materialize(found.where("id <> root").selectExpr("id AS src", "root AS dst").distinct())
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = originals.join(degrees, "id", "left").join(components(links), "id", "left")
-    classes = linked.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, id) AS least")
+    classes = linked.selectExpr(
+        "digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, id) AS least"
+    )
     known = skew_join(rows.drop("vector"), classes.where("n_links > 0"), ["digest"], "left")
     result = known.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(least, vec_id) AS component_id")
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -148,7 +153,7 @@ def _with_filters(originals: DataFrame, codewords: int, passes: int, seed: int)
 
 
 def _local_links(filtered: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile and each `id` with links there: their number, and the `root` that it reaches. No pair is emitted."""
+    """Per tile and `id` with links there: their number, and the `root` that it reaches. No pair is emitted."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id").combine_chunks()

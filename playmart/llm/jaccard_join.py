@@ -160,7 +160,9 @@ def _rarest_cells(texts: DataFrame, originals: DataFrame, shingles: int, similar
         F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("cells")
     )
     rarest = ranked.selectExpr("id", "filter(slice(cells, 1, size(cells) - spare), cell -> cell.holders > 1) AS cells")
-    keys = rarest.selectExpr("id", "aggregate(cells.holders, 0L, (sum, n) -> sum + n) AS typicality", "cells.key AS keys")
+    keys = rarest.selectExpr(
+        "id", "aggregate(cells.holders, 0L, (sum, n) -> sum + n) AS typicality", "cells.key AS keys"
+    )
     return materialize(keys.where("size(keys) > 0")).select("id", "typicality", F.explode("keys").alias("key"))
 
 
@@ -219,14 +221,18 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     share many keys, so of the keys that have the same holders only one is kept.
     """
     labelled = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = labelled.groupBy("key", "component").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    sizes = labelled.groupBy("key", "component").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("ids")
+    )
     spans = sizes.groupBy("key").agg(
         F.sum("count").alias("holders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.bit_xor("ids").alias("ids"),
     )
-    unlike = spans.where("outsiders > 0").groupBy("ids", "holders", "outsiders", "largest").agg(F.min("key").alias("key"))
+    unlike = spans.where("outsiders > 0").groupBy("ids", "holders", "outsiders", "largest").agg(
+        F.min("key").alias("key")
+    )
     return materialize(skew_join(labelled, unlike.drop("ids"), ["key"], heat_from=members))
 
 
@@ -258,7 +264,9 @@ def _close_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ne
     row, column = F.pmod(F.hash("id"), rows), F.pmod(F.hash("id"), columns)
     outsider = F.col("component") != F.col("largest")
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda each: F.struct(each.alias("row"), column.alias("column")))
-    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda each: F.struct(row.alias("row"), each.alias("column")))
+    across = F.transform(
+        F.sequence(F.lit(0), columns - 1), lambda each: F.struct(row.alias("row"), each.alias("column"))
+    )
     tiles = F.when(outsider, F.array_union(down, across)).otherwise(down)
     sketched = members.join(sets.select("id", "size", "sketch").hint("merge"), "id")
     placed = sketched.select("*", F.inline(tiles)).withColumns(
@@ -278,7 +286,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = [links(one.as_py(), other.as_py()) for one, other in zip(batch["one"], batch["other"], strict=True)]
+            similar = [
+                links(one.as_py(), other.as_py()) for one, other in zip(batch["one"], batch["other"], strict=True)
+            ]
             yield batch.select(["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
     with_one = skew_join(pairs, sets.selectExpr("id AS src", "shingles AS one"), ["src"])

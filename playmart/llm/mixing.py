@@ -30,7 +30,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def rotating_weights(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight`, dealt from `weights` in turn to the sources by code point, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sized.select("source").distinct().select("source", F.lit(list(weights))[place % len(weights)].alias("weight"))
+    weight = F.lit(list(weights))[place % len(weights)]
+    return sized.select("source").distinct().withColumn("weight", weight)
 
 
 def plan_mix(

@@ -24,7 +24,7 @@ OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 
 
 class Kind(NamedTuple):
-    """A kind of entity. Only a text with the `clue` is searched; `identity` is equal for two spellings of one entity."""
+    """A kind of entity. Only a text with the `clue` is searched; `identity` is the same for all spellings of one."""
 
     name: str
     clue: str
@@ -87,15 +87,19 @@ def revealing_terms(documents: DataFrame, strictness: float = 1.02, min_texts: i
     """
     texts = documents.select(_whole(F.col("text")).alias("text"))
     total, text = texts.count(), F.col("text")
-    found = _entities(text, _mention)
-    mentions = texts.select(F.md5(text).alias("digest"), F.monotonically_increasing_id().alias("row"), F.inline(found))
-    mentions = materialize(mentions)
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    mentions = materialize(numbered.select(F.md5(text).alias("digest"), "row", F.inline(_entities(text, _mention))))
     spread = [F.count_distinct("row").alias("documents"), F.count_distinct("digest").alias("texts")]
-    entities = mentions.groupBy("entity").agg(*spread).where((F.col("texts") >= min_texts) & (F.col("documents") < total))
+    informative = (F.col("texts") >= min_texts) & (F.col("documents") < total)
+    entities = mentions.groupBy("entity").agg(*spread).where(informative)
     recurring = skew_join(mentions, entities.selectExpr("entity", "documents AS with_entity"), ["entity"])
-    nearby = recurring.select("entity", "with_entity", "row", "digest", F.explode(_terms(F.col("context"))).alias("term"))
+    nearby = recurring.select(
+        "entity", "with_entity", "row", "digest", F.explode(_terms(F.col("context"))).alias("term")
+    )
     per_text = nearby.distinct().groupBy("entity", "with_entity", "term", "digest").count()
-    joint = per_text.groupBy("entity", "with_entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("texts"))
+    joint = per_text.groupBy("entity", "with_entity", "term").agg(
+        F.sum("count").alias("both"), F.count("*").alias("texts")
+    )
     pairs = materialize(joint.where(F.col("texts") >= min_texts))
 
     frequencies = _sieved_terms(texts, pairs).groupBy("term").agg(F.count("*").alias("with_term"))
@@ -122,7 +126,9 @@ def sanitise(documents: DataFrame, terms: DataFrame, taxonomy: DataFrame | None
     listed = rows.join(materialize(held.groupBy("doc_id").agg(entries.alias("terms"))), "doc_id", "left")
 
     text, order = F.col("text"), {kind.name: place for place, kind in enumerate(KINDS)}
-    entities = _entities(text, lambda kind, match: _span(match, order[kind.name], kind.name, F.lit(f"<{kind.name.upper()}>")))
+    entities = _entities(
+        text, lambda kind, match: _span(match, order[kind.name], kind.name, F.lit(f"<{kind.name.upper()}>"))
+    )
     words = F.transform(
         _located(text, f"[{LETTER}]+"),
         lambda match: _span(match, len(KINDS), "term", F.try_element_at("terms", F.lower(match["value"]))),
@@ -158,7 +164,9 @@ def _replacements(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     steps = taxonomy.select(F.lower("term").alias("term"), F.posexplode("broader").alias("step", "broader"))
     safe = steps.dropna().join(terms.selectExpr("term AS risky"), F.lower("broader") == F.col("risky"), "left_anti")
     nearest = safe.groupBy("term").agg(F.min(F.struct("step", "broader"))["broader"].alias("broader"))
-    return terms.join(nearest, "term", "left").select("term", F.coalesce("broader", F.lit(REMOVED)).alias("replacement"))
+    return terms.join(nearest, "term", "left").select(
+        "term", F.coalesce("broader", F.lit(REMOVED)).alias("replacement")
+    )
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -174,7 +182,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         earlier = F.slice(F.concat(F.array_repeat(F.lit(0), reach), totals), 1, F.size(totals))
         return F.zip_with(totals, earlier, combine)
 
-    return _once(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, doubled))
+    return _once(
+        values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, doubled)
+    )
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -203,14 +213,18 @@ def _entities(text: Column, describe: Callable[[Kind, Column], Column]) -> Colum
 
     def of_kind(kind: Kind) -> Column:
         valid = F.filter(_located(text, kind.pattern), lambda match: kind.valid(match["value"]))
-        return F.when(text.rlike(kind.clue), F.transform(valid, lambda match: describe(kind, match))).otherwise(F.array())
+        return F.when(
+            text.rlike(kind.clue), F.transform(valid, lambda match: describe(kind, match))
+        ).otherwise(F.array())
 
     return F.when(text.rlike("[0-9@]"), F.concat(*map(of_kind, KINDS))).otherwise(F.array())
 
 
 def _mention(kind: Kind, match: Column) -> Column:
     """The entity and the whole words around it."""
-    before = F.regexp_replace(F.right(match["before"], F.lit(CONTEXT_CHARS)), f"(?s)^(?=.{{{CONTEXT_CHARS}}})[{LETTER}]+", "")
+    before = F.regexp_replace(
+        F.right(match["before"], F.lit(CONTEXT_CHARS)), f"(?s)^(?=.{{{CONTEXT_CHARS}}})[{LETTER}]+", ""
+    )
     after = F.left(match["after"], F.lit(CONTEXT_CHARS))
     after = F.when(F.length(after) < CONTEXT_CHARS, after).otherwise(F.regexp_replace(after, rf"[{LETTER}]+\z", ""))
     entity = F.concat(F.lit(f"{kind.name}:"), kind.identity(match["value"]))

@@ -75,7 +75,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document is `contaminated`, with the benchmark items that it holds and their best score."""
     documents = read_table(spark, folder, "documents")
     leaks = decontamination.find_leaks(documents, benchmark_items(spark, folder))
-    found = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"), F.max("score").alias("best"))
+    found = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("items"), F.max("score").alias("best")
+    )
     return (
         documents.select("doc_id")
         .join(found, "doc_id", "left")
@@ -100,7 +102,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's entities counted by kind, a digest of their places, and those of all spans to be masked."""
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -77,7 +77,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     texts = identified_texts(documents)
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
-    anchored = materialize(recurring(texts, anchors, int(n_words * covered.mean()), key_from=2).toDF("doc_id", "places"))
+    anchored = materialize(
+        recurring(texts, anchors, int(n_words * covered.mean()), key_from=2).toDF("doc_id", "places")
+    )
     n_anchors = anchored.agg(F.sum(F.size("places"))).first()[0] or 0
     n_windows = min(n_words, n_anchors * period)
     repeats = recurring(texts.join(anchored.hint("merge"), "doc_id"), windows, n_windows, key_from=2, spare_first=True)

@@ -67,7 +67,9 @@ def mine_rules(
     ranking = F.struct((-F.col("bad_holders") / F.col("holders")).alias("order"), "holders", "token")
     telling = lookup_join(postings.where("bad > 0"), frequent, ["token"]).groupBy("basket", "bad")
     chosen = telling.agg(F.slice(F.sort_array(F.collect_list(ranking)), 1, mined_tokens)["token"].alias("items"))
-    transactions = materialize(chosen.select(F.explode(F.array_repeat("items", F.col("bad").cast("int"))).alias("items")))
+    transactions = materialize(
+        chosen.select(F.explode(F.array_repeat("items", F.col("bad").cast("int"))).alias("items"))
+    )
 
     # Half an example less, so that rounding cannot lose a combination with exactly the needed count.
     share = min(1.0, (needed - 0.5) / max(total_bad, 1))

@@ -86,7 +86,9 @@ def entity_spans(text: str | None) -> list[tuple[str, int, int]]:
         if kind == "ip":
             return all(len(part.lstrip("0")) < 4 and int(part[-3:]) <= 255 for part in value.split("."))
         if kind == "card":
-            return 12 <= len(digits) <= 19 and sum(sum(divmod(d << (i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
+            return 12 <= len(digits) <= 19 and sum(
+                sum(divmod(d << (i % 2), 10)) for i, d in enumerate(digits)
+            ) % 10 == 0
         return kind == "email" or 9 <= len(digits) <= 15
 
     found = [

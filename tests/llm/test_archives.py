@@ -25,17 +25,34 @@ def arc(version: int, *records: bytes) -> bytes:
 @pytest.mark.parametrize("version", [1, 2])
 def test_declared_lengths_decide_where_records_end(version):
     inner = record("http://inner.example/", b"looks like a record", version)
-    data = arc(version, record("http://a.example/x y", HEAD + inner, version), record("dns:a.example", b"", version, "199611041421"))
+    data = arc(
+        version,
+        record("http://a.example/x y", HEAD + inner, version),
+        record("dns:a.example", b"", version, "199611041421"),
+    )
     found = list(read_arc(io.BytesIO(data)))
-    assert [(each.version, each.record_type, each.problem) for each in found] == [(version, kind, None) for kind in ("warcinfo", "response", "response")]
-    assert (found[1].url, found[1].block, found[2].date) == ("http://a.example/x%20y", HEAD + inner, "1996-11-04T14:21:00Z")
+    assert [(each.version, each.record_type, each.problem) for each in found] == [
+        (version, kind, None) for kind in ("warcinfo", "response", "response")
+    ]
+    assert (found[1].url, found[1].block, found[2].date) == (
+        "http://a.example/x%20y", HEAD + inner, "1996-11-04T14:21:00Z"
+    )
     assert data[found[2].offset :].startswith(b"dns:")
 
 
 def test_damage_is_named_and_reading_goes_on():
-    data = arc(1, b"noise\nmore noise\n", record("http://a.example/", b"x", date="19961399000000"), b"http://b.example/ - 19961104 text/html 99999999999\ncut")
-    assert [each.problem for each in read_arc(io.BytesIO(data))] == [None, "not a header line", "impossible date", "truncated"]
-    cut = gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(arc(1, record("http://a.example/", os.urandom(99_999))))[:-999]))
+    data = arc(
+        1,
+        b"noise\nmore noise\n",
+        record("http://a.example/", b"x", date="19961399000000"),
+        b"http://b.example/ - 19961104 text/html 99999999999\ncut",
+    )
+    assert [each.problem for each in read_arc(io.BytesIO(data))] == [
+        None, "not a header line", "impossible date", "truncated"
+    ]
+    cut = gzip.GzipFile(
+        fileobj=io.BytesIO(gzip.compress(arc(1, record("http://a.example/", os.urandom(99_999))))[:-999])
+    )
     assert list(read_arc(cut))[-1].problem == "damaged compression"
 
 
@@ -43,10 +60,15 @@ def test_round_trip_with_revisits_across_files_and_versions(spark, tmp_path):
     large, small, huge = bytes(range(250)) * 4, b"s" * 999, b"\0" * 17_000_000
     source, target = tmp_path / "arc", tmp_path / "warc"
     (source / "deep").mkdir(parents=True)
-    payloads = {"old": large, "new": large, "small1": small, "small2": small, "empty": b"", "huge": huge, "ftp": b"raw\n\nbytes"}
+    payloads = {
+        "old": large, "new": large, "small1": small, "small2": small, "empty": b"", "huge": huge, "ftp": b"raw\n\nbytes"
+    }
     first = [record(f"http://{name}.example/", HEAD + payloads[name]) for name in ("old", "old", "small1", "empty")]
     (source / "one.arc").write_bytes(arc(1, *first, b"noise\n", record("ftp://ftp.example/", payloads["ftp"])))
-    second = [record(f"http://{name}.example/", HEAD + payloads[name], 2, "20010203040506") for name in ("new", "small2", "huge")]
+    second = [
+        record(f"http://{name}.example/", HEAD + payloads[name], 2, "20010203040506")
+        for name in ("new", "small2", "huge")
+    ]
     (source / "deep" / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, [arc(2), *second])))
 
     index = convert_arcs(spark, str(source), str(target))
@@ -57,10 +79,18 @@ def test_round_trip_with_revisits_across_files_and_versions(spark, tmp_path):
     for name, row in named:
         assert row.declared_digest == "sha1:" + hashlib.sha1(payloads[name]).hexdigest()
         assert row.record_type == {"old": "revisit", "ftp": "resource"}.get(name, "response")
-        assert (bytes(row.payload), row.refers_to) == ((b"", dict(named)["new"].record_id) if name == "old" else (payloads[name], None))
-
-    written = [fields for path in target.glob("part-*") for fields, _ in read_warc(io.BytesIO(gzip.decompress(path.read_bytes())))]
-    assert len(written) == 10 and {fields["warc-date"] for fields in written} == {"1996-11-04T14:21:03Z", "2001-02-03T04:05:06Z"}
+        assert (bytes(row.payload), row.refers_to) == (
+            (b"", dict(named)["new"].record_id) if name == "old" else (payloads[name], None)
+        )
+
+    written = [
+        fields
+        for path in target.glob("part-*")
+        for fields, _ in read_warc(io.BytesIO(gzip.decompress(path.read_bytes())))
+    ]
+    assert len(written) == 10 and {fields["warc-date"] for fields in written} == {
+        "1996-11-04T14:21:03Z", "2001-02-03T04:05:06Z"
+    }
 
 
 def test_no_records(spark, tmp_path):

@@ -24,7 +24,9 @@ def test_decoding_lists_every_direction_above_the_threshold():
     code, vectors = ProductCode.random(64, 40, 6, [1]), pairs_at(0.9, 200)[0]
     scores = ((vectors @ code.halves[0])[:, :, None] + (vectors @ code.halves[1])[:, None, :]).reshape(200, -1)
     limits = np.minimum(code.threshold, np.sort(scores)[:, -code.min_passes])
-    assert sorted(zip(*code.decode(vectors), strict=True)) == sorted(zip(*np.nonzero(scores >= limits[:, None]), strict=True))
+    assert sorted(zip(*code.decode(vectors), strict=True)) == sorted(
+        zip(*np.nonzero(scores >= limits[:, None]), strict=True)
+    )
 
 
 @pytest.mark.parametrize("rows", [1_000, 100_000, 100_000_000])
@@ -54,8 +56,30 @@ def test_a_crowd_cut_into_blocks_has_each_link_counted_once(spark, monkeypatch):
 
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
-    useless = [None, None, [], [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [nan, 1.0], [nan, 1.0], [inf, 1.0], [inf, 1.0]]
-    rows = [*enumerate(useless), (20, [1e38, 1e38]), (21, [1e-40, 1e-40]), (22, [1.0, 1.0, 0.0]), (23, [-2.0]), (24, [-5.0]), (25, [1.0]), (25, [1.0])]
+    useless = [
+        None,
+        None,
+        [],
+        [],
+        [0.0, 0.0],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, None],
+        [nan, 1.0],
+        [nan, 1.0],
+        [inf, 1.0],
+        [inf, 1.0],
+    ]
+    rows = [
+        *enumerate(useless),
+        (20, [1e38, 1e38]),
+        (21, [1e-40, 1e-40]),
+        (22, [1.0, 1.0, 0.0]),
+        (23, [-2.0]),
+        (24, [-5.0]),
+        (25, [1.0]),
+        (25, [1.0]),
+    ]
     embeddings = spark.createDataFrame([*rows, (None, [1.0])], EMBEDDINGS).selectExpr("*", "1 AS id", "2 AS vector")
     linked = [(20, 1, 20), (21, 1, 20), (22, 0, 22), (23, 1, 23), (24, 1, 23), (25, 1, 25), (25, 1, 25)]
     expected = [(i, 0, i) for i in range(len(useless))] + linked

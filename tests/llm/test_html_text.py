@@ -21,11 +21,14 @@ STORY_TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}\nThe end."
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{OTHER}</aside><footer>{OTHER}</footer>",
+        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article>"
+        f"<aside>{OTHER}</aside><footer>{OTHER}</footer>",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Imprint</div><div><ul>{LINKS}</ul></div><div>© Site</div>",
-        f"<div id='cookieNotice'><p>{OTHER}</div><div class='post'>{STORY}</div><div id='comments'><article>{OTHER}</article></div>",
+        f"<div id='cookieNotice'><p>{OTHER}</div><div class='post'>{STORY}</div>"
+        f"<div id='comments'><article>{OTHER}</article></div>",
         f"<body class='sidebar'><form><div class='has-sidebar'><main>{STORY}<form><label>Search</label></form></main>",
-        f"<main><article>{STORY}<div class='ad-slot'>{OTHER}</div><ul>{LINKS}</ul></article><article><p>A teaser</article></main>",
+        f"<main><article>{STORY}<div class='ad-slot'>{OTHER}</div><ul>{LINKS}</ul></article>"
+        "<article><p>A teaser</article></main>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td class=sidebar>{OTHER}</table><p hidden>{OTHER}",
         f"<title>T</title><style>p {{}}</style><script>var a = '<p>{OTHER}'</script><!-- {OTHER} --><![if IE]>{STORY}",
     ],
@@ -35,24 +38,54 @@ def test_furniture_goes_and_the_whole_article_stays(page):
 
 
 def test_a_short_block_takes_the_label_of_its_neighbors():
-    page = f"<div><p>{FIRST}</div><div><p>Kept</div><div><p>{SECOND}</div><ul>{LINKS}</ul><div><p>Lost</div><ul>{LINKS}</ul>"
+    page = f"<div><p>{FIRST}</div><div><p>Kept</div><div><p>{SECOND}</div>"
+    page += f"<ul>{LINKS}</ul><div><p>Lost</div><ul>{LINKS}</ul>"
     assert main_text(page) == f"{FIRST}\nKept\n{SECOND}"
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><header><h1> A&amp;B\n&lt;p&gt; </h1></header><p>un<b>bro</b>ken&nbsp;&#x1F600;<br>next<br> <br>last <a href=x>l</a>"
+    page = "<article><header><h1> A&amp;B\n&lt;p&gt; </h1></header>"
+    page += "<p>un<b>bro</b>ken&nbsp;&#x1F600;<br>next<br> <br>last <a href=x>l</a>"
     assert main_text(page) == "A&B <p>\nunbroken 😀 next\nlast l"
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p", "</p>", "<a href>", "<div class>", ">", "<![", "<!--", "&#", "9" * 5000, "&#xD800;", "x ", "<br>", "<article>", "</"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                "<p",
+                "</p>",
+                "<a href>",
+                "<div class>",
+                ">",
+                "<![",
+                "<!--",
+                "&#",
+                "9" * 5000,
+                "&#xD800;",
+                "x ",
+                "<br>",
+                "<article>",
+                "</",
+            ]
+        )
+    )
+)
 def test_broken_markup_gives_some_text(pieces):
     main_text("".join(pieces)).encode()
 
 
 def test_odd_rows(spark):
     long = "<div>" * 20_000 + f"<p>{FIRST}</p>" * 5_000
-    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{LINKS}</nav>"), (None, "u", "just text"), (5, "u", long), (5, "u", long)]
+    rows = [
+        (1, None, None),
+        (2, "u", ""),
+        (3, "u", f"<nav>{LINKS}</nav>"),
+        (None, "u", "just text"),
+        (5, "u", long),
+        (5, "u", long),
+    ]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "'other' AS text")
     texts = ["", "", "", "just text", *["\n".join([FIRST] * 5_000)] * 2]
     assert_rows(extract_text(pages), [(*row[:2], text) for row, text in zip(rows, texts, strict=True)])
@@ -63,6 +96,8 @@ def test_sample_gives_each_article(spark, sample):
     expected = []
     for page in read_table(spark, sample, "pages").collect():
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks))
+        )
         expected.append((page.page_id, page.url, text, len(text)))
     assert_rows(queries.page_texts(spark, sample), expected)

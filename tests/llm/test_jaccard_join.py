@@ -34,10 +34,14 @@ def test_groups_equal_brute_force_on_edges_and_odd_rows(spark):
     for seed, length in ((5, 44), (6, 43)):
         texts += [" ".join(invented_words(54, seed)), " ".join(invented_words(54, seed)[:length])]
     texts += [" ".join(line[start : start + 104]) for start in range(0, 290, 10)]
-    texts += [" ".join(invented_words(140, 7)[:length]) for length in (5, 6, 8, 9, 12, 20, 21, 36, 37, 68, 84, 132, 140)]
+    texts += [
+        " ".join(invented_words(140, 7)[:length]) for length in (5, 6, 8, 9, 12, 20, 21, 36, 37, 68, 84, 132, 140)
+    ]
     rows = numbered(texts)
     rows += rows[4:6]
-    table = spark.createDataFrame([*rows, (None, "one two")], DOCUMENTS).selectExpr("*", "1 AS id", "2 AS digest", "3 AS key")
+    table = spark.createDataFrame([*rows, (None, "one two")], DOCUMENTS).selectExpr(
+        "*", "1 AS id", "2 AS digest", "3 AS key"
+    )
     assert_rows(similar_groups(table), plain.similar_groups(rows))
 
 
@@ -78,11 +82,15 @@ def test_linked_sets_share_a_cell_beyond_their_spare_ones(common, own, other_own
     pool = np.random.default_rng(seed).integers(0, 2**64, common + own + other_own, np.uint64)
     one, other = np.sort(pool[: common + own]), np.sort(np.append(pool[:common], pool[common + own :]))
     width = min(len(bit_sketch(one)), len(bit_sketch(other)))
-    folded = [np.bitwise_xor.reduce(np.frombuffer(bit_sketch(each), np.uint8).reshape(-1, width)) for each in (one, other)]
+    folded = [
+        np.bitwise_xor.reduce(np.frombuffer(bit_sketch(each), np.uint8).reshape(-1, width)) for each in (one, other)
+    ]
     assert np.bitwise_count(folded[0] ^ folded[1]).sum() <= own + other_own
     if 100 * common >= 80 * len(pool):
         band = (min(len(one), len(other)) - 1).bit_length()
-        cells = [{b: (set(keys), spare) for b, keys, spare in Similarity().band_cells(each)}[band] for each in (one, other)]
+        cells = [
+            {b: (set(keys), spare) for b, keys, spare in Similarity().band_cells(each)}[band] for each in (one, other)
+        ]
         assert len(cells[0][0] & cells[1][0]) > max(cells[0][1], cells[1][1])
 
 

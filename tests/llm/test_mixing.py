@@ -15,9 +15,13 @@ WEIGHTS = "source string, weight double"
 
 def test_thresholds_equal_those_of_sorting_and_budgets_nest(spark):
     draw = random.Random(1)
-    rows = [(i, "hot" if i % 3 else draw.choice(["a", "b", None, "unweighted"]), draw.randrange(50)) for i in range(30_000)]
+    rows = [
+        (i, "hot" if i % 3 else draw.choice(["a", "b", None, "unweighted"]), draw.randrange(50)) for i in range(30_000)
+    ]
     rows += [(-1, "tiny", 9), (-2, "blank", 0)]
-    weights, budgets = {"hot": 3.0, "a": 1.0, "b": 0.5, None: 1.0, "tiny": 5.0, "blank": 1.0, "absent": 9.0}, [0.2, 0.9, 1.5, 5.0]
+    weights, budgets = {
+        "hot": 3.0, "a": 1.0, "b": 0.5, None: 1.0, "tiny": 5.0, "blank": 1.0, "absent": 9.0
+    }, [0.2, 0.9, 1.5, 5.0]
     sized = spark.createDataFrame(rows, SIZED)
     plan = mixing.plan_mix(sized, spark.createDataFrame(list(weights.items()), WEIGHTS), budgets)
     mixed = mixing.apply_mix(sized, plan).select("budget", "row.*", "target", "copies")
@@ -38,13 +42,25 @@ def test_thresholds_equal_those_of_sorting_and_budgets_nest(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, "", "a"), (3, "x\u00a0y\x0bz ", "B"), (4, "w " * 200_000, None), (5, "p q", "é"), (5, "p q", "é"), (None, "r", "")]
-    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "7 AS size", "8 AS budget")
+    rows = [
+        (1, None, "a"),
+        (2, "", "a"),
+        (3, "x\u00a0y\x0bz ", "B"),
+        (4, "w " * 200_000, None),
+        (5, "p q", "é"),
+        (5, "p q", "é"),
+        (None, "r", ""),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr(
+        "*", "7 AS size", "8 AS budget"
+    )
     sized = mixing.word_counts(documents)
     assert_rows(sized, [(doc_id, source, len(plain.words_of(text))) for doc_id, text, source in rows])
     assert_rows(mixing.rotating_weights(sized, [5, 2, 1]), [("", 5), ("B", 2), ("a", 1), ("é", 5), (None, 2)])
     mixed = mixing.apply_mix(documents, queries.mix_plan(sized)).where("length(row.text) > 0")
-    assert_rows(mixed.select("row.doc_id", "row.budget", "copies"), [(3, 8, 2), (4, 8, 1), (5, 8, 2), (5, 8, 2), (None, 8, 2)])
+    assert_rows(
+        mixed.select("row.doc_id", "row.budget", "copies"), [(3, 8, 2), (4, 8, 1), (5, 8, 2), (5, 8, 2), (None, 8, 2)]
+    )
 
 
 def test_sample_comes_near_its_targets_on_any_partitioning(spark, sample, configure):

@@ -15,7 +15,12 @@ def folder(spark, tmp_path_factory) -> str:
     texts = {i: prose(60 + i, 2 * i) for i in range(120)}
     texts |= {i: prose(80, 2 * i).upper().replace(" ", " ### ") for i in range(200, 230)}
     labels = [(i, int(i < 200), 0) for i in texts]
-    texts |= {300: texts[50], 301: texts[51] + " more", 302: f"{prose(90, 7_000)} {ITEM}", 303: f"{prose(150, 8_000)} a@b.example"}
+    texts |= {
+        300: texts[50],
+        301: texts[51] + " more",
+        302: f"{prose(90, 7_000)} {ITEM}",
+        303: f"{prose(150, 8_000)} a@b.example",
+    }
     rows = [(i, text, None, ["a", "b", None][i % 3], len(text), 1, 2, 3, 4) for i, text in texts.items()]
     path = tmp_path_factory.mktemp("corpus")
     spark.createDataFrame([*rows, rows[5]], COLUMNS).write.parquet(f"{path}/documents.parquet")
@@ -26,7 +31,9 @@ def folder(spark, tmp_path_factory) -> str:
 
 def test_each_stage_removes_or_changes_only_its_own_cases(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    gone = {"quality": set(range(200, 230)), "near_duplicates": {300, 301}, "decontamination": {302}, "personal_data": {303}}
+    gone = {
+        "quality": set(range(200, 230)), "near_duplicates": {300, 301}, "decontamination": {302}, "personal_data": {303}
+    }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes

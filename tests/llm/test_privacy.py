@@ -15,16 +15,30 @@ from tests.support.compare import assert_rows
 
 
 def sanitised(spark, rows, terms=(), taxonomy=None):
-    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 AS spans", "2 AS terms", "3 AS term", "4 AS row")
+    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr(
+        "*", "1 AS spans", "2 AS terms", "3 AS term", "4 AS row"
+    )
     return sanitise(documents, spark.createDataFrame([(term,) for term in terms], "term string"), taxonomy).collect()
 
 
 def test_entities_equal_those_of_the_plain_patterns(spark):
-    pieces = ["4111 1111 1111 1111", "4111-1111-1111-1112", "000000000000", "10.0.0.255", "1.2.3.256", "001.0255.3.4", "+1 (555) 010-9999", "a.b@c.de", "_x@y.z"]
+    pieces = [
+        "4111 1111 1111 1111",
+        "4111-1111-1111-1112",
+        "000000000000",
+        "10.0.0.255",
+        "1.2.3.256",
+        "001.0255.3.4",
+        "+1 (555) 010-9999",
+        "a.b@c.de",
+        "_x@y.z",
+    ]
     pieces += list("0123456789") + list("..--  @@+()a😀é\n")
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 25))) for _ in range(3_000)]
-    texts += [None, "", "1" * 50_000, "1 " * 50_000, "a@" + "b." * 50_000, "+1" + " " * 50_000, "😀 a@b.co 1.2.3.4 " * 3_000]
+    texts += [
+        None, "", "1" * 50_000, "1 " * 50_000, "a@" + "b." * 50_000, "+1" + " " * 50_000, "😀 a@b.co 1.2.3.4 " * 3_000
+    ]
     for row in sanitised(spark, list(enumerate(texts))):
         text = texts[row.row.doc_id]
         expected = [] if text == "1" * 50_000 else plain.entity_spans(text)
@@ -45,9 +59,14 @@ def test_spans_are_replaced_and_clean_texts_left_alone(spark):
         (4, " clean\ttext 12 "),
         (None, "z@x.org"),
     ]
-    expected = ["😀 <REDACTED> of village, zorvaths: <EMAIL>, <IP>.", "call <PHONE> now", None, rows[3][1], rows[3][1], "<EMAIL>"]
+    expected = [
+        "😀 <REDACTED> of village, zorvaths: <EMAIL>, <IP>.", "call <PHONE> now", None, rows[3][1], rows[3][1], "<EMAIL>"
+    ]
     result = sanitised(spark, rows, ["zorvath", "quillby", "marsh"], taxonomy)
-    assert_rows([(row.row.doc_id, row.text, row.row.row) for row in result], [(row[0], text, 4) for row, text in zip(rows, expected, strict=True)])
+    assert_rows(
+        [(row.row.doc_id, row.text, row.row.row) for row in result],
+        [(row[0], text, 4) for row, text in zip(rows, expected, strict=True)],
+    )
 
 
 def test_a_term_reveals_an_entity_if_it_seldom_occurs_without_it(spark):
@@ -68,7 +87,9 @@ def test_sample_equals_the_plain_patterns(spark, sample):
     for row in read_table(spark, sample, "documents").collect():
         spans = plain.entity_spans(row.text)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
-        expected.append((row.doc_id, *(sum(span[0] == kind for span in spans) for kind in plain.ENTITY_PATTERNS), digest))
+        expected.append(
+            (row.doc_id, *(sum(span[0] == kind for span in spans) for kind in plain.ENTITY_PATTERNS), digest)
+        )
     assert_rows(queries.personal_data(spark, sample).drop("spans", "n_term"), expected)
 
 

@@ -25,7 +25,10 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_is_not(spark):
     rows = []
     for case, (first, second, length) in enumerate((a, b, n) for a in range(13) for b in range(13) for n in (19, 20)):
         passage = invented_words(length, case)
-        rows += [(2 * case + n, " ".join([f"{case}.{n}.{i}" for i in range(lead)] + passage)) for n, lead in enumerate((first, second))]
+        rows += [
+            (2 * case + n, " ".join([f"{case}.{n}.{i}" for i in range(lead)] + passage))
+            for n, lead in enumerate((first, second))
+        ]
     found = rows_of(remove_repeats(spark.createDataFrame(rows, DOCUMENTS)).select(RESULT))
     assert_rows(found, plain.without_repeats(rows))
     assert sum(row[2] for row in found) == 13 * 13 * 20
@@ -46,7 +49,10 @@ def test_frequent_passages_across_chunks_and_tasks(spark, monkeypatch, window):
     monkeypatch.setattr(recurrence, "ENTRIES_PER_CHUNK", 100)
     draw, line = random.Random(window), invented_words(200, 1)
     pieces = ([line[start : start + draw.randrange(90)] for start in draw.sample(range(150), 2)] for _ in range(300))
-    rows = [(draw.randrange(10**12), " ".join([*one, *invented_words(3, i, 5), *other])) for i, (one, other) in enumerate(pieces)]
+    rows = [
+        (draw.randrange(10**12), " ".join([*one, *invented_words(3, i, 5), *other]))
+        for i, (one, other) in enumerate(pieces)
+    ]
     found = remove_repeats(spark.createDataFrame(rows, DOCUMENTS), window)
     assert_rows(found.select(RESULT), plain.without_repeats(rows, window))
 

@@ -12,7 +12,9 @@ PAGES = "page_id long, url string"
 def test_rules_equal_those_of_counting_every_combination(spark):
     draw, rows = random.Random(1), []
     for _ in range(1_500):
-        host, path = draw.sample(["win", "news", "shop", "free", "blog"], 2), draw.sample(["bonus", "en", "faq", "pills"], 2)
+        host, path = draw.sample(["win", "news", "shop", "free", "blog"], 2), draw.sample(
+            ["bonus", "en", "faq", "pills"], 2
+        )
         risky = ("win" in host and "bonus" in path) or {"free", "shop"} == set(host)
         tokens = {f"host:{word}" for word in host} | {f"path:{word}" for word in path}
         rows.append((f"http://{'.'.join(host)}/{'/'.join(path)}", draw.random() < (0.95 if risky else 0.1), tokens))
@@ -20,22 +22,36 @@ def test_rules_equal_those_of_counting_every_combination(spark):
     for size in range(1, 5):
         for rule in combinations(sorted(set().union(*(row[2] for row in rows))), size):
             labels = [bad for _, bad, tokens in rows if tokens.issuperset(rule)]
-            if sum(labels) >= 30 and sum(labels) / len(labels) >= 0.8 and not any(set(part) < set(rule) for part in passing):
+            if sum(labels) >= 30 and sum(labels) / len(labels) >= 0.8 and not any(
+                set(part) < set(rule) for part in passing
+            ):
                 passing[rule] = (sum(labels), sum(labels) / len(labels))
     labelled = spark.createDataFrame([row[:2] for row in rows] + [(None, None), ("http://win.x/bonus", None)], LABELLED)
     mined = mine_rules(labelled, min_support=0.02)
     assert ("host:win", "path:bonus") in passing
-    assert_rows(mined.select("tokens", "support", "confidence"), [(list(rule), *counts) for rule, counts in passing.items()])
+    assert_rows(
+        mined.select("tokens", "support", "confidence"), [(list(rule), *counts) for rule, counts in passing.items()]
+    )
 
-    urls = ["https://WIN.other.com/x/Bonus?id=1", "https://win.other.com/faq", "https://bonus.com/win", "https://win.org/fr/bonus"]
+    urls = [
+        "https://WIN.other.com/x/Bonus?id=1",
+        "https://win.other.com/faq",
+        "https://bonus.com/win",
+        "https://win.org/fr/bonus",
+    ]
     judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), PAGES), SITE_RULES, mined)
     rule = "host:win path:bonus"
-    assert_rows(judged.select("page_id", "verdict", "mined_rule"), [(0, "block", rule), (1, "allow", None), (2, "allow", None), (3, "allow", rule)])
+    assert_rows(
+        judged.select("page_id", "verdict", "mined_rule"),
+        [(0, "block", rule), (1, "allow", None), (2, "allow", None), (3, "allow", rule)],
+    )
 
 
 def test_a_frequent_url_of_many_tokens_proposes_few_combinations(spark):
     long = "http://spam.biz/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    mined = mine_rules(spark.createDataFrame([(long, True)] * 50 + [("http://fine.biz/", False)] * 50, LABELLED)).collect()
+    mined = mine_rules(
+        spark.createDataFrame([(long, True)] * 50 + [("http://fine.biz/", False)] * 50, LABELLED)
+    ).collect()
     assert len(mined) == 8 and all(len(rule.tokens) == 1 and rule.confidence == 1 for rule in mined)
 
 
@@ -59,5 +75,7 @@ def test_site_rules_and_odd_rows_without_any_labels(spark):
     rows = [*enumerate(cases), (0, cases[0]), (None, cases[0])]
     pages = spark.createDataFrame([(i, case[0]) for i, case in rows], PAGES).selectExpr("*", "1 AS host", "2 AS rule")
     mined = mine_rules(spark.createDataFrame([], LABELLED))
-    assert_rows(judge_urls(pages, SITE_RULES, mined).drop("mined_rule", "confidence"), [(i, *case[1:]) for i, case in rows])
+    assert_rows(
+        judge_urls(pages, SITE_RULES, mined).drop("mined_rule", "confidence"), [(i, *case[1:]) for i, case in rows]
+    )
     assert judge_urls(pages.limit(0), [], mined).collect() == []

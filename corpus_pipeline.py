@@ -17,7 +17,7 @@ from playmart.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as an empty one, and a row without an id stays."""
+    """Drop what the quality classifier rejects. A null text is judged as an empty one; a row without an id stays."""
     return _without(docs, score_quality(docs, training_labels(spark, sf_dir)).where("NOT kept"))
 
 

@@ -47,7 +47,9 @@ def scored_pairs(heard: DataFrame, size: int, min_shared: int) -> DataFrame:
     breadths = heard.groupBy("userid").agg(F.count("*").alias("breadth"))
     ranked = materialize(lookup_join(heard, breadths, ["userid"]))
     broad = F.collect_list(F.when(F.col("breadth") > limit, F.struct("breadth", "userid")))
-    audiences = ranked.groupBy("artist_id").agg(F.count("*").alias("size"), F.sort_array(broad)["userid"].alias("broad"))
+    audiences = ranked.groupBy("artist_id").agg(
+        F.count("*").alias("size"), F.sort_array(broad)["userid"].alias("broad")
+    )
     artists = with_rank(audiences.where(F.col("size") >= min_shared), "number", ["size", "artist_id"])
 
     def scored(pairs: DataFrame) -> DataFrame:
@@ -58,10 +60,16 @@ def scored_pairs(heard: DataFrame, size: int, min_shared: int) -> DataFrame:
         shared = pairs.withColumn("shared", F.col("ordinary") + F.size(F.array_intersect("broad_a", "broad_b")))
         return shared.select("a", "b", "id_a", "id_b", "shared", _jaccard())
 
-    numbered = lookup_join(ranked.where(F.col("breadth") <= limit), artists.select("artist_id", "number"), ["artist_id"])
-    counted = posting_pairs(numbered, "userid", "number", "breadth").groupBy("a", "b").agg(F.count("*").alias("ordinary"))
+    numbered = lookup_join(
+        ranked.where(F.col("breadth") <= limit), artists.select("artist_id", "number"), ["artist_id"]
+    )
+    counted = posting_pairs(numbered, "userid", "number", "breadth").groupBy("a", "b").agg(
+        F.count("*").alias("ordinary")
+    )
     enough = scored(counted).where(F.col("shared") >= min_shared)
-    found = materialize(enough.selectExpr("stack(2, a, b, id_a, id_b, b, a, id_b, id_a) AS (a, b, id_a, id_b)", "shared", "jaccard"))
+    found = materialize(
+        enough.selectExpr("stack(2, a, b, id_a, id_b, b, a, id_b, id_a) AS (a, b, id_a, id_b)", "shared", "jaccard")
+    )
 
     def with_new(known: DataFrame, candidates: DataFrame) -> DataFrame:
         """A candidate shares enough broad listeners or none that matter; if it had ordinary ones too, it is known."""
@@ -69,7 +77,9 @@ def scored_pairs(heard: DataFrame, size: int, min_shared: int) -> DataFrame:
         return materialize(known.unionByName(scored(new.withColumn("ordinary", F.lit(0)))))
 
     # Two artists first meet at their narrowest common broad listener, and share at most those `left` from there on.
-    lists = artists.selectExpr("number", "artist_id", "size", "size(broad) AS n", "posexplode(broad) AS (place, userid)")
+    lists = artists.selectExpr(
+        "number", "artist_id", "size", "size(broad) AS n", "posexplode(broad) AS (place, userid)"
+    )
     lists = lists.withColumn("left", F.col("n") - F.col("place")).where(F.col("left") >= min_shared)
     if not lists.isEmpty():
         askers = lists.selectExpr("userid", "number AS a", "size AS size_a", "left")

@@ -83,13 +83,17 @@ def best_learned(played: DataFrame, model: DataFrame, size: int, depth: int = FI
         slack = unread.groupBy("userid").agg(F.sum(_term("ceiling")).alias("slack"))
         last = top_per_group(partial, ["userid"], [F.desc("term")], size).where(F.col("position") == size)
         bounds = slack.join(last.selectExpr("userid", "term AS bar"), "userid", "full").selectExpr(
-            "userid", "coalesce(bar, 0) - coalesce(slack, 0) AS floor", "coalesce(2 * slack >= coalesce(bar, 0), false) AS open"
+            "userid",
+            "coalesce(bar, 0) - coalesce(slack, 0) AS floor",
+            "coalesce(2 * slack >= coalesce(bar, 0), false) AS open",
         )
         bounds = materialize(bounds)
         bounded = lookup_join(partial, bounds, ["userid"], "left")
         contenders = materialize(bounded.where("open IS NULL OR NOT open AND term >= floor").drop("floor", "open"))
         asked = skew_join(unread, contenders.selectExpr("userid", "rank AS dst"), ["userid"])
-        rest = lookup_join(asked, model, ["src", "dst"]).where("affinity < ceiling OR affinity = ceiling AND dst >= first_unread")
+        rest = lookup_join(asked, model, ["src", "dst"]).where(
+            "affinity < ceiling OR affinity = ceiling AND dst >= first_unread"
+        )
         found += [contenders, rest.select("userid", F.col("dst").alias("rank"), _term("affinity").alias("term"))]
 
         deeper = bounds.where("open").select("userid")

@@ -138,7 +138,9 @@ def undo_load(spark: SparkSession, data_dir: str, early_logs: str = "log_data/20
 
     def counted(column: str) -> DataFrame:
         name = F.substring_index(LOAD_ID, "-", 1).alias("load_name")
-        rows = union_all(warehouse.read(t, bookkeeping=True).select(name, F.lit(t.name).alias("table_name")) for t in tables)
+        rows = union_all(
+            warehouse.read(t, bookkeeping=True).select(name, F.lit(t.name).alias("table_name")) for t in tables
+        )
         return materialize(rows.groupBy("load_name", "table_name").agg(F.count("*").alias(column)))
 
     before = counted("rows_before")
@@ -158,7 +160,12 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     nested = [FieldPath(key, "$['town']") if key == "location" else FieldPath(key) for key in LOG_KEYS]
     replays = []
     for paths in (by_keys(LOG_KEYS), nested, nested):
-        replays.append([loads.replay_quarantine(warehouse, events, paths), loads.replay_quarantine(warehouse, songs, by_name(songs))])
+        replays.append(
+            [
+                loads.replay_quarantine(warehouse, events, paths),
+                loads.replay_quarantine(warehouse, songs, by_name(songs)),
+            ]
+        )
 
     def staged(table: Table) -> DataFrame:
         widths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in table.columns if table.width(name))

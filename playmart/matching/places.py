@@ -49,7 +49,7 @@ def _nearest_to_spots(artists: DataFrame, count: int, radius_m: int) -> DataFram
     cell = {axis: F.floor(coordinates[axis] / reach * F.pow(2, "level")) for axis in AXES}
     cells = eligible.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest)))).withColumns(cell)
 
-    crowded = cells.groupBy(*CELL).count().where(F.col("count") >= count)
+    crowded = materialize(cells.groupBy(*CELL).count().where(F.col("count") >= count))
     search_level = F.greatest(F.max(F.when(present("count"), F.col("level"))) - 1, F.lit(0))
     spots = lookup_join(cells.where(F.col("position") == 1), crowded, CELL, "left")
     probes = spots.groupBy(*SPOT).agg(search_level.alias("level"))

@@ -26,7 +26,9 @@ def duplicate_recordings(catalog: DataFrame) -> DataFrame:
     """
     members, versions = _contested_versions(catalog)
     tallies = _count_among_plain(versions.where("is_plain")).unionByName(count_around_revised(versions))
-    totals = tallies.groupBy(F.col("song_id").alias("leader")).agg(F.sum("others").alias("others"), F.min("least_id").alias("least_id"))
+    totals = tallies.groupBy(F.col("song_id").alias("leader")).agg(
+        F.sum("others").alias("others"), F.min("least_id").alias("least_id")
+    )
     duplicates = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
     counted = lookup_join(members, totals, ["leader"], "left").select(
         "song_id", duplicates.alias("duplicates"), F.least("least_id", "leader").alias("keep_song_id")

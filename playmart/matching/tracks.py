@@ -101,7 +101,7 @@ def match_misspelled(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_deletions(rows: DataFrame, text: str) -> DataFrame:
-    """Each row once per `key`: a hash of its artist and of what deleting up to MAX_EDITS characters leaves of `text`."""
+    """Each row once per `key`: a hash of its artist and of `text` without up to MAX_EDITS characters."""
     rows = rows.repartition(shuffle_tasks(rows.sparkSession), "artist", text).withColumn("rest", F.col(text))
     # Deleting at the place after the end changes nothing. Places never go back, so that each choice is made once.
     rows = rows.withColumn("place", F.lit(1))
@@ -134,8 +134,16 @@ def fuzzy_candidates(tracks: DataFrame, titles: DataFrame) -> DataFrame:
     )
     sizes = segments.groupBy("key").count().where(F.col("count") > MAX_SEGMENT_TITLES)
     crowded = materialize(sizes.join(probes.select("key").distinct().hint("merge"), "key", "left_semi").select("key"))
-    direct = shuffled_join(lookup_join(probes, crowded, ["key"], "left_anti"), lookup_join(segments, crowded, ["key"], "left_anti"), ["artist", "key"])
+    direct = shuffled_join(
+        lookup_join(probes, crowded, ["key"], "left_anti"),
+        lookup_join(segments, crowded, ["key"], "left_anti"),
+        ["artist", "key"],
+    )
     if crowded.isEmpty():
         return direct
-    asked, offered = (lookup_join(side, crowded, ["key"], "left_semi").drop("key").distinct() for side in (probes, segments))
-    return direct.unionByName(shuffled_join(_with_deletions(asked, "song"), _with_deletions(offered, "title"), ["artist", "key"]))
+    asked, offered = (
+        lookup_join(side, crowded, ["key"], "left_semi").drop("key").distinct() for side in (probes, segments)
+    )
+    return direct.unionByName(
+        shuffled_join(_with_deletions(asked, "song"), _with_deletions(offered, "title"), ["artist", "key"])
+    )

@@ -82,7 +82,9 @@ def _run(warehouse: Warehouse, files: RawFiles, load_id: str, first: bool) -> No
     seconds = materialize(star.time(events))
     days = day_numbers(seconds, F.to_date("start_time"))
     known = star.other_loads(warehouse, TIME, load_id).withColumn("date", F.to_date("start_time"))
-    warehouse.append(TIME, distinct_new_rows(seconds, known.where(on_days("date", days) | F.col("date").isNull())), load_id)
+    warehouse.append(
+        TIME, distinct_new_rows(seconds, known.where(on_days("date", days) | F.col("date").isNull())), load_id
+    )
     _update_users(warehouse, events, load_id, first)
     warehouse.mark_finished(LOADED_FILES, load_id)
 
@@ -92,10 +94,12 @@ def _of_loads(warehouse: Warehouse, table: Table, load_ids: set[str]) -> DataFra
 
 
 def _add_facts(warehouse: Warehouse, event_loads: set[str], song_loads: set[str], load_id: str) -> None:
-    """Merge the plays of some loads. Earlier plays are read only if the catalog's loads list a song for the first time."""
+    """Merge the plays of some loads. Earlier plays are read only if a song is listed for the first time."""
     events, catalog = (warehouse.read(table, bookkeeping=True) for table in STAGING_TABLES)
     is_new_song, is_new_event = (F.col(LOAD_ID).isin(sorted(loads)) for loads in (song_loads, event_loads))
-    arrived, earlier = (star.catalog_tracks(catalog.where(each), "song_id", "artist_id") for each in (is_new_song, ~is_new_song))
+    arrived, earlier = (
+        star.catalog_tracks(catalog.where(each), "song_id", "artist_id") for each in (is_new_song, ~is_new_song)
+    )
     tracks = materialize(distinct_new_rows(arrived, earlier).select(*TRACK).distinct())
     plays = star.plays(events.where(is_new_event))
     if not tracks.isEmpty():
@@ -112,7 +116,9 @@ def _update_users(warehouse: Warehouse, events: DataFrame, load_id: str, first:
         warehouse.remove_loads(table, others - current)
         before.append(_of_loads(warehouse, table, current).drop(LOAD_ID))
     last_before, plays_before = before
-    warehouse.append(LAST_REQUESTS, star.last_request_times(last_before.unionByName(events.select("userid", "ts"))), load_id)
+    warehouse.append(
+        LAST_REQUESTS, star.last_request_times(last_before.unionByName(events.select("userid", "ts"))), load_id
+    )
     instants = _of_loads(warehouse, LAST_REQUESTS, {load_id}).select("ts").distinct()
     added = materialize(instants.join(last_before, "ts", "left_anti").dropna())
     least, greatest = added.agg(F.min("ts"), F.max("ts")).first()

@@ -35,7 +35,9 @@ class TooWideError(ValueError):
     """An insert held text beyond a column's width, and wrote nothing."""
 
     def __init__(self, table: Table, offer: Offer):
-        super().__init__(f"{table.name}.{offer.column}: {offer.too_wide} of {offer.rows} rows hold text that is too wide")
+        super().__init__(
+            f"{table.name}.{offer.column}: {offer.too_wide} of {offer.rows} rows hold text that is too wide"
+        )
         self.offer = offer
 
 
@@ -51,8 +53,12 @@ def insert(warehouse: Warehouse, table: Table, columns: Sequence[str], values: D
     too_wide = {name: F.octet_length(name) > width for name in table.columns if (width := table.width(name))}
     with stored(values.toDF(*columns).withColumns(omitted)) as rows:
         any_wide = F.exists(F.array(F.lit(False), *too_wide.values()), lambda wide: wide)
-        offered, refused, *faults = rows.agg(F.count("*"), F.count_if(any_wide), *map(F.bool_or, too_wide.values())).first()
-        offer = Offer(offered, refused, next((name for name, fault in zip(too_wide, faults, strict=True) if fault), None))
+        offered, refused, *faults = rows.agg(
+            F.count("*"), F.count_if(any_wide), *map(F.bool_or, too_wide.values())
+        ).first()
+        offer = Offer(
+            offered, refused, next((name for name, fault in zip(too_wide, faults, strict=True) if fault), None)
+        )
         if refused:
             raise TooWideError(table, offer)
         if table == SONGPLAYS and table.key in omitted:

@@ -57,7 +57,7 @@ def data_files(spark: SparkSession, prefix: str) -> list[str]:
 
 
 def _read(spark: SparkSession, files: Files, load: Callable[[list[str]], DataFrame]) -> DataFrame:
-    """What `load` gives for the files. A hidden folder is named to it, and a hidden file is read from a visible copy."""
+    """What `load` gives for the files. A hidden folder is named to it; a hidden file is read from a copy."""
     listed = _entries(spark, files) if isinstance(files, str) else files
     hidden = {path: StoragePath(spark, path) for path in listed if _is_hidden(path)}
     unreadable = {path: file for path, file in hidden.items() if not file.is_folder()}

@@ -332,8 +332,8 @@ class Warehouse:
             rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         if table.dated_by:
             rows = rows.withColumn(STARTED_ON, F.to_date(table.dated_by))
-        added = self.spark.table(self.sql_name(table)).columns
-        rows = rows.select(*(name if name in table.stored_columns or name in rows.columns else F.lit(None) for name in added))
+        given, registered = {*table.stored_columns, *rows.columns}, self.spark.table(self.sql_name(table)).columns
+        rows = rows.select(*(name if name in given else F.lit(None) for name in registered))
         if table.day:
             # Few files per day, while a day too large for one task is still split.
             rows = rows.hint("rebalance", table.day)

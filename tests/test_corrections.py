@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from playmart import Warehouse, cli
-from playmart.maintenance import loads
+from playmart.maintenance import loads, queries
 from playmart.plans import etl, incremental, inserts, staging
+from playmart.plans.queries import strict_star_inserts
 from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, TIME, USERS, WAREHOUSE_TABLES
 from playmart.sources import files
 from playmart.sources.manifest import LOG_KEYS, ManifestError, by_keys
 from tests.support.compare import assert_rows, rows_of
 from tests.support.raw_files import ONE_LOAD, counts, request, write
+from tests.support.snapshots import write_snapshot
 
 
 def stopping(monkeypatch, method: str, when) -> None:
@@ -57,7 +59,19 @@ def test_hidden_data_files_are_read_and_markers_are_not(spark, tmp_path, read):
 
 def test_a_time_in_nanoseconds_counts_as_null_and_blocks_no_load(warehouse, raw, capsys):
     write(Path(raw.logs, "n.json"), json.dumps({**json.loads(request(3, 0, "One")), "ts": 1_737_000_000_000_000_000}))
-    cli.main(["load", "--warehouse", warehouse.location, "--logs", raw.logs, "--manifest", raw.manifest, "--songs", raw.songs])
+    cli.main(
+        [
+            "load",
+            "--warehouse",
+            warehouse.location,
+            "--logs",
+            raw.logs,
+            "--manifest",
+            raw.manifest,
+            "--songs",
+            raw.songs,
+        ]
+    )
     assert "which counts as null: 1" in capsys.readouterr().out
     reopened = Warehouse(warehouse.spark, warehouse.location)
     etl.run_etl(reopened, etl.RawFiles(raw.logs + "/2024", raw.manifest, raw.songs))
@@ -93,7 +107,10 @@ def test_scheduled_runs_end_as_one_load_of_all_files(spark, warehouse, raw, tmp_
     incremental.load_new_files(warehouse, raw)
     first_facts = set(rows_of(warehouse.read(SONGPLAYS)))
     # Listener 1 moves on, and listener 5 ends at the time of an earlier play that was nobody's last.
-    write(Path(raw.logs, "_more.json"), "\n".join([request(1, 50, None, "Home"), request(5, 1, None, "Home"), request(2, 3, "One")]))
+    write(
+        Path(raw.logs, "_more.json"),
+        "\n".join([request(1, 50, None, "Home"), request(5, 1, None, "Home"), request(2, 3, "One")]),
+    )
     write(Path(raw.songs, "_late/x.json"), json.dumps({"artist_name": "Ava", "song_id": "S9", "title": "Late"}))
     stopping(monkeypatch, "mark_finished", lambda table, load_id: table == incremental.LOADED_FILES)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -148,7 +165,47 @@ def test_added_columns_are_null_in_old_rows_and_known_to_a_new_session(spark, wa
 
 def test_an_insert_binds_by_position_and_fails_whole(spark, warehouse):
     warehouse.create(USERS)
-    inserts.insert(warehouse, USERS, ["gender", "user_id"], spark.createDataFrame([("F", 1), (None, 2)], "a string, b long"))
+    inserts.insert(
+        warehouse, USERS, ["gender", "user_id"], spark.createDataFrame([("F", 1), (None, 2)], "a string, b long")
+    )
     with pytest.raises(inserts.TooWideError, match="users.gender: 1 of 2"):
         inserts.insert(warehouse, USERS, ["gender"], spark.createDataFrame([("M",), ("é",)], "a string"))
     assert_rows(warehouse.read(USERS), [(1, None, None, "F", None), (2, None, None, None, None)])
+
+
+@pytest.fixture
+def raw_records(tmp_path) -> str:
+    """A snapshot with a good, a too wide and a nested record in January, and a good and a bad one in February."""
+    wide, nested = {**json.loads(request(2, 2, "One")), "gender": "other"}, {"location": {"town": "Bex"}}
+    lines = {
+        "log_data/2025/01/a.json": [request(1, 1, "One"), json.dumps(wide), json.dumps(nested)],
+        "log_data/2025/02/2025-02-08.json": ['{"appBuild": 3, "device": {"kind": "tv"}}', "{cut"],
+    }
+    numbered = [{"path": path, "line_no": n, "line": line} for path in lines for n, line in enumerate(lines[path], 1)]
+    record = json.dumps({"artist_id": "AR1", "artist_name": "Ava", "song_id": "S1", "title": "One"})
+    return write_snapshot(tmp_path, log_lines=numbered, song_files=[{"path": "s.json", "body": record}])
+
+
+def test_the_replay_report(spark, raw_records):
+    report = queries.replay_quarantine(spark, raw_records).drop("table_name", "path")
+    assert_rows(report, [(1, 1, 1, 3, 0, 26 + 31 + 3), (1, 0, 0, 1, 1, 0), (1, 0, 0, 1, 0, 11)])
+
+
+def test_the_undo_report(spark, raw_records):
+    report = queries.undo_load(spark, raw_records)
+    assert report.count() == 24 and report.where("rows_after <> if(load_name = 'b', 0, rows_before)").isEmpty()
+    before = report.where("table_name IN ('staging_events', 'quarantine')").groupBy("load_name").sum("rows_before")
+    assert_rows(before, [("a", 3), ("b", 5), ("c", 2)])
+
+
+def test_the_migrated_table(spark, raw_records):
+    migrated = queries.migrate_staging_schema(spark, raw_records)
+    assert_rows(migrated.select("userid", *migrated.columns[18:]), [(1, None, None), (None, 3, "tv")])
+
+
+def test_one_refused_insert_leaves_the_others(spark, raw_records):
+    loaded = [
+        (name, rows, 0, None, "loaded", rows)
+        for name, rows in [("songplays", 2), ("songs", 1), ("artists", 1), ("time", 2)]
+    ]
+    assert_rows(strict_star_inserts(spark, raw_records), [("users", 2, 1, "gender", "failed", 0), *loaded])

@@ -209,3 +209,16 @@ def test_models_of_an_empty_log_are_empty(spark, empty, query):
 
 def test_an_empty_log_forecasts_silence(spark, empty):
     assert {row[1:] for row in rows_of(queries.forecast_hourly_plays(spark, empty))} == {(0, 0, 0.0)}
+
+
+def test_the_forecast_learns_from_every_week_but_not_from_the_silence_after_a_stray_time(spark):
+    def predicted(*extra: dict) -> list[float]:
+        steady = [play(1, -hour * 3_600_000) for hour in range(1, 10 * 168)]
+        return [
+            row[-1]
+            for row in sorted(rows_of(forecast.forecast_week(frame(spark, "app_log", [*steady, *extra]), day(0))))
+        ]
+
+    plain = predicted()
+    assert predicted(play(2, 0, ts=5), play(2, 0, ts=-(2**63))) == pytest.approx(plain)
+    assert sum(predicted(*(play(user, -65 * 86_400_000) for user in range(500)))) > 1.02 * sum(plain)

@@ -1,4 +1,4 @@
-"""Searches for pairs stay exact, and their candidates few, on inputs where nearly everything has something in common."""
+"""Searches for pairs stay exact, and their candidates few, where nearly all rows have something in common."""
 
 import random
 from collections import defaultdict
@@ -19,7 +19,9 @@ from tests.support.snapshots import frame, play, song, write_snapshot
 
 def test_five_accounts_that_play_everything_pair_artists_linearly(spark):
     def candidates(artists: int) -> int:
-        listeners = F.expr("explode(concat(array(-1L, -2L, -3L, -4L, -5L), slice(array(id div 3, 10000 + id), 1, id % 3)))")
+        listeners = F.expr(
+            "explode(concat(array(-1L, -2L, -3L, -4L, -5L), slice(array(id div 3, 10000 + id), 1, id % 3)))"
+        )
         heard = spark.range(artists).select(F.col("id").cast("string").alias("artist_id"), listeners.alias("userid"))
         return similarity.scored_pairs(heard, 10, 3).count()
 
@@ -37,15 +39,23 @@ def test_similar_artists_stay_exact_beside_broad_accounts(spark, tmp_path, monke
 
 
 def test_near_identical_listeners_are_offered_once_and_not_once_per_band(spark):
-    played = spark.range(30 * 101).selectExpr("id div 101 AS userid", "'A' AS artist", "if(id % 101 = 0, -id - 1, id % 101) AS song")
+    played = spark.range(30 * 101).selectExpr(
+        "id div 101 AS userid", "'A' AS artist", "if(id % 101 = 0, -id - 1, id % 101) AS song"
+    )
     assert_rows(similarity.minhash_candidates(played, 80, 4), [(a, b) for a in range(30) for b in range(a + 1, 30)])
 
 
 def test_titles_with_a_common_start_are_not_all_compared(spark):
     draw = random.Random(1)
     titles = ["Symphony No. " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(1_000)]
-    typos = [title[:place] + draw.choice(["", "#", "##"]) + title[place + 1 :] for title in titles for place in [draw.randrange(19)]]
-    log, catalog = frame(spark, "app_log", [play(1, 0, song=typo) for typo in typos]), [song(title, title=title) for title in titles]
+    typos = [
+        title[:place] + draw.choice(["", "#", "##"]) + title[place + 1 :]
+        for title in titles
+        for place in [draw.randrange(19)]
+    ]
+    log, catalog = frame(spark, "app_log", [play(1, 0, song=typo) for typo in typos]), [
+        song(title, title=title) for title in titles
+    ]
     listed = spark.createDataFrame([("Ava", title) for title in titles], "artist string, title string")
     assert tracks.fuzzy_candidates(log.select("artist", "song"), listed).count() < 60 * len(titles)
     found = tracks.match_misspelled(log, frame(spark, "song_catalog", catalog))
@@ -57,7 +67,9 @@ def test_a_bulk_correction_is_counted_as_one_group(spark, monkeypatch):
     catalog = frame(spark, "song_catalog", [*revised, song("A", duration=98.0), song("B", duration=302.5)])
     links, count = [], recordings.count_around_revised
     monkeypatch.setattr(recordings, "count_around_revised", lambda versions: links.append(count(versions)) or links[0])
-    assert_rows(recordings.duplicate_recordings(catalog).groupBy("duplicates", "keep_song_id").count(), [(2_000, "A", 2_001)])
+    assert_rows(
+        recordings.duplicate_recordings(catalog).groupBy("duplicates", "keep_song_id").count(), [(2_000, "A", 2_001)]
+    )
     assert links[0].count() == 2
 
 
@@ -69,11 +81,17 @@ def test_short_durations_two_seconds_apart_are_near(spark, tmp_path, others):
 
 def test_recommendations_equal_those_from_all_edges(spark):
     draw = random.Random(1)
-    edges = {(src, dst): draw.choice([1, 1, 2, 40]) / 997 for src in range(60) for dst in draw.sample(range(60), draw.choice([3, 50]))}
+    edges = {
+        (src, dst): draw.choice([1, 1, 2, 40]) / 997
+        for src in range(60)
+        for dst in draw.sample(range(60), draw.choice([3, 50]))
+    }
     played = {(user, artist): 1 for user in range(40) for artist in draw.sample(range(60), draw.choice([1, 4, 20]))}
-    # Artist 200 is only the 32nd neighbor of each of this listener's artists, but the only one that they have in common.
+    # Artist 200 is only the 32nd neighbor of each of this listener's artists, but the one that they have in common.
     played |= {(99, src): 1 for src in (100, 101, 102)}
-    edges |= {(src, 10 * src + n): 0.02 for src in (100, 101, 102) for n in range(-3, 28)} | {(src, 200): 0.01 for src in (100, 101, 102)}
+    edges |= {(src, 10 * src + n): 0.02 for src in (100, 101, 102) for n in range(-3, 28)} | {
+        (src, 200): 0.01 for src in (100, 101, 102)
+    }
     edges = {(src, dst if src < 100 or dst == 200 else dst + 50 * src): value for (src, dst), value in edges.items()}
     scores = defaultdict(lambda: defaultdict(int))
     for user, seed in played:
@@ -85,7 +103,9 @@ def test_recommendations_equal_those_from_all_edges(spark):
         return sorted(per_artist.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
 
     plays = spark.createDataFrame([(*key, 1) for key in played], "userid long, rank long, plays long")
-    model = spark.createDataFrame([(*key, value) for key, value in edges.items()], "src long, dst long, affinity double")
+    model = spark.createDataFrame(
+        [(*key, value) for key, value in edges.items()], "src long, dst long, affinity double"
+    )
     found = defaultdict(dict)
     for user, artist, score in rows_of(best_learned(plays, model, 3, depth=12).groupBy("userid", "rank").sum("term")):
         found[user][artist] = score

@@ -172,7 +172,12 @@ def test_the_loads_of_a_ledger_stay_few(warehouse, monkeypatch):
 def test_erased_listeners_leave_every_derived_table_and_stay_out(spark, warehouse):
     # One time is in nanoseconds, and so counts as null.
     batch = [play(1, 0), play(2, 5), play(2, 3 * DAY), play(None, 7), play(3, 10**18)]
-    jobs = (loads.upsert_current_users, windows.count_hourly_plays, windows.rank_trending_artists, timelines.cut_listening_sessions)
+    jobs = (
+        loads.upsert_current_users,
+        windows.count_hourly_plays,
+        windows.rank_trending_artists,
+        timelines.cut_listening_sessions,
+    )
     for job in jobs:
         apply(warehouse, job, batch)
     purge.purge_derived_tables(warehouse, spark.range(2, 3))

@@ -5,8 +5,9 @@ the same filters and unrelated ones few. The directions form random product code
 either half of a rotated space, so all that a vector passes are listed by scoring the two halves, without visiting the
 rest (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching", SODA 2016).
 
-The number of filters grows with the table, which keeps their lists equally short at any size. Vectors are compared
-exactly within each list, and a pair counts under the first filter that it shares.
+The number of filters grows with the table, which keeps their lists equally short at any size. A vector is in some
+thirty lists, so these are first searched by short sign sketches. Whole vectors go only to the lists in which they may
+have a partner. There they are compared exactly, and a pair counts under the first filter that it shares.
 """
 
 import math
@@ -29,6 +30,9 @@ CODES = 6
 MIN_CODEWORDS = 8
 LIST_MEMBERS = 256
 BLOCK_MEMBERS = 1024
+SKETCH_BITS = 256
+# How many standard deviations the sketches of a linked pair may differ by, beyond what is to be expected.
+SKETCH_MARGIN = 4.5
 CALIBRATION_VECTORS = 512
 SCORES_PER_STEP = 1 << 20
 
@@ -106,7 +110,10 @@ def near_duplicates(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     filtered = materialize(_with_filters(originals, *code_shape(originals.count(), min_cosine, shared_filters), seed))
-    found = materialize(_local_links(filtered, min_cosine))
+    sizes = filtered.select(F.explode("filters").alias("filter")).groupBy("filter").count()
+    blocks = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("int").alias("blocks")
+    crowded = materialize(sizes.select("filter", blocks).where("blocks > 1"))
+    found = materialize(_local_links(materialize(_promising(filtered, crowded, min_cosine)), crowded, min_cosine))
     links = materialize(found.where("id <> root").selectExpr("id AS src", "root AS dst").distinct())
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = originals.join(degrees, "id", "left").join(components(links), "id", "left")
@@ -136,7 +143,9 @@ def _with_filters(originals: DataFrame, codewords: int, passes: int, seed: int)
             for length in pc.unique(lengths).to_pylist():
                 if length not in codes:
                     codes[length] = [ProductCode.random(length, codewords, passes, [seed, n]) for n in range(CODES)]
-                alike, step = batch.filter(pc.equal(lengths, length)), max(1, SCORES_PER_STEP // max(codewords, length))
+                alike, step = batch.filter(pc.equal(lengths, length)), max(
+                    1, SCORES_PER_STEP // max(codewords, length, SKETCH_BITS)
+                )
                 for start in range(0, len(alike), step):
                     yield listed(alike.slice(start, step), codes[length], length)
 
@@ -146,13 +155,35 @@ def _with_filters(originals: DataFrame, codewords: int, passes: int, seed: int)
         rows = np.concatenate([rows for rows, _ in decoded])
         numbers = np.concatenate([filters * CODES + code for code, (_, filters) in enumerate(decoded)])
         names = (scrambled(numbers) ^ scrambled(np.array([-length]))).view(np.int64)
-        return batch.append_column("filters", list_array(names[np.lexsort([names, rows])], np.bincount(rows)))
+        planes = np.random.default_rng([seed, CODES]).standard_normal((length, SKETCH_BITS))
+        sketches = pa.array(map(bytes, np.packbits(vectors @ planes > 0, axis=1)), pa.binary())
+        filters = list_array(names[np.argsort(rows)], np.bincount(rows))
+        return batch.append_column("filters", filters).append_column("sketch", sketches)
 
     rows = originals.select("id", "copies", "vector")
-    return rows.mapInArrow(decode, f"id long, copies long, vector {dict(rows.dtypes)['vector']}, filters array<long>")
+    vector = dict(rows.dtypes)["vector"]
+    return rows.mapInArrow(decode, f"id long, copies long, vector {vector}, filters array<long>, sketch binary")
 
 
-def _local_links(filtered: DataFrame, min_cosine: float) -> DataFrame:
+def _promising(filtered: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors with only those `filters`, in order, that are crowded or list another with a similar sketch."""
+    chance = math.acos(min_cosine) / math.pi
+    allowed = SKETCH_BITS * chance + SKETCH_MARGIN * math.sqrt(SKETCH_BITS * chance * (1 - chance)) + 1
+
+    def screen(members: pa.Table) -> pa.Table:
+        words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(members.num_rows, -1)
+        distances = sum(np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in words.T)
+        return members.select(["id", "filter"]).filter(pa.array((distances <= allowed).sum(axis=1) > 1))
+
+    postings = filtered.select("id", "sketch", F.explode("filters").alias("filter"))
+    short = lookup_join(postings, crowded, ["filter"], "left_anti")
+    long = lookup_join(postings.drop("sketch"), crowded, ["filter"], "left_semi")
+    kept = short.groupBy("filter").applyInArrow(screen, "id long, filter long").unionByName(long)
+    lists = kept.groupBy("id").agg(F.sort_array(F.collect_list("filter")).alias("filters"))
+    return filtered.select("id", "copies", "vector").join(lists, "id")
+
+
+def _local_links(filtered: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and `id` with links there: their number, and the `root` that it reaches. No pair is emitted."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -173,8 +204,7 @@ def _local_links(filtered: DataFrame, min_cosine: float) -> DataFrame:
         return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "root": roots[linked]})
 
     postings = filtered.select("id", "copies", "vector", "filters", F.posexplode("filters").alias("place", "filter"))
-    sizes = postings.groupBy("filter").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    listed = lookup_join(postings, materialize(sizes.where("blocks > 1")), ["filter"], "left", spread_by=["id"])
+    listed = lookup_join(postings, crowded, ["filter"], "left", spread_by=["id"])
     blocks = listed.selectExpr(
         "*", "pmod(hash(id), coalesce(blocks, 1)) AS block", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS partner"
     )

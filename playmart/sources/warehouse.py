@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from playmart.functions.sql import quoted
 from playmart.functions.times import on_days
 from playmart.schemas import LOAD_ID, SOURCE_FILE, STAGED_ON, STARTED_ON, Table, ddl
-from playmart.session import cached, scratch_folder
+from playmart.session import cached, scratch_folder, stored
 from playmart.sources.storage import StoragePath
 
 DEFINITION_FILE = "_table.json"
@@ -177,10 +177,15 @@ class Warehouse:
             raise ValueError(f"{table.name} is not stored by load; replace it, or some of its days")
         if load_id in self._merged_batches(table):
             return
-        if load_id:
-            # Overwriting alone would leave the earlier rows of any partition in which no new row falls.
-            self.remove_loads(table, {_valid(load_id)})
-        self._insert(table, rows.withColumn(LOAD_ID, F.lit(load_id or new_load_id())))
+        loaded = rows.withColumn(LOAD_ID, F.lit(_valid(load_id or new_load_id())))
+        if load_id is None or load_id not in self.loads(table):
+            self._insert(table, loaded)
+            return
+        # Overwriting alone would leave the earlier rows of any partition in which no new row falls.
+        with stored(loaded) as again:
+            if table.day or again.isEmpty():
+                self.remove_loads(table, {load_id})
+            self._insert(table, again)
 
     def partitions(self, table: Table) -> list[dict[str, str]]:
         """The values of the partition columns for each stored partition."""

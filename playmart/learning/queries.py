@@ -37,3 +37,8 @@ def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every played song, for radio stations and similar-song search."""
     data = Snapshot(spark, data_dir)
     return embeddings.song_embeddings(data.app_log, data.song_catalog)
+
+
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every played song's ten nearest songs by their learned vectors."""
+    return embeddings.similar_songs(song_embeddings(spark, data_dir))

@@ -3,15 +3,18 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
 from playmart.analytics import similarity
 from playmart.definitions import definition
+from playmart.learning.embeddings import similar_songs
 from playmart.learning.recommendations import FIXED_POINT, best_learned
 from playmart.matching import queries as matching
 from playmart.matching import recordings, tracks
+from playmart.operators import neighbors
 from playmart.operators.joins import skew_join
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.snapshots import frame, play, song, write_snapshot
@@ -121,3 +124,20 @@ def test_only_hot_keys_are_salted_and_tasks_are_even(spark):
     joined = skew_join(rows, plain.range(5_000).toDF("key"), ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 0.06 * 90_000
+
+
+@pytest.mark.parametrize("size", [0, 1, 4, 3_000])
+def test_nine_in_ten_listed_songs_are_among_the_nearest(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 500)
+    vectors = np.random.default_rng(1).standard_normal((size, 16))
+    vectors[: size // 3] = vectors[:1]
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = [(f"{number:04}", vector) for number, vector in enumerate(vectors.tolist())]
+    found = similar_songs(spark.createDataFrame(rows, "song_id string, embedding array<float>")).collect()
+    cosines, near = vectors.astype(np.float64) @ vectors.T, []
+    for row in found:
+        own, listed = cosines[int(row.song_id)], list(map(int, row.similar_ids))
+        assert len(set(row.similar_ids) - {row.song_id}) == len(listed) == min(10, size - 1)
+        assert row.cosines == pytest.approx(own[listed].tolist()) and row.cosines == sorted(row.cosines, reverse=True)
+        near += [(np.delete(own, int(row.song_id)) > cosine + 1e-5).sum() < 10 for cosine in row.cosines]
+    assert len(found) == size and sum(near) >= 0.9 * len(near)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.times import has_time
+
 # Values of the log's `page` column. They compare exactly, so a misspelled page is none of these.
 PLAY = "NextSong"
 ADVERT = "Advert"
@@ -30,5 +32,6 @@ def is_play() -> Column:
 
 
 def present(*columns: str) -> Column:
-    """True where none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    """True where none of the columns is null. An impossible `ts` counts as null."""
+    tests = [F.col(name).isNotNull() for name in columns]
+    return reduce(operator.and_, tests + [has_time()] * ("ts" in columns))

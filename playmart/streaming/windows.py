@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import present
-from playmart.functions.times import (
-    DAY_MS,
-    HOUR_MS,
-    exact_timestamp,
-    floor_div,
-    has_time,
-    hour_number,
-    hour_timestamp,
-    utc_date,
-)
+from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, hour_number, hour_timestamp, utc_date
 from playmart.maintenance.ledger import record
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
@@ -90,7 +81,7 @@ def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str)
     """Keep in `trending_artists` the ten artists with the most listeners in 24-hour windows, one every 6 hours."""
     warehouse.create(TRENDING)
     slide_start = floor_div("ts", SLIDE_MS) * SLIDE_MS
-    usable = star.plays(events).where(present("userid", "artist") & has_time())
+    usable = star.plays(events).where(present("userid", "artist", "ts"))
     heard = usable.select(slide_start.alias("ts"), "artist", "userid")
     summarize_trends(warehouse, record(warehouse, TRENDING_LEDGER, heard.distinct(), load_id))
 

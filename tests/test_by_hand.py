@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from playmart.cli import named_queries
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.snapshots import START, day, play, song, write_snapshot
 
 SECOND, MINUTE, HOUR, DAY = 1_000, 60_000, 3_600_000, 86_400_000
@@ -214,3 +214,28 @@ def test_joins_lose_orphans_and_multiply_repeated_keys(run):
     facts = [{"songplay_id": n, "user_id": user, "song_id": "S1"} for n, user in enumerate([None, 1, 2, 9, 9])]
     audit = run("foreign_key_audit", [], stored_songplays=facts, stored_users=[{"user_id": user} for user in (1, 2, 2)])
     assert_rows(audit, [("users", 1, 2, 1, 1, 1, 3), ("songs", 0, 0, 0, 5, 0, 5), ("artists", 5, 0, 0, 0, 0, 0)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "active_listeners",
+        "daily_subscription_mix",
+        "late_delivery_report",
+        "listener_profiles",
+        "overlapping_streams",
+        "peak_concurrent_streams",
+        "retention_cohorts",
+        "session_summary",
+        "upgrade_funnel",
+        "user_level_history",
+        "weekly_song_chart",
+    ],
+)
+def test_a_time_in_nanoseconds_gives_what_a_null_time_does(spark, tmp_path, name):
+    def result(ts: int | None):
+        usual = {"length": 10.0, "registration": START}
+        log = [play(1, 0, **usual), *(play(user, 0, ts=ts, sessionid=2, **usual) for user in (1, 2))]
+        return named_queries()[name](spark, write_snapshot(tmp_path / str(ts), app_log=log, song_catalog=TWO_SONGS))
+
+    assert_rows(result(START * 1_000_000), rows_of(result(None)))

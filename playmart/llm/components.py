@@ -25,15 +25,15 @@ def least_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def components(links: DataFrame) -> DataFrame:
     """Each `id` of the stored `links` (`src`, `dst`) that is not the least of its group, with that `component`.
 
-    Tasks first contract a bounded share of the links each, which saves most passes of the distributed algorithm.
+    Tasks first reduce a bounded share of the links each to stars, which saves most distributed passes.
     """
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.column_stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
         if ends:
             ids, numbers = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
             yield pa.record_batch({"src": ids, "dst": ids[least_linked(len(ids), numbers[::2], numbers[1::2])]})
 
     tasks = links.count() // LINKS_PER_TASK + 1
-    contracted = links.select("src", "dst").repartition(tasks).mapInArrow(contract, "src long, dst long")
-    return connected_components(contracted).toDF("id", "component")
+    stars = links.select("src", "dst").repartition(tasks).mapInArrow(to_stars, "src long, dst long")
+    return connected_components(stars).toDF("id", "component")

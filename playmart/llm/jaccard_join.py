@@ -193,7 +193,7 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
 
 
 def _connect(keys: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of all links. The last round tries every pair that the cheaper ones have left apart."""
+    """The components of all links. The last step tries every pair that the cheaper ones have left apart."""
     links = _verified(_typical_partners(keys), sets, similarity)
     groups, members = components(links), keys.select("key", "id")
     for nearest_only in (True, False):

@@ -6,6 +6,7 @@ again. Both steps overwrite their own earlier output, so a stop anywhere is repa
 """
 
 from collections import Counter
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -71,11 +72,11 @@ def refresh_daily_plays(warehouse: Warehouse, events: DataFrame, load_id: str |
     return days
 
 
-def summarize_days(warehouse: Warehouse, days: set[int]) -> None:
+def summarize_days(warehouse: Warehouse, days: set[int], clearing: Set[int] = frozenset()) -> None:
     summary = (
         warehouse.read_days(DAILY_PLAYS_LEDGER, days)
         .distinct()
         .groupBy("play_date", "artist")
         .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
-    warehouse.replace_days(DAILY_PLAYS, summary, clearing=days)
+    warehouse.replace_days(DAILY_PLAYS, summary, clearing)

@@ -43,4 +43,5 @@ def purge_derived_tables(warehouse: Warehouse, user_ids: DataFrame) -> None:
         if kept.count() < stored.count():
             warehouse.replace(table, kept)
     for table in filter(warehouse.exists, SUMMARIES):
-        SUMMARIES[table](warehouse, day_numbers(warehouse.read(table), table.day))
+        days = day_numbers(warehouse.read(table), table.day)
+        SUMMARIES[table](warehouse, days, clearing=days)

@@ -1,5 +1,7 @@
 """Counts over fixed and sliding windows of time. Each batch redoes only the days that it touches."""
 
+from collections.abc import Set
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, load_id: str) ->
     summarize_hours(warehouse, record(warehouse, HOURLY_LEDGER, star.plays(events), load_id))
 
 
-def summarize_hours(warehouse: Warehouse, days: set[int]) -> None:
+def summarize_hours(warehouse: Warehouse, days: set[int], clearing: Set[int] = frozenset()) -> None:
     delivered = warehouse.read_days(HOURLY_LEDGER, days).groupBy("play_date", *PLAY)
     late = F.datediff("log_date", "play_date") > ALLOWED_DAYS_LATE
     with cached(delivered.agg(F.min("log_date").alias("log_date"))) as plays:
@@ -73,7 +75,7 @@ def summarize_hours(warehouse: Warehouse, days: set[int]) -> None:
             F.count_distinct(F.when(~late, F.col("userid"))).alias("listeners"),
             F.count_if(late).alias("late_plays"),
         )
-        warehouse.replace_days(HOURLY_PLAYS, counts, clearing=days)
+        warehouse.replace_days(HOURLY_PLAYS, counts, clearing)
         warehouse.replace_days(LATE_PLAYS, plays.where(late), clearing=days)
 
 
@@ -86,7 +88,7 @@ def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str)
     summarize_trends(warehouse, record(warehouse, TRENDING_LEDGER, heard.distinct(), load_id))
 
 
-def summarize_trends(warehouse: Warehouse, days: set[int]) -> None:
+def summarize_trends(warehouse: Warehouse, days: set[int], clearing: Set[int] = frozenset()) -> None:
     # A window starts on the day of a play or the day before, and takes in plays of the day after its start.
     start_days = days | {day - 1 for day in days}
     starts = F.sequence(F.col("ts") - (SLIDES_PER_WINDOW - 1) * SLIDE_MS, "ts", F.lit(SLIDE_MS))
@@ -99,4 +101,4 @@ def summarize_trends(warehouse: Warehouse, days: set[int]) -> None:
     )
     leaders = top_per_group(audiences, ["start"], [F.desc("listeners"), "artist"], TRENDING_ARTISTS)
     dated = leaders.withColumns({"window_start": exact_timestamp("start"), "start_date": utc_date("start")})
-    warehouse.replace_days(TRENDING, dated, clearing=start_days)
+    warehouse.replace_days(TRENDING, dated, clearing)

@@ -1,23 +1,31 @@
 """Summaries that stay exact however late their input arrives.
 
 Distinct counts cannot be added up, so each such summary has a ledger: the few columns it needs from every delivery,
-split by the day of the event. A delivery is recorded in the ledger, and only the days that it touches are summarized
-again. Both steps overwrite their own earlier output, so a stop anywhere is repaired by repeating the delivery.
+split by the day of the event. But no listener's rows bear on another's share of a summary. So a delivery is recorded in
+the ledger, and only the entries of its own listeners are grouped again. After a stop the summary may hold any part of a
+delivery, and the next one then redoes the days in question from all their entries.
 """
 
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Callable, Iterator, Sequence, Set
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY_MS, has_time, midnight_millis, utc_date
+from playmart.functions.times import DAY_MS, has_time, midnight_millis, on_days, utc_date
 from playmart.maintenance.erasure import without_purged
+from playmart.operators.frames import union_all
+from playmart.operators.joins import lookup_join
 from playmart.plans import star
 from playmart.schemas import LOAD_ID, Table
+from playmart.session import stored
 from playmart.sources.warehouse import Warehouse, new_load_id
 
+Summarize = Callable[[DataFrame], DataFrame]
+
 MAX_LOADS_PER_DAY = 16
 
 DAILY_PLAYS_LEDGER = Table(
@@ -41,23 +49,107 @@ DAILY_PLAYS = Table(
 )
 
 
-def record(warehouse: Warehouse, ledger: Table, rows: DataFrame, load_id: str | None = None) -> set[int]:
-    """Add a delivery's rows to a ledger, filed by the UTC day of their `ts`, and return the days touched.
+@dataclass(frozen=True)
+class Scope:
+    """What is to be summarized again: everything on some `days`."""
+
+    warehouse: Warehouse
+    days: set[int]
+
+    def read(self, table: Table, days: Set[int]) -> DataFrame:
+        """The table's rows of these days that are in scope, with their bookkeeping columns."""
+        return self.warehouse.read(table, bookkeeping=True).where(on_days(table.day, days))
+
+    def entries(self, ledger: Table, days: Set[int]) -> AbstractContextManager[DataFrame]:
+        """Like `read`, for the rows that `totals` takes."""
+        return nullcontext(self.read(ledger, days))
+
+    def completed(self, table: Table, rows: DataFrame, days: Set[int]) -> DataFrame:
+        """Whole days of a table that names listeners, given its new `rows` in scope."""
+        return rows
+
+    def totals(
+        self, table: Table, entries: DataFrame, summarize: Summarize, counts: Sequence[str], days: Set[int]
+    ) -> DataFrame:
+        """Whole days of a table whose `counts` add up over listeners, given the `entries` in scope."""
+        return summarize(entries)
+
+
+@dataclass(frozen=True)
+class LoadScope(Scope):
+    """Only the rows whose `key` is among those `touched` by one load; the summary is right for all earlier loads."""
+
+    load_id: str
+    key: Column
+    touched: DataFrame
+
+    def read(self, table: Table, days: Set[int]) -> DataFrame:
+        return self._joined(super().read(table, days), "left_semi")
 
-    A day that has gathered many loads is merged into one, so the partitions do not grow with the deliveries.
+    def entries(self, ledger: Table, days: Set[int]) -> AbstractContextManager[DataFrame]:
+        return stored(self.read(ledger, days))
+
+    def completed(self, table: Table, rows: DataFrame, days: Set[int]) -> DataFrame:
+        others = self._joined(self.warehouse.read_days(table, days).withColumnRenamed("user_id", "userid"), "left_anti")
+        return rows.select(*table.columns).union(others)
+
+    def totals(
+        self, table: Table, entries: DataFrame, summarize: Summarize, counts: Sequence[str], days: Set[int]
+    ) -> DataFrame:
+        counted = summarize(entries.where(F.col(LOAD_ID) != self.load_id))
+        taken_back = counted.withColumns({name: -F.col(name) for name in counts})
+        terms = union_all([self.warehouse.read_days(table, days), taken_back, summarize(entries)])
+        groups = terms.groupBy(*(name for name in table.columns if name not in counts))
+        return groups.agg(*(F.sum(name).alias(name) for name in counts))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows.withColumn("key", self.key), self.touched, ["key"], how).drop("key")
+
+
+@contextmanager
+def recorded(
+    warehouse: Warehouse,
+    ledger: Table,
+    summaries: Sequence[Table],
+    rows: DataFrame,
+    load_id: str | None,
+    per: Sequence[Column | str] = (),
+) -> Iterator[Scope]:
+    """Add a delivery's rows to a ledger, filed by the UTC day of their `ts`, for a block that updates the `summaries`.
+
+    The block gets the scope to redo: as a rule the delivery's listeners, narrowed by `per` to those of their entries
+    that can bear on the same counts. A summary that is missing is created, and rebuilt from the whole ledger.
     """
     load_id = load_id or new_load_id()
     warehouse.create(ledger)
+    earlier = warehouse.partitions(ledger)
+    known = {partition[LOAD_ID] for partition in earlier}
+    pending = warehouse.pending_loads(ledger) if all(map(warehouse.exists, summaries)) else known
+    warehouse.note_pending(ledger, pending | {load_id})
+    warehouse.create(*summaries)
     filed = without_purged(warehouse, rows.where(has_time()), "userid").withColumn(ledger.day, utc_date("ts"))
     warehouse.append(ledger, filed.select(*ledger.columns), load_id)
     partitions = warehouse.partitions(ledger)
+    days = {each[ledger.day] for each in earlier + partitions if each[LOAD_ID] in pending | {load_id}}
+    if pending or load_id in known or not known:
+        yield Scope(warehouse, _numbers(days))
+    else:
+        # A hash matches nulls too, and a collision merely brings more rows into scope.
+        key = F.xxhash64("userid", *per)
+        delivered = warehouse.read(ledger, bookkeeping=True).where(F.col(LOAD_ID) == load_id)
+        with stored(delivered.select(key.alias("key")).distinct()) as touched:
+            yield LoadScope(warehouse, _numbers(days), load_id, key, touched)
+    warehouse.note_pending(ledger, set())
+    _merge_crowded(warehouse, ledger, [partition for partition in partitions if partition[ledger.day] in days])
+
+
+def _merge_crowded(warehouse: Warehouse, ledger: Table, partitions: list[dict[str, str]]) -> None:
+    """Merge the loads of each day that has gathered many, so that the partitions do not grow with the deliveries."""
     loads = Counter(partition[ledger.day] for partition in partitions)
-    touched = {partition[ledger.day] for partition in partitions if partition[LOAD_ID] == load_id}
-    if crowded := {day for day in touched if loads[day] > MAX_LOADS_PER_DAY}:
+    if crowded := {day for day, count in loads.items() if count > MAX_LOADS_PER_DAY}:
         # Summaries count distinct rows, so a stop between these two steps does no harm.
         warehouse.append(ledger, warehouse.read_days(ledger, _numbers(crowded)).distinct())
         warehouse.drop_partitions(ledger, [partition for partition in partitions if partition[ledger.day] in crowded])
-    return _numbers(touched)
 
 
 def _numbers(days: set[str]) -> set[int]:
@@ -66,17 +158,17 @@ def _numbers(days: set[str]) -> set[int]:
 
 def refresh_daily_plays(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> set[int]:
     """Bring `daily_plays`, the distinct plays and listeners per day and artist, up to date; return the days redone."""
-    warehouse.create(DAILY_PLAYS)
-    days = record(warehouse, DAILY_PLAYS_LEDGER, star.plays(events), load_id)
-    summarize_days(warehouse, days)
-    return days
-
-
-def summarize_days(warehouse: Warehouse, days: set[int], clearing: Set[int] = frozenset()) -> None:
-    summary = (
-        warehouse.read_days(DAILY_PLAYS_LEDGER, days)
-        .distinct()
-        .groupBy("play_date", "artist")
-        .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
-    )
-    warehouse.replace_days(DAILY_PLAYS, summary, clearing)
+    plays, per = star.plays(events), ["play_date", "artist"]
+    with recorded(warehouse, DAILY_PLAYS_LEDGER, [DAILY_PLAYS], plays, load_id, per) as scope:
+        summarize_days(scope)
+    return scope.days
+
+
+def summarize_days(scope: Scope, clearing: Set[int] = frozenset()) -> None:
+    def count(entries: DataFrame) -> DataFrame:
+        plays = entries.select(*DAILY_PLAYS_LEDGER.columns).distinct().groupBy("play_date", "artist")
+        return plays.agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
+
+    with scope.entries(DAILY_PLAYS_LEDGER, scope.days) as entries:
+        summary = scope.totals(DAILY_PLAYS, entries, count, ["plays", "listeners"], scope.days)
+        scope.warehouse.replace_days(DAILY_PLAYS, summary, clearing)

@@ -30,6 +30,7 @@ DEFINITION_FILE = "_table.json"
 FINISHED_FOLDER = "_finished"
 MERGED_FILE = "_merged.json"
 GENERATIONS_FOLDER = "_generations"
+PENDING_FOLDER = "_pending"
 KEY_PROPERTY = "playmart.declared_key"
 NEXT_SUFFIX = "__next"
 OLD_SUFFIX = "__old"
@@ -274,6 +275,16 @@ class Warehouse:
     def finished_loads(self, table: Table) -> list[str]:
         return (self._root / table.name / FINISHED_FOLDER).children() if self.exists(table) else []
 
+    def note_pending(self, table: Table, load_ids: Set[str]) -> None:
+        """Record which of the table's loads have yet to reach what is derived from it."""
+        (self._root / PENDING_FOLDER / table.name).write_text(json.dumps(sorted(load_ids)))
+
+    def pending_loads(self, table: Table) -> set[str]:
+        """The loads last noted as pending. Without a whole note, any load may be."""
+        note = self._root / PENDING_FOLDER / table.name
+        text = note.read_text() if note.exists() else ""
+        return set(json.loads(text)) if text.endswith("]") else self.loads(table)
+
     @property
     def generation(self) -> int:
         """How often the warehouse has been reset. Progress that was saved in another generation does not apply."""

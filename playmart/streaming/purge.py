@@ -44,4 +44,4 @@ def purge_derived_tables(warehouse: Warehouse, user_ids: DataFrame) -> None:
             warehouse.replace(table, kept)
     for table in filter(warehouse.exists, SUMMARIES):
         days = day_numbers(warehouse.read(table), table.day)
-        SUMMARIES[table](warehouse, days, clearing=days)
+        SUMMARIES[table](ledger.Scope(warehouse, days), clearing=days)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import ADVERT, UPGRADE_DONE, on_page, present
 from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, on_days, utc_date
-from playmart.maintenance.ledger import record
+from playmart.maintenance.ledger import Scope, recorded
 from playmart.operators.sequences import Running, merge_spans, scan
 from playmart.plans import star
-from playmart.schemas import Table
+from playmart.schemas import LOAD_ID, Table
 from playmart.sources.warehouse import Warehouse, day_numbers
 
 SILENCE_MS = HOUR_MS // 2
@@ -55,26 +55,35 @@ ADVERT_UPGRADES = Table(
 def cut_listening_sessions(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Keep in `listening_sessions` each listener's runs of plays without more than half an hour of silence.
 
-    The touched days are cut into sessions afresh. Parts near midnight are then joined across days, since a late play
-    can bridge two sessions of any length, and only the days on which a changed session starts are rewritten.
+    The batch's listeners have their touched days cut into sessions afresh. Parts near midnight are then joined across
+    days, since a late play can bridge two sessions of any length, and only the days on which a changed session starts
+    are rewritten.
     """
-    warehouse.create(SESSION_PARTS, LISTENING_SESSIONS)
-    days = record(warehouse, SESSION_LEDGER, star.plays(events).where(present("userid")), load_id)
+    plays = star.plays(events).where(present("userid"))
+    with recorded(warehouse, SESSION_LEDGER, [SESSION_PARTS, LISTENING_SESSIONS], plays, load_id) as scope:
+        _cut_days(scope)
+        _join_days(scope)
+
+
+def _cut_days(scope: Scope) -> None:
     # The plays of one half hour always belong together, which leaves at most 48 spans per listener and day.
     half_hours = (
-        warehouse.read_days(SESSION_LEDGER, days)
+        scope.read(SESSION_LEDGER, scope.days)
         .groupBy("userid", "play_date", floor_div("ts", SILENCE_MS))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_distinct("ts").alias("plays"))
     )
-    warehouse.replace_days(SESSION_PARTS, merge_spans(half_hours, ["userid", "play_date"], SILENCE_MS))
+    parts = merge_spans(half_hours, ["userid", "play_date"], SILENCE_MS)
+    scope.warehouse.replace_days(SESSION_PARTS, scope.completed(SESSION_PARTS, parts, scope.days))
+
 
-    joined = _join_across_midnights(warehouse, days)
+def _join_days(scope: Scope) -> None:
+    days, joined = scope.days, _join_across_midnights(scope)
     spanned = F.sequence(floor_div("first_ts", DAY_MS), floor_div("last_ts", DAY_MS))
     changed = joined.where(F.exists(spanned, lambda day: day.isin(sorted(days))))
     # A session that began just after a touched day may now be the tail of an earlier one.
     start_days = days | {day + 1 for day in days} | day_numbers(changed, utc_date("first_ts"))
     sessions = (
-        warehouse.read_days(SESSION_PARTS, start_days)
+        scope.read(SESSION_PARTS, start_days)
         .where(~_near_midnight())
         .drop("play_date")
         .unionByName(joined.where(floor_div("first_ts", DAY_MS).isin(sorted(start_days))))
@@ -86,7 +95,8 @@ def cut_listening_sessions(warehouse: Warehouse, events: DataFrame, load_id: str
             utc_date("first_ts").alias("start_date"),
         )
     )
-    warehouse.replace_days(LISTENING_SESSIONS, sessions, clearing=start_days)
+    whole_days = scope.completed(LISTENING_SESSIONS, sessions, start_days)
+    scope.warehouse.replace_days(LISTENING_SESSIONS, whole_days, clearing=start_days)
 
 
 def _near_midnight() -> Column:
@@ -94,15 +104,15 @@ def _near_midnight() -> Column:
     return (F.pmod("first_ts", F.lit(DAY_MS)) < SILENCE_MS) | (F.pmod("last_ts", F.lit(DAY_MS)) >= DAY_MS - SILENCE_MS)
 
 
-def _join_across_midnights(warehouse: Warehouse, days: set[int]) -> DataFrame:
+def _join_across_midnights(scope: Scope) -> DataFrame:
     """The sessions near midnight around the days, reading only as much history as the longest of them calls for.
 
     The days read reach further than any session found in them is long, so none that matters is cut off.
     """
     midnights = 1
     while True:
-        around = {day + shift for day in days for shift in range(-midnights - 1, midnights + 3)}
-        parts = warehouse.read_days(SESSION_PARTS, around).where(_near_midnight())
+        around = {day + shift for day in scope.days for shift in range(-midnights - 1, midnights + 3)}
+        parts = scope.read(SESSION_PARTS, around).where(_near_midnight())
         joined = merge_spans(parts, ["userid"], SILENCE_MS)
         longest = joined.agg(F.max(floor_div("last_ts", DAY_MS) - floor_div("first_ts", DAY_MS))).first()[0] or 0
         if longest <= midnights:
@@ -115,11 +125,14 @@ def match_advert_upgrades(warehouse: Warehouse, events: DataFrame, load_id: str)
 
     An advert raises a running count, which falls again an hour later, so adverts and upgrades are never paired.
     """
-    warehouse.create(ADVERT_UPGRADES)
     relevant = events.where(present("userid") & (on_page(ADVERT) | on_page(UPGRADE_DONE)))
-    days = record(warehouse, UPGRADE_LEDGER, relevant, load_id)
-    upgrade_days = days | {day + 1 for day in days}
-    requests = warehouse.read_days(UPGRADE_LEDGER, upgrade_days | {day - 1 for day in days}).distinct()
+    with recorded(warehouse, UPGRADE_LEDGER, [ADVERT_UPGRADES], relevant, load_id) as scope:
+        _match_upgrades(scope)
+
+
+def _match_upgrades(scope: Scope) -> None:
+    upgrade_days = scope.days | {day + 1 for day in scope.days}
+    requests = scope.read(UPGRADE_LEDGER, upgrade_days | {day - 1 for day in scope.days}).drop(LOAD_ID).distinct()
 
     def mark(delay: int, change: int) -> Column:
         return F.struct((F.col("ts") + delay).alias("ts"), F.lit(change).alias("change"))
@@ -140,4 +153,4 @@ def match_advert_upgrades(warehouse: Warehouse, events: DataFrame, load_id: str)
         F.when(F.col("adverts") > 0, exact_timestamp("last_advert")).alias("last_advert_at"),
         "event_date",
     )
-    warehouse.replace_days(ADVERT_UPGRADES, matched)
+    scope.warehouse.replace_days(ADVERT_UPGRADES, scope.completed(ADVERT_UPGRADES, matched, upgrade_days))

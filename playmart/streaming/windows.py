@@ -1,13 +1,22 @@
-"""Counts over fixed and sliding windows of time. Each batch redoes only the days that it touches."""
+"""Counts over fixed and sliding windows of time. Each batch recounts only its own listeners."""
 
 from collections.abc import Set
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import present
-from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, hour_number, hour_timestamp, utc_date
-from playmart.maintenance.ledger import record
+from playmart.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    exact_timestamp,
+    floor_div,
+    has_time,
+    hour_number,
+    hour_timestamp,
+    utc_date,
+)
+from playmart.maintenance.ledger import Scope, recorded
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
 from playmart.schemas import Table
@@ -43,6 +52,13 @@ HOURLY_PLAYS = Table(
 TRENDING_LEDGER = Table(
     "trending_ledger", {"ts": "bigint", "artist": "string", "userid": "bigint", "play_date": "date"}, day="play_date"
 )
+# The listeners of every artist in every window, of which `trending_artists` shows the leaders.
+AUDIENCES = Table(
+    "trending_audiences",
+    {"window_start": "timestamp_ntz", "artist": "string", "listeners": "bigint", "start_date": "date"},
+    day="start_date",
+    by_load=False,
+)
 TRENDING = Table(
     "trending_artists",
     {
@@ -62,43 +78,61 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, load_id: str) ->
 
     A play first delivered more than two days after its own day is counted apart, and listed in `late_plays`.
     """
-    warehouse.create(HOURLY_PLAYS, LATE_PLAYS)
-    summarize_hours(warehouse, record(warehouse, HOURLY_LEDGER, star.plays(events), load_id))
-
-
-def summarize_hours(warehouse: Warehouse, days: set[int], clearing: Set[int] = frozenset()) -> None:
-    delivered = warehouse.read_days(HOURLY_LEDGER, days).groupBy("play_date", *PLAY)
-    late = F.datediff("log_date", "play_date") > ALLOWED_DAYS_LATE
-    with cached(delivered.agg(F.min("log_date").alias("log_date"))) as plays:
-        counts = plays.groupBy("play_date", hour_timestamp(hour_number("ts")).alias("hour_start"), "level").agg(
-            F.count_if(~late).alias("plays"),
-            F.count_distinct(F.when(~late, F.col("userid"))).alias("listeners"),
-            F.count_if(late).alias("late_plays"),
-        )
+    summaries, plays = [HOURLY_PLAYS, LATE_PLAYS], star.plays(events)
+    with recorded(warehouse, HOURLY_LEDGER, summaries, plays, load_id, per=[hour_number("ts")]) as scope:
+        summarize_hours(scope)
+
+
+def summarize_hours(scope: Scope, clearing: Set[int] = frozenset()) -> None:
+    warehouse, days = scope.warehouse, scope.days
+    with scope.entries(HOURLY_LEDGER, days) as entries, cached(_first_deliveries(entries)) as plays:
+        counts = scope.totals(HOURLY_PLAYS, entries, _hour_counts, ["plays", "listeners", "late_plays"], days)
         warehouse.replace_days(HOURLY_PLAYS, counts, clearing)
-        warehouse.replace_days(LATE_PLAYS, plays.where(late), clearing=days)
+        warehouse.replace_days(LATE_PLAYS, scope.completed(LATE_PLAYS, plays.where(_is_late()), days), clearing=days)
+
+
+def _first_deliveries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("play_date", *PLAY).agg(F.min("log_date").alias("log_date"))
+
+
+def _is_late() -> Column:
+    return F.datediff("log_date", "play_date") > ALLOWED_DAYS_LATE
+
+
+def _hour_counts(entries: DataFrame) -> DataFrame:
+    hour_start, late = hour_timestamp(hour_number("ts")).alias("hour_start"), _is_late()
+    return _first_deliveries(entries).groupBy("play_date", hour_start, "level").agg(
+        F.count_if(~late).alias("plays"),
+        F.count_distinct(F.when(~late, F.col("userid"))).alias("listeners"),
+        F.count_if(late).alias("late_plays"),
+    )
 
 
 def rank_trending_artists(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Keep in `trending_artists` the ten artists with the most listeners in 24-hour windows, one every 6 hours."""
-    warehouse.create(TRENDING)
     slide_start = floor_div("ts", SLIDE_MS) * SLIDE_MS
     usable = star.plays(events).where(present("userid", "artist", "ts"))
-    heard = usable.select(slide_start.alias("ts"), "artist", "userid")
-    summarize_trends(warehouse, record(warehouse, TRENDING_LEDGER, heard.distinct(), load_id))
+    heard = usable.select(slide_start.alias("ts"), "artist", "userid").distinct()
+    with recorded(warehouse, TRENDING_LEDGER, [AUDIENCES, TRENDING], heard, load_id, per=["artist"]) as scope:
+        summarize_trends(scope)
 
 
-def summarize_trends(warehouse: Warehouse, days: set[int], clearing: Set[int] = frozenset()) -> None:
+def summarize_trends(scope: Scope, clearing: Set[int] = frozenset()) -> None:
     # A window starts on the day of a play or the day before, and takes in plays of the day after its start.
-    start_days = days | {day - 1 for day in days}
-    starts = F.sequence(F.col("ts") - (SLIDES_PER_WINDOW - 1) * SLIDE_MS, "ts", F.lit(SLIDE_MS))
-    audiences = (
-        warehouse.read_days(TRENDING_LEDGER, start_days | {day + 1 for day in days})
-        .select(F.explode(starts).alias("start"), "artist", "userid")
-        .where(floor_div("start", DAY_MS).isin(sorted(start_days)))
-        .groupBy("start", "artist")
-        .agg(F.count_distinct("userid").alias("listeners"))
-    )
-    leaders = top_per_group(audiences, ["start"], [F.desc("listeners"), "artist"], TRENDING_ARTISTS)
-    dated = leaders.withColumns({"window_start": exact_timestamp("start"), "start_date": utc_date("start")})
-    warehouse.replace_days(TRENDING, dated, clearing)
+    warehouse, start_days = scope.warehouse, scope.days | {day - 1 for day in scope.days}
+
+    def count(entries: DataFrame) -> DataFrame:
+        starts = F.sequence(F.col("ts") - (SLIDES_PER_WINDOW - 1) * SLIDE_MS, "ts", F.lit(SLIDE_MS))
+        return (
+            entries.select(F.explode(starts).alias("start"), "artist", "userid")
+            .where(floor_div("start", DAY_MS).isin(sorted(start_days)) & has_time("start"))
+            .groupBy(exact_timestamp("start").alias("window_start"), utc_date("start").alias("start_date"), "artist")
+            .agg(F.count_distinct("userid").alias("listeners"))
+        )
+
+    warehouse.create(AUDIENCES)
+    with scope.entries(TRENDING_LEDGER, start_days | {day + 1 for day in scope.days}) as entries:
+        warehouse.replace_days(AUDIENCES, scope.totals(AUDIENCES, entries, count, ["listeners"], start_days), clearing)
+    audiences = warehouse.read_days(AUDIENCES, start_days)
+    leaders = top_per_group(audiences, ["window_start"], [F.desc("listeners"), "artist"], TRENDING_ARTISTS)
+    warehouse.replace_days(TRENDING, leaders, clearing)

@@ -104,6 +104,68 @@ def at(offset_ms: int) -> datetime:
     return MIDNIGHT + timedelta(milliseconds=offset_ms)
 
 
+SUMMARIES = pytest.mark.parametrize(
+    "job, table",
+    [
+        (windows.count_hourly_plays, windows.HOURLY_PLAYS),
+        (windows.rank_trending_artists, windows.TRENDING),
+        (timelines.cut_listening_sessions, timelines.LISTENING_SESSIONS),
+        (timelines.match_advert_upgrades, timelines.ADVERT_UPGRADES),
+    ],
+    ids=["hourly", "trending", "sessions", "upgrades"],
+)
+
+
+@SUMMARIES
+def test_overlapping_batches_add_up_without_a_broadcast(warehouse, awkward, configure, job, table):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = read_rows(awkward, "app_log")
+    random.Random(3).shuffle(rows)
+    apply(warehouse, job, rows[:700], rows[600:-20], rows[-40:])
+    assert_matches_sql(warehouse.read(table).drop(table.day), awkward, streamed_definition(table))
+
+
+def test_a_small_batch_regroups_only_the_entries_of_its_own_listener_and_hour(warehouse, monkeypatch):
+    regrouped, totals = [], ledger.LoadScope.totals
+
+    def spy(scope, table, entries, *rest):
+        regrouped.append(entries.count())
+        return totals(scope, table, entries, *rest)
+
+    monkeypatch.setattr(ledger.LoadScope, "totals", spy)
+    crowd = [play(user, hour * HOUR) for user in [None, *range(100)] for hour in (0, 1)]
+    apply(warehouse, windows.count_hourly_plays, crowd, [play(7, 5)], [play(None, 5)])
+    assert regrouped == [2, 2]
+    counts = [(MIDNIGHT, "free", 103, 100, 0), (at(HOUR), "free", 101, 100, 0)]
+    assert_rows(warehouse.read(windows.HOURLY_PLAYS).drop("play_date"), counts)
+
+
+def test_a_play_stops_being_late_when_its_earlier_delivery_turns_up(warehouse):
+    late = [play(1, 0, log_date=day(9)), play(2, 5, log_date=day(9))]
+    apply(warehouse, windows.count_hourly_plays, late, [play(1, 0)])
+    assert_rows(warehouse.read(windows.HOURLY_PLAYS).drop("play_date"), [(MIDNIGHT, "free", 1, 1, 1)])
+    assert_rows(warehouse.read(windows.LATE_PLAYS).select("userid"), [(2,)])
+
+
+def test_the_next_delivery_repairs_the_days_of_one_that_stopped(spark, warehouse, monkeypatch):
+    def stop(scope):
+        raise RuntimeError("stopped before the summary")
+
+    ledger.refresh_daily_plays(warehouse, frame(spark, "app_log", [play(1, 0)]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped before"):
+        patch.setattr(ledger, "summarize_days", stop)
+        ledger.refresh_daily_plays(warehouse, frame(spark, "app_log", [play(2, 0)]))
+    ledger.refresh_daily_plays(warehouse, frame(spark, "app_log", [play(3, DAY)]))
+    assert_rows(warehouse.read(ledger.DAILY_PLAYS), [(day(0), "Ava", 2, 2), (day(1), "Ava", 1, 1)])
+
+
+def test_a_dropped_summary_is_rebuilt_from_its_ledger(spark, warehouse):
+    ledger.refresh_daily_plays(warehouse, frame(spark, "app_log", [play(1, 0), play(1, DAY)]))
+    warehouse.drop(ledger.DAILY_PLAYS)
+    ledger.refresh_daily_plays(warehouse, frame(spark, "app_log", [play(2, DAY)]))
+    assert_rows(warehouse.read(ledger.DAILY_PLAYS), [(day(0), "Ava", 1, 1), (day(1), "Ava", 2, 2)])
+
+
 def test_a_late_play_joins_sessions_that_started_days_apart(warehouse):
     marathon = [play(1, offset) for offset in range(23 * HOUR, 9 * DAY - 29 * MINUTE, 30 * MINUTE)]
     others = [play(1, 9 * DAY + 10 * MINUTE), play(2, 12 * HOUR), play(3, -MINUTE), play(3, MINUTE)]

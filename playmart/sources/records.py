@@ -93,7 +93,6 @@ def _extract_fields(records: DataFrame, table: Table, paths: Sequence[FieldPath]
     """Each record's `is_blank` and `is_well_formed`, and per column `<name>_text` and `<name>_given`."""
     # Values are renamed by position, because keys may differ only in case and Spark's field names may not.
     slots = {key: f"v{index}" for index, key in enumerate(dict.fromkeys(path.key for path in paths))}
-    values = F.from_json("record", _variants(slots), STANDARD_JSON).cast(_variants(slots.values()))
     fields = [
         expression
         for (name, kind), path in zip(table.columns.items(), paths, strict=True)
@@ -103,10 +102,32 @@ def _extract_fields(records: DataFrame, table: Table, paths: Sequence[FieldPath]
         "is_blank": ~F.col("record").rlike(r"[^ \t\r\n]"),
         "is_well_formed": all_distinct("keys") & F.is_valid_utf8("record"),
     }
-    parsed = records.select(*PLACE, object_keys("record").alias("keys"), values.alias("found"))
+    parsed = _parsed(records, _variants(slots)).withColumn("found", F.col("found").cast(_variants(slots.values())))
     return parsed.withColumns(shape).selectExpr(*PLACE, *shape, *fields)
 
 
+def _parsed(records: DataFrame, wanted: StructType) -> DataFrame:
+    """Each record with the `wanted` values `found` in it, and the `keys` that remain to be checked.
+
+    Nearly every record is one object in which no key repeats at any depth. A single parse, framed as in `object_keys`,
+    proves that and yields the values. Only the others are parsed again, to see whether their flaw matters.
+    """
+    marker = F.hash("record").cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), "record", F.lit(',"'), marker, F.lit('"]')))
+    alone = F.try_variant_get("framed", "$[1]", "string") == marker
+    values = F.when(alone, F.try_variant_get("framed", "$[0]", wanted.toDDL()))
+    sound = F.col("values").isNotNull()
+    return (
+        records.select(*PLACE, framed.alias("framed"))
+        .select(*PLACE, values.alias("values"))
+        .select(
+            *PLACE,
+            F.when(sound, F.array()).otherwise(object_keys("record")).alias("keys"),
+            F.when(sound, F.col("values")).otherwise(F.from_json("record", wanted, STANDARD_JSON)).alias("found"),
+        )
+    )
+
+
 def _variants(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, VariantType()) for name in names])
 

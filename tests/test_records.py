@@ -40,6 +40,7 @@ MALFORMED = [
     '{"t": "a"},{"t": "b"}',
     '{"t": "a"}]',
     '{"t": "a"},{"end": "0"}] and more',
+    '{"t": "a"},"0"] and more',
     '{"t": "a"} x',
     '[{"t": "a"}]',
     "[]",

@@ -21,7 +21,8 @@ def at(offset_ms: int) -> datetime:
 @pytest.fixture
 def run(spark, tmp_path):
     def query(name: str, log: list[dict], **tables):
-        return named_queries()[name](spark, write_snapshot(tmp_path, app_log=log, song_catalog=TWO_SONGS, **tables))
+        folder = write_snapshot(tmp_path, **{"app_log": log, "song_catalog": TWO_SONGS, **tables})
+        return named_queries()[name](spark, folder)
 
     return query
 
@@ -216,6 +217,42 @@ def test_joins_lose_orphans_and_multiply_repeated_keys(run):
     assert_rows(audit, [("users", 1, 2, 1, 1, 1, 3), ("songs", 0, 0, 0, 5, 0, 5), ("artists", 5, 0, 0, 0, 0, 0)])
 
 
+def test_a_key_is_reported_when_it_repeats_or_is_null(run):
+    catalog = [song("S1"), song("S1"), song("S1", title="Uno"), song(None, "Bo", artist_id="AR2")]
+    audit = run("key_audit", [play(1, 0), play(1, 0), play(2, 5)], song_catalog=catalog)
+    assert_rows(audit, [("users", "1", 2, 1), ("songs", "S1", 2, 2), ("songs", None, 1, 1)])
+
+
+def test_widths_are_bytes_and_a_null_is_no_distinct_value(run):
+    log = [play(1, 0, gender=gender) for gender in ("F", "F", "é", "", None)]
+    profile = run("staging_column_profile", log).where("column_name IN ('gender', 'userid')").drop("table_name")
+    assert_rows(profile, [("gender", 5, 1, 3, 1, 2, 1), ("userid", 5, 0, 1, None, None, None)])
+
+
+def test_an_unmatched_track_tells_whether_its_artist_is_listed(run):
+    log = [play(1, 0), play(1, 0, song="one"), play(None, 0, song="one", log_date=day(2)), play(2, 0, "Nobody")]
+    expected = [("Ava", "one", 2, 1, day(0), day(2), True), ("Nobody", "One", 1, 1, day(0), day(0), False)]
+    assert_rows(run("unmatched_plays", log), expected)
+
+
+def test_holes_in_a_session_count_on_the_day_it_began(run):
+    holed = [play(1, DAY - 1 + item, iteminsession=item) for item in (0, 3, 3)]
+    whole = [play(2, 0, sessionid=2, iteminsession=0), play(2, 0, sessionid=None, iteminsession=9)]
+    assert_rows(run("lost_request_audit", holed + whole), [(day(0), 2, 1, 3, 2, 0.4)])
+
+
+def test_a_second_description_doubles_an_artist_in_the_report(run):
+    catalog = [*TWO_SONGS, song("S1", year=1999)]
+    log = [play(1, 0), play(2, 0), play(3, 0), play(1, 0, **OTHER)]
+    assert_rows(run("artist_report_inflation", log, song_catalog=catalog), [("Ava", 3, 6, 2.0)])
+
+
+def test_exactly_four_fifths_suffice_and_a_song_takes_its_latest_year(run):
+    catalog = [song("S1", year=1989), song("S1", year=1990), song("S2", "Bo", "Two", year=1999), song("S3", "Cy")]
+    log = [*(play(user, 0) for user in range(4)), play(1, 0, **OTHER)]
+    assert_rows(run("catalog_coverage", log, song_catalog=catalog), [(1990, 2, 0, 5, 1), (None, 1, 1, 0, 0)])
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -182,11 +182,12 @@ def index_arcs(files: DataFrame) -> DataFrame:
 def convert_arcs(
     spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 1000, precedence: Column | None = None
 ) -> DataFrame:
-    """Write the ARC files below `source`, gzipped or not, as gzipped WARC to the new folder `target`; return the index.
+    """Write the ARC files below `source`, gzipped or not, as `.warc.gz` files to the new folder `target`.
 
     Of the intact responses that have the same payload of at least `min_revisit_bytes`, one stays a response and the
     others revisit it. It is that with the greatest `precedence`, an expression over the index that defaults to the
-    date; ties go by record id. Payloads are never shuffled for this.
+    date; ties go by record id. Only the index, which is returned, is grouped for this. The files themselves are
+    shuffled once, to meet their lists of revisits, if those are too many to broadcast.
 
     Empty and very long records are converted like any other, and repeated records each. A truncated record is marked
     as such, an impossible date becomes 1970, and bytes between records are skipped; the index names each `problem`.

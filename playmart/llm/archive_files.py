@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.sources.storage import StoragePath
+
 GZIP_MAGIC = b"\x1f\x8b"
 COMPRESSION_LEVEL = 1
 CHUNK_BYTES = 1 << 20
@@ -52,12 +54,16 @@ def row_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def write_archives(
-    rows: DataFrame, records: Callable[[Iterable[pa.RecordBatch]], Iterator[bytes]], folder: str
+    rows: DataFrame,
+    records: Callable[[Iterable[pa.RecordBatch]], Iterator[bytes]],
+    folder: str,
+    suffix: str = ".warc.gz",
 ) -> None:
     """Write the records that a task makes of its `rows` to a new folder, each as a gzip member of its own.
 
     Spark's text writer commits the files, so a task that is run again leaves nothing behind. It passes bytes through
     but ends every value with a separator. That is made the zero byte in which a gzip member of under 16 MB ends anyway.
+    The committed files are then given the `suffix` by which other tools know their format.
     """
 
     def chunk(members: list[bytes]) -> pa.RecordBatch:
@@ -78,3 +84,7 @@ def write_archives(
 
     chunks = rows.mapInArrow(compress, "chunk binary").select(F.col("chunk").cast("string"))
     chunks.write.options(lineSep="\0", compression="none", maxRecordsPerFile=CHUNKS_PER_FILE).text(folder)
+    written = StoragePath(rows.sparkSession, folder)
+    for name in written.children():
+        if name.startswith("part-"):
+            (written / name).rename(written / (name.removesuffix(".txt") + suffix))

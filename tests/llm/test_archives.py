@@ -85,7 +85,7 @@ def test_round_trip_with_revisits_across_files_and_versions(spark, tmp_path):
 
     written = [
         fields
-        for path in target.glob("part-*")
+        for path in target.glob("*.warc.gz")
         for fields, _ in read_warc(io.BytesIO(gzip.decompress(path.read_bytes())))
     ]
     assert len(written) == 10 and {fields["warc-date"] for fields in written} == {

@@ -18,6 +18,7 @@ from playmart.session import materialize
 
 LETTER = r"\p{L}\p{M}"
 CONTEXT_CHARS = 200
+CHUNK_CHARS = 256
 SIEVE_SLOTS = 1 << 22
 REMOVED = "<REDACTED>"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
@@ -241,15 +242,26 @@ def _span(match: Column, rank: int, kind: str, replacement: Column) -> Column:
     )
 
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from `start` up to `end` of a text that is given in chunks of CHUNK_CHARS."""
+    first, last = ((place / CHUNK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(chunks, i)), "")
+    return F.substring(around, start % CHUNK_CHARS + 1, end - start)
+
+
 def _replaced(text: Column, spans: Column) -> Column:
-    def rebuild(covered: Column) -> Column:
+    """Spark finds a place in a string by counting from its start, so what stays is cut from chunks of the text."""
+
+    def rebuild(parts: Column) -> Column:
         """`covered[i]` is where the spans before the i-th end."""
+        covered, chunks = parts["covered"], parts["chunks"]
 
         def piece(span: Column, i: Column) -> Column:
             done = F.get(covered, i)
-            kept = F.substring(text, done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(kept, span["replacement"]))
+            return F.when(span["start"] >= done, F.concat(_between(chunks, done, span["start"]), span["replacement"]))
 
         return F.concat(F.array_join(F.transform(spans, piece), ""), F.substr(text, F.element_at(covered, -1) + 1))
 
-    return _once(F.array_prepend(_running(spans["end"], lambda one, other: F.greatest(one, other)), 0), rebuild)
+    covered = F.array_prepend(_running(spans["end"], lambda one, other: F.greatest(one, other)), 0)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), 0)
+    return _once(F.struct(covered.alias("covered"), chunks.alias("chunks")), rebuild)

@@ -3,11 +3,12 @@
 import hashlib
 import math
 import random
+import time
 
 import pytest
 
 from playmart.llm import queries
-from playmart.llm.privacy import revealing_terms, sanitise
+from playmart.llm.privacy import CHUNK_CHARS, revealing_terms, sanitise
 from playmart.llm.tables import read_table
 from tests.llm import plain
 from tests.llm.plain import DOCUMENTS, prose
@@ -49,6 +50,21 @@ def test_a_long_run_without_an_entity_is_searched_in_linear_time(spark):
     assert sanitised(spark, [(1, "a1" * 1_000_000 + " x@y.zz")])[0].text.endswith("a1 <EMAIL>")
 
 
+def test_a_long_text_full_of_entities_is_masked_in_linear_time(spark):
+    line, started = "écrivez à {} et attendez la réponse\n", time.monotonic()
+    [masked] = sanitised(spark, [(1, line.format("x@y.zz") * 50_000)])
+    assert masked.text == line.format("<EMAIL>") * 50_000
+    assert time.monotonic() - started < 120
+
+
+def test_text_around_a_span_is_kept_wherever_the_chunks_end(spark):
+    lengths = [0, *range(CHUNK_CHARS - 8, CHUNK_CHARS + 2), 3 * CHUNK_CHARS]
+    fillers = [("😀é\n" * length)[:length] for length in lengths]
+    frames = [f"{before}{{0}} {after}{{0}}{before}" for before in fillers for after in fillers]
+    masked = sanitised(spark, [(number, frame.format("x@y.zz")) for number, frame in enumerate(frames)])
+    assert {each.row.doc_id: each.text for each in masked} == dict(enumerate(f.format("<EMAIL>") for f in frames))
+
+
 def test_spans_are_replaced_and_clean_texts_left_alone(spark):
     taxonomy = spark.createDataFrame([("Quillby", ["Marsh", "village"])], "term string, broader array<string>")
     rows = [

@@ -56,6 +56,6 @@ def _purge(warehouse: Warehouse, table: Table, user: str, closed: DataFrame) ->
     per_user = stored.groupBy(user).count().join(closed, user, "left")
     before, users = per_user.agg(total("count"), F.count("is_closed")).first()
     if users:
-        warehouse.replace(table, lookup_join(stored, closed, [user], "left_anti"))
+        warehouse.replace(table, lookup_join(stored, closed, [user], "left_anti", heat_from=stored))
     after = warehouse.read(table).count()
     return table.name, before, before - after, after, users

@@ -40,7 +40,8 @@ def widen(songplays: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFra
     song = greatest_per_key(catalog, ["song_id"], ["delivered_on", "title", "artist_name", "duration"])
     listener = greatest_per_key(users, ["user_id"], ["first_name", "last_name", "gender"])
     facts = songplays.drop("session_id", "location", "user_agent")
-    described = lookup_join(lookup_join(facts, song, ["song_id"], "left"), listener, ["user_id"], "left")
+    with_songs = lookup_join(facts, song, ["song_id"], "left", heat_from=facts)
+    described = lookup_join(with_songs, listener, ["user_id"], "left", heat_from=facts)
     calendar = {"play_date": F.to_date("start_time"), "hour": F.hour("start_time"), "weekday": weekday("start_time")}
     return described.withColumns(calendar).select(*PLAYS_WIDE.columns)
 

@@ -27,13 +27,13 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("*",),
-    measure: bool = False,
+    heat_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a much smaller `lookup`, so that no task gets all rows of a hot key.
 
     A lookup within the broadcast limit is broadcast. A larger one is joined on a salt as well. That splits a hot key at
     once, and puts a fresh shuffle under both sides, the only shape in which adaptive execution splits it further.
-    With `measure`, for rows whose keys are cheap to read twice, only the hot keys are salted, as in `skew_join`.
+    Given `heat_from`, a table with the same keys that is cheap to read, only hot keys are salted, as in `skew_join`.
 
     The salt is a hash of the `spread_by` columns and of the partition, which parts even identical rows. It does not
     depend on their order, so a task that is run again after a lost executor sends every row where it went before.
@@ -41,8 +41,8 @@ def lookup_join(
     _require_one_sided(how)
     if _estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    if measure:
-        return skew_join(rows, lookup, on, how, spread_by=spread_by)
+    if heat_from is not None:
+        return skew_join(rows, lookup, on, how, heat_from, spread_by)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
@@ -60,7 +60,7 @@ def skew_join(
 
     Only as many keys as there are tasks can hold more than one task's share of the rows. That many are broadcast, each
     with the number of salts that it needs. Counting reads `rows` once more, or `heat_from` if that has the same keys
-    and is cheaper. The salt is made as in `lookup_join`.
+    and is cheaper. The salt is made as in `lookup_join`. Rows with a null key meet nothing, so they take any salt.
     """
     _require_one_sided(how)
     keys, tasks = list(on), shuffle_tasks(rows.sparkSession)
@@ -69,7 +69,9 @@ def skew_join(
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(SALTS * tasks)).cast("int").alias("_salts")
     hot = F.broadcast(counts.orderBy(F.desc("_rows"), *keys).limit(tasks).select(*keys, salts))
     width = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.hash(*(spread_by or rows.columns), F.spark_partition_id()), width)
+    keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    choices = F.when(keyless, SALTS * tasks).otherwise(width)
+    salt = F.pmod(F.hash(*(spread_by or rows.columns), F.spark_partition_id()), choices)
     spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return spread.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -30,7 +30,7 @@ def catalog_tracks(catalog: DataFrame, *columns: str) -> DataFrame:
 
 def plays_of(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each play once per row of `tracks` with exactly its artist and song. The plays of a hit are spread over tasks."""
-    return lookup_join(plays(events), tracks, TRACK, spread_by=["userid"], measure=True)
+    return lookup_join(plays(events), tracks, TRACK, spread_by=["userid"], heat_from=plays(events))
 
 
 def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def last_request_times(events: DataFrame) -> DataFrame:
 def plays_at_last_requests(events: DataFrame) -> DataFrame:
     """The plays logged at the time of some listener's last request, whether or not it is their own."""
     instants = last_request_times(events).select("ts").distinct()
-    return lookup_join(plays(events), instants, ["ts"], "left_semi", spread_by=["userid"], measure=True)
+    return lookup_join(plays(events), instants, ["ts"], "left_semi", spread_by=["userid"], heat_from=plays(events))
 
 
 def user_values() -> list[Column]:

@@ -116,12 +116,13 @@ def test_recommendations_equal_those_from_all_edges(spark):
     assert top(found[99])[0][0] == 200
 
 
-def test_only_hot_keys_are_salted_and_tasks_are_even(spark):
+@pytest.mark.parametrize(("hot", "how"), [("0", "inner"), ("NULL", "left")])
+def test_only_hot_keys_are_salted_and_tasks_are_even(spark, hot, how):
     plain = spark.newSession()
     plain.conf.set("spark.sql.shuffle.partitions", "32")
     plain.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = plain.range(90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "id")
-    joined = skew_join(rows, plain.range(5_000).toDF("key"), ["key"])
+    rows = plain.range(90_000, numPartitions=6).selectExpr(f"if(id % 3 = 0, {hot}, id % 5000) AS key", "id")
+    joined = skew_join(rows, plain.range(5_000).toDF("key"), ["key"], how)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 0.06 * 90_000
 

@@ -225,7 +225,8 @@ def stream_logs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage log files as they land, each line exactly once."""
     job = loads.stage_events(read_manifest(warehouse.spark, args.manifest, warehouse.definition(STAGING_EVENTS)))
     lines = files.stream_lines(warehouse.spark, args.logs, args.files_per_batch)
-    runner.start(warehouse, "logs", lines, job, args.every).awaitTermination()
+    running = runner.start(warehouse, "logs", lines, job, args.every)
+    runner.watch(running, lambda: files.require_visible(warehouse.spark, args.logs))
 
 
 def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -84,14 +84,20 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
     return _read(spark, files, lambda roots: _unnumbered(spark.read.text(roots, **LINE_OPTIONS)))
 
 
+def require_visible(spark: SparkSession, prefix: str) -> None:
+    """Fail, and name them, if the prefix holds data files or folders that a stream would pass over."""
+    root = str(StoragePath(spark, prefix))
+    if hidden := [path for path in _entries(spark, prefix) if _is_hidden(path) and path != root]:
+        raise ValueError(f"A stream would skip {len(hidden)} hidden files or folders, such as {', '.join(hidden[:5])}")
+
+
 def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, but as a stream of the files that land under the prefix.
 
-    A stream cannot see hidden names, so it refuses to start while the prefix holds any.
+    A stream cannot see hidden names, so it refuses to start while the prefix holds any. One that keeps running should
+    call `require_visible` from time to time, for those that land later.
     """
-    root = str(StoragePath(spark, prefix))
-    if hidden := [path for path in _entries(spark, prefix) if _is_hidden(path) and path != root]:
-        raise ValueError(f"A stream would skip {len(hidden)} hidden files or folders, such as {', '.join(hidden[:5])}")
+    require_visible(spark, prefix)
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _unnumbered(spark.readStream.options(**limits).text(prefix, **LINE_OPTIONS))
 

@@ -12,6 +12,7 @@ from playmart.plans.queries import strict_star_inserts
 from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, TIME, USERS, WAREHOUSE_TABLES
 from playmart.sources import files
 from playmart.sources.manifest import LOG_KEYS, ManifestError, by_keys
+from playmart.streaming import runner
 from tests.support.compare import assert_rows, rows_of
 from tests.support.raw_files import ONE_LOAD, counts, request, write
 from tests.support.snapshots import write_snapshot
@@ -57,6 +58,18 @@ def test_hidden_data_files_are_read_and_markers_are_not(spark, tmp_path, read):
         files.stream_lines(spark, str(tmp_path))
 
 
+def test_a_running_stream_stops_and_names_a_hidden_file_that_lands_later(spark, warehouse, tmp_path):
+    logs = tmp_path / "logs"
+    write(logs / "a.json", "a")
+    lines = files.stream_lines(spark, str(logs))
+    running = runner.start(warehouse, "logs", lines, lambda _, batch, load_id: batch.count(), every="1 second")
+    running.processAllAvailable()
+    write(logs / "_late.json", "late")
+    with pytest.raises(ValueError, match="_late.json"):
+        runner.watch(running, lambda: files.require_visible(spark, str(logs)), seconds=1)
+    assert not running.isActive
+
+
 def test_a_time_in_nanoseconds_counts_as_null_and_blocks_no_load(warehouse, raw, capsys):
     write(Path(raw.logs, "n.json"), json.dumps({**json.loads(request(3, 0, "One")), "ts": 1_737_000_000_000_000_000}))
     cli.main(

@@ -44,46 +44,49 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.001,
-    min_examples: int = 10,
-    min_confidence: float = 0.8,
-    mined_tokens: int = 8,
+    labelled: DataFrame, min_support: float = 0.001, min_examples: int = 10, min_confidence: float = 0.8
 ) -> DataFrame:
     """Blocking rules from rows of `url` and `bad`: sorted `tokens`, their rarest as `anchor`, `support`, `confidence`.
 
     A rule must hold for `min_support` of the labelled rows and for `min_examples` of them. A URL with n tokens has
-    2 ** n combinations, so it proposes only those of its `mined_tokens` most telling ones; the counts use all tokens.
+    2 ** n combinations, and two steps narrow the search without losing a rule. A token that is a rule alone is part of
+    no other. Tokens that occur in exactly the same URLs can stand in for each other, so they are mined as one item.
     Rows with a null label are ignored, repeated rows count each, and no rows give no rules.
     """
     rows = labelled.where(F.col("bad").isNotNull()).select(url_tokens(F.col("url")).alias("tokens"), "bad")
-    baskets = materialize(rows.groupBy("tokens").agg(F.count("*").alias("seen"), F.count_if("bad").alias("bad")))
-    total, total_bad = (count or 0 for count in baskets.agg(F.sum("seen"), F.sum("bad")).first())
-    needed = max(min_examples, min_support * total, 1)
-
-    postings = baskets.select(F.xxhash64("tokens").alias("basket"), "seen", "bad", F.explode("tokens").alias("token"))
-    counted = postings.groupBy("token").agg(F.sum("seen").alias("holders"), F.sum("bad").alias("bad_holders"))
-    frequent = materialize(counted.where(F.col("bad_holders") >= needed))
-    ranking = F.struct((-F.col("bad_holders") / F.col("holders")).alias("order"), "holders", "token")
-    telling = lookup_join(postings.where("bad > 0"), frequent, ["token"]).groupBy("basket", "bad")
-    chosen = telling.agg(F.slice(F.sort_array(F.collect_list(ranking)), 1, mined_tokens)["token"].alias("items"))
+    grouped = rows.groupBy("tokens").agg(F.count("*").alias("seen"), F.count_if("bad").alias("bad"))
+    baskets = materialize(grouped.withColumn("basket", F.monotonically_increasing_id()))
+    needed = max(min_examples, min_support * (baskets.agg(F.sum("seen")).first()[0] or 0), 1)
+    support, confidence = F.sum("bad").alias("support"), (F.sum("bad") / F.sum("seen")).alias("confidence")
+
+    postings = baskets.select("basket", "seen", "bad", F.explode("tokens").alias("token"))
+    places = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1))).alias("places")
+    counted = postings.groupBy("token").agg(F.sum("seen").alias("holders"), support, confidence, places)
+    frequent = materialize(counted.where(F.col("support") >= needed))
+    confident = F.col("confidence") >= min_confidence
+    alike = F.collect_list(F.struct("holders", "token")).alias("alike")
+    folded = frequent.where(~confident).groupBy("holders", "places").agg(F.min("token").alias("token"), alike)
+    items = materialize(folded.drop("places"))
+
+    held = lookup_join(postings.where("bad > 0"), items.select("token"), ["token"])
+    chosen = held.groupBy("basket", "bad").agg(F.collect_list("token").alias("items"))
     transactions = materialize(
         chosen.select(F.explode(F.array_repeat("items", F.col("bad").cast("int"))).alias("items"))
     )
 
     # Half an example less, so that rounding cannot lose a combination with exactly the needed count.
-    share = min(1.0, (needed - 0.5) / max(total_bad, 1))
+    share = min(1.0, (needed - 0.5) / max(transactions.count(), 1))
     growth = FPGrowth(minSupport=share, numPartitions=shuffle_tasks(labelled.sparkSession)).fit(transactions)
     members = growth.freqItemsets.select(F.sort_array("items").alias("rule"), F.explode("items").alias("token"))
-    anchored = lookup_join(members, frequent, ["token"]).groupBy("rule")
+    anchored = lookup_join(members, items.drop("alike"), ["token"]).groupBy("rule")
     candidates = materialize(anchored.agg(F.min(F.struct("holders", "token"))["token"].alias("anchor")))
 
-    support, confidence = F.sum("bad").alias("support"), (F.sum("bad") / F.sum("seen")).alias("confidence")
     measured = _matches(baskets, candidates).groupBy("rule", "anchor").agg(support, confidence)
-    rules = materialize(measured.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
+    rules = materialize(measured.where((F.col("support") >= needed) & confident))
     named = rules.withColumnRenamed("rule", "tokens")
     implied = _matches(named.select("tokens"), rules.select("rule", "anchor")).where("size(rule) < size(tokens)")
-    return materialize(named.join(implied, "tokens", "left_anti"))
+    alone = frequent.where(confident).selectExpr("array(token) AS tokens", "token AS anchor", "support", "confidence")
+    return materialize(alone.unionByName(_unfolded(named.join(implied, "tokens", "left_anti"), items)))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
@@ -112,6 +115,21 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     )
 
 
+def _unfolded(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose, for each of its items, one of the tokens that are `alike`."""
+
+    def extended(choices: Column, alike: Column) -> Column:
+        return F.flatten(F.transform(choices, lambda some: F.transform(alike, lambda one: F.array_append(some, one))))
+
+    members = lookup_join(rules.withColumn("token", F.explode("tokens")), items, ["token"])
+    options = members.groupBy("tokens", "support", "confidence").agg(F.collect_list("alike").alias("options"))
+    start = F.array(F.array()).cast("array<array<struct<holders: long, token: string>>>")
+    choices = options.withColumn("choice", F.explode(F.aggregate("options", start, extended)))
+    return choices.selectExpr(
+        "sort_array(choice.token) AS tokens", "array_min(choice).token AS anchor", "support", "confidence"
+    )
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each of `rows` with each `rule` that is a subset of its `tokens`."""
     met = lookup_join(rows.withColumn("anchor", F.explode("tokens")), rules, ["anchor"])

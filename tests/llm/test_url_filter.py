@@ -47,12 +47,45 @@ def test_rules_equal_those_of_counting_every_combination(spark):
     )
 
 
-def test_a_frequent_url_of_many_tokens_proposes_few_combinations(spark):
+def test_every_token_of_a_long_bad_url_is_a_rule(spark):
     long = "http://spam.biz/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     mined = mine_rules(
         spark.createDataFrame([(long, True)] * 50 + [("http://fine.biz/", False)] * 50, LABELLED)
     ).collect()
-    assert len(mined) == 8 and all(len(rule.tokens) == 1 and rule.confidence == 1 for rule in mined)
+    assert len(mined) == 65 and all(len(rule.tokens) == 1 and rule.confidence == 1 for rule in mined)
+
+
+def test_rules_of_long_urls_equal_those_of_counting_every_combination(spark):
+    draw, rows = random.Random(2), []
+    for _ in range(600):
+        pair = draw.choices([["free", "gratis", "win"], ["free", "gratis"], ["win"]], [1, 3, 3])[0]
+        risky = len(pair) == 3
+        words = pair + draw.sample("abcdefghi", 8 if risky or draw.random() < 0.2 else 1)
+        words += ["pills"] * (risky and draw.random() < 0.5)
+        rows.append((words, draw.random() < (0.95 if risky else 0.4 * (len(words) > 8))))
+    passing = {}
+    for size in range(1, 14):
+        for rule in combinations(sorted({word for words, _ in rows for word in words}), size):
+            if not any(set(part) < set(rule) for part in passing):
+                labels = [bad for words, bad in rows if set(rule) <= set(words)]
+                if sum(labels) >= 10 and sum(labels) / len(labels) >= 0.8:
+                    passing[rule] = (sum(labels), sum(labels) / len(labels))
+    assert {("pills",), ("free", "win"), ("gratis", "win")} <= set(passing)
+    mined = mine_rules(spark.createDataFrame([(f"http:///{'/'.join(words)}", bad) for words, bad in rows], LABELLED))
+    assert_rows(
+        mined.select("tokens", "support", "confidence"),
+        [([f"path:{word}" for word in rule], *counts) for rule, counts in passing.items()],
+    )
+    judged = judge_urls(spark.createDataFrame([(1, "http://a/gratis/win"), (2, "http://a/win")], PAGES), [], mined)
+    assert_rows(judged.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
+
+
+def test_many_tokens_that_always_go_together_are_mined_as_one(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    path = "/".join(words)
+    rows = [(f"http://win/{path}", True), (f"http://news/{path}", False), ("http://win/", False)] * 50
+    expected = [(["host:win", f"path:{word}"], "host:win", 50, 1.0) for word in words]
+    assert_rows(mine_rules(spark.createDataFrame(rows, LABELLED)), expected)
 
 
 def test_site_rules_and_odd_rows_without_any_labels(spark):

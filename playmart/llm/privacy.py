@@ -1,7 +1,7 @@
 """Sanitising texts of personal data, and of the terms that would give it away.
 
 Patterns find the protected entities: email addresses, IP addresses, card numbers and phone numbers. Masking them is
-not enough if a nearby term, such as a rare name, points to one entity. The information that a term t gives about an
+not enough if another term, such as a rare name, points to one entity. The information that a term t gives about an
 entity c is their pointwise mutual information, log(p(c | t) / p(c)), and c itself holds -log p(c). A term that
 discloses nearly all of that is generalised or removed wherever it occurs (Sánchez and Batet, "C-sanitized: a privacy
 model for document redaction and sanitization", 2016). All probabilities are shares of the documents of the corpus.
@@ -17,7 +17,6 @@ from playmart.operators.joins import lookup_join, skew_join
 from playmart.session import materialize
 
 LETTER = r"\p{L}\p{M}"
-CONTEXT_CHARS = 200
 CHUNK_CHARS = 256
 SIEVE_SLOTS = 1 << 22
 REMOVED = "<REDACTED>"
@@ -82,31 +81,41 @@ KINDS = (
 def revealing_terms(documents: DataFrame, strictness: float = 1.02, min_texts: int = 3) -> DataFrame:
     """Each lower-case `term` that reveals an entity, with its `disclosure`: the share of the entity's information.
 
-    A term co-occurs with an entity if it stands within CONTEXT_CHARS of it. It is revealing if it does so in at least
-    `min_texts` different texts and discloses at least 1 / `strictness`. An entity of every document holds no
-    information, so nothing reveals it. Null texts count as documents without terms.
+    A term co-occurs with an entity if a document holds both, however far apart. It is revealing if it does so in at
+    least `min_texts` different texts and discloses at least 1 / `strictness`. An entity of every document holds no
+    information, so nothing reveals it. A word that only ever stands inside email addresses is masked with them and is
+    not listed. Null texts count as documents without terms.
+
+    A term is paired only with the entities that it would reveal if they met as often as their own counts allow.
     """
     texts = documents.select(_whole(F.col("text")).alias("text"))
     total, text = texts.count(), F.col("text")
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    mentions = materialize(numbered.select(F.md5(text).alias("digest"), "row", F.inline(_entities(text, _mention))))
-    spread = [F.count_distinct("row").alias("documents"), F.count_distinct("digest").alias("texts")]
-    informative = (F.col("texts") >= min_texts) & (F.col("documents") < total)
-    entities = mentions.groupBy("entity").agg(*spread).where(informative)
-    recurring = skew_join(mentions, entities.selectExpr("entity", "documents AS with_entity"), ["entity"])
-    nearby = recurring.select(
-        "entity", "with_entity", "row", "digest", F.explode(_terms(F.col("context"))).alias("term")
-    )
-    per_text = nearby.distinct().groupBy("entity", "with_entity", "term", "digest").count()
-    joint = per_text.groupBy("entity", "with_entity", "term").agg(
-        F.sum("count").alias("both"), F.count("*").alias("texts")
+    identities = F.array_distinct(_entities(text, _identity))
+    repeated = texts.where(F.size(identities) > 0).groupBy("text").agg(F.count("*").alias("copies"))
+    holders = materialize(repeated.withColumns({"holder": F.monotonically_increasing_id(), "entities": identities}))
+    listed = holders.drop("entities").join(_recurring_entities(holders, total, min_texts), "holder")
+    recurring = materialize(listed.select("holder", "copies", "entities", _terms(text).alias("terms")))
+
+    def disclosure(both: Column, with_term: Column) -> Column:
+        information = F.log(total / F.col("with_entity"))
+        return (F.log(both / with_term) + information) / information
+
+    def within_reach(term: Column) -> Column:
+        return disclosure(F.least("with_entity", term["with_term"]), term["with_term"]) >= 1 / strictness
+
+    words = recurring.select("holder", F.explode("terms").alias("term"))
+    candidates = materialize(words.groupBy("term").count().where(F.col("count") >= min_texts).select("term"))
+    counted = _sieved_terms(texts, candidates).groupBy("term").agg(F.count("*").alias("with_term"))
+    frequencies = materialize(counted.join(_enclosed_terms(holders), ["term", "with_term"], "left_anti"))
+    held = skew_join(words, frequencies, ["term"]).groupBy("holder")
+    terms = held.agg(F.collect_list(F.struct("term", "with_term")).alias("terms"))
+    mentions = recurring.drop("terms").join(terms, "holder").select("copies", "terms", F.inline("entities"))
+    pairs = mentions.select("copies", "entity", "with_entity", F.inline(F.filter("terms", within_reach)))
+    joint = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("texts")
     )
-    pairs = materialize(joint.where(F.col("texts") >= min_texts))
-
-    frequencies = _sieved_terms(texts, pairs).groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log(total / F.col("with_entity"))
-    disclosure = (F.log(F.col("both") / F.col("with_term")) + information) / information
-    strongest = skew_join(pairs, frequencies, ["term"]).groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    disclosed = F.max(disclosure(F.col("both"), F.col("with_term"))).alias("disclosure")
+    strongest = joint.where(F.col("texts") >= min_texts).groupBy("term").agg(disclosed)
     return materialize(strongest.where(F.col("disclosure") >= 1 / strictness))
 
 
@@ -149,6 +158,28 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), f"[^{LETTER}]+")), "")
 
 
+def _recurring_entities(holders: DataFrame, total: int, min_texts: int) -> DataFrame:
+    """Each `holder` with those of its `entities` that a term could reveal, and the count `with_entity` of each.
+
+    Entities of exactly the same texts are revealed by the same terms, so one of them stands for all.
+    """
+    mentions = holders.select("holder", "copies", F.explode("entities").alias("entity"))
+    places = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "holder")) for seed in (0, 1))).alias("places")
+    spread = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), places)
+    informative = spread.where((F.col("texts") >= min_texts) & (F.col("with_entity") < total))
+    entities = informative.groupBy("with_entity", "places").agg(F.min("entity").alias("entity")).drop("places")
+    recurring = skew_join(mentions, entities, ["entity"]).groupBy("holder")
+    return recurring.agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+
+
+def _enclosed_terms(holders: DataFrame) -> DataFrame:
+    """Each `term` with the count `with_term` of the documents that have it inside email addresses alone."""
+    text, email = F.col("text"), next(kind for kind in KINDS if kind.name == "email")
+    enclosed = F.array_except(_terms(text), _terms(F.regexp_replace(text, email.pattern, " ")))
+    terms = holders.where(text.rlike(email.clue)).select("copies", F.explode(enclosed).alias("term"))
+    return terms.groupBy("term").agg(F.sum("copies").alias("with_term"))
+
+
 def _sieved_terms(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """A row for each distinct `term` of each text that may be among `wanted`.
 
@@ -189,19 +220,14 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches: `value`, exclusive `end`, and the text `before` and `after` each."""
+    """The leftmost non-overlapping matches: `value` and exclusive `end`."""
 
     def locate(parts: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
         steps = F.transform(values, lambda value, i: F.length(value) + F.length(F.get(gaps, i)))
         located = F.transform(
             _running(steps, lambda one, other: one + other),
-            lambda end, i: F.struct(
-                F.get(values, i).alias("value"),
-                end.alias("end"),
-                F.get(gaps, i).alias("before"),
-                F.get(gaps, i + 1).alias("after"),
-            ),
+            lambda end, i: F.struct(F.get(values, i).alias("value"), end.alias("end")),
         )
         return F.when(F.size(values) > 0, located).otherwise(F.array())
 
@@ -221,15 +247,8 @@ def _entities(text: Column, describe: Callable[[Kind, Column], Column]) -> Colum
     return F.when(text.rlike("[0-9@]"), F.concat(*map(of_kind, KINDS))).otherwise(F.array())
 
 
-def _mention(kind: Kind, match: Column) -> Column:
-    """The entity and the whole words around it."""
-    before = F.regexp_replace(
-        F.right(match["before"], F.lit(CONTEXT_CHARS)), f"(?s)^(?=.{{{CONTEXT_CHARS}}})[{LETTER}]+", ""
-    )
-    after = F.left(match["after"], F.lit(CONTEXT_CHARS))
-    after = F.when(F.length(after) < CONTEXT_CHARS, after).otherwise(F.regexp_replace(after, rf"[{LETTER}]+\z", ""))
-    entity = F.concat(F.lit(f"{kind.name}:"), kind.identity(match["value"]))
-    return F.struct(entity.alias("entity"), F.concat_ws(" ", before, after).alias("context"))
+def _identity(kind: Kind, match: Column) -> Column:
+    return F.concat(F.lit(f"{kind.name}:"), kind.identity(match["value"]))
 
 
 def _span(match: Column, rank: int, kind: str, replacement: Column) -> Column:

@@ -3,7 +3,9 @@
 import hashlib
 import math
 import random
+import re
 import time
+from collections import Counter
 
 import pytest
 
@@ -93,6 +95,39 @@ def test_a_term_reveals_an_entity_if_it_seldom_occurs_without_it(spark):
     assert_rows(found, [("quillby", 1.0), ("zorvath", 1 + math.log(10 / 11) / math.log(10))])
 
 
+def test_a_name_reveals_an_entity_however_far_away_it_stands(spark):
+    texts = [f"Zorvath wrote {prose(300, 2 * i)} z@x.org" for i in range(10)]
+    texts += [f"Someone wrote {prose(300, 100 + 2 * i)}" for i in range(90)]
+    documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    found = revealing_terms(documents)
+    assert_rows(found, [("zorvath", 1.0)])
+    masked = sanitise(documents, found).where("row.doc_id = 0").first().text
+    assert masked == f"<REDACTED> wrote {prose(300, 0)} <EMAIL>"
+
+
+def test_revealing_terms_equal_those_of_counting_every_pair(spark):
+    draw, names = random.Random(3), plain.invented_words(12, 3)
+    texts = []
+    for i in range(300):
+        people = draw.sample(range(12), draw.choice([0, 0, 1, 2]))
+        words = [names[person] for person in people if draw.random() < 0.7] + plain.invented_words(60, i, 3_000)
+        words += [f"{names[person]}@x.org and 10.0.0.{person // 2}" for person in people if draw.random() < 0.9]
+        texts += [" ".join(words)] * draw.choice([1, 1, 3])
+    terms = [set(re.findall("[a-z]+", text)) for text in texts]
+    entities = [{text[start:end] for _, start, end in plain.entity_spans(text)} for text in texts]
+    with_term, expected = Counter(term for held in terms for term in held), {}
+    for entity in set().union(*entities):
+        holders = [i for i, held in enumerate(entities) if entity in held]
+        for term in set().union(*(terms[i] for i in holders)) - {"x", "org"}:
+            both = [texts[i] for i in holders if term in terms[i]]
+            disclosure = 1 + math.log(len(both) / with_term[term]) / math.log(len(texts) / len(holders))
+            if len(set(both)) >= 3 and disclosure >= 1 / 1.2:
+                expected[term] = max(disclosure, expected.get(term, 0))
+    assert set(names) & set(expected) and set(expected) - set(names)
+    found = revealing_terms(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), strictness=1.2)
+    assert_rows(found, list(expected.items()))
+
+
 def test_an_entity_of_every_document_is_revealed_by_nothing(spark):
     documents = spark.createDataFrame([(i, f"write to a@b.cc {i}") for i in range(5)], DOCUMENTS)
     assert revealing_terms(documents).collect() == []

@@ -28,7 +28,7 @@ def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a benchmark item. Null texts and rows without an id stay."""
-    return _without(docs, find_leaks(docs, benchmark_items(spark, sf_dir)))
+    return _without(docs, find_leaks(docs, benchmark_items(spark, sf_dir), halved=True))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,6 +109,7 @@ def find_leaks(
     min_score: float = 0.4,
     min_overlap: float = 0.6,
     words_per_shard: int = 1_000_000,
+    halved: bool = False,
 ) -> DataFrame:
     """Each `doc_id` and `item_id` where the document holds the item, with `score` and both overlaps.
 
@@ -117,6 +118,8 @@ def find_leaks(
     in three-word phrases that the document has too. Case and punctuation are ignored. The index goes to the executors
     in shards of about `words_per_shard`, each of which is one pass over the documents; shards do not change the result.
 
+    Set `halved` for items from `halved_items`. Their middle means nothing, so `min_overlap` applies to the whole item.
+
     Null and blank texts hold nothing, and long ones are searched whole. A null or blank question or answer counts as
     found. Items of fewer than three words prove nothing and are ignored, as are rows without an id. Repeated rows give
     one result, and an empty table gives none.
@@ -130,7 +133,7 @@ def find_leaks(
         mine = F.pmod("entry", F.lit(shards)) == shard
         tables = encoded.where(mine).orderBy("entry").toArrow(), postings.where(mine).toArrow()
         if tables[0].num_rows:
-            hits.append(_search_shard(texts, *tables, min_score, min_overlap))
+            hits.append(_search_shard(texts, *tables, min_score, min_overlap, halved))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return union_all(hits).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
@@ -174,7 +177,7 @@ def _postings(encoded: DataFrame) -> DataFrame:
 
 
 def _search_shard(
-    texts: DataFrame, items: pa.Table, postings: pa.Table, min_score: float, min_overlap: float
+    texts: DataFrame, items: pa.Table, postings: pa.Table, min_score: float, min_overlap: float, halved: bool
 ) -> DataFrame:
     places = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
     named, sections = np.unique((places << 32) | postings["section"].to_numpy(), return_inverse=True)
@@ -195,8 +198,8 @@ def _search_shard(
                 hashes = vocabulary[words.codes[words.bounds[text] : words.bounds[text + 1]]]
                 known = distinct(sequence_hashes(hashes, PHRASE_WORDS))
                 for item, score in scores.items() if len(known) else ():
-                    overlaps = _overlaps(phrases[item], asked[item], known)
-                    if min(overlaps) >= min_overlap:
+                    whole, *overlaps = _overlaps(phrases[item], asked[item], known)
+                    if (whole if halved else min(overlaps)) >= min_overlap:
                         hits.append((ids[text], item_ids[item], round(score, 9), *overlaps))
             if hits:
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
@@ -216,9 +219,9 @@ def _passages(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.repeat(np.arange(len(counts)), counts), pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _overlaps(phrases: np.ndarray, asked: int, known: np.ndarray) -> tuple[float, float]:
-    """The shares of the question's and of the answer's words that lie in one of the sorted `known` phrases."""
+def _overlaps(phrases: np.ndarray, asked: int, known: np.ndarray) -> tuple[float, float, float]:
+    """The shares of the item's, the question's and the answer's words that lie in one of the sorted `known` phrases."""
     found = known[np.minimum(np.searchsorted(known, phrases), len(known) - 1)] == phrases
     covered = np.convolve(found, np.ones(PHRASE_WORDS)) > 0
     question, answer = (float(part.mean()) if len(part) else 1.0 for part in (covered[:asked], covered[asked:]))
-    return question, answer
+    return float(covered.mean()), question, answer

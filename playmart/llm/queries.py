@@ -74,7 +74,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document is `contaminated`, with the benchmark items that it holds and their best score."""
     documents = read_table(spark, folder, "documents")
-    leaks = decontamination.find_leaks(documents, benchmark_items(spark, folder))
+    leaks = decontamination.find_leaks(documents, benchmark_items(spark, folder), halved=True)
     found = leaks.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("item_id")).alias("items"), F.max("score").alias("best")
     )

@@ -7,7 +7,7 @@ where a page has it: menus, adverts and the like are set aside, and the edges of
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
 from html.parser import HTMLParser
@@ -46,6 +46,8 @@ FURNITURE_HINTS = frozenset(
 )
 ARTICLE_HINTS = frozenset("article articlebody entry post story".split())
 MAIN_HINTS = frozenset("content main".split())
+# With one of these, as in post-intro, an element is only a piece of the article, and its siblings hold the others.
+PIECE_HINTS = frozenset("body content header heading headline intro lead lede subtitle summary text title".split())
 # A class that starts like this describes a layout or a topic, as in has-sidebar or tag-cookies.
 DESCRIBING_PREFIXES = frozenset("category has no tag with without".split())
 
@@ -65,7 +67,8 @@ class Label(Enum):
 class Context:
     """What the open elements say about the text inside them. Elements are known by their number in the page.
 
-    `excluded` is final. `suspect` rests on a weaker sign, which an article further in overrules.
+    `excluded` is final. `suspect` rests on a weaker sign, which an article further in overrules. The pieces of one
+    article share a negative number, made from that of their parent.
     """
 
     tag: str = ""
@@ -169,12 +172,13 @@ def _entered(outer: Context, tag: str, attributes: dict[str, str | None], number
     article = tag == "article" or (bool(hints & ARTICLE_HINTS) and tag in ("div", "section"))
     main = tag == "main" or (bool(hints & MAIN_HINTS) and tag in ("div", "section", "td"))
     overrules = tag in ("article", "main") and not outer.article
+    part = -1 - outer.block if hints & PIECE_HINTS and tag not in ("article", "main") else number
     return Context(
         tag=tag,
         block=number,
         parent=outer.block,
-        article=outer.article or number * article,
-        main=outer.main or number * main,
+        article=outer.article or part * article,
+        main=outer.main or part * main,
         heading=tag in HEADINGS,
         link=outer.link,
         suspect=furniture or (outer.suspect and not overrules),
@@ -194,10 +198,10 @@ def judged_alone(block: Block, in_article: bool) -> Label:
     return Label.LIKELY if density >= FEW_STOP_WORDS or in_article else Label.SHORT
 
 
-def kept_blocks(blocks: list[Block], in_article: bool) -> Iterator[Block]:
-    """The second pass, over a whole page or one article."""
-    labels = [judged_alone(block, in_article) for block in blocks]
-    if not in_article and Label.GOOD not in labels:
+def kept_blocks(blocks: list[Block], in_article: bool, decided: Mapping[int, Label]) -> Iterator[Block]:
+    """The second pass, over a whole page or one article. `decided` has the labels already final, by a block's `id`."""
+    labels = [decided.get(id(block)) or judged_alone(block, in_article) for block in blocks]
+    if not in_article and not decided and Label.GOOD not in labels:
         usable = [index for index, label in enumerate(labels) if label is not Label.BAD]
         if usable:
             labels[max(usable, key=lambda index: blocks[index].prose_chars)] = Label.GOOD
@@ -231,14 +235,16 @@ def _articles(blocks: list[Block]) -> list[list[Block]]:
 
 
 def main_text(html: str) -> str:
-    """The kept blocks of a page, one per line."""
+    """The kept blocks of a page, one per line. The articles are judged first, and then all that stands around them."""
     reader = BlockReader()
     # The parser gives up on unknown marked sections and endless numbers, which browsers read as comments and as U+FFFD.
     reader.feed(ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")))
     reader.close()
-    articles = _articles(reader.blocks)
-    parts = [kept_blocks(article, True) for article in articles] or [kept_blocks(reader.blocks, False)]
-    return "\n".join(block.text for part in parts for block in part)
+    decided: dict[int, Label] = {}
+    for article in _articles(reader.blocks):
+        kept = set(map(id, kept_blocks(article, True, {})))
+        decided |= {id(block): Label.GOOD if id(block) in kept else Label.BAD for block in article}
+    return "\n".join(block.text for block in kept_blocks(reader.blocks, False, decided))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

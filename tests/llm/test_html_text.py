@@ -37,6 +37,19 @@ def test_furniture_goes_and_the_whole_article_stays(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("intro", [OTHER, "A short intro."], ids=["long", "short"])
+def test_an_article_in_sibling_pieces_keeps_its_title_and_intro(intro):
+    page = f"<div class='post-title'>Title</div><div class='post-intro'><p>{intro}</div>"
+    page += f"<div class='post-body'>{f'<p>{FIRST}' * 5}</div><div class='post'><p>A teaser</div><div>Imprint</div>"
+    assert main_text(page) == "\n".join(["Title", intro, *[FIRST] * 5])
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_good_prose_beside_a_much_larger_article_stays(tag):
+    page = f"<ul>{LINKS}</ul><article>{f'<p>{FIRST}' * 5}</article><{tag}><h2>More</h2><p>{OTHER}</{tag}><p>Imprint"
+    assert main_text(page) == "\n".join([*[FIRST] * 5, "More", OTHER])
+
+
 def test_a_short_block_takes_the_label_of_its_neighbors():
     page = f"<div><p>{FIRST}</div><div><p>Kept</div><div><p>{SECOND}</div>"
     page += f"<ul>{LINKS}</ul><div><p>Lost</div><ul>{LINKS}</ul>"

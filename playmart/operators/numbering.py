@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.session import materialize
 
 # monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
@@ -37,3 +38,15 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Data
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), partition)
     return numbered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+
+
+def with_rank_within(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number the rows of each key 1, 2, 3, ... in the given order. The keys must not be null.
+
+    Unlike a window, this spreads a key with many rows over many tasks, even if they all tie.
+    """
+    parted = rows.withColumn("_origin", F.spark_partition_id())
+    ranked = with_rank(parted, name, [*keys, *order, "_origin"]).drop("_origin")
+    firsts = materialize(ranked.groupBy(*keys).agg(F.min(name).alias("_first")))
+    joined = lookup_join(ranked, firsts, keys, spread_by=[name], heat_from=ranked)
+    return joined.select(*rows.columns, (F.col(name) - F.col("_first") + 1).alias(name))

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import decontamination, mixing, privacy
+from playmart.llm.collocations import best_collocations, mine_collocations
 from playmart.llm.embedding_dedup import near_duplicates
 from playmart.llm.html_text import extract_text
 from playmart.llm.jaccard_join import similar_groups
 from playmart.llm.quality import score_quality
 from playmart.llm.substring_dedup import remove_repeats
+from playmart.llm.suffix_tree import fit_suffix_tree
 from playmart.llm.tables import read_table
 from playmart.llm.url_filter import SiteRule, judge_urls, mine_rules
 from playmart.session import materialize
@@ -22,6 +24,7 @@ SITE_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_REPEATS = 2
+REPORTED_COLLOCATIONS = 2000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -122,3 +125,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group under a cosine of 0.9."""
     return near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree that is learned from six sevenths of them."""
+    tree = fit_suffix_tree(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+    return tree.scores().select(
+        "doc_id",
+        (~F.col("trained_on")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "mean_depth",
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return best_collocations(mine_collocations(read_table(spark, folder, "documents")), REPORTED_COLLOCATIONS)

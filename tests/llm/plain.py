@@ -1,9 +1,10 @@
 """Brute-force versions of the corpus operators, and generators of test texts."""
 
+import hashlib
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -120,3 +121,29 @@ def cosine_groups(ids: list[int], vectors: np.ndarray, min_cosine: float = 0.9)
             counts[end] += 1
     least = least_reachable(ids, links)
     return [(each, counts[each], least[each], least[each] == each) for each in ids]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Each node's least member, depth, parent's least member, members, children, leaves, saving and digest of ends."""
+    numbers, nodes = {}, []
+    for conv_id, turns in sorted(conversations.items()):
+        parent = None
+        for depth, turn in enumerate([("", ""), *turns]):
+            if (parent, turn) not in numbers:
+                numbers[parent, turn] = len(nodes)
+                nodes.append({"parent": parent, "depth": depth, "size": len(turn[1]), "members": [], "ends": []})
+            parent = numbers[parent, turn]
+            nodes[parent]["members"].append(conv_id)
+        nodes[parent]["ends"].append(conv_id)
+    children, leaves, saved, rows = Counter(node["parent"] for node in nodes), Counter(), Counter(), []
+    for number, node in reversed(list(enumerate(nodes))):
+        parent, members = node["parent"], node["members"]
+        leaves[number] += not children[number]
+        saved[number] += (len(members) - 1) * node["size"]
+        leaves[parent] += leaves[number]
+        saved[parent] += saved[number]
+        digest = hashlib.sha256(",".join(map(str, node["ends"])).encode()).hexdigest()
+        above = None if parent is None else nodes[parent]["members"][0]
+        figures = (len(members), children[number], leaves[number], saved[number])
+        rows.append((members[0], node["depth"], above, *figures, digest))
+    return rows

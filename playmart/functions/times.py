@@ -4,7 +4,7 @@ Everything here is integer arithmetic or works on timestamps without a zone, so
 never affects a result. A time outside the years 1 to 9999, such as one logged in nanoseconds, is treated as null.
 """
 
-from collections.abc import Set
+from collections.abc import Iterator, Set
 from datetime import date
 
 from pyspark.sql import Column
@@ -79,15 +79,27 @@ def on_days(column: str, days: Set[int]) -> Column:
     Each run of days is a range of its own. Parquet would widen a long IN list to a single range, which one stray
     date stretches over all of history.
     """
-    firsts = sorted(day for day in days if day - 1 not in days)
-    lasts = sorted(day for day in days if day + 1 not in days)
     ranges = (
         f"`{column}` >= date_from_unix_date({first}) AND `{column}` <= date_from_unix_date({last})"
-        for first, last in zip(firsts, lasts, strict=True)
+        for first, last in _runs(days)
     )
     return F.expr(" OR ".join(ranges) or "false")
 
 
+def near_days(column: str, days: Set[int]) -> Column:
+    """Like `on_days` for a column of milliseconds, and also true in the second before, which may be cut to the day."""
+    ranges = (
+        f"`{column}` > {first * DAY_MS - SECOND_MS} AND `{column}` < {(last + 1) * DAY_MS}"
+        for first, last in _runs(days)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def _runs(days: Set[int]) -> Iterator[tuple[int, int]]:
+    firsts = sorted(day for day in days if day - 1 not in days)
+    return zip(firsts, sorted(day for day in days if day + 1 not in days), strict=True)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

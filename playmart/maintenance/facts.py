@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playmart.functions.events import TRACK
 from playmart.functions.times import on_days, second_timestamp
 from playmart.operators.joins import distinct_new_rows
-from playmart.operators.numbering import next_key
 from playmart.plans import star
 from playmart.schemas import FACT_COLUMNS, SONGPLAYS, STARTED_ON
 from playmart.sources.warehouse import Warehouse, day_numbers, new_load_id
@@ -26,7 +25,8 @@ def merge_new_facts(
     days = day_numbers(star.plays(events), F.to_date(second_timestamp("ts")))
     arriving = star.matched_plays(events, catalog).select(*star.fact_values())
     missing = distinct_new_rows(arriving, stored.where(could_fall_on(days)))
-    warehouse.append(SONGPLAYS, star.with_songplay_ids(missing, first_id or next_key(stored, SONGPLAYS.key)), load_id)
+    first_id = first_id or star.next_songplay_id(warehouse, stored)
+    warehouse.append(SONGPLAYS, star.with_songplay_ids(missing, first_id), load_id)
 
 
 def could_fall_on(days: Set[int]) -> Column:

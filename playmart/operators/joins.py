@@ -1,11 +1,12 @@
 """Joins in which one key may carry a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_tasks
+from playmart.session import materialize, shuffle_tasks
 
 SALTS = 4
 BLOCK_MEMBERS = 256
@@ -17,8 +18,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the rows' size is within the broadcast limit."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows.sparkSession)
+
+
+def is_distributed_by(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the rows already lie in slices by exactly these columns, as those of a distributed table do."""
+    partitioning = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    hashed = re.fullmatch(r"hashpartitioning\(((?:\w+#\w+, )+)[0-9]+\)", partitioning)
+    return bool(hashed) and sorted(re.findall(r"(\w+)#", hashed[1])) == sorted(keys)
 
 
 def lookup_join(
@@ -34,13 +43,16 @@ def lookup_join(
     A lookup within the broadcast limit is broadcast. A larger one is joined on a salt as well. That splits a hot key at
     once, and puts a fresh shuffle under both sides, the only shape in which adaptive execution splits it further.
     Given `heat_from`, a table with the same keys that is cheap to read, only hot keys are salted, as in `skew_join`.
+    A large lookup that is stored in slices by the keys stays where it is, as in `colocated_join`.
 
     The salt is a hash of the `spread_by` columns and of the partition, which parts even identical rows. It does not
     depend on their order, so a task that is run again after a lost executor sends every row where it went before.
     """
     _require_one_sided(how)
-    if _estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if is_distributed_by(lookup, on):
+        return colocated_join(rows, lookup, on, how, heat_from, spread_by)
     if heat_from is not None:
         return skew_join(rows, lookup, on, how, heat_from, spread_by)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALTS)))
@@ -64,10 +76,7 @@ def skew_join(
     """
     _require_one_sided(how)
     keys, tasks = list(on), shuffle_tasks(rows.sparkSession)
-    measured = rows if heat_from is None else heat_from
-    counts = measured.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(SALTS * tasks)).cast("int").alias("_salts")
-    hot = F.broadcast(counts.orderBy(F.desc("_rows"), *keys).limit(tasks).select(*keys, salts))
+    hot = F.broadcast(_hot_keys(rows if heat_from is None else heat_from, keys))
     width = F.coalesce("_salts", F.lit(1))
     keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
     choices = F.when(keyless, SALTS * tasks).otherwise(width)
@@ -77,6 +86,38 @@ def skew_join(
     return spread.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def colocated_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    heat_from: DataFrame | None = None,
+    spread_by: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Join `rows` to a `lookup` that lies in slices by the keys, without shuffling the lookup.
+
+    The rows travel to the slices, unless they lie in the same ones. Those of a hot key would swamp its slice, so for
+    them it is the other way round: the lookup's rows of the hot keys are copied out, and joined by `lookup_join`.
+    """
+    _require_one_sided(how)
+    keys = list(on)
+    hot = materialize(_hot_keys(rows if heat_from is None else heat_from, keys).select(*keys))
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), keys, how)
+    usual, crowded = (rows.join(F.broadcast(hot), keys, side) for side in ("left_anti", "left_semi"))
+    copied = materialize(lookup.join(F.broadcast(hot), keys, "left_semi"))
+    spread = lookup_join(crowded, copied, keys, how, spread_by, heat_from=crowded)
+    return usual.join(lookup.hint("merge"), keys, how).unionByName(spread)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent keys, at most as many as there are tasks, each with the `_salts` that it needs."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(SALTS * tasks)).cast("int").alias("_salts")
+    return counts.orderBy(F.desc("_rows"), *keys).limit(tasks).select(*keys, salts)
+
+
 def _require_one_sided(how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's rows once per salt")

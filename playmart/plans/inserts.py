@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows
-from playmart.operators.numbering import next_key
 from playmart.plans import star
 from playmart.schemas import FACT_COLUMNS, SONGPLAYS, STAR_TABLES, Table
 from playmart.session import stored
@@ -62,7 +61,7 @@ def insert(warehouse: Warehouse, table: Table, columns: Sequence[str], values: D
         if refused:
             raise TooWideError(table, offer)
         if table == SONGPLAYS and table.key in omitted:
-            rows = star.with_songplay_ids(rows.drop(table.key), next_key(warehouse.read(table), table.key))
+            rows = star.with_songplay_ids(rows.drop(table.key), star.next_songplay_id(warehouse, warehouse.read(table)))
         warehouse.append(table, rows)
     return offer
 

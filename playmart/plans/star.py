@@ -6,17 +6,20 @@ and `playmart.maintenance` keeps dimensions with one row per key.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, is_play
 from playmart.functions.times import calendar_parts, second_timestamp
+from playmart.operators.bloom import semi_join
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import next_key, with_surrogate_key
 from playmart.schemas import ARTISTS, LOAD_ID, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, Table
 from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse, new_load_id
 
+RESERVED_IDS = "reserved_ids"
+
 
 def plays(events: DataFrame) -> DataFrame:
     """The requests that started a song."""
@@ -66,6 +69,17 @@ def with_songplay_ids(new_facts: DataFrame, first_id: int = 1) -> DataFrame:
     return with_surrogate_key(new_facts.sortWithinPartitions("start_time"), SONGPLAYS.key, seed=first_id)
 
 
+def reserve_songplay_ids(warehouse: Warehouse, facts_leaving: DataFrame) -> None:
+    """Keep later facts from taking the ids of these, which are about to leave the table."""
+    warehouse.journal(RESERVED_IDS).add(first_free=next_songplay_id(warehouse, facts_leaving))
+
+
+def next_songplay_id(warehouse: Warehouse, stored: DataFrame | None = None) -> int:
+    """The least id above all reserved ones and those of the `stored` facts."""
+    first_free = warehouse.journal(RESERVED_IDS).last().get("first_free", 1)
+    return first_free if stored is None else max(first_free, next_key(stored, SONGPLAYS.key))
+
+
 def other_loads(warehouse: Warehouse, table: Table, load_id: str) -> DataFrame:
     """The stored rows with their bookkeeping, apart from any that an interrupted attempt at this load has left."""
     return warehouse.read(table, bookkeeping=True).where(F.col(LOAD_ID) != load_id)
@@ -77,9 +91,11 @@ def last_request_times(events: DataFrame) -> DataFrame:
 
 
 def plays_at_last_requests(events: DataFrame) -> DataFrame:
-    """The plays logged at the time of some listener's last request, whether or not it is their own."""
-    instants = last_request_times(events).select("ts").distinct()
-    return lookup_join(plays(events), instants, ["ts"], "left_semi", spread_by=["userid"], heat_from=plays(events))
+    """The plays logged at the time of some listener's last request, whether or not it is their own.
+
+    However many listeners there are, hardly any other play is shuffled.
+    """
+    return semi_join(plays(events), last_request_times(events).select("ts"))
 
 
 def user_values() -> list[Column]:
@@ -137,12 +153,17 @@ def derive(table: Table, events: DataFrame, catalog: DataFrame, first_id: int =
 
 
 def append_table(
-    warehouse: Warehouse, table: Table, events: DataFrame, catalog: DataFrame, load_id: str | None = None
+    warehouse: Warehouse,
+    table: Table,
+    events: DataFrame,
+    catalog: DataFrame,
+    load_id: str | None = None,
+    counter: Observation | None = None,
 ) -> None:
     """Append the derived rows to one star table; fact ids continue after the stored ones."""
     load_id = load_id or new_load_id()
-    first_id = next_key(other_loads(warehouse, table, load_id), table.key) if table == SONGPLAYS else 1
-    warehouse.append(table, derive(table, events, catalog, first_id), load_id)
+    first_id = next_songplay_id(warehouse, other_loads(warehouse, table, load_id)) if table == SONGPLAYS else 1
+    warehouse.append(table, derive(table, events, catalog, first_id), load_id, counter)
 
 
 def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_id: str | None = None) -> None:
@@ -155,4 +176,4 @@ def append_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, loa
 def refresh_star(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Rebuild the five star tables. Reruns double nothing, and a failure leaves each table whole, old or new."""
     for table in STAR_TABLES:
-        warehouse.replace(table, derive(table, events, catalog))
+        warehouse.replace(table, derive(table, events, catalog, next_songplay_id(warehouse)))

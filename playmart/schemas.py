@@ -12,6 +12,28 @@ STAGED_ON = "staged_on"
 STARTED_ON = "started_on"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie in its files. It is recorded with the table, and never changes a row.
+
+    distributed_by: the columns whose hash assigns each row to one of the `slices`. Equal keys of two tables with as
+        many slices lie in the same one, so a join or a grouping on them needs no shuffle.
+    sorted_by: the columns by which every file ascends, nulls first.
+    compression: a Parquet codec, if not the session's.
+    looked_up_by: the columns for which files carry Bloom filters.
+    """
+
+    distributed_by: tuple[str, ...] = ()
+    slices: int = 16
+    sorted_by: tuple[str, ...] = ()
+    compression: str | None = None
+    looked_up_by: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        for name in ("distributed_by", "sorted_by", "looked_up_by"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, typed columns and layout.
@@ -22,6 +44,7 @@ class Table:
     by_load: whether each load is stored as a partition of its own, which lets it be repeated safely.
     traced: whether each row remembers the file it came from and the day it was staged.
     dated_by: a timestamp column whose date is stored too, since Spark can skip Parquet files only by the latter.
+    layout: applies when the table is created. From then on the recorded one does.
     """
 
     name: str
@@ -32,6 +55,7 @@ class Table:
     by_load: bool = True
     traced: bool = False
     dated_by: str | None = None
+    layout: Layout = field(default=Layout(), compare=False)
 
     def width(self, column: str) -> int | None:
         """Return the column's limit in UTF-8 bytes, or None if it has none."""
@@ -155,7 +179,8 @@ TIME = Table(
     key="start_time",
 )
 
-# Raw records that a load refused. It is an audit trail, so a reset of the warehouse keeps it.
+# Raw records that a load refused. It is an audit trail, so a reset of the warehouse keeps it. Each entry names the
+# warehouse's generation at the time, or null if the record was only checked.
 QUARANTINE = Table(
     "quarantine",
     {
@@ -166,6 +191,7 @@ QUARANTINE = Table(
         "column_name": "string",
         "record_bytes": "bigint",
         "record": "string",
+        "generation": "int",
     },
 )
 

@@ -35,24 +35,13 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def matches(self, pattern: str = "") -> list[str]:
-        """The paths that this one matches as a glob, with `pattern` appended. Hidden names are included."""
-        jvm = self._spark._jvm
-        statuses = self._system.globStatus(self._new_path(f"{self}{pattern}"))
-        if not statuses:
-            return []
-        # Joined in the JVM, since fetching each path on its own would take far longer than the listing.
-        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
-        return paths.mkString("\0").split("\0")
-
-    def uri(self) -> str:
-        """The path with its special characters escaped, as Spark reports a file."""
-        return self._path.toUri().toString()
+    def count_children(self) -> int:
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
 
-    def copy_to(self, target: "StoragePath") -> None:
-        self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            self._system, self._path, target._system, target._path, False, self._system.getConf()
-        )
+    def any_child(self, prefix: str) -> str:
+        """One name in this folder that begins with the prefix, or an empty one. The others are not fetched."""
+        statuses = self._system.listStatus(self._path) if self.exists() else []
+        return next((name for status in statuses if (name := status.getPath().getName()).startswith(prefix)), "")
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -69,5 +58,6 @@ class StoragePath:
             stream.close()
 
     def rename(self, target: "StoragePath") -> None:
+        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")

@@ -13,17 +13,18 @@ import itertools
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.sql import quoted
 from playmart.functions.times import on_days
-from playmart.schemas import LOAD_ID, SOURCE_FILE, STAGED_ON, STARTED_ON, Table, ddl
+from playmart.schemas import LOAD_ID, SOURCE_FILE, STAGED_ON, STARTED_ON, Layout, Table, ddl
 from playmart.session import cached, scratch_folder, stored
+from playmart.sources.journal import Journal
 from playmart.sources.storage import StoragePath
 
 DEFINITION_FILE = "_table.json"
@@ -31,12 +32,23 @@ FINISHED_FOLDER = "_finished"
 MERGED_FILE = "_merged.json"
 GENERATIONS_FOLDER = "_generations"
 PENDING_FOLDER = "_pending"
+JOURNALS_FOLDER = "_journals"
+PLAN_FILE = "_plan.json"
 KEY_PROPERTY = "playmart.declared_key"
 NEXT_SUFFIX = "__next"
 OLD_SUFFIX = "__old"
+PATCH_SUFFIX = "__patch"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark names every file of one write by the same random id.
+WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 # The load id of a stream's batch. Only a stream's latest batch can ever be written again.
 BATCH_ID = re.compile(r"stream\.(?P<stream>.+)\.(?P<number>[0-9]+)(?P<suffix>-\w+)?")
 COMPACTED = "compacted"
+# A compacted load of this size is left alone by later compactions.
+SETTLED_ROWS = 1_000_000
+
+# The values of a table's partition columns, as text.
+Partition = dict[str, str]
 
 
 def new_load_id() -> str:
@@ -58,6 +70,46 @@ def day_numbers(rows: DataFrame, day: Column | str) -> set[int]:
     return {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()} - {None}
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[Partition]:
+    """The partitions in which these rows of the table lie."""
+    return [row.asDict() for row in rows.select(*_partition_values(table)).distinct().collect()]
+
+
+def in_partitions(table: Table, partitions: list[Partition]) -> Column:
+    """Whether a row lies in one of the partitions. The files of the others are not opened."""
+    names = ["/".join(each[column] for column in table.partition_columns) for each in partitions]
+    return F.concat_ws("/", *_partition_values(table)).isin(names)
+
+
+def _partition_values(table: Table) -> list[Column]:
+    texts = {name: F.col(name).cast("string") for name in table.partition_columns}
+    return [F.coalesce(text, F.lit(NULL_PARTITION)).alias(name) for name, text in texts.items()]
+
+
+def _partition_at(folder: str) -> Partition:
+    return dict(map(unquote, step.split("=", 1)) for step in folder.split("/"))
+
+
+def _storage_clauses(table: Table) -> list[str]:
+    """The part of CREATE TABLE that says how the rows are stored."""
+
+    def listed(columns: Sequence[str]) -> str:
+        return ", ".join(f"`{name}`" for name in columns)
+
+    layout, options = table.layout, {"partitionOverwriteMode": "dynamic"}
+    if layout.compression:
+        options["compression"] = layout.compression
+    for column in layout.looked_up_by:
+        options |= {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+    clauses = [f"OPTIONS ({', '.join(f'{quoted(name)} {quoted(value)}' for name, value in options.items())})"]
+    if table.partition_columns:
+        clauses.append(f"PARTITIONED BY ({listed(table.partition_columns)})")
+    if layout.distributed_by:
+        order = f"SORTED BY ({listed(layout.sorted_by)})" if layout.sorted_by else ""
+        clauses.append(f"CLUSTERED BY ({listed(layout.distributed_by)}) {order} INTO {layout.slices:d} BUCKETS")
+    return clauses
+
+
 def _definition_file(version: int) -> str:
     return f"_table.{version}.json" if version else DEFINITION_FILE
 
@@ -83,6 +135,7 @@ class Warehouse:
         self._unsynced: set[str] = set()
         self._sync_catalog(folders)
         self._mid_swap = {name.removesuffix(OLD_SUFFIX) for name in folders if name.endswith(OLD_SUFFIX)}
+        self._mid_patch = {name.removesuffix(PATCH_SUFFIX) for name in folders if name.endswith(PATCH_SUFFIX)}
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> "Warehouse":
@@ -95,6 +148,8 @@ class Warehouse:
         """The name under which Spark SQL knows a table. A replacement that was cut short is finished first."""
         if table.name in self._mid_swap:
             self._finish_swap(table.name)
+        if table.name in self._mid_patch:
+            self._finish_patch(table.name)
         if table.name in self._unsynced:
             self._sync_partitions(table.name)
         return self._qualified(table.name)
@@ -114,6 +169,7 @@ class Warehouse:
         for table in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
             self._drop(table.name + NEXT_SUFFIX)
+            self._drop(table.name + PATCH_SUFFIX)
 
     def definition(self, table: Table) -> Table:
         """The table as it is stored now, with any columns that were added since `table` was declared."""
@@ -168,8 +224,14 @@ class Warehouse:
         """The rows of some days of a table that is split by day. No other day's files are opened."""
         return self.read(table).where(on_days(table.day, days))
 
-    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows as one load. They stay invisible until all are written.
+    def read_loads(self, table: Table, load_ids: Set[str]) -> DataFrame:
+        """The rows of some loads, with their bookkeeping columns. No other load's files are opened."""
+        return self.read(table, bookkeeping=True).where(F.col(LOAD_ID).isin(sorted(load_ids)))
+
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str | None = None, counter: Observation | None = None
+    ) -> None:
+        """Add rows as one load. They stay invisible until all are written, and a `counter` learns their `rows`.
 
         Writing a load again under the same id takes the place of its earlier rows, so a retry never doubles them.
         A batch that has been compacted since is stored already, and is not written again.
@@ -180,18 +242,30 @@ class Warehouse:
             return
         loaded = rows.withColumn(LOAD_ID, F.lit(_valid(load_id or new_load_id())))
         if load_id is None or load_id not in self.loads(table):
-            self._insert(table, loaded)
+            self._insert(table, loaded, counter)
             return
         # Overwriting alone would leave the earlier rows of any partition in which no new row falls.
         with stored(loaded) as again:
             if table.day or again.isEmpty():
                 self.remove_loads(table, {load_id})
-            self._insert(table, again)
+            self._insert(table, again, counter)
+
+    def append_loads(self, table: Table, rows: DataFrame) -> None:
+        """Add several new loads in one write. Each row names its own in `load_id`."""
+        self._insert(table, rows)
 
-    def partitions(self, table: Table) -> list[dict[str, str]]:
+    def partitions(self, table: Table) -> list[Partition]:
         """The values of the partition columns for each stored partition."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
-        return [dict(map(unquote, step.split("=", 1)) for step in row[0].split("/")) for row in listed]
+        self.sql_name(table)
+        return list(map(_partition_at, self._partition_folders(table.name)))
+
+    def _partition_folders(self, name: str) -> list[str]:
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(name)}").collect()]
+
+    def revisions(self, table: Table) -> dict[str, str]:
+        """For each load of a table that is not split by day, a name that changes whenever the load is rewritten."""
+        files = {load: (self._root / table.name / f"{LOAD_ID}={load}").any_child("part-") for load in self.loads(table)}
+        return {load: WRITE_ID.search(name)[0] for load, name in sorted(files.items()) if name}
 
     def loads(self, table: Table) -> set[str]:
         """The ids of the loads that have rows in the table."""
@@ -201,54 +275,108 @@ class Warehouse:
         """Drop the rows that these loads wrote. No other file is touched, and an unknown load is no error."""
         self.drop_partitions(table, [each for each in self.partitions(table) if each[LOAD_ID] in load_ids])
 
-    def drop_partitions(self, table: Table, partitions: list[dict[str, str]]) -> None:
-        specs = (", ".join(f"`{name}` = {quoted(value)}" for name, value in each.items()) for each in partitions)
+    def drop_partitions(self, table: Table, partitions: list[Partition]) -> None:
+        self.sql_name(table)
+        self._drop_partitions(table.name, partitions)
+
+    def _drop_partitions(self, name: str, partitions: list[Partition]) -> None:
+        def term(column: str, value: str) -> str:
+            return f"`{column}` = {'NULL' if value == NULL_PARTITION else quoted(value)}"
+
+        specs = (", ".join(itertools.starmap(term, each.items())) for each in partitions)
         if clauses := ", ".join(f"PARTITION ({spec})" for spec in specs):
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {clauses}")
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} DROP IF EXISTS {clauses}")
 
-    def compact(self, table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Merge the batches that streams wrote into one load of few large files, after passing them through `reduce`.
+    def compact(self, table: Table, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the batches that streams wrote into one load of few large files. Without new batches nothing is done.
 
-        Named loads stay apart, so that they can still be undone. The table is rewritten as by `replace`, together with
-        a note of each stream's latest batch, which a restart may offer again. Without new batches nothing is done.
+        Named loads stay apart, so that they can still be undone, and so do large results of earlier compactions,
+        unless all streamed rows are to pass through `reduce`. Each stream's latest batch is noted along with the
+        merge, since a restart may offer it again.
+        """
+        loads = self.loads(table)
+        if not (batches := set(filter(BATCH_ID.fullmatch, loads))):
+            return
+        earlier = {load for load in loads if load.startswith(COMPACTED)}
+        if earlier and not reduce:
+            sizes = self.read_loads(table, earlier).groupBy(LOAD_ID).count().collect()
+            earlier = {load for load, rows in sizes if rows < SETTLED_ROWS}
+        rows = self.read_loads(table, batches | earlier)
+        merged = (reduce(rows) if reduce else rows).withColumn(LOAD_ID, F.lit(f"{COMPACTED}.{new_load_id()}"))
+        packed = merged.hint("rebalance", LOAD_ID)
+        ordered = packed.sortWithinPartitions(LOAD_ID, table.dated_by) if table.dated_by else packed
+        latest = _latest_batches(batches | set(self._merged_batches(table)))
+        self._patch(table, [{LOAD_ID: load} for load in batches | earlier], ordered, merged=latest)
+
+    def rewrite(
+        self, table: Table, partitions: list[Partition], rows: DataFrame, finishing: Sequence[str] = ()
+    ) -> None:
+        """Exchange some partitions for `rows`, which keep their `load_id` and may be derived from them.
+
+        No other file is touched. The rows are written aside, and then a plan of the exchange. A failure before that
+        leaves the table as it was; after it, the exchange is completed when the table is next used. The `finishing`
+        loads are marked as finished exactly if the exchange takes place.
         """
-        batches = set(filter(BATCH_ID.fullmatch, self.loads(table)))
-        if batches:
-            rows = self.read(table, bookkeeping=True)
-            streamed = F.col(LOAD_ID).startswith("stream.") | (F.col(LOAD_ID) == COMPACTED)
-            merged = reduce(rows.where(streamed)).withColumn(LOAD_ID, F.lit(COMPACTED))
-            packed = merged.unionByName(rows.where(~streamed)).hint("rebalance", LOAD_ID)
-            ordered = packed.sortWithinPartitions(LOAD_ID, table.dated_by) if table.dated_by else packed
-            self._replace(table, ordered, _latest_batches(batches | set(self._merged_batches(table))))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Exchange the table's contents for `rows`, which may be derived from the table itself.
+        self._patch(table, partitions, rows, finishing=list(finishing))
+
+    def _patch(self, table: Table, partitions: list[Partition], rows: DataFrame, **notes: list[str]) -> None:
+        patch = dataclasses.replace(self.definition(table), name=table.name + PATCH_SUFFIX)
+        self._drop(patch.name)
+        self.create(patch)
+        self._insert(dataclasses.replace(table, name=patch.name), rows)
+        written = self._partition_folders(patch.name)
+        filled = list(map(_partition_at, written))
+        plan = {"written": written, "emptied": [each for each in partitions if each not in filled], **notes}
+        draft = self._root / patch.name / f"{PLAN_FILE}.draft"
+        draft.write_text(json.dumps(plan))
+        self._mid_patch.add(table.name)
+        draft.rename(self._root / patch.name / PLAN_FILE)
+        self._finish_patch(table.name)
+
+    def _finish_patch(self, name: str) -> None:
+        """Carry out a patch's plan, if it has one. Every step can be repeated."""
+        home, aside = self._root / name, self._root / (name + PATCH_SUFFIX)
+        if (aside / PLAN_FILE).exists():
+            plan = json.loads((aside / PLAN_FILE).read_text())
+            waiting = [folder for folder in plan["written"] if (aside / folder).exists()]
+            self._sync_partitions(name)
+            self._drop_partitions(name, [*plan["emptied"], *map(_partition_at, waiting)])
+            for folder in waiting:
+                (aside / folder).rename(home / folder)
+            self._sync_partitions(name)
+            for load_id in plan.get("finishing", ()):
+                self.mark_finished(self._stored_definition(name), load_id)
+            if "merged" in plan:
+                (home / MERGED_FILE).write_text(json.dumps(plan["merged"]))
+            self._drop(name + PATCH_SUFFIX)
+        self._mid_patch.discard(name)
+
+    def replace(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Exchange the table's contents for `rows`, which may be derived from the table itself, and its `layout`.
 
         The rows are written to a second table that then takes the first one's name. A failure while writing
         leaves the old contents; a stop between the renames is finished when the table is next used.
         """
         self.create(table)
-        self._replace(table, rows, self._merged_batches(table))
-
-    def _merged_batches(self, table: Table) -> list[str]:
-        self.sql_name(table)
-        note = self._root / table.name / MERGED_FILE
-        return json.loads(note.read_text()) if note.exists() else []
-
-    def _replace(self, table: Table, rows: DataFrame, merged_batches: list[str]) -> None:
-        successor = dataclasses.replace(self.definition(table), name=table.name + NEXT_SUFFIX)
+        current = self.definition(table)
+        successor = dataclasses.replace(current, name=table.name + NEXT_SUFFIX, layout=layout or current.layout)
         self._drop(successor.name)
         self.create(successor)
         loaded = rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(new_load_id()))
         self._insert(dataclasses.replace(table, name=successor.name), loaded)
         for load_id in (self._root / table.name / FINISHED_FOLDER).children():
             self.mark_finished(successor, load_id)
-        if merged_batches:
+        if merged_batches := self._merged_batches(table):
             (self._root / successor.name / MERGED_FILE).write_text(json.dumps(merged_batches))
         self._mid_swap.add(table.name)
         self._rename(table.name, table.name + OLD_SUFFIX)
         self._finish_swap(table.name)
 
+    def _merged_batches(self, table: Table) -> list[str]:
+        self.sql_name(table)
+        note = self._root / table.name / MERGED_FILE
+        return json.loads(note.read_text()) if note.exists() else []
+
     def replace_days(self, table: Table, rows: DataFrame, clearing: Set[int] = frozenset()) -> None:
         """Exchange the days that occur in `rows`, and empty those in `clearing` that do not occur.
 
@@ -285,6 +413,10 @@ class Warehouse:
         text = note.read_text() if note.exists() else ""
         return set(json.loads(text)) if text.endswith("]") else self.loads(table)
 
+    def journal(self, topic: str) -> Journal:
+        """A record that is kept beside the tables, and that no reset clears."""
+        return Journal(self.spark, self._root / JOURNALS_FOLDER / _valid(topic))
+
     @property
     def generation(self) -> int:
         """How often the warehouse has been reset. Progress that was saved in another generation does not apply."""
@@ -310,7 +442,8 @@ class Warehouse:
                 self._unsynced.add(name)
 
     def _stored_definition(self, name: str) -> Table:
-        return Table(**{**json.loads(self._definitions(name)[-1].read_text()), "name": name})
+        fields = json.loads(self._definitions(name)[-1].read_text())
+        return Table(**{**fields, "name": name, "layout": Layout(**fields.get("layout", {}))})
 
     def _adopt(self, table: Table) -> None:
         """Spark creates a managed table only over an empty folder, so declare it elsewhere and then point it home."""
@@ -330,15 +463,13 @@ class Warehouse:
     def _declare(self, table: Table) -> None:
         clauses = [
             f"CREATE TABLE {self._qualified(table.name)} ({ddl(table.stored_columns)}) USING parquet",
-            "OPTIONS (partitionOverwriteMode 'dynamic')",
+            *_storage_clauses(table),
         ]
-        if table.partition_columns:
-            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_columns)})")
         if table.key:
             clauses.append(f"TBLPROPERTIES ('{KEY_PROPERTY}' = {quoted(table.key)})")
         self.spark.sql(" ".join(clauses))
 
-    def _insert(self, table: Table, rows: DataFrame) -> None:
+    def _insert(self, table: Table, rows: DataFrame, counter: Observation | None = None) -> None:
         """Write rows, bound to the table's columns by name, over the partitions that they fall in.
 
         A column that was added to the stored table after `table` was declared is null, unless the rows have it.
@@ -350,9 +481,18 @@ class Warehouse:
             rows = rows.withColumn(STARTED_ON, F.to_date(table.dated_by))
         given, registered = {*table.stored_columns, *rows.columns}, self.spark.table(self.sql_name(table)).columns
         rows = rows.select(*(name if name in given else F.lit(None) for name in registered))
-        if table.day:
-            # Few files per day, while a day too large for one task is still split.
-            rows = rows.hint("rebalance", table.day)
+        layout, places = self._stored_definition(table.name).layout, [table.day] if table.day else []
+        if layout.distributed_by:
+            rows = rows.withColumn("_slice", F.pmod(F.hash(*layout.distributed_by), F.lit(layout.slices)))
+            places.append("_slice")
+        if places:
+            # Few files per day or slice, while one too large for a task is still split.
+            rows = rows.hint("rebalance", *places).drop("_slice")
+        if counter:
+            # After the last shuffle, where Spark counts each task once however often it is run.
+            rows = rows.observe(counter, F.count("*").alias("rows"))
+        if layout.sorted_by and not layout.distributed_by:
+            rows = rows.sortWithinPartitions(*table.partition_columns, *layout.sorted_by)
         rows.write.insertInto(self.sql_name(table), overwrite=bool(table.partition_columns))
 
     def _finish_swap(self, name: str) -> None:

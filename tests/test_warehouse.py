@@ -8,10 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
+from playmart.maintenance.deletion import delete_keys, delete_where
 from playmart.plans.etl import reset_warehouse, row_counts
 from playmart.schemas import USERS, WAREHOUSE_TABLES, Table, ddl
 from playmart.session import SHARED_FOLDER_SETTING, materialize
+from playmart.sources import warehouse as storage
+from playmart.sources.storage import StoragePath
 from tests.support.compare import assert_rows
+from tests.support.stops import in_new_session, stopping
 
 NUMBERS = Table("numbers", {"n": "bigint"}, key="n")
 DAILY = Table("daily", {"day": "date", "n": "bigint"}, day="day", by_load=False)
@@ -188,3 +192,39 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = materialize(numbers(spark, 3)).inputFiles()
     assert files and (shared is None or all(shared.removeprefix("file:") in name for name in files))
+
+
+@pytest.mark.parametrize("stop_before, expected", [("_plan.json", range(8)), ("load_id=b", [0, 2, 6, 7])])
+def test_a_stopped_deletion_changes_all_of_its_loads_or_none(spark, warehouse, monkeypatch, stop_before, expected):
+    warehouse.create(NUMBERS)
+    for first, load_id in zip((0, 2, 4, 6), "abcd", strict=True):
+        warehouse.append(NUMBERS, numbers(spark, first, first + 2), load_id)
+    untouched = warehouse.revisions(NUMBERS)["d"]
+    with stopping(monkeypatch, StoragePath, "rename", lambda target: str(target).endswith(stop_before)):
+        delete_where(warehouse, NUMBERS, F.col("n").isin(1, 3, 4, 5), finishing=["done"])
+    reopened = in_new_session(warehouse)
+    assert stored(reopened) == list(expected) and reopened.is_finished(NUMBERS, "done") == (1 not in expected)
+    delete_keys(reopened, NUMBERS, F.col("n"), numbers(spark, 1, 6))
+    assert stored(reopened) == [0, 6, 7] and reopened.revisions(NUMBERS)["d"] == untouched
+    assert [path.name for path in folder(reopened).iterdir()] == ["numbers"]
+
+
+def test_rows_without_a_day_can_be_deleted(spark, warehouse):
+    rows = [(None, 1), (None, 2), (date(2025, 1, 1), 3)]
+    warehouse.replace(DAILY, spark.createDataFrame(rows, ddl(DAILY.columns)))
+    for gone in (1, 2):
+        delete_where(warehouse, DAILY, F.col("n") == gone)
+        assert stored(warehouse, DAILY) == list(range(gone + 1, 4))
+
+
+def test_a_compaction_leaves_named_loads_and_large_compacted_ones_untouched(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "SETTLED_ROWS", 10)
+    warehouse.create(NUMBERS)
+    warehouse.append(NUMBERS, numbers(spark, 1), "named")
+    revisions = []
+    for number, bounds in enumerate([(1, 11), (11, 12), (12, 13)]):
+        warehouse.append(NUMBERS, numbers(spark, *bounds), storage.batch_load_id("test", number))
+        warehouse.compact(NUMBERS)
+        revisions.append(warehouse.revisions(NUMBERS))
+    assert stored(warehouse) == list(range(13))
+    assert revisions[0].items() < revisions[2].items() and len(revisions[2]) == 3

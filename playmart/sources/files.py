@@ -1,127 +1,113 @@
-"""Raw files under a prefix, as rows of (path, line_no, record).
+"""Raw files under a prefix, as a table of files and as rows of (path, line_no, record).
 
-A prefix is any URI that Hadoop can reach, and may end in `*`. Credentials and regions are settings of the session.
-
-Spark's readers pass over names that begin with `_` or `.`. These read them, apart from the markers that writers leave.
+Executors do the listing as well as the reading, so no list of paths is ever held on one machine. A prefix is a folder
+or a file, and may end in `*`. Unlike Spark's own readers, these also take names that begin with `_` or `.`, apart from
+the markers that writers leave.
 """
 
-import re
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.operators.frames import union_all
+from playmart.functions.numbers import total
+from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize, scratch_folder
+from playmart.session import materialize
+from playmart.sources.filesystem import CODECS, ENTRY, LINE, FileSystems
 from playmart.sources.storage import StoragePath
 
-# Only a line feed ends a record: to JSON, a carriage return is white space.
-LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-# Spark packs only some thirty files into a split, however tiny they are. Left so, a catalog of one record per file
-# would be loaded by a swarm of tasks into as many tiny Parquet files.
-SPLITS_PER_TASK = 1_000
-# What Spark, Hadoop and desktop file managers leave beside data files, and their names for unfinished writes.
-MARKER = re.compile(
-    r"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|_(started|committed)_.*|\.spark-staging-.*|\.DS_Store"
-    r"|\..*\.crc|.*\._COPYING_"
-)
-
-# A prefix, or a list of files.
-Files = str | Sequence[str]
-
-
-def _is_hidden(path: str) -> bool:
-    name = path.rpartition("/")[2]
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
-
-
-def _literal(path: str) -> str:
-    """The path as a glob that matches only itself."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _entries(spark: SparkSession, prefix: str) -> list[str]:
-    """The files and folders at any depth, without markers. Like Spark's readers, this lists them on the driver."""
-    root, entries, depth = StoragePath(spark, prefix), [], 0
-    while level := root.matches("/*" * depth):
-        depth += 1
-        entries += [path for path in level if not any(map(MARKER.fullmatch, path.split("/")[-depth:]))]
-    return entries
+# A table of files. `modified` is in nanoseconds since 1970.
+LISTING = {"path": "string", "size": "bigint", "modified": "bigint"}
+FOLDERS_PER_TASK = 1_000
+# What opening a file counts for when files are dealt to tasks. It keeps a catalog of one record per file from being
+# loaded by a swarm of tasks into as many tiny Parquet files.
+OPEN_COST_BYTES = 8 << 10
+MIN_SPLIT_BYTES = 1 << 20
 
+# A prefix, or a table of files.
+Files = str | DataFrame
 
-def data_files(spark: SparkSession, prefix: str) -> list[str]:
-    """The files under a prefix, and any empty folders."""
-    entries = _entries(spark, prefix)
-    return sorted(set(entries) - {path.rpartition("/")[0] for path in entries})
 
+def list_files(spark: SparkSession, prefix: str, missing_ok: bool = False) -> DataFrame:
+    """The `path`, `size` and time `modified` of every data file under a prefix, at any depth.
 
-def _read(spark: SparkSession, files: Files, load: Callable[[list[str]], DataFrame]) -> DataFrame:
-    """What `load` gives for the files. A hidden folder is named to it; a hidden file is read from a copy."""
-    listed = _entries(spark, files) if isinstance(files, str) else files
-    hidden = {path: StoragePath(spark, path) for path in listed if _is_hidden(path)}
-    unreadable = {path: file for path, file in hidden.items() if not file.is_folder()}
-    named = hidden if isinstance(files, str) else files
-    roots = [files] * isinstance(files, str) + [_literal(path) for path in named if path not in unreadable]
-    parts = [load(roots)] if roots else []
-    if unreadable:
-        copies = StoragePath(spark, scratch_folder(spark, "hidden"))
-        for number, file in enumerate(unreadable.values()):
-            # The name's ending tells Spark whether the file is compressed.
-            file.copy_to(copies / f"{number}/copy{str(file).rpartition('/')[2]}")
-        originals = F.lit([file.uri() for file in unreadable.values()])
-        number = F.regexp_extract("path", r"/([0-9]+)/[^/]*$", 1).cast("int")
-        parts.append(load([_literal(str(copies))]).withColumn("path", F.get(originals, number)))
-    return union_all(parts)
+    Each round deals the folders still to be listed among tasks, and stores what they find in the shared folder. The
+    driver learns only how many folders are left.
+    """
+    folder, _, stem = prefix[:-1].rpartition("/") if prefix.endswith("*") else (prefix, "", "")
+    root, systems = StoragePath(spark, folder or "."), FileSystems(spark)
+    if not root.exists():
+        if missing_ok:
+            return literal_rows(spark, LISTING, [])
+        raise FileNotFoundError(f"Nothing lies under {prefix}")
+    folders = literal_rows(spark, {"path": "string", "stem": "string"}, [(str(root), stem)])
+    look, rounds = systems.entries if root.is_folder() else systems.single_entries, []
+    while True:
+        rounds.append(materialize(folders.mapInArrow(look, from_arrow_schema(ENTRY))))
+        left = rounds[-1].where("is_folder").selectExpr("path", "'' AS stem")
+        if not (count := left.count()):
+            return union_all(rounds).where("NOT is_folder").select(*LISTING)
+        folders = left.repartition(max(min(count, spark.sparkContext.defaultParallelism), count // FOLDERS_PER_TASK))
+
+
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add to a stored table of files the `digest` of each one's content."""
+    schema = f"{files.schema.toDDL()}, digest string"
+    return files.repartition(_tasks(files)[0]).mapInArrow(FileSystems(files.sparkSession).digests, schema)
 
 
-def _unnumbered(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS path", "bigint(NULL) AS line_no", "value AS record")
+def read_whole_files(spark: SparkSession, files: Files) -> DataFrame:
+    """One record per file, however many lines it has."""
+    listed = _listed(spark, files).select("path", "size")
+    dealt = listed.repartition(_tasks(listed)[0])
+    contents = dealt.mapInArrow(FileSystems(spark).contents, "path string, size long, record binary")
+    return contents.selectExpr("path", "1L AS line_no", "string(record) AS record")
 
 
 def read_lines(spark: SparkSession, files: Files) -> DataFrame:
-    """One record per line of every file. Large files are split among tasks, so `line_no` is left null."""
-    return _read(spark, files, lambda roots: _unnumbered(spark.read.text(roots, **LINE_OPTIONS)))
-
-
-def require_visible(spark: SparkSession, prefix: str) -> None:
-    """Fail, and name them, if the prefix holds data files or folders that a stream would pass over."""
-    root = str(StoragePath(spark, prefix))
-    if hidden := [path for path in _entries(spark, prefix) if _is_hidden(path) and path != root]:
-        raise ValueError(f"A stream would skip {len(hidden)} hidden files or folders, such as {', '.join(hidden[:5])}")
-
+    """One record per line of every file; a stream of files gives a stream of lines.
 
-def stream_lines(spark: SparkSession, prefix: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_lines`, but as a stream of the files that land under the prefix.
-
-    A stream cannot see hidden names, so it refuses to start while the prefix holds any. One that keeps running should
-    call `require_visible` from time to time, for those that land later.
+    A large file is split among tasks unless it is compressed, and `line_no` is null beyond its first split.
     """
-    require_visible(spark, prefix)
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _unnumbered(spark.readStream.options(**limits).text(prefix, **LINE_OPTIONS))
+    lines = _lines_by_split(_listed(spark, files))
+    return lines.selectExpr("path", "if(start = 0, number, NULL) AS line_no", "record")
 
 
-def read_numbered_lines(spark: SparkSession, prefix: str) -> DataFrame:
-    """Like `read_lines`, but with exact line numbers, at the price of a copy in the shared folder.
+def read_numbered_lines(spark: SparkSession, files: Files) -> DataFrame:
+    """Like `read_lines`, but with every line's number, at the price of a copy in the shared folder.
 
     Each split of a file numbers its own lines, and is then shifted by the line count of the splits before it.
     """
-    columns = ["_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS record"]
-    text = _read(spark, prefix, lambda roots: spark.read.text(roots, **LINE_OPTIONS).selectExpr(*columns))
-    lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = materialize(
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("path", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return lookup_join(lines, shifts, ["path", "split"]).selectExpr("path", "serial + shift AS line_no", "record")
-
-
-def read_whole_files(spark: SparkSession, files: Files) -> DataFrame:
-    """One record per file, however many lines it has. The binary reader opens files faster than the text reader."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    columns = ["path", "1L AS line_no", "string(content) AS record"]
-    text = _read(spark, files, lambda roots: reader.load(roots).selectExpr(*columns))
-    return text.coalesce(max(spark.sparkContext.defaultParallelism, text.rdd.getNumPartitions() // SPLITS_PER_TASK))
+    lines = materialize(_lines_by_split(_listed(spark, files)))
+    lines_before = F.sum("count").over(Window.partitionBy("path").orderBy("start")) - F.col("count")
+    shifts = materialize(lines.groupBy("path", "start").count().select("path", "start", lines_before.alias("shift")))
+    return lookup_join(lines, shifts, ["path", "start"]).selectExpr("path", "number + shift AS line_no", "record")
+
+
+def _listed(spark: SparkSession, files: Files) -> DataFrame:
+    return list_files(spark, files) if isinstance(files, str) else files
+
+
+def _tasks(files: DataFrame) -> tuple[int, int]:
+    """How many tasks should read the files, and how many bytes each. A stream's files cannot be measured ahead."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if files.isStreaming:
+        return cores, most
+    [work] = files.agg(total(F.col("size") + min(OPEN_COST_BYTES, most))).first()
+    share = min(most, max(MIN_SPLIT_BYTES, -(-work // cores)))
+    return max(1, -(-work // share)), share
+
+
+def _lines_by_split(files: DataFrame) -> DataFrame:
+    tasks, share = _tasks(files)
+    # A file is cut into equal splits, but not for the sake of a small remainder. Inflated sizes are unknown.
+    is_compressed = F.substring_index("path", ".", -1).isin(*CODECS)
+    pieces = F.when(is_compressed, 1).otherwise(F.greatest(F.round(F.col("size") / share), F.lit(1)))
+    step = F.ceil(F.col("size") / pieces)
+    starts = files.where("size > 0").withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)))
+    end = F.when(is_compressed, 2**63 - 1).otherwise(F.least(F.col("start") + step, "size"))
+    splits = starts.select("path", "start", end.alias("end")).repartition(tasks)
+    lines = splits.mapInArrow(FileSystems(files.sparkSession).lines, from_arrow_schema(LINE))
+    return lines.withColumn("record", F.col("record").cast("string"))

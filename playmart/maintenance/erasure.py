@@ -1,9 +1,10 @@
-"""The list of erased listeners, by which later deliveries and exports keep them out."""
+"""The list of erased listeners, by which later loads, deliveries and exports keep them out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.schemas import Table
+from playmart.schemas import QUARANTINE, Table
 from playmart.sources.warehouse import Warehouse
 
 PURGED_USERS = Table("purged_users", {"user_id": "bigint"})
@@ -15,8 +16,16 @@ def note_purged(warehouse: Warehouse, user_ids: DataFrame) -> None:
     warehouse.append(PURGED_USERS, without_purged(warehouse, user_ids.toDF("user_id").distinct(), "user_id"))
 
 
-def without_purged(warehouse: Warehouse, rows: DataFrame, user: str) -> DataFrame:
-    """The rows whose `user` column is null or names a listener who has not been erased."""
+def without_purged(warehouse: Warehouse, rows: DataFrame, user: Column | str) -> DataFrame:
+    """The rows whose `user` is null or names a listener who has not been erased."""
     if not warehouse.exists(PURGED_USERS):
         return rows
-    return lookup_join(rows, warehouse.read(PURGED_USERS).toDF(user), [user], "left_anti")
+    named = rows.withColumn("_user", F.col(user) if isinstance(user, str) else user)
+    return lookup_join(named, warehouse.read(PURGED_USERS).toDF("_user"), ["_user"], "left_anti").drop("_user")
+
+
+def listener_of(table: Table) -> Column:
+    """Whose data a row of the table is. A refused record need not be JSON, so its text is searched for the id."""
+    if table == QUARANTINE:
+        return F.regexp_extract("record", r'(?i)"user_?id"\s*:\s*"?(-?[0-9]+)', 1).try_cast("bigint")
+    return F.col("userid" if "userid" in table.columns else "user_id")

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
-from playmart.plans import staging, star
+from playmart.plans import history, staging, star
 from playmart.schemas import LOAD_ID, QUARANTINE, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES, Table
 from playmart.sources.warehouse import Warehouse, new_load_id
 
@@ -44,24 +44,36 @@ def run_etl(
 
     Nothing is cleared first. Each table is committed on its own and recorded as finished, so calling again with the
     same `load_id` resumes a stopped load: finished tables are skipped, and a half-written one is written anew.
-    Returns the load id.
+    Each table's outcome enters the load history, also if it fails. Returns the load id.
     """
     load_id = load_id or new_load_id()
     warehouse.create(*tables)
-    for table in tables:
-        if warehouse.is_finished(table, load_id):
-            continue
-        if table == STAGING_EVENTS:
-            staging.load_events(warehouse, files.logs, files.manifest, load_id, strict=strict)
-        elif table == STAGING_SONGS:
-            staging.load_songs(warehouse, files.songs, load_id, strict=strict)
-        else:
-            star.append_table(warehouse, table, *map(warehouse.read, STAGING_TABLES), load_id)
+    pending = [table for table in tables if not warehouse.is_finished(table, load_id)]
+    for done, table in enumerate(pending, 1):
+        try:
+            written, refused = _load_table(warehouse, table, files, load_id, strict)
+        except Exception as error:
+            history.record_failure(warehouse, load_id, table, error, skipped=pending[done:])
+            raise
+        history.record_load(warehouse, load_id, table, written, refused)
         warehouse.mark_finished(table, load_id)
         after_commit(table)
     return load_id
 
 
+def _load_table(warehouse: Warehouse, table: Table, files: RawFiles, load_id: str, strict: bool) -> tuple[int, int]:
+    """Write one table, and return the rows written and the records refused, as the writes themselves counted them."""
+    counters = staging.Counters(Observation(), Observation() if table in STAGING_TABLES and not strict else None)
+    if table == STAGING_EVENTS:
+        staging.load_events(warehouse, files.logs, files.manifest, load_id, strict=strict, counters=counters)
+    elif table == STAGING_SONGS:
+        staging.load_songs(warehouse, files.songs, load_id, strict=strict, counters=counters)
+    else:
+        star.append_table(warehouse, table, *map(warehouse.read, STAGING_TABLES), load_id, counters.written)
+    written, refused = (counter.get["rows"] if counter else 0 for counter in counters)
+    return written, refused
+
+
 def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """Each stored table's `row_count`."""
     return union_all(

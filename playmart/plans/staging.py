@@ -1,11 +1,13 @@
 """Load raw JSON records into the typed staging tables."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.text import folder_of
+from playmart.maintenance.erasure import listener_of, without_purged
 from playmart.operators.joins import lookup_join
 from playmart.schemas import QUARANTINE, SOURCE_FILE, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.session import materialize, stored
@@ -20,6 +22,16 @@ class BadRecordError(ValueError):
     """A strict load met a record that it cannot take, and wrote nothing."""
 
 
+class Counters(NamedTuple):
+    """Observers of the two writes of a load."""
+
+    written: Observation | None = None
+    refused: Observation | None = None
+
+
+UNCOUNTED = Counters()
+
+
 def raw_inputs(data: Snapshot) -> list[tuple[Table, DataFrame, list[FieldPath]]]:
     """Each staging table with the snapshot's raw records for it and the paths that fill its columns."""
     return [
@@ -38,10 +50,24 @@ def quarantine_load(load_id: str, table: Table) -> str:
     return f"{load_id}-{table.name}"
 
 
-def quarantine(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> None:
+def admitted(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Rows for a staging table, without those of erased listeners, whom the raw files may still name."""
+    return without_purged(warehouse, rows, "userid") if "userid" in rows.columns else rows
+
+
+def quarantine(
+    warehouse: Warehouse,
+    table: Table,
+    checked: DataFrame,
+    load_id: str,
+    generation: int | None = None,
+    counter: Observation | None = None,
+) -> None:
     """Set aside the bad records among those `checked` for `table`, with their file and full text."""
     warehouse.create(QUARANTINE)
-    warehouse.append(QUARANTINE, rejected(checked, table).hint("rebalance"), quarantine_load(load_id, table))
+    entries = rejected(checked, table, F.lit(generation).cast("int").alias("generation"))
+    kept = without_purged(warehouse, entries, listener_of(QUARANTINE))
+    warehouse.append(QUARANTINE, kept.hint("rebalance"), quarantine_load(load_id, table), counter)
 
 
 def load_records(
@@ -52,6 +78,7 @@ def load_records(
     load_id: str | None = None,
     *,
     strict: bool = False,
+    counters: Counters = UNCOUNTED,
 ) -> None:
     """Append the good `records` to a staging table, repeats included; each record is checked once.
 
@@ -61,28 +88,41 @@ def load_records(
     load_id = load_id or new_load_id()
     with stored(_checked_once(records, table, paths)) as checked:
         if not strict:
-            quarantine(warehouse, table, checked, load_id)
+            quarantine(warehouse, table, checked, load_id, warehouse.generation, counters.refused)
         elif bad := rejected(checked, table).first():
             where = f"{bad.path}, column {bad.column_name}" if bad.column_name else bad.path
             raise BadRecordError(f"{table.name}: {bad.reason} record in {where}")
         elif warehouse.exists(QUARANTINE):
             warehouse.remove_loads(QUARANTINE, {quarantine_load(load_id, table)})
-        warehouse.append(table, accepted(checked, table), load_id)
+        warehouse.append(table, admitted(warehouse, accepted(checked, table)), load_id, counters.written)
 
 
 def load_events(
-    warehouse: Warehouse, logs: Files, manifest: str, load_id: str | None = None, *, strict: bool = False
+    warehouse: Warehouse,
+    logs: Files,
+    manifest: str,
+    load_id: str | None = None,
+    *,
+    strict: bool = False,
+    counters: Counters = UNCOUNTED,
 ) -> None:
     """Load the JSON-lines files under `logs`. The manifest is checked before any of them is read."""
     table = warehouse.definition(STAGING_EVENTS)
     paths = read_manifest(warehouse.spark, manifest, table)
-    load_records(warehouse, table, read_lines(warehouse.spark, logs), paths, load_id, strict=strict)
+    load_records(warehouse, table, read_lines(warehouse.spark, logs), paths, load_id, strict=strict, counters=counters)
 
 
-def load_songs(warehouse: Warehouse, songs: Files, load_id: str | None = None, *, strict: bool = False) -> None:
+def load_songs(
+    warehouse: Warehouse,
+    songs: Files,
+    load_id: str | None = None,
+    *,
+    strict: bool = False,
+    counters: Counters = UNCOUNTED,
+) -> None:
     """Load the catalog files under `songs`, one record each, matching JSON keys to column names."""
     records = read_whole_files(warehouse.spark, songs)
-    load_records(warehouse, STAGING_SONGS, records, by_name(STAGING_SONGS), load_id, strict=strict)
+    load_records(warehouse, STAGING_SONGS, records, by_name(STAGING_SONGS), load_id, strict=strict, counters=counters)
 
 
 def load_folders(
@@ -106,7 +146,7 @@ def load_folders(
                 F.min(F.when(F.col("bad_records") > 0, F.col("path"))).alias("bad_file"),
             )
         )
-        rows = accepted(checked, table).withColumn("folder", folder_of(SOURCE_FILE))
+        rows = admitted(warehouse, accepted(checked, table)).withColumn("folder", folder_of(SOURCE_FILE))
         warehouse.append(table, lookup_join(rows, folders.where(~sound), ["folder"], "left_anti"), load_id)
     return folders.select(
         F.lit(table.name).alias("table_name"),

@@ -53,13 +53,13 @@ def all_distinct(keys: str) -> Column:
 
 
 def check_records(records: DataFrame, table: Table, paths: Sequence[FieldPath]) -> DataFrame:
-    """Add to each (path, line_no, record) its `outcome`, the first `column_name` at fault, and the typed columns."""
+    """Add to each row with a `record` its `outcome`, the first `column_name` at fault, and the typed columns."""
     return (
         _extract_fields(records, table, paths)
         .selectExpr("*", *(f"{_typed(f'`{name}_text`', kind)} AS `{name}`" for name, kind in table.columns.items()))
         .selectExpr("*", f"{_verdict(table)} AS verdict")
         # A generator keeps the optimizer from copying all of the parsing into each later filter on the outcome.
-        .select(*PLACE, F.inline(F.array("verdict")), *table.columns)
+        .select(*records.columns, F.inline(F.array("verdict")), *table.columns)
     )
 
 
@@ -71,13 +71,13 @@ def is_bad() -> Column:
     return ~F.col("outcome").isin(GOOD, BLANK)
 
 
-def accepted(checked: DataFrame, table: Table) -> DataFrame:
-    """The table rows of the good records, each with its source file."""
-    return checked.where(is_good()).select(*table.columns, F.col("path").alias(SOURCE_FILE))
+def accepted(checked: DataFrame, table: Table, *more: Column | str) -> DataFrame:
+    """The table rows of the good records, each with its source file and any `more` columns."""
+    return checked.where(is_good()).select(*table.columns, F.col("path").alias(SOURCE_FILE), *more)
 
 
-def rejected(checked: DataFrame, table: Table) -> DataFrame:
-    """The bad records, as rows of the quarantine."""
+def rejected(checked: DataFrame, table: Table, *more: Column | str) -> DataFrame:
+    """The bad records as the quarantine describes them, with any `more` columns."""
     return checked.where(is_bad()).select(
         F.lit(table.name).alias("table_name"),
         "path",
@@ -86,6 +86,7 @@ def rejected(checked: DataFrame, table: Table) -> DataFrame:
         "column_name",
         F.octet_length("record").cast("bigint").alias("record_bytes"),
         "record",
+        *more,
     )
 
 
@@ -103,7 +104,7 @@ def _extract_fields(records: DataFrame, table: Table, paths: Sequence[FieldPath]
         "is_well_formed": all_distinct("keys") & F.is_valid_utf8("record"),
     }
     parsed = _parsed(records, _variants(slots)).withColumn("found", F.col("found").cast(_variants(slots.values())))
-    return parsed.withColumns(shape).selectExpr(*PLACE, *shape, *fields)
+    return parsed.withColumns(shape).selectExpr(*records.columns, *shape, *fields)
 
 
 def _parsed(records: DataFrame, wanted: StructType) -> DataFrame:
@@ -118,10 +119,10 @@ def _parsed(records: DataFrame, wanted: StructType) -> DataFrame:
     values = F.when(alone, F.try_variant_get("framed", "$[0]", wanted.toDDL()))
     sound = F.col("values").isNotNull()
     return (
-        records.select(*PLACE, framed.alias("framed"))
-        .select(*PLACE, values.alias("values"))
+        records.select(*records.columns, framed.alias("framed"))
+        .select(*records.columns, values.alias("values"))
         .select(
-            *PLACE,
+            *records.columns,
             F.when(sound, F.array()).otherwise(object_keys("record")).alias("keys"),
             F.when(sound, F.col("values")).otherwise(F.from_json("record", wanted, STANDARD_JSON)).alias("found"),
         )

@@ -7,14 +7,28 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import CLOSE_ACCOUNT, on_page, present
 from playmart.functions.numbers import total
+from playmart.maintenance import archive, report_totals
+from playmart.maintenance.deletion import delete_keys
+from playmart.maintenance.erasure import PURGED_USERS, listener_of, note_purged
+from playmart.maintenance.listener_data import LISTENER_DOCUMENTS
 from playmart.operators.frames import literal_rows
-from playmart.operators.joins import lookup_join
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS, Table
-from playmart.session import materialize
+from playmart.plans import publishing, upkeep
+from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, USERS, Table
 from playmart.sources.warehouse import Warehouse
 
 CLEAN_LOG = Table("clean_log", {**STAGING_EVENTS.columns, "log_date": "date", "copies": "bigint"}, by_load=False)
 
+# Where batch jobs keep copies of what the log, the facts and the user dimension say about a listener.
+COPIES = (
+    QUARANTINE,
+    CLEAN_LOG,
+    upkeep.LAST_REQUESTS,
+    upkeep.USER_PLAYS,
+    publishing.VERSIONS[SONGPLAYS],
+    publishing.VERSIONS[USERS],
+    LISTENER_DOCUMENTS,
+)
+
 PURGE_REPORT = {
     "table_name": "string",
     "rows_before": "bigint",
@@ -40,22 +54,29 @@ def closed_accounts(events: DataFrame) -> DataFrame:
 def purge_closed_accounts(
     warehouse: Warehouse, log: Table = STAGING_EVENTS, others: Sequence[Table] = (SONGPLAYS, USERS)
 ) -> DataFrame:
-    """Rewrite the `log` and the `others`, which have a `user_id`, without the listeners who closed their account.
+    """Delete the listeners who closed their account from the `log` and the `others`, which have a `user_id`.
 
-    The log says who those are, so it is purged last: a rerun after a stop finds them again and finishes the job.
-    Returns the row counts of each table.
+    They also leave the COPIES, the archives and the kept reports. Their ids are listed first, so that no later load
+    brings them back and a rerun after a stop finishes the job. Only the loads that hold their rows are rewritten.
+    Returns the row counts of the log and the others.
     """
-    closed = materialize(closed_accounts(warehouse.read(log)).withColumn("is_closed", F.lit(True)))
-    outcomes = [_purge(warehouse, table, "user_id", closed) for table in others]
-    outcomes.append(_purge(warehouse, log, "userid", closed))
+    note_purged(warehouse, closed_accounts(warehouse.read(log)))
+    closed = warehouse.read(PURGED_USERS)
+    copies = [(warehouse, table) for table in COPIES if warehouse.exists(table)]
+    for place, table in [*copies, *archive.archived_tables(warehouse)]:
+        delete_keys(place, table, listener_of(table), closed)
+    outcomes = [_purge(warehouse, table, closed) for table in (*others, log)]
+    if report_totals.is_kept(warehouse):
+        report_totals.update_reports(warehouse)
+        report_totals.compact_reports(warehouse)
     return literal_rows(warehouse.spark, PURGE_REPORT, outcomes)
 
 
-def _purge(warehouse: Warehouse, table: Table, user: str, closed: DataFrame) -> tuple[str, int, int, int, int]:
-    stored, closed = warehouse.read(table, bookkeeping=True), closed.withColumnRenamed("userid", user)
-    per_user = stored.groupBy(user).count().join(closed, user, "left")
-    before, users = per_user.agg(total("count"), F.count("is_closed")).first()
+def _purge(warehouse: Warehouse, table: Table, closed: DataFrame) -> tuple[str, int, int, int, int]:
+    per_user = warehouse.read(table).groupBy(listener_of(table).alias("user_id")).count()
+    marked = per_user.join(closed.withColumn("is_closed", F.lit(True)), "user_id", "left")
+    before, users = marked.agg(total("count"), F.count("is_closed")).first()
     if users:
-        warehouse.replace(table, lookup_join(stored, closed, [user], "left_anti", heat_from=stored))
+        delete_keys(warehouse, table, listener_of(table), closed)
     after = warehouse.read(table).count()
     return table.name, before, before - after, after, users

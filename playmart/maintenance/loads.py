@@ -1,30 +1,65 @@
 """Correcting loads after the fact: taking one back, and giving refused records another chance."""
 
 import dataclasses
+import re
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.plans.staging import load_records, quarantine_load
-from playmart.schemas import LOAD_ID, QUARANTINE, STAGING_TABLES, WAREHOUSE_TABLES, Table
+from playmart.maintenance import archive
+from playmart.maintenance.deletion import delete_where
+from playmart.plans import history, incremental, upkeep
+from playmart.plans.staging import admitted, quarantine_load
+from playmart.schemas import LOAD_ID, QUARANTINE, STAGING_TABLES, STAR_TABLES, WAREHOUSE_TABLES, Table
+from playmart.session import stored
 from playmart.sources.manifest import FieldPath
-from playmart.sources.records import PLACE
-from playmart.sources.warehouse import Warehouse, new_load_id
+from playmart.sources.records import PLACE, accepted, check_records, rejected
+from playmart.sources.warehouse import Warehouse, in_partitions, new_load_id, partitions_of
 
+# A replay stages what it recovers of each load as a load of its own, named `replay.<id>.of.<load>`.
 REPLAY_PREFIX = "replay."
+REPLAYED_FROM = ".of."
 
 
 def undo_load(warehouse: Warehouse, load_id: str) -> None:
-    """Remove exactly the rows that a load wrote to the seven tables and the quarantine.
+    """Remove the rows that a load wrote to the seven tables and the quarantine, also if replayed or archived since.
 
-    Each load is a partition, so no other row is read or rewritten, not even one that a later load derived from the
-    removed ones. Running it again finishes a stopped undo, and an unknown id changes nothing. The id stays used, so
-    load the same files again under a new one.
+    A plain load is a partition of each table, so no other row is touched, not even one that a later load derived from
+    the removed ones. A load that a scheduled run has taken in has no rows of its own in the star schema. There, the
+    star is corrected to what the remaining staging gives, and the next run takes the load's files as new.
+
+    Running it again finishes a stopped undo, and an unknown id changes nothing. The id stays used, so load the same
+    files again under a new one.
     """
-    for table in filter(warehouse.exists, reversed(WAREHOUSE_TABLES)):
-        warehouse.remove_loads(table, {load_id})
+    if load_id.startswith(REPLAY_PREFIX):
+        raise ValueError("A replay only moves the records of other loads; undo those instead")
+    has_files = warehouse.exists(incremental.LOADED_FILES) and load_id in warehouse.loads(incremental.LOADED_FILES)
+    scheduled = has_files or upkeep.is_absorbed(warehouse, load_id)
+    if not scheduled:
+        for table in filter(warehouse.exists, STAR_TABLES):
+            warehouse.remove_loads(table, {load_id})
+        for place, table in archive.archived_tables(warehouse):
+            delete_where(place, table, F.col(archive.ORIGIN).rlike(_with_replays(load_id)))
+    for table in filter(warehouse.exists, STAGING_TABLES):
+        staged = {load for load in warehouse.loads(table) if re.match(_with_replays(load_id), load)}
+        if staged and scheduled:
+            upkeep.note_leaving(warehouse, table, warehouse.read_loads(table, staged))
+        warehouse.remove_loads(table, staged)
     if warehouse.exists(QUARANTINE):
         warehouse.remove_loads(QUARANTINE, {quarantine_load(load_id, table) for table in STAGING_TABLES})
+    if has_files:
+        incremental.forget_files(warehouse, load_id)
+    if scheduled:
+        upkeep.update_star(warehouse)
+    for table in WAREHOUSE_TABLES:
+        if load_id in warehouse.finished_loads(table):
+            history.record_undo(warehouse, load_id, table)
+
+
+def _with_replays(load_id: str) -> str:
+    """A pattern for the load's id and for those under which replays have staged its records."""
+    return rf"^({re.escape(REPLAY_PREFIX)}[^.]+{re.escape(REPLAYED_FROM)})?{re.escape(load_id)}$"
 
 
 def widened(table: Table, **widths: int | None) -> Table:
@@ -35,34 +70,33 @@ def widened(table: Table, **widths: int | None) -> Table:
 
 
 def replay_quarantine(warehouse: Warehouse, table: Table, paths: Sequence[FieldPath]) -> str:
-    """Judge the quarantined records of a staging table by its present widths and `paths`. Returns the replay's load id.
+    """Judge the quarantined records of a staging table by its present widths and `paths`. Returns the replay's id.
 
-    A replay is a load whose input is the quarantine: what is good now is staged, and the rest is quarantined anew.
-    Marking it finished commits it, and only then are the earlier entries dropped. So the next replay can always tell
-    whether to take a stopped one back or to complete it. Run no other load between a stopped replay and that one.
+    Only what loads have refused since the last reset is judged. What is good now is staged, and the rest stays under
+    its own load. Rewriting the quarantine commits the replay, so the next one can tell whether to take a stopped one
+    back. Run no other load between a stopped replay and that one.
     """
     warehouse.create(table, QUARANTINE)
-    _settle(warehouse, table)
-    load_id = REPLAY_PREFIX + new_load_id()
-    refused = warehouse.read(QUARANTINE, bookkeeping=True).where(F.col(LOAD_ID).isin(*_entries(warehouse, table), ""))
-    load_records(warehouse, table, refused.select(*PLACE), paths, load_id)
-    warehouse.mark_finished(table, load_id)
-    _settle(warehouse, table)
-    return load_id
-
-
-def _entries(warehouse: Warehouse, table: Table) -> set[str]:
-    """The loads of the quarantine that hold records of this table."""
-    return {load for load in warehouse.loads(QUARANTINE) if load.endswith(quarantine_load("", table))}
-
-
-def _settle(warehouse: Warehouse, table: Table) -> None:
-    suffix, finished = quarantine_load("", table), set(warehouse.finished_loads(table))
-    written = warehouse.loads(table) | {entry.removesuffix(suffix) for entry in _entries(warehouse, table)}
-    stopped = {load for load in written - finished if load.startswith(REPLAY_PREFIX)}
-    warehouse.remove_loads(table, stopped)
-    warehouse.remove_loads(QUARANTINE, {quarantine_load(load, table) for load in stopped})
-    for load in sorted(finished):
-        if load.startswith(REPLAY_PREFIX) and not warehouse.is_finished(QUARANTINE, load):
-            warehouse.remove_loads(QUARANTINE, _entries(warehouse, table) - {quarantine_load(load, table)})
-            warehouse.mark_finished(QUARANTINE, load)
+    _take_back_stopped(warehouse, table)
+    replay_id, entries = REPLAY_PREFIX + new_load_id(), warehouse.read(QUARANTINE, bookkeeping=True)
+    is_open = (F.col("table_name") == table.name) & F.col("generation").eqNullSafe(warehouse.generation)
+    with stored(check_records(entries.where(is_open).select(*PLACE, "generation", LOAD_ID), table, paths)) as checked:
+        origin = F.regexp_replace(LOAD_ID, f"{quarantine_load('', table)}$", "")
+        recovered = accepted(checked, table, F.concat(F.lit(replay_id + REPLAYED_FROM), origin).alias(LOAD_ID))
+        warehouse.append_loads(table, admitted(warehouse, recovered))
+        judged = partitions_of(QUARANTINE, checked)
+        others = entries.where(in_partitions(QUARANTINE, judged) & ~is_open)
+        remaining = rejected(checked, table, "generation", LOAD_ID).unionByName(others)
+        warehouse.rewrite(QUARANTINE, judged, remaining, [replay_id])
+    return replay_id
+
+
+def open_entries(warehouse: Warehouse) -> DataFrame:
+    """The quarantined records that a replay would judge."""
+    return warehouse.read(QUARANTINE).where(F.col("generation") == warehouse.generation)
+
+
+def _take_back_stopped(warehouse: Warehouse, table: Table) -> None:
+    committed = set(warehouse.finished_loads(QUARANTINE))
+    replayed = (load for load in warehouse.loads(table) if load.startswith(REPLAY_PREFIX))
+    warehouse.remove_loads(table, {load for load in replayed if load.partition(REPLAYED_FROM)[0] not in committed})

@@ -3,130 +3,151 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import TRACK
-from playmart.functions.times import on_days
-from playmart.maintenance import dimensions, facts
-from playmart.operators.joins import distinct_new_rows, lookup_join
-from playmart.plans import staging, star
+from playmart.maintenance import dimensions
+from playmart.maintenance.deletion import delete_keys, with_key_in
+from playmart.operators.frames import union_all
+from playmart.operators.ranking import greatest_per_key
+from playmart.plans import staging, star, upkeep
 from playmart.plans.etl import RawFiles
 from playmart.schemas import (
-    ARTISTS,
     LOAD_ID,
+    QUARANTINE,
     SONGPLAYS,
-    SONGS,
+    SOURCE_FILE,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAGING_TABLES,
-    TIME,
     USERS,
     WAREHOUSE_TABLES,
     Table,
-    ddl,
 )
 from playmart.session import materialize
 from playmart.sources import snapshot
-from playmart.sources.files import data_files
-from playmart.sources.warehouse import Warehouse, day_numbers, new_load_id
-
-# The files of each run, written before any of them is read.
-LOADED_FILES = Table("loaded_files", {"table_name": "string", "path": "string", "generation": "int"})
-# What `users` is derived from, as of each run: every listener's last request, and the plays logged at such a time.
-LAST_REQUESTS = Table("last_requests", {"userid": "bigint", "ts": "bigint"})
-USER_PLAYS = Table("user_plays", {**USERS.columns, "ts": "bigint"})
+from playmart.sources.files import LISTING, list_files, with_digests
+from playmart.sources.warehouse import Warehouse, new_load_id
+
+# What a run found a file to be. A `touched` one was written again with the same content.
+NEW, CHANGED, REMOVED, TOUCHED = "new", "changed", "removed", "touched"
+# The files that each run acts on, written before it does. A file's latest entry says what staging holds of it, and
+# under which load. Only a reload reads files for a `digest`.
+LOADED_FILES = Table(
+    "loaded_files",
+    {
+        "table_name": "string",
+        **LISTING,
+        "digest": "string",
+        "change": "string",
+        "staged_by": "string",
+        "generation": "int",
+        "run_no": "int",
+    },
+)
+FILE = ["table_name", "path"]
 MERGED_PREFIX = "merged."
 
 
 def load_new_files(warehouse: Warehouse, files: RawFiles) -> str | None:
     """Load the files that no earlier run has, leaving the seven tables as one load of all files would.
 
-    Facts keep their ids, and a song that arrives late adds facts for its earlier plays. A stopped run is completed
-    first. Returns the load id of the last run that it made, or None if there was nothing to do. The tables must be
-    filled by this job alone.
+    A file that was loaded is never read again, and its rows stay if it changes or disappears. The files of a run that
+    stopped while staging them are staged anew. Returns the run's load id, or None if no file was new.
     """
-    warehouse.create(*WAREHOUSE_TABLES, LOADED_FILES, LAST_REQUESTS, USER_PLAYS)
-    spark, generation = warehouse.spark, warehouse.generation
-    listed = warehouse.read(LOADED_FILES, bookkeeping=True).where(F.col("generation") == generation)
-    runs = {row[0] for row in listed.select(LOAD_ID).distinct().collect()}
-    pending = sorted(runs - set(warehouse.finished_loads(LOADED_FILES)))
-    for load_id in pending:
-        _run(warehouse, files, load_id, first=runs == {load_id})
-
-    prefixes = {STAGING_EVENTS.name: files.logs, STAGING_SONGS.name: files.songs}
-    landed = [(name, path, generation) for name, prefix in prefixes.items() for path in data_files(spark, prefix)]
-    found = spark.createDataFrame(landed, ddl(LOADED_FILES.columns))
-    new = materialize(found.join(listed, ["table_name", "path"], "left_anti"))
-    if new.isEmpty():
-        return pending[-1] if pending else None
-    load_id = new_load_id()
-    warehouse.append(LOADED_FILES, new, load_id)
-    _run(warehouse, files, load_id, first=not runs)
-    return load_id
+    compared = _compared(warehouse, files, missing_ok=True)
+    wanted = compared.where(F.col("before").isNull() | ~F.col("before.is_staged"))
+    return _run(warehouse, files, wanted.withColumn("digest", F.lit(None).cast("string")))
 
 
-def _run(warehouse: Warehouse, files: RawFiles, load_id: str, first: bool) -> None:
-    for table in STAGING_TABLES:
-        if not warehouse.is_finished(table, load_id):
-            listed = _of_loads(warehouse, LOADED_FILES, {load_id}).where(F.col("table_name") == table.name)
-            if paths := [row.path for row in listed.collect()]:
-                if table == STAGING_EVENTS:
-                    staging.load_events(warehouse, paths, files.manifest, load_id)
-                else:
-                    staging.load_songs(warehouse, paths, load_id)
-            warehouse.mark_finished(table, load_id)
-
-    events, songs = (_of_loads(warehouse, table, {load_id}) for table in STAGING_TABLES)
-    _add_facts(warehouse, {load_id}, {load_id}, load_id)
-    for table in (SONGS, ARTISTS):
-        known = star.other_loads(warehouse, table, load_id)
-        warehouse.append(table, distinct_new_rows(star.derive(table, events, songs), known), load_id)
-    seconds = materialize(star.time(events))
-    days = day_numbers(seconds, F.to_date("start_time"))
-    known = star.other_loads(warehouse, TIME, load_id).withColumn("date", F.to_date("start_time"))
-    warehouse.append(
-        TIME, distinct_new_rows(seconds, known.where(on_days("date", days) | F.col("date").isNull())), load_id
+def reload_files(warehouse: Warehouse, files: RawFiles, verify: bool = False) -> str | None:
+    """Like `load_new_files`, but also replace the records of rewritten files and delete those of removed ones.
+
+    A file whose size or time differs from its entry is read for its digest, and staged only if that differs too. With
+    `verify`, every file is so read, which finds a rewrite that kept both. A prefix that is missing is an error, rather
+    than the removal of all its files.
+    """
+    compared = _compared(warehouse, files, missing_ok=False)
+    alike = F.expr("before.is_staged AND size = before.size AND modified = before.modified")
+    suspects = materialize(compared if verify else compared.where(~F.coalesce(alike, F.lit(False))))
+    present, gone = with_digests(suspects.where("size IS NOT NULL")), suspects.where("size IS NULL")
+    differing = present.where(~F.coalesce(alike & F.expr("digest = before.digest"), F.lit(False)))
+    return _run(warehouse, files, differing.unionByName(gone, allowMissingColumns=True))
+
+
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The latest entry of each file that staging may hold rows of. `is_staged` is false if its run stopped early."""
+    entries = warehouse.read(LOADED_FILES, bookkeeping=True).where(F.col("generation") == warehouse.generation)
+    stopped = upkeep.unmarked_loads(warehouse, LOADED_FILES, "")
+    described = ["run_no", "size", "modified", "digest", "change", "staged_by", "is_staged"]
+    is_staged = ~F.col(LOAD_ID).isin(sorted(stopped)) | (F.col("change") == TOUCHED)
+    latest = greatest_per_key(entries.withColumn("is_staged", is_staged), FILE, described)
+    return latest.where((F.col("change") != REMOVED) | ~F.col("is_staged"))
+
+
+def forget_files(warehouse: Warehouse, load_id: str) -> None:
+    """Record that a run's files are no longer staged, so that the next run takes those that are still there as new."""
+    files = materialize(loaded_files(warehouse).where(F.col("staged_by") == load_id))
+    if not files.isEmpty():
+        warehouse.mark_finished(LOADED_FILES, _enter(warehouse, files.withColumn("change", F.lit(REMOVED))))
+
+
+def _compared(warehouse: Warehouse, files: RawFiles, missing_ok: bool) -> DataFrame:
+    """Every file that is there or was loaded: its listing, if any, and its entry as `before`."""
+    warehouse.create(*WAREHOUSE_TABLES, QUARANTINE, LOADED_FILES)
+    landed = union_all(
+        list_files(warehouse.spark, prefix, missing_ok).withColumn("table_name", F.lit(table.name))
+        for table, prefix in zip(STAGING_TABLES, (files.logs, files.songs), strict=True)
     )
-    _update_users(warehouse, events, load_id, first)
-    warehouse.mark_finished(LOADED_FILES, load_id)
+    before = F.struct("size", "modified", "digest", "staged_by", "is_staged").alias("before")
+    return landed.join(loaded_files(warehouse).select(*FILE, before), FILE, "full")
 
 
-def _of_loads(warehouse: Warehouse, table: Table, load_ids: set[str]) -> DataFrame:
-    return warehouse.read(table, bookkeeping=True).where(F.col(LOAD_ID).isin(sorted(load_ids)))
+def _enter(warehouse: Warehouse, files: DataFrame) -> str:
+    """Store the files as the entries of a new run, and return its load id."""
+    load_id = new_load_id()
+    run = {
+        "staged_by": F.when(F.col("change") == TOUCHED, F.col("staged_by")).otherwise(load_id),
+        "generation": F.lit(warehouse.generation),
+        "run_no": F.lit(len(warehouse.loads(LOADED_FILES)) + 1),
+    }
+    warehouse.append(LOADED_FILES, files.withColumns(run), load_id)
+    return load_id
 
 
-def _add_facts(warehouse: Warehouse, event_loads: set[str], song_loads: set[str], load_id: str) -> None:
-    """Merge the plays of some loads. Earlier plays are read only if a song is listed for the first time."""
-    events, catalog = (warehouse.read(table, bookkeeping=True) for table in STAGING_TABLES)
-    is_new_song, is_new_event = (F.col(LOAD_ID).isin(sorted(loads)) for loads in (song_loads, event_loads))
-    arrived, earlier = (
-        star.catalog_tracks(catalog.where(each), "song_id", "artist_id") for each in (is_new_song, ~is_new_song)
-    )
-    tracks = materialize(distinct_new_rows(arrived, earlier).select(*TRACK).distinct())
-    plays = star.plays(events.where(is_new_event))
-    if not tracks.isEmpty():
-        plays = plays.unionByName(materialize(star.plays_of(events.where(~is_new_event), tracks)))
-    facts.merge_new_facts(warehouse, plays, catalog, load_id)
-
-
-def _update_users(warehouse: Warehouse, events: DataFrame, load_id: str, first: bool) -> None:
-    """Earlier plays are searched only for the times that have just become someone's last, and within their range."""
-    before = []
-    for table in (LAST_REQUESTS, USER_PLAYS):
-        others = warehouse.loads(table) - {load_id}
-        current = set() if first else others & set(warehouse.finished_loads(LOADED_FILES)[-1:])
-        warehouse.remove_loads(table, others - current)
-        before.append(_of_loads(warehouse, table, current).drop(LOAD_ID))
-    last_before, plays_before = before
-    warehouse.append(
-        LAST_REQUESTS, star.last_request_times(last_before.unionByName(events.select("userid", "ts"))), load_id
+def _run(warehouse: Warehouse, files: RawFiles, differing: DataFrame) -> str | None:
+    change = (
+        F.when(F.col("before").isNull(), NEW)
+        .when(F.col("size").isNull(), REMOVED)
+        .when(F.expr("before.is_staged AND digest = before.digest"), TOUCHED)
+        .otherwise(CHANGED)
     )
-    instants = _of_loads(warehouse, LAST_REQUESTS, {load_id}).select("ts").distinct()
-    added = materialize(instants.join(last_before, "ts", "left_anti").dropna())
-    least, greatest = added.agg(F.min("ts"), F.max("ts")).first()
-    earlier = star.other_loads(warehouse, STAGING_EVENTS, load_id).where(F.col("ts").between(least, greatest))
-    found = lookup_join(star.plays(earlier), added, ["ts"], "left_semi").unionByName(star.plays(events))
-    candidates = found.select(*star.user_values(), "ts").unionByName(plays_before)
-    warehouse.append(USER_PLAYS, lookup_join(candidates, instants, ["ts"], "left_semi"), load_id)
-    warehouse.replace(USERS, _of_loads(warehouse, USER_PLAYS, {load_id}))
+    load_id = _enter(warehouse, differing.withColumns({"change": change, "staged_by": F.col("before.staged_by")}))
+    entries = warehouse.read_loads(LOADED_FILES, {load_id})
+    found = set(map(tuple, entries.select("table_name", "change").distinct().collect()))
+
+    def listed(table: Table, *changes: str) -> DataFrame | None:
+        wanted = entries.where((F.col("table_name") == table.name) & F.col("change").isin(*changes))
+        return wanted if any((table.name, each) in found for each in changes) else None
+
+    for table in STAGING_TABLES:
+        if (outdated := listed(table, CHANGED, REMOVED)) is not None:
+            _withdraw(warehouse, table, outdated)
+    if (logs := listed(STAGING_EVENTS, NEW, CHANGED)) is not None:
+        staging.load_events(warehouse, logs, files.manifest, load_id)
+    if (songs := listed(STAGING_SONGS, NEW, CHANGED)) is not None:
+        staging.load_songs(warehouse, songs, load_id)
+    if found:
+        warehouse.mark_finished(LOADED_FILES, load_id)
+    upkeep.update_star(warehouse)
+    return load_id if found else None
+
+
+def _withdraw(warehouse: Warehouse, table: Table, files: DataFrame) -> None:
+    """Delete the staged and the quarantined records of these files."""
+    source, paths = F.col(SOURCE_FILE), files.select("path")
+    leaving = with_key_in(warehouse.read(table, bookkeeping=True), source, paths)
+    if not leaving.isEmpty():
+        upkeep.note_leaving(warehouse, table, leaving)
+        delete_keys(warehouse, table, source, paths)
+    delete_keys(warehouse, QUARANTINE, F.when(F.col("table_name") == table.name, F.col("path")), paths)
 
 
 def merge_new_loads(warehouse: Warehouse) -> None:
@@ -136,13 +157,10 @@ def merge_new_loads(warehouse: Warehouse) -> None:
     latest play in the loads merged, unless an earlier merge has seen a later one.
     """
     warehouse.create(SONGPLAYS, USERS)
-    event_loads, song_loads = (
-        {load for load in warehouse.loads(table) if not warehouse.is_finished(table, MERGED_PREFIX + load)}
-        for table in STAGING_TABLES
-    )
-    _add_facts(warehouse, event_loads, song_loads, new_load_id())
+    event_loads, song_loads = (upkeep.unmarked_loads(warehouse, table, MERGED_PREFIX) for table in STAGING_TABLES)
+    upkeep.add_facts(warehouse, event_loads, song_loads, new_load_id())
     dimensions.upsert_users(warehouse, _with_later_plays(warehouse, event_loads))
-    dimensions.upsert_songs(warehouse, snapshot.as_song_catalog(_of_loads(warehouse, STAGING_SONGS, song_loads)))
+    dimensions.upsert_songs(warehouse, snapshot.as_song_catalog(warehouse.read_loads(STAGING_SONGS, song_loads)))
     for table, loads in zip(STAGING_TABLES, (event_loads, song_loads), strict=True):
         for load in loads:
             warehouse.mark_finished(table, MERGED_PREFIX + load)
@@ -150,7 +168,7 @@ def merge_new_loads(warehouse: Warehouse) -> None:
 
 def _with_later_plays(warehouse: Warehouse, load_ids: set[str]) -> DataFrame:
     """The plays of these loads, and the staged ones that may be later. Parquet's statistics skip older files."""
-    new = star.plays(_of_loads(warehouse, STAGING_EVENTS, load_ids))
+    new = star.plays(warehouse.read_loads(STAGING_EVENTS, load_ids))
     latest = star.last_request_times(new.where("userid IS NOT NULL")).fillna({"ts": -(2**63)})
     since = latest.agg(F.min("ts")).first()[0]
     others = warehouse.read(STAGING_EVENTS, bookkeeping=True).where(~F.col(LOAD_ID).isin(sorted(load_ids)))

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from playmart.maintenance import ledger
-from playmart.maintenance.erasure import note_purged, without_purged
+from playmart.maintenance.deletion import delete_keys, with_key_in
+from playmart.maintenance.erasure import PURGED_USERS, listener_of, note_purged
 from playmart.maintenance.export import PLAYS_WIDE
 from playmart.sources.warehouse import Warehouse, day_numbers
 from playmart.streaming import loads, timelines, windows
 
+TOPIC = "purged_days"
+
 # The derived tables that name listeners.
 PERSONAL_TABLES = (
     PLAYS_WIDE,
@@ -22,26 +25,33 @@ PERSONAL_TABLES = (
     timelines.UPGRADE_LEDGER,
     timelines.ADVERT_UPGRADES,
 )
-# Those that only count them, each with the job that redoes some of its days from a ledger.
+# Those that only count them, each with its ledger, the job that redoes some of its days from that, and how many days
+# before its own an entry bears on.
 SUMMARIES = {
-    ledger.DAILY_PLAYS: ledger.summarize_days,
-    windows.HOURLY_PLAYS: windows.summarize_hours,
-    windows.TRENDING: windows.summarize_trends,
+    ledger.DAILY_PLAYS: (ledger.DAILY_PLAYS_LEDGER, ledger.summarize_days, 0),
+    windows.HOURLY_PLAYS: (windows.HOURLY_LEDGER, windows.summarize_hours, 0),
+    windows.TRENDING: (windows.TRENDING_LEDGER, windows.summarize_trends, 1),
 }
 
 
 def purge_derived_tables(warehouse: Warehouse, user_ids: DataFrame) -> None:
     """Erase these listeners, and all erased before, from every derived table that exists. Stop the streams first.
 
-    The ids are listed before anything else, so from then on no delivery or export brings them back, and a rerun
-    finishes a stopped purge. Streams go on from their saved progress.
+    Only the days that hold or count their rows are rewritten. The ids are listed before anything else, so from then on
+    no delivery or export brings them back, and the days are noted next, so a rerun finishes a stopped purge. Streams
+    go on from their saved progress.
     """
     note_purged(warehouse, user_ids)
+    purged, journal = warehouse.read(PURGED_USERS), warehouse.journal(TOPIC)
+    summaries = {table: recipe for table, recipe in SUMMARIES.items() if warehouse.exists(table)}
+    pending = journal.last().get("days", {})
+    for table, (source, _, reach) in summaries.items():
+        days = day_numbers(with_key_in(warehouse.read(source), listener_of(source), purged), source.day)
+        pending[table.name] = sorted({*pending.get(table.name, []), *days, *(day - reach for day in days)})
+    journal.add(days=pending)
     for table in filter(warehouse.exists, PERSONAL_TABLES):
-        stored = warehouse.read(table, bookkeeping=True)
-        kept = without_purged(warehouse, stored, "userid" if "userid" in table.columns else "user_id")
-        if kept.count() < stored.count():
-            warehouse.replace(table, kept)
-    for table in filter(warehouse.exists, SUMMARIES):
-        days = day_numbers(warehouse.read(table), table.day)
-        SUMMARIES[table](ledger.Scope(warehouse, days), clearing=days)
+        delete_keys(warehouse, table, listener_of(table), purged)
+    for table, (_, summarize, _) in summaries.items():
+        if days := set(pending[table.name]):
+            summarize(ledger.Scope(warehouse, days), clearing=days)
+    journal.add(days={})

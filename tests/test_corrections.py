@@ -6,29 +6,17 @@ from pathlib import Path
 import pytest
 
 from playmart import Warehouse, cli
+from playmart.maintenance import facts as stored_facts
 from playmart.maintenance import loads, queries
 from playmart.plans import etl, incremental, inserts, staging
 from playmart.plans.queries import strict_star_inserts
 from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, TIME, USERS, WAREHOUSE_TABLES
 from playmart.sources import files
 from playmart.sources.manifest import LOG_KEYS, ManifestError, by_keys
-from playmart.streaming import runner
 from tests.support.compare import assert_rows, rows_of
 from tests.support.raw_files import ONE_LOAD, counts, request, write
 from tests.support.snapshots import write_snapshot
-
-
-def stopping(monkeypatch, method: str, when) -> None:
-    """Make a method of the warehouse fail once, before it acts, on the first call that `when` accepts."""
-    original = getattr(Warehouse, method)
-
-    def stop(self, *arguments):
-        if when(*arguments):
-            monkeypatch.setattr(Warehouse, method, original)
-            raise RuntimeError("stopped")
-        return original(self, *arguments)
-
-    monkeypatch.setattr(Warehouse, method, stop)
+from tests.support.stops import stopping
 
 
 def test_a_summary_counts_only_what_its_own_load_refused(warehouse, raw):
@@ -54,20 +42,6 @@ def test_hidden_data_files_are_read_and_markers_are_not(spark, tmp_path, read):
     found = read(spark, str(tmp_path)).collect()
     assert sorted(row.record for row in found) == sorted(data)
     assert all(row.path.endswith(row.record.rpartition("/")[2]) and tmp_path.name in row.path for row in found)
-    with pytest.raises(ValueError, match="_b.json"):
-        files.stream_lines(spark, str(tmp_path))
-
-
-def test_a_running_stream_stops_and_names_a_hidden_file_that_lands_later(spark, warehouse, tmp_path):
-    logs = tmp_path / "logs"
-    write(logs / "a.json", "a")
-    lines = files.stream_lines(spark, str(logs))
-    running = runner.start(warehouse, "logs", lines, lambda _, batch, load_id: batch.count(), every="1 second")
-    running.processAllAvailable()
-    write(logs / "_late.json", "late")
-    with pytest.raises(ValueError, match="_late.json"):
-        runner.watch(running, lambda: files.require_visible(spark, str(logs)), seconds=1)
-    assert not running.isActive
 
 
 def test_a_time_in_nanoseconds_counts_as_null_and_blocks_no_load(warehouse, raw, capsys):
@@ -101,14 +75,13 @@ def test_undoing_a_load_leaves_the_others_as_they_are(warehouse, raw):
     assert_rows(warehouse.read(SONGPLAYS), facts)
 
 
-@pytest.mark.parametrize("stop_at", [STAGING_EVENTS, QUARANTINE], ids=["before the commit", "after it"])
+@pytest.mark.parametrize("stop_at", ["rewrite", "mark_finished"], ids=["before the commit", "after it"])
 def test_a_stopped_replay_loses_and_doubles_nothing(warehouse, raw, monkeypatch, stop_at):
     write(Path(raw.logs, "wide.json"), '{"gender": "other"}\n' * 2)
     warehouse.create(STAGING_EVENTS)
     staging.load_events(warehouse, raw.logs, raw.manifest)
     wider = loads.widened(STAGING_EVENTS, gender=5)
-    stopping(monkeypatch, "mark_finished", lambda table, load_id: table.name == stop_at.name)
-    with pytest.raises(RuntimeError, match="stopped"):
+    with stopping(monkeypatch, Warehouse, stop_at):
         loads.replay_quarantine(warehouse, wider, by_keys(LOG_KEYS))
     loads.replay_quarantine(warehouse, wider, by_keys(LOG_KEYS))
     assert_rows(warehouse.read(STAGING_EVENTS).groupBy("gender").count(), [(None, 4), ("other", 2)])
@@ -125,8 +98,7 @@ def test_scheduled_runs_end_as_one_load_of_all_files(spark, warehouse, raw, tmp_
         "\n".join([request(1, 50, None, "Home"), request(5, 1, None, "Home"), request(2, 3, "One")]),
     )
     write(Path(raw.songs, "_late/x.json"), json.dumps({"artist_name": "Ava", "song_id": "S9", "title": "Late"}))
-    stopping(monkeypatch, "mark_finished", lambda table, load_id: table == incremental.LOADED_FILES)
-    with pytest.raises(RuntimeError, match="stopped"):
+    with stopping(monkeypatch, Warehouse, "mark_finished", lambda table, _: table == incremental.LOADED_FILES):
         incremental.load_new_files(warehouse, raw)
     assert incremental.load_new_files(warehouse, raw) and incremental.load_new_files(warehouse, raw) is None
 
@@ -144,13 +116,13 @@ def test_a_second_merge_takes_its_facts_from_the_new_load_alone(warehouse, raw,
     late = json.dumps({**json.loads(request(1, 0, "Two")), "level": "paid"})
     write(Path(raw.logs, "next/c.json"), late + "\n" + request(7, 9, "One"))
     staging.load_events(warehouse, raw.logs + "/next", raw.manifest)
-    offered, merge = [], incremental.facts.merge_new_facts
+    offered, merge = [], stored_facts.merge_new_facts
 
     def watched(warehouse, events, *rest):
         offered.append(events.count())
         merge(warehouse, events, *rest)
 
-    monkeypatch.setattr(incremental.facts, "merge_new_facts", watched)
+    monkeypatch.setattr(stored_facts, "merge_new_facts", watched)
     incremental.merge_new_loads(warehouse)
     assert offered == [2] and warehouse.read(SONGPLAYS).count() == 5
     assert_rows(warehouse.read(USERS).select("user_id", "level"), [(1, "free"), (2, "free"), (7, "free")])

@@ -13,13 +13,14 @@ from playmart.definitions import streamed_definition
 from playmart.maintenance import ledger
 from playmart.plans import etl
 from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, ddl
-from playmart.sources.files import stream_lines
 from playmart.sources.manifest import LOG_KEYS, by_keys
 from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import batch_load_id
 from playmart.streaming import loads, purge, runner, timelines, windows
+from playmart.streaming.feeds import FileFeed
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, select
 from tests.support.snapshots import COLUMNS, arrow_table, day, frame, play, read_rows
+from tests.support.stops import stopping
 
 MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
 MIDNIGHT = datetime(2024, 12, 27)
@@ -82,10 +83,13 @@ def test_log_files_are_staged_exactly_once_as_they_land(spark, warehouse, tmp_pa
     lines = ['{"page": "NextSong", "userId": "7", "ts": 5}'] * 2 + ["", '{"page": "Home", "ts": 9}']
     (tmp_path / "logs/2025/a.json").write_text("\n".join(lines))
     job = crashing_once(loads.stage_events(by_keys(LOG_KEYS)), batch_number=1)
-    stream = stream_lines(spark, str(tmp_path / "logs"))
+    feed = FileFeed(warehouse, "logs", str(tmp_path / "logs"))
+    stream = feed.lines()
+    feed.discover()
     runner.drain(warehouse, "logs", stream, job)
     # The second file's first line is deliberately cut off.
     (tmp_path / "logs/b.json").write_text('{"page": "Next\n{"page": "NextSong"}\n')
+    assert [feed.discover(), feed.discover()] == [1, 0]
     with pytest.raises(StreamingQueryException):
         runner.drain(warehouse, "logs", stream, job)
     for _ in range(2):
@@ -194,13 +198,17 @@ def test_late_plays_are_set_aside_unless_they_are_copies(warehouse):
 def test_a_stream_refills_a_warehouse_that_was_reset(spark, warehouse, raw):
     for _ in range(2):
         etl.reset_warehouse(warehouse)
-        runner.drain(warehouse, "logs", stream_lines(spark, raw.logs), loads.stage_events(by_keys(LOG_KEYS)))
+        feed = FileFeed(warehouse, "logs", raw.logs)
+        feed.discover()
+        runner.drain(warehouse, "logs", feed.lines(), loads.stage_events(by_keys(LOG_KEYS)))
         assert warehouse.read(STAGING_EVENTS).count() == 4
 
 
 def test_a_batch_that_is_retried_after_compaction_doubles_nothing(spark, warehouse, raw):
     job = crashing_once(loads.stage_events(by_keys(LOG_KEYS)), batch_number=1)
-    stream = stream_lines(spark, raw.logs, files_per_batch=1)
+    feed = FileFeed(warehouse, "logs", raw.logs, files_per_batch=1)
+    feed.discover()
+    stream = feed.lines()
     with pytest.raises(StreamingQueryException):
         runner.drain(warehouse, "logs", stream, job)
     loads.compact_streamed(warehouse)
@@ -250,3 +258,18 @@ def test_erased_listeners_leave_every_derived_table_and_stay_out(spark, warehous
         assert {row[0] for row in users.collect()} <= {1, None}
     assert_rows(warehouse.read(windows.HOURLY_PLAYS).drop("play_date"), [(MIDNIGHT, "free", 2, 1, 0)])
     assert_rows(warehouse.read(windows.TRENDING).select("listeners"), [(1,)] * 4)
+
+
+def test_a_stopped_purge_of_one_listener_is_finished_without_touching_other_days(spark, warehouse, monkeypatch):
+    apply(warehouse, ledger.refresh_daily_plays, [play(1, 0), play(2, 5), play(1, 3 * DAY)])
+    tables = (ledger.DAILY_PLAYS_LEDGER, ledger.DAILY_PLAYS)
+
+    def later_files() -> set[str]:
+        return {name for table in tables for name in warehouse.read(table).inputFiles() if str(day(3)) in name}
+
+    before = later_files()
+    with stopping(monkeypatch, Warehouse, "replace_days"):
+        purge.purge_derived_tables(warehouse, spark.range(2, 3))
+    purge.purge_derived_tables(warehouse, spark.range(0))
+    assert_rows(warehouse.read(ledger.DAILY_PLAYS), [(day(0), "Ava", 1, 1), (day(3), "Ava", 1, 1)])
+    assert len(before) == 2 and later_files() == before

@@ -1,10 +1,14 @@
 """The audits, run on a snapshot folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.operators.frames import union_all
 from playmart.plans import star
-from playmart.quality import keys, raw, staged
-from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playmart.quality import builds, discovery, keys, raw, staged
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME, USERS
 from playmart.sources.manifest import LOG_KEYS, by_keys, by_name
 from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse
@@ -76,3 +80,21 @@ def artist_report_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     catalog = data.song_catalog
     return keys.artist_report_inflation(star.facts(data.app_log, catalog), star.songs(catalog), star.artists(catalog))
+
+
+def discover_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of columns that really identify the rows of each star table."""
+    data, found = Snapshot(spark, data_dir), []
+    for table in STAR_TABLES:
+        rows = star.snapshot_facts(data) if table == SONGPLAYS else star.derive(table, data.app_log, data.song_catalog)
+        found.append(discovery.minimal_keys(rows).select(F.lit(table.name).alias("table_name"), "*"))
+    return union_all(found)
+
+
+def diff_star_builds(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
+    """The keys of the star schema that the deliveries from `since` on add, remove or change."""
+    data, (old, new) = Snapshot(spark, data_dir), (Warehouse.scratch(spark, *STAR_TABLES) for _ in range(2))
+    events, catalog = data.app_log, data.song_catalog
+    star.append_star(old, events.where(F.col("log_date") < since), catalog.where(F.col("delivered_on") < since))
+    star.append_star(new, events, catalog)
+    return builds.diff_warehouses(spark, old.location, new.location)

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from playmart.analytics import queries as analytics_queries
 from playmart.functions.times import has_time
 from playmart.learning import queries as learning_queries
-from playmart.maintenance import cleanup, dimensions, export, facts
+from playmart.maintenance import archive, cleanup, dimensions, export, facts, layouts, listener_data, report_totals
 from playmart.maintenance import loads as corrections
 from playmart.maintenance import queries as maintenance_queries
 from playmart.matching import queries as matching_queries
 from playmart.operators.frames import union_all
-from playmart.plans import etl, incremental, reports, staging, star, steps
+from playmart.plans import etl, history, incremental, publishing, reports, staging, star, steps
 from playmart.plans import queries as plans_queries
-from playmart.quality import keys, raw
+from playmart.quality import builds, discovery, keys, raw
 from playmart.quality import queries as quality_queries
 from playmart.schemas import (
     ARTISTS,
@@ -30,6 +31,7 @@ from playmart.schemas import (
     STAR_TABLES,
     USERS,
     WAREHOUSE_TABLES,
+    Layout,
     Table,
 )
 from playmart.session import build_session
@@ -38,9 +40,11 @@ from playmart.sources import queries as sources_queries
 from playmart.sources.manifest import by_name, read_manifest
 from playmart.sources.warehouse import Warehouse, new_load_id
 from playmart.streaming import loads, runner, timelines, windows
+from playmart.streaming.feeds import FileFeed
 from playmart.streaming.purge import purge_derived_tables
 
 SHOWN_ROWS = 40
+TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 
 QUERY_MODULES = (
     plans_queries,
@@ -119,9 +123,22 @@ def _summary(warehouse: Warehouse, load_id: str, tables: Sequence[Table] = WAREH
 def load_new(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load only the files that are new since the last run of this command, and update the star schema from them."""
     load_id = incremental.load_new_files(warehouse, etl.RawFiles(args.logs, args.manifest, args.songs))
+    print(f"Load {load_id}" if load_id else "No file is new", flush=True)
     return _summary(warehouse, load_id or new_load_id())
 
 
+def reload(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Like load-new, but also replace the records of rewritten files and delete those of removed ones."""
+    load_id = incremental.reload_files(warehouse, etl.RawFiles(args.logs, args.manifest, args.songs), args.verify)
+    found = warehouse.read_loads(incremental.LOADED_FILES, {load_id} - {None})
+    return found.groupBy(LOAD_ID, "table_name", "change").agg(F.count("*").alias("files"))
+
+
+def show_history(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show what each load wrote and refused per table, the latest first."""
+    return history.load_history(warehouse).orderBy(F.desc("generation"), F.desc("load_no"), "recorded_at")
+
+
 def undo(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Remove the rows that one load wrote from every table."""
     corrections.undo_load(warehouse, args.load_id)
@@ -134,11 +151,11 @@ def replay(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     events, songs = (warehouse.definition(table) for table in STAGING_TABLES)
     if unknown := widths.keys() - events.columns.keys() - songs.columns.keys():
         raise ValueError(f"No staging table has the column {', '.join(sorted(unknown))}")
-    summaries = []
     for table, paths in ((events, read_manifest(warehouse.spark, args.manifest, events)), (songs, by_name(songs))):
         wider = corrections.widened(table, **{name: width for name, width in widths.items() if name in table.columns})
-        summaries.append((corrections.replay_quarantine(warehouse, wider, paths), [table]))
-    return union_all(etl.load_summary(warehouse, *summary) for summary in summaries)
+        corrections.replay_quarantine(warehouse, wider, paths)
+    left = corrections.open_entries(warehouse).groupBy("table_name").agg(F.count("*").alias("rejected"))
+    return etl.row_counts(warehouse, STAGING_TABLES).join(left, "table_name", "left").fillna(0)
 
 
 def add_column(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -200,9 +217,83 @@ def export_plays(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return etl.row_counts(warehouse, [export.PLAYS_WIDE])
 
 
+def export_listeners(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Store what the staged log, the facts and the user dimension hold about each listener as JSON documents."""
+    tables = map(warehouse.definition, (STAGING_EVENTS, SONGPLAYS, USERS))
+    listener_data.export_listeners(warehouse, {table.name: warehouse.read(table) for table in tables})
+    return etl.row_counts(warehouse, [listener_data.LISTENER_DOCUMENTS])
+
+
+def hand_out(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Give one listener's documents from the last export-listeners."""
+    return listener_data.documents_of(warehouse, args.user_id)
+
+
 def report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Show the top listeners, the subscription mix and the top artists."""
-    return reports.standard_reports(warehouse)
+    if args.source == "totals":
+        return report_totals.kept_reports(warehouse)
+    return reports.standard_reports(publishing.open_star(warehouse) if args.source == "published" else warehouse)
+
+
+def update_reports(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Bring the stored totals of the three reports up to date from what has changed in the star schema."""
+    report_totals.update_reports(warehouse)
+    return report_totals.kept_reports(warehouse)
+
+
+def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Derive a version of the star schema from staging, and show its five tables to readers all at once."""
+    version = publishing.publish_star(warehouse, args.version, lambda table: print(f"Wrote {table.name}", flush=True))
+    print(f"Published version {version}; readable: {publishing.readable_versions(warehouse)}")
+
+
+def release(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Free the storage of a published version that has been replaced."""
+    publishing.release_version(warehouse, args.version)
+
+
+def distribute(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store the seven tables in slices by the keys on which they are joined."""
+    for table in WAREHOUSE_TABLES:
+        layouts.set_layout(warehouse, table, layouts.standard_layout(table, args.slices, args.compression))
+
+
+def set_layout(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Give one table a distribution key, a sort key and a compression of your own, or with no options none."""
+    layouts.set_layout(warehouse, TABLES[args.table], Layout(args.key, args.slices, args.sort, args.compression))
+
+
+def cluster(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite a table so that a lookup by any one of some columns reads a small share of it."""
+    layouts.cluster(warehouse, TABLES[args.table], args.columns)
+
+
+def lookup(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show a table's rows with one value in one column. Give the start_time of facts as a day."""
+    return layouts.lookup(warehouse, TABLES[args.table], **{args.column: args.value})
+
+
+def archive_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Move the requests or the facts from before some day into an archive by month."""
+    archive.archive_rows(warehouse, args.archive, TABLES[args.table], args.before)
+    return etl.row_counts(warehouse, [TABLES[args.table]])
+
+
+def restore(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Move one month of requests or facts back from the archive."""
+    archive.restore_month(warehouse, args.archive, TABLES[args.table], date.fromisoformat(f"{args.month}-01"))
+    return etl.row_counts(warehouse, [TABLES[args.table]])
+
+
+def discover_keys(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Find the smallest sets of columns that really identify a table's rows."""
+    return discovery.minimal_keys(warehouse.read(warehouse.definition(TABLES[args.table])), args.columns)
+
+
+def diff(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """List the keys of the star schema that were added, removed or changed since another build."""
+    return builds.diff_warehouses(warehouse.spark, args.old, warehouse.location)
 
 
 def audit_keys(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -224,9 +315,9 @@ def write_snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def stream_logs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage log files as they land, each line exactly once."""
     job = loads.stage_events(read_manifest(warehouse.spark, args.manifest, warehouse.definition(STAGING_EVENTS)))
-    lines = files.stream_lines(warehouse.spark, args.logs, args.files_per_batch)
-    running = runner.start(warehouse, "logs", lines, job, args.every)
-    runner.watch(running, lambda: files.require_visible(warehouse.spark, args.logs))
+    feed = FileFeed(warehouse, "logs", args.logs, args.files_per_batch)
+    feed.discover()
+    runner.watch(runner.start(warehouse, "logs", feed.lines(), job, args.every), feed.discover, args.look_every)
 
 
 def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -244,6 +335,7 @@ def _parser() -> argparse.ArgumentParser:
         "--logs": "prefix of the JSON-lines log files",
         "--manifest": "JSON file whose 'jsonpaths' fill the columns of staging_events",
         "--songs": "prefix of the catalog files, one JSON record each",
+        "--archive": "folder that holds the archive's tables",
     }
 
     def command(name: str, job: Callable, *needs: str) -> argparse.ArgumentParser:
@@ -256,6 +348,11 @@ def _parser() -> argparse.ArgumentParser:
     def allow_output(options: argparse.ArgumentParser) -> None:
         options.add_argument("--output", metavar="URI", help="write the whole result to this new Parquet folder")
 
+    def table_command(name: str, job: Callable, *needs: str, among=WAREHOUSE_TABLES) -> argparse.ArgumentParser:
+        options = command(name, job, *needs)
+        options.add_argument("table", choices=[table.name for table in among])
+        return options
+
     raw_files = ("--logs", "--manifest", "--songs")
     command("reset", reset)
     loading = command("load", load, *raw_files)
@@ -263,6 +360,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--load-id", help="name of the load; repeat it to resume a stopped one")
     loading.add_argument("--staging-only", action="store_true", help="stop after staging, to merge or refresh later")
     command("load-new", load_new, *raw_files)
+    command("reload", reload, *raw_files).add_argument(
+        "--verify", action="store_true", help="compare the content of files whose size and time are unchanged, too"
+    )
+    allow_output(command("history", show_history))
     command("undo", undo).add_argument("load_id", help="the id that the load printed")
     command("replay", replay, "--manifest").add_argument(
         "--width", nargs=2, action="append", default=[], metavar=("COLUMN", "BYTES"), help="a wider limit for a text"
@@ -279,12 +380,41 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", repair)
     command("purge", purge)
     command("export", export_plays)
-    allow_output(command("report", report))
+    command("export-listeners", export_listeners)
+    handing = command("listener-data", hand_out)
+    handing.add_argument("user_id", type=int)
+    reporting = command("report", report)
+    reporting.add_argument("--source", choices=["live", "published", "totals"], default="live", help="what to read")
+    command("update-reports", update_reports)
+    command("publish", publish).add_argument("--version", type=int, help="by default the next, or the one that stopped")
+    command("release", release).add_argument("version", type=int)
+
+    laying_out = table_command("layout", set_layout)
+    laying_out.add_argument("--key", nargs="+", default=(), metavar="COLUMN", help="the distribution key")
+    laying_out.add_argument("--sort", nargs="+", default=(), metavar="COLUMN", help="the order within each file")
+    for options in (laying_out, command("distribute", distribute)):
+        options.add_argument("--slices", type=int, default=16, help="about as many as the cluster has cores")
+        options.add_argument("--compression", choices=["uncompressed", "snappy", "gzip", "lz4", "zstd"])
+    table_command("cluster", cluster).add_argument("columns", nargs="+", metavar="COLUMN")
+    looking = table_command("lookup", lookup)
+    looking.add_argument("column")
+    looking.add_argument("value")
+    archiving = table_command("archive", archive_rows, "--archive", among=archive.ARCHIVED_TABLES)
+    archiving.add_argument("before", type=date.fromisoformat, help="the first day that stays, as YYYY-MM-DD")
+    table_command("restore", restore, "--archive", among=archive.ARCHIVED_TABLES).add_argument("month", help="YYYY-MM")
+
+    discovering = table_command("discover-keys", discover_keys)
+    discovering.add_argument("columns", nargs="*", metavar="COLUMN", help="those to consider; by default all")
+    comparing = command("diff", diff)
+    comparing.add_argument("old", metavar="URI", help="the warehouse of the earlier build")
+    for options in (handing, reporting, looking, discovering, comparing):
+        allow_output(options)
     allow_output(command("audit-keys", audit_keys))
     allow_output(command("audit-joins", audit_joins))
     command("snapshot", write_snapshot).add_argument("folder", help="new folder for the snapshot")
     log_stream = command("stream-logs", stream_logs, "--logs", "--manifest")
     log_stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    log_stream.add_argument("--look-every", type=int, default=60, metavar="SECONDS", help="how often to list the files")
     event_stream = command("stream", stream)
     event_stream.add_argument("job", choices=["songplays", *EVENT_JOBS])
     for options in (log_stream, event_stream):

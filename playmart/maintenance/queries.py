@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import total
 from playmart.functions.times import on_days
-from playmart.maintenance import cleanup, dimensions, export, facts, ledger, loads
+from playmart.maintenance import (
+    archive,
+    cleanup,
+    dimensions,
+    export,
+    facts,
+    layouts,
+    ledger,
+    listener_data,
+    loads,
+    report_totals,
+)
 from playmart.operators.frames import literal_rows, union_all
-from playmart.plans import staging, star
+from playmart.operators.numbering import with_rank_within
+from playmart.plans import reports, staging, star, upkeep
 from playmart.schemas import (
     LOAD_ID,
     QUARANTINE,
@@ -26,7 +38,7 @@ from playmart.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from playmart.session import materialize
+from playmart.session import materialize, scratch_folder
 from playmart.sources.manifest import LOG_KEYS, FieldPath, by_keys, by_name
 from playmart.sources.snapshot import Snapshot
 from playmart.sources.warehouse import Warehouse, new_load_id
@@ -173,10 +185,11 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.read(table, bookkeeping=True).select(*place, LOAD_ID, sum(widths).alias("bytes"))
 
     refused = warehouse.read(QUARANTINE).select("table_name", "path")
+    replay = F.substring_index(LOAD_ID, loads.REPLAYED_FROM, 1)
     records = union_all(map(staged, STAGING_TABLES)).unionByName(refused, allowMissingColumns=True)
     return records.groupBy("table_name", "path").agg(
         F.count_if(F.col(LOAD_ID) == "raw").alias("loaded"),
-        *(F.count_if(F.col(LOAD_ID).isin(replays[number - 1])).alias(f"replayed_{number}") for number in (1, 2)),
+        *(F.count_if(replay.isin(replays[number - 1])).alias(f"replayed_{number}") for number in (1, 2)),
         F.count(LOAD_ID).alias("staged"),
         F.count_if(F.col(LOAD_ID).isNull()).alias("quarantined"),
         total("bytes").alias("text_bytes"),
@@ -191,3 +204,93 @@ def migrate_staging_schema(spark: SparkSession, data_dir: str, since: str = "log
     paths = [*by_keys(LOG_KEYS), FieldPath("appBuild"), FieldPath("device", "$['kind']")]
     staging.load_records(warehouse, table, records.where(F.col("path") >= since), paths)
     return warehouse.read(table)
+
+
+def distribute_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and the slice of each distribution key, after filling the seven tables in their standard layouts."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    for table in WAREHOUSE_TABLES:
+        layouts.set_layout(warehouse, table, layouts.standard_layout(table, compression="zstd"))
+    warehouse.append(STAGING_EVENTS, data.app_log)
+    warehouse.append(STAGING_SONGS, data.song_catalog)
+    star.append_star(warehouse, *map(warehouse.read, STAGING_TABLES))
+
+    def described(table: Table, key: tuple[str, ...]) -> DataFrame:
+        parts = [f"string({name}) AS key_{number}" for number, name in enumerate([*key, "NULL"][:2], 1)]
+        slices = layouts.key_slices(warehouse, table)
+        return slices.selectExpr(f"'{table.name}' AS table_name", *parts, "row_count", "slice")
+
+    return union_all(described(table, key) for table, key in layouts.DISTRIBUTION_KEYS.items() if key)
+
+
+def cluster_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after clustering them by listener and day, each with the number of its file."""
+    warehouse = _copied(spark, (SONGPLAYS, Snapshot(spark, data_dir).stored_songplays))
+    layouts.cluster(warehouse, SONGPLAYS, ["user_id", "start_time"])
+    file_no = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("bigint")
+    return warehouse.read(SONGPLAYS, bookkeeping=True).select(*SONGPLAYS.columns, file_no.alias("file_no"))
+
+
+def maintain_reports(spark: SparkSession, data_dir: str, since: date = date(2024, 12, 1)) -> DataFrame:
+    """Every group of the kept reports after the early rows, the later log, the later songs, and an undo of that log."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark, *WAREHOUSE_TABLES)
+    late_log, late_songs = F.col("log_date") >= since, F.col("delivered_on") >= since
+    states = []
+
+    def update() -> None:
+        upkeep.update_star(warehouse)
+        report_totals.update_reports(warehouse)
+        states.append(materialize(report_totals.group_totals(warehouse).withColumn("step_no", F.lit(len(states) + 1))))
+
+    warehouse.append(STAGING_EVENTS, data.app_log.where(~late_log), "early")
+    warehouse.append(STAGING_SONGS, data.song_catalog.where(~late_songs), "early")
+    update()
+    warehouse.append(STAGING_EVENTS, data.app_log.where(late_log), "late-log")
+    update()
+    warehouse.append(STAGING_SONGS, data.song_catalog.where(late_songs), "late-songs")
+    update()
+    loads.undo_load(warehouse, "late-log")
+    update()
+    ranked = with_rank_within(union_all(states), "position", ["step_no", "report"], reports.report_order())
+    return ranked.select("step_no", "report", "position", "label", "total")
+
+
+def archive_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's requests and facts are after archiving twice, with late rows between, and restoring a month."""
+    data, is_early = Snapshot(spark, data_dir), F.col("log_date") < date(2024, 12, 15)
+    warehouse = _copied(spark, (STAGING_EVENTS, data.app_log.where(is_early)), (SONGPLAYS, data.stored_songplays))
+    location, counts = scratch_folder(spark, "archive"), []
+
+    def in_archive(table: Table) -> DataFrame:
+        return archive.open_archive(warehouse, location).read(archive.archived(table), bookkeeping=True)
+
+    def count(step_no: int, table: Table, **places: DataFrame) -> None:
+        month = F.substring(archive.month_of(table).cast("string"), 1, 7).alias("month")
+        rows = union_all(each.select(month, F.lit(place).alias("place")) for place, each in places.items())
+        subject = {"step_no": F.lit(step_no), "table_name": F.lit(table.name)}
+        counts.append(materialize(rows.groupBy("month", "place").count().withColumns(subject)))
+
+    def move_out(step_no: int, *cutoffs: date) -> None:
+        for table, cutoff in zip(archive.ARCHIVED_TABLES, cutoffs, strict=True):
+            is_moved = F.col(LOAD_ID) == archive.archive_rows(warehouse, location, table, cutoff)
+            archived = in_archive(table)
+            count(step_no, table, live=warehouse.read(table), archived=archived, moved=archived.where(is_moved))
+
+    move_out(1, date(2024, 12, 15), date(2024, 10, 22))
+    warehouse.append(STAGING_EVENTS, data.app_log.where(~is_early))
+    move_out(2, date(2025, 1, 10), date(2024, 10, 29))
+    december = date(2024, 12, 1)
+    count(3, STAGING_EVENTS, moved=in_archive(STAGING_EVENTS).where(F.col("month") == december))
+    archive.restore_month(warehouse, location, STAGING_EVENTS, december)
+    for table in archive.ARCHIVED_TABLES:
+        count(3, table, live=warehouse.read(table), archived=in_archive(table))
+    figures = (total("count", F.col("place") == place).alias(f"rows_{place}") for place in ("live", "archived", "moved"))
+    return union_all(counts).groupBy("step_no", "table_name", "month").agg(*figures)
+
+
+def export_listener_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the log, the facts and the user dimension hold about each listener, as JSON documents of 1,000 rows."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    tables = {"app_log": data.app_log, "stored_songplays": data.stored_songplays, "stored_users": data.stored_users}
+    listener_data.export_listeners(warehouse, tables)
+    return warehouse.read(listener_data.LISTENER_DOCUMENTS)

@@ -1,6 +1,6 @@
 """The frequent phrases of a corpus, counted exactly, one length after the other.
 
-Texts are split once, into blocks of some two million words. Frequent words are ranked, and a phrase is the pair of the
+Texts are split once, into blocks of about a million words. Frequent words are ranked, and a phrase is the pair of the
 ranks of its beginning and of its last word. The frequent pairs are ranked in turn, and begin the next longer phrases.
 
 Each length takes one exchange: a block sends its distinct pairs with their counts to shards, and learns from them which
@@ -9,6 +9,7 @@ is ever broadcast or collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -21,15 +22,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.functions.numbers import total
 from playmart.llm import pair_tiles as tiles
-from playmart.llm.words import Words, list_array, text_slices
+from playmart.llm.words import Words, distinct, list_array, ranges, text_slices
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_rank
 from playmart.session import materialize, stored
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 9 << 20
 TEXT_BYTES_PER_SHARD = 12 << 20
 MIN_SHARDS = 32
+# Blocks meet their replies in waves, so that only a share of both is on the executors' disks at a time.
+MAX_WAVES = 3
+MIN_WAVE_BYTES = 128 << 20
 
 # What a block sends to one shard. The entries of words are (code, count), and those of pairs (address, count).
 WORD_PIECE = pa.struct({"shard": pa.int64(), "entries": pa.binary(), "words": pa.binary()})
@@ -44,7 +48,9 @@ BLOCK = pa.schema(
         "pieces": pa.list_(WORD_PIECE),
     }
 )
-PIECE = pa.schema({"block": pa.int64(), "shard": pa.int64(), "entries": pa.binary()})
+# A block numbers its distinct pairs in order, and those of a piece run from `first`. Replies go by number or by code.
+PAIR_PIECE = pa.schema({"block": pa.int64(), "shard": pa.int64(), "first": pa.int64(), "entries": pa.binary()})
+REPLY = pa.schema({"block": pa.int64(), "shard": pa.int64(), "entries": pa.binary()})
 
 
 class Phrases(NamedTuple):
@@ -58,6 +64,26 @@ class Phrases(NamedTuple):
     marks: np.ndarray
 
 
+class CountSteps(NamedTuple):
+    """The count of every rank, as the first rank of each distinct count. N words have under sqrt(2N) of those."""
+
+    first_ids: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, phrases: DataFrame) -> "CountSteps":
+        steps = phrases.groupBy("count").agg(F.count("*").alias("phrases")).toArrow().sort_by([("count", "descending")])
+        first_ids = np.cumsum(np.concatenate([[0, 1], steps["phrases"].to_numpy()]))
+        return cls(first_ids, np.concatenate([[0], steps["count"].to_numpy()]))
+
+    @property
+    def id_limit(self) -> int:
+        return int(self.first_ids[-1])
+
+    def at(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+
+
 @dataclass(frozen=True)
 class PhraseCounts:
     """`levels[n - 1]` lists the frequent phrases of n words, and `hits[n - 1]` those that each block holds.
@@ -68,25 +94,27 @@ class PhraseCounts:
 
     blocks: DataFrame
     levels: list[DataFrame]
+    steps: list[CountSteps]
     hits: list[DataFrame]
     space: tiles.PairSpace
     distinct_words: int
+    waves: int
 
     def map_blocks(
         self,
         function: Callable[[dict, Iterator[Phrases]], pa.Table],
         schema: pa.Schema,
         marks: Sequence[DataFrame] = (),
-    ) -> DataFrame:
-        """Apply `function` to each block's row and its phrases, from the shortest to the longest.
+    ) -> Iterator[DataFrame]:
+        """Apply `function` to each block's row and its phrases, shortest first. Store each wave before the next.
 
         `marks[n - 1]` may give some phrases of n words, by `id` and `shard`, a positive `mark`.
         """
-        space, longest = self.space, len(self.hits)
+        space, steps = self.space, self.steps[: len(self.hits)]
 
         def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
             [row] = block.to_pylist()
-            return function(row, _phrases(row, replies, space, longest))
+            return function(row, _phrases(row, replies, space, steps))
 
         marked = [materialize(_exchange(hits, rows, _mark)) for hits, rows in zip(self.hits, marks, strict=False)]
         replies = union_all(
@@ -94,8 +122,11 @@ class PhraseCounts:
             for sign, frames in ((1, self.hits), (-1, marked))
             for length, rows in enumerate(frames, 1)
         )
-        blocks = self.blocks.select("block", "counted", "doc_ids", "lengths", "codes").groupBy("block")
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply, from_arrow_schema(schema))
+        blocks = self.blocks.select("block", "counted", "doc_ids", "lengths", "codes")
+        for wave in range(self.waves):
+            in_wave = F.pmod(F.xxhash64("block"), F.lit(self.waves)) == wave
+            both = blocks.where(in_wave).groupBy("block").cogroup(replies.where(in_wave).groupBy("block"))
+            yield both.applyInArrow(apply, from_arrow_schema(schema))
 
 
 def count_phrases(
@@ -118,8 +149,12 @@ def count_phrases(
             yield pa.RecordBatch.from_pylist([_block(rows, shards, breaks, end)], BLOCK)
 
     encoded = texts.select("doc_id", "group", "counted", "text").mapInArrow(split, from_arrow_schema(BLOCK))
-    blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
-    found = _count_words(blocks, shards, min_count)
+    with stored(encoded.withColumn("block", F.monotonically_increasing_id())) as blocks:
+        words, hits, distinct_words = _count_words(blocks.select("block", "group", F.inline("pieces")), min_count)
+        codes = materialize(blocks.drop("pieces"))
+    steps, waves = CountSteps.of(words), min(MAX_WAVES, max(1, size // MIN_WAVE_BYTES))
+    space = tiles.PairSpace(shards, steps.id_limit)
+    found = PhraseCounts(codes, [words], [steps], [hits], space, distinct_words, waves)
     for length in range(2, longest + 1):
         found = _extended(found, min_count, locate or length < longest)
     return found
@@ -188,8 +223,8 @@ def _block(rows: pa.Table, shards: int, breaks: str | None, end: str) -> dict:
     }
 
 
-def _count_words(blocks: DataFrame, shards: int, min_count: int) -> PhraseCounts:
-    """Rank the frequent words, and tell each block the (code, id, count) of all its words that have a count."""
+def _count_words(pieces: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, int]:
+    """The frequent words, the replies to the blocks with an id or else a count, and the number of distinct words."""
 
     def totals(shard: pa.Table, entries: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
         joined = pa.array(map(tiles.decompressed, shard["words"].to_pylist()), pa.binary())
@@ -209,23 +244,21 @@ def _count_words(blocks: DataFrame, shards: int, min_count: int) -> PhraseCounts
         words, counts = totals(shard, entries)
         [ids] = _looked_up(words.dictionary, ranked["text"].cast(pa.binary()), ranked["id"].to_numpy())
         sent = words.indices.to_numpy()
-        return _replies(shard, bounds, entries[0], ids[sent], counts[sent])
+        return _replies(shard, bounds, entries[0], ids[sent], np.where(ids, 0, counts)[sent])
 
-    pieces = blocks.select("block", "group", F.inline("pieces"))
     listed = "group string, shard long, distinct_words long, frequent array<struct<text binary, count long>>"
     with stored(pieces.groupBy("group", "shard").applyInArrow(frequent, listed)) as summaries:
-        distinct, ranks = summaries.agg(total("distinct_words"), total(F.size("frequent"))).first()
+        [distinct_words] = summaries.agg(total("distinct_words")).first()
         unranked = summaries.select("group", "shard", F.inline("frequent"))
         ranked = with_rank(unranked, "id", [F.desc("count"), "group", "text"])
     words = ranked.selectExpr("id", "count", "0L AS prefix", "id AS word", "shard", "group", "string(text) AS text")
-    hits = materialize(_exchange(pieces, words, reply, ["group", "shard"]))
-    return PhraseCounts(blocks, [words], [hits], tiles.PairSpace(shards, ranks + 1), distinct)
+    return words, materialize(_exchange(pieces, words, reply, ["group", "shard"])), distinct_words
 
 
 def _extended(found: PhraseCounts, min_count: int, locate: bool) -> PhraseCounts:
     """Add the next length. A phrase is counted only if it is frequent without its first word and without its last."""
     space = found.space
-    space.require_rows(found.levels[-1].count() + 1)
+    space.require_rows(found.steps[-1].id_limit)
 
     def count(block: dict, levels: Iterator[Phrases]) -> pa.Table:
         words = longest = next(levels).ids
@@ -235,10 +268,15 @@ def _extended(found: PhraseCounts, min_count: int, locate: bool) -> PhraseCounts
         addresses, counts = tiles.count_pairs(longest[ends - 1], words[ends], space)
         counts *= block["counted"]
         pieces = [
-            {"block": block["block"], "shard": shard, "entries": tiles.packed_entries(addresses[span], counts[span])}
+            {
+                "block": block["block"],
+                "shard": shard,
+                "first": span.start,
+                "entries": tiles.packed_entries(addresses[span], counts[span]),
+            }
             for shard, span in tiles.by_shard(addresses // space.shard_span)
         ]
-        return pa.Table.from_pylist(pieces, PIECE)
+        return pa.Table.from_pylist(pieces, PAIR_PIECE)
 
     def frequent(shard: pa.Table) -> pa.Table:
         addresses, counts = tiles.summed(*_entries(shard)[0])
@@ -248,22 +286,25 @@ def _extended(found: PhraseCounts, min_count: int, locate: bool) -> PhraseCounts
 
     def reply(shard: pa.Table, ranked: pa.Table) -> pa.Table:
         (addresses, _), bounds = _entries(shard)
-        prefix, word, *values = (ranked[name].to_numpy() for name in ("prefix", "word", "id", "count"))
-        return _replies(shard, bounds, addresses, *_looked_up(addresses, space.address(prefix, word), *values))
+        prefix, word, ids = (ranked[name].to_numpy() for name in ("prefix", "word", "id"))
+        numbers = ranges(shard["first"].to_numpy(), np.diff(bounds))
+        [ids] = _looked_up(addresses, space.address(prefix, word), ids)
+        return _replies(shard, bounds, numbers, ids, np.zeros_like(ids))
 
-    with stored(found.map_blocks(count, PIECE)) as pieces:
+    with ExitStack() as scratch:
+        pieces = union_all([scratch.enter_context(stored(wave)) for wave in found.map_blocks(count, PAIR_PIECE)])
         listed = pieces.groupBy("shard").applyInArrow(frequent, "count long, prefix long, word long, shard long")
-        with stored(listed) as unranked:
-            phrases = with_rank(unranked, "id", [F.desc("count"), "prefix", "word"])
+        phrases = with_rank(scratch.enter_context(stored(listed)), "id", [F.desc("count"), "prefix", "word"])
         hits = [materialize(_exchange(pieces, phrases, reply))] if locate else []
-    return replace(found, levels=[*found.levels, phrases], hits=found.hits + hits)
+    steps = [*found.steps, CountSteps.of(phrases)]
+    return replace(found, levels=[*found.levels, phrases], steps=steps, hits=found.hits + hits)
 
 
 def _exchange(
     pieces: DataFrame, known: DataFrame, reply: Callable[[pa.Table, pa.Table], pa.Table], by: Sequence[str] = ("shard",)
 ) -> DataFrame:
     """Let each shard answer the blocks' `pieces` from the rows that are `known` to it."""
-    return pieces.groupBy(*by).cogroup(known.groupBy(*by)).applyInArrow(reply, from_arrow_schema(PIECE))
+    return pieces.groupBy(*by).cogroup(known.groupBy(*by)).applyInArrow(reply, from_arrow_schema(REPLY))
 
 
 def _mark(hits: pa.Table, marks: pa.Table) -> pa.Table:
@@ -280,15 +321,15 @@ def _entries(pieces: pa.Table, columns: int = 0) -> tuple[np.ndarray, np.ndarray
 
 
 def _replies(pieces: pa.Table, bounds: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """For each of the pieces, those of its entries whose last column is not 0."""
-    wanted = np.flatnonzero(columns[-1])
+    """For each of the pieces, those of its entries that have a value other than 0 after their key."""
+    wanted = np.flatnonzero(np.any(columns[1:], axis=0))
     senders = pieces.select(["block", "shard"]).to_pylist()
     rows = [
         {**sender, "entries": tiles.packed_entries(*(column[chosen] for column in columns))}
         for sender, chosen in zip(senders, np.split(wanted, np.searchsorted(wanted, bounds[1:-1])), strict=True)
         if len(chosen)
     ]
-    return pa.Table.from_pylist(rows, PIECE)
+    return pa.Table.from_pylist(rows, REPLY)
 
 
 def _looked_up(sought: np.ndarray | pa.Array, keys: np.ndarray | pa.ChunkedArray, *values: np.ndarray) -> list:
@@ -306,20 +347,21 @@ def _extensible(ids: np.ndarray, block: dict) -> np.ndarray:
     return np.flatnonzero(both)
 
 
-def _phrases(block: dict, replies: pa.Table, space: tiles.PairSpace, longest: int) -> Iterator[Phrases]:
+def _phrases(block: dict, replies: pa.Table, space: tiles.PairSpace, steps: list[CountSteps]) -> Iterator[Phrases]:
     """Walk up from the block's codes through the replies. Hits come under their `length`, and marks under minus it."""
     [keys] = tiles.unpacked(block["codes"])
-    size, ends = len(keys), slice(None)
-    for length in range(1, longest + 1):
-        hits, _ = _entries(replies.filter(pc.equal(replies["length"], length)), 3)
-        marks, _ = _entries(replies.filter(pc.equal(replies["length"], -length)), 2)
+    size, ends, sent = len(keys), slice(None), np.arange(keys.max(initial=0) + 1)
+    for length, counts in enumerate(steps, 1):
+        (numbers, ids, rare), _ = _entries(replies.filter(pc.equal(replies["length"], length)), 3)
+        (marked, marks), _ = _entries(replies.filter(pc.equal(replies["length"], -length)), 2)
         phrases = Phrases(np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size))
-        phrases.ids[ends], phrases.counts[ends] = _looked_up(keys, *hits)
-        if marks.size:
-            [phrases.marks[ends]] = _looked_up(keys, marks[0], marks[1].view(np.float64))
+        phrases.ids[ends], phrases.counts[ends], phrases.marks[ends] = _looked_up(
+            keys, sent[numbers], ids, counts.at(ids) + rare, *_looked_up(numbers, marked, marks.view(np.float64))
+        )
         yield phrases
         if length == 1:
             words = phrases.ids
-        if length < longest:
+        if length < len(steps):
             ends = _extensible(phrases.ids, block)
             keys = space.address(phrases.ids[ends - 1], words[ends])
+            sent = distinct(keys)

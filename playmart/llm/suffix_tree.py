@@ -78,7 +78,7 @@ class SuffixTree:
             return pa.table([block["doc_ids"], trained_on, lengths, *sums, depths / lengths], schema=SCORES)
 
         backoffs = [nodes.selectExpr("id", "shard", "backoff AS mark") for nodes in self.nodes]
-        return self.phrases.map_blocks(score, SCORES, backoffs)
+        return union_all(map(materialize, self.phrases.map_blocks(score, SCORES, backoffs)))
 
 
 def fit_suffix_tree(

@@ -50,17 +50,21 @@ def list_files(spark: SparkSession, prefix: str, missing_ok: bool = False) -> Da
         folders = left.repartition(max(min(count, spark.sparkContext.defaultParallelism), count // FOLDERS_PER_TASK))
 
 
+def dealt(files: DataFrame) -> DataFrame:
+    """A stored table of files, spread over as many tasks as their `size`s call for."""
+    return files.repartition(_tasks(files)[0])
+
+
 def with_digests(files: DataFrame) -> DataFrame:
     """Add to a stored table of files the `digest` of each one's content."""
     schema = f"{files.schema.toDDL()}, digest string"
-    return files.repartition(_tasks(files)[0]).mapInArrow(FileSystems(files.sparkSession).digests, schema)
+    return dealt(files).mapInArrow(FileSystems(files.sparkSession).digests, schema)
 
 
 def read_whole_files(spark: SparkSession, files: Files) -> DataFrame:
     """One record per file, however many lines it has."""
-    listed = _listed(spark, files).select("path", "size")
-    dealt = listed.repartition(_tasks(listed)[0])
-    contents = dealt.mapInArrow(FileSystems(spark).contents, "path string, size long, record binary")
+    listed = dealt(_listed(spark, files).select("path", "size"))
+    contents = listed.mapInArrow(FileSystems(spark).contents, "path string, size long, record binary")
     return contents.selectExpr("path", "1L AS line_no", "string(record) AS record")
 
 

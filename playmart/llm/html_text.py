@@ -2,11 +2,12 @@
 
 The first pass judges each block alone, by its length and its densities of links and stop words. That settles long
 prose and link lists. In the second, the other blocks take the label of their nearest settled neighbors. Markup helps
-where a page has it: menus, adverts and the like are set aside, and the edges of an article count as good neighbors.
+where a page has it. The edges of an article count as good neighbors, and a name such as `sidebar` or `comments` counts
+against the blocks inside, unless the first pass finds the page's main prose there.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -22,7 +23,6 @@ from playmart.llm.words import STOP_WORDS, text_slices
 SHORT_CHARS, LONG_CHARS = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.08, 0.15
 MAX_LINK_DENSITY, MAX_LINK_DENSITY_IN_ARTICLE = 0.4, 0.8
-MIN_ARTICLE_SHARE = 0.5
 
 # HTML elements by the part they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,25 +34,36 @@ BLOCK_TAGS = HEADINGS | frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+CODE_TAGS = frozenset("code pre".split())
 # Elements whose end tag may be left out before the next of their kind.
 SIBLING_CLOSED_TAGS = frozenset("a dd dt li p td th tr".split())
-# Words in a class, id or role that mark reader comments, other page furniture, and the article itself.
-COMMENT_HINTS = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
+# Words in a class, id or role that mark reader comments, adverts and notices, other furniture, and the article itself.
+# Only the first two kinds are unmistakable. The third also names layouts and chapters.
+COMMENT_HINTS = frozenset("comment comments commentlist disqus replies reply respond".split())
+NOTICE_HINTS = frozenset(
+    """ad ads adsense advert advertisement advertising adverts consent cookie cookies gdpr modal newsletter popup promo
+    sponsor sponsored subscribe teaser""".split()
+)
 FURNITURE_HINTS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related share sharing side sidebar social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """alert banner breadcrumb breadcrumbs complementary contentinfo copyright discussion foot footer masthead menu nav
+    navbar navigation notice pagination related share sharing side sidebar social toolbar topbar widget""".split()
 )
 ARTICLE_HINTS = frozenset("article articlebody entry post story".split())
 MAIN_HINTS = frozenset("content main".split())
 # With one of these, as in post-intro, an element is only a piece of the article, and its siblings hold the others.
 PIECE_HINTS = frozenset("body content header heading headline intro lead lede subtitle summary text title".split())
-# A class that starts like this describes a layout or a topic, as in has-sidebar or tag-cookies.
-DESCRIBING_PREFIXES = frozenset("category has no tag with without".split())
+# A class with one of these describes a layout, a topic or a state, as in has-sidebar, tag-cookies or comments-open.
+DESCRIBING_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
 
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+PADDED_REFERENCE = re.compile(r"&#0+(?=[0-9])")
+BEYOND_UNICODE = re.compile(r"&#[0-9]{8,}")
+# Headings over reader comments in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"""([0-9]+|one) (comments?|responses?|repl(y|ies)|kommentare?|antworten|commentaires?|comentarios?|respuestas?)"""
+    r"""( \w+ ["“„«].*)?:?|leave a (reply|comment)""",
+    re.IGNORECASE,
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,8 +78,8 @@ class Label(Enum):
 class Context:
     """What the open elements say about the text inside them. Elements are known by their number in the page.
 
-    `excluded` is final. `suspect` rests on a weaker sign, which an article further in overrules. The pieces of one
-    article share a negative number, made from that of their parent.
+    `excluded` is final, while `zone` is the innermost element that is only suspected of being furniture. The pieces of
+    one article share a negative number, made from that of their parent. `heading` is a heading's level.
     """
 
     tag: str = ""
@@ -76,10 +87,21 @@ class Context:
     parent: int = 0
     article: int = 0
     main: int = 0
-    heading: bool = False
+    heading: int = 0
+    zone: int = 0
     link: bool = False
+    code: bool = False
     excluded: bool = False
-    suspect: bool = False
+
+
+@dataclass(frozen=True)
+class Zone:
+    """An element whose `names` suggest furniture, inside the `outer` one. A `chapter` may be named for its topic."""
+
+    outer: int = 0
+    names: frozenset[str] = frozenset()
+    unmistakable: bool = False
+    chapter: bool = False
 
 
 @dataclass(frozen=True)
@@ -94,11 +116,12 @@ class Block:
 
 
 class BlockReader(HTMLParser):
-    """Cuts a page into blocks at block elements and double line breaks, and leaves out its furniture."""
+    """Cuts a page into blocks at block elements and double line breaks, and leaves out what is surely furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.zones = {0: Zone()}
         self._open, self._open_tags = [Context()], Counter()
         self._pieces: list[str] = []
         self._context: Context | None = None
@@ -118,7 +141,7 @@ class BlockReader(HTMLParser):
         elif tag in SIBLING_CLOSED_TAGS and self._open[-1].tag == tag:
             self.handle_endtag(tag)
         self._elements += 1
-        self._open.append(_entered(self._open[-1], tag, dict(attrs), self._elements))
+        self._open.append(_entered(self._open[-1], tag, dict(attrs), self._elements, self.zones))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,11 +155,14 @@ class BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         context = self._open[-1]
-        if context.excluded or context.suspect:
+        if context.excluded:
             return
         self._pieces.append(data)
         if data and not data.isspace():
-            self._context, self._after_break = self._context or context, False
+            # A block is suspected only as far as all of its text is.
+            if not self._context or context.zone < self._context.zone:
+                self._context = context
+            self._after_break = False
             self._link_chars += len(data.strip()) if context.link else 0
 
     def close(self) -> None:
@@ -150,28 +176,39 @@ class BlockReader(HTMLParser):
         self._pieces, self._context, self._link_chars, self._after_break = [], None, 0, False
 
 
-def _hints(attributes: dict[str, str | None]) -> set[str]:
+def _names(attributes: dict[str, str | None]) -> dict[str, set[str]]:
+    """An element's classes, id and roles, each with its words."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
-    parts = ([part.lower() for part in NAME_PARTS.findall(name)] for name in names)
-    return {word for words in parts if DESCRIBING_PREFIXES.isdisjoint(words) for word in words}
+    words = {name: {part.lower() for part in NAME_PARTS.findall(name)} for name in names}
+    return {name: parts for name, parts in words.items() if DESCRIBING_WORDS.isdisjoint(parts)}
 
 
-def _entered(outer: Context, tag: str, attributes: dict[str, str | None], number: int) -> Context:
+def _entered(
+    outer: Context, tag: str, attributes: dict[str, str | None], number: int, zones: dict[int, Zone]
+) -> Context:
+    """The context inside an element. If the element is suspected, it is added to the `zones`."""
     if outer.excluded:
         return Context(tag, excluded=True)
-    hints = _hints(attributes) if attributes and tag not in ("html", "body") else set()
+    names = _names(attributes) if attributes and tag not in ("html", "body") and not outer.code else {}
+    hints, inline = set().union(*names.values()), tag not in BLOCK_TAGS
     hidden = "hidden" in attributes or bool(attributes and HIDING_STYLE.search(attributes.get("style") or ""))
-    if hidden or tag in UNSEEN_TAGS or tag in FURNITURE_TAGS or hints & COMMENT_HINTS:
+    if hidden or tag in UNSEEN_TAGS or tag in FURNITURE_TAGS or (inline and hints & NOTICE_HINTS):
         return Context(tag, excluded=True)
-    hinted = bool(hints & FURNITURE_HINTS)
-    if tag not in BLOCK_TAGS:
-        link = outer.link or (tag == "a" and "href" in attributes)
-        return replace(outer, tag=tag, link=link, suspect=outer.suspect or hinted)
+
+    sure = {name for name, words in names.items() if words & COMMENT_HINTS or words & NOTICE_HINTS}
+    suspicious = sure | {name for name, words in names.items() if words & FURNITURE_HINTS}
     page_header = (tag == "header" or "header" in hints) and not (outer.article or outer.main or hints & ARTICLE_HINTS)
-    furniture = hinted or page_header or tag == "form"
+    if tag == "form" or (page_header and not inline):
+        suspicious.add(f"<{tag} {number}>")
+    if suspicious:
+        chapter = bool(outer.article) and suspicious == {attributes.get("id")}
+        zones[number] = Zone(outer.zone, frozenset(suspicious), bool(sure) or zones[outer.zone].unmistakable, chapter)
+    zone, code = number if suspicious else outer.zone, outer.code or tag in CODE_TAGS
+    if inline:
+        return replace(outer, tag=tag, zone=zone, link=outer.link or (tag == "a" and "href" in attributes), code=code)
+
     article = tag == "article" or (bool(hints & ARTICLE_HINTS) and tag in ("div", "section"))
     main = tag == "main" or (bool(hints & MAIN_HINTS) and tag in ("div", "section", "td"))
-    overrules = tag in ("article", "main") and not outer.article
     part = -1 - outer.block if hints & PIECE_HINTS and tag not in ("article", "main") else number
     return Context(
         tag=tag,
@@ -179,9 +216,10 @@ def _entered(outer: Context, tag: str, attributes: dict[str, str | None], number
         parent=outer.block,
         article=outer.article or part * article,
         main=outer.main or part * main,
-        heading=tag in HEADINGS,
+        heading=int(tag[1]) if tag in HEADINGS else 0,
+        zone=zone,
         link=outer.link,
-        suspect=furniture or (outer.suspect and not overrules),
+        code=code,
     )
 
 
@@ -222,29 +260,127 @@ def kept_blocks(blocks: list[Block], in_article: bool, decided: Mapping[int, Lab
             yield block
 
 
+def _prose(blocks: list[Block]) -> float:
+    return sum(block.prose_chars for block in blocks)
+
+
+def _has_good_prose(blocks: Iterable[Block]) -> bool:
+    return any(judged_alone(block, False) is Label.GOOD for block in blocks)
+
+
+def _has_sentences(blocks: Iterable[Block]) -> bool:
+    return any(len(block.text) >= SHORT_CHARS and block.link_density <= MAX_LINK_DENSITY for block in blocks)
+
+
+def _without_furniture(blocks: list[Block], zones: dict[int, Zone]) -> list[Block]:
+    """The blocks outside the zones, and those inside a zone that its content clears.
+
+    A name that stands around the page's main prose evidently means something else on this page, wherever it is used.
+    """
+    held = defaultdict(list)
+    for block in blocks:
+        held[block.context.zone].append(block)
+    harmless = set()
+    for number in _main_zones(held, zones) if held.keys() - {0} else ():
+        while number:
+            harmless |= zones[number].names
+            number = zones[number].outer
+    cleared = {0}
+    for number, zone in zones.items():
+        is_chapter = zone.chapter and not zone.unmistakable and _has_sentences(held[number])
+        if zone.outer in cleared and (zone.names <= harmless or is_chapter):
+            cleared.add(number)
+    return [block for block in blocks if block.context.zone in cleared]
+
+
+def _main_zones(held: dict[int, list[Block]], zones: dict[int, Zone]) -> list[int]:
+    """The zone with the best claim to the page's text, and that which has the most prose of the article there."""
+
+    def claim(number: int) -> tuple:
+        blocks = held[number]
+        titles = [block.context for block in blocks if block.context.heading == 1]
+        marked, good = any(block.context.article or block.context.main for block in blocks), _has_good_prose(blocks)
+        plausible = not zones[number].unmistakable
+        expected = (marked or good) if number == 0 else plausible and marked and _has_sentences(blocks)
+        # From the strongest sign to the weakest.
+        signs = [
+            any(title.article or title.main for title in titles),
+            bool(titles) and good,
+            expected,
+            plausible and good,
+            marked and good and blocks[0].context.heading > 0,
+        ]
+        return (-signs.index(True), _prose(blocks), number) if any(signs) else (-len(signs), 0, 0)
+
+    best = max(map(claim, held))[-1]
+    articles, prose, users = {block.context.article for block in held.get(best, ())} - {0}, Counter(), {}
+    for number, blocks in held.items():
+        inside = [block for block in blocks if block.context.article in articles]
+        if not zones[number].unmistakable and _has_sentences(inside):
+            prose[zones[number].names] += _prose(inside)
+            users[zones[number].names] = number
+    return [best, *(users[names] for names, _ in prose.most_common(1))]
+
+
+def _without_comments(blocks: list[Block]) -> Iterator[Block]:
+    """A heading such as '3 responses' opens reader comments, which last until a heading of a higher rank."""
+    level = 0
+    for block in blocks:
+        if 0 < block.context.heading < level:
+            level = 0
+        if not level and block.context.heading > 1 and COMMENTS_HEADING.fullmatch(block.text):
+            level = block.context.heading
+        if not level:
+            yield block
+
+
+def _stands_alone(part: list[Block]) -> bool:
+    """Whether a marked part is a text of its own, however short. A teaser is a snippet that links to its text."""
+    headings = [block for block in part if block.context.heading]
+    links_away = any(block.link_density > MAX_LINK_DENSITY for block in [*headings[:1], part[-1]])
+    is_snippet = sum(len(block.text) >= SHORT_CHARS and not block.context.heading for block in part) <= 1
+    return not (links_away and is_snippet) and (bool(headings) or _has_good_prose(part))
+
+
 def _articles(blocks: list[Block]) -> list[list[Block]]:
-    """The marked articles that hold the page's text, or else its marked main parts. Teasers are much smaller."""
+    """The marked articles that hold the page's text, or else its marked main parts."""
     for mark in ("article", "main"):
         parts = [list(run) for number, run in groupby(blocks, lambda block: getattr(block.context, mark)) if number]
-        sizes = [sum(block.prose_chars for block in part) for part in parts]
-        unmarked = (block for block in blocks if not getattr(block.context, mark))
-        elsewhere = sum(block.prose_chars for block in unmarked if judged_alone(block, False) is Label.GOOD)
-        if parts and max(sizes) > MIN_ARTICLE_SHARE * elsewhere:
-            return [part for part, size in zip(parts, sizes, strict=True) if size >= MIN_ARTICLE_SHARE * max(sizes)]
+        if standing := list(filter(_stands_alone, parts)):
+            return standing
+        if parts and not _has_good_prose(block for block in blocks if not getattr(block.context, mark)):
+            return [max(parts, key=_prose)]
     return []
 
 
+def _unrelated(blocks: list[Block], inside: list[Block]) -> list[Block]:
+    """The blocks that nothing ties to the articles, given those `inside` them. Good prose alone is no tie.
+
+    The title and lead are tied: what runs up to the first article from a heading that outranks the articles' own.
+    Articles without a title or sentences may be mere boxes, and then the page is judged as if it had none.
+    """
+    top = min((block.context.heading for block in inside if block.context.heading), default=len(HEADINGS) + 1)
+    if top > 1 and not _has_sentences(inside):
+        return []
+    first = next(at for at, block in enumerate(blocks) if block is inside[0])
+    titles = [(-level, at) for at, block in enumerate(blocks[:first]) if 0 < (level := block.context.heading) < top]
+    return blocks[: max(titles, default=(0, first))[1]] + blocks[first:]
+
+
 def main_text(html: str) -> str:
     """The kept blocks of a page, one per line. The articles are judged first, and then all that stands around them."""
     reader = BlockReader()
     # The parser gives up on unknown marked sections and endless numbers, which browsers read as comments and as U+FFFD.
-    reader.feed(ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")))
+    readable = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")
+    reader.feed(BEYOND_UNICODE.sub("&#0", PADDED_REFERENCE.sub("&#", readable)))
     reader.close()
-    decided: dict[int, Label] = {}
-    for article in _articles(reader.blocks):
+    blocks = list(_without_comments(_without_furniture(reader.blocks, reader.zones)))
+    articles = _articles(blocks)
+    decided = dict.fromkeys(map(id, _unrelated(blocks, [block for part in articles for block in part])), Label.BAD)
+    for article in articles:
         kept = set(map(id, kept_blocks(article, True, {})))
         decided |= {id(block): Label.GOOD if id(block) in kept else Label.BAD for block in article}
-    return "\n".join(block.text for block in kept_blocks(reader.blocks, False, decided))
+    return "\n".join(block.text for block in kept_blocks(blocks, False, decided))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from playmart.llm import queries
 from playmart.llm.html_text import extract_text, main_text
 from playmart.llm.tables import read_table
+from playmart.llm.words import STOP_WORDS
 from tests.llm.plain import prose
 from tests.support.compare import assert_rows
 
@@ -44,10 +46,84 @@ def test_an_article_in_sibling_pieces_keeps_its_title_and_intro(intro):
     assert main_text(page) == "\n".join(["Title", intro, *[FIRST] * 5])
 
 
-@pytest.mark.parametrize("tag", ["article", "div"])
-def test_good_prose_beside_a_much_larger_article_stays(tag):
-    page = f"<ul>{LINKS}</ul><article>{f'<p>{FIRST}' * 5}</article><{tag}><h2>More</h2><p>{OTHER}</{tag}><p>Imprint"
-    assert main_text(page) == "\n".join([*[FIRST] * 5, "More", OTHER])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post comments-open'>{}</article>",
+        "<article class='post social-enabled'>{}</article>",
+        "<article class='sponsored'>{}</article>",
+        f"<div class='content-sidebar-wrap'><div class='post'>{{}}</div><div class='sidebar'><p>{OTHER}</div></div>",
+        "<div class='widget Blog'><div class='post'>{}</div></div>",
+        "<form><div class='post'>{}<form><label>Search</label></form></div></form>",
+        "<form><div>{}</div></form>",
+        "<article><div class='elementor-widget-container'>{}</div><div class='share'>Share this</div></article>",
+    ],
+)
+@pytest.mark.parametrize("title", ["h1", "h2"])
+def test_no_name_removes_the_element_that_holds_the_main_prose(page, title):
+    comments = f"<div id='comments'>{f'<article><p>{OTHER}</article>' * 4}</div>"
+    assert main_text(page.format(STORY.replace("h1", title)) + comments) == STORY_TEXT
+
+
+def test_names_of_layouts_chapters_and_code_inside_an_article_remove_nothing():
+    page = "<article><h1>Title</h1>" + f"<div class='elementor-widget-container'><p>{FIRST}</div>" * 2
+    page += f"<section id='discussion'><h2>Discussion</h2><p>{SECOND}</section><section id='related-work'>{OTHER}</section>"
+    page += "<pre><span class='hljs-comment'># why</span></pre><p>x = 1 <span class='hljs-comment'># one</span>"
+    page += f"<section id='comments'><p>{OTHER}</section><div class='related'><p>{OTHER}</div></article>"
+    assert main_text(page).split("\n") == ["Title", FIRST, FIRST, "Discussion", SECOND, OTHER, "# why", "x = 1 # one"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article>{story}</article><div><h3>3 responses</h3><div><p>{comment}</div></div>",
+        "<article>{story}</article><h2>What readers say</h2><p>{comment}<p>{comment}<p>{comment}<p>{comment}<p>{comment}",
+        "<p>{comment}<article>{story}<h3>1 Comment</h3><p>{comment}</article>",
+        "<div>{story}<h2>12 replies to “Title”</h2><h3>A reader</h3><p>{comment}</div>",
+    ],
+)
+def test_comments_and_notices_go_even_without_a_telling_name(page):
+    assert main_text(page.format(story=STORY, comment=OTHER)) == STORY_TEXT
+
+
+@pytest.mark.parametrize("paragraphs", [1, 3, 50])
+def test_a_short_article_stays_beside_one_of_any_size_and_a_teaser_goes(paragraphs):
+    page = f"<article>{f'<p>{FIRST}' * paragraphs}</article><article><h2>Update</h2><p>It is over.</article>"
+    page += f"<article><h2><a href=/next>Next</a></h2><p>{OTHER}</article>"
+    page += f"<article><h2>Last</h2><p>{OTHER}<p><a href=/last>Read on</a></article><p>Imprint"
+    assert main_text(page) == "\n".join([*[FIRST] * paragraphs, "Update", "It is over."])
+
+
+def test_a_title_and_lead_before_the_marked_article_belong_to_it():
+    page = f"<p>{SECOND}<ul>{LINKS}</ul><h1>Title</h1><p>{OTHER}</p><article><p>{FIRST}</article>"
+    assert main_text(page) == f"Title\n{OTHER}\n{FIRST}"
+
+
+def plain_two_passes(blocks: list[tuple[str, bool]]) -> list[str]:
+    """For blocks of (text, is a link) that each have a container of their own."""
+
+    def settled(text: str, is_link: bool) -> bool | None:
+        words = text.replace(".", " ").split()
+        is_prose = len(text) >= 200 and sum(word in STOP_WORDS for word in words) >= 0.15 * len(words)
+        return False if is_link else is_prose or None
+
+    def nearest(labels: list[bool | None]) -> bool:
+        return next((label for label in labels if label is not None), False)
+
+    labels = [settled(*block) for block in blocks]
+    return [text for at, (text, _) in enumerate(blocks) if nearest(labels[at::-1]) and nearest(labels[at:])]
+
+
+def test_pages_without_marks_equal_plain_two_pass_rules():
+    for draw in map(random.Random, range(300)):
+        blocks = [(prose(draw.choice([2, 15, 70]), draw.randrange(999)), draw.random() < 0.25) for _ in range(12)]
+        blocks.insert(draw.randrange(12), (FIRST, False))
+        page = "".join(f"<div><p>{f'<a href=/>{text}</a>' if is_link else text}</div>" for text, is_link in blocks)
+        assert main_text(page).split("\n") == plain_two_passes(blocks)
+
+
+def test_a_reference_may_have_any_number_of_leading_zeros():
+    assert main_text(f"<p>&#{'0' * 9_000}65; &#{'0' * 200}1114112; &#{'1' * 9_000};") == "A \ufffd \ufffd"
 
 
 def test_a_short_block_takes_the_label_of_its_neighbors():

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.tables import identified_texts
@@ -110,19 +110,25 @@ def find_leaks(
     min_overlap: float = 0.6,
     words_per_shard: int = 1_000_000,
     halved: bool = False,
+    min_run: int = 50,
+    short_anywhere: bool = False,
 ) -> DataFrame:
     """Each `doc_id` and `item_id` where the document holds the item, with `score` and both overlaps.
 
     `items` has `item_id`, `question` and `answer`. An item is retrieved if a passage earns `min_score` of the BM25
     score of one of its sections. It has leaked if `min_overlap` of the words of its question, and of its answer, lie
-    in three-word phrases that the document has too. Case and punctuation are ignored. The index goes to the executors
-    in shards of about `words_per_shard`, each of which is one pass over the documents; shards do not change the result.
+    in three-word phrases that the document has too, or else if those phrases cover `min_run` of its words without a
+    break. Case and punctuation are ignored. The index goes to the executors in shards of about `words_per_shard`, each
+    of which is one pass over the documents; shards do not change the result.
+
+    An item of one or two words is matched exactly instead. It has leaked where it is a whole line of a document, or
+    with `short_anywhere` wherever it occurs. `short_items` lists those items.
 
     Set `halved` for items from `halved_items`. Their middle means nothing, so `min_overlap` applies to the whole item.
 
     Null and blank texts hold nothing, and long ones are searched whole. A null or blank question or answer counts as
-    found. Items of fewer than three words prove nothing and are ignored, as are rows without an id. Repeated rows give
-    one result, and an empty table gives none.
+    found. Items without a word and rows without an id are left out. Repeated rows give one result, and an empty table
+    gives none.
     """
     texts = identified_texts(documents)
     encoded = materialize(_encoded(items))
@@ -133,11 +139,36 @@ def find_leaks(
         mine = F.pmod("entry", F.lit(shards)) == shard
         tables = encoded.where(mine).orderBy("entry").toArrow(), postings.where(mine).toArrow()
         if tables[0].num_rows:
-            hits.append(_search_shard(texts, *tables, min_score, min_overlap, halved))
+            hits.append(_search_shard(texts, *tables, min_score, min_overlap, halved, min_run))
+    if not (short := short_items(items).where("phrase <> ''")).isEmpty():
+        hits.append(_exact_matches(texts, materialize(short), short_anywhere))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return union_all(hits).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
+def short_items(items: DataFrame) -> DataFrame:
+    """The `item_id` and plain `phrase` of each item that is too short to be retrieved. An empty one matches nothing."""
+    words = _plain_words(F.concat_ws(" ", "question", "answer"))
+    short = items.where(F.col("item_id").isNotNull() & (F.size(words) < PHRASE_WORDS))
+    return short.select(F.col("item_id").cast("long"), F.array_join(words, " ").alias("phrase")).distinct()
+
+
+def _plain_words(text: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"[^\pL\pN\x20\x09-\x0D]", ""), F.lit(WORD), 0)
+
+
+def _exact_matches(texts: DataFrame, short: DataFrame, anywhere: bool) -> DataFrame:
+    if anywhere:
+        split = texts.select("doc_id", _plain_words(F.col("text")).alias("words"))
+        phrases = "array_union(words, transform(words, (word, at) -> concat(word, ' ', get(words, at + 1))))"
+        found = split.selectExpr("doc_id", f"explode({phrases}) AS phrase")
+    else:
+        lines = texts.select("doc_id", F.explode(F.split("text", r"[\n\r]")).alias("line"))
+        found = lines.select("doc_id", F.array_join(_plain_words(F.col("line")), " ").alias("phrase"))
+    matched = lookup_join(found, short, ["phrase"])
+    return matched.selectExpr("doc_id", "item_id", "1D AS score", "1D AS question_overlap", "1D AS answer_overlap")
+
+
 def _encoded(items: DataFrame) -> DataFrame:
     """Each distinct item as an `entry` with its hashed `terms`, of which the first `n_asked` are the question."""
 
@@ -177,7 +208,13 @@ def _postings(encoded: DataFrame) -> DataFrame:
 
 
 def _search_shard(
-    texts: DataFrame, items: pa.Table, postings: pa.Table, min_score: float, min_overlap: float, halved: bool
+    texts: DataFrame,
+    items: pa.Table,
+    postings: pa.Table,
+    min_score: float,
+    min_overlap: float,
+    halved: bool,
+    min_run: int,
 ) -> DataFrame:
     places = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
     named, sections = np.unique((places << 32) | postings["section"].to_numpy(), return_inverse=True)
@@ -198,8 +235,8 @@ def _search_shard(
                 hashes = vocabulary[words.codes[words.bounds[text] : words.bounds[text + 1]]]
                 known = distinct(sequence_hashes(hashes, PHRASE_WORDS))
                 for item, score in scores.items() if len(known) else ():
-                    whole, *overlaps = _overlaps(phrases[item], asked[item], known)
-                    if (whole if halved else min(overlaps)) >= min_overlap:
+                    run, whole, *overlaps = _overlaps(phrases[item], asked[item], known)
+                    if (whole if halved else min(overlaps)) >= min_overlap or run >= min_run:
                         hits.append((ids[text], item_ids[item], round(score, 9), *overlaps))
             if hits:
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
@@ -219,9 +256,10 @@ def _passages(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.repeat(np.arange(len(counts)), counts), pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _overlaps(phrases: np.ndarray, asked: int, known: np.ndarray) -> tuple[float, float, float]:
-    """The shares of the item's, the question's and the answer's words that lie in one of the sorted `known` phrases."""
+def _overlaps(phrases: np.ndarray, asked: int, known: np.ndarray) -> tuple[int, float, float, float]:
+    """Of the item's words in the sorted `known` phrases: the longest run, and the share of all, question and answer."""
     found = known[np.minimum(np.searchsorted(known, phrases), len(known) - 1)] == phrases
     covered = np.convolve(found, np.ones(PHRASE_WORDS)) > 0
     question, answer = (float(part.mean()) if len(part) else 1.0 for part in (covered[:asked], covered[asked:]))
-    return float(covered.mean()), question, answer
+    breaks = np.flatnonzero(~np.pad(found, 1))
+    return int(np.diff(breaks).max()) + PHRASE_WORDS - 2, float(covered.mean()), question, answer

@@ -5,6 +5,7 @@ that the file's leading `filedesc://` record declares. ARC has no record ids, ty
 A first pass indexes the records, the index decides which of them repeat a payload, and a second pass writes.
 """
 
+import gzip
 import hashlib
 import re
 import uuid
@@ -19,17 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.archive_files import CHUNK_BYTES, archive_files, opened, row_batches, split_http, write_archives
+from playmart.llm.archive_files import CHUNK_BYTES, opened, row_batches, split_http, write_archives
 from playmart.operators.joins import skew_join
 from playmart.session import materialize
+from playmart.sources.files import dealt, list_files
+from playmart.sources.filesystem import FileSystems
 
 # Header lines by ARC version. Old crawlers left spaces in URLs, so the fields are recognized from the address on.
-HEADER_START = rb"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<date>[0-9]{8,17}) (?P<type>\S+)"
+# They also left them before the parameters of a content type.
+HEADER_START = rb"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<date>[0-9]{8,17}) (?P<type>\S+(?:(?<=[;,]) \S+)*)"
 HEADER_LINES = {
     1: re.compile(HEADER_START + rb" (?P<length>[0-9]{1,18})\r?\n"),
     2: re.compile(HEADER_START + rb" (?:[0-9]+|-) \S+ \S+ (?:[0-9]+|-) \S+ (?P<length>[0-9]{1,18})\r?\n"),
 }
-MAX_HEADER_BYTES = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -66,9 +69,9 @@ class ArcRecord:
 
     @property
     def record_type(self) -> str:
-        if self.url.startswith("filedesc:"):
-            return "warcinfo"
-        return "response" if self.block.startswith(b"HTTP/") or self.url.startswith("dns:") else "resource"
+        if self.block.startswith(b"HTTP/") or self.url.startswith("dns:"):
+            return "response"
+        return "warcinfo" if self.url.startswith("filedesc:") else "resource"
 
     def record_id(self, path: str) -> str:
         """Derived from the record's place, so that both passes and any rerun agree."""
@@ -79,7 +82,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
     """The records of a file. After damage, reading goes on at the next line that is a header."""
     offset, version, lost = 0, 1, False
     try:
-        while line := stream.readline(MAX_HEADER_BYTES):
+        while line := stream.readline():
             start, offset = offset, offset + len(line)
             describes_file = line.startswith(b"filedesc:")
             # A file that was split off another has no description, so the other version's layout is tried as well.
@@ -94,7 +97,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
                 if line.strip() and not lost:
                     lost = True
                     yield ArcRecord(start, version, problem="not a header line")
-    except (EOFError, OSError, zlib.error):
+    except (EOFError, gzip.BadGzipFile, zlib.error):
         yield ArcRecord(offset, version, problem="damaged compression")
 
 
@@ -154,6 +157,7 @@ def warc_record(record: ArcRecord, path: str, original: dict | None = None) -> b
 
 def index_arcs(files: DataFrame) -> DataFrame:
     """One row per record, with its place, its WARC fields and any `problem`. Unreadable bytes have no `record_id`."""
+    systems = FileSystems(files.sparkSession)
 
     def describe(record: ArcRecord, path: str) -> dict:
         row = {"path": path, "offset": record.offset, "length": len(record.block), "problem": record.problem}
@@ -173,10 +177,11 @@ def index_arcs(files: DataFrame) -> DataFrame:
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                yield from row_batches((describe(record, path) for record in read_arc(opened(content))), INDEX)
+            for path in batch["path"].to_pylist():
+                with opened(systems, path) as stream:
+                    yield from row_batches((describe(record, path) for record in read_arc(stream)), INDEX)
 
-    return files.mapInArrow(index, from_arrow_schema(INDEX))
+    return dealt(files).mapInArrow(index, from_arrow_schema(INDEX))
 
 
 def convert_arcs(
@@ -186,14 +191,14 @@ def convert_arcs(
 
     Of the intact responses that have the same payload of at least `min_revisit_bytes`, one stays a response and the
     others revisit it. It is that with the greatest `precedence`, an expression over the index that defaults to the
-    date; ties go by record id. Only the index, which is returned, is grouped for this. The files themselves are
-    shuffled once, to meet their lists of revisits, if those are too many to broadcast.
+    date; ties go by record id. Only the index, which is returned, is grouped for this. Each file's path meets its
+    list of revisits, and the file is then streamed, so no archive is ever shuffled. Hidden names are read too.
 
     Empty and very long records are converted like any other, and repeated records each. A truncated record is marked
     as such, an impossible date becomes 1970, and bytes between records are skipped; the index names each `problem`.
     A folder without records gives one without records.
     """
-    files = archive_files(spark, source)
+    files, systems = list_files(spark, source), FileSystems(spark)
     index = materialize(index_arcs(files))
     payload = ["payload_digest", "payload_bytes"]
     intact = index.where("record_type = 'response' AND problem IS NULL")
@@ -203,16 +208,15 @@ def convert_arcs(
     repeated = large.groupBy(*payload).agg(best, F.count("*").alias("copies")).where("copies > 1")
     copies = skew_join(large.select("path", "offset", "record_id", *payload), repeated, payload)
     per_file = copies.where("record_id <> original.record_id").groupBy("path")
-    revisits = materialize(per_file.agg(F.collect_list(F.struct("offset", "original")).alias("revisits")))
+    revisits = per_file.agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
-            paths = batch["path"].to_pylist()
-            for path, content, listed in zip(paths, batch["content"], batch["revisits"], strict=True):
+            for path, listed in zip(batch["path"].to_pylist(), batch["revisits"], strict=True):
                 originals = {revisit["offset"]: revisit["original"] for revisit in listed.as_py() or []}
-                for record in read_arc(opened(content)):
-                    if record.url:
-                        yield warc_record(record, path, originals.get(record.offset))
+                with opened(systems, path) as stream:
+                    readable = (record for record in read_arc(stream) if record.url)
+                    yield from (warc_record(record, path, originals.get(record.offset)) for record in readable)
 
-    write_archives(files.join(revisits, "path", "left"), records, target)
+    write_archives(dealt(materialize(files.join(revisits, "path", "left"))), records, target)
     return index

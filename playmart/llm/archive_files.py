@@ -1,15 +1,16 @@
-"""Reading and writing folders of web archive files through Spark, and so on any file system that it can reach."""
+"""Reading and writing web archive files. Tasks stream them, so a file may be of any size."""
 
 import gzip
-import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.sources.filesystem import FileSystems
 from playmart.sources.storage import StoragePath
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -19,15 +20,11 @@ CHUNKS_PER_FILE = 64
 ROWS_PER_BATCH = 1024
 
 
-def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `content` of every file below the folder. A task holds a whole file, usually about 100 MB."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "content")
-
-
-def opened(content: pa.BinaryScalar) -> BinaryIO:
-    """The file's bytes as a stream, inflated on the fly if they are gzipped."""
-    stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-    return gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
+@contextmanager
+def opened(systems: FileSystems, path: str) -> Iterator[BinaryIO]:
+    """The file's bytes as a stream, inflated on the fly if they are gzipped, whatever its name."""
+    with systems.open(path) as stream:
+        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:

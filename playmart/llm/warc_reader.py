@@ -6,9 +6,13 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.archive_files import archive_files, opened, row_batches, split_http
+from playmart.llm.archive_files import opened, row_batches, split_http
+from playmart.operators.joins import skew_join
+from playmart.sources.files import dealt, list_files
+from playmart.sources.filesystem import FileSystems
 
 # The columns that repeat a WARC field.
 FIELDS = {
@@ -47,7 +51,7 @@ def warc_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     The `payload` itself is a column only on request, since Spark cannot prune what Python returns.
     """
     columns = dict.fromkeys(FIELDS, pa.string()) | MEASURES | ({"payload": pa.binary()} if payloads else {})
-    schema = pa.schema(columns)
+    schema, systems = pa.schema(columns), FileSystems(spark)
 
     def describe(fields: dict[str, str], block: bytes) -> dict:
         head, payload = split_http(block)
@@ -61,7 +65,16 @@ def warc_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
-                yield from row_batches((describe(*record) for record in read_warc(opened(content))), schema)
+            for path in batch["path"].to_pylist():
+                with opened(systems, path) as stream:
+                    yield from row_batches((describe(*record) for record in read_warc(stream)), schema)
 
-    return archive_files(spark, folder).select("content").mapInArrow(read, from_arrow_schema(schema))
+    return dealt(list_files(spark, folder)).mapInArrow(read, from_arrow_schema(schema))
+
+
+def with_originals(records: DataFrame) -> DataFrame:
+    """Add to stored `warc_records` as `original` the row that holds the payload: their own, but for revisits."""
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    whole = records.where(~is_revisit).withColumn("original", F.struct(*records.columns))
+    originals = whole.select(F.col("record_id").alias("refers_to"), "original")
+    return whole.unionByName(skew_join(records.where(is_revisit), originals, ["refers_to"], "left"))

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from playmart.llm.arc_conversion import convert_arcs, read_arc
-from playmart.llm.warc_reader import read_warc, warc_records
+from playmart.llm.warc_reader import read_warc, warc_records, with_originals
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 
@@ -93,6 +93,27 @@ def test_round_trip_with_revisits_across_files_and_versions(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_header_may_be_of_any_length_and_its_type_have_parameters(version):
+    url, kind = "data:," + "x" * 3_000_000, "text/html; charset=utf-8"
+    data = arc(version) + record(url, HEAD, version).replace(b"text/html", kind.encode(), 1)
+    _, found = read_arc(io.BytesIO(data))
+    assert (found.url, found.content_type, found.block, found.version, found.problem) == (url, kind, HEAD, version, None)
+
+
+def test_hidden_files_are_converted_and_revisits_lead_to_their_payload(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names, payload = ["a.arc", "_b.arc", "_late/.c.arc"], b"p" * 2_000
+    (tmp_path / "arc" / "_late").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "arc" / name).write_bytes(record(f"http://a.example/{name}", HEAD + payload))
+    convert_arcs(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    rows = with_originals(warc_records(spark, str(tmp_path / "warc"))).collect()
+    assert sorted(row.url for row in rows) == sorted(f"http://a.example/{name}" for name in names)
+    assert sorted(len(row.payload) for row in rows) == [0, 0, 2_000]
+    assert {bytes(row.original.payload) for row in rows} == {payload}
+
+
 def test_no_records(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arcs(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect() == []

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -54,6 +56,20 @@ def test_a_stage_takes_nulls_and_long_texts(spark, folder, name):
     assert {rows[3]} <= {row[:9] for row in rows_of(result)} <= set(rows)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_leaks, corpus_pipeline.mask_personal_data])
+def test_repeated_rows_share_their_fate(spark, folder, stage):
+    rows = [(1, f"{prose(90, 1)} a@b.example", *[None] * 7), (2, ITEM, *[None] * 7)] * 2
+    result = Counter(rows_of(stage(spark, spark.createDataFrame(rows, COLUMNS), folder)))
+    assert set(result.values()) == {2} and len(result.keys() & set(rows)) == 1
+
+
+def test_the_mix_counts_repeated_rows_each_and_replaces_a_clashing_epoch(spark, folder):
+    rows = [(number, "a b", "source", "old") for number in range(50)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    assert mixed.columns == docs.columns and Counter(row.epoch for row in mixed.collect()) == {1: 100, 2: 50}
+
+
 def test_no_documents_give_no_rows(spark, folder, tmp_path):
     for name, size in (("documents", 0), ("labels", 10), ("benchmark", 1)):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(size).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -88,6 +88,7 @@ def test_sample_equals_the_plain_tree_and_beats_its_root_on_held_out_texts(spark
 def test_odd_rows_and_the_contexts_that_are_kept(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     monkeypatch.setattr(phrase_counts, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(phrase_counts, "MIN_WAVE_BYTES", 330_000)
     rows = [(number, planted(number), number % 5 > 0) for number in range(400)]
     rows += [(400, None, True), (401, "", False), (None, "unseen É", None), (402, "a of the z " * 60_000, False)]
     rows += [rows[1], rows[1]]

@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from playmart.llm.queries import SITE_RULES
+from playmart.llm.queries import SITE_RULES, url_verdicts
 from playmart.llm.url_filter import judge_urls, mine_rules
 from tests.support.compare import assert_rows
 
@@ -112,3 +112,12 @@ def test_site_rules_and_odd_rows_without_any_labels(spark):
         judge_urls(pages, SITE_RULES, mined).drop("mined_rule", "confidence"), [(i, *case[1:]) for i, case in rows]
     )
     assert judge_urls(pages.limit(0), [], mined).collect() == []
+
+
+def test_the_query_blocks_unlabelled_pages_by_a_rule_mined_from_the_labels(spark, tmp_path):
+    urls = [f"https://{host}.example.com/{path}" for host in ("win", "news") for path in ("bonus", "faq")] * 30
+    labels = [(number, int(number % 4 > 0), 0) for number in range(80)]
+    spark.createDataFrame(list(enumerate(urls)), PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict")
+    assert_rows(verdicts, [(number, None, "allow" if number % 4 else "block") for number in range(120)])

@@ -17,22 +17,35 @@ from playmart.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as an empty one; a row without an id stays."""
+    """Drop what the quality classifier rejects.
+
+    A null text is judged as an empty one, and a long one whole. Rows that repeat an id go if any of them is rejected,
+    and a row without an id stays.
+    """
     return _without(docs, score_quality(docs, training_labels(spark, sf_dir)).where("NOT kept"))
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar or repeated documents. Blank texts stay, and rows without an id go."""
+    """Keep one row of each group of similar or repeated documents.
+
+    The least id stays. Long texts are compared whole, blank texts stay, and rows without an id go.
+    """
     return drop_similar(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item. Null texts and rows without an id stay."""
+    """Drop every document that holds a benchmark item.
+
+    Long texts are searched whole, and rows that repeat an id go together. Null texts and rows without an id stay.
+    """
     return _without(docs, find_leaks(docs, benchmark_items(spark, sf_dir), halved=True))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it. Every row stays, and one without any is unchanged."""
+    """Replace personal data and the terms that reveal it.
+
+    Every row stays, repeated ones too, and one without any such data is unchanged. Long texts are masked whole.
+    """
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
     masked = privacy.sanitise(docs, privacy.revealing_terms(docs))
@@ -42,7 +55,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document, numbered from 1 in `epoch`, which replaces any such column.
 
-    Null is a source like any other, and a null text has no words.
+    Null is a source like any other, a null text has no words, and a long one is taken whole. Repeated rows count each.
     """
     taken = mixing.apply_mix(docs.drop("epoch"), mix_plan(materialize(mixing.word_counts(docs)))).where("copies > 0")
     return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch"))

@@ -98,7 +98,8 @@ def test_a_header_may_be_of_any_length_and_its_type_have_parameters(version):
     url, kind = "data:," + "x" * 3_000_000, "text/html; charset=utf-8"
     data = arc(version) + record(url, HEAD, version).replace(b"text/html", kind.encode(), 1)
     _, found = read_arc(io.BytesIO(data))
-    assert (found.url, found.content_type, found.block, found.version, found.problem) == (url, kind, HEAD, version, None)
+    assert (found.url, found.content_type, found.block) == (url, kind, HEAD)
+    assert (found.version, found.problem) == (version, None)
 
 
 def test_hidden_files_are_converted_and_revisits_lead_to_their_payload(spark, configure, tmp_path):

@@ -67,7 +67,8 @@ def test_no_name_removes_the_element_that_holds_the_main_prose(page, title):
 
 def test_names_of_layouts_chapters_and_code_inside_an_article_remove_nothing():
     page = "<article><h1>Title</h1>" + f"<div class='elementor-widget-container'><p>{FIRST}</div>" * 2
-    page += f"<section id='discussion'><h2>Discussion</h2><p>{SECOND}</section><section id='related-work'>{OTHER}</section>"
+    page += f"<section id='discussion'><h2>Discussion</h2><p>{SECOND}</section>"
+    page += f"<section id='related-work'>{OTHER}</section>"
     page += "<pre><span class='hljs-comment'># why</span></pre><p>x = 1 <span class='hljs-comment'># one</span>"
     page += f"<section id='comments'><p>{OTHER}</section><div class='related'><p>{OTHER}</div></article>"
     assert main_text(page).split("\n") == ["Title", FIRST, FIRST, "Discussion", SECOND, OTHER, "# why", "x = 1 # one"]
@@ -77,7 +78,7 @@ def test_names_of_layouts_chapters_and_code_inside_an_article_remove_nothing():
     "page",
     [
         "<article>{story}</article><div><h3>3 responses</h3><div><p>{comment}</div></div>",
-        "<article>{story}</article><h2>What readers say</h2><p>{comment}<p>{comment}<p>{comment}<p>{comment}<p>{comment}",
+        "<article>{story}</article><h2>What readers say</h2>" + "<p>{comment}" * 5,
         "<p>{comment}<article>{story}<h3>1 Comment</h3><p>{comment}</article>",
         "<div>{story}<h2>12 replies to “Title”</h2><h3>A reader</h3><p>{comment}</div>",
     ],

@@ -105,6 +105,14 @@ def test_a_name_reveals_an_entity_however_far_away_it_stands(spark):
     assert masked == f"<REDACTED> wrote {prose(300, 0)} <EMAIL>"
 
 
+def test_the_query_adds_the_span_of_a_revealing_name_to_those_of_the_patterns(spark, tmp_path):
+    texts = [f"Zorvath wrote {prose(30, 2 * i)} z@x.org" for i in range(10)]
+    texts += [f"Someone wrote {prose(30, 100 + 2 * i)}" for i in range(90)]
+    spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = [f"term:0:7,email:{len(text) - 7}:{len(text)}" if "@" in text else "" for text in texts]
+    assert_rows(queries.personal_data(spark, str(tmp_path)).select("doc_id", "spans"), enumerate(spans))
+
+
 def test_revealing_terms_equal_those_of_counting_every_pair(spark):
     draw, names = random.Random(3), plain.invented_words(12, 3)
     texts = []

@@ -8,7 +8,7 @@ stop can tell which side holds a copy too many, and drops that.
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS, FIRST_MS, LAST_MS, midnight_millis, utc_date
@@ -23,6 +23,13 @@ ARCHIVED_TABLES = (STAGING_EVENTS, SONGPLAYS)
 ORIGIN = "origin_load"
 
 
+class ArchivedRowsError(ValueError):
+    """Rows cannot be taken out of staging and the star while others, on which the star also rests, are archived."""
+
+    def __init__(self) -> None:
+        super().__init__("Restore the archived months first: without them, what follows from staging cannot be told")
+
+
 def archived(table: Table) -> Table:
     """The archive's counterpart of a live table, split by the first day of the `month`."""
     kept = {name: kind for name, kind in table.stored_columns.items() if name not in (LOAD_ID, STARTED_ON)}
@@ -118,7 +125,7 @@ def _restored(partition: Partition) -> str:
 
 
 def _uses(warehouse: Warehouse) -> dict[str, dict]:
-    """For each archive's location, the `generation` in which it was last used, and any `move` of a `table` under way."""
+    """For each archive, the `generation` in which it was last used, and any `move` of a `table` under way."""
     return warehouse.journal(TOPIC).last().get("uses", {})
 
 

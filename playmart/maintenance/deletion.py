@@ -20,7 +20,7 @@ def delete_where(warehouse: Warehouse, table: Table, condition: Column, finishin
 
 
 def delete_keys(warehouse: Warehouse, table: Table, key: Column, keys: DataFrame) -> None:
-    """Delete the rows whose `key` is in the only column of `keys`. A null key stays, but nulls inside a struct match."""
+    """Delete the rows whose `key` is in the only column of `keys`. A null key stays, but nulls in a struct match."""
 
     def kept(rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", key)

@@ -85,10 +85,12 @@ def cluster(warehouse: Warehouse, table: Table, columns: Sequence[str], rows_per
     if not 0 < len(columns) <= MAX_CLUSTER_COLUMNS:
         raise ValueError(f"Cluster by 1 to {MAX_CLUSTER_COLUMNS} columns")
     _require_columns(warehouse.definition(table), columns)
-    rows, axes = warehouse.read(table, bookkeeping=True), [_skippable(table, name) for name in columns]
-    cell_bits = max(MIN_CELL_BITS, (rows.count() // rows_per_file).bit_length())
+    rows, axes = warehouse.read(table, bookkeeping=True), [_skippable(table, name) for name in dict.fromkeys(columns)]
+    count = rows.count()
+    cell_bits = max(MIN_CELL_BITS, (count // rows_per_file).bit_length())
     rank_bits = max(MIN_RANK_BITS, math.ceil(cell_bits / len(axes)))
-    ordered = _with_z_order(rows, axes, rank_bits)
+    sample = rows.select(*axes).sample(SAMPLED_ROWS / max(count, SAMPLED_ROWS), seed=0).limit(SAMPLED_ROWS)
+    ordered = _with_z_order(rows, materialize(sample), rank_bits)
     cells = ordered.withColumn("_cell", F.shiftright("_z", rank_bits * len(axes) - cell_bits))
     files = _one_cell_per_task(cells, rows_per_file).sortWithinPartitions(*table.partition_columns, "_z")
     warehouse.replace(table, files, dataclasses.replace(layout, looked_up_by=tuple(axes)))
@@ -112,12 +114,12 @@ def _skippable(table: Table, column: str) -> str:
     return STARTED_ON if column == table.dated_by else column
 
 
-def _with_z_order(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Add `_z`. A binary search among each column's quantiles yields its rank bit by bit, the highest first.
+def _with_z_order(rows: DataFrame, sample: DataFrame, bits: int) -> DataFrame:
+    """Add `_z` over the columns of the `sample`, whose quantiles bear on the sizes of the files alone.
 
-    The quantiles come from a sample of at most SAMPLED_ROWS, which bears on the sizes of the files alone. Null is least.
+    A binary search among a column's quantiles yields its rank bit by bit, the highest first. Null is least.
     """
-    sample = materialize(rows.orderBy(F.xxhash64(*rows.columns)).limit(SAMPLED_ROWS).select(*axes))
+    axes = sample.columns
     cuts, ranks = [_quantiles(sample, name, 2**bits) for name in axes], [f"_rank{at}" for at in range(len(axes))]
     ranked = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
     for bit in reversed(range(bits)):

@@ -27,7 +27,8 @@ def undo_load(warehouse: Warehouse, load_id: str) -> None:
 
     A plain load is a partition of each table, so no other row is touched, not even one that a later load derived from
     the removed ones. A load that a scheduled run has taken in has no rows of its own in the star schema. There, the
-    star is corrected to what the remaining staging gives, and the next run takes the load's files as new.
+    star is corrected to what the remaining staging gives, and the next run takes the load's files as new. That is
+    refused while rows are archived.
 
     Running it again finishes a stopped undo, and an unknown id changes nothing. The id stays used, so load the same
     files again under a new one.
@@ -36,6 +37,8 @@ def undo_load(warehouse: Warehouse, load_id: str) -> None:
         raise ValueError("A replay only moves the records of other loads; undo those instead")
     has_files = warehouse.exists(incremental.LOADED_FILES) and load_id in warehouse.loads(incremental.LOADED_FILES)
     scheduled = has_files or upkeep.is_absorbed(warehouse, load_id)
+    if scheduled and archive.holds_rows(warehouse):
+        raise archive.ArchivedRowsError
     if not scheduled:
         for table in filter(warehouse.exists, STAR_TABLES):
             warehouse.remove_loads(table, {load_id})

@@ -256,7 +256,7 @@ def maintain_reports(spark: SparkSession, data_dir: str, since: date = date(2024
 
 
 def archive_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each month's requests and facts are after archiving twice, with late rows between, and restoring a month."""
+    """Where each month's requests and facts are after archiving twice, with late rows between, and one restore."""
     data, is_early = Snapshot(spark, data_dir), F.col("log_date") < date(2024, 12, 15)
     warehouse = _copied(spark, (STAGING_EVENTS, data.app_log.where(is_early)), (SONGPLAYS, data.stored_songplays))
     location, counts = scratch_folder(spark, "archive"), []
@@ -284,7 +284,7 @@ def archive_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.restore_month(warehouse, location, STAGING_EVENTS, december)
     for table in archive.ARCHIVED_TABLES:
         count(3, table, live=warehouse.read(table), archived=in_archive(table))
-    figures = (total("count", F.col("place") == place).alias(f"rows_{place}") for place in ("live", "archived", "moved"))
+    figures = (total("count", F.col("place") == name).alias(f"rows_{name}") for name in ("live", "archived", "moved"))
     return union_all(counts).groupBy("step_no", "table_name", "month").agg(*figures)
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from playmart.operators.frames import union_all
 from playmart.plans import history, staging, star
 from playmart.schemas import LOAD_ID, QUARANTINE, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES, Table
+from playmart.sources.files import Files
 from playmart.sources.warehouse import Warehouse, new_load_id
 
 
 @dataclass(frozen=True)
 class RawFiles:
-    """Where a load finds its input: the prefix of the logs, their path manifest and the prefix of the catalog."""
+    """Where a load finds its input: the logs, their path manifest and the catalog, by prefix or as tables of files."""
 
-    logs: str
+    logs: Files
     manifest: str
-    songs: str
+    songs: Files
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.maintenance import dimensions
+from playmart.maintenance import archive, dimensions
 from playmart.maintenance.deletion import delete_keys, with_key_in
 from playmart.operators.frames import union_all
 from playmart.operators.ranking import greatest_per_key
-from playmart.plans import staging, star, upkeep
-from playmart.plans.etl import RawFiles
+from playmart.plans import history, star, upkeep
+from playmart.plans.etl import RawFiles, run_etl
 from playmart.schemas import (
     LOAD_ID,
     QUARANTINE,
@@ -62,7 +62,7 @@ def reload_files(warehouse: Warehouse, files: RawFiles, verify: bool = False) ->
 
     A file whose size or time differs from its entry is read for its digest, and staged only if that differs too. With
     `verify`, every file is so read, which finds a rewrite that kept both. A prefix that is missing is an error, rather
-    than the removal of all its files.
+    than the removal of all its files. So is a change to a loaded file while rows are archived.
     """
     compared = _compared(warehouse, files, missing_ok=False)
     alike = F.expr("before.is_staged AND size = before.size AND modified = before.modified")
@@ -75,9 +75,8 @@ def reload_files(warehouse: Warehouse, files: RawFiles, verify: bool = False) ->
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """The latest entry of each file that staging may hold rows of. `is_staged` is false if its run stopped early."""
     entries = warehouse.read(LOADED_FILES, bookkeeping=True).where(F.col("generation") == warehouse.generation)
-    stopped = upkeep.unmarked_loads(warehouse, LOADED_FILES, "")
     described = ["run_no", "size", "modified", "digest", "change", "staged_by", "is_staged"]
-    is_staged = ~F.col(LOAD_ID).isin(sorted(stopped)) | (F.col("change") == TOUCHED)
+    is_staged = ~F.col(LOAD_ID).isin(sorted(_stopped_runs(warehouse))) | (F.col("change") == TOUCHED)
     latest = greatest_per_key(entries.withColumn("is_staged", is_staged), FILE, described)
     return latest.where((F.col("change") != REMOVED) | ~F.col("is_staged"))
 
@@ -89,6 +88,10 @@ def forget_files(warehouse: Warehouse, load_id: str) -> None:
         warehouse.mark_finished(LOADED_FILES, _enter(warehouse, files.withColumn("change", F.lit(REMOVED))))
 
 
+def _stopped_runs(warehouse: Warehouse) -> set[str]:
+    return warehouse.loads(LOADED_FILES).difference(warehouse.finished_loads(LOADED_FILES))
+
+
 def _compared(warehouse: Warehouse, files: RawFiles, missing_ok: bool) -> DataFrame:
     """Every file that is there or was loaded: its listing, if any, and its entry as `before`."""
     warehouse.create(*WAREHOUSE_TABLES, QUARANTINE, LOADED_FILES)
@@ -119,6 +122,9 @@ def _run(warehouse: Warehouse, files: RawFiles, differing: DataFrame) -> str | N
         .when(F.expr("before.is_staged AND digest = before.digest"), TOUCHED)
         .otherwise(CHANGED)
     )
+    withdrawn = differing.where(F.col("before.is_staged") & (change != TOUCHED))
+    if archive.holds_rows(warehouse) and not withdrawn.isEmpty():
+        raise archive.ArchivedRowsError
     load_id = _enter(warehouse, differing.withColumns({"change": change, "staged_by": F.col("before.staged_by")}))
     entries = warehouse.read_loads(LOADED_FILES, {load_id})
     found = set(map(tuple, entries.select("table_name", "change").distinct().collect()))
@@ -130,10 +136,9 @@ def _run(warehouse: Warehouse, files: RawFiles, differing: DataFrame) -> str | N
     for table in STAGING_TABLES:
         if (outdated := listed(table, CHANGED, REMOVED)) is not None:
             _withdraw(warehouse, table, outdated)
-    if (logs := listed(STAGING_EVENTS, NEW, CHANGED)) is not None:
-        staging.load_events(warehouse, logs, files.manifest, load_id)
-    if (songs := listed(STAGING_SONGS, NEW, CHANGED)) is not None:
-        staging.load_songs(warehouse, songs, load_id)
+    logs, songs = arriving = [listed(table, NEW, CHANGED) for table in STAGING_TABLES]
+    tables = [table for table, some in zip(STAGING_TABLES, arriving, strict=True) if some is not None]
+    run_etl(warehouse, RawFiles(logs, files.manifest, songs), load_id, tables=tables)
     if found:
         warehouse.mark_finished(LOADED_FILES, load_id)
     upkeep.update_star(warehouse)
@@ -141,12 +146,15 @@ def _run(warehouse: Warehouse, files: RawFiles, differing: DataFrame) -> str | N
 
 
 def _withdraw(warehouse: Warehouse, table: Table, files: DataFrame) -> None:
-    """Delete the staged and the quarantined records of these files."""
+    """Delete the staged and the quarantined records of these files. Those of a stopped run never reached the star."""
     source, paths = F.col(SOURCE_FILE), files.select("path")
-    leaving = with_key_in(warehouse.read(table, bookkeeping=True), source, paths)
+    unseen = upkeep.unmarked_loads(warehouse, table, upkeep.ABSORBED_PREFIX) & _stopped_runs(warehouse)
+    leaving = with_key_in(warehouse.read_loads(table, warehouse.loads(table) - unseen), source, paths)
     if not leaving.isEmpty():
         upkeep.note_leaving(warehouse, table, leaving)
-        delete_keys(warehouse, table, source, paths)
+    delete_keys(warehouse, table, source, paths)
+    for load_id in unseen - warehouse.loads(table):
+        history.record_undo(warehouse, load_id, table)
     delete_keys(warehouse, QUARANTINE, F.when(F.col("table_name") == table.name, F.col("path")), paths)
 
 

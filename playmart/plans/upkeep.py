@@ -52,7 +52,8 @@ def update_star(warehouse: Warehouse) -> None:
     update left it, nothing is read or written.
     """
     warehouse.create(*WAREHOUSE_TABLES)
-    event_loads, song_loads = new_loads = [unmarked_loads(warehouse, table, ABSORBED_PREFIX) for table in STAGING_TABLES]
+    new_loads = [unmarked_loads(warehouse, table, ABSORBED_PREFIX) for table in STAGING_TABLES]
+    event_loads, song_loads = new_loads
     lost_events, lost_songs = warehouse.exists(DOUBTED_DAYS), warehouse.exists(DOUBTED_SONGS)
     if not (event_loads or song_loads or lost_events or lost_songs):
         return
@@ -76,9 +77,9 @@ def update_star(warehouse: Warehouse) -> None:
 
 
 def note_leaving(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Call this before these rows are taken out of a staging table, so that the next update takes out what they gave."""
+    """Call this before these rows leave a staging table, so that the next update takes out what they gave."""
     if archive.holds_rows(warehouse):
-        raise ValueError("Restore the archived months first: without them, what follows from staging cannot be told")
+        raise archive.ArchivedRowsError
     if table == STAGING_EVENTS:
         doubts, value = DOUBTED_DAYS, F.to_date(second_timestamp("ts"))
     else:
@@ -178,7 +179,8 @@ def _update_users(warehouse: Warehouse, event_loads: Set[str], update_id: str, a
     if afresh or not state or any(load.startswith(COMPACTED) for load in event_loads):
         state, event_loads, earlier_loads = set(), event_loads | earlier_loads, set()
     events = warehouse.read_loads(STAGING_EVENTS, event_loads)
-    last_before, plays_before = (warehouse.read_loads(each, state).drop(LOAD_ID) for each in (LAST_REQUESTS, USER_PLAYS))
+    last_before = warehouse.read_loads(LAST_REQUESTS, state).drop(LOAD_ID)
+    plays_before = warehouse.read_loads(USER_PLAYS, state).drop(LOAD_ID)
 
     requests = last_before.unionByName(events.select("userid", "ts"))
     warehouse.append(LAST_REQUESTS, star.last_request_times(requests), update_id)

@@ -27,8 +27,9 @@ def diff_warehouses(spark: SparkSession, old_location: str, new_location: str) -
     for table in STAR_TABLES:
         key = FACT_KEY if table == SONGPLAYS else (table.key,)
         old, new = (build.read(table).drop(SONGPLAYS.key) for build in builds)
-        values = (name if name in key else F.lit(None).cast(SONGPLAYS.columns[name]).alias(name) for name in KEY_COLUMNS)
-        findings.append(diff_rows(old, new, key).select(F.lit(table.name).alias("table_name"), *values, *FINDINGS))
+        outside = {name: F.lit(None).cast(SONGPLAYS.columns[name]) for name in KEY_COLUMNS if name not in key}
+        found = diff_rows(old, new, key).withColumns(outside)
+        findings.append(found.select(F.lit(table.name).alias("table_name"), *KEY_COLUMNS, *FINDINGS))
     return union_all(findings)
 
 
@@ -49,7 +50,8 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
         *(F.sum(name).alias(name) for name in counts), F.expr("bool_or(rows_old <> rows_new) AS differs")
     )
     change = F.expr("CASE WHEN rows_old = 0 THEN 'added' WHEN rows_new = 0 THEN 'removed' ELSE 'changed' END")
-    differing, is_changed = materialize(keys.where("differs").withColumn("change", change)), F.col("change") == "changed"
+    differing = materialize(keys.where("differs").withColumn("change", change))
+    is_changed = F.col("change") == "changed"
     columns = _changed_columns(semi_join(sides, differing.where(is_changed).select("_key")), values)
     listed = F.when(is_changed, F.coalesce("changed_columns", F.lit("")))
     return differing.join(columns, "_key", "left").withColumn("changed_columns", listed).select("_key.*", *FINDINGS)

@@ -73,7 +73,7 @@ def _previewed(rows: DataFrame, columns: list[str]) -> set[Columns]:
     """What neighbors agree in when a few rows are sorted from each column on."""
     row, orders = F.struct(*columns), (columns[first:] + columns[:first] for first in range(len(columns)))
     neighbors = F.array(*(F.lag(row).over(Window.orderBy(*order)) for order in orders))
-    some = rows.limit(PREVIEW_ROWS).select(row.alias("one"), neighbors.alias("neighbors"))
+    some = rows.where(F.col("id") < PREVIEW_ROWS).select(row.alias("one"), neighbors.alias("neighbors"))
     return _agreements(some.select("one", F.explode(F.array_compact("neighbors")).alias("other")), columns)
 
 

@@ -104,7 +104,7 @@ class FileSystems:
             yield pa.RecordBatch.from_pylist([_described(file["path"], system.get_file_info(path))], ENTRY)
 
     def lines(self, splits: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lines that begin in each split (`path`, `start`, `end`), numbered within it. Only a line feed ends one."""
+        """The lines that begin in each split (`path`, `start`, `end`), numbered within it. A line feed ends one."""
         for split in _rows(splits):
             path, start, number = split["path"], split["start"], 1
             with self.open(path, max(start - 1, 0), _codec(path)) as stream:

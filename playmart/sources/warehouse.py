@@ -321,6 +321,8 @@ class Warehouse:
 
     def _patch(self, table: Table, partitions: list[Partition], rows: DataFrame, **notes: list[str]) -> None:
         patch = dataclasses.replace(self.definition(table), name=table.name + PATCH_SUFFIX)
+        # What an earlier stop has left aside may hold rows that are now to go.
+        self._drop(table.name + NEXT_SUFFIX)
         self._drop(patch.name)
         self.create(patch)
         self._insert(dataclasses.replace(table, name=patch.name), rows)

@@ -31,8 +31,9 @@ class FileFeed:
 
     def lines(self) -> DataFrame:
         """The (path, line_no, record) of the files entered so far and from now on."""
-        reader = self._warehouse.spark.readStream.options(**({"maxFilesPerTrigger": 1} if self._files_per_batch else {}))
-        return read_lines(self._warehouse.spark, self._current(reader.table(self._warehouse.sql_name(self._table))))
+        spark, limits = self._warehouse.spark, {"maxFilesPerTrigger": 1} if self._files_per_batch else {}
+        entered = spark.readStream.options(**limits).table(self._warehouse.sql_name(self._table))
+        return read_lines(spark, self._current(entered))
 
     def _current(self, files: DataFrame) -> DataFrame:
         return files.where(F.col("generation") == self._generation)

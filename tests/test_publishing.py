@@ -48,7 +48,8 @@ def test_wherever_the_writer_stops_readers_see_one_whole_version(warehouse, raw,
     assert written == list(STAR_TABLES) and (held.version, sizes(held)) == (1, FIRST)
 
     reopened = in_new_session(warehouse)
-    assert sizes(publishing.open_star(reopened)) == [5, 4, 2, 1, 5] and sizes(publishing.open_star(reopened, 1)) == FIRST
+    assert sizes(publishing.open_star(reopened)) == [5, 4, 2, 1, 5]
+    assert sizes(publishing.open_star(reopened, 1)) == FIRST
     with pytest.raises(ValueError, match="current"):
         publishing.release_version(reopened, 2)
     for arguments in (["release", "1"], ["release", "1"], ["report", "--source", "published"]):

@@ -3,14 +3,15 @@
 import json
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from playmart import Warehouse, cli
-from playmart.maintenance import cleanup, loads
-from playmart.plans import etl, incremental, upkeep
+from playmart.maintenance import archive, cleanup, loads
+from playmart.plans import etl, history, incremental, upkeep
 from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, USERS, WAREHOUSE_TABLES
 from playmart.sources.manifest import LOG_KEYS, by_keys
 from tests.support.compare import assert_rows, rows_of
@@ -58,7 +59,8 @@ def test_a_twice_stopped_reload_ends_as_one_load_of_the_present_files(spark, war
 
     tables = (*WAREHOUSE_TABLES, QUARANTINE, incremental.LOADED_FILES)
     revisions = list(map(warehouse.revisions, tables))
-    assert incremental.reload_files(warehouse, raw, verify=True) is None
+    files = ["--logs", raw.logs, "--manifest", raw.manifest, "--songs", raw.songs]
+    cli.main(["reload", "--verify", "--warehouse", warehouse.location, *files])
     assert list(map(warehouse.revisions, tables)) == revisions
 
 
@@ -102,6 +104,22 @@ def test_an_erased_listener_is_in_no_stored_file_and_no_load_brings_them_back(wa
     assert_rows(warehouse.read(USERS).select("user_id"), [(1,), (2,), (3,)])
 
 
+def test_while_rows_are_archived_a_stopped_run_recovers_but_nothing_is_withdrawn(warehouse, raw, tmp_path, monkeypatch):
+    first = incremental.load_new_files(warehouse, raw)
+    archive.archive_rows(warehouse, str(tmp_path / "archive"), STAGING_EVENTS, date(2025, 1, 1))
+    Path(raw.logs, "2024/12/a.json").unlink()
+    for job in (lambda: incremental.reload_files(warehouse, raw), lambda: loads.undo_load(warehouse, first)):
+        with pytest.raises(archive.ArchivedRowsError):
+            job()
+    write(Path(raw.logs, "new.json"), request(3, 9, "One"))
+    with stopping(monkeypatch, Warehouse, "mark_finished", lambda table, _: table == incremental.LOADED_FILES):
+        incremental.load_new_files(warehouse, raw)
+    last = incremental.load_new_files(warehouse, raw)
+    assert [warehouse.read(table).count() for table in (STAGING_EVENTS, SONGPLAYS, USERS)] == [1, 4, 3]
+    recorded = history.load_history(warehouse).where("table_name = 'staging_events' AND status = 'loaded'")
+    assert_rows(recorded.select("load_id", "rows_written", "rows_total"), [(first, 4, 4), (last, 1, 5)])
+
+
 class Model:
     """What staging must hold, as plain lists, next to the jobs that are to bring that about."""
 

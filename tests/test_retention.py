@@ -103,7 +103,8 @@ def test_the_documents_hold_every_row_once_in_order(spark, snapshot):
 def test_a_rerun_replaces_the_export_and_a_listener_gets_only_their_own(spark, warehouse):
     for plays in ([play(1, 0), play(3, 0)], [play(1, 2), play(2, 0), play(1, 1), play(1, None)]):
         listener_data.export_listeners(warehouse, {"log": frame(spark, "app_log", plays)}, part_rows=2)
-    assert_rows(listener_data.documents_of(warehouse, 1).select("user_id", "part_no", "records"), [(1, 1, 2), (1, 2, 1)])
+    own = listener_data.documents_of(warehouse, 1)
+    assert_rows(own.select("user_id", "part_no", "records"), [(1, 1, 2), (1, 2, 1)])
     assert listener_data.documents_of(warehouse, 3).isEmpty()
 
 

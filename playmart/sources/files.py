@@ -1,6 +1,6 @@
 """Raw files under a prefix, as a table of files and as rows of (path, line_no, record).
 
-Executors do the listing as well as the reading, so no list of paths is ever held on one machine. A prefix is a folder
+Executors do the listing as well as the reading, so Spark's driver never holds a list of paths. A prefix is a folder
 or a file, and may end in `*`. Unlike Spark's own readers, these also take names that begin with `_` or `.`, apart from
 the markers that writers leave.
 """

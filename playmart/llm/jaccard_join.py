@@ -9,10 +9,13 @@ share cancel out, so the number of cells in which their sketches differ is a low
 
 Only the groups are wanted, so two documents that are already connected are never compared. That keeps a large family
 of near copies linear: its members first try its most typical document, and only those that remain apart look further.
+Pages of one template that just miss the threshold do all remain apart. They are verified tile by tile: a shingle set
+travels once to each tile in which it has a new candidate, and only links leave the tile.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +24,21 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.components import components
+from playmart.llm.components import components, least_linked
 from playmart.llm.recurrence import recurring
 from playmart.llm.tables import identified_texts
-from playmart.llm.words import Words, distinct, run_starts, scrambled, sequence_hashes, text_slices
+from playmart.llm.words import Words, distinct, lists_meet, ranges, run_starts, scrambled, sequence_hashes, text_slices
 from playmart.operators.joins import shuffled_join, skew_join
-from playmart.session import materialize
+from playmart.session import materialize, shuffle_tasks
 
 CELLS_PER_DIFFERENCE = 1.6
 BITS_PER_SHINGLE = 4
 TILE_MEMBERS = 2048
+# A tile is verified in parts that have about this many shingles on either side.
+PART_SHINGLES = 1 << 20
+# Two documents that share one of their first keys are verified under that key alone.
+REMEMBERED_KEYS = 16
+TILE = ("key", "row", "column")
 
 
 @dataclass(frozen=True)
@@ -105,11 +113,15 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_similar(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents with all their columns, keeping of each group one row: that with the least id, then text."""
+    """The documents with all their columns, keeping one row of each group.
+
+    It is that with the least id, then the least text, and then the least JSON form of the other columns.
+    """
     groups = similar_groups(documents, similarity)
     kept = materialize(groups.where("doc_id = component_id").select("doc_id"))
     rows = documents.join(kept, "doc_id", "left_semi").select("doc_id", F.struct(documents["*"]).alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    others = F.to_json(F.col("row").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", others))
     return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
@@ -195,15 +207,16 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
 def _connect(keys: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links. The last step tries every pair that the cheaper ones have left apart."""
     links = _verified(_typical_partners(keys), sets, similarity)
-    groups, members = components(links), keys.select("key", "id")
-    for nearest_only in (True, False):
-        members = _unsettled(members.select("key", "id"), groups)
-        candidates = materialize(_close_pairs(members, sets, similarity, nearest_only))
-        if candidates.isEmpty():
-            break
-        links = links.unionByName(_verified(candidates, sets, similarity))
-        groups = components(links)
-    return groups
+    groups = components(links)
+    members = _unsettled(keys.select("key", "id"), groups)
+    nearest = materialize(_nearest_partners(members, sets, similarity))
+    if nearest.isEmpty():
+        return groups
+    links = links.unionByName(_verified(nearest, sets, similarity))
+    groups = components(links)
+    seats = materialize(_seats(_unsettled(members.select("key", "id"), groups), sets, similarity))
+    remaining = materialize(_tile_links(seats, sets, similarity))
+    return groups if remaining.isEmpty() else components(links.unionByName(remaining))
 
 
 def _typical_partners(keys: DataFrame) -> DataFrame:
@@ -236,30 +249,11 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(skew_join(labelled, unlike.drop("ids"), ["key"], heat_from=members))
 
 
-def _close_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, nearest_only: bool) -> DataFrame:
-    """Pairs from different components whose sketches allow a link: all, or each outsider's nearest in each tile.
+def _tiled(members: DataFrame) -> DataFrame:
+    """Each holder of a key in every tile where it `asks`, as an `outsider`, or `answers`.
 
-    The outsiders and the holders of a key are each cut into blocks, and a task compares one block of either.
+    The outsiders and the holders of a key are each cut into blocks, and a tile is one block of either.
     """
-
-    def compare(tile: pa.Table) -> pa.Table:
-        ids, component, size = (tile[name].to_numpy() for name in ("id", "component", "size"))
-        sketches = [np.frombuffer(sketch, np.uint64) for sketch in tile["sketch"].to_pylist()]
-        width = min(map(len, sketches))
-        bits = np.stack([np.bitwise_xor.reduce(sketch.reshape(-1, width)) for sketch in sketches])
-        asks, answers = (np.flatnonzero(tile[name].to_numpy()) for name in ("asks", "answers"))
-        offered, pairs = bits[answers], []
-        for row in asks:
-            distance = np.bitwise_count(offered ^ bits[row]).sum(axis=1, dtype=np.int64)
-            allowed = similarity.max_difference(size[answers] + size[row])
-            excess = np.maximum(distance, np.abs(size[answers] - size[row])) - allowed
-            close = np.flatnonzero((excess <= 0) & (component[answers] != component[row]))
-            if nearest_only and len(close):
-                close = close[np.lexsort([ids[answers[close]], excess[close]])[:1]]
-            pairs.append(np.column_stack([np.full(len(close), ids[row]), ids[answers[close]]]))
-        found = np.concatenate([np.empty((0, 2), np.int64), *pairs])
-        return pa.table({"src": found.max(axis=1), "dst": found.min(axis=1)})
-
     rows, columns = (F.ceil(F.col(name) / TILE_MEMBERS).cast("int") for name in ("outsiders", "holders"))
     row, column = F.pmod(F.hash("id"), rows), F.pmod(F.hash("id"), columns)
     outsider = F.col("component") != F.col("largest")
@@ -268,12 +262,120 @@ def _close_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ne
         F.sequence(F.lit(0), columns - 1), lambda each: F.struct(row.alias("row"), each.alias("column"))
     )
     tiles = F.when(outsider, F.array_union(down, across)).otherwise(down)
-    sketched = members.join(sets.select("id", "size", "sketch").hint("merge"), "id")
-    placed = sketched.select("*", F.inline(tiles)).withColumns(
-        {"asks": outsider & (F.col("row") == row), "answers": F.col("column") == column}
+    placed = members.select("*", F.inline(tiles)).withColumns(
+        {"outsider": outsider, "asks": outsider & (F.col("row") == row), "answers": F.col("column") == column}
     )
-    tiled = placed.drop("holders", "outsiders", "largest").groupBy("key", "row", "column")
-    return tiled.applyInArrow(compare, "src long, dst long").distinct()
+    return placed.drop("holders", "outsiders", "largest")
+
+
+def _screened(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row that asks, the answering rows of other components whose sketches allow a link, and by what margin."""
+    component, size = (tile[name].to_numpy() for name in ("component", "size"))
+    sketches = [np.frombuffer(sketch, np.uint64) for sketch in tile["sketch"].to_pylist()]
+    width = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(sketch.reshape(-1, width)) for sketch in sketches])
+    asks, answers = (np.flatnonzero(tile[name].to_numpy()) for name in ("asks", "answers"))
+    offered = bits[answers]
+    for row in asks:
+        distance = np.bitwise_count(offered ^ bits[row]).sum(axis=1, dtype=np.int64)
+        allowed = similarity.max_difference(size[answers] + size[row])
+        margin = allowed - np.maximum(distance, np.abs(size[answers] - size[row]))
+        close = (margin >= 0) & (component[answers] != component[row])
+        if close.any():
+            yield row, answers[close], margin[close]
+
+
+def _nearest_partners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each outsider with the holder of another component whose sketch is nearest, once for each tile."""
+
+    def nearest(tile: pa.Table) -> pa.Table:
+        ids = tile["id"].to_numpy()
+        pairs = [
+            (ids[row], ids[close[margin == margin.max()]].min()) for row, close, margin in _screened(tile, similarity)
+        ]
+        found = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.table({"src": found.max(axis=1), "dst": found.min(axis=1)})
+
+    sketched = shuffled_join(members, sets.select("id", "size", "sketch"), ["id"])
+    return _tiled(sketched).groupBy(*TILE).applyInArrow(nearest, "src long, dst long").distinct()
+
+
+def _seats(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `id` in each `part` of a tile where the sketches leave it a candidate that it has not met before.
+
+    `partners` has one bit for each seat of the part, in order of id, which is set for those that the id must try.
+    """
+    part_shingles = PART_SHINGLES
+    numbers = [("key", pa.int64()), ("row", pa.int32()), ("column", pa.int32()), ("part", pa.int32())]
+    schema = pa.schema([*numbers, ("id", pa.int64()), ("partners", pa.binary())])
+
+    def seat(tile: pa.Table) -> pa.Table:
+        def blocks(rows: np.ndarray) -> list[np.ndarray]:
+            return np.split(rows, run_starts(np.cumsum(size[rows]) // part_shingles))[1:]
+
+        tile = tile.sort_by("id").combine_chunks()
+        ids, size, outsider = (tile[name].to_numpy() for name in ("id", "size", "outsider"))
+        close = np.zeros((len(ids), len(ids)), bool)
+        for row, partners, _ in _screened(tile, similarity):
+            # Two outsiders ask for each other, and once is enough.
+            close[row, partners] = ~outsider[partners] | (ids[partners] < ids[row])
+        name, seats = tile.select(TILE).slice(0, 1).to_pylist()[0], []
+        sides = (blocks(np.flatnonzero(close.any(axis=axis))) for axis in (1, 0))
+        for part, (rows, columns) in enumerate(product(*sides)):
+            new = close[np.ix_(rows, columns)] & ~lists_meet(tile["earlier"].chunk(0), rows, columns)
+            one, other = np.nonzero(new)
+            seated = distinct(ids[np.append(rows[new.any(axis=1)], columns[new.any(axis=0)])])
+            tries = np.zeros((len(seated), len(seated)), bool)
+            tries[np.searchsorted(seated, ids[rows])[one], np.searchsorted(seated, ids[columns])[other]] = True
+            for each, bits in zip(seated.tolist(), np.packbits(tries, axis=1), strict=True):
+                seats.append({**name, "part": part, "id": each, "partners": bits.tobytes()})
+        return pa.Table.from_pylist(seats, schema)
+
+    # The keys with the most holders come first, since they settle the most pairs.
+    held = F.sort_array(F.collect_set(F.struct("holders", "key", "outsiders", "largest")), asc=False).alias("held")
+    listed = shuffled_join(members.groupBy("id", "component").agg(held), sets.select("id", "size", "sketch"), ["id"])
+    listed = listed.withColumn("first", F.slice("held.key", 1, REMEMBERED_KEYS))
+    sketched = listed.select("*", F.posexplode("held").alias("place", "each")).selectExpr(
+        "id", "component", "size", "sketch", "each.*", "slice(first, 1, place) AS earlier"
+    )
+    return _tiled(sketched).groupBy(*TILE).applyInArrow(
+        seat, "key long, row int, column int, part int, id long, partners binary"
+    )
+
+
+def _tile_links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect what the stored `seats` and their partners connect: at most one for each seat."""
+
+    def verify(part: pa.Table) -> pa.Table:
+        # Rows that repeat an id share a seat.
+        ids, seat = np.unique(part["id"].to_numpy(), return_inverse=True)
+        bits = np.frombuffer(b"".join(part["partners"].to_pylist()), np.uint8).reshape(len(seat), -1)
+        one, other = np.nonzero(np.unpackbits(bits, axis=1)[:, seat])
+        shingles = [np.frombuffer(each, np.uint64) for each in part["shingles"].to_pylist()]
+        size, common = np.array(list(map(len, shingles))), common_shingles(shingles, one, other)
+        linked = 100 * common >= similarity.percent * (size[one] + size[other] - common)
+        roots = ids[least_linked(len(ids), seat[one[linked]], seat[other[linked]])]
+        return pa.table({"src": ids[roots != ids], "dst": roots[roots != ids]})
+
+    filled = skew_join(seats, sets.select("id", "shingles"), ["id"])
+    parts = filled.repartition(shuffle_tasks(seats.sparkSession), *TILE, "part").groupBy(*TILE, "part")
+    return parts.applyInArrow(verify, "src long, dst long")
+
+
+def common_shingles(sets: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The size of the intersection of each set numbered in `one` with that in `other`, counted 64 shingles at a time."""
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
+    starts = run_starts(values[order])
+    holders = np.diff(starts, append=len(values))
+    starts, holders = starts[holders > 1], holders[holders > 1]
+    bits, common = np.uint64(1) << np.arange(64, dtype=np.uint64), np.zeros(len(one), np.int64)
+    for first in range(0, len(starts), 64):
+        counts, held = holders[first : first + 64], np.zeros(len(sets), np.uint64)
+        np.bitwise_or.at(held, owners[ranges(starts[first : first + 64], counts)], bits[: len(counts)].repeat(counts))
+        common += np.bitwise_count(held[one] & held[other])
+    return common
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

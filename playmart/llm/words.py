@@ -113,3 +113,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """`values` cut into lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def lists_meet(lists: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Whether each of the short lists numbered `rows` has a value in common with each of those numbered `columns`."""
+    offsets, members = lists.offsets.to_numpy(), np.concatenate([rows, columns])
+    lengths = np.diff(offsets)[members]
+    values, owners = lists.values.to_numpy()[ranges(offsets[members], lengths)], np.arange(len(members)).repeat(lengths)
+    shared = np.intersect1d(values[owners < len(rows)], values[owners >= len(rows)])
+    held, counts = np.zeros((len(members), len(shared)), np.float32), np.isin(values, shared)
+    held[owners[counts], np.searchsorted(shared, values[counts])] = 1
+    return held[: len(rows)] @ held[len(rows) :].T > 0

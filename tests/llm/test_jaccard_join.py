@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm import jaccard_join, queries
-from playmart.llm.jaccard_join import Similarity, bit_sketch, drop_similar, similar_groups
+from playmart.llm.jaccard_join import Similarity, bit_sketch, common_shingles, drop_similar, similar_groups
 from playmart.llm.tables import read_table
 from tests.llm import plain
 from tests.llm.plain import DOCUMENTS, invented_words
@@ -54,6 +54,40 @@ def test_large_families_stay_exact_when_cut_into_tiles(spark, monkeypatch):
     assert_rows(similar_groups(spark.createDataFrame(rows, DOCUMENTS)), plain.similar_groups(rows))
 
 
+def test_tiles_alone_find_every_link_however_they_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *_: pairs.limit(0))
+    for name, value in {"TILE_MEMBERS": 32, "PART_SHINGLES": 1_000, "REMEMBERED_KEYS": 2}.items():
+        monkeypatch.setattr(jaccard_join, name, value)
+    rows = numbered([edited(invented_words(160, seed % 2), 2 + seed % 3, seed) for seed in range(240)])
+    rows += rows[:20]
+    expected = plain.similar_groups(rows)
+    assert 20 < len({component for *_, component in expected}) < 220
+    assert_rows(similar_groups(spark.createDataFrame(rows, DOCUMENTS)), expected)
+
+
+def test_pages_that_just_miss_each_other_send_no_shingles_per_pair(spark, monkeypatch):
+    def counting(step, sets_per_row):
+        return lambda rows, *rest: sent.append(sets_per_row * rows.count()) or step(rows, *rest)
+
+    sent = []
+    monkeypatch.setattr(jaccard_join, "_verified", counting(jaccard_join._verified, 2))
+    monkeypatch.setattr(jaccard_join, "_tile_links", counting(jaccard_join._tile_links, 1))
+    # Any two pages share 196 of 248 shingles, which is 79 %. Only the last is a near copy, of page 7.
+    template = " ".join(invented_words(200, 1))
+    texts = [" ".join([template, *(f"page{page}word{word}" for word in range(26))]) for page in range(2_000)]
+    found = similar_groups(spark.createDataFrame(list(enumerate([*texts, f"{texts[7]} more"])), DOCUMENTS))
+    assert_rows(found.where("doc_id <> component_id"), [(2_000, 223, 7)])
+    assert sent[-1] >= 1_900 and sum(sent) < 20 * 2_000
+
+
+def test_common_shingles_equal_the_intersections_of_sets():
+    draw = np.random.default_rng(1)
+    sets = [draw.choice(500, size, replace=False).astype(np.uint64) for size in (1, 64, 65, 300, 500)]
+    one, other = np.nonzero(~np.eye(len(sets), dtype=bool))
+    expected = [len(set(sets[a]) & set(sets[b])) for a, b in zip(one, other, strict=True)]
+    assert common_shingles(sets, one, other).tolist() == expected
+
+
 def test_other_thresholds_on_a_tiny_vocabulary(spark):
     draw = random.Random(1)
     rows = numbered([" ".join(invented_words(draw.randrange(1, 25), seed, vocabulary=40)) for seed in range(200)])
@@ -67,7 +101,7 @@ def test_sample_equals_brute_force(spark, sample):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, "a b", "x"), (1, "A B", "y"), (1, "A B", "y"), (2, None, "z"), (4, "", "w")]
+    rows = [(3, "a b", "x"), (1, "A B", "z"), (1, "A B", "y"), (1, "A B", "y"), (2, None, "z"), (4, "", "w")]
     kept = drop_similar(spark.createDataFrame(rows, f"{DOCUMENTS}, row string"))
     assert_rows(kept, [(1, "A B", "y"), (2, None, "z"), (4, "", "w")])
 

@@ -8,6 +8,9 @@ rest (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor sea
 The number of filters grows with the table, which keeps their lists equally short at any size. A vector is in some
 thirty lists, so these are first searched by short sign sketches. Whole vectors go only to the lists in which they may
 have a partner. There they are compared exactly, and a pair counts under the first filter that it shares.
+
+Learned embeddings tend to share a direction, and would all pass the filters near it. So filters and sketches see the
+vectors from a center inside their cloud. Distances stay as they are, and the wider angles are allowed for.
 """
 
 import math
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.components import components, least_linked
-from playmart.llm.words import list_array, ranges, scrambled
+from playmart.llm.words import list_array, lists_meet, scrambled
 from playmart.operators.joins import lookup_join, skew_join
 from playmart.session import materialize
 
@@ -34,6 +37,11 @@ SKETCH_BITS = 256
 # How many standard deviations the sketches of a linked pair may differ by, beyond what is to be expected.
 SKETCH_MARGIN = 4.5
 CALIBRATION_VECTORS = 512
+# The center keeps so far from every vector that linked pairs, seen from there, have at least this cosine.
+MIN_CENTERED_COSINE = 0.3
+MIN_SQUARED_RADIUS = 0.01
+# The codes are sized for this share of the vectors, so that a few near the center do not make all others dear.
+OUTER_SHARE = 0.95
 SCORES_PER_STEP = 1 << 20
 
 
@@ -74,6 +82,34 @@ class ProductCode:
         return np.concatenate([rows for rows, _ in found]), np.concatenate([filters for _, filters in found])
 
 
+@dataclass(frozen=True)
+class Center:
+    """The `point` from which unit vectors of its length are seen. OUTER_SHARE of them lie beyond the radius."""
+
+    point: np.ndarray
+    squared_radius: float
+
+    @classmethod
+    def toward(cls, mean: np.ndarray, outer_product: float, max_product: float, min_cosine: float) -> "Center":
+        """As near the `mean` as is safe, given its greatest inner product with the outer vectors and with all."""
+        length = float(np.linalg.norm(mean))
+        if length == 0:
+            return cls(mean, 1.0)
+        nearest = min(max_product / length, 1.0)
+        wanted = max((1 - min_cosine) / (1 - MIN_CENTERED_COSINE), MIN_SQUARED_RADIUS)
+        excess = nearest**2 - 1 + wanted
+        step = length if excess < 0 else min(length, max(nearest - math.sqrt(excess), 0.0))
+        return cls(mean * step / length, 1 - 2 * step * min(outer_product / length, nearest) + step**2)
+
+    def offsets(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors - self.point if vectors.shape[1] == len(self.point) else vectors
+
+
+def centered_cosine(cosine: float, squared_radius: float | np.ndarray) -> float | np.ndarray:
+    """The least that unit vectors with this cosine can have, seen from a point at least so far from both."""
+    return 1 - (1 - cosine) / squared_radius
+
+
 def code_shape(vectors: int, min_cosine: float, shared_filters: float) -> tuple[int, int]:
     """Codewords per half, and passes per code, at which a pair at `min_cosine` shares about `shared_filters`."""
     normal = NormalDist()
@@ -91,7 +127,8 @@ def near_duplicates(
 
     Two rows link if the cosine of their `embedding`, in double precision, is at least `min_cosine`. No pair below it
     links. One exactly at it is found with a chance of about 0.99, which rises with `shared_filters` and the cosine,
-    and exact copies always are. No list is capped: a long one is compared block by block in many tasks.
+    and exact copies always are. Where the vectors share a direction, the chance is lower for a pair of which both are
+    among the twentieth nearest to it. No list is capped: a long one is compared block by block in many tasks.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors of
     different lengths. Repeated rows are copies of each other, rows without an id are left out, and an empty table
@@ -109,11 +146,11 @@ def near_duplicates(
         .groupBy("digest")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    filtered = materialize(_with_filters(originals, *code_shape(originals.count(), min_cosine, shared_filters), seed))
+    filtered = materialize(_with_filters(originals, min_cosine, shared_filters, seed))
     sizes = filtered.select(F.explode("filters").alias("filter")).groupBy("filter").count()
     blocks = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("int").alias("blocks")
     crowded = materialize(sizes.select("filter", blocks).where("blocks > 1"))
-    found = materialize(_local_links(materialize(_promising(filtered, crowded, min_cosine)), crowded, min_cosine))
+    found = materialize(_local_links(materialize(_promising(filtered, crowded)), crowded, min_cosine))
     links = materialize(found.where("id <> root").selectExpr("id AS src", "root AS dst").distinct())
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = originals.join(degrees, "id", "left").join(components(links), "id", "left")
@@ -135,7 +172,35 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _with_filters(originals: DataFrame, codewords: int, passes: int, seed: int) -> DataFrame:
+def _center(originals: DataFrame, min_cosine: float) -> Center:
+    """The center of all vectors of the most common length. Those of other lengths are seen from the origin."""
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({"place": np.arange(length), "total": _unit(_matrix(batch["vector"])).sum(axis=0)})
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({"product": _unit(_matrix(batch["vector"])) @ mean})
+
+    usual = originals.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if usual is None:
+        return Center(np.zeros(0), 1.0)
+    length, count = usual
+    vectors = originals.select("vector").where(F.size("vector") == length)
+    totals = vectors.mapInArrow(sums, "place long, total double").groupBy("place").agg(F.sum("total")).collect()
+    mean = np.array([total for _, total in sorted(totals)]) / count
+    # Rounding leaves at most 2,001 values for the exact percentile to count.
+    bounds = F.percentile(F.round("product", 3), OUTER_SHARE), F.max("product")
+    return Center.toward(mean, *vectors.mapInArrow(products, "product double").agg(*bounds).first(), min_cosine)
+
+
+def _with_filters(originals: DataFrame, min_cosine: float, shared_filters: float, seed: int) -> DataFrame:
+    """The vectors with their `filters` and `sketch`. Linked ones differ in no more bits than the larger `slack`."""
+    center = _center(originals, min_cosine)
+    cosine = centered_cosine(min_cosine, center.squared_radius)
+    codewords, passes = code_shape(originals.count(), cosine, shared_filters)
+
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, list[ProductCode]] = {}
         for batch in batches:
@@ -150,7 +215,8 @@ def _with_filters(originals: DataFrame, codewords: int, passes: int, seed: int)
                     yield listed(alike.slice(start, step), codes[length], length)
 
     def listed(batch: pa.RecordBatch, codes: list[ProductCode], length: int) -> pa.RecordBatch:
-        vectors = _unit(_matrix(batch["vector"]))
+        offsets = center.offsets(_unit(_matrix(batch["vector"])))
+        vectors = _unit(offsets)
         decoded = [code.decode(vectors) for code in codes]
         rows = np.concatenate([rows for rows, _ in decoded])
         numbers = np.concatenate([filters * CODES + code for code, (_, filters) in enumerate(decoded)])
@@ -158,26 +224,29 @@ def _with_filters(originals: DataFrame, codewords: int, passes: int, seed: int)
         planes = np.random.default_rng([seed, CODES]).standard_normal((length, SKETCH_BITS))
         sketches = pa.array(map(bytes, np.packbits(vectors @ planes > 0, axis=1)), pa.binary())
         filters = list_array(names[np.argsort(rows)], np.bincount(rows))
-        return batch.append_column("filters", filters).append_column("sketch", sketches)
+        chance = np.arccos(centered_cosine(min_cosine, np.einsum("ij,ij->i", offsets, offsets))) / np.pi
+        slack = SKETCH_BITS * chance + SKETCH_MARGIN * np.sqrt(SKETCH_BITS * chance * (1 - chance)) + 1
+        sketched = batch.append_column("filters", filters).append_column("sketch", sketches)
+        return sketched.append_column("slack", pa.array(slack.astype(np.int16)))
 
     rows = originals.select("id", "copies", "vector")
     vector = dict(rows.dtypes)["vector"]
-    return rows.mapInArrow(decode, f"id long, copies long, vector {vector}, filters array<long>, sketch binary")
+    schema = f"id long, copies long, vector {vector}, filters array<long>, sketch binary, slack short"
+    return rows.mapInArrow(decode, schema)
 
 
-def _promising(filtered: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+def _promising(filtered: DataFrame, crowded: DataFrame) -> DataFrame:
     """The vectors with only those `filters`, in order, that are crowded or list another with a similar sketch."""
-    chance = math.acos(min_cosine) / math.pi
-    allowed = SKETCH_BITS * chance + SKETCH_MARGIN * math.sqrt(SKETCH_BITS * chance * (1 - chance)) + 1
 
     def screen(members: pa.Table) -> pa.Table:
         words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(members.num_rows, -1)
         distances = sum(np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in words.T)
-        return members.select(["id", "filter"]).filter(pa.array((distances <= allowed).sum(axis=1) > 1))
+        close = distances <= members["slack"].to_numpy()
+        return members.select(["id", "filter"]).filter(pa.array((close | close.T).sum(axis=1) > 1))
 
-    postings = filtered.select("id", "sketch", F.explode("filters").alias("filter"))
+    postings = filtered.select("id", "sketch", "slack", F.explode("filters").alias("filter"))
     short = lookup_join(postings, crowded, ["filter"], "left_anti")
-    long = lookup_join(postings.drop("sketch"), crowded, ["filter"], "left_semi")
+    long = lookup_join(postings.select("id", "filter"), crowded, ["filter"], "left_semi")
     kept = short.groupBy("filter").applyInArrow(screen, "id long, filter long").unionByName(long)
     lists = kept.groupBy("id").agg(F.sort_array(F.collect_list("filter")).alias("filters"))
     return filtered.select("id", "copies", "vector").join(lists, "id")
@@ -197,7 +266,7 @@ def _local_links(filtered: DataFrame, crowded: DataFrame, min_cosine: float) ->
             close = np.triu(close, 1)
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         low, high, close = low[rows], high[columns], close[np.ix_(rows, columns)]
-        one, other = np.nonzero(close & ~_met_earlier(tile["earlier"].chunk(0), low, high))
+        one, other = np.nonzero(close & ~lists_meet(tile["earlier"].chunk(0), low, high))
         one, other = low[one], high[other]
         links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
         roots, linked = ids[least_linked(len(ids), one, other)], links > 0
@@ -219,14 +288,3 @@ def _local_links(filtered: DataFrame, crowded: DataFrame, min_cosine: float) ->
         "slice(filters, 1, place) AS earlier",
     )
     return tiles.groupBy("filter", "low", "high").applyInArrow(compare, "id long, links long, root long")
-
-
-def _met_earlier(earlier: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Whether each of `rows` has an earlier filter in common with each of `columns`."""
-    offsets, members = earlier.offsets.to_numpy(), np.concatenate([rows, columns])
-    lengths = np.diff(offsets)[members]
-    names, numbers = np.unique(earlier.values.to_numpy()[ranges(offsets[members], lengths)], return_inverse=True)
-    passes = np.zeros((len(members), len(names)), bool)
-    passes[np.repeat(np.arange(len(members)), lengths), numbers] = True
-    passes = passes[:, passes.sum(axis=0) > 1].astype(np.float32)
-    return passes[: len(rows)] @ passes[len(rows) :].T > 0

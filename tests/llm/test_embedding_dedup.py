@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from playmart.llm import embedding_dedup
-from playmart.llm.embedding_dedup import CODES, ProductCode, code_shape, near_duplicates
+from playmart.llm.embedding_dedup import CODES, Center, ProductCode, centered_cosine, code_shape, near_duplicates
 from tests.llm import plain
 from tests.support.compare import assert_rows, rows_of
 
@@ -16,6 +16,19 @@ def pairs_at(cosine: float, count: int, dimensions: int = 64) -> tuple[np.ndarra
     return one, cosine * one + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
 
+def leaning(mean_cosine: float, count: int, dimensions: int = 64) -> np.ndarray:
+    """Unit vectors around one direction, of which two have about `mean_cosine`."""
+    vectors = np.random.default_rng(3).standard_normal((count, dimensions)) * np.sqrt((1 - mean_cosine) / dimensions)
+    vectors[:, 0] += np.sqrt(mean_cosine)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    aside = np.random.default_rng(4).standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
 def table(spark, vectors: np.ndarray):
     return spark.createDataFrame(list(enumerate(vectors.astype(np.float32).tolist())), EMBEDDINGS)
 
@@ -46,6 +59,35 @@ def test_pairs_just_above_link_and_none_below(spark):
     assert links[:1_000].mean() >= 0.97 and links.max() == 1 and not links[1_000:].any()
 
 
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_recall_holds_where_vectors_share_a_direction(spark, mean_cosine):
+    cloud = leaning(mean_cosine, 4_000)
+    vectors = np.vstack([cloud, turned(cloud[:500], 0.901)]).astype(np.float32)
+    exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (exact @ exact.T >= 0.9).sum(axis=1) - 1
+    links = np.array([row[1] for row in sorted(rows_of(near_duplicates(table(spark, vectors))))])
+    assert (links <= expected).all() and links.sum() >= 0.97 * expected.sum() >= 970
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_comparisons_grow_far_more_slowly_than_all_pairs(spark, mean_cosine):
+    def comparisons(count: int) -> int:
+        rows = table(spark, leaning(mean_cosine, count)).selectExpr("vec_id id", "1L copies", "embedding vector")
+        lists = embedding_dedup._with_filters(rows, 0.9, 12, 0).selectExpr("explode(filters)").groupBy("col").count()
+        return lists.selectExpr("sum(count * (count - 1) div 2)").first()[0]
+
+    assert comparisons(40_000) < 8**1.5 * comparisons(5_000)
+
+
+def test_the_center_keeps_clear_of_a_vector_in_the_shared_direction():
+    axis = np.eye(64)[:1].repeat(500, axis=0)
+    center = Center.toward(0.9 * axis[0], 0.9, 0.9, min_cosine=0.9)
+    one, other = center.offsets(axis), center.offsets(turned(axis, 0.9))
+    cosines = (one * other).sum(axis=1) / np.linalg.norm(one, axis=1) / np.linalg.norm(other, axis=1)
+    least = centered_cosine(0.9, center.squared_radius)
+    assert cosines.min() >= least == pytest.approx(embedding_dedup.MIN_CENTERED_COSINE)
+
+
 def test_a_crowd_cut_into_blocks_has_each_link_counted_once(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_MEMBERS", 64)
     random = np.random.default_rng(2)

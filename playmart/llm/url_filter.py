@@ -8,13 +8,14 @@ an index on their rarest token, so a URL meets only the rules that it has a chan
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.rule_search import possible_rules
 from playmart.llm.tables import ascii_lower
 from playmart.operators.joins import lookup_join, skew_join
-from playmart.session import materialize, shuffle_tasks
+from playmart.operators.numbering import with_rank
+from playmart.session import materialize
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
@@ -49,8 +50,9 @@ def mine_rules(
     """Blocking rules from rows of `url` and `bad`: sorted `tokens`, their rarest as `anchor`, `support`, `confidence`.
 
     A rule must hold for `min_support` of the labelled rows and for `min_examples` of them. A URL with n tokens has
-    2 ** n combinations, and two steps narrow the search without losing a rule. A token that is a rule alone is part of
-    no other. Tokens that occur in exactly the same URLs can stand in for each other, so they are mined as one item.
+    2 ** n combinations, and three steps narrow the search without losing a rule. A token that is a rule alone is part
+    of no other. Tokens that occur in exactly the same URLs can stand in for each other, so they are mined as one item.
+    And where long URLs are common, combinations are given up as soon as no extension can reach the confidence.
     Rows with a null label are ignored, repeated rows count each, and no rows give no rules.
     """
     rows = labelled.where(F.col("bad").isNotNull()).select(url_tokens(F.col("url")).alias("tokens"), "bad")
@@ -66,20 +68,15 @@ def mine_rules(
     confident = F.col("confidence") >= min_confidence
     alike = F.collect_list(F.struct("holders", "token")).alias("alike")
     folded = frequent.where(~confident).groupBy("holders", "places").agg(F.min("token").alias("token"), alike)
-    items = materialize(folded.drop("places"))
+    items = materialize(with_rank(materialize(folded.drop("places")), "item", ["holders", "token"]))
 
-    held = lookup_join(postings.where("bad > 0"), items.select("token"), ["token"])
-    chosen = held.groupBy("basket", "bad").agg(F.collect_list("token").alias("items"))
-    transactions = materialize(
-        chosen.select(F.explode(F.array_repeat("items", F.col("bad").cast("int"))).alias("items"))
+    held = lookup_join(postings, items.select("token", "item"), ["token"])
+    numbered = held.groupBy("basket", "seen", "bad").agg(F.collect_list("item").alias("items"))
+    members = possible_rules(numbered, needed, min_confidence).withColumn("item", F.explode("items"))
+    spelled = lookup_join(members, items.drop("alike"), ["item"]).groupBy("items").agg(
+        F.sort_array(F.collect_list("token")).alias("rule"), F.min_by("token", "item").alias("anchor")
     )
-
-    # Half an example less, so that rounding cannot lose a combination with exactly the needed count.
-    share = min(1.0, (needed - 0.5) / max(transactions.count(), 1))
-    growth = FPGrowth(minSupport=share, numPartitions=shuffle_tasks(labelled.sparkSession)).fit(transactions)
-    members = growth.freqItemsets.select(F.sort_array("items").alias("rule"), F.explode("items").alias("token"))
-    anchored = lookup_join(members, items.drop("alike"), ["token"]).groupBy("rule")
-    candidates = materialize(anchored.agg(F.min(F.struct("holders", "token"))["token"].alias("anchor")))
+    candidates = materialize(spelled.drop("items"))
 
     measured = _matches(baskets, candidates).groupBy("rule", "anchor").agg(support, confidence)
     rules = materialize(measured.where((F.col("support") >= needed) & confident))

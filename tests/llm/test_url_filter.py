@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+import pytest
+
+from playmart.llm import rule_search
 from playmart.llm.queries import SITE_RULES, url_verdicts
 from playmart.llm.url_filter import judge_urls, mine_rules
 from tests.support.compare import assert_rows
@@ -55,7 +58,9 @@ def test_every_token_of_a_long_bad_url_is_a_rule(spark):
     assert len(mined) == 65 and all(len(rule.tokens) == 1 and rule.confidence == 1 for rule in mined)
 
 
-def test_rules_of_long_urls_equal_those_of_counting_every_combination(spark):
+@pytest.mark.parametrize("narrow_items", [rule_search.NARROW_ITEMS, 5])
+def test_rules_of_long_urls_equal_those_of_counting_every_combination(spark, monkeypatch, narrow_items):
+    monkeypatch.setattr(rule_search, "NARROW_ITEMS", narrow_items)
     draw, rows = random.Random(2), []
     for _ in range(600):
         pair = draw.choices([["free", "gratis", "win"], ["free", "gratis"], ["win"]], [1, 3, 3])[0]
@@ -80,6 +85,18 @@ def test_rules_of_long_urls_equal_those_of_counting_every_combination(spark):
     assert_rows(judged.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
 
 
+def test_a_rule_is_found_among_thirty_harmless_keys_that_most_urls_have(spark):
+    draw, rows = random.Random(3), []
+    keys = [a + b for a in "abcde" for b in "abcdef"]
+    for _ in range(1_000):
+        host, path = draw.choice(["win", "news", "shop", "blog"]), draw.choice(["bonus", "faq", "en", "de"])
+        query = "&".join(key for key in keys if draw.random() < 0.95)
+        rows.append((f"http://{host}/{path}?{query}", (host, path) == ("win", "bonus") or draw.random() < 0.25))
+    planted = sum(url.startswith("http://win/bonus") for url, _ in rows)
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert_rows(mined.drop("anchor"), [(["host:win", "path:bonus"], planted, 1.0)])
+
+
 def test_many_tokens_that_always_go_together_are_mined_as_one(spark):
     words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
     path = "/".join(words)

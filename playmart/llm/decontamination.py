@@ -6,19 +6,24 @@ threshold, run for many passages at once: the bounds of whole lists rule out pas
 runs of items, and only the remaining blocks are scored. Word order is then checked for the question and the answer.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import io
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, fields
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.tables import identified_texts
 from playmart.llm.words import WORD, Words, distinct, list_array, ranges, run_starts, sequence_hashes, text_slices
-from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize
+from playmart.session import materialize, setting
+from playmart.sources.filesystem import FileSystems
 
 K1, B = 1.2, 0.75
 # Items are indexed in sections of this many words. Passages are twice as long and overlap by half, so one holds each.
@@ -26,6 +31,8 @@ SECTION_WORDS = 64
 SECTIONS_PER_BLOCK = 8
 PHRASE_WORDS = 3
 CELLS_PER_STEP = 1 << 15
+# A task splits so many slices of text into words before it passes the shards over them.
+HELD_SLICES = 64
 HITS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -91,6 +98,74 @@ class BlockMaxIndex:
                 yield int(part[0]) + query, section, float(scores[slot])
 
 
+class Tokenized(NamedTuple):
+    """A slice of the documents: their ids, their words, and the hash of each entry of the words' vocabulary."""
+
+    ids: list[int]
+    words: Words
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "Tokenized":
+        words = Words.of(batch["text"]).normalized()
+        return cls(batch["doc_id"].to_pylist(), words, words.vocabulary_hashes())
+
+
+@dataclass(frozen=True)
+class Shard:
+    """The index of some items, with the item of each section. Item i has `phrases[bounds[i]:bounds[i + 1]]`."""
+
+    index: BlockMaxIndex
+    item_of: np.ndarray
+    item_ids: np.ndarray
+    asked: np.ndarray
+    phrases: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, postings: pa.Table) -> "Shard":
+        items = items.sort_by("entry")
+        places = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
+        named, sections = np.unique((places << 32) | postings["section"].to_numpy(), return_inverse=True)
+        terms, weights = postings["term"].to_numpy().view(np.uint64), postings["weight"].to_numpy()
+        phrases = [sequence_hashes(each.values.to_numpy().view(np.uint64), PHRASE_WORDS) for each in items["terms"]]
+        return cls(
+            index=BlockMaxIndex.of(terms, sections, weights),
+            item_of=named >> 32,
+            item_ids=items["item_id"].to_numpy(),
+            asked=items["n_asked"].to_numpy(),
+            phrases=np.concatenate(phrases),
+            bounds=np.cumsum([0, *map(len, phrases)]),
+        )
+
+    def packed(self) -> bytes:
+        arrays, packed = dict(vars(self)), io.BytesIO()
+        index = arrays.pop("index")
+        np.savez(packed, **vars(index), **arrays)
+        return packed.getvalue()
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "Shard":
+        arrays = dict(np.load(io.BytesIO(packed)))
+        index = BlockMaxIndex(**{field.name: arrays.pop(field.name) for field in fields(BlockMaxIndex)})
+        return cls(index, **arrays)
+
+    def retrieve(self, texts: Tokenized, min_score: float) -> Iterator[tuple]:
+        """The `doc_id`, `item_id` and best score of each item that a text retrieves, followed by their `_overlaps`."""
+        words = texts.words
+        text_of, queries, terms = _passages(words, self.index.numbers(texts.hashes)[words.codes])
+        retrieved: dict[int, dict[int, float]] = {}
+        for query, section, score in self.index.search(queries, terms, min_score):
+            scores, item = retrieved.setdefault(int(text_of[query]), {}), int(self.item_of[section])
+            scores[item] = max(score, scores.get(item, 0.0))
+        for text, scores in retrieved.items():
+            hashes = texts.hashes[words.codes[words.bounds[text] : words.bounds[text + 1]]]
+            known = distinct(sequence_hashes(hashes, PHRASE_WORDS))
+            for item, score in scores.items() if len(known) else ():
+                overlaps = _overlaps(self.phrases[self.bounds[item] : self.bounds[item + 1]], self.asked[item], known)
+                yield texts.ids[text], int(self.item_ids[item]), round(score, 9), *overlaps
+
+
 def halved_items(benchmark: DataFrame) -> DataFrame:
     """Items of one `text` as a `question` and an `answer`: the first half of the words, and the rest."""
     items = benchmark.select(
@@ -118,8 +193,8 @@ def find_leaks(
     `items` has `item_id`, `question` and `answer`. An item is retrieved if a passage earns `min_score` of the BM25
     score of one of its sections. It has leaked if `min_overlap` of the words of its question, and of its answer, lie
     in three-word phrases that the document has too, or else if those phrases cover `min_run` of its words without a
-    break. Case and punctuation are ignored. The index goes to the executors in shards of about `words_per_shard`, each
-    of which is one pass over the documents; shards do not change the result.
+    break. Case and punctuation are ignored. Executors build the index in shards of about `words_per_shard`, of which a
+    task holds one at a time. Each document is read and split once for all shards, and they do not change the result.
 
     An item of one or two words is matched exactly instead. It has leaked where it is a whole line of a document, or
     with `short_anywhere` wherever it occurs. `short_items` lists those items.
@@ -133,17 +208,13 @@ def find_leaks(
     texts = identified_texts(documents)
     encoded = materialize(_encoded(items))
     shards = -(-(encoded.agg(F.sum(F.size("terms"))).first()[0] or 0) // words_per_shard)
-    postings = materialize(_postings(encoded))
-    hits = [texts.sparkSession.createDataFrame([], HITS)] if shards == 0 else []
-    for shard in range(shards):
-        mine = F.pmod("entry", F.lit(shards)) == shard
-        tables = encoded.where(mine).orderBy("entry").toArrow(), postings.where(mine).toArrow()
-        if tables[0].num_rows:
-            hits.append(_search_shard(texts, *tables, min_score, min_overlap, halved, min_run))
+    hits = texts.sparkSession.createDataFrame([], HITS)
+    if shards:
+        hits = _search(texts, _stored_shards(encoded, shards), min_score, min_overlap, halved, min_run)
     if not (short := short_items(items).where("phrase <> ''")).isEmpty():
-        hits.append(_exact_matches(texts, materialize(short), short_anywhere))
+        hits = hits.unionByName(_exact_matches(texts, materialize(short), short_anywhere))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
-    return union_all(hits).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return hits.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def short_items(items: DataFrame) -> DataFrame:
@@ -207,39 +278,51 @@ def _postings(encoded: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(
+def _stored_shards(encoded: DataFrame, count: int) -> Callable[[], Iterable[Shard]]:
+    """Build the index into the shared folder, and return the function by which a task goes through its shards.
+
+    A single shard is broadcast, since it has at most a shard's words. Several are read from their files by the tasks.
+    """
+
+    def build(items: pa.Table, postings: pa.Table) -> pa.Table:
+        return pa.table({"packed": [Shard.of(items, postings).packed()]})
+
+    def read() -> Iterator[Shard]:
+        for system, path in map(systems.locate, paths):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                yield from map(Shard.unpacked, file.read()["packed"].to_pylist())
+
+    spark, shard = encoded.sparkSession, F.pmod("entry", F.lit(count))
+    sides = encoded, materialize(_postings(encoded))
+    items, postings = (side.withColumn("shard", shard).groupBy("shard") for side in sides)
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+        shards = materialize(items.cogroup(postings).applyInArrow(build, "packed binary"))
+    if count == 1:
+        only = spark.sparkContext.broadcast(Shard.unpacked(shards.first()["packed"]))
+        return lambda: [only.value]
+    systems, paths = FileSystems(spark), list(map(unquote, shards.inputFiles()))
+    return read
+
+
+def _search(
     texts: DataFrame,
-    items: pa.Table,
-    postings: pa.Table,
+    shards: Callable[[], Iterable[Shard]],
     min_score: float,
     min_overlap: float,
     halved: bool,
     min_run: int,
 ) -> DataFrame:
-    places = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
-    named, sections = np.unique((places << 32) | postings["section"].to_numpy(), return_inverse=True)
-    index = BlockMaxIndex.of(postings["term"].to_numpy().view(np.uint64), sections, postings["weight"].to_numpy())
-    item_of, item_ids, asked = (named >> 32).tolist(), items["item_id"].to_pylist(), items["n_asked"].to_pylist()
-    phrases = [sequence_hashes(terms.values.to_numpy().view(np.uint64), PHRASE_WORDS) for terms in items["terms"]]
+    names, held_slices = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"], HELD_SLICES
+
+    def leaks(shard: Shard, some: Tokenized) -> Iterator[tuple]:
+        for doc_id, item_id, score, run, whole, *overlaps in shard.retrieve(some, min_score):
+            if (whole if halved else min(overlaps)) >= min_overlap or run >= min_run:
+                yield doc_id, item_id, score, *overlaps
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"]).normalized()
-            vocabulary, ids, hits = words.vocabulary_hashes(), batch["doc_id"].to_pylist(), []
-            text_of, queries, terms = _passages(words, index.numbers(vocabulary)[words.codes])
-            retrieved: dict[int, dict[int, float]] = {}
-            for query, section, score in index.search(queries, terms, min_score):
-                scores = retrieved.setdefault(int(text_of[query]), {})
-                scores[item_of[section]] = max(score, scores.get(item_of[section], 0.0))
-            for text, scores in retrieved.items():
-                hashes = vocabulary[words.codes[words.bounds[text] : words.bounds[text + 1]]]
-                known = distinct(sequence_hashes(hashes, PHRASE_WORDS))
-                for item, score in scores.items() if len(known) else ():
-                    run, whole, *overlaps = _overlaps(phrases[item], asked[item], known)
-                    if (whole if halved else min(overlaps)) >= min_overlap or run >= min_run:
-                        hits.append((ids[text], item_ids[item], round(score, 9), *overlaps))
-            if hits:
-                names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
+        slices = map(Tokenized.of, text_slices(batches))
+        while held := list(islice(slices, held_slices)):
+            for hits in filter(None, (list(leaks(shard, some)) for shard in shards() for some in held)):
                 yield pa.record_batch([pa.array(column) for column in zip(*hits, strict=True)], names)
 
     return texts.mapInArrow(search, HITS)

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, skew_join
-from playmart.session import materialize
+from playmart.session import materialize, shuffle_tasks
 
 LETTER = r"\p{L}\p{M}"
 CHUNK_CHARS = 256
 SIEVE_SLOTS = 1 << 22
+BLOCK_ENTITIES = 64
 REMOVED = "<REDACTED>"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 
@@ -86,7 +87,8 @@ def revealing_terms(documents: DataFrame, strictness: float = 1.02, min_texts: i
     information, so nothing reveals it. A word that only ever stands inside email addresses is masked with them and is
     not listed. Null texts count as documents without terms.
 
-    A term is paired only with the entities that it would reveal if they met as often as their own counts allow.
+    A term is paired only with the entities that it would reveal if they met as often as their own counts allow. The
+    entities of a text, such as a directory, are cut into blocks of like counts, which different tasks work through.
     """
     texts = documents.select(_whole(F.col("text")).alias("text"))
     total, text = texts.count(), F.col("text")
@@ -109,7 +111,8 @@ def revealing_terms(documents: DataFrame, strictness: float = 1.02, min_texts: i
     frequencies = materialize(counted.join(_enclosed_terms(holders), ["term", "with_term"], "left_anti"))
     held = skew_join(words, frequencies, ["term"]).groupBy("holder")
     terms = held.agg(F.collect_list(F.struct("term", "with_term")).alias("terms"))
-    mentions = recurring.drop("terms").join(terms, "holder").select("copies", "terms", F.inline("entities"))
+    blocks = _entity_blocks(recurring.drop("terms").join(terms, "holder"), within_reach)
+    mentions = blocks.select("copies", "terms", F.inline("entities"))
     pairs = mentions.select("copies", "entity", "with_entity", F.inline(F.filter("terms", within_reach)))
     joint = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
         F.sum("copies").alias("both"), F.count("*").alias("texts")
@@ -130,10 +133,12 @@ def sanitise(documents: DataFrame, terms: DataFrame, taxonomy: DataFrame | None
     A null text has no spans and stays null, and a long one is searched whole. Every row gets a result, repeated or
     not, but one without a `doc_id` is searched for entities alone. An empty table gives no rows.
     """
-    rows = documents.select(F.struct(documents["*"]).alias("row"), "doc_id", _whole(F.col("text")).alias("text"))
-    held = lookup_join(_sieved_terms(rows.select("doc_id", "text"), terms), _replacements(terms, taxonomy), ["term"])
+    texts = documents.select("doc_id", _whole(F.col("text")).alias("text"))
+    held = lookup_join(_sieved_terms(texts, terms), _replacements(terms, taxonomy), ["term"])
     entries = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
-    listed = rows.join(materialize(held.groupBy("doc_id").agg(entries.alias("terms"))), "doc_id", "left")
+    rows = documents.select(F.struct(documents["*"]).alias("row"), "doc_id")
+    joined = rows.join(materialize(held.groupBy("doc_id").agg(entries.alias("terms"))), "doc_id", "left")
+    listed = joined.withColumn("text", _whole(F.col("row.text")))
 
     text, order = F.col("text"), {kind.name: place for place, kind in enumerate(KINDS)}
     entities = _entities(
@@ -169,7 +174,17 @@ def _recurring_entities(holders: DataFrame, total: int, min_texts: int) -> DataF
     informative = spread.where((F.col("texts") >= min_texts) & (F.col("with_entity") < total))
     entities = informative.groupBy("with_entity", "places").agg(F.min("entity").alias("entity")).drop("places")
     recurring = skew_join(mentions, entities, ["entity"]).groupBy("holder")
-    return recurring.agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+    return recurring.agg(F.sort_array(F.collect_list(F.struct("with_entity", "entity"))).alias("entities"))
+
+
+def _entity_blocks(holders: DataFrame, within_reach: Callable[[Column], Column]) -> DataFrame:
+    """The `entities` of each holder in blocks, with those `terms` that the block's most frequent entity can reach."""
+    starts = F.sequence(F.lit(1), F.size("entities"), F.lit(BLOCK_ENTITIES))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("entities", start, BLOCK_ENTITIES)))
+    blocks = holders.select("holder", "copies", "terms", cut.alias("block", "entities"))
+    bounded = blocks.withColumn("with_entity", F.array_max("entities.with_entity"))
+    reached = bounded.select("holder", "block", "copies", "entities", F.filter("terms", within_reach).alias("terms"))
+    return reached.repartition(shuffle_tasks(holders.sparkSession), "holder", "block")
 
 
 def _enclosed_terms(holders: DataFrame) -> DataFrame:

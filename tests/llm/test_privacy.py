@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from playmart.llm import queries
+from playmart.llm import privacy, queries
 from playmart.llm.privacy import CHUNK_CHARS, revealing_terms, sanitise
 from playmart.llm.tables import read_table
 from tests.llm import plain
@@ -136,6 +136,27 @@ def test_revealing_terms_equal_those_of_counting_every_pair(spark):
     assert_rows(found, list(expected.items()))
 
 
+def test_the_entities_of_a_directory_are_split_over_tasks(spark, monkeypatch):
+    cut, made = privacy._entity_blocks, []
+    monkeypatch.setattr(privacy, "_entity_blocks", lambda *given: made.append(cut(*given)) or made[-1])
+    names = ["name" + f"{number:04}".translate(str.maketrans("0123456789", "abcdefghij")) for number in range(2_000)]
+    entries = [f"{name} 10.0.{number // 250}.{number % 250}" for number, name in enumerate(names)]
+    texts = [f"{greeting} {entry}" for entry in entries for greeting in ("hello", "goodbye")] + [", ".join(entries)]
+    found = revealing_terms(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS))
+    assert_rows(found.select("term"), [(name,) for name in names])
+    work = made[0].selectExpr("spark_partition_id() AS task", "size(entities) * size(terms) AS pairs")
+    pairs = [row[1] for row in work.groupBy("task").sum("pairs").collect()]
+    assert max(pairs) < sum(pairs) / 2
+
+
+def test_a_text_is_shuffled_once_when_the_lists_of_terms_are_not_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents, terms = spark.createDataFrame([(1, "a b")], DOCUMENTS), spark.createDataFrame([("a",)], "term string")
+    sanitise(documents, terms).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(row|text)#", " ".join(shuffled)) == ["row"]
+
+
 def test_an_entity_of_every_document_is_revealed_by_nothing(spark):
     documents = spark.createDataFrame([(i, f"write to a@b.cc {i}") for i in range(5)], DOCUMENTS)
     assert revealing_terms(documents).collect() == []

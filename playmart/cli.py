@@ -322,9 +322,12 @@ def stream_logs(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table current from the requests that reach staging."""
+
+    def apply(warehouse: Warehouse, staged: DataFrame, load_id: str) -> None:
+        job(warehouse, snapshot.as_app_log(staged), load_id)
+
     job = loads.merge_facts(_staged(warehouse)[1]) if args.job == "songplays" else EVENT_JOBS[args.job]
-    events = snapshot.as_app_log(warehouse.read_stream(STAGING_EVENTS))
-    runner.start(warehouse, args.job, events, job, args.every).awaitTermination()
+    runner.follow(warehouse, args.job, STAGING_EVENTS, apply, args.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,6 +1,8 @@
 """Small control files on any file system that Hadoop can reach. Table data never passes through here."""
 
 import copy
+import json
+from collections.abc import Set
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,14 @@ class StoragePath:
         finally:
             stream.close()
 
+    def write_names(self, names: Set[str]) -> None:
+        self.write_text(json.dumps(sorted(names)))
+
+    def read_names(self) -> set[str] | None:
+        """What `write_names` wrote, or None if the file is missing or was cut short."""
+        text = self.read_text() if self.exists() else ""
+        return set(json.loads(text)) if text.endswith("]") else None
+
     def rename(self, target: "StoragePath") -> None:
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):

@@ -30,6 +30,7 @@ from playmart.sources.storage import StoragePath
 DEFINITION_FILE = "_table.json"
 FINISHED_FOLDER = "_finished"
 MERGED_FILE = "_merged.json"
+ORIGINS_FILE = "_origins.json"
 GENERATIONS_FOLDER = "_generations"
 PENDING_FOLDER = "_pending"
 JOURNALS_FOLDER = "_journals"
@@ -44,6 +45,7 @@ WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 # The load id of a stream's batch. Only a stream's latest batch can ever be written again.
 BATCH_ID = re.compile(r"stream\.(?P<stream>.+)\.(?P<number>[0-9]+)(?P<suffix>-\w+)?")
 COMPACTED = "compacted"
+REVISION = "revision"
 # A compacted load of this size is left alone by later compactions.
 SETTLED_ROWS = 1_000_000
 
@@ -216,9 +218,14 @@ class Warehouse:
             rows = rows.where(F.col(LOAD_ID).isNotNull())
         return rows if bookkeeping else rows.select(*table.columns)
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """The rows of each load, past and future, with their bookkeeping columns. Rewritten rows arrive again."""
-        return self.spark.readStream.table(self.sql_name(table))
+    def read_stream(self, table: Table, skipping: Set[str] = frozenset()) -> DataFrame:
+        """The rows of each load, past and future, with their bookkeeping columns and their load's `revision`.
+
+        Rewritten rows arrive again under a new revision. The files of the revisions in `skipping` are not opened.
+        """
+        revision = F.regexp_extract("_metadata.file_name", WRITE_ID.pattern, 0).alias(REVISION)
+        rows = self.spark.readStream.table(self.sql_name(table)).select("*", revision)
+        return rows.where(~F.col(REVISION).isin(sorted(skipping)))
 
     def read_days(self, table: Table, days: Set[int]) -> DataFrame:
         """The rows of some days of a table that is split by day. No other day's files are opened."""
@@ -267,6 +274,13 @@ class Warehouse:
         files = {load: (self._root / table.name / f"{LOAD_ID}={load}").any_child("part-") for load in self.loads(table)}
         return {load: WRITE_ID.search(name)[0] for load, name in sorted(files.items()) if name}
 
+    def compactions(self, table: Table) -> dict[str, set[str]]:
+        """The revision of each compacted load that has not been rewritten since, with the revisions merged into it."""
+        merged = [load for load in self.loads(table) if load.startswith(COMPACTED)]
+        folders = [self._root / table.name / f"{LOAD_ID}={load}" for load in merged]
+        notes = {folder.any_child("part-"): (folder / ORIGINS_FILE).read_names() for folder in folders}
+        return {WRITE_ID.search(name)[0]: origins for name, origins in notes.items() if name and origins}
+
     def loads(self, table: Table) -> set[str]:
         """The ids of the loads that have rows in the table."""
         return {partition[LOAD_ID] for partition in self.partitions(table)}
@@ -292,7 +306,7 @@ class Warehouse:
 
         Named loads stay apart, so that they can still be undone, and so do large results of earlier compactions,
         unless all streamed rows are to pass through `reduce`. Each stream's latest batch is noted along with the
-        merge, since a restart may offer it again.
+        merge, since a restart may offer it again. So is what was merged, which spares the table's readers a repeat.
         """
         loads = self.loads(table)
         if not (batches := set(filter(BATCH_ID.fullmatch, loads))):
@@ -301,12 +315,16 @@ class Warehouse:
         if earlier and not reduce:
             sizes = self.read_loads(table, earlier).groupBy(LOAD_ID).count().collect()
             earlier = {load for load, rows in sizes if rows < SETTLED_ROWS}
-        rows = self.read_loads(table, batches | earlier)
-        merged = (reduce(rows) if reduce else rows).withColumn(LOAD_ID, F.lit(f"{COMPACTED}.{new_load_id()}"))
+        taken, merged_id = batches | earlier, f"{COMPACTED}.{new_load_id()}"
+        origins = {revision for load, revision in self.revisions(table).items() if load in taken}
+        rows = self.read_loads(table, taken)
+        merged = (reduce(rows) if reduce else rows).withColumn(LOAD_ID, F.lit(merged_id))
         packed = merged.hint("rebalance", LOAD_ID)
         ordered = packed.sortWithinPartitions(LOAD_ID, table.dated_by) if table.dated_by else packed
         latest = _latest_batches(batches | set(self._merged_batches(table)))
-        self._patch(table, [{LOAD_ID: load} for load in batches | earlier], ordered, merged=latest)
+        self._patch(table, [{LOAD_ID: load} for load in taken], ordered, merged=latest)
+        if (folder := self._root / table.name / f"{LOAD_ID}={merged_id}").exists():
+            (folder / ORIGINS_FILE).write_names(origins)
 
     def rewrite(
         self, table: Table, partitions: list[Partition], rows: DataFrame, finishing: Sequence[str] = ()
@@ -407,13 +425,12 @@ class Warehouse:
 
     def note_pending(self, table: Table, load_ids: Set[str]) -> None:
         """Record which of the table's loads have yet to reach what is derived from it."""
-        (self._root / PENDING_FOLDER / table.name).write_text(json.dumps(sorted(load_ids)))
+        (self._root / PENDING_FOLDER / table.name).write_names(load_ids)
 
     def pending_loads(self, table: Table) -> set[str]:
         """The loads last noted as pending. Without a whole note, any load may be."""
-        note = self._root / PENDING_FOLDER / table.name
-        text = note.read_text() if note.exists() else ""
-        return set(json.loads(text)) if text.endswith("]") else self.loads(table)
+        noted = (self._root / PENDING_FOLDER / table.name).read_names()
+        return self.loads(table) if noted is None else noted
 
     def journal(self, topic: str) -> Journal:
         """A record that is kept beside the tables, and that no reset clears."""

@@ -31,7 +31,7 @@ SECTION_WORDS = 64
 SECTIONS_PER_BLOCK = 8
 PHRASE_WORDS = 3
 CELLS_PER_STEP = 1 << 15
-# A task splits so many slices of text into words before it passes the shards over them.
+# A task splits so many slices of text into words before it passes several shards over them.
 HELD_SLICES = 64
 HITS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -210,7 +210,8 @@ def find_leaks(
     shards = -(-(encoded.agg(F.sum(F.size("terms"))).first()[0] or 0) // words_per_shard)
     hits = texts.sparkSession.createDataFrame([], HITS)
     if shards:
-        hits = _search(texts, _stored_shards(encoded, shards), min_score, min_overlap, halved, min_run)
+        held_slices = HELD_SLICES if shards > 1 else 1
+        hits = _search(texts, _stored_shards(encoded, shards), held_slices, min_score, min_overlap, halved, min_run)
     if not (short := short_items(items).where("phrase <> ''")).isEmpty():
         hits = hits.unionByName(_exact_matches(texts, materialize(short), short_anywhere))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
@@ -307,12 +308,13 @@ def _stored_shards(encoded: DataFrame, count: int) -> Callable[[], Iterable[Shar
 def _search(
     texts: DataFrame,
     shards: Callable[[], Iterable[Shard]],
+    held_slices: int,
     min_score: float,
     min_overlap: float,
     halved: bool,
     min_run: int,
 ) -> DataFrame:
-    names, held_slices = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"], HELD_SLICES
+    names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
 
     def leaks(shard: Shard, some: Tokenized) -> Iterator[tuple]:
         for doc_id, item_id, score, run, whole, *overlaps in shard.retrieve(some, min_score):

@@ -1,8 +1,14 @@
 """Small numeric expressions."""
 
+import heapq
+import itertools
+from collections.abc import Set
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_RANGES = 32
+
 
 def is_finite(column: str) -> Column:
     """False for NaN and both infinities, null for null."""
@@ -13,3 +19,18 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     """Sum `amount`, optionally over some rows only; a sum of nothing is 0 rather than null."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+
+
+def is_among(column: str, values: Set[int | None]) -> Column:
+    """Whether an integer column holds one of the values, null included, in a form by which Parquet skips the rest.
+
+    The list itself skips row groups by their dictionaries. Pages are skipped only by ranges, so the values are also
+    covered by a few, cut at their widest gaps.
+    """
+    numbers, missing = sorted(values - {None}), F.isnull(column) & F.lit(None in values)
+    if not numbers:
+        return missing
+    cuts = heapq.nlargest(MAX_RANGES - 1, range(1, len(numbers)), key=lambda at: numbers[at] - numbers[at - 1])
+    runs = itertools.pairwise([0, *sorted(cuts), len(numbers)])
+    ranges = " OR ".join(f"`{column}` >= {numbers[low]}L AND `{column}` <= {numbers[end - 1]}L" for low, end in runs)
+    return missing | F.expr(f"`{column}` IN ({', '.join(f'{number}L' for number in numbers)}) AND ({ranges})")

@@ -1,32 +1,40 @@
 """Summaries that stay exact however late their input arrives.
 
 Distinct counts cannot be added up, so each such summary has a ledger: the few columns it needs from every delivery,
-split by the day of the event. But no listener's rows bear on another's share of a summary. So a delivery is recorded in
-the ledger, and only the entries of its own listeners are grouped again. After a stop the summary may hold any part of a
-delivery, and the next one then redoes the days in question from all their entries.
+split by the day of the event and stored in the order of listeners. No listener's rows bear on another's share of a
+summary. So a delivery is recorded in the ledger, its own listeners' entries are summarized with it and without it, and
+the difference is added to the summary. On days for which it brings only a few late rows, those entries are looked up.
+
+After a stop the summary may hold any part of a delivery, and the next one then redoes the days in question from all
+their entries.
 """
 
+import itertools
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence, Set
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import is_among
 from playmart.functions.times import DAY_MS, has_time, midnight_millis, on_days, utc_date
+from playmart.maintenance.deletion import with_key_in
 from playmart.maintenance.erasure import without_purged
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
 from playmart.plans import star
-from playmart.schemas import LOAD_ID, Table
+from playmart.schemas import CHANGE, LOAD_ID, Layout, Table
 from playmart.session import stored
-from playmart.sources.warehouse import Warehouse, new_load_id
+from playmart.sources.warehouse import Partition, Warehouse, in_partitions, netted, new_load_id
 
 Summarize = Callable[[DataFrame], DataFrame]
 
 MAX_LOADS_PER_DAY = 16
+# The most listeners that a delivery looks up by id. Its busier days are scanned instead, to the same result.
+MAX_LOOKUPS = 4096
+BY_LISTENER = Layout(sorted_by=("userid", "ts"))
 
 DAILY_PLAYS_LEDGER = Table(
     "daily_plays_ledger",
@@ -39,6 +47,7 @@ DAILY_PLAYS_LEDGER = Table(
         "ts": "bigint",
     },
     day="play_date",
+    layout=BY_LISTENER,
 )
 
 DAILY_PLAYS = Table(
@@ -56,54 +65,85 @@ class Scope:
     warehouse: Warehouse
     days: set[int]
 
-    def read(self, table: Table, days: Set[int]) -> DataFrame:
-        """The table's rows of these days that are in scope, with their bookkeeping columns."""
-        return self.warehouse.read(table, bookkeeping=True).where(on_days(table.day, days))
+    def read(self, table: Table, reach: int = 0) -> DataFrame:
+        """The stored rows in scope, and those up to `reach` days from them, with their bookkeeping columns."""
+        return self.warehouse.read(table, bookkeeping=True).where(on_days(table.day, _around(self.days, reach)))
+
+    def entries(self, ledger: Table, reach: int = 0) -> AbstractContextManager[DataFrame]:
+        """Like `read`, for the rows that `update` and `totals` take."""
+        return nullcontext(self.read(ledger, reach))
 
-    def entries(self, ledger: Table, days: Set[int]) -> AbstractContextManager[DataFrame]:
-        """Like `read`, for the rows that `totals` takes."""
-        return nullcontext(self.read(ledger, days))
+    def update(self, table: Table, entries: DataFrame, summarize: Summarize, days: Set[int]) -> None:
+        """Bring `days` of a signed table up to date. `summarize` gives the distinct rows that entries have on them."""
+        rows = _signed(table, summarize(entries), 1)
+        if outdated := _partitions_on(self.warehouse, table, days):
+            self.warehouse.rewrite(table, outdated, rows.withColumn(LOAD_ID, F.lit(new_load_id())))
+        else:
+            self.warehouse.append(table, rows)
 
-    def completed(self, table: Table, rows: DataFrame, days: Set[int]) -> DataFrame:
-        """Whole days of a table that names listeners, given its new `rows` in scope."""
-        return rows
+    def contenders(self, table: Table, ranking: Table, days: Set[int]) -> DataFrame:
+        """After an `update` of a table of counts, those of its rows that can belong in the `ranking` of the largest."""
+        return self.warehouse.read_days(table, days)
 
-    def totals(
-        self, table: Table, entries: DataFrame, summarize: Summarize, counts: Sequence[str], days: Set[int]
-    ) -> DataFrame:
+    def totals(self, table: Table, entries: DataFrame, summarize: Summarize, counts: Sequence[str]) -> DataFrame:
         """Whole days of a table whose `counts` add up over listeners, given the `entries` in scope."""
         return summarize(entries)
 
 
 @dataclass(frozen=True)
 class LoadScope(Scope):
-    """Only the rows whose `key` is among those `touched` by one load; the summary is right for all earlier loads."""
+    """Only the rows whose `key` is among those `touched` by one load; the summary is right for all earlier loads.
+
+    On its `quiet_days` the load has rows of none but the `stragglers`, so only theirs are read there. Each listener is
+    thus seen whole near the load's rows. What is seen in part lies further off, and cancels out of the difference.
+    """
 
     load_id: str
     key: Column
     touched: DataFrame
+    quiet_days: set[int]
+    stragglers: set[int | None]
+    # Not the load's own id: a load repeated after a merge changes nothing, and must not replace what it changed before.
+    change_id: str = field(default_factory=new_load_id)
+
+    def read(self, table: Table, reach: int = 0) -> DataFrame:
+        rows, busy = self.warehouse.read(table, bookkeeping=True), _around(self.days - self.quiet_days, reach)
+        looked_up = on_days(table.day, _around(self.quiet_days, reach) - busy) & is_among("userid", self.stragglers)
+        # Two scans, since a single one could not hand the listeners to Parquet for some days alone.
+        return with_key_in(rows.where(on_days(table.day, busy)).union(rows.where(looked_up)), self.key, self.touched)
+
+    def entries(self, ledger: Table, reach: int = 0) -> AbstractContextManager[DataFrame]:
+        return stored(self.read(ledger, reach))
+
+    def update(self, table: Table, entries: DataFrame, summarize: Summarize, days: Set[int]) -> None:
+        changes = _signed(table, summarize(entries), 1).union(_signed(table, summarize(self._earlier(entries)), -1))
+        self.warehouse.append(table, netted(table, changes), self.change_id)
+
+    def contenders(self, table: Table, ranking: Table, days: Set[int]) -> DataFrame:
+        """A load only raises counts, so a row that neither led nor changed cannot lead now."""
+        key = F.xxhash64(*(name for name in table.columns if name != table.signed))
+        leading, raised = self.warehouse.read_days(ranking, days), self.warehouse.read_loads(table, {self.change_id})
+        changes = self.warehouse.read(table, bookkeeping=True).where(on_days(table.day, days))
+        return netted(table, with_key_in(changes, key, leading.select(key).union(raised.select(key))))
+
+    def totals(self, table: Table, entries: DataFrame, summarize: Summarize, counts: Sequence[str]) -> DataFrame:
+        taken_back = summarize(self._earlier(entries)).withColumns({name: -F.col(name) for name in counts})
+        terms = union_all([self.warehouse.read_days(table, self.days), taken_back, summarize(entries)])
+        groups = terms.groupBy(*(name for name in table.columns if name not in counts))
+        return groups.agg(*(F.sum(name).alias(name) for name in counts))
 
-    def read(self, table: Table, days: Set[int]) -> DataFrame:
-        return self._joined(super().read(table, days), "left_semi")
+    def _earlier(self, entries: DataFrame) -> DataFrame:
+        return entries.where(~F.col(LOAD_ID).isin(self.load_id, self.change_id))
 
-    def entries(self, ledger: Table, days: Set[int]) -> AbstractContextManager[DataFrame]:
-        return stored(self.read(ledger, days))
 
-    def completed(self, table: Table, rows: DataFrame, days: Set[int]) -> DataFrame:
-        others = self._joined(self.warehouse.read_days(table, days).withColumnRenamed("user_id", "userid"), "left_anti")
-        return rows.select(*table.columns).union(others)
+def _around(days: Set[int], reach: int) -> set[int]:
+    return {day + shift for day in days for shift in range(-reach, reach + 1)}
 
-    def totals(
-        self, table: Table, entries: DataFrame, summarize: Summarize, counts: Sequence[str], days: Set[int]
-    ) -> DataFrame:
-        counted = summarize(entries.where(F.col(LOAD_ID) != self.load_id))
-        taken_back = counted.withColumns({name: -F.col(name) for name in counts})
-        terms = union_all([self.warehouse.read_days(table, days), taken_back, summarize(entries)])
-        groups = terms.groupBy(*(name for name in table.columns if name not in counts))
-        return groups.agg(*(F.sum(name).alias(name) for name in counts))
 
-    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows.withColumn("key", self.key), self.touched, ["key"], how).drop("key")
+def _signed(table: Table, rows: DataFrame, sign: int) -> DataFrame:
+    """Rows of a signed table as the changes that add them, or with a `sign` of -1 take them away."""
+    amount = F.lit(1) if table.signed == CHANGE else F.col(table.signed)
+    return rows.select(*table.columns).withColumn(table.signed, sign * amount)
 
 
 @contextmanager
@@ -120,6 +160,9 @@ def recorded(
     The block gets the scope to redo: as a rule the delivery's listeners, narrowed by `per` to those of their entries
     that can bear on the same counts. A summary that is missing is created, and rebuilt from the whole ledger.
     """
+    signed = [table for table in summaries if table.signed]
+    if outdated := [table.name for table in signed if warehouse.definition(table).signed != table.signed]:
+        raise ValueError(f"Not stored as changes: {', '.join(outdated)}. Drop them; the next delivery rebuilds them")
     load_id = load_id or new_load_id()
     warehouse.create(ledger)
     earlier = warehouse.partitions(ledger)
@@ -129,31 +172,63 @@ def recorded(
     warehouse.create(*summaries)
     filed = without_purged(warehouse, rows.where(has_time()), "userid").withColumn(ledger.day, utc_date("ts"))
     warehouse.append(ledger, filed.select(*ledger.columns), load_id)
-    partitions = warehouse.partitions(ledger)
-    days = {each[ledger.day] for each in earlier + partitions if each[LOAD_ID] in pending | {load_id}}
+    partitions = earlier + warehouse.partitions(ledger)
+    days = {_day_number(each[ledger.day]) for each in partitions if each[LOAD_ID] in pending | {load_id}}
     if pending or load_id in known or not known:
-        yield Scope(warehouse, _numbers(days))
+        yield Scope(warehouse, days)
     else:
         # A hash matches nulls too, and a collision merely brings more rows into scope.
-        key = F.xxhash64("userid", *per)
-        delivered = warehouse.read(ledger, bookkeeping=True).where(F.col(LOAD_ID) == load_id)
+        key, delivered = F.xxhash64("userid", *per), warehouse.read_loads(ledger, {load_id})
         with stored(delivered.select(key.alias("key")).distinct()) as touched:
-            yield LoadScope(warehouse, _numbers(days), load_id, key, touched)
+            yield LoadScope(warehouse, days, load_id, key, touched, *_quietest(delivered, ledger.day))
     warehouse.note_pending(ledger, set())
-    _merge_crowded(warehouse, ledger, [partition for partition in partitions if partition[ledger.day] in days])
+    for table in (ledger, *signed):
+        _merge_crowded(warehouse, table)
+
+
+def _quietest(delivered: DataFrame, day: str) -> tuple[set[int], set[int | None]]:
+    """The days of a delivery with the fewest listeners, and those listeners, who are at most MAX_LOOKUPS in all."""
+    counts = delivered.select(F.unix_date(day).alias(day), "userid").distinct().groupBy(day).count().collect()
+    ordered = sorted((listeners, number) for number, listeners in counts)
+    running = itertools.accumulate(listeners for listeners, _ in ordered)
+    days = {number for (_, number), listeners in zip(ordered, running, strict=True) if listeners <= MAX_LOOKUPS}
+    return days, {row.userid for row in delivered.where(on_days(day, days)).select("userid").distinct().collect()}
+
+
+def _merge_crowded(warehouse: Warehouse, table: Table) -> None:
+    """Merge the smaller loads of each day that has gathered many, so that partitions do not grow with deliveries."""
+    loads = Counter(partition[table.day] for partition in warehouse.partitions(table))
+    sizes: dict[str, dict[str, int]] = {day: {} for day, count in loads.items() if count > MAX_LOADS_PER_DAY}
+    if not sizes:
+        return
+    crowded = warehouse.read(table, bookkeeping=True).where(on_days(table.day, set(map(_day_number, sizes))))
+    for day, load, count in crowded.groupBy(F.col(table.day).cast("string"), LOAD_ID).count().collect():
+        sizes[day][load] = count
+    taken = [{table.day: day, LOAD_ID: load} for day in sizes for load in loads_to_merge(sizes[day])]
+    rows = crowded.where(in_partitions(table, taken))
+    merged = netted(table, rows) if table.signed else rows.drop(LOAD_ID).distinct()
+    warehouse.rewrite(table, taken, merged.withColumn(LOAD_ID, F.lit(new_load_id())))
+
+
+def loads_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """Which loads of a crowded day to merge, given their rows: all but those that outweigh the smaller ones together.
+
+    So a row's load doubles whenever it is rewritten, and late rows never cause a large day to be copied. At most half
+    of MAX_LOADS_PER_DAY are spared, which leaves room for the next deliveries.
+    """
+    loads = sorted(sizes, key=lambda load: (sizes[load], load))
+    for _ in range(MAX_LOADS_PER_DAY // 2):
+        if sizes[loads[-1]] > sum(sizes[load] for load in loads[:-1]):
+            loads.pop()
+    return loads
 
 
-def _merge_crowded(warehouse: Warehouse, ledger: Table, partitions: list[dict[str, str]]) -> None:
-    """Merge the loads of each day that has gathered many, so that the partitions do not grow with the deliveries."""
-    loads = Counter(partition[ledger.day] for partition in partitions)
-    if crowded := {day for day, count in loads.items() if count > MAX_LOADS_PER_DAY}:
-        # Summaries count distinct rows, so a stop between these two steps does no harm.
-        warehouse.append(ledger, warehouse.read_days(ledger, _numbers(crowded)).distinct())
-        warehouse.drop_partitions(ledger, [partition for partition in partitions if partition[ledger.day] in crowded])
+def _partitions_on(warehouse: Warehouse, table: Table, days: Set[int]) -> list[Partition]:
+    return [each for each in warehouse.partitions(table) if _day_number(each[table.day]) in days]
 
 
-def _numbers(days: set[str]) -> set[int]:
-    return {midnight_millis(date.fromisoformat(day)) // DAY_MS for day in days}
+def _day_number(day: str) -> int:
+    return midnight_millis(date.fromisoformat(day)) // DAY_MS
 
 
 def refresh_daily_plays(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> set[int]:
@@ -169,6 +244,6 @@ def summarize_days(scope: Scope, clearing: Set[int] = frozenset()) -> None:
         plays = entries.select(*DAILY_PLAYS_LEDGER.columns).distinct().groupBy("play_date", "artist")
         return plays.agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
 
-    with scope.entries(DAILY_PLAYS_LEDGER, scope.days) as entries:
-        summary = scope.totals(DAILY_PLAYS, entries, count, ["plays", "listeners"], scope.days)
+    with scope.entries(DAILY_PLAYS_LEDGER) as entries:
+        summary = scope.totals(DAILY_PLAYS, entries, count, ["plays", "listeners"])
         scope.warehouse.replace_days(DAILY_PLAYS, summary, clearing)

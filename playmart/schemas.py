@@ -10,6 +10,7 @@ LOAD_ID = "load_id"
 SOURCE_FILE = "source_file"
 STAGED_ON = "staged_on"
 STARTED_ON = "started_on"
+CHANGE = "change"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,8 @@ class Table:
     by_load: whether each load is stored as a partition of its own, which lets it be repeated safely.
     traced: whether each row remembers the file it came from and the day it was staged.
     dated_by: a timestamp column whose date is stored too, since Spark can skip Parquet files only by the latter.
+    signed: makes each load a list of changes. This column is summed over the rows that agree in all others, and a row
+        whose sum is 0 is gone. It is a declared count, or else CHANGE: 1 for a row that comes and -1 for one that goes.
     layout: applies when the table is created. From then on the recorded one does.
     """
 
@@ -55,6 +58,7 @@ class Table:
     by_load: bool = True
     traced: bool = False
     dated_by: str | None = None
+    signed: str | None = None
     layout: Layout = field(default=Layout(), compare=False)
 
     def width(self, column: str) -> int | None:
@@ -73,6 +77,8 @@ class Table:
             types |= {SOURCE_FILE: "string", STAGED_ON: "date"}
         if self.dated_by:
             types[STARTED_ON] = "date"
+        if self.signed:
+            types[self.signed] = "bigint"
         data = [name for name in types if name not in (self.day, LOAD_ID)]
         return {name: types[name] for name in data + self.partition_columns}
 

@@ -83,6 +83,12 @@ def in_partitions(table: Table, partitions: list[Partition]) -> Column:
     return F.concat_ws("/", *_partition_values(table)).isin(names)
 
 
+def netted(table: Table, changes: DataFrame) -> DataFrame:
+    """What some changes to a signed table come to: each row once with its sum, and none whose changes cancel."""
+    rows = changes.groupBy(*(name for name in table.columns if name != table.signed))
+    return rows.agg(F.sum(table.signed).alias(table.signed)).where(F.col(table.signed) != 0)
+
+
 def _partition_values(table: Table) -> list[Column]:
     texts = {name: F.col(name).cast("string") for name in table.partition_columns}
     return [F.coalesce(text, F.lit(NULL_PARTITION)).alias(name) for name, text in texts.items()]
@@ -210,13 +216,18 @@ class Warehouse:
         return dict(properties).get(KEY_PROPERTY)
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
-        """The table's current rows; with `bookkeeping` also the columns stored beside the declared ones."""
+        """The table's current rows; with `bookkeeping` the rows as stored, with the columns beside the declared ones.
+
+        The changes of a signed table are netted. A filter on the result still skips days and files.
+        """
         self.spark.catalog.refreshTable(self.sql_name(table))
         rows = self.spark.table(self.sql_name(table))
         if table.by_load:
             # True of every row. Spark measures a partitioned table only when pruning it, and else assumes it is huge.
             rows = rows.where(F.col(LOAD_ID).isNotNull())
-        return rows if bookkeeping else rows.select(*table.columns)
+        if bookkeeping:
+            return rows
+        return (netted(table, rows) if table.signed else rows).select(*table.columns)
 
     def read_stream(self, table: Table, skipping: Set[str] = frozenset()) -> DataFrame:
         """The rows of each load, past and future, with their bookkeeping columns and their load's `revision`.
@@ -504,7 +515,10 @@ class Warehouse:
         if layout.distributed_by:
             rows = rows.withColumn("_slice", F.pmod(F.hash(*layout.distributed_by), F.lit(layout.slices)))
             places.append("_slice")
-        if places:
+        if table.day and layout.sorted_by and not layout.distributed_by:
+            # Each file of a large day takes a range of its own, so that a lookup skips the others.
+            rows = rows.repartitionByRange(table.day, *layout.sorted_by)
+        elif places:
             # Few files per day or slice, while one too large for a task is still split.
             rows = rows.hint("rebalance", *places).drop("_slice")
         if counter:

@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import ADVERT, UPGRADE_DONE, on_page, present
 from playmart.functions.times import DAY_MS, HOUR_MS, exact_timestamp, floor_div, on_days, utc_date
-from playmart.maintenance.ledger import Scope, recorded
+from playmart.maintenance.ledger import BY_LISTENER, Scope, recorded
 from playmart.operators.sequences import Running, merge_spans, scan
 from playmart.plans import star
-from playmart.schemas import LOAD_ID, Table
-from playmart.sources.warehouse import Warehouse, day_numbers
+from playmart.schemas import CHANGE, LOAD_ID, Layout, Table
+from playmart.sources.warehouse import Warehouse, netted
 
 SILENCE_MS = HOUR_MS // 2
 ADVERT_EFFECT_MS = HOUR_MS
 
-SESSION_LEDGER = Table("sessions_ledger", {"userid": "bigint", "ts": "bigint", "play_date": "date"}, day="play_date")
+SESSION_LEDGER = Table(
+    "sessions_ledger", {"userid": "bigint", "ts": "bigint", "play_date": "date"}, day="play_date", layout=BY_LISTENER
+)
 # Sessions as each day sees them on its own, that is, cut at midnight.
 SESSION_PARTS = Table(
     "session_parts",
     {"userid": "bigint", "first_ts": "bigint", "last_ts": "bigint", "plays": "bigint", "play_date": "date"},
     day="play_date",
-    by_load=False,
+    signed=CHANGE,
+    layout=Layout(sorted_by=("userid",)),
 )
 LISTENING_SESSIONS = Table(
     "listening_sessions",
@@ -32,11 +35,14 @@ LISTENING_SESSIONS = Table(
         "start_date": "date",
     },
     day="start_date",
-    by_load=False,
+    signed=CHANGE,
 )
 
 UPGRADE_LEDGER = Table(
-    "upgrades_ledger", {"userid": "bigint", "ts": "bigint", "page": "string", "event_date": "date"}, day="event_date"
+    "upgrades_ledger",
+    {"userid": "bigint", "ts": "bigint", "page": "string", "event_date": "date"},
+    day="event_date",
+    layout=BY_LISTENER,
 )
 ADVERT_UPGRADES = Table(
     "advert_upgrades",
@@ -48,7 +54,7 @@ ADVERT_UPGRADES = Table(
         "event_date": "date",
     },
     day="event_date",
-    by_load=False,
+    signed=CHANGE,
 )
 
 
@@ -56,47 +62,42 @@ def cut_listening_sessions(warehouse: Warehouse, events: DataFrame, load_id: str
     """Keep in `listening_sessions` each listener's runs of plays without more than half an hour of silence.
 
     The batch's listeners have their touched days cut into sessions afresh. Parts near midnight are then joined across
-    days, since a late play can bridge two sessions of any length, and only the days on which a changed session starts
-    are rewritten.
+    days, since a late play can bridge two sessions of any length. Only the sessions that come or go are written.
     """
     plays = star.plays(events).where(present("userid"))
     with recorded(warehouse, SESSION_LEDGER, [SESSION_PARTS, LISTENING_SESSIONS], plays, load_id) as scope:
-        _cut_days(scope)
+        with scope.entries(SESSION_LEDGER) as entries:
+            scope.update(SESSION_PARTS, entries, _parts, scope.days)
         _join_days(scope)
 
 
-def _cut_days(scope: Scope) -> None:
+def _parts(entries: DataFrame) -> DataFrame:
     # The plays of one half hour always belong together, which leaves at most 48 spans per listener and day.
-    half_hours = (
-        scope.read(SESSION_LEDGER, scope.days)
-        .groupBy("userid", "play_date", floor_div("ts", SILENCE_MS))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_distinct("ts").alias("plays"))
+    half_hours = entries.groupBy("userid", "play_date", floor_div("ts", SILENCE_MS)).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_distinct("ts").alias("plays")
     )
-    parts = merge_spans(half_hours, ["userid", "play_date"], SILENCE_MS)
-    scope.warehouse.replace_days(SESSION_PARTS, scope.completed(SESSION_PARTS, parts, scope.days))
+    return merge_spans(half_hours, ["userid", "play_date"], SILENCE_MS)
 
 
 def _join_days(scope: Scope) -> None:
-    days, joined = scope.days, _join_across_midnights(scope)
-    spanned = F.sequence(floor_div("first_ts", DAY_MS), floor_div("last_ts", DAY_MS))
-    changed = joined.where(F.exists(spanned, lambda day: day.isin(sorted(days))))
+    reach, spans = _spanned_days(scope)
+    changed = {first for first, last in spans if not scope.days.isdisjoint(range(first, last + 1))}
     # A session that began just after a touched day may now be the tail of an earlier one.
-    start_days = days | {day + 1 for day in days} | day_numbers(changed, utc_date("first_ts"))
-    sessions = (
-        scope.read(SESSION_PARTS, start_days)
-        .where(~_near_midnight())
-        .drop("play_date")
-        .unionByName(joined.where(floor_div("first_ts", DAY_MS).isin(sorted(start_days))))
-        .select(
+    start_days = scope.days | {day + 1 for day in scope.days} | changed
+
+    def sessions(changes: DataFrame) -> DataFrame:
+        whole = netted(SESSION_PARTS, changes.where(~_near_midnight())).drop("play_date", CHANGE)
+        found = whole.unionByName(_joined_across_midnights(changes)).select(
             F.col("userid").alias("user_id"),
             exact_timestamp("first_ts").alias("session_start"),
             exact_timestamp("last_ts").alias("session_end"),
             "plays",
             utc_date("first_ts").alias("start_date"),
         )
-    )
-    whole_days = scope.completed(LISTENING_SESSIONS, sessions, start_days)
-    scope.warehouse.replace_days(LISTENING_SESSIONS, whole_days, clearing=start_days)
+        return found.where(on_days("start_date", start_days))
+
+    with scope.entries(SESSION_PARTS, reach) as parts:
+        scope.update(LISTENING_SESSIONS, parts, sessions, start_days)
 
 
 def _near_midnight() -> Column:
@@ -104,19 +105,22 @@ def _near_midnight() -> Column:
     return (F.pmod("first_ts", F.lit(DAY_MS)) < SILENCE_MS) | (F.pmod("last_ts", F.lit(DAY_MS)) >= DAY_MS - SILENCE_MS)
 
 
-def _join_across_midnights(scope: Scope) -> DataFrame:
-    """The sessions near midnight around the days, reading only as much history as the longest of them calls for.
+def _joined_across_midnights(changes: DataFrame) -> DataFrame:
+    return merge_spans(netted(SESSION_PARTS, changes.where(_near_midnight())), ["userid"], SILENCE_MS)
+
+
+def _spanned_days(scope: Scope) -> tuple[int, list[tuple[int, int]]]:
+    """How many days to read around those in scope, and the distinct first and last days of the sessions near midnight.
 
     The days read reach further than any session found in them is long, so none that matters is cut off.
     """
     midnights = 1
     while True:
-        around = {day + shift for day in scope.days for shift in range(-midnights - 1, midnights + 3)}
-        parts = scope.read(SESSION_PARTS, around).where(_near_midnight())
-        joined = merge_spans(parts, ["userid"], SILENCE_MS)
-        longest = joined.agg(F.max(floor_div("last_ts", DAY_MS) - floor_div("first_ts", DAY_MS))).first()[0] or 0
+        joined = _joined_across_midnights(scope.read(SESSION_PARTS, midnights + 2))
+        spans = joined.select(floor_div("first_ts", DAY_MS), floor_div("last_ts", DAY_MS)).distinct().collect()
+        longest = max((last - first for first, last in spans), default=0)
         if longest <= midnights:
-            return joined
+            return midnights + 2, spans
         midnights = 2 * longest
 
 
@@ -127,12 +131,13 @@ def match_advert_upgrades(warehouse: Warehouse, events: DataFrame, load_id: str)
     """
     relevant = events.where(present("userid") & (on_page(ADVERT) | on_page(UPGRADE_DONE)))
     with recorded(warehouse, UPGRADE_LEDGER, [ADVERT_UPGRADES], relevant, load_id) as scope:
-        _match_upgrades(scope)
+        days = scope.days | {day + 1 for day in scope.days}
+        with scope.entries(UPGRADE_LEDGER, reach=1) as entries:
+            scope.update(ADVERT_UPGRADES, entries, lambda rows: _upgrades(rows, days), days)
 
 
-def _match_upgrades(scope: Scope) -> None:
-    upgrade_days = scope.days | {day + 1 for day in scope.days}
-    requests = scope.read(UPGRADE_LEDGER, upgrade_days | {day - 1 for day in scope.days}).drop(LOAD_ID).distinct()
+def _upgrades(entries: DataFrame, upgrade_days: set[int]) -> DataFrame:
+    requests = entries.drop(LOAD_ID).distinct()
 
     def mark(delay: int, change: int) -> Column:
         return F.struct((F.col("ts") + delay).alias("ts"), F.lit(change).alias("change"))
@@ -146,11 +151,10 @@ def _match_upgrades(scope: Scope) -> None:
     upgrades = scan(requests.select("userid", "event_date", F.inline(marks)), ["userid"], running).where(
         (F.col("change") == 0) & on_days("event_date", upgrade_days)
     )
-    matched = upgrades.select(
+    return upgrades.select(
         F.col("userid").alias("user_id"),
         exact_timestamp(F.col("ts") - 1).alias("upgraded_at"),
         F.coalesce("adverts", F.lit(0)).alias("adverts"),
         F.when(F.col("adverts") > 0, exact_timestamp("last_advert")).alias("last_advert_at"),
         "event_date",
     )
-    scope.warehouse.replace_days(ADVERT_UPGRADES, scope.completed(ADVERT_UPGRADES, matched, upgrade_days))

@@ -1,4 +1,4 @@
-"""Counts over fixed and sliding windows of time. Each batch recounts only its own listeners."""
+"""Counts over fixed and sliding windows of time. Each batch recounts only its own listeners, and adds the changes."""
 
 from collections.abc import Set
 
@@ -16,11 +16,10 @@ from playmart.functions.times import (
     hour_timestamp,
     utc_date,
 )
-from playmart.maintenance.ledger import Scope, recorded
+from playmart.maintenance.ledger import BY_LISTENER, Scope, recorded
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
-from playmart.schemas import Table
-from playmart.session import cached
+from playmart.schemas import CHANGE, Table
 from playmart.sources.warehouse import Warehouse
 
 ALLOWED_DAYS_LATE = 2
@@ -33,8 +32,9 @@ PLAY = {
 }
 DELIVERED_PLAY = {**PLAY, "log_date": "date", "play_date": "date"}
 
-HOURLY_LEDGER = Table("hourly_plays_ledger", DELIVERED_PLAY, day="play_date")
-LATE_PLAYS = Table("late_plays", DELIVERED_PLAY, day="play_date", by_load=False)
+HOURLY_LEDGER = Table("hourly_plays_ledger", DELIVERED_PLAY, day="play_date", layout=BY_LISTENER)
+LATE_PLAYS = Table("late_plays", DELIVERED_PLAY, day="play_date", signed=CHANGE)
+# A day of this table or of `trending_artists` has a few dozen rows at any size, and is simply written again.
 HOURLY_PLAYS = Table(
     "hourly_plays",
     {
@@ -50,14 +50,17 @@ HOURLY_PLAYS = Table(
 )
 
 TRENDING_LEDGER = Table(
-    "trending_ledger", {"ts": "bigint", "artist": "string", "userid": "bigint", "play_date": "date"}, day="play_date"
+    "trending_ledger",
+    {"ts": "bigint", "artist": "string", "userid": "bigint", "play_date": "date"},
+    day="play_date",
+    layout=BY_LISTENER,
 )
 # The listeners of every artist in every window, of which `trending_artists` shows the leaders.
 AUDIENCES = Table(
     "trending_audiences",
     {"window_start": "timestamp_ntz", "artist": "string", "listeners": "bigint", "start_date": "date"},
     day="start_date",
-    by_load=False,
+    signed="listeners",
 )
 TRENDING = Table(
     "trending_artists",
@@ -84,11 +87,10 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, load_id: str) ->
 
 
 def summarize_hours(scope: Scope, clearing: Set[int] = frozenset()) -> None:
-    warehouse, days = scope.warehouse, scope.days
-    with scope.entries(HOURLY_LEDGER, days) as entries, cached(_first_deliveries(entries)) as plays:
-        counts = scope.totals(HOURLY_PLAYS, entries, _hour_counts, ["plays", "listeners", "late_plays"], days)
-        warehouse.replace_days(HOURLY_PLAYS, counts, clearing)
-        warehouse.replace_days(LATE_PLAYS, scope.completed(LATE_PLAYS, plays.where(_is_late()), days), clearing=days)
+    with scope.entries(HOURLY_LEDGER) as entries:
+        counts = scope.totals(HOURLY_PLAYS, entries, _hour_counts, ["plays", "listeners", "late_plays"])
+        scope.warehouse.replace_days(HOURLY_PLAYS, counts, clearing)
+        scope.update(LATE_PLAYS, entries, lambda rows: _first_deliveries(rows).where(_is_late()), scope.days)
 
 
 def _first_deliveries(entries: DataFrame) -> DataFrame:
@@ -131,8 +133,8 @@ def summarize_trends(scope: Scope, clearing: Set[int] = frozenset()) -> None:
         )
 
     warehouse.create(AUDIENCES)
-    with scope.entries(TRENDING_LEDGER, start_days | {day + 1 for day in scope.days}) as entries:
-        warehouse.replace_days(AUDIENCES, scope.totals(AUDIENCES, entries, count, ["listeners"], start_days), clearing)
-    audiences = warehouse.read_days(AUDIENCES, start_days)
+    with scope.entries(TRENDING_LEDGER, reach=1) as entries:
+        scope.update(AUDIENCES, entries, count, start_days)
+    audiences = scope.contenders(AUDIENCES, TRENDING, start_days)
     leaders = top_per_group(audiences, ["window_start"], [F.desc("listeners"), "artist"], TRENDING_ARTISTS)
     warehouse.replace_days(TRENDING, leaders, clearing)

@@ -6,15 +6,15 @@ either half of a rotated space, so all that a vector passes are listed by scorin
 rest (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching", SODA 2016).
 
 The number of filters grows with the table, which keeps their lists equally short at any size. A vector is in some
-thirty lists, so these are first searched by short sign sketches. Whole vectors go only to the lists in which they may
-have a partner. There they are compared exactly, and a pair counts under the first filter that it shares.
+thirty lists, so these are first searched by short sign sketches. A pair counts under the first filter that it shares,
+and a whole vector goes only to the lists in which it first meets a likely partner. There they are compared exactly.
 
 Learned embeddings tend to share a direction, and would all pass the filters near it. So filters and sketches see the
 vectors from a center inside their cloud. Distances stay as they are, and the wider angles are allowed for.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -43,6 +43,10 @@ MIN_SQUARED_RADIUS = 0.01
 # The codes are sized for this share of the vectors, so that a few near the center do not make all others dear.
 OUTER_SHARE = 0.95
 SCORES_PER_STEP = 1 << 20
+TILE = ("filter", "low", "high")
+
+# Takes members and two sets of their row numbers, and says for each combination whether the two are similar.
+PairTest = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -150,7 +154,8 @@ def near_duplicates(
     sizes = filtered.select(F.explode("filters").alias("filter")).groupBy("filter").count()
     blocks = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("int").alias("blocks")
     crowded = materialize(sizes.select("filter", blocks).where("blocks > 1"))
-    found = materialize(_local_links(materialize(_promising(filtered, crowded)), crowded, min_cosine))
+    meetings = materialize(_first_meetings(_tiles(materialize(_promising(filtered, crowded)), crowded)))
+    found = materialize(_local_links(meetings.join(originals.drop("digest"), "id"), min_cosine))
     links = materialize(found.where("id <> root").selectExpr("id AS src", "root AS dst").distinct())
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = originals.join(degrees, "id", "left").join(components(links), "id", "left")
@@ -235,56 +240,88 @@ def _with_filters(originals: DataFrame, min_cosine: float, shared_filters: float
     return rows.mapInArrow(decode, schema)
 
 
+def _similar_sketches(members: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Whether the sketches let each of the members numbered `rows` link with each of those numbered `columns`."""
+    words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(members.num_rows, -1)
+    distances, slack = np.zeros((len(rows), len(columns)), np.int16), members["slack"].to_numpy()
+    for word in words.T:
+        distances += np.bitwise_count(word[rows, None] ^ word[columns])
+    return distances <= np.maximum(slack[rows, None], slack[columns])
+
+
 def _promising(filtered: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The vectors with only those `filters`, in order, that are crowded or list another with a similar sketch."""
+    """The sketches with only those `filters`, in order, that are crowded or list another similar one."""
 
     def screen(members: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(members.num_rows, -1)
-        distances = sum(np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in words.T)
-        close = distances <= members["slack"].to_numpy()
-        return members.select(["id", "filter"]).filter(pa.array((close | close.T).sum(axis=1) > 1))
+        everyone = np.arange(members.num_rows)
+        partnered = _similar_sketches(members, everyone, everyone).sum(axis=1) > 1
+        return members.select(["id", "filter"]).filter(pa.array(partnered))
 
     postings = filtered.select("id", "sketch", "slack", F.explode("filters").alias("filter"))
     short = lookup_join(postings, crowded, ["filter"], "left_anti")
     long = lookup_join(postings.select("id", "filter"), crowded, ["filter"], "left_semi")
     kept = short.groupBy("filter").applyInArrow(screen, "id long, filter long").unionByName(long)
     lists = kept.groupBy("id").agg(F.sort_array(F.collect_list("filter")).alias("filters"))
-    return filtered.select("id", "copies", "vector").join(lists, "id")
-
+    return filtered.select("id", "sketch", "slack").join(lists, "id")
 
-def _local_links(filtered: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
-    """Per tile and `id` with links there: their number, and the `root` that it reaches. No pair is emitted."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id").combine_chunks()
-        ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-        vectors = _matrix(tile["vector"].chunk(0))
-        low, high = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("low", "high"))
-        squares = np.einsum("ij,ij->i", vectors, vectors)
-        close = vectors[low] @ vectors[high].T / np.sqrt(np.outer(squares[low], squares[high])) >= min_cosine
-        if tile["low"][0] == tile["high"][0]:
-            close = np.triu(close, 1)
-        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        low, high, close = low[rows], high[columns], close[np.ix_(rows, columns)]
-        one, other = np.nonzero(close & ~lists_meet(tile["earlier"].chunk(0), low, high))
-        one, other = low[one], high[other]
-        links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-        roots, linked = ids[least_linked(len(ids), one, other)], links > 0
-        return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "root": roots[linked]})
 
-    postings = filtered.select("id", "copies", "vector", "filters", F.posexplode("filters").alias("place", "filter"))
+def _tiles(sketches: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The members of every tile, which is two blocks `low` and `high` of a list, each with its `earlier` filters."""
+    postings = sketches.select("*", F.posexplode("filters").alias("place", "filter"))
     listed = lookup_join(postings, crowded, ["filter"], "left", spread_by=["id"])
     blocks = listed.selectExpr(
         "*", "pmod(hash(id), coalesce(blocks, 1)) AS block", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS partner"
     )
-    tiles = blocks.selectExpr(
+    return blocks.selectExpr(
         "filter",
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
         "block",
         "id",
-        "copies",
-        "vector",
+        "sketch",
+        "slack",
         "slice(filters, 1, place) AS earlier",
     )
-    return tiles.groupBy("filter", "low", "high").applyInArrow(compare, "id long, links long, root long")
+
+
+def _new_pairs(tile: pa.Table, test: PairTest) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the tile's pairs that pass the test and share no earlier filter, each pair once."""
+    block = tile["block"].to_numpy()
+    low, high = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("low", "high"))
+    close = test(tile, low, high)
+    if tile["low"][0] == tile["high"][0]:
+        close = np.triu(close, 1)
+    rows, columns = close.any(axis=1), close.any(axis=0)
+    low, high, close = low[rows], high[columns], close[rows][:, columns]
+    one, other = np.nonzero(close & ~lists_meet(tile["earlier"].combine_chunks(), low, high))
+    return low[one], high[other]
+
+
+def _first_meetings(tiles: DataFrame) -> DataFrame:
+    """The members that meet a similar sketch in their tile for the first time. Only their vectors are needed there."""
+    kept = tiles.drop("sketch", "slack").schema
+
+    def screen(tile: pa.Table) -> pa.Table:
+        pairs = np.bincount(np.concatenate(_new_pairs(tile, _similar_sketches)), minlength=tile.num_rows)
+        return tile.select(kept.names).filter(pa.array(pairs > 0))
+
+    return tiles.groupBy(*TILE).applyInArrow(screen, kept)
+
+
+def _local_links(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """Per tile and `id` with links there: their number, and the `root` that it reaches. No pair is emitted."""
+
+    def similar_vectors(tile: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        vectors = _matrix(tile["vector"].combine_chunks())
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        return vectors[rows] @ vectors[columns].T / np.sqrt(np.outer(squares[rows], squares[columns])) >= min_cosine
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        one, other = _new_pairs(tile, similar_vectors)
+        links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
+        roots, linked = ids[least_linked(len(ids), one, other)], links > 0
+        return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "root": roots[linked]})
+
+    return tiles.groupBy(*TILE).applyInArrow(compare, "id long, links long, root long")

@@ -96,6 +96,21 @@ def test_a_crowd_cut_into_blocks_has_each_link_counted_once(spark, monkeypatch):
     assert_rows(near_duplicates(table(spark, vectors)), plain.cosine_groups(list(range(800)), vectors))
 
 
+def test_a_vector_travels_once_for_its_partner_even_through_crowded_lists(spark, monkeypatch):
+    shipped, local_links = [], embedding_dedup._local_links
+
+    def spy(tiles, min_cosine):
+        shipped.append(tiles.count())
+        return local_links(tiles, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "BLOCK_MEMBERS", 64)
+    monkeypatch.setattr(embedding_dedup, "_local_links", spy)
+    one, other = pairs_at(0.98, 1_200)
+    vectors = np.vstack([one, other[:300]]).astype(np.float32)
+    assert_rows(near_duplicates(table(spark, vectors)), plain.cosine_groups(list(range(1_500)), vectors))
+    assert 600 <= shipped[0] < 660
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     useless = [

@@ -1,7 +1,10 @@
 """Recommend artists that a listener has not played yet."""
 
+import math
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +22,10 @@ from playmart.session import materialize, shuffle_tasks
 SHRINKAGE = 5
 FIXED_POINT = 1e9
 RANKS_PER_PAGE = 1_000
-FIRST_DEPTH = 64
+FIRST_DEPTH = 512
 DEEPENING = 8
+# The most list entries that one block of listeners can be sent.
+ENTRIES_PER_BLOCK = 1 << 25
 
 
 def train_neighbors(flows: DataFrame) -> DataFrame:
@@ -70,16 +75,14 @@ def best_learned(played: DataFrame, model: DataFrame, size: int, depth: int = FI
     found = []
     while True:
         lists = materialize(top_per_group(model, ["src"], [F.desc("affinity"), "dst"], depth + 1))
-        # Ranges keep a listener's rows together for the partial aggregate, yet split those of a huge account.
-        spread = played.repartitionByRange(shuffle_tasks(played.sparkSession), "userid", "rank")
-        heads = lookup_join(spread.withColumnRenamed("rank", "src"), lists.where(F.col("position") <= depth), ["src"])
-        terms = heads.select("userid", F.col("dst").alias("rank"), _term("affinity").alias("term"))
+        terms = leading_terms(played, lists, size, depth)
         summed = terms.unionByName(played, allowMissingColumns=True).groupBy("userid", "rank")
         partial = summed.agg(F.sum("term").alias("term"), F.max("plays").alias("plays")).where(~present("plays"))
         partial = materialize(partial.drop("plays"))
 
         cuts = lists.where(F.col("position") > depth).selectExpr("src", "affinity AS ceiling", "dst AS first_unread")
-        unread = materialize(lookup_join(played.withColumnRenamed("rank", "src"), cuts, ["src"]))
+        cuts = materialize(cuts)
+        unread = materialize(lookup_join(played.withColumnRenamed("rank", "src"), cuts.drop("first_unread"), ["src"]))
         slack = unread.groupBy("userid").agg(F.sum(_term("ceiling")).alias("slack"))
         last = top_per_group(partial, ["userid"], [F.desc("term")], size).where(F.col("position") == size)
         bounds = slack.join(last.selectExpr("userid", "term AS bar"), "userid", "full").selectExpr(
@@ -90,10 +93,11 @@ def best_learned(played: DataFrame, model: DataFrame, size: int, depth: int = FI
         bounds = materialize(bounds)
         bounded = lookup_join(partial, bounds, ["userid"], "left")
         contenders = materialize(bounded.where("open IS NULL OR NOT open AND term >= floor").drop("floor", "open"))
-        asked = skew_join(unread, contenders.selectExpr("userid", "rank AS dst"), ["userid"])
-        rest = lookup_join(asked, model, ["src", "dst"]).where(
+        asked = skew_join(unread.drop("ceiling"), contenders.selectExpr("userid", "rank AS dst"), ["userid"])
+        tails = lookup_join(model, cuts, ["src"]).where(
             "affinity < ceiling OR affinity = ceiling AND dst >= first_unread"
         )
+        rest = lookup_join(asked, materialize(tails.select(*model.columns)), ["src", "dst"])
         found += [contenders, rest.select("userid", F.col("dst").alias("rank"), _term("affinity").alias("term"))]
 
         deeper = bounds.where("open").select("userid")
@@ -102,6 +106,59 @@ def best_learned(played: DataFrame, model: DataFrame, size: int, depth: int = FI
         played, depth = materialize(lookup_join(played, deeper, ["userid"], "left_semi")), depth * DEEPENING
 
 
+def leading_terms(played: DataFrame, lists: DataFrame, size: int, depth: int) -> DataFrame:
+    """Per listener and leading `rank`, the sum (`term`) over the first `depth` entries of their artists' lists.
+
+    Listeners are cut into blocks, and a list travels once to each block that plays its artist. The sums are made
+    there, and only the top `size` and those within the slack's reach leave the task. A listener at a block's edge may
+    go on in the next one, as a huge account does, so theirs all leave, to be added up by the caller.
+    """
+
+    def sums(plays: pa.Table, heads: pa.Table) -> pa.Table:
+        plays, heads = plays.sort_by("userid"), heads.sort_by("src").combine_chunks()
+        found = [np.empty((3, 0), np.int64)]
+        if heads.num_rows:
+            users, ranks, counts = (plays[name].to_numpy() for name in ("userid", "rank", "plays"))
+            neighbors, affinities = (heads[name].chunk(0).flatten().to_numpy() for name in ("dsts", "affinities"))
+            sources, lengths = heads["src"].to_numpy(), heads["dsts"].chunk(0).value_lengths().to_numpy()
+            artists = np.union1d(neighbors, ranks)
+            neighbors, own = np.searchsorted(artists, neighbors), np.searchsorted(artists, ranks)
+            at = np.searchsorted(sources, ranks).clip(max=len(sources) - 1)
+            starts, listed, weights = (np.cumsum(lengths) - lengths)[at], sources[at] == ranks, np.sqrt(counts)
+            lengths = lengths[at] * listed
+            slacks = (weights * heads["ceiling"].to_numpy()[at] * listed * FIXED_POINT).astype(np.int64)
+            scores, holders = np.zeros((2, len(artists)), np.int64)
+            for rows in np.split(np.arange(len(users)), np.flatnonzero(users[1:] != users[:-1]) + 1):
+                spans = lengths[rows]
+                steps = np.arange(spans.sum())
+                entries = steps + np.repeat(starts[rows] - np.cumsum(spans) + spans, spans)
+                met, terms = neighbors[entries], np.repeat(weights[rows], spans) * affinities[entries] * FIXED_POINT
+                np.add.at(scores, met, terms.astype(np.int64))
+                holders[met], holders[own[rows]] = steps, -1
+                new = met[holders[met] == steps]
+                totals, scores[met] = scores[new], 0
+                if len(new) > size and users[0] < users[rows[0]] < users[-1]:
+                    order, slack = np.argpartition(totals, -size), slacks[rows].sum()
+                    bar = totals[order[-size]]
+                    leading = order[-size:] if 2 * slack >= bar and slack else totals >= bar - slack
+                    new, totals = new[leading], totals[leading]
+                found.append(np.stack([np.full(len(new), users[rows[0]]), artists[new], totals]))
+        return pa.table(dict(zip(("userid", "rank", "term"), np.concatenate(found, axis=1), strict=True)))
+
+    tasks = max(shuffle_tasks(played.sparkSession), math.ceil(played.count() * depth / ENTRIES_PER_BLOCK))
+    blocks = materialize(played.repartitionByRange(tasks, "userid", "rank").withColumn("block", F.spark_partition_id()))
+    is_read = F.col("position") <= depth
+    packed = lists.groupBy("src").agg(
+        F.collect_list(F.when(is_read, F.struct("dst", "affinity"))).alias("entries"),
+        F.max(F.when(is_read, 0.0).otherwise(F.col("affinity"))).alias("ceiling"),
+    )
+    packed = packed.selectExpr("src", "entries.dst AS dsts", "entries.affinity AS affinities", "ceiling")
+    heads = blocks.select(F.col("block").alias("block"), F.col("rank").alias("src")).distinct()
+    heads = heads.join(packed.hint("merge"), "src")
+    plays, heads = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, heads))
+    return plays.cogroup(heads).applyInArrow(sums, "userid long, rank long, term long")
+
+
 def _popular_enough(played: DataFrame, size: int, artists: int) -> DataFrame:
     """For each listener the first ranks: as many as they have played plus `size`, so that `size` of them are new."""
     depths = played.groupBy("userid").agg(F.least(F.count("*") + size, F.lit(artists)).alias("depth"))

@@ -23,6 +23,7 @@ from playmart.functions.numbers import is_among
 from playmart.functions.times import DAY_MS, has_time, midnight_millis, on_days, utc_date
 from playmart.maintenance.deletion import with_key_in
 from playmart.maintenance.erasure import without_purged
+from playmart.operators.bloom import roughly_in
 from playmart.operators.frames import union_all
 from playmart.plans import star
 from playmart.schemas import CHANGE, LOAD_ID, Layout, Table
@@ -110,7 +111,7 @@ class LoadScope(Scope):
         rows, busy = self.warehouse.read(table, bookkeeping=True), _around(self.days - self.quiet_days, reach)
         looked_up = on_days(table.day, _around(self.quiet_days, reach) - busy) & is_among("userid", self.stragglers)
         # Two scans, since a single one could not hand the listeners to Parquet for some days alone.
-        return with_key_in(rows.where(on_days(table.day, busy)).union(rows.where(looked_up)), self.key, self.touched)
+        return roughly_in(rows.where(on_days(table.day, busy)).union(rows.where(looked_up)), self.key, self.touched)
 
     def entries(self, ledger: Table, reach: int = 0) -> AbstractContextManager[DataFrame]:
         return stored(self.read(ledger, reach))

@@ -17,9 +17,11 @@ from playmart.functions.times import (
     utc_date,
 )
 from playmart.maintenance.ledger import BY_LISTENER, Scope, recorded
+from playmart.operators.bloom import roughly_in
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
 from playmart.schemas import CHANGE, Table
+from playmart.session import stored
 from playmart.sources.warehouse import Warehouse
 
 ALLOWED_DAYS_LATE = 2
@@ -90,7 +92,11 @@ def summarize_hours(scope: Scope, clearing: Set[int] = frozenset()) -> None:
     with scope.entries(HOURLY_LEDGER) as entries:
         counts = scope.totals(HOURLY_PLAYS, entries, _hour_counts, ["plays", "listeners", "late_plays"])
         scope.warehouse.replace_days(HOURLY_PLAYS, counts, clearing)
-        scope.update(LATE_PLAYS, entries, lambda rows: _first_deliveries(rows).where(_is_late()), scope.days)
+        # A late play has a late entry. Few do, so only the entries of those moments are grouped again.
+        moment = F.xxhash64("userid", "ts")
+        with stored(entries.where(_is_late()).select(moment.alias("moment")).distinct()) as moments:
+            suspects = roughly_in(entries, moment, moments)
+            scope.update(LATE_PLAYS, suspects, lambda rows: _first_deliveries(rows).where(_is_late()), scope.days)
 
 
 def _first_deliveries(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK
 from playmart.functions.times import on_days, second_timestamp
-from playmart.operators.joins import distinct_new_rows
+from playmart.operators.bloom import screened
+from playmart.operators.joins import fits_broadcast
 from playmart.plans import star
 from playmart.schemas import FACT_COLUMNS, SONGPLAYS, STARTED_ON
 from playmart.sources.warehouse import Warehouse, day_numbers, new_load_id
@@ -23,12 +24,19 @@ def merge_new_facts(
     load_id = load_id or new_load_id()
     stored = star.other_loads(warehouse, SONGPLAYS, load_id)
     days = day_numbers(star.plays(events), F.to_date(second_timestamp("ts")))
-    arriving = star.matched_plays(events, catalog).select(*star.fact_values())
-    missing = distinct_new_rows(arriving, stored.where(could_fall_on(days)))
+    missing = star.facts(events, catalog, _rivals(stored.where(could_fall_on(days)), star.plays(events)))
     first_id = first_id or star.next_songplay_id(warehouse, stored)
     warehouse.append(SONGPLAYS, star.with_songplay_ids(missing, first_id), load_id)
 
 
+def _rivals(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """The stored facts that may equal those of the plays. Where they outnumber these, hardly any other is shuffled."""
+    if fits_broadcast(stored) or stored.count() <= plays.count():
+        return stored
+    moments = plays.select(F.xxhash64("userid", second_timestamp("ts")).alias("_moment"))
+    return screened(stored.withColumn("_moment", F.xxhash64("user_id", "start_time")), moments).drop("_moment")
+
+
 def could_fall_on(days: Set[int]) -> Column:
     """The stored facts of those days or without a time. Parquet's statistics rule out the files of other days."""
     return on_days(STARTED_ON, days) | F.col(STARTED_ON).isNull()

@@ -14,7 +14,7 @@ from playmart.functions.events import TRACK
 from playmart.functions.times import has_time, near_days, on_days, second_timestamp
 from playmart.maintenance import archive, facts, report_totals
 from playmart.maintenance.deletion import delete_keys, with_key_in
-from playmart.operators.bloom import semi_join
+from playmart.operators.bloom import anti_join, semi_join
 from playmart.operators.frames import union_all
 from playmart.operators.joins import distinct_new_rows
 from playmart.plans import star
@@ -151,9 +151,12 @@ def _delete_unfounded(warehouse: Warehouse, lost_events: bool, lost_songs: bool)
         _keep_only(warehouse, ARTISTS, warehouse.read(ARTISTS), star.artists(catalog))
 
     fact = F.struct(*FACT_COLUMNS).alias("fact")
-    unfounded = union_all(doubted).select("*", fact).join(union_all(founded).select(fact), "fact", "left_anti")
+    suspects = union_all(doubted).select(SONGPLAYS.key, LOAD_ID, fact)
+    # Only a fact that is in doubt for both its day and its song comes twice.
+    suspects = suspects.distinct() if len(doubted) > 1 else suspects
     with (
-        stored(unfounded.drop("fact").distinct()) as leaving,
+        stored(union_all(founded).select(fact)) as derived,
+        stored(anti_join(suspects, derived).select(SONGPLAYS.key, LOAD_ID, "fact.*")) as leaving,
         report_totals.removing_facts(warehouse, leaving),
     ):
         star.reserve_songplay_ids(warehouse, leaving)

@@ -4,6 +4,8 @@ The search climbs the lattice of column sets from single columns upward. Two dif
 rule out every subset of those at once, so the candidates are always the smallest sets that no known pair rules out.
 Each pass groups all rows by a few candidates. One without a repeated value is a minimal key, and any other yields more
 pairs. So only the sets on the border between keys and non-keys cost a pass, not all 2 ** n.
+
+A pass shuffles a hash of each candidate's values. Distinct hashes prove a key, and pairs are judged by their values.
 """
 
 from collections.abc import Iterable, Sequence
@@ -79,13 +81,29 @@ def _previewed(rows: DataFrame, columns: list[str]) -> set[Columns]:
 
 def _counterexamples(rows: DataFrame, candidates: list[Columns], columns: list[str]) -> set[Columns]:
     """For each candidate that is not unique, what some pairs of the rows that share it agree in."""
-    projections = (
-        F.struct(F.lit(number).alias("candidate"), *(F.when(F.lit(c in key), F.col(c)).alias(c) for c in columns))
-        for number, key in enumerate(candidates)
-    )
-    groups = rows.select("id", F.inline(F.array(*projections))).groupBy("candidate", *columns)
-    shared = groups.agg(F.array(F.min("id"), F.max("id")).alias("pair")).where("pair[0] < pair[1]")
-    picked = top_per_group(shared, ["candidate"], [F.xxhash64("pair")], PAIRS_PER_CANDIDATE)
+    with stored(_sharing(rows, [_digest(key) for key in candidates])) as picked:
+        found = _compared(rows, picked, columns)
+        suspects = [candidates[number] for [number] in picked.select("candidate").distinct().collect()]
+    # A candidate whose pairs share nothing but its hash is grouped by its values.
+    for key in suspects:
+        if not any(key <= agreed for agreed in found):
+            found |= _compared(rows, _sharing(rows, [F.struct(*sorted(key))]), columns)
+    return found
+
+
+def _digest(key: Columns) -> Column:
+    """A hash skips nulls, so it is told where they are."""
+    return F.xxhash64(*sorted(key), *map(F.isnull, sorted(key)))
+
+
+def _sharing(rows: DataFrame, values: list[Column]) -> DataFrame:
+    """For each of the `values`, numbered as `candidate`, some of the `pair`s of ids whose rows are equal in it."""
+    groups = rows.select("id", F.posexplode(F.array(*values)).alias("candidate", "value")).groupBy("candidate", "value")
+    shared = groups.agg(F.array(F.min("id"), F.max("id")).alias("pair")).where("pair[0] < pair[1]").drop("value")
+    return top_per_group(shared, ["candidate"], [F.xxhash64("pair")], PAIRS_PER_CANDIDATE)
+
+
+def _compared(rows: DataFrame, picked: DataFrame, columns: list[str]) -> set[Columns]:
     members = rows.join(F.broadcast(picked.select("candidate", "pair", F.explode("pair").alias("id"))), "id")
     pairs = members.groupBy("candidate", "pair").agg(F.collect_list(F.struct(*columns)).alias("rows"))
     return _agreements(pairs.selectExpr("rows[0] AS one", "rows[1] AS other"), columns)

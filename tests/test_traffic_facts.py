@@ -34,3 +34,12 @@ def test_appending_the_star_moves_client_texts_as_codes(spark, configure, wareho
         star.append_table(warehouse, SONGPLAYS, events.union(events), made_up.catalog(spark))
     assert bytes_shuffled(stages) < 80_000 * 200
     assert warehouse.read(SONGPLAYS).where("length(user_agent) = 256").count() == 40_000
+
+
+def test_a_refresh_moves_client_texts_as_codes(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS)
+    events = made_up.plays(spark, 40_000, useragent=made_up.LONG_CLIENT)
+    with stages_run(spark) as stages:
+        star.refresh_star(warehouse, events, made_up.catalog(spark))
+    assert bytes_shuffled(stages) < 40_000 * 250
+    assert warehouse.read(SONGPLAYS).where("length(user_agent) = 256").count() == 40_000

@@ -14,6 +14,7 @@ from playmart.maintenance.listener_data import LISTENER_DOCUMENTS
 from playmart.operators.frames import literal_rows
 from playmart.plans import publishing, upkeep
 from playmart.schemas import QUARANTINE, SONGPLAYS, STAGING_EVENTS, USERS, Table
+from playmart.session import small_tasks
 from playmart.sources.warehouse import Warehouse
 
 CLEAN_LOG = Table("clean_log", {**STAGING_EVENTS.columns, "log_date": "date", "copies": "bigint"}, by_load=False)
@@ -43,7 +44,8 @@ def write_clean_log(warehouse: Warehouse, events: DataFrame) -> None:
     distinct = events.groupBy(*STAGING_EVENTS.columns).agg(
         F.min("log_date").alias("log_date"), F.count("*").alias("copies")
     )
-    warehouse.replace(CLEAN_LOG, distinct)
+    with small_tasks(events):
+        warehouse.replace(CLEAN_LOG, distinct)
 
 
 def closed_accounts(events: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """What deriving the facts moves between tasks when the catalog is too large to broadcast."""
 
 from playmart.operators import codes
-from playmart.plans import star
-from playmart.schemas import SONGPLAYS
+from playmart.plans import publishing, star
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from tests.support import made_up
 from tests.support.traffic import bytes_shuffled, stages_run
 
@@ -43,3 +43,14 @@ def test_a_refresh_moves_client_texts_as_codes(spark, configure, warehouse):
         star.refresh_star(warehouse, events, made_up.catalog(spark))
     assert bytes_shuffled(stages) < 40_000 * 250
     assert warehouse.read(SONGPLAYS).where("length(user_agent) = 256").count() == 40_000
+
+
+def test_a_publication_moves_client_texts_as_codes(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS)
+    warehouse.create(STAGING_EVENTS, STAGING_SONGS)
+    warehouse.append(STAGING_EVENTS, made_up.plays(spark, 40_000, useragent=made_up.LONG_CLIENT))
+    warehouse.append(STAGING_SONGS, made_up.catalog(spark))
+    with stages_run(spark) as stages:
+        publishing.publish_star(warehouse, 1)
+    assert bytes_shuffled(stages) < 40_000 * 250
+    assert publishing.open_star(warehouse).read(SONGPLAYS).where("length(user_agent) = 256").count() == 40_000

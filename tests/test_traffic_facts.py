@@ -1,5 +1,6 @@
 """What deriving the facts moves between tasks when the catalog is too large to broadcast."""
 
+from playmart.maintenance import layouts
 from playmart.operators import codes
 from playmart.plans import publishing, star
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
@@ -54,3 +55,13 @@ def test_a_publication_moves_client_texts_as_codes(spark, configure, warehouse):
         publishing.publish_star(warehouse, 1)
     assert bytes_shuffled(stages) < 40_000 * 250
     assert publishing.open_star(warehouse).read(SONGPLAYS).where("length(user_agent) = 256").count() == 40_000
+
+
+def test_plays_reach_a_distributed_catalog_with_client_texts_as_codes(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS)
+    layouts.set_layout(warehouse, STAGING_SONGS, layouts.standard_layout(STAGING_SONGS))
+    warehouse.append(STAGING_SONGS, made_up.catalog(spark))
+    events = made_up.plays(spark, 40_000, useragent=made_up.LONG_CLIENT)
+    with stages_run(spark) as stages:
+        assert star.facts(events, warehouse.read(STAGING_SONGS)).count() == 40_000
+    assert bytes_shuffled(stages) < 40_000 * 250

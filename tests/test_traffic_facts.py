@@ -2,10 +2,12 @@
 
 from playmart.maintenance import layouts
 from playmart.operators import codes
+from playmart.operators.frames import union_all
 from playmart.plans import publishing, star
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from tests.support import made_up
-from tests.support.traffic import bytes_shuffled, stages_run
+from tests.support.plans import steps
+from tests.support.traffic import bytes_shuffled, rows_shuffled, stages_run
 
 
 def test_repeated_client_texts_do_not_travel_with_each_play(spark, configure):
@@ -65,3 +67,42 @@ def test_plays_reach_a_distributed_catalog_with_client_texts_as_codes(spark, con
     with stages_run(spark) as stages:
         assert star.facts(events, warehouse.read(STAGING_SONGS)).count() == 40_000
     assert bytes_shuffled(stages) < 40_000 * 250
+
+
+def test_a_refresh_sends_a_long_title_once_per_task(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS | {"spark.sql.shuffle.partitions": "2"})
+    title = "concat(sha2(string({0}), 512), sha2(string(-1 - {0}), 512))"
+    events = made_up.plays(spark, 40_000, artist="'Artist'", song=title.format("id % 500"))
+    numbers = [f"(id + {first})" for first in range(0, 500, 50)]
+    songs = [made_up.catalog(spark, artist_name="'Artist'", title=title.format(n), song_id=n) for n in numbers]
+    with stages_run(spark) as stages:
+        star.refresh_star(warehouse, events, union_all(songs))
+    assert bytes_shuffled(stages) < 40_000 * 100
+    assert warehouse.read(SONGPLAYS).count() == 40_000
+
+
+def test_a_publication_shuffles_only_the_facts_of_a_retitled_song_again(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS)
+    warehouse.create(STAGING_EVENTS, STAGING_SONGS)
+    events = made_up.plays(spark, 20_000, ts=str(made_up.NOON_MS), sessionid="id")
+    retitled = made_up.plays(spark, 20_000, ts=str(made_up.NOON_MS), sessionid="id", song="'Song One'")
+    warehouse.append(STAGING_EVENTS, events.union(retitled.where("artist = 'Artist 1'")))
+    corrected = made_up.catalog(spark, title="'Song One'").where("song_id = 'S1'")
+    warehouse.append(STAGING_SONGS, made_up.catalog(spark).union(corrected))
+    warehouse.append(STAGING_EVENTS, made_up.plays(spark, 100, ts=str(made_up.NOON_MS + 1), page="'Logout'"))
+    with stages_run(spark) as stages:
+        publishing.publish_star(warehouse, 1)
+    assert rows_shuffled(stages) < 6_000
+    assert publishing.open_star(warehouse).read(SONGPLAYS).count() == 20_000
+
+
+def test_facts_leave_a_catalog_in_its_slices_even_if_tasks_outnumber_them(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    layouts.set_layout(warehouse, STAGING_SONGS, layouts.standard_layout(STAGING_SONGS, slices=4))
+    warehouse.append(STAGING_SONGS, made_up.catalog(spark))
+    events = made_up.plays(spark, 20_000)
+    with stages_run(spark) as stages:
+        facts = star.facts(events, warehouse.read(STAGING_SONGS))
+        assert facts.count() == 20_000
+    assert rows_shuffled(stages) < 4_000
+    assert not any(STAGING_SONGS.name in step.toString() for step in steps(facts, "Exchange"))

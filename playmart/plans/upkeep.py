@@ -41,6 +41,8 @@ USER_PLAYS = Table("user_plays", {**USERS.columns, "ts": "bigint"})
 # What the rows that have left staging since the last update bore on.
 DOUBTED_DAYS = Table("doubted_days", {"day": "date"})
 DOUBTED_SONGS = Table("doubted_songs", {"song": "bigint"})
+# What a fact is made of.
+PLAY_COLUMNS = ("page", *TRACK, "ts", "userid", "sessionid", "level", *star.CLIENT)
 ABSORBED_PREFIX = "absorbed."
 USERS_PREFIX = "users."
 
@@ -102,14 +104,14 @@ def add_facts(warehouse: Warehouse, event_loads: Set[str], song_loads: Set[str],
     """Merge the plays of some loads. Earlier plays are read only if a song is listed for the first time."""
     events, catalog = (warehouse.read(table, bookkeeping=True) for table in STAGING_TABLES)
     is_new_song, is_new_event = (F.col(LOAD_ID).isin(sorted(loads)) for loads in (song_loads, event_loads))
-    plays = star.plays(events.where(is_new_event))
+    plays, older = (star.plays(events.where(each)).select(*PLAY_COLUMNS) for each in (is_new_event, ~is_new_event))
     if song_loads and warehouse.loads(STAGING_EVENTS) - event_loads:
         arrived, earlier = (
             star.catalog_tracks(catalog.where(each), "song_id", "artist_id") for each in (is_new_song, ~is_new_song)
         )
         tracks = materialize(distinct_new_rows(arrived, earlier).select(*TRACK).distinct())
         if not tracks.isEmpty():
-            plays = plays.unionByName(materialize(semi_join(star.plays(events.where(~is_new_event)), tracks)))
+            plays = plays.unionByName(materialize(semi_join(older, tracks)))
     facts.merge_new_facts(warehouse, plays, catalog, load_id)
 
 

@@ -54,3 +54,8 @@ def test_a_run_of_seconds_takes_less_than_a_byte_each(spark, warehouse):
     [file] = files_of(warehouse.read(TIME))
     assert file.row_group(0).num_rows == PLAYS
     assert file.row_group(0).column(0).total_compressed_size < PLAYS
+
+
+def test_a_long_log_is_refreshed_by_many_tasks(spark, warehouse, long_log):
+    star.refresh_star(warehouse, long_log, made_up.catalog(spark))
+    assert_written_by_many_tasks(warehouse.read(SONGPLAYS))

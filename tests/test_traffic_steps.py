@@ -13,3 +13,16 @@ def test_facts_are_not_shuffled_to_meet_a_few_users(spark, configure, tmp_path):
         assert steps.facts_with_listeners(spark, str(tmp_path)).count() == 40_000
     # Once, to be made distinct.
     assert rows_shuffled(stages) < 1.1 * 40_000
+
+
+def test_neither_names_nor_copies_of_rare_songs_travel_to_the_join_with_songs(spark, configure, tmp_path):
+    track = {"artist": "'Artist'", "song": "string(id % 10000)"}
+    events = made_up.plays(spark, 20_000, firstname=made_up.LONG_CLIENT, userid="id % 199", **track)
+    events.write.parquet(str(tmp_path / "app_log.parquet"))
+    songs = "'Artist' AS artist_name", "string(id) AS title", "sha2(string(id), 256) AS song_id"
+    spark.range(10_000, numPartitions=1).selectExpr(*songs).write.parquet(str(tmp_path / "song_catalog.parquet"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100KB"})
+    with stages_run(spark) as stages:
+        rows = steps.facts_with_listeners(spark, str(tmp_path)).collect()
+    assert len(rows) == 20_000 and {len(row.first_name) for row in rows} == {256}
+    assert max(stage.bytes_shuffled for stage in stages) < 20_000 * 100

@@ -60,7 +60,9 @@ def publish_star(
 
     for table, stored in VERSIONS.items():
         if not warehouse.is_finished(stored, mark(stored)):
-            warehouse.append(stored, star.derive(table, *map(warehouse.read, STAGING_TABLES)), load_id)
+            events, catalog = map(warehouse.read, STAGING_TABLES)
+            with star.sized_tasks(table, events):
+                warehouse.append(stored, star.derive(table, events, catalog), load_id)
             warehouse.mark_finished(stored, mark(stored))
             after_commit(table)
     journal.add(published=[*published, version], readable=[*readable, version])

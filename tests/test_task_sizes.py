@@ -5,8 +5,8 @@ import pytest
 
 from playmart import session
 from playmart.operators.matches import distinct_matches
-from playmart.plans import star
-from playmart.schemas import SONGPLAYS, TIME
+from playmart.plans import publishing, star
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 from tests.support import made_up
 from tests.support.traffic import rows_shuffled, stages_run
 
@@ -59,3 +59,11 @@ def test_a_run_of_seconds_takes_less_than_a_byte_each(spark, warehouse):
 def test_a_long_log_is_refreshed_by_many_tasks(spark, warehouse, long_log):
     star.refresh_star(warehouse, long_log, made_up.catalog(spark))
     assert_written_by_many_tasks(warehouse.read(SONGPLAYS))
+
+
+def test_a_long_log_is_published_by_many_tasks(spark, warehouse, long_log):
+    warehouse.create(STAGING_EVENTS, STAGING_SONGS)
+    warehouse.append(STAGING_EVENTS, long_log)
+    warehouse.append(STAGING_SONGS, made_up.catalog(spark))
+    publishing.publish_star(warehouse, 1)
+    assert_written_by_many_tasks(publishing.open_star(warehouse).read(SONGPLAYS))

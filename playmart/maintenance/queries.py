@@ -211,7 +211,7 @@ def distribute_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
     for table in WAREHOUSE_TABLES:
         layouts.set_layout(warehouse, table, layouts.standard_layout(table, compression="zstd"))
-    warehouse.append(STAGING_EVENTS, data.app_log)
+    warehouse.append(STAGING_EVENTS, data.app_log, texts=data.app_log.select(*star.CLIENT))
     warehouse.append(STAGING_SONGS, data.song_catalog)
     star.append_star(warehouse, *map(warehouse.read, STAGING_TABLES))
 

@@ -6,6 +6,7 @@ from playmart.operators.frames import union_all
 from playmart.plans import publishing, star
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from tests.support import made_up
+from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import steps
 from tests.support.traffic import bytes_shuffled, rows_shuffled, stages_run
 
@@ -106,3 +107,27 @@ def test_facts_leave_a_catalog_in_its_slices_even_if_tasks_outnumber_them(spark,
         assert facts.count() == 20_000
     assert rows_shuffled(stages) < 4_000
     assert not any(STAGING_SONGS.name in step.toString() for step in steps(facts, "Exchange"))
+
+
+def test_requests_and_facts_reach_their_slices_with_client_texts_as_codes(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS)
+    for table in (STAGING_EVENTS, SONGPLAYS):
+        layouts.set_layout(warehouse, table, layouts.standard_layout(table, slices=4))
+    places = "element_at(array(NULL, '', 'Town', string(id)), int(id % 4) + 1)"
+    events = made_up.plays(spark, 40_000, useragent=made_up.LONG_CLIENT, location=places).drop("log_date")
+    with stages_run(spark) as stages:
+        star.append_table(warehouse, SONGPLAYS, events, made_up.catalog(spark))
+    assert max(stage.bytes_shuffled for stage in stages) < 40_000 * 100
+    with stages_run(spark) as stages:
+        warehouse.append(STAGING_EVENTS, events, texts=events.select(*star.CLIENT))
+    assert max(stage.bytes_shuffled for stage in stages) < 40_000 * 100
+    assert_rows(warehouse.read(STAGING_EVENTS), rows_of(events))
+    expected = star.matched_plays(events, made_up.catalog(spark)).select(*star.fact_values())
+    assert_rows(warehouse.read(SONGPLAYS).drop(SONGPLAYS.key), rows_of(expected))
+
+
+def test_plays_are_not_sorted_to_meet_a_small_slice_of_the_catalog(spark, configure, warehouse):
+    configure(made_up.NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    layouts.set_layout(warehouse, STAGING_SONGS, layouts.standard_layout(STAGING_SONGS, slices=4))
+    warehouse.append(STAGING_SONGS, made_up.catalog(spark))
+    assert not steps(star.facts(made_up.plays(spark, 1_000), warehouse.read(STAGING_SONGS)), "Sort")
